@@ -1,0 +1,156 @@
+"""The dense linear algebra that runs inside tasks, on blocks that Spark has cut to size."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Output is handed back to Spark whenever this many values have gathered.
+VALUES_PER_BATCH = 2**20
+
+# Tasks carry this module's code with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return _flat(vectors).reshape(len(vectors), -1)
+
+
+def inner_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's share of XᵀX, flattened, where X has the ``vector`` values as its rows."""
+    for batch in batches:
+        block = _matrix(batch["vector"])
+        yield pa.record_batch({"products": [np.ravel(block.T @ block)]})
+
+
+def multiply(batches: Iterator[pa.RecordBatch], by: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Multiply each movie's ``vector`` by a matrix."""
+    for batch in batches:
+        vectors = list(_matrix(batch["vector"]) @ by)
+        yield pa.record_batch({"movie_id": batch["movie_id"], "vector": vectors})
+
+
+def _sum_by(keys: np.ndarray, n_keys: int, values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The keys that occur among 0 to ``n_keys - 1``, with their values' sum and count."""
+    if 16 * len(keys) < n_keys:
+        present, keys, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        return present, np.bincount(keys, values), counts
+    counts = np.bincount(keys)
+    present = np.flatnonzero(counts)
+    return present, np.bincount(keys, values)[present], counts[present]
+
+
+def _nearest(movie_id: int, others: np.ndarray, products: np.ndarray, k: int, decimals: int) -> np.ndarray:
+    """Where the ``k`` greatest positive products with other movies are, the greatest first."""
+    merit = np.where(others == movie_id, 0.0, products.round(decimals))
+    floor = np.partition(merit, -k)[-k] if len(merit) > k else 0.0
+    close = np.flatnonzero((merit >= floor) & (merit > 0))
+    return close[np.lexsort((others[close], -merit[close]))[:k]]
+
+
+def column_products(
+    key: tuple[pa.Scalar, ...],
+    batches: Iterator[pa.RecordBatch],
+    n_blocks: int,
+    nearest: tuple[int, int] | None,
+) -> Iterator[pa.RecordBatch]:
+    """For one shard of users and one block of movies, each movie's products with all movies.
+
+    A movie's products are summed straight from its raters' rows, so pairs are never listed. If the
+    shard holds all users the sums are final, and ``nearest`` may give the ``k`` and decimals by
+    which to cut them down at once.
+    """
+    users = pa.Table.from_batches(batches)
+    movie_ids, columns = np.unique(_flat(users["movie_ids"]), return_inverse=True)
+    values = _flat(users["values"])
+    lengths = pc.list_value_length(users["values"]).to_numpy().astype(np.int64)
+    starts, owners = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(lengths)), lengths)
+    by_movie = np.split(np.argsort(columns), np.cumsum(np.bincount(columns)))
+
+    pending, n_pending = [], 0
+    for column in range(key[0].as_py() % n_blocks, len(movie_ids), n_blocks):
+        own = by_movie[column]
+        widths = lengths[owners[own]]
+        ends = np.cumsum(widths)
+        beside = np.repeat(starts[owners[own]] - (ends - widths), widths) + np.arange(ends[-1])
+        terms = values[beside] * np.repeat(values[own], widths)
+        others, products, counts = _sum_by(columns[beside], len(movie_ids), terms)
+        kept = _nearest(column, others, products, *nearest) if nearest else slice(None)
+        pending.append((movie_ids[column], movie_ids[others[kept]], products[kept], counts[kept]))
+        n_pending += len(pending[-1][1])
+        if n_pending >= VALUES_PER_BATCH or column + n_blocks >= len(movie_ids):
+            yield pa.record_batch(list(zip(*pending)), names=["movie_id", "others", "products", "counts"])
+            pending, n_pending = [], 0
+
+
+def nearest_movies(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch], k: int, decimals: int
+) -> Iterator[pa.RecordBatch]:
+    """Add up one movie's products from all shards, and keep its ``k`` nearest movies."""
+    others, products, counts = np.empty(0, np.int64), np.empty(0), np.empty(0)
+    for batch in batches:
+        others, slots = np.unique(np.append(others, _flat(batch["others"])), return_inverse=True)
+        products = np.bincount(slots, np.append(products, _flat(batch["products"])))
+        counts = np.bincount(slots, np.append(counts, _flat(batch["counts"])))
+    kept = _nearest(key[0].as_py(), others, products, k, decimals)
+    yield pa.record_batch(
+        {
+            "movie_id": np.full(len(kept), key[0].as_py()),
+            "place": np.arange(1, len(kept) + 1, dtype=np.int32),
+            "other_movie_id": others[kept],
+            "n_common": counts[kept].astype(np.int64),
+            "similarity": np.minimum(products[kept], 1.0),
+        }
+    )
+
+
+def best_unrated(users: pa.Table, movies: pa.Table, k: int) -> pa.Table:
+    """For one shard of users and one chunk of movies, each user's ``k`` best unrated movies.
+
+    No movie can score above its effect plus the product of the two vectors' lengths. Movies are
+    tried in the order of that bound, in ever longer runs, until it rules the rest out.
+    """
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if len(users) and len(movies):
+        tastes, traits = _matrix(users["vector"]), _matrix(movies["vector"])
+        effects, movie_ids = movies["effect"].to_numpy(), movies["movie_id"].to_numpy()
+        by_strength = np.argsort(np.linalg.norm(tastes, axis=1))
+        for group in np.array_split(by_strength, -(-len(users) // 512)):
+            reach = np.linalg.norm(tastes[group[-1]]) * np.linalg.norm(traits, axis=1)
+            order = np.argsort(-(effects + reach))
+            bounds = np.append((effects + reach)[order], -np.inf)
+            ranked = movie_ids[order], effects[order], traits[order], bounds
+            found += _settle(users.take(group), *ranked, k, min(8 * k, len(movies)))
+    columns = [np.concatenate(parts) for parts in zip(*found)]
+    return pa.table(columns, names=["user_id", "movie_id", "score"])
+
+
+def _settle(
+    users: pa.Table,
+    movie_ids: np.ndarray,
+    effects: np.ndarray,
+    traits: np.ndarray,
+    bounds: np.ndarray,
+    k: int,
+    width: int,
+) -> Iterator[tuple[np.ndarray, ...]]:
+    while len(users):
+        scores = _matrix(users["vector"]) @ traits[:width].T + effects[:width]
+        rated = pc.index_in(pc.list_flatten(users["rated"]), pa.array(movie_ids[:width]))
+        raters = pc.list_parent_indices(users["rated"]).filter(rated.is_valid())
+        scores[raters.to_numpy(), rated.drop_null().to_numpy()] = -np.inf
+        floors = np.partition(scores, -min(k, width))[:, -min(k, width)]
+        is_settled = (floors > bounds[width]) | (width == len(movie_ids))
+        rows, columns = np.nonzero((scores >= floors[:, None]) & is_settled[:, None] & (scores > -np.inf))
+        offsets = users["offset"].to_numpy()[rows]
+        yield users["user_id"].to_numpy()[rows], movie_ids[columns], scores[rows, columns] + offsets
+        users, width = users.filter(~is_settled), min(4 * width, len(movie_ids))

@@ -1,0 +1,80 @@
+"""The task code that inflates ZIP members, which Spark cannot read by itself."""
+
+from __future__ import annotations
+
+import io
+import lzma
+import sys
+import zipfile
+import zlib
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+BLOCK_SCHEMA = "archive_id BIGINT, member STRING, first_line BIGINT, text STRING"
+BLOCK_TYPES = {
+    "archive_id": pa.int64(),
+    "member": pa.string(),
+    "first_line": pa.int64(),
+    "text": pa.string(),
+}
+BLOCK_BYTES = 2**18
+BLOCKS_PER_BATCH = 128
+# What the standard library raises for cut-off, corrupt, encrypted or unsupported archives.
+DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+
+# Tasks carry this module's code with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _open_if_intact(content: bytes | None, members: Sequence[str]) -> zipfile.ZipFile | None:
+    """Open an archive if the wanted members pass their checksums, so none is ever read in part."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content or b""))
+        for member in set(members).intersection(archive.namelist()):
+            with archive.open(member) as stream:
+                while stream.read(BLOCK_BYTES):
+                    continue
+    except DAMAGE:
+        return None
+    return archive
+
+
+def _member_blocks(archive: zipfile.ZipFile, member: str) -> Iterator[tuple[int, str]]:
+    """A member as runs of whole lines joined by LF, each with the number of its first line."""
+    first_line = 1
+    with archive.open(member) as stream:
+        while block := stream.read(BLOCK_BYTES) + stream.readline():
+            block = block.replace(b"\r\n", b"\n").removesuffix(b"\n")
+            yield first_line, block.decode(errors="replace")
+            first_line += block.count(b"\n") + 1
+
+
+def _archive_blocks(content: bytes | None, members: Sequence[str]) -> Iterator[tuple]:
+    archive = _open_if_intact(content, members)
+    if archive is None:
+        return
+    yield None, None, None
+    for member in sorted(set(members).intersection(archive.namelist())):
+        yield member, None, None
+        for first_line, text in _member_blocks(archive, member):
+            yield member, first_line, text
+
+
+def _to_batch(blocks: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch(list(zip(*blocks)), schema=pa.schema(BLOCK_TYPES))
+
+
+def inflate(batches: Iterator[pa.RecordBatch], members: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Turn batches of ``archive_id`` and ``zip_bytes`` into batches of bounded text blocks."""
+    blocks = []
+    for batch in batches:
+        for archive_id, content in zip(batch["archive_id"], batch["zip_bytes"]):
+            for block in _archive_blocks(content.as_py(), members):
+                blocks.append((archive_id.as_py(), *block))
+                if len(blocks) == BLOCKS_PER_BATCH:
+                    yield _to_batch(blocks)
+                    blocks = []
+    if blocks:
+        yield _to_batch(blocks)
