@@ -1,16 +1,14 @@
-"""The task code that inflates ZIP members, which Spark cannot read by itself."""
+"""Inflating ZIP members, which Spark cannot read by itself."""
 
 from __future__ import annotations
 
 import io
 import lzma
-import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 
 BLOCK_SCHEMA = "archive_id BIGINT, member STRING, first_line BIGINT, text STRING"
 BLOCK_TYPES = {
@@ -24,9 +22,6 @@ BLOCKS_PER_BATCH = 128
 # What the standard library raises for cut-off, corrupt, encrypted or unsupported archives.
 DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
-# Tasks carry this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _open_if_intact(content: bytes | None, members: Sequence[str]) -> zipfile.ZipFile | None:
     """Open an archive if the wanted members pass their checksums, so none is ever read in part."""

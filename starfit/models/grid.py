@@ -1,15 +1,14 @@
 """Movie and user effects for many penalties at once.
 
-A movie's ``n`` and ``total`` give its effect at any penalty, so one pass over the ratings can carry
-a column per penalty and the number of scans does not grow with the grid. The columns are written
-as SQL, which is far quicker to build by the hundred, and are kept non-nullable, which keeps Spark's
-generated methods small enough for the JVM to compile.
+A movie's count and total give its effect at any penalty, so one pass over the ratings can carry a
+column per penalty, and the number of scans does not grow with the grid. The columns are written as
+SQL, which is far quicker to build by the hundred. They are also kept non-nullable: without null
+checks, Spark's generated methods stay small enough for the JVM to compile up to about 50 penalties.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,54 +19,80 @@ PENALTIES = tuple(quarter / 4 for quarter in range(41))
 ERROR_DECIMALS = 12
 
 
-@dataclass(frozen=True)
 class PenaltyGrid:
-    """Expressions over rows that have ``gap``, ``movie_n`` and ``movie_total``.
+    """Steps over ratings that have the ``mean``, and their movie's ``movie_n`` and ``movie_total``.
 
-    ``gap`` is a rating minus the mean, and ``movie_total`` is the sum of the movie's fitted gaps.
+    ``movie_total`` is the sum of the gaps between the movie's fitted ratings and the mean.
     """
 
-    penalties: Sequence[float] = PENALTIES
-
-    def __post_init__(self) -> None:
-        if not self.penalties or min(self.penalties) < 0:
+    def __init__(self, penalties: Iterable[float]) -> None:
+        self.penalties = sorted({float(penalty) for penalty in penalties})
+        if not self.penalties or self.penalties[0] < 0:
             raise ValueError("give at least one penalty, and none below 0")
 
-    def _after_movie(self) -> list[str]:
-        return [f"gap - coalesce(movie_total / (movie_n + {p}D), 0D)" for p in self.penalties]
+    def _each(self, template: str) -> list[str]:
+        """SQL per penalty ``{p}`` with index ``{i}``; ``{x}`` is what the movie effect leaves."""
+        return [
+            template.format(i=i, p=f"{p}D", x=f"(_gap - coalesce(try_divide(_total, _n + {p}D), 0D))")
+            for i, p in enumerate(self.penalties)
+        ]
+
+    @staticmethod
+    def _with_terms(rows: DataFrame, counted: str = "true") -> DataFrame:
+        return rows.selectExpr(
+            "*",
+            f"coalesce(if({counted}, rating - mean, NULL), 0D) AS _gap",
+            f"coalesce(if({counted}, movie_total, NULL), 0D) AS _total",
+            "coalesce(double(movie_n), 1D) AS _n",
+        )
 
-    def user_totals(self, rows: DataFrame, *keys: str) -> DataFrame:
-        """Per user, and any further keys: ``user_n`` and the total residual at each penalty."""
-        totals = [f"coalesce(sum({x}), 0D) AS user_total_{i}" for i, x in enumerate(self._after_movie())]
-        return rows.groupBy("user_id", *keys).agg(F.count("*").alias("user_n"), *map(F.expr, totals))
+    def user_effects(self, rows: DataFrame, *keys: str, fitted: str = "true") -> DataFrame:
+        """Per user, and any further keys: ``user_n`` and the user's effect at each penalty.
+
+        Rows that fail the condition ``fitted`` add nothing. Filtering them out beforehand would do
+        the same, but would keep fitting and scoring from reading one and the same shuffle.
+        """
+        n = f"count_if({fitted})"
+        effects = self._each("coalesce(try_divide(sum({x}), " + n + " + {p}), 0D) AS user_{i}")
+        users = self._with_terms(rows, fitted).groupBy("user_id", *keys)
+        return users.agg(*map(F.expr, [f"{n} AS user_n", *effects])).where("user_n > 0")
 
     def errors(self, rows: DataFrame, *keep: str, user_penalty: str | None = None) -> DataFrame:
-        """Rows joined to ``user_totals``, cut down to ``keep`` and their error at each penalty.
+        """Rows joined to ``user_effects``, cut down to ``keep`` and their error at each penalty.
 
         Users share the movies' penalty unless ``user_penalty`` names a column with their own.
         """
-        errors = [
-            f"{x} - coalesce(user_total_{i} / (user_n + {user_penalty or f'{p}D'}), 0D) AS error_{i}"
-            for i, (x, p) in enumerate(zip(self._after_movie(), self.penalties))
-        ]
-        return rows.selectExpr(*keep, *errors)
+        rescale = f" * (user_n + {{p}}) / (user_n + {user_penalty})" if user_penalty else ""
+        errors = self._each("{x} - user_{i}" + rescale + " AS error_{i}")
+        return self._with_terms(rows).selectExpr(*keep, *errors)
+
+    def totals(self) -> Column:
+        """An aggregate over ``errors``: the array of their sums."""
+        return F.expr(f"array({', '.join(self._each('sum(error_{i})'))})")
 
-    def sums(self, term: str) -> Column:
-        """An aggregate over ``errors``: an array with the sum of a term in ``{e}`` per penalty."""
-        terms = (term.format(e=f"error_{i}") for i in range(len(self.penalties)))
-        return F.expr("array(" + ", ".join(f"sum({term})" for term in terms) + ")")
+    def squares(self) -> Column:
+        """An aggregate over ``errors``: the array of the sums of their squares."""
+        return F.expr(f"array({', '.join(self._each('sum(error_{i} * error_{i})'))})")
+
+    def values(self) -> Column:
+        """The penalties as an array."""
+        return F.expr(f"array({', '.join(self._each('{p}'))})")
 
     def unpack(self, cells: DataFrame, *arrays: str) -> DataFrame:
         """One row per cell and ``penalty``, with each array of sums cut down to its entry."""
         rows = cells.select("*", F.posexplode(self.values()).alias("index", "penalty"))
         return rows.withColumns({name: F.get(name, "index") for name in arrays}).drop("index")
 
-    def values(self) -> Column:
-        """The penalties as an array."""
-        return F.expr("array(" + ", ".join(f"{p}D" for p in self.penalties) + ")")
 
+def mark_best(errors: DataFrame, error: str, **axes: Iterable[float]) -> DataFrame:
+    """One row per point of a grid, even without scored rows, with its errors and ``is_best``.
 
-def mark_best(errors: DataFrame, error: str, *settings: str) -> DataFrame:
-    """Add ``is_best`` to one row per grid point: the lowest error, then the lowest settings."""
-    order = Window.orderBy(F.round(error, ERROR_DECIMALS).asc_nulls_last(), *settings)
-    return errors.withColumn("is_best", F.row_number().over(order) == 1)
+    The best point has the lowest error, and the lowest penalties among equals.
+    """
+    points = errors.sparkSession.range(1, numPartitions=1)
+    for name, penalties in axes.items():
+        points = points.withColumn(name, F.explode(PenaltyGrid(penalties).values()))
+    # There is one row of errors per grid point at most, however many ratings there are.
+    listed = points.drop("id").join(F.broadcast(errors), list(axes), "left")
+    order = Window.orderBy(F.round(error, ERROR_DECIMALS).asc_nulls_last(), *axes)
+    return listed.withColumn("is_best", F.row_number().over(order) == 1).orderBy(*axes)

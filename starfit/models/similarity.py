@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.numeric import RANKING_DECIMALS
+from starfit.kernels.neighbours import column_products, nearest_movies
 from starfit.models.additive import AdditiveModel
-from starfit.models.kernels import column_products, nearest_movies
 from starfit.models.matrix import mean_residuals, rating_matrix
 from starfit.operators.lookup import Lookup
 from starfit.sources.scratch import checkpointed

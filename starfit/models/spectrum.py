@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.numeric import signed_noise
+from starfit.kernels.vectors import inner_products, multiply
 from starfit.models.additive import AdditiveModel
-from starfit.models.kernels import inner_products, multiply
 from starfit.models.matrix import RatingMatrix, mean_residuals, rating_matrix
 from starfit.operators.lookup import Lookup
 from starfit.sources.scratch import checkpointed

@@ -1,13 +1,15 @@
-"""Choosing the regularization penalty. Each search shuffles the ratings by user while narrow."""
+"""Choosing the regularization penalty. Holdout rows of unseen users or movies are not scored."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from enum import Enum
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starfit.concurrency import concurrently
 from starfit.functions.aggregates import rmse_from_squares, shifted_squares
 from starfit.functions.numeric import double
 from starfit.models.additive import centre
@@ -18,9 +20,16 @@ from starfit.operators.genres import MIN_CATEGORY_SUPPORT
 from starfit.operators.groups import KeyGroups
 from starfit.operators.lookup import Lookup
 from starfit.operators.reshape import stack_labelled
+from starfit.operators.skew import HotKeys
 from starfit.sources.scratch import checkpointed
 
-SQUARE = "{e} * {e}"
+# A row's category, weekday and set travel through the sweep's shuffle as one number.
+PACKED_CELL = "shiftleft(coalesce(category, 0), 4) | shiftleft(day_of_week, 1) | int(is_train)"
+CELL_PARTS = {
+    "category": "nullif(shiftright(cell, 4), 0)",
+    "day_of_week": "shiftright(cell, 1) & 7",
+    "is_train": "cell & 1 = 1",
+}
 
 
 class SweepForm(Enum):
@@ -34,58 +43,62 @@ class SweepForm(Enum):
     SUMMED = "summed"
 
 
-def movie_terms(mean: float | None, movies: Lookup) -> Callable[[DataFrame], DataFrame]:
-    """A step that keeps the ratings of fitted movies and adds what a ``PenaltyGrid`` needs."""
-    totals = movies.select(F.col("n").alias("movie_n"), F.col("total").alias("movie_total"))
-    gap = F.coalesce(F.col("rating") - double(mean), F.lit(0.0))
-    return lambda ratings: totals.attach(ratings, "inner").withColumn("gap", gap)
+def _movie_terms(train: DataFrame) -> Lookup:
+    """By movie, the columns that a ``PenaltyGrid`` needs."""
+    mean, movies = centre(rating_totals(train, "movie_id"), "movie_id")
+    n, total = F.col("n").alias("movie_n"), F.col("total").alias("movie_total")
+    return movies.select(n, total, double(mean).alias("mean"))
 
 
-def _grid_points(spark: SparkSession, **axes: Sequence[float]) -> DataFrame:
-    """Every point of a grid, so that each is reported even if no row can be scored."""
-    points = spark.range(1, numPartitions=1)
-    for name, penalties in axes.items():
-        points = points.withColumn(name, F.explode(PenaltyGrid(sorted(set(penalties))).values()))
-    return points.drop("id")
+def _category_codes(
+    train: DataFrame, movies: Lookup, categories: Lookup | None, min_support: int
+) -> Lookup:
+    """A positive ``category`` code for the ratings whose category is large enough for an effect."""
+    if categories is None:
+        listed = train.withColumn("movie_n", F.lit(1))
+    else:
+        listed = categories.attach(movies.rows)
+    supported = listed.groupBy("genres").agg(F.sum("movie_n").alias("n")).where(F.col("n") >= min_support)
+    code = (F.monotonically_increasing_id() + 1).alias("category")
+    codes = Lookup.of(supported.select("genres", code), "genres", null_safe=True)
+    if categories is None:
+        return codes
+    return Lookup.of(codes.attach(listed, "inner").select("movie_id", "category"), "movie_id")
 
 
 def sweep(
     train: DataFrame,
     holdout: DataFrame,
+    categories: Lookup | None = None,
     penalties: Sequence[float] = PENALTIES,
     form: SweepForm = SweepForm.STUDY,
     min_support: int = MIN_CATEGORY_SUPPORT,
 ) -> DataFrame:
     """The holdout ``rmse`` of the four-effect model at each ``penalty``, and ``is_best``.
 
-    Both sets need ``genres``. Holdout rows of unseen users or movies are not scored. The errors
-    left by movie and user effects are summed per weekday and category, and the two remaining
-    effects are then both fitted and scored on those few cells.
+    Pass ``categories`` if the sets lack ``genres``. Both sets are shuffled once, by user. The
+    errors left by movie and user effects are summed per set, weekday and category, and the two
+    remaining effects are then both fitted and scored on those few cells.
     """
-    grid = PenaltyGrid(sorted({0.0, *penalties}))
-    totals = rating_totals(train, "movie_id", "genres")
-    mean, listed = centre(totals.withColumn("category", F.monotonically_increasing_id()))
-    movies = Lookup(sum_totals(listed.rows, "movie_id"), ["movie_id"], listed.size)
-    # Thin categories have no effect, so they share the null code and a single cell per weekday.
-    codes = listed.rows.groupBy("genres").agg(
-        F.when(F.sum("n") >= min_support, F.min("category")).alias("category")
+    grid = PenaltyGrid([0, *penalties])
+    rows = with_calendar(stack_labelled("is_train", {True: train, False: holdout}), "day_of_week")
+    movies, hot_users = concurrently(
+        train.sparkSession, lambda: _movie_terms(train), lambda: HotKeys.of(rows, ["user_id"])
     )
-    rows = stack_labelled("is_train", {True: train, False: holdout})
-    rows = Lookup(codes, ["genres"], listed.size, null_safe=True).attach(rows)
-
-    groups = KeyGroups.of(with_calendar(rows, "day_of_week"), "user_id")
-    groups = groups.transform(movie_terms(mean, movies))
-    users = groups.transform(lambda part: grid.user_totals(part.where("is_train")))
-    cell = ("is_train", "day_of_week", "category")
-    cells = (
-        grid.errors(groups.join(users, "user_id").rows(), *cell)
-        .groupBy(*cell)
-        .agg(F.count("*").alias("n"), grid.sums("{e}").alias("total"), grid.sums(SQUARE).alias("squares"))
-        .withColumn("plain_total", F.get("total", 0))
+    coded = _category_codes(train, movies, categories, min_support).attach(rows)
+    narrow = coded.select("user_id", "movie_id", "rating", F.expr(PACKED_CELL).alias("cell"))
+
+    groups = KeyGroups.around(narrow, hot_users).transform(lambda part: movies.attach(part, "inner"))
+    users = groups.transform(partial(grid.user_effects, fitted=CELL_PARTS["is_train"]))
+    cells = checkpointed(
+        grid.errors(groups.join(users, "user_id").rows(), "cell")
+        .groupBy("cell")
+        .agg(F.count("*").alias("n"), grid.totals().alias("total"), grid.squares().alias("squares"))
     )
+    parts = {name: F.expr(sql) for name, sql in CELL_PARTS.items()}
+    cells = cells.withColumns({**parts, "plain_total": F.get("total", 0)})
     errors = _score_cells(grid.unpack(cells, "total", "squares"), form)
-    points = _grid_points(train.sparkSession, penalty=penalties)
-    return mark_best(points.join(errors, "penalty", "left"), "rmse", "penalty")
+    return mark_best(errors, "rmse", penalty=penalties)
 
 
 def _score_cells(cells: DataFrame, form: SweepForm) -> DataFrame:
@@ -120,11 +133,14 @@ def best_penalty(errors: DataFrame) -> float:
     return errors.where("is_best").first()["penalty"]
 
 
-def attach_grid_terms(train: DataFrame, holdout: DataFrame, grid: PenaltyGrid) -> DataFrame:
-    """The holdout rows of fitted users and movies, ready for ``grid.errors``. For short grids."""
-    with_movie = movie_terms(*centre(rating_totals(train, "movie_id"), "movie_id"))
-    users = Lookup.of(grid.user_totals(with_movie(train)), "user_id")
-    return users.attach(with_movie(holdout), "inner")
+def attach_grid_effects(train: DataFrame, holdout: DataFrame, grid: PenaltyGrid) -> DataFrame:
+    """The holdout rows of fitted users and movies, ready for ``grid.errors``.
+
+    This stores a row of effects per user, which suits short grids.
+    """
+    movies = _movie_terms(train)
+    users = Lookup.of(grid.user_effects(movies.attach(train, "inner")), "user_id")
+    return users.attach(movies.attach(holdout, "inner"), "inner")
 
 
 def pair_grid(
@@ -134,22 +150,18 @@ def pair_grid(
     user_penalties: Sequence[float],
 ) -> DataFrame:
     """The holdout ``rmse`` of movie and user effects for each pair of their penalties."""
-    grid, user_grid = (PenaltyGrid(sorted(set(p))) for p in (movie_penalties, user_penalties))
-    scored = attach_grid_terms(train, holdout, grid)
-    scored = scored.withColumn("user_penalty", F.explode(user_grid.values()))
-    cells = (
-        grid.errors(scored, "user_penalty", user_penalty="user_penalty")
-        .groupBy("user_penalty")
-        .agg(F.count("*").alias("n"), grid.sums(SQUARE).alias("squares"))
-    )
-    errors = grid.unpack(cells, "squares").select(
-        F.col("penalty").alias("movie_penalty"),
-        "user_penalty",
-        F.sqrt(F.col("squares") / F.col("n")).alias("rmse"),
-    )
-    axes = {"movie_penalty": movie_penalties, "user_penalty": user_penalties}
-    points = _grid_points(train.sparkSession, **axes)
-    return mark_best(points.join(errors, list(axes), "left"), "rmse", *axes)
+    grid = PenaltyGrid(movie_penalties)
+    scored = attach_grid_effects(train, holdout, grid)
+    scored = scored.withColumn("user_penalty", F.explode(PenaltyGrid(user_penalties).values()))
+    errors = _rmse_by(grid, grid.errors(scored, "user_penalty", user_penalty="user_penalty"), "user_penalty")
+    errors = errors.withColumnRenamed("penalty", "movie_penalty")
+    return mark_best(errors, "rmse", movie_penalty=movie_penalties, user_penalty=user_penalties)
+
+
+def _rmse_by(grid: PenaltyGrid, errors: DataFrame, key: str) -> DataFrame:
+    cells = errors.groupBy(key).agg(F.count("*").alias("n"), grid.squares().alias("squares"))
+    rmse = F.sqrt(F.col("squares") / F.col("n"))
+    return grid.unpack(cells, "squares").select(key, "penalty", rmse.alias("rmse"))
 
 
 def cross_validate(
@@ -160,35 +172,35 @@ def cross_validate(
     A row's fold is its time modulo ``n_folds``, which keeps copies together. All folds and
     penalties share one shuffle: each row is repeated per fold only after it has reached its task.
     """
-    grid = PenaltyGrid(sorted(set(penalties)))
-    ratings = ratings.withColumn("own_fold", F.pmod("rated_at", F.lit(n_folds)).cast("int"))
+    grid = PenaltyGrid(penalties)
+    ratings = ratings.withColumn("own_fold", F.expr(f"coalesce(int(pmod(rated_at, {n_folds})), 0)"))
     each_fold = F.explode(F.lit(list(range(n_folds))))
     is_fitted = F.col("own_fold") != F.col("fold")
 
     totals = checkpointed(rating_totals(ratings, "movie_id", "own_fold"))
     fitted = totals.withColumn("fold", each_fold).where(is_fitted)
-    means = fitted.groupBy("fold").agg((F.sum("total") / F.sum("n")).alias("mean"))
-    centred = sum_totals(fitted, "movie_id", "fold").join(F.broadcast(means), "fold")
-    movies = Lookup.of(
-        centred.selectExpr("movie_id", "fold", "mean", "n AS movie_n", "total - n * mean AS movie_total"),
-        "movie_id",
-        "fold",
+    fold_means = fitted.groupBy("fold").agg((F.sum("total") / F.sum("n")).alias("mean"))
+    terms = (
+        sum_totals(fitted, "movie_id", "fold")
+        .join(F.broadcast(fold_means), "fold")
+        .selectExpr("movie_id", "fold", "mean", "n AS movie_n", "total - n * mean AS movie_total")
     )
+    movies = Lookup.of(terms, "movie_id", "fold")
+
+    def with_movie(rows: DataFrame, fold: Column) -> DataFrame:
+        return movies.attach(rows.withColumn("fold", fold), "inner")
 
-    def with_movie(rows: DataFrame) -> DataFrame:
-        gap = F.coalesce(F.col("rating") - F.col("mean"), F.lit(0.0))
-        return movies.attach(rows.withColumn("fold", each_fold), "inner").withColumn("gap", gap)
+    def fit_users(rows: DataFrame) -> DataFrame:
+        return grid.user_effects(with_movie(rows, each_fold).where(is_fitted), "fold")
 
-    groups = KeyGroups.of(ratings, "user_id").transform(with_movie)
-    users = groups.transform(lambda rows: grid.user_totals(rows.where(is_fitted), "fold"))
-    scored = groups.transform(lambda rows: rows.where(~is_fitted)).join(users, "user_id", "fold")
-    folds = grid.errors(scored.rows(), "fold").groupBy("fold")
-    cells = folds.agg(F.count("*").alias("n"), grid.sums(SQUARE).alias("squares"))
-    fold_rmse = F.sqrt(F.col("squares") / F.col("n"))
+    groups = KeyGroups.of(ratings, "user_id")
+    users = groups.transform(fit_users)
+    held_out = groups.transform(lambda rows: with_movie(rows, F.col("own_fold")).drop("fold"))
+    # As an equality, the fold would become a join key, and Spark would shuffle both sides on it.
+    scored = held_out.join(users, "user_id").rows().where("own_fold - fold = 0")
     errors = (
-        grid.unpack(cells, "squares")
+        _rmse_by(grid, grid.errors(scored, "fold"), "fold")
         .groupBy("penalty")
-        .agg(F.avg(fold_rmse).alias("mean_rmse"), F.stddev_samp(fold_rmse).alias("sd_rmse"))
+        .agg(F.avg("rmse").alias("mean_rmse"), F.stddev_samp("rmse").alias("sd_rmse"))
     )
-    points = _grid_points(ratings.sparkSession, penalty=penalties)
-    return mark_best(points.join(errors, "penalty", "left"), "mean_rmse", "penalty")
+    return mark_best(errors, "mean_rmse", penalty=penalties)

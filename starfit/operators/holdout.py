@@ -24,14 +24,12 @@ def mark_seen(holdout: DataFrame, pool: DataFrame) -> DataFrame:
 
     Only the ids that the training rows lack are looked up; they are few beside all ids.
     """
-    unseen = Lookup.of(
-        stack(pool.groupBy(key).agg(F.bool_and("held_out").alias("unseen")) for key in PAIR).where(
-            "unseen"
-        )
-    )
-    for key, flag in zip(PAIR, ("user_seen", "movie_seen")):
-        ids = unseen.rows.where(F.col(key).isNotNull()).select(key, "unseen")
-        holdout = Lookup(ids, [key], unseen.size).attach(holdout)
+    ids = pool.select(F.posexplode(F.array(*PAIR)).alias("side", "id"), "held_out")
+    only_held_out = ids.groupBy("side", "id").agg(F.bool_and("held_out").alias("unseen"))
+    unseen = Lookup.of(only_held_out.where("unseen"), "side", "id")
+    for side, (key, flag) in enumerate(zip(PAIR, ("user_seen", "movie_seen"))):
+        rows = unseen.rows.where(F.col("side") == side).select(F.col("id").alias(key), "unseen")
+        holdout = Lookup(rows, [key], unseen.size).attach(holdout)
         holdout = holdout.withColumn(flag, F.col("unseen").isNull()).drop("unseen")
     return holdout
 

@@ -75,9 +75,7 @@ class Lookup:
         hot = HotKeys.of(facts, self.keys)
         if not hot:
             return self._join(facts, self.rows.hint("merge"), self.keys, how)
-        # The input partition is the salt: it parts even identical rows, and a retried task
-        # sends its rows where the lost one did.
-        facts = facts.withColumn("_salt", F.spark_partition_id() % hot.tasks())
+        facts = facts.withColumn("_salt", hot.salt())
         table = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.tasks() - 1)))
         return self._join(facts, table.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 

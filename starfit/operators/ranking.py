@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfit.sources.scratch import checkpointed
+from starfit.sources.scratch import checkpointed, partition_count
 
 Order = Sequence[Column | str]
 
@@ -20,8 +20,8 @@ def with_running_total(rows: DataFrame, order: Order, weight: Column) -> DataFra
     each range is then offset by the ranges before it.
     """
     rows = checkpointed(rows)
-    if rows.rdd.getNumPartitions() <= 1:
-        return _with_local_totals(rows.coalesce(1), order, weight)
+    if partition_count(rows) == 1:
+        return _with_local_totals(rows, order, weight)
 
     ranged = checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     sums = ranged.groupBy("_range").agg(F.sum(weight).alias("weight"))

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starfit.sources.scratch import partition_count
+
 # Key frequencies are estimated from this share of the rows. The estimate only steers the layout:
 # every row takes part in the result, whichever keys are taken for hot.
 PROBED_SHARE = 0.01
@@ -58,8 +60,16 @@ class HotKeys:
         key_hash = F.xxhash64(*self.keys)
         return F.coalesce(*[F.when(key_hash.isin(h), n) for n, h in hashes.items()], F.lit(1))
 
+    def salt(self) -> Column:
+        """Which of its key's ``tasks`` a row goes to, from 0.
+
+        It follows from the input partition, so it parts even identical rows, and a retried task
+        sends its rows where the lost one did.
+        """
+        return F.spark_partition_id() % self.tasks() if self else F.lit(0)
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than the cluster has cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * partition_count(scan) < cores else scan

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfit.operators.enrich import catalogue
-from starfit.operators.reshape import stack_labelled
-from starfit.operators.skew import spread
+from starfit.operators.reshape import stack
 from starfit.operators.splitting import TEST, VALIDATION, Split, hold_out, nested_split
 from starfit.plans.study import Study
 from starfit.sources.archives import EXPORT_MEMBERS, Members, archived_ratings, read_archive_folder
 from starfit.sources.saved import SavedTable
+from starfit.sources.scratch import written
 
 # Equal ratings from different archives are drawn in the order of their archives.
 ARCHIVE_TIES = ("archive_id",)
@@ -45,15 +45,14 @@ class SavedSets:
 
 def save_nested_split(ratings: DataFrame, movies: DataFrame, folder: str) -> SavedSets:
     """Split complete ratings into train, test and validation, and save them with their titles."""
-    labelled = catalogue(movies).attach(nested_split(spread(ratings)).labelled())
+    labelled = catalogue(movies).attach(nested_split(ratings))
     ordered = labelled.select(*ratings.columns, "title", "genres", "split")
     return SavedSets(ratings.sparkSession, folder).save(ordered)
 
 
 def prepare_sets(archives: DataFrame, folder: str, members: Members = EXPORT_MEMBERS) -> SavedSets:
     """Pool the valid ratings of all readable archives, and save working and validation sets."""
-    working, (validation,) = hold_out(archived_ratings(archives, members), [VALIDATION], ARCHIVE_TIES)
-    labelled = stack_labelled("split", {"working": working, "validation": validation})
+    labelled = hold_out(archived_ratings(archives, members), [VALIDATION], "working", ARCHIVE_TIES)
     return SavedSets(archives.sparkSession, folder).save(labelled)
 
 
@@ -71,9 +70,10 @@ def study_archives(
     sets = SavedSets(spark, folder)
     if not sets.exists():
         prepare_sets(load_archives(), folder, members)
-    train, (test,) = hold_out(sets.read_set("working").drop("title"), [TEST], ARCHIVE_TIES)
+    working = hold_out(sets.read_set("working").drop("title"), [TEST], "train", ARCHIVE_TIES)
+    validation = sets.read().where(F.col("split") == VALIDATION.name).drop("title")
     results = SavedTable(spark, f"{output}/results")
-    results.replace(Study(Split(train, test, sets.read_set("validation"))).results())
+    results.replace(Study(Split(written(stack([working, validation])))).results())
     return results.read()
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starfit.operators import holdout, sampling, splitting
-from starfit.operators.skew import spread
 from starfit.plans.prepare import save_nested_split
 from starfit.sources.scratch import new_folder
 from starfit.sources.tables import Tables
@@ -22,7 +21,7 @@ def nested_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Sizes, rating balance and overlap with train of the three sets of ``nested_split``."""
-    return splitting.split_balance(splitting.nested_split(spread(Tables(spark, folder).ratings)))
+    return splitting.split_balance(splitting.stored_split(Tables(spark, folder).ratings))
 
 
 def cold_start_repair(spark: SparkSession, folder: str) -> DataFrame:

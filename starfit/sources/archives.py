@@ -9,9 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starfit.kernels import unzip
 from starfit.operators.lookup import Lookup
 from starfit.operators.ranking import with_place
-from starfit.sources import unzip
 from starfit.sources.lines import is_rating_line, parse_movie_lines, parse_rating_lines
 from starfit.sources.scratch import checkpointed
 

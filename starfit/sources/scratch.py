@@ -34,7 +34,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows now and cut their lineage. Meant for aggregates."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    rows = rows.checkpoint()
+    # Saying that a small result is a single partition spares all work on it a shuffle.
+    return rows.coalesce(1) if partition_count(rows) <= 1 else rows
+
+
+def partition_count(stored: DataFrame) -> int:
+    """The number of tasks that read a stored table."""
+    return stored._jdf.queryExecution().toRdd().getNumPartitions()
 
 
 def written(rows: DataFrame) -> DataFrame:
