@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches are grouped by genre and year, which is more groups than Spark hashes by default.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A study runs several hundred generated classes, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each column operator costs milliseconds per operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

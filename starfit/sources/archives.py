@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -22,8 +23,14 @@ class Members(NamedTuple):
     ratings: str
     movies: str
 
+    @classmethod
+    def inside(cls, folder: str) -> Members:
+        """The usual file names in a folder of the archive."""
+        return cls(posixpath.join(folder, "ratings.dat"), posixpath.join(folder, "movies.dat"))
 
-EXPORT_MEMBERS = Members("export/ratings.dat", "export/movies.dat")
+
+EXPORT_FOLDER = "export"
+EXPORT_MEMBERS = Members.inside(EXPORT_FOLDER)
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:

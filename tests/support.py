@@ -5,17 +5,21 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starfit import schemas
+from starfit.sources.versions import VersionedFolder
 
 
 def data_folder(name: str) -> str:
@@ -32,9 +36,24 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = schemas.RATI
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows sorted with nulls first."""
+    return sorted(map(tuple, rows), key=lambda row: [(v is not None, v) for v in row])
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
-    """All rows, sorted, with nulls first."""
-    return sorted(map(tuple, rows.collect()), key=lambda row: [(v is not None, v) for v in row])
+    return in_order(rows.collect())
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that Spark ran in the end."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
 
 
 @contextmanager
@@ -52,6 +71,25 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+class Stop(Exception):
+    """Stands for the death of a job."""
+
+
+@contextmanager
+def stop_before_publishing(survived: int = 0) -> Iterator[None]:
+    """Let some saves complete, and stop the next one when only its manifest is left to write."""
+    write = VersionedFolder._write_atomically
+    calls = count()
+
+    def write_or_stop(*arguments: object) -> None:
+        if next(calls) >= survived:
+            raise Stop
+        write(*arguments)
+
+    with patch.object(VersionedFolder, "_write_atomically", write_or_stop):
+        yield
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in a folder."""
     connection = duckdb.connect()
@@ -62,7 +100,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _in_order(table: pa.Table) -> pa.Table:
+def _sorted(table: pa.Table) -> pa.Table:
     exact = {f.name: table[f.name] for f in table.schema if not pa.types.is_floating(f.type)}
     rounded = {name: pc.round(table[name], 7) for name in table.column_names if name not in exact}
     keys = pa.table({**exact, **rounded})
@@ -73,7 +111,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows in any order; doubles may differ by rounding noise."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert len(actual) == len(expected)
-    actual, expected = _in_order(actual), _in_order(expected)
+    actual, expected = _sorted(actual), _sorted(expected)
     for field in actual.schema:
         left, right = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
