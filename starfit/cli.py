@@ -39,7 +39,7 @@ ARGUMENTS = {
     "inbox": {"help": "folder in which new files arrive"},
     "output": {"help": "folder in which the job keeps its results"},
     "model": {"help": "folder of a saved model"},
-    "name": {"help": "the query", "choices": all_queries()},
+    "name": {"help": "one of the queries below", "choices": all_queries(), "metavar": "name"},
     "batch": {"help": "a name for the batch, by which a repeat is recognised"},
     "members": {"help": "the folder inside each archive that holds ratings.dat and movies.dat"},
     "penalty": {"help": "the regularization penalty", "type": float},
@@ -228,7 +228,8 @@ def stream_monitor(
 
 
 def _read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    return complete(spark.read.schema(schemas.RATINGS).parquet(path).select(*schemas.RATING_COLUMNS))
+    ratings = spark.read.schema(schemas.RATINGS).parquet(path)
+    return complete(ratings.select(*schemas.RATING_COLUMNS))
 
 
 def _follow(job: StreamJob, inbox: str, table: str, every: str | None) -> None:
@@ -247,6 +248,9 @@ def _parser() -> argparse.ArgumentParser:
                 arguments.add_argument(parameter.name, **details)
             else:
                 arguments.add_argument(f"--{parameter.name}", default=parameter.default, **details)
+    listing = [f"{name}\n    {function.__doc__}" for name, function in all_queries().items()]
+    commands.choices["query"].epilog = "\n".join(listing)
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 

@@ -28,7 +28,7 @@ def comparable(score: Column) -> Column:
 
 
 def floor_divide(value: Column, divisor: float) -> Column:
-    """Division that rounds down, also below zero, where SQL's ``div`` would round up."""
+    """The floor of a quotient. Below zero it differs from SQL's ``div``, which truncates."""
     return F.floor(value / divisor)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +12,23 @@ import pyarrow.compute as pc
 
 from starfit.kernels.vectors import flat
 
-# Output is handed back to Spark whenever this many values have gathered.
-VALUES_PER_BATCH = 2**20
+# No batch that goes back to Spark holds many more products than this.
+PRODUCTS_PER_BATCH = 2**20
+
+
+@dataclass(frozen=True)
+class Cutoff:
+    """How many neighbours a movie keeps, and at how many decimals their products are compared."""
+
+    k: int
+    decimals: int
+
+    def select(self, movie: int, others: np.ndarray, products: np.ndarray) -> np.ndarray:
+        """Where the greatest positive products with other movies are, the greatest first."""
+        merit = np.where(others == movie, 0.0, products.round(self.decimals))
+        floor = np.partition(merit, -self.k)[-self.k] if len(merit) > self.k else 0.0
+        close = np.flatnonzero((merit >= floor) & (merit > 0))
+        return close[np.lexsort((others[close], -merit[close]))[: self.k]]
 
 
 def _sum_by(keys: np.ndarray, n_keys: int, values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -24,62 +41,51 @@ def _sum_by(keys: np.ndarray, n_keys: int, values: np.ndarray) -> tuple[np.ndarr
     return present, np.bincount(keys, values)[present], counts[present]
 
 
-def _nearest(movie_id: int, others: np.ndarray, products: np.ndarray, k: int, decimals: int) -> np.ndarray:
-    """Where the ``k`` greatest positive products with other movies are, the greatest first."""
-    merit = np.where(others == movie_id, 0.0, products.round(decimals))
-    floor = np.partition(merit, -k)[-k] if len(merit) > k else 0.0
-    close = np.flatnonzero((merit >= floor) & (merit > 0))
-    return close[np.lexsort((others[close], -merit[close]))[:k]]
-
-
 def column_products(
-    key: tuple[pa.Scalar, ...],
-    batches: Iterator[pa.RecordBatch],
-    n_blocks: int,
-    nearest: tuple[int, int] | None,
+    batches: Iterator[pa.RecordBatch], block: slice, cutoff: Cutoff | None
 ) -> Iterator[pa.RecordBatch]:
-    """For one shard of users and one block of movies, each movie's products with all movies.
+    """For one shard of users' rows and one block of movies, each movie's products with all.
 
-    A movie's products are summed straight from its raters' rows, so pairs are never listed. If the
-    shard holds all users the sums are final, and ``nearest`` may give the ``k`` and decimals by
-    which to cut them down at once.
+    A movie's products are summed straight from its raters' rows. If the shard holds all users the
+    sums are final, and a ``cutoff`` may be applied at once.
     """
     users = pa.Table.from_batches(batches)
-    movie_ids, columns = np.unique(flat(users["movie_ids"]), return_inverse=True)
+    encoded = pc.dictionary_encode(pa.array(flat(users["movie_ids"])))
+    movie_ids, columns = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     values = flat(users["values"])
     lengths = pc.list_value_length(users["values"]).to_numpy().astype(np.int64)
     starts, owners = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(lengths)), lengths)
-    by_movie = np.split(np.argsort(columns), np.cumsum(np.bincount(columns)))
+    by_movie = np.split(pc.sort_indices(columns).to_numpy(), np.cumsum(np.bincount(columns)))
 
-    pending, n_pending = [], 0
-    for column in range(key[0].as_py() % n_blocks, len(movie_ids), n_blocks):
+    def products_of(column: int) -> tuple:
         own = by_movie[column]
         widths = lengths[owners[own]]
         ends = np.cumsum(widths)
         beside = np.repeat(starts[owners[own]] - (ends - widths), widths) + np.arange(ends[-1])
         terms = values[beside] * np.repeat(values[own], widths)
-        others, products, counts = _sum_by(columns[beside], len(movie_ids), terms)
-        kept = _nearest(column, others, products, *nearest) if nearest else slice(None)
-        pending.append((movie_ids[column], movie_ids[others[kept]], products[kept], counts[kept]))
-        n_pending += len(pending[-1][1])
-        if n_pending >= VALUES_PER_BATCH or column + n_blocks >= len(movie_ids):
-            yield pa.record_batch(list(zip(*pending)), names=["movie_id", "others", "products", "counts"])
-            pending, n_pending = [], 0
+        present, products, counts = _sum_by(columns[beside], len(movie_ids), terms)
+        movie, others = movie_ids[column], movie_ids[present]
+        kept = cutoff.select(movie, others, products) if cutoff else slice(None)
+        return movie, others[kept], products[kept], counts[kept]
+
+    rows = map(products_of, np.argsort(movie_ids)[block])
+    for some in batched(rows, PRODUCTS_PER_BATCH // len(movie_ids) + 1):
+        yield pa.record_batch(list(zip(*some)), names=["movie_id", "others", "products", "counts"])
 
 
 def nearest_movies(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch], k: int, decimals: int
+    movie: int, batches: Iterator[pa.RecordBatch], cutoff: Cutoff
 ) -> Iterator[pa.RecordBatch]:
-    """Add up one movie's products from all shards, and keep its ``k`` nearest movies."""
+    """Add up one movie's products from all shards, and keep its nearest movies."""
     others, products, counts = np.empty(0, np.int64), np.empty(0), np.empty(0)
     for batch in batches:
         others, slots = np.unique(np.append(others, flat(batch["others"])), return_inverse=True)
         products = np.bincount(slots, np.append(products, flat(batch["products"])))
         counts = np.bincount(slots, np.append(counts, flat(batch["counts"])))
-    kept = _nearest(key[0].as_py(), others, products, k, decimals)
+    kept = cutoff.select(movie, others, products)
     yield pa.record_batch(
         {
-            "movie_id": np.full(len(kept), key[0].as_py()),
+            "movie_id": np.full(len(kept), movie),
             "place": np.arange(1, len(kept) + 1, dtype=np.int32),
             "other_movie_id": others[kept],
             "n_common": counts[kept].astype(np.int64),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import lzma
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
@@ -20,7 +21,17 @@ BLOCK_TYPES = {
 BLOCK_BYTES = 2**18
 BLOCKS_PER_BATCH = 128
 # What the standard library raises for cut-off, corrupt, encrypted or unsupported archives.
-DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 
 def _open_if_intact(content: bytes | None, members: Sequence[str]) -> zipfile.ZipFile | None:

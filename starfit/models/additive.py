@@ -22,15 +22,25 @@ from starfit.sources.scratch import checkpointed
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """The mean, and for each effect in fitting order its ``effect_table``."""
+    """The mean, and a table for each effect in fitting order."""
 
     mean: float | None
     tables: Mapping[Effect, Lookup]
 
-    def table(self, name: str, mean_residual: bool = False) -> DataFrame:
-        """The named effect's key, ``n`` and ``effect``, and on request the unshrunken mean too."""
-        rows = {effect.name: table.rows for effect, table in self.tables.items()}[name]
-        return rows if mean_residual else rows.drop("mean_residual")
+    @classmethod
+    def from_totals(cls, totals: DataFrame, effect: Effect) -> AdditiveModel:
+        """The mean and a first effect, from the ``rating_totals`` of that effect's groups."""
+        mean, centred = centre(totals)
+        rows = _effect_table(centred.rows, effect)
+        return cls(mean, {effect: centred.derive(rows, effect.key, null_safe=effect.is_coarse)})
+
+    def lookup(self, name: str) -> Lookup:
+        """The named effect's ``n``, ``mean_residual`` and ``effect``, by its key."""
+        return {effect.name: table for effect, table in self.tables.items()}[name]
+
+    def table(self, name: str) -> DataFrame:
+        """The named effect's key, ``n`` and ``effect``."""
+        return self.lookup(name).rows.drop("mean_residual")
 
     def attach(self, rows: DataFrame, known_only: bool = False) -> DataFrame:
         """Add ``<name>_effect`` and its support ``<name>_n`` for each effect.
@@ -53,7 +63,7 @@ class AdditiveModel:
     def predict(
         self, rows: DataFrame, known_only: bool = False, bounds: tuple[float, float] = STAR_RANGE
     ) -> DataFrame:
-        """Add the effects, their ``raw_prediction`` and the ``prediction`` limited to the bounds."""
+        """Add the effects, their ``raw_prediction``, and the ``prediction`` within the bounds."""
         raw = self.attach(rows, known_only).withColumn("raw_prediction", self.prediction())
         return raw.withColumn("prediction", clamp(F.col("raw_prediction"), bounds))
 
@@ -68,12 +78,13 @@ class AdditiveModel:
         return groups.agg(F.count("*").alias("n"), F.sum("residual").alias("total"))
 
     def next_effect(self, ratings: DataFrame, effect: Effect) -> DataFrame:
-        """The table that one more effect would have, without storing it."""
-        return effect_table(self.residual_totals(ratings, effect.key), effect).drop("mean_residual")
+        """The ``table`` that one more effect would have, without storing it."""
+        totals = self.residual_totals(ratings, effect.key)
+        return _effect_table(totals, effect).drop("mean_residual")
 
     def plus(self, effect: Effect, table: Lookup) -> AdditiveModel:
         """The model with one more effect."""
-        return AdditiveModel(self.mean, {**self.tables, effect: table})
+        return replace(self, tables={**self.tables, effect: table})
 
     def without_coarse_effects(self) -> AdditiveModel:
         """The model with only its movie and user effects, which need neither time nor catalogue."""
@@ -89,15 +100,14 @@ def _with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_calendar(rows, *missing) if missing else rows
 
 
-def effect_table(totals: DataFrame, effect: Effect) -> DataFrame:
-    """Turn each group's ``n`` and ``total`` residual into its ``mean_residual`` and ``effect``."""
+def _effect_table(totals: DataFrame, effect: Effect) -> DataFrame:
     total, n = F.col("total"), F.col("n")
     value = effect.estimate(total, n)
     return totals.select(effect.key, n, (total / n).alias("mean_residual"), value.alias("effect"))
 
 
 def centre(totals: DataFrame, *keys: str) -> tuple[float | None, Lookup]:
-    """From groups' ``n`` and ``total`` of ratings, the mean and the totals of gaps to it.
+    """From groups' ``n`` and ``total`` of ratings, the mean and the totals of the gaps to it.
 
     The mean thus costs no scan of its own.
     """
@@ -116,30 +126,31 @@ def fit(
     if the ratings lack ``genres``; only the scans that need them look them up.
     """
 
-    def rows_for(needed: Sequence[Effect]) -> DataFrame:
-        needs_genres = categories is not None and any(e.key == "genres" for e in needed)
-        keyed = _with_keys(ratings, [effect.key for effect in needed])
-        return categories.attach(keyed) if needs_genres else keyed
+    def rows_for(*needed: Effect) -> DataFrame:
+        keys = [effect.key for effect in needed]
+        rows = _with_keys(ratings, keys)
+        return categories.attach(rows) if categories is not None and "genres" in keys else rows
 
     first, *pending = effects
-    mean, totals = centre(rating_totals(rows_for([first]), first.key), first.key)
-    table = Lookup(effect_table(totals.rows, first), [first.key], totals.size, first.is_coarse)
-    model = AdditiveModel(mean, {first: table})
+    model = AdditiveModel.from_totals(rating_totals(rows_for(first), first.key), first)
     while not all(effect.is_coarse for effect in pending):
         effect = pending.pop(0)
-        rows = effect_table(model.residual_totals(rows_for([*model.tables, effect]), effect.key), effect)
-        model = model.plus(effect, Lookup.of(rows, effect.key, null_safe=effect.is_coarse))
-    return _fit_coarse(model, rows_for(effects), pending) if pending else model
+        totals = model.residual_totals(rows_for(*model.tables, effect), effect.key)
+        table = Lookup.of(_effect_table(totals, effect), effect.key, null_safe=effect.is_coarse)
+        model = model.plus(effect, table)
+    return _fit_coarse(model, rows_for(*effects), pending) if pending else model
 
 
-def _fit_coarse(model: AdditiveModel, ratings: DataFrame, effects: Sequence[Effect]) -> AdditiveModel:
+def _fit_coarse(
+    model: AdditiveModel, ratings: DataFrame, effects: Sequence[Effect]
+) -> AdditiveModel:
     """Total the residuals once per combination of the effects' keys, and fit on those cells."""
-    measured = Lookup.of(model.residual_totals(ratings, *[effect.key for effect in effects]))
+    keys = [effect.key for effect in effects]
+    measured = Lookup.of(model.residual_totals(ratings, *keys), *keys)
     cells = measured.rows
     for effect in effects:
-        # Groups are unions of cells, so the cells' size also bounds theirs.
-        rows = effect_table(sum_totals(cells, effect.key), effect)
-        table = Lookup(rows, [effect.key], measured.size, null_safe=True)
+        rows = _effect_table(sum_totals(cells, effect.key), effect)
+        table = measured.derive(rows, effect.key, null_safe=True)
         model = model.plus(effect, table)
         unexplained = F.col("total") - F.col("n") * F.col("effect")
         cells = table.select("effect").attach(cells).withColumn("total", unexplained).drop("effect")

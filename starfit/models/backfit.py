@@ -2,41 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.numeric import double
 from starfit.models.additive import fit
 from starfit.models.effects import DEFAULT_PENALTY, Effect, movie_and_user
-from starfit.models.matrix import Step, rating_matrix
+from starfit.models.matrix import Step, cached_matrix
+from starfit.operators.groups import KeyGroups
 from starfit.operators.lookup import Lookup
 from starfit.operators.reshape import stack_entities
+from starfit.schemas import PAIR
 from starfit.sources.scratch import checkpointed
 
 PASSES = 10
 
 
-def backfit(ratings: DataFrame, passes: int = PASSES, penalty: float = DEFAULT_PENALTY) -> DataFrame:
+def backfit(
+    ratings: DataFrame, passes: int = PASSES, penalty: float = DEFAULT_PENALTY
+) -> DataFrame:
     """Each movie's and user's effect after one pass, ``first_effect``, and after all, ``effect``.
 
     A pass sets the movie effects given the user effects, which start at 0, and then the reverse.
     """
     movie, user = movie_and_user(penalty)
     model = fit(ratings, [movie])
-
-    def given(effect: Effect, other: str) -> Column:
-        return effect.estimate(F.sum(F.col("gap") - F.col(other)), F.count("*")).alias(other)
-
-    def refit(effect: Effect) -> Step:
-        return lambda rows: rows.groupBy(effect.key).agg(given(effect, "effect"))
-
-    gaps = ratings.select("user_id", "movie_id", (F.col("rating") - double(model.mean)).alias("gap"))
-    with rating_matrix(gaps) as matrix:
-        current = model.tables[movie].select("effect")
+    gaps = ratings.select(*PAIR, (F.col("rating") - double(model.mean)).alias("gap"))
+    steps = _refit(user, "effect"), _refit(movie, "effect")
+    with cached_matrix(KeyGroups.of(gaps, "user_id")) as matrix:
+        current = model.lookup("movie").select("effect")
         for _ in range(passes - 1):
-            current = Lookup.of(matrix.through_users(current, refit(user), refit(movie)), "movie_id")
+            current = Lookup.of(matrix.through_users(current, *steps).drop("n"), "movie_id")
         first = model.table("movie").withColumnRenamed("effect", "first_effect")
         movies = Lookup.of(first.join(current.rows, "movie_id"), "movie_id")
-        both = F.count("*").alias("n"), given(user, "first_effect"), given(user, "effect")
-        users = checkpointed(matrix.per_user(movies, lambda rows: rows.groupBy("user_id").agg(*both)))
+        users = checkpointed(matrix.per_user(movies, _refit(user, "first_effect", "effect")))
     return stack_entities(movies.rows, users)
+
+
+def _refit(effect: Effect, *columns: str) -> Step:
+    """A step that turns columns of the other side's effects into this side's."""
+    n = F.count("*")
+    values = [effect.estimate(F.sum(F.col("gap") - F.col(c)), n).alias(c) for c in columns]
+    return lambda rows: rows.groupBy(effect.key).agg(n.alias("n"), *values)

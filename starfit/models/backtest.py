@@ -1,13 +1,19 @@
-"""How movie and user effects would have done in use: fit on earlier years, predict the next."""
+"""How movie and user effects would have done in use: fit on earlier years, predict the next.
+
+A rating has the year in which it was ``given_in``, and is repeated for each ``rating_year`` whose
+model it helps to fit or to score.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfit.functions.aggregates import rmse_from_squares, shifted_squares
 from starfit.functions.calendar import utc_year
-from starfit.models.effects import DEFAULT_PENALTY, movie_and_user
+from starfit.models.effects import DEFAULT_PENALTY, Effect, movie_and_user
 from starfit.operators.enrich import rating_totals, sum_totals
 from starfit.operators.groups import KeyGroups
 from starfit.operators.lookup import Lookup
@@ -18,42 +24,18 @@ def yearly_backtest(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Dat
     """Per ``rating_year`` but the first, the error of the model fitted on all years before it.
 
     Unfitted users and movies add 0, and ``n_cold`` counts the rows that have either. All years
-    share one pass, in which a rating serves only the later years in which its user is active.
+    share one pass, in which a rating serves only the years in which its user is active.
     """
     movie, user = movie_and_user(penalty)
     ratings = ratings.withColumn("given_in", utc_year(F.col("rated_at")))
-    is_past = F.col("given_in") < F.col("rating_year")
     totals = checkpointed(rating_totals(ratings, "movie_id", "given_in"))
     years = _training_means(totals)
-    all_years = F.lit([row.rating_year for row in years.rows.collect()]).cast("array<int>")
-
-    past = totals.withColumn("rating_year", F.explode(all_years)).where(is_past)
-    effect = movie.estimate(F.col("total") - F.col("n") * F.col("mean"), F.col("n"))
-    effects = years.attach(sum_totals(past, "movie_id", "rating_year"))
-    movies = Lookup.of(
-        effects.select("movie_id", "rating_year", effect.alias("movie_effect")), "movie_id", "rating_year"
-    )
-
-    def active_years(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id").agg(F.collect_set("given_in").alias("active_in"))
-
-    def user_years(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("rating_year", F.explode("active_in"))
-        rows = years.attach(rows.where(F.col("given_in") <= F.col("rating_year")), "inner")
-        gap = F.col("rating") - F.col("mean")
-        residual = gap - F.coalesce("movie_effect", F.lit(0.0))
-        return movies.attach(rows).groupBy("user_id", "rating_year", "n_train").agg(
-            F.count_if(is_past).alias("fitted_n"),
-            F.sum(F.when(is_past, residual)).alias("fitted_total"),
-            F.count_if(~is_past).alias("n"),
-            F.count_if(~is_past & F.col("movie_effect").isNull()).alias("n_new_movie"),
-            F.sum(F.when(~is_past, residual)).alias("total"),
-            F.sum(F.when(~is_past, residual * residual)).alias("squares"),
-            F.sum(F.when(~is_past, gap * gap)).alias("gap_squares"),
-        )
+    movies = _movie_effects(totals, years, movie)
 
     groups = KeyGroups.of(ratings, "user_id")
-    cells = groups.join(groups.transform(active_years), "user_id").transform(user_years).rows()
+    groups = groups.join(groups.transform(_active_years), "user_id")
+    cells = groups.transform(partial(_user_years, years=years, movies=movies)).rows()
+
     n, is_fitted = F.col("n"), F.col("fitted_n") > 0
     user_effect = F.when(is_fitted, user.estimate(F.col("fitted_total"), F.col("fitted_n")))
     squares = shifted_squares(F.col("squares"), F.col("total"), n, user_effect.otherwise(0.0))
@@ -74,3 +56,36 @@ def _training_means(totals: DataFrame) -> Lookup:
         (F.sum("total").over(earlier) / F.sum("n").over(earlier)).alias("mean"),
     )
     return Lookup.of(years.where(F.col("n_train").isNotNull()), "rating_year")
+
+
+def _movie_effects(totals: DataFrame, years: Lookup, movie: Effect) -> Lookup:
+    """Each movie's effect as of each year after its first rating."""
+    all_years = F.lit([row.rating_year for row in years.rows.collect()]).cast("array<int>")
+    past = totals.withColumn("rating_year", F.explode(all_years)).where("given_in < rating_year")
+    keys = ("movie_id", "rating_year")
+    effect = movie.estimate(F.col("total") - F.col("n") * F.col("mean"), F.col("n"))
+    effects = years.attach(sum_totals(past, *keys)).select(*keys, effect.alias("movie_effect"))
+    return Lookup.of(effects, *keys)
+
+
+def _active_years(ratings: DataFrame) -> DataFrame:
+    """Per user, the set of years that they are ``active_in``; the calendar bounds its size."""
+    return ratings.groupBy("user_id").agg(F.collect_set("given_in").alias("active_in"))
+
+
+def _user_years(ratings: DataFrame, years: Lookup, movies: Lookup) -> DataFrame:
+    """Per user and year, sums of what the movie effects leave of earlier and of its own ratings."""
+    rows = ratings.withColumn("rating_year", F.explode("active_in"))
+    rows = movies.attach(years.attach(rows.where("given_in <= rating_year"), "inner"))
+    is_past = F.col("given_in") < F.col("rating_year")
+    gap = F.col("rating") - F.col("mean")
+    residual = gap - F.coalesce("movie_effect", F.lit(0.0))
+    return rows.groupBy("user_id", "rating_year", "n_train").agg(
+        F.count_if(is_past).alias("fitted_n"),
+        F.sum(F.when(is_past, residual)).alias("fitted_total"),
+        F.count_if(~is_past).alias("n"),
+        F.count_if(~is_past & F.col("movie_effect").isNull()).alias("n_new_movie"),
+        F.sum(F.when(~is_past, residual)).alias("total"),
+        F.sum(F.when(~is_past, residual * residual)).alias("squares"),
+        F.sum(F.when(~is_past, gap * gap)).alias("gap_squares"),
+    )

@@ -25,9 +25,10 @@ LARGEST_COUNT = 18
 def poisson_count(random_bits: Column) -> Column:
     """A Poisson(1) count from a uniformly distributed BIGINT."""
     chances = (math.exp(-1) / math.factorial(k) for k in range(LARGEST_COUNT))
-    count = F
-    for k, at_most in enumerate(accumulate(chances)):
-        count = count.when(random_bits < (at_most - 0.5) * 2.0**64, k)
+    limits = [(at_most - 0.5) * 2.0**64 for at_most in accumulate(chances)]
+    count = F.when(random_bits < limits[0], 0)
+    for k in range(1, LARGEST_COUNT):
+        count = count.when(random_bits < limits[k], k)
     return count.otherwise(LARGEST_COUNT)
 
 
@@ -46,6 +47,7 @@ def rmse_intervals(
     errors = {name: F.col("rating") - model.prediction(i) for i, name in enumerate(names)}
     is_original = F.col("resample") == 0
     weight = F.when(is_original, 1).otherwise(poisson_count(F.col("random_bits")))
+    weighted = [F.sum(F.col(name) * F.col("weight")).alias(name) for name in names]
     resampled = (
         model.attach(probe, known_only=True)
         .select("probe_id", *[(error * error).alias(name) for name, error in errors.items()])
@@ -53,7 +55,7 @@ def rmse_intervals(
         .withColumn("random_bits", F.xxhash64(F.lit(seed), "probe_id", "resample"))
         .withColumn("weight", weight)
         .groupBy("resample")
-        .agg(F.sum("weight").alias("n"), *[F.sum(F.col(n) * F.col("weight")).alias(n) for n in names])
+        .agg(F.sum("weight").alias("n"), *weighted)
     )
     tail = (1 - confidence) / 2
 

@@ -41,7 +41,8 @@ def predict_from_genres(
     pulls = (
         categories.select(F.explode(genres).alias("genre"))
         .distinct()
-        .select(F.array("genre").alias("terms"), F.lit(0.0).alias("label"), F.lit(penalty).alias("n"))
+        .select(F.array("genre"), F.lit(0.0), F.lit(penalty))
+        .toDF(*observed.columns)
     )
     stages = [
         CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1),

@@ -13,17 +13,26 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starfit.functions.numeric import double
+from starfit.models.additive import centre
+from starfit.operators.enrich import rating_totals
+from starfit.operators.lookup import Lookup
+
 # 0, 0.25, ..., 10
 PENALTIES = tuple(quarter / 4 for quarter in range(41))
 # Errors that agree to this many decimals are tied; beyond it they differ by summation order only.
 ERROR_DECIMALS = 12
 
 
-class PenaltyGrid:
-    """Steps over ratings that have the ``mean``, and their movie's ``movie_n`` and ``movie_total``.
+def movie_terms(train: DataFrame) -> Lookup:
+    """By movie: the overall ``mean``, its ratings ``movie_n``, and their gaps' ``movie_total``."""
+    mean, movies = centre(rating_totals(train, "movie_id"), "movie_id")
+    n, total = F.col("n").alias("movie_n"), F.col("total").alias("movie_total")
+    return movies.select(n, total, double(mean).alias("mean"))
 
-    ``movie_total`` is the sum of the gaps between the movie's fitted ratings and the mean.
-    """
+
+class PenaltyGrid:
+    """Steps over ratings to which their ``movie_terms`` are attached."""
 
     def __init__(self, penalties: Iterable[float]) -> None:
         self.penalties = sorted({float(penalty) for penalty in penalties})
@@ -32,10 +41,8 @@ class PenaltyGrid:
 
     def _each(self, template: str) -> list[str]:
         """SQL per penalty ``{p}`` with index ``{i}``; ``{x}`` is what the movie effect leaves."""
-        return [
-            template.format(i=i, p=f"{p}D", x=f"(_gap - coalesce(try_divide(_total, _n + {p}D), 0D))")
-            for i, p in enumerate(self.penalties)
-        ]
+        template = template.replace("{x}", "(_gap - coalesce(try_divide(_total, _n + {p}), 0D))")
+        return [template.format(i=i, p=f"{p}D") for i, p in enumerate(self.penalties)]
 
     @staticmethod
     def _with_terms(rows: DataFrame, counted: str = "true") -> DataFrame:
@@ -57,6 +64,15 @@ class PenaltyGrid:
         users = self._with_terms(rows, fitted).groupBy("user_id", *keys)
         return users.agg(*map(F.expr, [f"{n} AS user_n", *effects])).where("user_n > 0")
 
+    def attach_effects(self, train: DataFrame, holdout: DataFrame) -> DataFrame:
+        """The holdout rows of fitted users and movies, ready for ``errors``.
+
+        This stores a row of effects per user, which suits short grids.
+        """
+        movies = movie_terms(train)
+        users = Lookup.of(self.user_effects(movies.attach(train, "inner")), "user_id")
+        return users.attach(movies.attach(holdout, "inner"), "inner")
+
     def errors(self, rows: DataFrame, *keep: str, user_penalty: str | None = None) -> DataFrame:
         """Rows joined to ``user_effects``, cut down to ``keep`` and their error at each penalty.
 
@@ -79,9 +95,14 @@ class PenaltyGrid:
         return F.expr(f"array({', '.join(self._each('{p}'))})")
 
     def unpack(self, cells: DataFrame, *arrays: str) -> DataFrame:
-        """One row per cell and ``penalty``, with each array of sums cut down to its entry."""
+        """One row per cell and ``penalty``, with its ``index`` and its entry of each array."""
         rows = cells.select("*", F.posexplode(self.values()).alias("index", "penalty"))
-        return rows.withColumns({name: F.get(name, "index") for name in arrays}).drop("index")
+        return rows.withColumns({name: F.get(name, "index") for name in arrays})
+
+    def rmse_by(self, errors: DataFrame, key: str) -> DataFrame:
+        """From ``errors``, the ``rmse`` per value of ``key`` and per ``penalty``."""
+        cells = errors.groupBy(key).agg(F.count("*").alias("n"), self.squares().alias("squares"))
+        return self.unpack(cells, "squares").selectExpr(key, "penalty", "sqrt(squares / n) AS rmse")
 
 
 def mark_best(errors: DataFrame, error: str, **axes: Iterable[float]) -> DataFrame:
@@ -96,3 +117,8 @@ def mark_best(errors: DataFrame, error: str, **axes: Iterable[float]) -> DataFra
     listed = points.drop("id").join(F.broadcast(errors), list(axes), "left")
     order = Window.orderBy(F.round(error, ERROR_DECIMALS).asc_nulls_last(), *axes)
     return listed.withColumn("is_best", F.row_number().over(order) == 1).orderBy(*axes)
+
+
+def best_penalty(errors: DataFrame) -> float:
+    """The ``penalty`` that ``mark_best`` chose."""
+    return errors.where("is_best").first()["penalty"]

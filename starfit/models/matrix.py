@@ -9,8 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfit.models.additive import AdditiveModel
 from starfit.operators.groups import KeyGroups
 from starfit.operators.lookup import Lookup
+from starfit.operators.skew import HotKeys
 from starfit.schemas import PAIR
 
 Step = Callable[[DataFrame], DataFrame]
@@ -35,13 +37,12 @@ class RatingMatrix:
 
 
 @contextmanager
-def rating_matrix(rows: DataFrame, prepare: Step = lambda rows: rows) -> Iterator[RatingMatrix]:
-    """Shuffle rows by user once, apply ``prepare``, and keep the entries cached while in use.
+def cached_matrix(by_user: KeyGroups) -> Iterator[RatingMatrix]:
+    """Keep entries on the executors while they are in use.
 
     The cache keeps its lineage, so blocks that are lost with an executor are recomputed.
     """
-    entries = KeyGroups.of(rows, "user_id").transform(prepare)
-    entries = entries.transform(lambda part: part.sortWithinPartitions("user_id").persist())
+    entries = by_user.transform(lambda part: part.sortWithinPartitions("user_id").persist())
     try:
         # Spark relies on a cache's partitioning and order only once the cache is filled.
         entries.rows().count()
@@ -50,6 +51,17 @@ def rating_matrix(rows: DataFrame, prepare: Step = lambda rows: rows) -> Iterato
         entries.transform(lambda part: part.unpersist())
 
 
-def mean_residuals(rows: DataFrame) -> DataFrame:
-    """One entry per user and movie: the mean ``residual`` of the pair's ratings."""
-    return rows.groupBy(*PAIR).agg(F.avg("residual").alias("residual"))
+def residuals_by_user(model: AdditiveModel, ratings: DataFrame) -> KeyGroups:
+    """Each rating's ``residual`` after movie and user effects, for the price of one shuffle."""
+    movies = model.lookup("movie").select(F.col("effect").alias("movie_effect"))
+    users = model.table("user").select("user_id", F.col("effect").alias("user_effect"))
+    residual = (F.col("rating") - model.prediction()).alias("residual")
+    hot = HotKeys.of(ratings, ["user_id"])
+    joined = KeyGroups.around(ratings, hot).join(KeyGroups.around(users, hot), "user_id")
+    return joined.transform(lambda rows: movies.attach(rows, "inner").select(*PAIR, residual))
+
+
+def pair_residuals(model: AdditiveModel, ratings: DataFrame) -> KeyGroups:
+    """Like ``residuals_by_user``, with the mean of a pair's residuals as its single entry."""
+    mean = F.avg("residual").alias("residual")
+    return residuals_by_user(model, ratings).transform(lambda rows: rows.groupBy(*PAIR).agg(mean))

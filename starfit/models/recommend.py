@@ -48,15 +48,15 @@ def recommend_unseen(
         lists = stack([lists, _deep_lists(users.where(~is_settled).drop("rated"), charted, k)])
 
     # Positions beyond the end of the chart find no movie, which shortens such lists.
-    listed = Lookup(chart.rows, ["position"], chart.size).attach(lists, "inner")
+    listed = chart.derive(chart.rows, "position").attach(lists, "inner")
     prediction = clamp(double(model.mean) + F.col("effect") + F.col("user_effect"))
     return listed.select("user_id", "place", "movie_id", prediction.alias("prediction"))
 
 
 def _chart(effects: DataFrame) -> Lookup:
     """Each movie's ``effect`` and ``position``, from 0 for the best."""
-    order = [F.desc("merit"), "movie_id"]
-    placed = with_place(effects.withColumn("merit", comparable(F.col("effect"))), order, dtype="bigint")
+    contenders = effects.withColumn("merit", comparable(F.col("effect")))
+    placed = with_place(contenders, [F.desc("merit"), "movie_id"], dtype="bigint")
     return Lookup.of(placed.selectExpr("movie_id", "effect", "place - 1 AS position"), "movie_id")
 
 

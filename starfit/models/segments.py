@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from starfit.models.additive import AdditiveModel
 from starfit.models.effects import DEFAULT_PENALTY
-from starfit.operators.enrich import categories
 from starfit.operators.genres import MAIN_GENRES
+from starfit.operators.lookup import Lookup
 from starfit.sources.scratch import checkpointed
 
 
@@ -24,14 +24,14 @@ def genre_tastes(
     penalty: float = DEFAULT_PENALTY,
 ) -> DataFrame:
     """Per user, a column for each word: their shrunken mean residual on genres that contain it."""
-    names = {word: word.lower() for word in words}
-    flags = categories(movies).select(*[F.col("genres").contains(w).alias(n) for w, n in names.items()])
+    flags = {word.lower(): F.col("genres").contains(word) for word in words}
+    flagged = Lookup.of_stored(movies.withColumns(flags).select("movie_id", *flags), "movie_id")
 
     def taste(name: str) -> Column:
         total = F.sum(F.when(F.col(name), F.col("residual")).otherwise(0.0))
         return (total / (F.count_if(name) + penalty)).alias(name)
 
-    return model.with_residual(flags.attach(ratings)).groupBy("user_id").agg(*map(taste, names.values()))
+    return model.with_residual(flagged.attach(ratings)).groupBy("user_id").agg(*map(taste, flags))
 
 
 def segment_users(tastes: DataFrame, k: int, seed: int = 1) -> DataFrame:
@@ -39,5 +39,7 @@ def segment_users(tastes: DataFrame, k: int, seed: int = 1) -> DataFrame:
     tastes = checkpointed(tastes)
     if tastes.isEmpty():
         return tastes.withColumn("segment", F.lit(0))
-    points = tastes.withColumn("features", array_to_vector(F.array(*tastes.drop("user_id").columns)))
-    return KMeans(k=k, seed=seed, predictionCol="segment").fit(points).transform(points).drop("features")
+    features = array_to_vector(F.array(*tastes.drop("user_id").columns))
+    points = tastes.withColumn("features", features)
+    clusters = KMeans(k=k, seed=seed, predictionCol="segment").fit(points)
+    return clusters.transform(points).drop("features")

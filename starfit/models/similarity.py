@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.numeric import RANKING_DECIMALS
-from starfit.kernels.neighbours import column_products, nearest_movies
+from starfit.kernels.neighbours import Cutoff, column_products, nearest_movies
 from starfit.models.additive import AdditiveModel
-from starfit.models.matrix import mean_residuals, rating_matrix
+from starfit.models.matrix import cached_matrix, pair_residuals
 from starfit.operators.lookup import Lookup
 from starfit.sources.scratch import checkpointed
 
@@ -23,6 +23,9 @@ ZERO_LENGTH = 1e-9
 PRODUCTS = "movie_id BIGINT, others ARRAY<BIGINT>, products ARRAY<DOUBLE>, counts ARRAY<BIGINT>"
 NEIGHBOURS = "movie_id BIGINT, place INT, other_movie_id BIGINT, n_common BIGINT, similarity DOUBLE"
 
+Key = tuple[pa.Scalar, ...]
+Batches = Iterator[pa.RecordBatch]
+
 
 def similar_movies(
     model: AdditiveModel,
@@ -37,34 +40,46 @@ def similar_movies(
     of users and then added up per movie. A self-join would instead shuffle every pair of movies
     that a user rated, which grows with the square of that user's activity.
     """
-    with rating_matrix(model.with_residual(ratings), mean_residuals) as matrix:
-        lengths = matrix.entries.rows().groupBy("movie_id").agg(
-            F.count("*").alias("raters"), F.sqrt(F.sum(F.col("residual") ** 2)).alias("length")
-        )
-        is_compared = (F.col("raters") >= min_raters) & (F.col("length") > ZERO_LENGTH)
-        compared = Lookup.of(lengths.where(is_compared), "movie_id")
-        users = checkpointed(matrix.per_user(compared, _scaled_rows))
-
-    n_entries = compared.rows.agg(F.sum("raters")).first()[0] or 1
-    n_shards = math.ceil(n_entries / entries_per_shard)
+    users, n_entries = _user_rows(model, ratings, min_raters)
+    n_shards = max(1, math.ceil(n_entries / entries_per_shard))
     # With fewer shards than cores, several tasks share a shard and divide the movies.
     n_blocks = math.ceil(ratings.sparkSession.sparkContext.defaultParallelism / n_shards)
-    nearest = (k, RANKING_DECIMALS)
+    cutoff = Cutoff(k, RANKING_DECIMALS)
 
-    def multiply(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return column_products(key, rows, n_blocks, nearest if n_shards == 1 else None)
+    def multiply(task: Key, rows: Batches) -> Batches:
+        block = slice(task[0].as_py() % n_blocks, None, n_blocks)
+        return column_products(rows, block, cutoff if n_shards == 1 else None)
 
-    def add_up(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return nearest_movies(key, rows, *nearest)
+    def add_up(movie: Key, rows: Batches) -> Batches:
+        return nearest_movies(movie[0].as_py(), rows, cutoff)
 
     first_task = F.pmod(F.hash("user_id"), F.lit(n_shards)) * n_blocks
-    tasks = users.withColumn("task", F.explode(F.sequence(first_task, first_task + (n_blocks - 1))))
-    products = tasks.repartitionById(n_shards * n_blocks, "task").groupBy("task").applyInArrow(multiply, PRODUCTS)
-    return products.groupBy("movie_id").applyInArrow(add_up, NEIGHBOURS)
+    return (
+        users.withColumn("task", F.explode(F.sequence(first_task, first_task + (n_blocks - 1))))
+        .repartitionById(n_shards * n_blocks, "task")
+        .groupBy("task")
+        .applyInArrow(multiply, PRODUCTS)
+        .repartition(n_shards * n_blocks, "movie_id")
+        .groupBy("movie_id")
+        .applyInArrow(add_up, NEIGHBOURS)
+    )
+
 
+def _user_rows(model: AdditiveModel, ratings: DataFrame, min_raters: int) -> tuple[DataFrame, int]:
+    """The matrix whose columns are the compared movies at length 1, and its number of entries.
 
-def _scaled_rows(entries: DataFrame) -> DataFrame:
-    """Each user's row of unit-length movie vectors; it has at most one entry per compared movie."""
-    value = F.col("residual") / F.col("length")
-    rows = entries.groupBy("user_id").agg(F.collect_list(F.struct("movie_id", value.alias("value"))).alias("row"))
-    return rows.selectExpr("user_id", "row.movie_id AS movie_ids", "row.value AS values")
+    A user's row has at most one entry per compared movie, however many ratings they gave.
+    """
+
+    def as_rows(entries: DataFrame) -> DataFrame:
+        entry = F.struct("movie_id", (F.col("residual") / F.col("length")).alias("value"))
+        rows = entries.groupBy("user_id").agg(F.collect_list(entry).alias("row"))
+        return rows.selectExpr("user_id", "row.movie_id AS movie_ids", "row.value AS values")
+
+    raters, length = F.count("*").alias("raters"), F.sqrt(F.sum(F.col("residual") ** 2))
+    is_compared = (F.col("raters") >= min_raters) & (F.col("length") > ZERO_LENGTH)
+    with cached_matrix(pair_residuals(model, ratings)) as matrix:
+        lengths = matrix.entries.rows().groupBy("movie_id").agg(raters, length.alias("length"))
+        compared = Lookup.of(lengths.where(is_compared), "movie_id")
+        users = checkpointed(matrix.per_user(compared, as_rows))
+    return users, compared.rows.agg(F.sum("raters")).first()[0] or 0

@@ -1,4 +1,4 @@
-"""The main directions of taste: leading singular vectors of the matrix of residuals.
+"""The main directions of taste: leading singular vectors of the matrix A of residuals.
 
 This is block Lanczos iteration on AᵀA, with thick restarts. The basis is a table with one row per
 movie and never leaves the cluster; only its small matrix of inner products is fetched.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 from starfit.functions.numeric import signed_noise
 from starfit.kernels.vectors import inner_products, multiply
 from starfit.models.additive import AdditiveModel
-from starfit.models.matrix import RatingMatrix, mean_residuals, rating_matrix
+from starfit.models.matrix import RatingMatrix, cached_matrix, pair_residuals
 from starfit.operators.lookup import Lookup
 from starfit.sources.scratch import checkpointed
 
-# Directions explored per pass beyond the wanted ones, and blocks kept between passes.
+# Directions explored per pass beyond the wanted ones, and blocks of them kept between passes.
 SPARE_DIRECTIONS = 5
 KEPT_BLOCKS = 6
 # The greatest relative error of a singular value. The actual error is usually near its square.
@@ -30,15 +31,24 @@ MAX_PASSES = 200
 NOISE = 1e-12
 
 
+class _Estimates(NamedTuple):
+    """Eigenpair estimates. Vectors are given as mixtures of the columns of the basis table."""
+
+    values: np.ndarray
+    vectors: np.ndarray
+    errors: np.ndarray
+    next_block: np.ndarray
+
+
 def principal_components(
     model: AdditiveModel, ratings: DataFrame, k: int, tolerance: float = TOLERANCE, seed: int = 1
 ) -> DataFrame:
-    """Per ``component``, 1 to ``k``, and rated movie: the singular value and the movie's loading."""
+    """Per ``component``, 1 to ``k``, and rated movie: the singular value and the loading."""
     noise = [signed_noise(seed, F.lit(i), F.col("movie_id")) for i in range(k + SPARE_DIRECTIONS)]
     start = model.table("movie").select("movie_id", F.array(*noise).alias("vector"))
-    with rating_matrix(model.with_residual(ratings), mean_residuals) as matrix:
-        eigenvalues, vectors = _leading_eigenpairs(matrix, start, k, tolerance)
-    singular_values = F.lit([math.sqrt(max(value, 0.0)) for value in eigenvalues]).cast("array<double>")
+    with cached_matrix(pair_residuals(model, ratings)) as matrix:
+        eigenvalues, vectors = _leading_eigenpairs(matrix, start, k, 2 * tolerance)
+    singular_values = F.lit(np.sqrt(eigenvalues.clip(0)).tolist()).cast("array<double>")
     return vectors.select("movie_id", F.posexplode("vector").alias("index", "loading")).select(
         (F.col("index") + 1).alias("component"),
         "movie_id",
@@ -48,47 +58,58 @@ def principal_components(
 
 
 def _leading_eigenpairs(
-    matrix: RatingMatrix, start: DataFrame, k: int, tolerance: float
+    matrix: RatingMatrix, table: DataFrame, k: int, tolerance: float
 ) -> tuple[np.ndarray, DataFrame]:
-    """The basis is orthonormal: the eigenvector estimates so far, then a block of new directions."""
-    gram = _inner_products(start)
-    values = np.empty(0)
+    """Each pass starts from an orthonormal basis: the estimates so far, then a new block."""
+    gram, values = _inner_products(table), np.empty(0)
     if not gram.size:
-        return values, start
-    mixing = _orthonormalizer(gram, gram.trace())
-    most_kept = KEPT_BLOCKS * len(gram)
-    table = start
+        return values, table
+    mixing, most_kept = _orthonormalizer(gram, gram.trace()), KEPT_BLOCKS * len(gram)
     for _ in range(MAX_PASSES):
-        known, size = len(values), mixing.shape[1]
-        table = _append_products(matrix, Lookup.of(_times(table, mixing), "movie_id"), range(known, size))
-        gram = _inner_products(table)
-        overlaps, products = gram[:size, size:], gram[size:, size:]
-
-        projected = np.hstack([np.eye(size, known) * values, overlaps])
-        values, vectors = np.linalg.eigh(projected, UPLO="U")
-        values, vectors = values[::-1][:most_kept], vectors[:, ::-1][:, :most_kept]
-        estimates = np.vstack([vectors, np.zeros((size - known, len(values)))])
-
-        outside = products - overlaps.T @ overlaps
-        directions = _orthonormalizer(outside, products.trace())
-        squared_errors = np.einsum("ik,ij,jk->k", vectors[known:, :k], outside, vectors[known:, :k])
-        allowed = (2 * tolerance * np.maximum(values[:k], NOISE * values[0])) ** 2
-        if not directions.size or np.all(squared_errors <= allowed):
-            return values[:k], _times(table, estimates[:, :k])
-        mixing = np.hstack([estimates, np.vstack([-overlaps @ directions, directions])])
+        basis = checkpointed(_times(table, mixing))
+        table = _append_products(matrix, basis, block=range(len(values), mixing.shape[1]))
+        values, vectors, errors, next_block = _estimate(_inner_products(table), values, most_kept)
+        allowed = tolerance * np.maximum(values, NOISE * values[0])
+        if not next_block.size or np.all(errors[:k] <= allowed[:k]):
+            return values[:k], _times(table, vectors[:, :k])
+        mixing = np.hstack([vectors, next_block])
     raise ArithmeticError(f"the components did not converge in {MAX_PASSES} passes")
 
 
-def _append_products(matrix: RatingMatrix, basis: Lookup, block: range) -> DataFrame:
-    """Extend each movie's vector by AᵀA times a block of its columns, in one pass."""
+def _estimate(gram: np.ndarray, earlier_values: np.ndarray, most_kept: int) -> _Estimates:
+    """The best eigenpairs within a basis, from the inner products after ``_append_products``."""
+    n_earlier = len(earlier_values)
+    n_new = (len(gram) - n_earlier) // 2
+    n_basis = n_earlier + n_new
+    inside, products = gram[:n_basis, n_basis:], gram[n_basis:, n_basis:]
+
+    projected = np.hstack([np.eye(n_basis, n_earlier) * earlier_values, inside])
+    values, vectors = np.linalg.eigh(projected, UPLO="U")
+    values, vectors = values[::-1][:most_kept], vectors[:, ::-1][:, :most_kept]
+
+    # What the products have outside the basis is both the error and the way to go on.
+    outside = products - inside.T @ inside
+    new_parts = vectors[n_earlier:]
+    directions = _orthonormalizer(outside, products.trace())
+    return _Estimates(
+        values=values,
+        vectors=np.vstack([vectors, np.zeros((n_new, len(values)))]),
+        errors=np.sqrt(np.diag(new_parts.T @ outside @ new_parts).clip(0)),
+        next_block=np.vstack([-inside @ directions, directions]),
+    )
+
+
+def _append_products(matrix: RatingMatrix, basis: DataFrame, block: range) -> DataFrame:
+    """Extend each movie's vector by AᵀA times a block of the basis, in one pass."""
 
     def times_matrix(key: str, rows: DataFrame) -> DataFrame:
         return rows.groupBy(key).agg(*[F.expr(f"sum(residual * x{i}) AS x{i}") for i in block])
 
-    columns = basis.select(*[F.expr(f"vector[{i}] AS x{i}") for i in block])
+    in_block = basis.selectExpr("movie_id", *[f"vector[{i}] AS x{i}" for i in block])
+    columns = Lookup.of_stored(in_block, "movie_id")
     steps = partial(times_matrix, "user_id"), partial(times_matrix, "movie_id")
     extended = F.concat("vector", F.array(*[f"x{i}" for i in block]))
-    joined = basis.rows.join(matrix.through_users(columns, *steps), "movie_id")
+    joined = basis.join(matrix.through_users(columns, *steps), "movie_id")
     return checkpointed(joined.select("movie_id", extended.alias("vector")))
 
 

@@ -1,147 +1,18 @@
-"""Choosing the regularization penalty. Holdout rows of unseen users or movies are not scored."""
+"""Choosing the penalties of movie and user effects. Rows with an unseen id are not scored."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from enum import Enum
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfit.concurrency import concurrently
-from starfit.functions.aggregates import rmse_from_squares, shifted_squares
-from starfit.functions.numeric import double
-from starfit.models.additive import centre
-from starfit.models.effects import regularized
 from starfit.models.grid import PENALTIES, PenaltyGrid, mark_best
-from starfit.operators.enrich import rating_totals, sum_totals, with_calendar
-from starfit.operators.genres import MIN_CATEGORY_SUPPORT
+from starfit.operators.enrich import rating_totals, sum_totals
 from starfit.operators.groups import KeyGroups
 from starfit.operators.lookup import Lookup
-from starfit.operators.reshape import stack_labelled
-from starfit.operators.skew import HotKeys
 from starfit.sources.scratch import checkpointed
 
-# A row's category, weekday and set travel through the sweep's shuffle as one number.
-PACKED_CELL = "shiftleft(coalesce(category, 0), 4) | shiftleft(day_of_week, 1) | int(is_train)"
-CELL_PARTS = {
-    "category": "nullif(shiftright(cell, 4), 0)",
-    "day_of_week": "shiftright(cell, 1) & 7",
-    "is_train": "cell & 1 = 1",
-}
-
-
-class SweepForm(Enum):
-    """How the four-effect model is fitted at each penalty of a sweep."""
-
-    # Damped weekday and category effects; categories are fitted on what the plain effects leave.
-    STUDY = "study"
-    # Damped weekday and category effects, exactly as in the final model.
-    FINAL = "final"
-    # All four effects shrink in the same way, so penalty 0 is the plain model.
-    SUMMED = "summed"
-
-
-def _movie_terms(train: DataFrame) -> Lookup:
-    """By movie, the columns that a ``PenaltyGrid`` needs."""
-    mean, movies = centre(rating_totals(train, "movie_id"), "movie_id")
-    n, total = F.col("n").alias("movie_n"), F.col("total").alias("movie_total")
-    return movies.select(n, total, double(mean).alias("mean"))
-
-
-def _category_codes(
-    train: DataFrame, movies: Lookup, categories: Lookup | None, min_support: int
-) -> Lookup:
-    """A positive ``category`` code for the ratings whose category is large enough for an effect."""
-    if categories is None:
-        listed = train.withColumn("movie_n", F.lit(1))
-    else:
-        listed = categories.attach(movies.rows)
-    supported = listed.groupBy("genres").agg(F.sum("movie_n").alias("n")).where(F.col("n") >= min_support)
-    code = (F.monotonically_increasing_id() + 1).alias("category")
-    codes = Lookup.of(supported.select("genres", code), "genres", null_safe=True)
-    if categories is None:
-        return codes
-    return Lookup.of(codes.attach(listed, "inner").select("movie_id", "category"), "movie_id")
-
-
-def sweep(
-    train: DataFrame,
-    holdout: DataFrame,
-    categories: Lookup | None = None,
-    penalties: Sequence[float] = PENALTIES,
-    form: SweepForm = SweepForm.STUDY,
-    min_support: int = MIN_CATEGORY_SUPPORT,
-) -> DataFrame:
-    """The holdout ``rmse`` of the four-effect model at each ``penalty``, and ``is_best``.
-
-    Pass ``categories`` if the sets lack ``genres``. Both sets are shuffled once, by user. The
-    errors left by movie and user effects are summed per set, weekday and category, and the two
-    remaining effects are then both fitted and scored on those few cells.
-    """
-    grid = PenaltyGrid([0, *penalties])
-    rows = with_calendar(stack_labelled("is_train", {True: train, False: holdout}), "day_of_week")
-    movies, hot_users = concurrently(
-        train.sparkSession, lambda: _movie_terms(train), lambda: HotKeys.of(rows, ["user_id"])
-    )
-    coded = _category_codes(train, movies, categories, min_support).attach(rows)
-    narrow = coded.select("user_id", "movie_id", "rating", F.expr(PACKED_CELL).alias("cell"))
-
-    groups = KeyGroups.around(narrow, hot_users).transform(lambda part: movies.attach(part, "inner"))
-    users = groups.transform(partial(grid.user_effects, fitted=CELL_PARTS["is_train"]))
-    cells = checkpointed(
-        grid.errors(groups.join(users, "user_id").rows(), "cell")
-        .groupBy("cell")
-        .agg(F.count("*").alias("n"), grid.totals().alias("total"), grid.squares().alias("squares"))
-    )
-    parts = {name: F.expr(sql) for name, sql in CELL_PARTS.items()}
-    cells = cells.withColumns({**parts, "plain_total": F.get("total", 0)})
-    errors = _score_cells(grid.unpack(cells, "total", "squares"), form)
-    return mark_best(errors, "rmse", penalty=penalties)
-
-
-def _score_cells(cells: DataFrame, form: SweepForm) -> DataFrame:
-    """Fit weekday and category effects on the training cells, and score the holdout cells."""
-    *_, weekday, category = regularized(min_support=0, damped=form is not SweepForm.SUMMED)
-    n, total, plain_total, penalty = map(F.col, ("n", "total", "plain_total", "penalty"))
-
-    def fitted(value: Column, key: str) -> Column:
-        return F.sum(F.when(F.col("is_train"), value)).over(Window.partitionBy("penalty", key))
-
-    day_n = fitted(n, "day_of_week")
-    day_effect = weekday.estimate(fitted(total, "day_of_week"), day_n, penalty)
-    if form is SweepForm.STUDY:
-        left = plain_total - n * fitted(plain_total, "day_of_week") / day_n
-    else:
-        left = total - n * day_effect
-    category_effect = F.when(F.col("category").isNull(), 0.0).otherwise(
-        category.estimate(fitted(F.col("left"), "category"), fitted(n, "category"), penalty)
-    )
-    squares = shifted_squares(F.col("squares"), total, n, F.col("day_effect") + category_effect)
-    return (
-        cells.withColumns({"day_effect": day_effect, "left": left})
-        .withColumn("squares", squares)
-        .where(~F.col("is_train"))
-        .groupBy("penalty")
-        .agg(rmse_from_squares(F.col("squares"), n).alias("rmse"))
-    )
-
-
-def best_penalty(errors: DataFrame) -> float:
-    """The penalty that a sweep or a cross-validation marked as best."""
-    return errors.where("is_best").first()["penalty"]
-
-
-def attach_grid_effects(train: DataFrame, holdout: DataFrame, grid: PenaltyGrid) -> DataFrame:
-    """The holdout rows of fitted users and movies, ready for ``grid.errors``.
-
-    This stores a row of effects per user, which suits short grids.
-    """
-    movies = _movie_terms(train)
-    users = Lookup.of(grid.user_effects(movies.attach(train, "inner")), "user_id")
-    return users.attach(movies.attach(holdout, "inner"), "inner")
-
 
 def pair_grid(
     train: DataFrame,
@@ -149,58 +20,53 @@ def pair_grid(
     movie_penalties: Sequence[float],
     user_penalties: Sequence[float],
 ) -> DataFrame:
-    """The holdout ``rmse`` of movie and user effects for each pair of their penalties."""
+    """The holdout ``rmse`` for each pair of a movie and a user penalty, and ``is_best``."""
     grid = PenaltyGrid(movie_penalties)
-    scored = attach_grid_effects(train, holdout, grid)
-    scored = scored.withColumn("user_penalty", F.explode(PenaltyGrid(user_penalties).values()))
-    errors = _rmse_by(grid, grid.errors(scored, "user_penalty", user_penalty="user_penalty"), "user_penalty")
-    errors = errors.withColumnRenamed("penalty", "movie_penalty")
-    return mark_best(errors, "rmse", movie_penalty=movie_penalties, user_penalty=user_penalties)
-
-
-def _rmse_by(grid: PenaltyGrid, errors: DataFrame, key: str) -> DataFrame:
-    cells = errors.groupBy(key).agg(F.count("*").alias("n"), grid.squares().alias("squares"))
-    rmse = F.sqrt(F.col("squares") / F.col("n"))
-    return grid.unpack(cells, "squares").select(key, "penalty", rmse.alias("rmse"))
+    each_user_penalty = F.explode(PenaltyGrid(user_penalties).values())
+    scored = grid.attach_effects(train, holdout).withColumn("user_penalty", each_user_penalty)
+    errors = grid.errors(scored, "user_penalty", user_penalty="user_penalty")
+    rmse = grid.rmse_by(errors, "user_penalty").withColumnRenamed("penalty", "movie_penalty")
+    return mark_best(rmse, "rmse", movie_penalty=movie_penalties, user_penalty=user_penalties)
 
 
 def cross_validate(
     ratings: DataFrame, penalties: Sequence[float] = PENALTIES, n_folds: int = 5
 ) -> DataFrame:
-    """Per ``penalty`` of movie and user effects, the mean and spread of the folds' errors.
+    """Per ``penalty``, the mean and the spread of the folds' errors, and ``is_best``.
 
     A row's fold is its time modulo ``n_folds``, which keeps copies together. All folds and
     penalties share one shuffle: each row is repeated per fold only after it has reached its task.
     """
     grid = PenaltyGrid(penalties)
+    # If the fold could be null, scoring would filter on it and no longer share fitting's shuffle.
     ratings = ratings.withColumn("own_fold", F.expr(f"coalesce(int(pmod(rated_at, {n_folds})), 0)"))
     each_fold = F.explode(F.lit(list(range(n_folds))))
-    is_fitted = F.col("own_fold") != F.col("fold")
-
-    totals = checkpointed(rating_totals(ratings, "movie_id", "own_fold"))
-    fitted = totals.withColumn("fold", each_fold).where(is_fitted)
-    fold_means = fitted.groupBy("fold").agg((F.sum("total") / F.sum("n")).alias("mean"))
-    terms = (
-        sum_totals(fitted, "movie_id", "fold")
-        .join(F.broadcast(fold_means), "fold")
-        .selectExpr("movie_id", "fold", "mean", "n AS movie_n", "total - n * mean AS movie_total")
-    )
-    movies = Lookup.of(terms, "movie_id", "fold")
+    movies = _movie_terms_by_fold(ratings, each_fold)
 
     def with_movie(rows: DataFrame, fold: Column) -> DataFrame:
         return movies.attach(rows.withColumn("fold", fold), "inner")
 
     def fit_users(rows: DataFrame) -> DataFrame:
-        return grid.user_effects(with_movie(rows, each_fold).where(is_fitted), "fold")
+        return grid.user_effects(with_movie(rows, each_fold).where("fold != own_fold"), "fold")
 
     groups = KeyGroups.of(ratings, "user_id")
-    users = groups.transform(fit_users)
     held_out = groups.transform(lambda rows: with_movie(rows, F.col("own_fold")).drop("fold"))
-    # As an equality, the fold would become a join key, and Spark would shuffle both sides on it.
-    scored = held_out.join(users, "user_id").rows().where("own_fold - fold = 0")
-    errors = (
-        _rmse_by(grid, grid.errors(scored, "fold"), "fold")
-        .groupBy("penalty")
-        .agg(F.avg("rmse").alias("mean_rmse"), F.stddev_samp("rmse").alias("sd_rmse"))
+    joined = held_out.join(groups.transform(fit_users), "user_id").rows()
+    # As a plain equality the fold would become a join key, and both sides would be shuffled on it.
+    errors = grid.errors(joined.where("fold - own_fold = 0"), "fold")
+    spread = F.avg("rmse").alias("mean_rmse"), F.stddev_samp("rmse").alias("sd_rmse")
+    by_penalty = grid.rmse_by(errors, "fold").groupBy("penalty").agg(*spread)
+    return mark_best(by_penalty, "mean_rmse", penalty=penalties)
+
+
+def _movie_terms_by_fold(ratings: DataFrame, each_fold: Column) -> Lookup:
+    """Like ``movie_terms``, for each ``fold`` from the ratings outside it."""
+    totals = checkpointed(rating_totals(ratings, "movie_id", "own_fold"))
+    fitted = totals.withColumn("fold", each_fold).where("fold != own_fold")
+    one_mean_per_fold = fitted.groupBy("fold").agg((F.sum("total") / F.sum("n")).alias("mean"))
+    terms = (
+        sum_totals(fitted, "movie_id", "fold")
+        .join(F.broadcast(one_mean_per_fold), "fold")
+        .selectExpr("movie_id", "fold", "mean", "n AS movie_n", "total - n * mean AS movie_total")
     )
-    return mark_best(errors, "mean_rmse", penalty=penalties)
+    return Lookup.of(terms, "movie_id", "fold")

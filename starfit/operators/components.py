@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfit.functions.numeric import signed_noise
 from starfit.operators.groups import KeyGroups
 from starfit.operators.lookup import Lookup
 from starfit.operators.ranking import with_place
@@ -21,16 +22,14 @@ from starfit.sources.scratch import checkpointed, written
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
-    """One row per island: its lowest user as ``component_id``, and its users, movies and ratings."""
+    """Per island: its lowest user as ``component_id``, and its users, movies and ratings."""
     links, contents = _movie_graph(ratings)
-    for number in count():
-        # The first pass goes by popularity, which gathers most movies around the blockbusters.
-        order = F.xxhash64(F.lit(number), "other") if number else F.col("other")
-        hosts = _hosts(links, order)
+    for seed in count():
+        hosts = _hosts(links, seed)
         if hosts.size == 0:
             break
-        links = _distinct_links(_moved(_moved(links, "node", hosts), "other", hosts))
-        contents = written(_merged(_moved(contents, "node", hosts)))
+        links = written(_distinct(_moved(_moved(links, "node", hosts), "other", hosts)))
+        contents = checkpointed(_merged(_moved(contents, "node", hosts)))
     return contents.drop("node")
 
 
@@ -38,25 +37,38 @@ def _movie_graph(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The links between movies, numbered from the most rated, and what each node contains."""
     movies = ratings.groupBy("movie_id").agg(F.count("*").alias("n"))
     nodes = Lookup.of(with_place(movies, [F.desc("n"), "movie_id"], "node", "bigint"), "movie_id")
-    groups = KeyGroups.of(nodes.select("node").attach(ratings, "inner"), "user_id")
-    users = groups.transform(lambda rows: rows.groupBy("user_id").agg(F.min("node").alias("other")))
+
+    def rated_nodes(rows: DataFrame) -> DataFrame:
+        return nodes.attach(rows, "inner").select("user_id", "node")
+
+    def most_rated(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id").agg(F.min("node").alias("other"))
+
+    groups = KeyGroups.of(ratings, "user_id").transform(rated_nodes)
+    users = groups.transform(most_rated)
     members = [
         users.rows().selectExpr("other AS node", "user_id AS component_id", "1 AS n_users"),
         nodes.rows.selectExpr("node", "1 AS n_movies", "n"),
     ]
-    return _distinct_links(groups.join(users, "user_id").rows()), checkpointed(_merged(stack(members)))
+    links = written(_distinct(groups.join(users, "user_id").rows()))
+    return links, checkpointed(_merged(stack(members)))
 
 
-def _distinct_links(links: DataFrame) -> DataFrame:
+def _distinct(links: DataFrame) -> DataFrame:
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return written(links.where(F.col("node") != F.col("other")).select(*ends).distinct())
+    return links.where(F.col("node") != F.col("other")).select(*ends).distinct()
+
 
+def _hosts(links: DataFrame, seed: int) -> Lookup:
+    """For each linked node, the first among itself and its neighbours.
 
-def _hosts(links: DataFrame, order: Column) -> Lookup:
-    """For each linked node, the first in an order among itself and its neighbours."""
-    ends = links.select(F.array("node", "other").alias("ends"))
-    neighbours = ends.withColumn("guest", F.explode("ends")).withColumn("other", F.explode("ends"))
-    return Lookup.of(neighbours.groupBy("guest").agg(F.min_by("other", order).alias("host")), "guest")
+    Much more popular nodes always come first, so that a blockbuster absorbs its neighbours at once.
+    """
+    order = F.log2("other") + signed_noise(seed, F.col("other"))
+    ends = F.explode(F.array("node", "other"))
+    neighbours = links.withColumn("guest", ends).select("guest", ends.alias("other"))
+    hosts = neighbours.groupBy("guest").agg(F.min_by("other", order).alias("host"))
+    return Lookup.of(hosts, "guest")
 
 
 def _moved(rows: DataFrame, column: str, hosts: Lookup) -> DataFrame:

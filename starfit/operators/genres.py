@@ -36,7 +36,8 @@ def genre_counts(per_movie: DataFrame) -> DataFrame:
 def genre_match_counts(per_movie: DataFrame, words: Sequence[str] = MAIN_GENRES) -> DataFrame:
     """Per ``word``, the ratings whose genres string contains it anywhere."""
     genres, n = F.col("genres"), F.col("n")
-    return summarise(per_movie, [{"word": w, "n": total_where(genres.contains(w), n)} for w in words])
+    counts = [{"word": word, "n": total_where(genres.contains(word), n)} for word in words]
+    return summarise(per_movie, counts)
 
 
 def category_stats(ratings: DataFrame) -> DataFrame:

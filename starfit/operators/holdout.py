@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.aggregates import total_where
-from starfit.operators.lookup import Lookup
+from starfit.operators.lookup import Lookup, size_in_bytes
 from starfit.operators.reshape import stack, stack_labelled, summarise
 from starfit.schemas import PAIR, RATING_COLUMNS
+from starfit.sources.scratch import checkpointed
 
 
 def flag_seen(holdout: DataFrame, train: DataFrame) -> DataFrame:
@@ -24,13 +25,14 @@ def mark_seen(holdout: DataFrame, pool: DataFrame) -> DataFrame:
 
     Only the ids that the training rows lack are looked up; they are few beside all ids.
     """
-    ids = pool.select(F.posexplode(F.array(*PAIR)).alias("side", "id"), "held_out")
+    ids = pool.select(F.posexplode(F.array("user_id", "movie_id")).alias("side", "id"), "held_out")
     only_held_out = ids.groupBy("side", "id").agg(F.bool_and("held_out").alias("unseen"))
-    unseen = Lookup.of(only_held_out.where("unseen"), "side", "id")
-    for side, (key, flag) in enumerate(zip(PAIR, ("user_seen", "movie_seen"))):
-        rows = unseen.rows.where(F.col("side") == side).select(F.col("id").alias(key), "unseen")
-        holdout = Lookup(rows, [key], unseen.size).attach(holdout)
-        holdout = holdout.withColumn(flag, F.col("unseen").isNull()).drop("unseen")
+    unseen = checkpointed(only_held_out.where("unseen"))
+    sizes = dict(unseen.groupBy("side").agg(size_in_bytes(unseen)).collect())
+    for side, kind in enumerate(("user", "movie")):
+        rows = unseen.where(F.col("side") == side).selectExpr(f"id AS {kind}_id", "unseen")
+        holdout = Lookup(rows, [f"{kind}_id"], sizes.get(side, 0)).attach(holdout)
+        holdout = holdout.withColumn(f"{kind}_seen", F.col("unseen").isNull()).drop("unseen")
     return holdout
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ WORD_BYTES = 8
 
 
 def size_in_bytes(rows: DataFrame) -> Column:
-    """An aggregate that measures rows of scalars, strings and numeric arrays as Spark holds them."""
+    """An aggregate that measures rows of scalars, strings and numeric arrays in memory."""
     row_bytes = F.lit(WORD_BYTES * (len(rows.columns) + 1))
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
@@ -32,7 +33,7 @@ def size_in_bytes(rows: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, cheap to read again, and a measured bound on its bytes.
+    """A table with one or a few rows per key, cheap to read again, and a bound on its bytes.
 
     Up to ``spark.starfit.broadcastBytes`` it is broadcast, and the rows that look it up do not
     move. Beyond that both sides are shuffled, and each hot key is spread over several tasks.
@@ -60,22 +61,24 @@ class Lookup:
         limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return self.size <= int(limit)
 
-    def select(self, *values: Column | str) -> Lookup:
-        """The same keys with only some of the value columns, possibly renamed."""
-        return replace(self, rows=self.rows.select(*self.keys, *values))
+    def derive(self, rows: DataFrame, *keys: str, null_safe: bool = False) -> Lookup:
+        """A table made from this one without more rows or longer texts needs no measuring."""
+        widening = max(1.0, len(rows.columns) / len(self.rows.columns))
+        return Lookup(rows, keys, math.ceil(self.size * widening), null_safe)
 
-    def where(self, condition: Column) -> Lookup:
-        """Only the keys whose rows meet a condition."""
-        return replace(self, rows=self.rows.where(condition))
+    def select(self, *values: Column | str) -> Lookup:
+        """The same keys with other value columns, on the terms of ``derive``."""
+        rows = self.rows.select(*self.keys, *values)
+        return self.derive(rows, *self.keys, null_safe=self.null_safe)
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
-        """Join facts to the table, by a ``left``, ``inner``, ``left_semi`` or ``left_anti`` join."""
+        """Join facts to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
         if self.is_small:
             return self._join(facts, F.broadcast(self.rows), self.keys, how)
         hot = HotKeys.of(facts, self.keys)
         if not hot:
             return self._join(facts, self.rows.hint("merge"), self.keys, how)
-        facts = facts.withColumn("_salt", hot.salt())
+        facts = facts.withColumn("_salt", hot.salt(facts))
         table = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.tasks() - 1)))
         return self._join(facts, table.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 

@@ -37,7 +37,8 @@ def value_counts(ratings: DataFrame) -> DataFrame:
 def counts_of_values(counts: DataFrame, values: Sequence[float]) -> DataFrame:
     """From ``value_counts``, the count of each given value; 0 if it never occurs."""
     rating, n = F.col("rating"), F.col("n")
-    return summarise(counts, [{"rating": float(v), "n": total_where(rating == v, n)} for v in values])
+    asked = [{"rating": float(value), "n": total_where(rating == value, n)} for value in values]
+    return summarise(counts, asked)
 
 
 def rank_values(counts: DataFrame) -> DataFrame:

@@ -20,10 +20,13 @@ def with_running_total(rows: DataFrame, order: Order, weight: Column) -> DataFra
     each range is then offset by the ranges before it.
     """
     rows = checkpointed(rows)
+    # Adaptive execution leaves a single partition only if the rows are few.
     if partition_count(rows) == 1:
         return _with_local_totals(rows, order, weight)
 
-    ranged = checkpointed(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    # Ranges come from a sample, so they are stored before both sides of the join rely on them.
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = checkpointed(ranged)
     sums = ranged.groupBy("_range").agg(F.sum(weight).alias("weight"))
     # One row per shuffle partition, whatever the size of the table.
     offsets = _with_local_totals(sums, ["_range"], F.col("weight")).select(

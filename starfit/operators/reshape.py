@@ -35,6 +35,7 @@ def summarise(rows: DataFrame, records: Iterable[Mapping[str, Any]]) -> DataFram
     All records come from one pass, and all are there even if the input is empty.
     """
     structs = [
-        F.struct(*[F.lit(value).alias(name) for name, value in record.items()]) for record in records
+        F.struct(*[F.lit(value).alias(name) for name, value in record.items()])
+        for record in records
     ]
     return rows.agg(F.array(*structs).alias("records")).select(F.inline("records"))

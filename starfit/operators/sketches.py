@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfit.functions.text import genre_set
-from starfit.operators.enrich import categories, with_calendar
+from starfit.operators.enrich import with_calendar
+from starfit.operators.lookup import Lookup
 from starfit.operators.reshape import stack_entities
 
 # HyperLogLog with 2**14 registers has a standard error below 1%.
@@ -24,10 +25,10 @@ def genre_reach(ratings: DataFrame, movies: DataFrame, precision: int = HLL_PREC
 
     The rows for all years are merged from the yearly sketches.
     """
-    genres = categories(movies).select(genre_set(F.col("genres")).alias("genres"))
+    genres = movies.select("movie_id", F.explode(genre_set(F.col("genres"))).alias("genre"))
     yearly = (
-        genres.attach(with_calendar(ratings, "rating_year"), "inner")
-        .withColumn("genre", F.explode("genres"))
+        Lookup.of_stored(genres, "movie_id")
+        .attach(with_calendar(ratings, "rating_year"), "inner")
         .groupBy("genre", "rating_year")
         .agg(
             F.count("*").alias("n"),
@@ -50,7 +51,8 @@ def approx_percentiles(
     groups = rows.groupBy(key).agg(
         F.count("*").alias("n"), F.lit(list(percentiles)).alias("pct"), estimates.alias(column)
     )
-    return groups.select(key, "n", F.inline(F.arrays_zip("pct", column))).select(key, "pct", "n", column)
+    listed = groups.select(key, "n", F.inline(F.arrays_zip("pct", column)))
+    return listed.select(key, "pct", "n", column)
 
 
 def heavy_hitters(ratings: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
@@ -64,7 +66,8 @@ def heavy_hitters(ratings: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     def confirmed(key: str) -> DataFrame:
         suspect = F.when(F.col(key).isin(suspects[f"{key}_freqItems"]), F.col(key))
         counts = ratings.groupBy(suspect.alias(key)).agg(F.count("*").alias("approx_n"))
-        shares = counts.withColumn("share", F.col("approx_n") / F.sum("approx_n").over(Window.partitionBy()))
+        n_ratings = F.sum("approx_n").over(Window.partitionBy())
+        shares = counts.withColumn("share", F.col("approx_n") / n_ratings)
         return shares.where(F.col(key).isNotNull() & (F.col("share") >= share)).drop("share")
 
     return stack_entities(confirmed("movie_id"), confirmed("user_id"))

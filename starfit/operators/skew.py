@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starfit.schemas import PAIR
 from starfit.sources.scratch import partition_count
 
 # Key frequencies are estimated from this share of the rows. The estimate only steers the layout:
@@ -32,7 +33,9 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Estimate which keys are hot, and over how many tasks each should be spread."""
-        slots = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        conf = rows.sparkSession.conf
+        initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        slots = 2 * int(initial or conf.get("spark.sql.shuffle.partitions"))
         counts = dict(
             rows.select(F.xxhash64(*keys).alias("hash"))
             .sample(PROBED_SHARE, seed=0)
@@ -43,7 +46,8 @@ class HotKeys:
         )
         slot_rows = max(counts.pop(None, 0) // slots, MIN_PROBED_ROWS)
         hot = {key: n for key, n in counts.items() if n > slot_rows}
-        return cls(keys, {key: 2 ** (2 * n // slot_rows).bit_length() for key, n in hot.items()})
+        # Powers of two keep the different task counts, and so the cases of ``tasks``, few.
+        return cls(keys, {key: 2 ** (4 * n // slot_rows).bit_length() for key, n in hot.items()})
 
     def __bool__(self) -> bool:
         return bool(self.tasks_by_hash)
@@ -60,13 +64,15 @@ class HotKeys:
         key_hash = F.xxhash64(*self.keys)
         return F.coalesce(*[F.when(key_hash.isin(h), n) for n, h in hashes.items()], F.lit(1))
 
-    def salt(self) -> Column:
-        """Which of its key's ``tasks`` a row goes to, from 0.
+    def salt(self, rows: DataFrame) -> Column:
+        """Which of its key's ``tasks`` each of the rows goes to, from 0.
 
-        It follows from the input partition, so it parts even identical rows, and a retried task
-        sends its rows where the lost one did.
+        The input partition enters into it, which parts even identical rows. Nothing random does,
+        so a retried task sends its rows where the lost one did.
         """
-        return F.spark_partition_id() % self.tasks() if self else F.lit(0)
+        ids = [name for name in PAIR if name in rows.columns]
+        row_hash = F.hash(*self.keys, *ids).cast("bigint")
+        return F.pmod(row_hash + F.spark_partition_id(), self.tasks())
 
 
 def spread(scan: DataFrame) -> DataFrame:

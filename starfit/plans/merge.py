@@ -20,10 +20,11 @@ def recency() -> Column:
     return F.struct("rated_at", "rating")
 
 
-def current_ratings(ratings: DataFrame) -> DataFrame:
-    """Each user's current rating of each movie, and the number ``n`` of the pair's ratings."""
-    pairs = ratings.groupBy(*PAIR).agg(F.max(recency()).alias("current"), F.count("*").alias("n"))
-    return pairs.select(*PAIR, "current.rating", "current.rated_at", "n")
+def current_ratings(ratings: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each user's current rating of each movie, with any further aggregates of the pair's rows."""
+    pairs = ratings.groupBy(*PAIR).agg(F.max(recency()).alias("current"), *aggregates)
+    others = pairs.drop(*PAIR, "current").columns
+    return pairs.select(*PAIR, "current.rating", "current.rated_at", *others)
 
 
 def ratings_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -39,7 +40,7 @@ def movies_table(spark: SparkSession, folder: str) -> KeyedTable:
 def store_ratings(ratings: DataFrame, folder: str) -> KeyedTable:
     """Start a table of current ratings from a history of complete ratings."""
     table = ratings_table(ratings.sparkSession, folder)
-    table.replace(current_ratings(ratings).drop("n"))
+    table.replace(current_ratings(ratings))
     return table
 
 
@@ -55,7 +56,7 @@ def merge_rating_lines(table: KeyedTable, lines: DataFrame) -> DataFrame:
 
     Returns the whole table, with each row's ``outcome``: inserted, updated or kept.
     """
-    delivered = current_ratings(parse_rating_lines(lines)).drop("n")
+    delivered = current_ratings(parse_rating_lines(lines))
     return _merge(table, delivered, recency(), recency() > F.col("stored"))
 
 

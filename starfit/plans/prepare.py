@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,4 +82,5 @@ def study_archive_folder(
     spark: SparkSession, archive_folder: str, output: str, members: Members = EXPORT_MEMBERS
 ) -> DataFrame:
     """``study_archives`` for a folder of ZIP files."""
-    return study_archives(spark, lambda: read_archive_folder(spark, archive_folder), output, members)
+    load_archives = partial(read_archive_folder, spark, archive_folder)
+    return study_archives(spark, load_archives, output, members)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfit.models.additive import AdditiveModel, centre, effect_table
+from starfit.models.additive import AdditiveModel
 from starfit.models.effects import DEFAULT_PENALTY, movie_and_user
 from starfit.models.store import load_model, save_model
 from starfit.operators.enrich import rating_totals, sum_totals
@@ -38,8 +36,7 @@ def apply_batch(
     totals = checkpointed(totals)
 
     movie, user = movie_and_user(penalty)
-    mean, centred = centre(totals, "movie_id")
-    model = AdditiveModel(mean, {movie: replace(centred, rows=effect_table(centred.rows, movie))})
+    model = AdditiveModel.from_totals(totals, movie)
     model = model.plus(user, Lookup.of(model.next_effect(history, user), "user_id"))
     save_model(spark, model, folder, {"movie_totals": totals, "batch": batch}, {"batch": name})
     return load_model(spark, folder)

@@ -2,8 +2,8 @@
 
 Each is a function of ``(spark, folder)`` that returns a DataFrame. Unless it says otherwise, it
 uses the ratings that have no null, and repeated rows count. Queries that save something do so in a
-new subfolder of ``spark.checkpoint.dir``; ``starfit.plans`` and ``starfit.streaming`` offer the same
-jobs with output folders of your choice.
+new subfolder of ``spark.checkpoint.dir``; ``starfit.plans`` and ``starfit.streaming`` offer the
+same jobs with output folders of your choice.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, as a second
 opinion for the tests.

@@ -31,7 +31,8 @@ def ratings_with_stars(spark: SparkSession, folder: str, stars: float = 3.0) ->
 
 def star_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many ratings have no stars and how many have three."""
-    return profile.counts_of_values(profile.value_counts(Tables(spark, folder).ratings), ASKED_RATINGS)
+    counts = profile.value_counts(Tables(spark, folder).ratings)
+    return profile.counts_of_values(counts, ASKED_RATINGS)
 
 
 def distinct_users(spark: SparkSession, folder: str) -> DataFrame:

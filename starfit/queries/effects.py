@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from starfit.models import evaluation
 from starfit.models.additive import fit
 from starfit.models.backfit import backfit
-from starfit.models.effects import CATEGORY, MOVIE, USER, WEEKDAY, movie_and_user, plain, regularized
+from starfit.models.effects import (
+    CATEGORY,
+    MOVIE,
+    USER,
+    WEEKDAY,
+    movie_and_user,
+    plain,
+    regularized,
+)
 from starfit.models.newcomers import fold_in_users
 from starfit.operators.enrich import categories
 from starfit.plans.refresh import apply_batch, effect_changes
@@ -63,7 +71,7 @@ def regularized_category_effect(spark: SparkSession, folder: str) -> DataFrame:
     """The final model's damped effect of every category, beside its mean residual."""
     tables = Tables(spark, folder)
     model = fit(tables.ratings, regularized(), categories(tables.movies))
-    return model.table("category", mean_residual=True)
+    return model.lookup("category").rows
 
 
 def effect_sizes(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from starfit.queries.shared_sql import FINAL, PLAIN, RATED, SHRUNK, two_effects
 
-MOVIE_EFFECT = f"WITH {PLAIN} SELECT movie_id, movie_n AS n, movie_effect AS effect FROM plain_movie"
+MOVIE_EFFECT = f"""WITH {PLAIN}
+SELECT movie_id, movie_n AS n, movie_effect AS effect FROM plain_movie"""
 
 USER_EFFECT = f"WITH {PLAIN} SELECT user_id, user_n AS n, user_effect AS effect FROM plain_user"
 
@@ -22,7 +23,8 @@ SELECT day_of_week, count(*) AS n, avg(residual) / (n + 4) AS effect,
        sum(residual) / (n + 4) AS summed_effect
 FROM shrunk_residuals GROUP BY day_of_week"""
 
-REGULARIZED_CATEGORY_EFFECT = f"WITH {FINAL} SELECT genres, n, mean_residual, effect FROM final_category"
+REGULARIZED_CATEGORY_EFFECT = f"""WITH {FINAL}
+SELECT genres, n, mean_residual, effect FROM final_category"""
 
 EFFECT_SIZES = f"""WITH {PLAIN},
 effects AS (
@@ -51,7 +53,8 @@ gaps AS (SELECT user_id, movie_id, rating - (SELECT avg(rating) FROM rated) AS g
 user_0 AS (SELECT DISTINCT user_id, 0 AS effect FROM gaps), {BACKFIT_PASSES}
 SELECT 'movie' AS kind, movie_id AS entity_id, f.n, f.effect AS first_effect, l.effect
 FROM movie_1 f JOIN movie_10 l USING (movie_id)
-UNION ALL SELECT 'user', user_id, f.n, f.effect, l.effect FROM user_1 f JOIN user_10 l USING (user_id)"""
+UNION ALL SELECT 'user', user_id, f.n, f.effect, l.effect
+    FROM user_1 f JOIN user_10 l USING (user_id)"""
 
 REFRESH_EFFECTS = f"""WITH {SHRUNK},
 pooled AS (FROM rated UNION ALL BY NAME FROM probe), {two_effects("fresh", "pooled")}

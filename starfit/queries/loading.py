@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfit.operators.enrich import enrich
+from starfit.operators.enrich import catalogue, enrich
 from starfit.operators.reshape import stack_labelled
 from starfit.plans import merge
 from starfit.plans.prepare import SavedSets, prepare_sets
@@ -61,9 +61,10 @@ def enrich_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """All ratings and probe ratings, saved as working and validation sets and read back."""
     tables = Tables(spark, folder)
+    movies = catalogue(tables.movies)
     sets = {
-        "working": enrich(tables.read("ratings"), tables.movies),
-        "validation": enrich(tables.read("probe_ratings").drop("probe_id"), tables.movies),
+        "working": movies.attach(tables.read("ratings")),
+        "validation": movies.attach(tables.read("probe_ratings").drop("probe_id")),
     }
     return SavedSets(spark, new_folder(spark, "sets")).save(stack_labelled("split", sets)).read()
 

@@ -28,7 +28,8 @@ SELECT user_id, movie_id, rating, rated_at, CASE
     WHEN is_stored THEN 'kept'
     WHEN bool_or(is_stored) OVER (PARTITION BY user_id, movie_id) THEN 'updated'
     ELSE 'inserted' END AS outcome
-FROM (SELECT *, true AS is_stored FROM rated UNION ALL BY NAME SELECT *, false AS is_stored FROM delivered)
+FROM (SELECT *, true AS is_stored FROM rated
+    UNION ALL BY NAME SELECT *, false AS is_stored FROM delivered)
 QUALIFY row_number() OVER (
     PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC, is_stored DESC) = 1"""
 

@@ -1,6 +1,13 @@
 """DuckDB statements of the queries in ``profiles`` that have one exact answer."""
 
-from starfit.queries.shared_sql import CALENDAR, EACH_GENRE, EACH_PIECE, IS_COMPLETE, RATED, UTC_TIME
+from starfit.queries.shared_sql import (
+    CALENDAR,
+    EACH_GENRE,
+    EACH_PIECE,
+    IS_COMPLETE,
+    RATED,
+    UTC_TIME,
+)
 
 RATINGS_QUALITY_REPORT = f"""WITH {RATED}
 SELECT issue, coalesce(n, 0)::BIGINT AS n FROM (
@@ -73,7 +80,8 @@ SELECT word, (SELECT count(*) FROM rated WHERE contains(genres, word)) AS n
 FROM (VALUES ('Drama'), ('Comedy'), ('Thriller'), ('Romance')) words(word)"""
 
 DATASET_QUESTIONS = f"""WITH {RATED}, stars AS ({WHOLE_VS_HALF_STARS})
-SELECT 'rating' AS question, NULL::VARCHAR AS item, rating, count(*) AS answer FROM rated GROUP BY rating
+SELECT 'rating' AS question, NULL::VARCHAR AS item, rating, count(*) AS answer
+FROM rated GROUP BY rating
 UNION ALL SELECT 'shape', 'rows', NULL, count(*) FROM rated
 UNION ALL SELECT 'shape', 'columns', NULL, 6
 UNION ALL SELECT 'rating_equals', '0', NULL, count(*) FROM rated WHERE rating = 0

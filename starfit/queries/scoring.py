@@ -51,7 +51,8 @@ def extra_effect_gain(spark: SparkSession, folder: str) -> DataFrame:
     """Whether weekday, week, year or category adds most to movie and user effects."""
     tables = Tables(spark, folder)
     *base, weekday, category = regularized(damped=False)
-    week, year = Effect("week", "week", DEFAULT_PENALTY), Effect("year", "rating_year", DEFAULT_PENALTY)
+    week = Effect("week", "week", DEFAULT_PENALTY)
+    year = Effect("year", "rating_year", DEFAULT_PENALTY)
     genres = categories(tables.movies)
     train, holdout = (
         with_calendar(genres.attach(rows), weekday.key, week.key, year.key)
@@ -70,7 +71,8 @@ def error_by_support(spark: SparkSession, folder: str) -> DataFrame:
 def error_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """The bias and error of movie and user effects in each single genre."""
     tables = Tables(spark, folder)
-    return evaluation.error_by_genre(fit(tables.ratings, movie_and_user()), tables.probe, tables.movies)
+    model = fit(tables.ratings, movie_and_user())
+    return evaluation.error_by_genre(model, tables.probe, tables.movies)
 
 
 def largest_errors(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:

@@ -28,7 +28,8 @@ FROM (SELECT probe_id, (SELECT avg(rating) FROM rated) AS mu, movie_effect, user
       LEFT JOIN plain_category c ON c.genres IS NOT DISTINCT FROM p.genres)"""
 
 SCORE_WITH_SAVED_MODEL = f"""WITH {FINAL}
-SELECT probe_id, {limited("mu + movie_effect + user_effect + weekday_effect + c.effect")} AS prediction
+SELECT probe_id,
+       {limited("mu + movie_effect + user_effect + weekday_effect + c.effect")} AS prediction
 FROM (SELECT *, {CALENDAR} FROM probe_ratings LEFT JOIN movies USING (movie_id)) p
 LEFT JOIN final_movie USING (movie_id) LEFT JOIN final_user USING (user_id)
 LEFT JOIN final_weekday USING (day_of_week)
@@ -79,8 +80,8 @@ FROM (SELECT rating - {limited("by_two")} AS miss, {EACH_GENRE} AS genre
 GROUP BY genre"""
 
 LARGEST_ERRORS = f"""WITH {SHRUNK}
-SELECT probe_id,
-       (row_number() OVER (ORDER BY round(abs(rating - prediction), 9) DESC, probe_id))::INT AS place,
+SELECT probe_id, (row_number() OVER (
+           ORDER BY round(abs(rating - prediction), 9) DESC, probe_id))::INT AS place,
        user_id, movie_id, title, rating, prediction, movie_n, user_n
 FROM (SELECT *, {limited("by_two")} AS prediction FROM {scored_by_two("shrunk", "probe")})
 QUALIFY place <= 100"""

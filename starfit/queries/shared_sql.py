@@ -16,7 +16,8 @@ PENALTY_GRID = "[quarter / 4 FOR quarter IN range(41)]"
 RATED = f"""rated AS (
     SELECT *, {CALENDAR} FROM ratings LEFT JOIN movies USING (movie_id) WHERE {IS_COMPLETE})"""
 PROBE = f"""probe AS (
-    SELECT *, {CALENDAR} FROM probe_ratings LEFT JOIN movies USING (movie_id) WHERE {IS_COMPLETE})"""
+    SELECT *, {CALENDAR}
+    FROM probe_ratings LEFT JOIN movies USING (movie_id) WHERE {IS_COMPLETE})"""
 
 JUDGED_LINES = r"""judged_lines AS (
     SELECT *, string_split(raw_line, '::') AS f, CASE
@@ -45,7 +46,7 @@ def rmse(prediction: str) -> str:
 
 
 def two_effects(model: str, rows: str, penalties: str = "[4]") -> str:
-    """Tables ``<model>_movie`` and ``<model>_user``, fitted on rows at each of a list of penalties."""
+    """Tables ``<model>_movie`` and ``<model>_user``, fitted at each of a list of penalties."""
     return f"""{model}_rows AS (
     SELECT * EXCLUDE (title), unnest({penalties})::DOUBLE AS penalty,
            (SELECT avg(rating) FROM {rows}) AS mu
@@ -82,7 +83,8 @@ def scored_by_two(model: str, rows: str, join: str = "JOIN") -> str:
     """A subquery of rows with their movie and user effects, and ``by_two``, the prediction."""
     return f"""(
     SELECT *, mu + movie_effect + user_effect AS by_two
-    FROM {rows} {join} {model}_movie USING (movie_id) {join} {model}_user USING (penalty, user_id))"""
+    FROM {rows} {join} {model}_movie USING (movie_id)
+        {join} {model}_user USING (penalty, user_id))"""
 
 
 def scored_by_four(model: str, rows: str) -> str:
@@ -91,7 +93,8 @@ def scored_by_four(model: str, rows: str) -> str:
     SELECT s.*, by_two + weekday_effect AS by_three, by_three + coalesce(c.effect, 0) AS by_four
     FROM {scored_by_two(model, rows)} s
     LEFT JOIN {model}_weekday USING (penalty, day_of_week)
-    LEFT JOIN {model}_category c ON c.penalty = s.penalty AND c.genres IS NOT DISTINCT FROM s.genres)"""
+    LEFT JOIN {model}_category c
+        ON c.penalty = s.penalty AND c.genres IS NOT DISTINCT FROM s.genres)"""
 
 
 def hold_out(name: str, pool: str, one_in: int, salt: str) -> str:

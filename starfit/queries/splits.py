@@ -10,7 +10,8 @@ from starfit.sources.tables import Tables
 
 def stratified_split(spark: SparkSession, folder: str, seed: int = 1) -> DataFrame:
     """Each rating with its quartile band, and whether it is in the tenth drawn from that band."""
-    return sampling.stratified_split(Tables(spark, folder).ratings, splitting.VALIDATION.fraction, seed)
+    ratings = Tables(spark, folder).ratings
+    return sampling.stratified_split(ratings, splitting.VALIDATION.fraction, seed)
 
 
 def nested_split(spark: SparkSession, folder: str) -> DataFrame:

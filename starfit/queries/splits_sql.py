@@ -19,7 +19,8 @@ FLAGGED_PROBE = f"""{RATED}, {PROBE},
 flagged AS (
     SELECT *, user_id IN (SELECT user_id FROM rated) AS user_seen,
            movie_id IN (SELECT movie_id FROM rated) AS movie_seen,
-           EXISTS (FROM rated r WHERE r.user_id = p.user_id AND r.movie_id = p.movie_id) AS pair_seen
+           EXISTS (FROM rated r
+                   WHERE r.user_id = p.user_id AND r.movie_id = p.movie_id) AS pair_seen
     FROM probe p)"""
 
 COLD_START_REPAIR = f"""WITH {FLAGGED_PROBE}
@@ -31,7 +32,8 @@ UNION ALL SELECT NULL, user_id, movie_id, rating, rated_at, 'train' FROM rated""
 HOLDOUT_COVERAGE = f"""WITH {FLAGGED_PROBE}
 SELECT user_seen, movie_seen, count(probe_id) AS n, count(DISTINCT user_id) AS n_users,
        count(DISTINCT movie_id) AS n_movies, count(*) FILTER (pair_seen) AS n_pair_seen
-FROM (VALUES (true, true), (true, false), (false, true), (false, false)) cases(user_seen, movie_seen)
+FROM (VALUES (true, true), (true, false), (false, true), (false, false))
+    cases(user_seen, movie_seen)
 LEFT JOIN flagged USING (user_seen, movie_seen)
 GROUP BY user_seen, movie_seen"""
 

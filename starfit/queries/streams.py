@@ -47,12 +47,14 @@ def stream_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """A prediction for each arriving probe row, with a fallback for newcomers."""
     tables = Tables(spark, folder)
-    job = Predictions(spark, new_folder(spark, "predictions"), fit(tables.ratings, movie_and_user()))
+    model = fit(tables.ratings, movie_and_user())
+    job = Predictions(spark, new_folder(spark, "predictions"), model)
     return job.catch_up(replay(tables, "probe_ratings"))
 
 
 def stream_rmse_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """A fixed model's coverage, bias and error per month of the arriving probe ratings."""
     tables = Tables(spark, folder)
-    job = ErrorMonitor(spark, new_folder(spark, "monitor"), fit(tables.ratings, movie_and_user()))
+    model = fit(tables.ratings, movie_and_user())
+    job = ErrorMonitor(spark, new_folder(spark, "monitor"), model)
     return job.catch_up(replay(tables, "probe_ratings"))

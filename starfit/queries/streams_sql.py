@@ -1,6 +1,14 @@
 """DuckDB statements of what the queries in ``streams`` hold once all input has arrived."""
 
-from starfit.queries.shared_sql import DELIVERED_RATINGS, EACH_PIECE, RATED, SHRUNK, UTC_TIME, limited, scored_by_two
+from starfit.queries.shared_sql import (
+    DELIVERED_RATINGS,
+    EACH_PIECE,
+    RATED,
+    SHRUNK,
+    UTC_TIME,
+    limited,
+    scored_by_two,
+)
 
 STREAM_INGEST_RATINGS = f"""WITH {DELIVERED_RATINGS}
 SELECT d.*, title, genres FROM delivered d LEFT JOIN movies USING (movie_id)"""
@@ -8,7 +16,8 @@ SELECT d.*, title, genres FROM delivered d LEFT JOIN movies USING (movie_id)"""
 STREAM_LATEST_RATINGS = f"""WITH {RATED}
 SELECT user_id, movie_id, rating, rated_at, count(*) OVER (PARTITION BY user_id, movie_id) AS n
 FROM rated
-QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1"""
 
 STREAM_MOVIE_EFFECTS = f"""WITH {SHRUNK}
 SELECT movie_id, movie_n AS n, mu, movie_effect AS effect FROM shrunk_movie"""
@@ -24,10 +33,12 @@ STREAM_PREDICTIONS = f"""WITH {SHRUNK}
 SELECT probe_id, {limited("total")} AS prediction, movie_effect + user_effect IS NULL AS is_cold
 FROM (SELECT *, (SELECT avg(rating) FROM rated) + coalesce(movie_effect, 0)
                 + coalesce(user_effect, 0) AS total
-      FROM probe_ratings LEFT JOIN shrunk_movie USING (movie_id) LEFT JOIN shrunk_user USING (user_id))"""
+      FROM probe_ratings LEFT JOIN shrunk_movie USING (movie_id)
+          LEFT JOIN shrunk_user USING (user_id))"""
 
 STREAM_RMSE_MONITOR = f"""WITH {SHRUNK}
 SELECT strftime({UTC_TIME}, '%Y-%m') AS rating_month, count(*) AS n, count(miss) AS n_scored,
        avg(miss) AS mean_error, sqrt(avg(miss * miss)) AS rmse
-FROM (SELECT *, rating - {limited("by_two")} AS miss FROM {scored_by_two("shrunk", "probe", "LEFT JOIN")})
+FROM (SELECT *, rating - {limited("by_two")} AS miss
+    FROM {scored_by_two("shrunk", "probe", "LEFT JOIN")})
 GROUP BY rating_month"""

@@ -4,15 +4,16 @@ from starfit.queries.shared_sql import EACH_GENRE, RATED, SHRUNK, limited, two_e
 
 BEST_AND_WORST_MOVIES = f"""WITH {RATED}, {two_effects("listed", "rated", "[0, 4]")}
 SELECT penalty::INT AS penalty, side, (row_number() OVER (
-           PARTITION BY penalty, side ORDER BY sign * round(movie_effect, 9), movie_id))::INT AS place,
+           PARTITION BY penalty, side
+           ORDER BY sign * round(movie_effect, 9), movie_id))::INT AS place,
        movie_id, title, movie_n AS n, movie_effect AS effect
 FROM (SELECT *, unnest(['best', 'worst']) AS side, unnest([-1, 1]) AS sign FROM listed_movie)
 LEFT JOIN movies USING (movie_id)
 QUALIFY place <= 10"""
 
 TOP_MOVIES_PER_GENRE = f"""WITH {SHRUNK}
-SELECT genre,
-       (row_number() OVER (PARTITION BY genre ORDER BY round(score, 9) DESC, movie_id))::INT AS place,
+SELECT genre, (row_number() OVER (
+           PARTITION BY genre ORDER BY round(score, 9) DESC, movie_id))::INT AS place,
        movie_id, title, movie_n AS n, score
 FROM (SELECT *, mu + movie_effect AS score, {EACH_GENRE} AS genre
       FROM shrunk_movie JOIN movies USING (movie_id))
@@ -22,8 +23,8 @@ RECOMMEND_UNSEEN_MOVIES = f"""WITH {SHRUNK},
 chart AS (
     SELECT *, row_number() OVER (ORDER BY round(movie_effect, 9) DESC, movie_id) AS standing
     FROM shrunk_movie SEMI JOIN movies USING (movie_id))
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY standing))::INT AS place, movie_id,
-       {limited("mu + movie_effect + user_effect")} AS prediction
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY standing))::INT AS place,
+       movie_id, {limited("mu + movie_effect + user_effect")} AS prediction
 FROM (SELECT *, unnest(range(1, user_n + 11)) AS standing FROM shrunk_user)
 JOIN chart USING (standing) ANTI JOIN rated USING (user_id, movie_id)
 QUALIFY place <= 10"""
@@ -33,7 +34,8 @@ entries AS (SELECT user_id, movie_id, avg(residual) AS entry FROM shrunk_residua
 compared AS (
     SELECT movie_id, sqrt(sum(entry * entry)) AS norm FROM entries
     GROUP BY movie_id HAVING count(*) >= 50 AND norm > 1e-9),
-scaled AS (SELECT user_id, movie_id, entry / norm AS entry FROM entries JOIN compared USING (movie_id)),
+scaled AS (
+    SELECT user_id, movie_id, entry / norm AS entry FROM entries JOIN compared USING (movie_id)),
 cosines AS (
     SELECT a.movie_id, b.movie_id AS other_movie_id, count(*) AS n_common,
            sum(a.entry * b.entry) AS similarity

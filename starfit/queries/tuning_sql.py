@@ -35,24 +35,35 @@ sweep AS (
         GROUP BY s.penalty) USING (penalty))"""
 
 
-LAMBDA_SWEEP = f"WITH {PLAIN}, {study_sweep('rated', 'probe')} FROM sweep"
-
-LAMBDA_SWEEP_SUMMED = f"""WITH {RATED}, {PROBE}, {four_effects("swept", "rated", PENALTY_GRID)}
+def consistent_sweep(numerator: str) -> str:
+    """A sweep in which each effect rests on the earlier ones of the same penalty."""
+    return f"""WITH {RATED}, {PROBE}, {four_effects("swept", "rated", PENALTY_GRID, numerator)}
 SELECT penalty, {rmse("by_four")} AS rmse, {is_best("rmse")}
 FROM {PENALTIES} LEFT JOIN {scored_by_four("swept", "probe")} USING (penalty) GROUP BY penalty"""
 
+
+LAMBDA_SWEEP = f"WITH {PLAIN}, {study_sweep('rated', 'probe')} FROM sweep"
+
+LAMBDA_SWEEP_SUMMED = consistent_sweep("sum")
+
+LAMBDA_SWEEP_FINAL = consistent_sweep("avg")
+
+REPENALIZED_USER_EFFECT = "user_effect * (user_n + penalty) / (user_n + user_penalty)"
+
 PENALTY_PAIR_GRID = f"""WITH {RATED}, {PROBE}, {two_effects("swept", "rated", "range(11)")}
 SELECT movie_penalty, user_penalty,
-       {rmse("mu + movie_effect + user_effect * (user_n + penalty) / (user_n + user_penalty)")} AS rmse,
+       {rmse(f"mu + movie_effect + {REPENALIZED_USER_EFFECT}")} AS rmse,
        {is_best("rmse", "movie_penalty, user_penalty")}
-FROM (SELECT (i // 11)::INT AS movie_penalty, (i % 11)::INT AS user_penalty FROM range(121) points(i))
+FROM (SELECT (i // 11)::INT AS movie_penalty, (i % 11)::INT AS user_penalty
+    FROM range(121) points(i))
 LEFT JOIN {scored_by_two("swept", "probe")} ON penalty = movie_penalty
 GROUP BY movie_penalty, user_penalty"""
 
 FOLD_ERRORS = " UNION ALL ".join(
     f"""(WITH fitted AS (FROM rated WHERE rated_at % 5 <> {fold}),
     held AS (FROM rated WHERE rated_at % 5 = {fold}), {two_effects("swept", "fitted", PENALTY_GRID)}
-    SELECT penalty, {rmse("by_two")} AS rmse FROM {scored_by_two("swept", "held")} GROUP BY penalty)"""
+    SELECT penalty, {rmse("by_two")} AS rmse
+    FROM {scored_by_two("swept", "held")} GROUP BY penalty)"""
     for fold in range(5)
 )
 
@@ -70,8 +81,10 @@ by_movie AS (
     FROM past JOIN means USING (rating_year) GROUP BY ALL),
 by_user AS (
     SELECT rating_year, user_id, sum(rating - mu - movie_effect) / (count(*) + 4) AS user_effect
-    FROM past JOIN means USING (rating_year) JOIN by_movie USING (rating_year, movie_id) GROUP BY ALL)
-SELECT rating_year, n_train, count(*) AS n_scored, count(*) - count(movie_effect + user_effect) AS n_cold,
+    FROM past JOIN means USING (rating_year) JOIN by_movie USING (rating_year, movie_id)
+    GROUP BY ALL)
+SELECT rating_year, n_train, count(*) AS n_scored,
+       count(*) - count(movie_effect + user_effect) AS n_cold,
        {rmse("mu")} AS baseline_rmse,
        {rmse("mu + coalesce(movie_effect, 0) + coalesce(user_effect, 0)")} AS rmse
 FROM rated JOIN means USING (rating_year)
@@ -98,7 +111,8 @@ errors(step, method, rmse) AS (
     UNION ALL SELECT 8, 'regularized, refitted, on validation, limited to the star range',
         {rmse(limited("by_four"))} FROM on_validation),
 results AS (
-    SELECT step, method, if(step > 5, (SELECT penalty FROM tuned), NULL) AS penalty, rmse FROM errors)"""
+    SELECT step, method, if(step > 5, (SELECT penalty FROM tuned), NULL) AS penalty, rmse
+    FROM errors)"""
 
 MODEL_COMPARISON = f"WITH {SPLIT}, {STUDY} FROM results"
 
@@ -114,15 +128,18 @@ bars AS (
 popularity AS (SELECT count(*) AS n, 5000 AS width FROM train GROUP BY movie_id)
 SELECT 'week_mean' AS figure, week::VARCHAR AS label, avg(rating) AS amount FROM train GROUP BY week
 UNION ALL SELECT 'weekday_gap', day_of_week::VARCHAR, avg(gap)
-    FROM (SELECT *, rating - avg(rating) OVER (PARTITION BY week) AS gap FROM train) GROUP BY day_of_week
+    FROM (SELECT *, rating - avg(rating) OVER (PARTITION BY week) AS gap FROM train)
+    GROUP BY day_of_week
 UNION ALL SELECT 'category_mean', genres, mean_rating FROM bars
 UNION ALL SELECT 'category_sd', genres, sd_rating FROM bars
 UNION ALL SELECT 'popularity', ({NEAREST_BUCKET})::VARCHAR, count(*) FROM popularity GROUP BY ALL
-UNION ALL SELECT 'popularity_range', unnest(['min', 'max']), unnest([min(n), max(n)]) FROM popularity
+UNION ALL SELECT 'popularity_range', unnest(['min', 'max']), unnest([min(n), max(n)])
+    FROM popularity
 UNION ALL SELECT 'max_abs_effect', 'weekday', max(abs(weekday_effect)) FROM plain_weekday
 UNION ALL SELECT 'max_abs_effect', 'category', max(abs(effect)) FROM plain_category WHERE n >= 1000
 UNION ALL SELECT 'rmse', step::VARCHAR, rmse FROM results
 UNION ALL SELECT 'sweep', printf('%.2f', penalty), rmse FROM sweep
-UNION ALL SELECT 'test_range', unnest(['min', 'max']), unnest([min(by_four), max(by_four)]) FROM on_test
+UNION ALL SELECT 'test_range', unnest(['min', 'max']), unnest([min(by_four), max(by_four)])
+    FROM on_test
 UNION ALL SELECT 'validation_range', unnest(['min', 'max']), unnest([min(by_four), max(by_four)])
     FROM on_validation"""

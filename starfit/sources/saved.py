@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,20 +30,26 @@ class SavedTable:
         self, rows: DataFrame, batch_id: int | None = None, partition_by: str | None = None
     ) -> None:
         """Make the rows the whole content of the table."""
-        self._write(rows, True, batch_id, partition_by)
+        self._write(rows, batch_id, is_full=True, partition_by=partition_by)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to the table."""
-        self._write(rows, False, batch_id)
+        self._write(rows, batch_id, is_full=False)
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not change the returned rows."""
         *additions, base = self._current_versions()
-        return self._combine(base.read(ROWS), additions) if additions else base.read(ROWS)
+        if not additions:
+            return base.read(ROWS)
+        return self._combine(base.read(ROWS), additions[0].read(ROWS, *additions[1:]))
 
-    def compact(self) -> None:
-        """Fold the additions into one full save, so that reading is a single scan again."""
-        if len(self._current_versions()) > 1:
+    def compact(self, min_growth: float = 0.0) -> None:
+        """Fold the additions into a new full save, if they exceed ``min_growth`` times the last.
+
+        With a positive ``min_growth``, all rewriting stays in proportion to the rows added.
+        """
+        *additions, base = self._current_versions()
+        if sum(version.size for version in additions) > min_growth * base.size:
             self.replace(self.read())
 
     def superseded(self) -> list[str]:
@@ -52,8 +57,8 @@ class SavedTable:
         oldest = self._current_versions()[-1].number
         return [version.path for version in self.folder.versions() if version.number < oldest]
 
-    def _combine(self, base: DataFrame, additions: Sequence[Version]) -> DataFrame:
-        return base.unionByName(additions[0].read(ROWS, *additions[1:]))
+    def _combine(self, base: DataFrame, additions: DataFrame) -> DataFrame:
+        return base.unionByName(additions)
 
     def _current_versions(self) -> list[Version]:
         versions = []
@@ -64,7 +69,7 @@ class SavedTable:
         return versions or [self.folder.latest()]
 
     def _write(
-        self, rows: DataFrame, is_full: bool, batch_id: int | None, partition_by: str | None = None
+        self, rows: DataFrame, batch_id: int | None, is_full: bool, partition_by: str | None = None
     ) -> None:
         latest = next(self.folder.versions(), None)
         last_batch = latest.notes["last_batch"] if latest else -1
@@ -83,19 +88,19 @@ class KeyedTable(SavedTable):
         super().__init__(spark, path)
         self.keys = list(keys)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows, of which there is one per key. Repeating it changes nothing."""
-        self.append(rows)
-
-    def _combine(self, base: DataFrame, additions: Sequence[Version]) -> DataFrame:
-        changes = additions[0].read(ROWS)
-        if len(additions) > 1:
-            values = F.struct(*[name for name in base.columns if name not in self.keys])
-            numbered = [v.read(ROWS).withColumn("_version", F.lit(v.number)) for v in additions]
-            changes = (
-                reduce(DataFrame.unionByName, numbered)
-                .groupBy(*self.keys)
-                .agg(F.max_by(values, "_version").alias("newest"))
-                .select(*self.keys, "newest.*")
-            )
-        return base.join(changes, self.keys, "left_anti").unionByName(changes).select(*base.columns)
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Insert or update rows, of which there is one per key."""
+        if self.exists():
+            self.append(rows.withColumn("_after", F.lit(self.folder.latest().number)), batch_id)
+        else:
+            self.replace(rows, batch_id)
+
+    def _combine(self, base: DataFrame, additions: DataFrame) -> DataFrame:
+        untouched = base.join(additions, self.keys, "left_anti")
+        return untouched.unionByName(self._updated(base, additions)).select(*base.columns)
+
+    def _updated(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """The current row of each key that has changed since the last full save."""
+        values = F.struct(*base.drop(*self.keys).columns)
+        newest = changes.groupBy(*self.keys).agg(F.max_by(values, "_after").alias("newest"))
+        return newest.select(*self.keys, "newest.*")

@@ -22,11 +22,12 @@ VERSION_NAME = re.compile(r"v([0-9]+)")
 
 @dataclass(frozen=True)
 class Version:
-    """One complete save: named Parquet tables and the notes that the writer left with them."""
+    """One complete save: named Parquet tables, their bytes, and the notes of their writer."""
 
     spark: SparkSession
     path: str
     number: int
+    size: int
     schemas: Mapping[str, Any]
     notes: Mapping[str, Any]
 
@@ -62,7 +63,8 @@ class VersionedFolder:
         for name, rows in tables.items():
             rows.write.parquet(f"{path}/{name}", partitionBy=partition_by)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        manifest = {"schemas": schemas, "notes": dict(notes or {})}
+        size = self._files.getContentSummary(self._to_path(path)).getLength()
+        manifest = {"size": size, "schemas": schemas, "notes": dict(notes or {})}
         self._write_atomically(f"{path}/{MANIFEST}", json.dumps(manifest))
         return Version(self.spark, path, number, **manifest)
 

@@ -6,26 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfit.functions.numeric import double
-from starfit.models.additive import centre, effect_table
+from starfit.models.additive import AdditiveModel
 from starfit.models.effects import DEFAULT_PENALTY, movie_and_user
 from starfit.operators.enrich import rated_movies, rating_totals, with_calendar
 from starfit.operators.genres import explode_genres
+from starfit.operators.reshape import stack
 from starfit.plans.merge import current_ratings
 from starfit.schemas import PAIR
+from starfit.sources.saved import KeyedTable
 from starfit.sources.tables import complete
-from starfit.streaming.job import AggregateJob, TotalsJob
+from starfit.streaming.job import AggregateJob, StreamJob, TotalsJob
 
 
-class LatestRatings(AggregateJob):
+class _CurrentRatings(KeyedTable):
+    """An upsert adds to a pair's count, and replaces its rating only with a more recent one."""
+
+    def _updated(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        stored = base.join(changes, self.keys, "left_semi")
+        return current_ratings(stack([stored, changes]), F.sum("n").alias("n"))
+
+
+class LatestRatings(StreamJob):
     """Each user's current rating of each movie, and how often they rated it.
 
-    The state has a row per pair, so large streams should use Spark's RocksDB state store.
+    There are nearly as many pairs as ratings, too many for a state store, so the table alone
+    remembers them. A batch costs the same however large the table has grown.
     """
 
-    keys = PAIR
+    @property
+    def table(self) -> KeyedTable:
+        return _CurrentRatings(self.spark, self.table_folder, PAIR)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return current_ratings(complete(stream))
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(current_ratings(complete(batch), F.count("*").alias("n")), batch_id)
 
 
 class MovieEffects(AggregateJob):
@@ -45,9 +58,9 @@ class MovieEffects(AggregateJob):
         return rating_totals(complete(stream), "movie_id")
 
     def read(self) -> DataFrame:
-        mean, totals = centre(self.table.read())
-        effects = effect_table(totals.rows, self.effect)
-        return effects.select("movie_id", "n", double(mean).alias("mu"), "effect")
+        model = AdditiveModel.from_totals(self.table.read(), self.effect)
+        mu = double(model.mean).alias("mu")
+        return model.table("movie").select("movie_id", "n", mu, "effect")
 
 
 class WeeklyRatings(AggregateJob):
@@ -70,7 +83,8 @@ class GenreCounts(TotalsJob):
         self.movies = movies
 
     def totals(self, batch: DataFrame) -> DataFrame:
-        return explode_genres(rated_movies(complete(batch), self.movies)).select("genre", "n", "total")
+        per_movie = rated_movies(complete(batch), self.movies)
+        return explode_genres(per_movie).select("genre", "n", "total")
 
     def read(self) -> DataFrame:
-        return self.table.read().select("genre", "n", (F.col("total") / F.col("n")).alias("mean_rating"))
+        return self.table.read().selectExpr("genre", "n", "total / n AS mean_rating")

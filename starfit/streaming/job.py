@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starfit.sources.saved import KeyedTable, SavedTable
 
+# Every so many batches, the table is rewritten if its additions have grown to this share of it.
 BATCHES_PER_COMPACTION = 32
+COMPACTION_GROWTH = 0.5
 
 
 class StreamJob(ABC):
@@ -24,12 +26,13 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder
+        self.table_folder = f"{folder}/table"
+        self.checkpoint_folder = f"{folder}/checkpoint"
 
     @property
     def table(self) -> SavedTable:
         """Where the results are kept."""
-        return SavedTable(self.spark, f"{self.folder}/table")
+        return SavedTable(self.spark, self.table_folder)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark runs incrementally, with state if need be."""
@@ -40,13 +43,13 @@ class StreamJob(ABC):
         """Bring the table up to date with one batch of the transformed stream."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for new input at an interval like ``1 minute``, or else stop after what is there."""
+        """Look for input at an interval like ``1 minute``, or else stop after what is there."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.write_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(self._handle_batch)
+            .option("checkpointLocation", self.checkpoint_folder)
             .trigger(**trigger)
             .start()
         )
@@ -60,6 +63,11 @@ class StreamJob(ABC):
         """The results as of the last complete batch; safe to call while the job runs."""
         return self.table.read()
 
+    def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.write_batch(batch, batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            self.table.compact(min_growth=COMPACTION_GROWTH)
+
 
 class AggregateJob(StreamJob):
     """A running aggregate whose changed groups are upserted by ``keys`` after each batch.
@@ -72,12 +80,10 @@ class AggregateJob(StreamJob):
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/table", self.keys)
+        return KeyedTable(self.spark, self.table_folder, self.keys)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            self.table.compact()
 
 
 class TotalsJob(StreamJob):

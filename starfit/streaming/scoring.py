@@ -20,8 +20,8 @@ class Predictions(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_cold = F.col("movie_n").isNull() | F.col("user_n").isNull()
-        scored = self.model.predict(batch).select("probe_id", "prediction", is_cold.alias("is_cold"))
-        self.table.append(scored, batch_id)
+        scored = self.model.predict(batch).withColumn("is_cold", is_cold)
+        self.table.append(scored.select("probe_id", "prediction", "is_cold"), batch_id)
 
 
 class ErrorMonitor(TotalsJob):

@@ -13,6 +13,7 @@ from starfit.sources.tables import Tables
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
+REPLAY_FILES_PER_BATCH = 3
 
 
 def parquet_stream(
@@ -23,7 +24,9 @@ def parquet_stream(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def text_stream(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def text_stream(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """``file_name`` and ``raw_line`` of the text files that arrive in a folder."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return reader.text(folder, lineSep="\n").select(*text_columns())
@@ -34,9 +37,10 @@ def replay(tables: Tables, name: str, batches: int = REPLAY_BATCHES) -> DataFram
 
     A table of enough files is streamed where it lies; one of too few is first cut into more.
     """
-    rows, folder = tables.read(name), tables.path(name)
+    spark, rows, folder = tables.spark, tables.read(name), tables.path(name)
     if len(rows.inputFiles()) < max(batches, 2):
-        folder = new_folder(tables.spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        rows = tables.spark.read.schema(rows.schema).parquet(folder)
-    return parquet_stream(tables.spark, folder, name, math.ceil(len(rows.inputFiles()) / batches))
+        folder = new_folder(spark, "replay")
+        rows_per_file = math.ceil(rows.count() / (batches * REPLAY_FILES_PER_BATCH))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return parquet_stream(spark, folder, name, math.ceil(len(rows.inputFiles()) / batches))

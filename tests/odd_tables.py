@@ -84,7 +84,9 @@ def rating_rows(count: int, seed: int, n_users: int = 900, n_movies: int = 260)
         halves = min(10, max(1, round(dice.gauss(3 + movie % 5 + user % 4, 2))))
         stars = dice.choice([-1.0, 0.0, 3.25, 10.0]) if dice.random() < 0.003 else halves / 2
         seconds = dice.randrange(1_420_000_000, 1_580_000_000)
-        return user, movie, stars, dice.choice([0, 9_999_999_999]) if dice.random() < 0.002 else seconds
+        if dice.random() < 0.002:
+            seconds = dice.choice([0, 9_999_999_999])
+        return user, movie, stars, seconds
 
     return [rating() for _ in range(count)]
 
@@ -99,11 +101,15 @@ def as_lines(rows: list[tuple]) -> list[str]:
 
 def _archives() -> list[bytes | None]:
     def ratings(seed: int, end: str) -> str:
-        return end.join([*as_lines(rating_rows(700, seed, 60, 30)), "", "1::2::x::4", " 1 ::2::3::04"])
+        valid = as_lines(rating_rows(700, seed, n_users=60, n_movies=30))
+        return end.join([*valid, "", "1::2::x::4", " 1 ::2::3::04"])
 
     catalogue = "7::First::Drama\n7::Second::Comedy\n\n2::Été::A::B\nx::Bad::Drama\n3\n"
     whole = zipped({"export/ratings.dat": ratings(1, "\n"), "export/movies.dat": catalogue})
-    stored = {"export/ratings.dat": ratings(2, "\r\n") + "\r\n", "export/movies.dat": "7::Other::Noir\r\n"}
+    stored = {
+        "export/ratings.dat": ratings(2, "\r\n") + "\r\n",
+        "export/movies.dat": "7::Other::Noir\r\n",
+    }
     return [
         whole,
         zipped({**stored, "backup/export/ratings.dat": "9::9::1::9"}, zipfile.ZIP_STORED),
@@ -126,12 +132,13 @@ def all_rows() -> dict[str, list[tuple]]:
     islands = [(5000 + i, 5000 + (i + 1) // 2 * 2 + i // 6, 3.0, 10**9) for i in range(18)]
     ratings = clean + again + islands + clean[:300] + clean[:1] * 600 + _with_nulls(clean[:60])
     probe = rating_rows(3000, 2, 1000, 280) + clean[:30] * 2 + _with_nulls(clean[50:70])
-    movies = [(i, TITLES[i % len(TITLES)], GENRES[i % len(GENRES)]) for i in [*range(240), 999, BIG_ID]]
-    stale = [(user, movie, stars, max(0, seconds - 1)) for user, movie, stars, seconds in clean[:40]]
-    rating_lines = as_lines(rating_rows(400, 3) + stale + clean[40:80]) + [" 01 :: 2::3.50 ::4 "] * 2
-    rating_lines += [line for line, _ in BROKEN_RATING_LINES]
-    movie_lines = as_lines(movies[:3]) + ["1::A: B::x::y", " 500 ::\"Open::Drama", "500::Late", "3::"]
-    movie_lines += ["6", "7::::Melodrama|drama", "4:::Colon::\tTab\\", "m1::No::Id", "", None]
+    listed = [*range(240), 999, BIG_ID]
+    movies = [(i, TITLES[i % len(TITLES)], GENRES[i % len(GENRES)]) for i in listed]
+    stale = [(*row[:3], max(0, row[3] - 1)) for row in clean[:40]]
+    rating_lines = as_lines(rating_rows(400, 3) + stale + clean[40:80])
+    rating_lines += [" 01 :: 2::3.50 ::4 "] * 2 + [line for line, _ in BROKEN_RATING_LINES]
+    movie_lines = as_lines(movies[:3]) + ["1::A: B::x::y", ' 500 ::"Open::Drama', "500::Late"]
+    movie_lines += ["3::", "6", "7::::Melodrama|drama", "4:::Colon::\tTab\\", "m1::A::B", "", None]
     fragments = ["Quorvale", "Mr. Ox", " Ox", "(19", "Été", "é", "", "High Tide", "Quorvale"]
     return {
         "ratings": ratings,

@@ -7,8 +7,9 @@ from starfit import schemas
 from starfit.functions.aggregates import rmse
 from starfit.models import effects
 from starfit.models.additive import fit
+from starfit.models.grid import best_penalty
 from starfit.models.store import load_model, save_model
-from starfit.models.tuning import SweepForm, best_penalty, sweep
+from starfit.models.sweep import SweepForm, sweep
 from starfit.operators.reshape import stack_labelled
 from starfit.operators.splitting import Split
 from starfit.plans.study import Study
@@ -73,9 +74,11 @@ def test_plain_effects(spark, plain_model):
 def test_regularized_effects_damp_weekday_and_category(spark, final_model):
     assert values(final_model, "movie") == exactly([3 / 8, -13 / 16, -1 / 16, 13 / 24])
     assert values(final_model, "user") == exactly([23 / 40, -7 / 48, -33 / 64])
-    assert values(final_model, "weekday") == exactly([31 / 960, 59 / 144, 121 / 2560, -1957 / 14400])
+    weekdays = [31 / 960, 59 / 144, 121 / 2560, -1957 / 14400]
+    assert values(final_model, "weekday") == exactly(weekdays)
     assert values(final_model, "category") == exactly([0, 102851 / 1728000, 83371 / 1728000])
-    assert raw_predictions(final_model, rated(spark, TEST)) == close_to([4.404011, 3.262179, 2.079167])
+    predictions = raw_predictions(final_model, rated(spark, TEST))
+    assert predictions == close_to([4.404011, 3.262179, 2.079167])
 
 
 def test_effects_can_be_fitted_in_any_order(spark):
@@ -115,7 +118,8 @@ def test_each_form_of_the_sweep(spark, form, errors):
 
 def test_the_final_form_of_the_sweep_is_one_fit_per_penalty(spark, final_model):
     scored = final_model.predict(rated(spark, TEST))
-    assert scored.agg(rmse(F.col("rating"), F.col("raw_prediction"))).first()[0] == close_to(0.724882)
+    (error,) = scored.agg(rmse(F.col("rating"), F.col("raw_prediction"))).first()
+    assert error == close_to(0.724882)
 
 
 def test_equal_errors_go_to_the_smallest_penalty(spark):

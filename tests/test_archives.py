@@ -98,5 +98,5 @@ def test_study_of_a_folder_ignores_a_half_written_save_and_resumes_from_a_whole_
 
     first = study_archive_folder(spark, str(tmp_path / "zips"), str(output))
     assert_same_rows(first.toArrow(), expected)
-    resumed = study_archives(spark, lambda: pytest.fail("the archives were read again"), str(output))
+    resumed = study_archives(spark, lambda: pytest.fail("archives were read again"), str(output))
     assert_same_rows(resumed.toArrow(), expected)

@@ -38,7 +38,8 @@ def test_a_query_is_shown_or_saved(spark, odd_folder, tmp_path, capsys):
 
 def test_a_trained_model_scores_in_a_later_run(spark, odd_folder, tmp_path):
     run("train", odd_folder, tmp_path / "model", "--penalty", 4)
-    run("--save", tmp_path / "out", "score", odd_folder, tmp_path / "model", f"{odd_folder}/probe_ratings.parquet")
+    probe = f"{odd_folder}/probe_ratings.parquet"
+    run("--save", tmp_path / "out", "score", odd_folder, tmp_path / "model", probe)
     scored = spark.read.parquet(f"{tmp_path}/out").select("probe_id", "prediction")
     expected = duck(odd_folder).sql(scoring_sql.SCORE_WITH_SAVED_MODEL).to_arrow_table()
     assert_same_rows(scored.toArrow(), expected)

@@ -35,10 +35,11 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
 
 
 def test_residual_percentiles_are_within_half_a_percent_in_rank(spark, folder):
-    statement = f"WITH {SHRUNK} SELECT rating_year, list(residual) FROM shrunk_residuals GROUP BY ALL"
+    statement = f"WITH {SHRUNK} SELECT rating_year, list(residual) FROM shrunk_residuals GROUP BY 1"
     exact = {year: np.array(values) for year, values in duck(folder).sql(statement).fetchall()}
     found = tuples(scoring.approx_residual_quantiles(spark, folder))
-    assert [row[:3] for row in found] == [(y, p, len(exact[y])) for y in sorted(exact) for p in PERCENTILES]
+    sizes = [(year, pct, len(exact[year])) for year in sorted(exact) for pct in PERCENTILES]
+    assert [row[:3] for row in found] == sizes
     for year, pct, n, residual in found:
         assert (exact[year] < residual - 1e-9).sum() <= n * (pct + 0.5) / 100 + 1
         assert (exact[year] <= residual + 1e-9).sum() >= n * (pct - 0.5) / 100 - 1
@@ -69,7 +70,8 @@ def test_bootstrap_intervals_agree_with_the_normal_approximation(spark, folder):
     for model, n, rmse, low, high in found:
         assert (n, rmse) == (len(squares), pytest.approx(math.sqrt(squares[model].mean())))
         half_width = 0.98 * squares[model].std() / (rmse * math.sqrt(n))
-        assert (low, high) == pytest.approx((rmse - half_width, rmse + half_width), abs=half_width / 2)
+        interval = rmse - half_width, rmse + half_width
+        assert (low, high) == pytest.approx(interval, abs=half_width / 2)
 
 
 def test_bootstrap_draws_do_not_depend_on_partitioning(spark, odd_folder):

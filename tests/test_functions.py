@@ -34,12 +34,14 @@ def test_halfway_counts_go_to_the_even_bucket(spark, x):
 def test_floor_division_and_whole_numbers_below_zero(spark, x):
     values = [-1.5, -1.0, 0.0, 3.25, 10.0]
     assert evaluate(spark, numeric.floor_divide(x, 1), values, "double") == [-2, -1, 0, 3, 10]
-    assert evaluate(spark, numeric.is_whole(x), values, "double") == [False, True, True, False, True]
+    is_whole = evaluate(spark, numeric.is_whole(x), values, "double")
+    assert is_whole == [False, True, True, False, True]
 
 
 def test_power_of_ten_floor_at_the_edges(spark, x):
     counts = [1, 9, 10, 999, 1000, 10**15 - 1]
-    assert evaluate(spark, numeric.power_of_ten_floor(x), counts, "bigint") == [1, 1, 10, 100, 1000, 10**14]
+    bands = evaluate(spark, numeric.power_of_ten_floor(x), counts, "bigint")
+    assert bands == [1, 1, 10, 100, 1000, 10**14]
 
 
 def test_weeks_count_from_new_year_and_weekdays_from_sunday(spark, x):
@@ -83,6 +85,8 @@ def test_release_year_must_end_the_title(spark, x):
     assert evaluate(spark, text.release_year(x), titles, "string") == [2010, None, None, None, None]
 
 
-@pytest.mark.parametrize(("predictions", "expected"), [([2, 4], 1.0), ([2, None], None), ([], None)])
+@pytest.mark.parametrize(
+    ("predictions", "expected"), [([2, 4], 1.0), ([2, None], None), ([], None)]
+)
 def test_rmse_is_null_unless_every_row_is_predicted(spark, x, predictions, expected):
     assert evaluate(spark, aggregates.rmse(F.lit(3.0), x), predictions, "double") == [expected]

@@ -30,8 +30,8 @@ def test_line_ids_follow_files_and_lines_however_files_are_split(spark, tmp_path
     files = {"a.dat": 3, "b.dat": 900, "c.dat": 0, "d.dat": 40}
     for name, count in files.items():
         (tmp_path / name).write_text("".join(f"line {i}\n" for i in range(count)))
-    small_splits = {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 10}
-    with settings(spark, small_splits):
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 10}
+    with settings(spark, tiny_splits):
         numbered = tuples(lines.read_numbered_lines(spark, str(tmp_path)))
     expected = [(name, f"line {i}") for name, count in files.items() for i in range(count)]
     assert numbered == [(number, *line) for number, line in enumerate(expected, start=1)]

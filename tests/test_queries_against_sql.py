@@ -30,7 +30,9 @@ def compare(name, spark, folder):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_same_rows_on_sample_odd_and_empty_tables(name, spark, no_broadcast, odd_folder, empty_folder):
+def test_same_rows_on_sample_odd_and_empty_tables(
+    name, spark, no_broadcast, odd_folder, empty_folder
+):
     concurrently(
         spark,
         partial(compare, name, spark, data_folder("sf0.001")),

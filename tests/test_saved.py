@@ -13,7 +13,15 @@ from starfit.plans.refresh import apply_batch
 from starfit.sources import scratch
 from starfit.sources.saved import KeyedTable, SavedTable
 from tests.odd_tables import rating_rows
-from tests.support import Stop, assert_same_rows, final_plan, frame, settings, stop_before_publishing, tuples
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    final_plan,
+    frame,
+    settings,
+    stop_before_publishing,
+    tuples,
+)
 
 ENTRY = "key BIGINT, value STRING"
 

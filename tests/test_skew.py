@@ -8,7 +8,14 @@ from starfit.operators.groups import KeyGroups
 from starfit.operators.lookup import BROADCAST_SETTING, Lookup
 from starfit.operators.ranking import quantiles, top_per_group, with_running_total
 from starfit.operators.skew import HotKeys
-from tests.support import final_plan, frame, largest_partition_share, settings, tuples
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    frame,
+    largest_partition_share,
+    settings,
+    tuples,
+)
 
 N = 120_000
 
@@ -35,7 +42,8 @@ def test_only_the_frequent_key_is_hot(spark):
 
 
 def test_a_table_is_broadcast_only_up_to_the_limit(cluster):
-    table = Lookup.of(cluster.range(100).selectExpr("id AS key", "repeat('x', 1000) AS text"), "key")
+    texts = cluster.range(100).selectExpr("id AS key", "repeat('x', 1000) AS text")
+    table = Lookup.of(texts, "key")
     assert table.size >= 100 * 1000
     for limit, is_broadcast in [(table.size, True), (table.size - 1, False)]:
         with settings(cluster, {BROADCAST_SETTING: limit}):
@@ -47,7 +55,7 @@ def test_a_table_is_broadcast_only_up_to_the_limit(cluster):
 def test_a_salted_lookup_equals_a_plain_join(cluster, how):
     facts, table = skewed(cluster), doubles(cluster)
     salted, plain = Lookup.of(table, "key").attach(facts, how), facts.join(table, "key", how)
-    assert tuples(salted.groupBy(*salted.columns).count()) == tuples(plain.groupBy(*plain.columns).count())
+    assert_same_rows(salted.toArrow(), plain.toArrow())
 
 
 @pytest.mark.parametrize("hot", ["0", "5000", "NULL"], ids=["known", "unknown", "null"])
@@ -67,7 +75,8 @@ def test_groups_rejoin_their_summaries_without_gathering_the_hot_key(cluster):
 
 
 def test_running_totals_are_exact_across_ranges(cluster):
-    rows = cluster.range(5000, numPartitions=7).selectExpr("id * 37 % 5000 AS key", "id % 9 AS weight")
+    ids = cluster.range(5000, numPartitions=7)
+    rows = ids.selectExpr("id * 37 % 5000 AS key", "id % 9 AS weight")
     totals = with_running_total(rows, [F.desc("key")], F.col("weight"))
     assert largest_partition_share(totals) < 0.6
     _, weights, running, grand = zip(*reversed(tuples(totals)))

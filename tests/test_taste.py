@@ -47,7 +47,8 @@ def by_key(rows, key: str) -> pd.DataFrame:
 
 def additive_scores(model) -> pd.DataFrame:
     users, movies = (by_key(model.table(kind), f"{kind}_id").effect for kind in ("user", "movie"))
-    return pd.DataFrame(model.mean + np.add.outer(users.values, movies.values), users.index, movies.index)
+    scores = model.mean + np.add.outer(users.values, movies.values)
+    return pd.DataFrame(scores, users.index, movies.index)
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +74,8 @@ def test_additive_recommendations_match_brute_force(spark, ratings, base, k):
 
 @pytest.mark.parametrize("movies_per_chunk", [70, 1000])
 def test_taste_recommendations_match_brute_force(spark, ratings, factors, movies_per_chunk):
-    tastes = by_key(factors.users.rows, "user_id").values @ by_key(factors.movies.rows, "movie_id").values.T
+    traits = by_key(factors.movies.rows, "movie_id").values
+    tastes = by_key(factors.users.rows, "user_id").values @ traits.T
     movies = frame(spark, MOVIES, schemas.MOVIES)
     listed = recommend_by_taste(factors, ratings, movies, 5, movies_per_chunk=movies_per_chunk)
     assert_best_unrated(listed, (additive_scores(factors.base) + tastes)[range(len(MOVIES))], 5)
@@ -84,7 +86,7 @@ def test_user_factors_solve_their_ridge_regressions(factors):
     settings = factors.settings
     for user, rows in brute_force.residuals(ROWS).groupby("user_id"):
         traits = movies.loc[rows.movie_id].values
-        ridge = (settings.penalty + settings.penalty_per_rating * len(rows)) * np.eye(settings.rank)
+        ridge = (settings.ridge.fixed + settings.ridge.per_row * len(rows)) * np.eye(settings.rank)
         expected = np.linalg.solve(traits.T @ traits + ridge, traits.T @ rows.residual.values)
         assert users.loc[user].values == pytest.approx(expected, abs=1e-9)
 
@@ -93,8 +95,8 @@ def test_user_factors_solve_their_ridge_regressions(factors):
 def test_factors_improve_held_out_predictions(spark, sample, allowed_ratio):
     scored = taste.residual_factor_model(spark, data_folder(sample)).toPandas()
     assert scored.prediction.between(1, 5).all()
-    errors = [np.linalg.norm(scored.rating - scored[column]) for column in ("prediction", "baseline")]
-    assert errors[0] <= allowed_ratio * errors[1]
+    error = np.linalg.norm(scored.rating - scored.prediction)
+    assert error <= allowed_ratio * np.linalg.norm(scored.rating - scored.baseline)
 
 
 def test_similarities_added_up_from_many_shards_match_the_dense_product(ratings, base):
@@ -104,7 +106,8 @@ def test_similarities_added_up_from_many_shards_match_the_dense_product(ratings,
     expected = []
     for movie, row in cosines.iterrows():
         nearest = sorted((-round(c, 9), other) for other, c in row.drop(movie).items() if c > 0)[:4]
-        expected += [(movie, i + 1, m, common.loc[movie, m], -c) for i, (c, m) in enumerate(nearest)]
+        for place, (_, other) in enumerate(nearest, start=1):
+            expected.append((movie, place, other, common.loc[movie, other], row[other]))
     found = tuples(similar_movies(base, ratings, 4, min_raters=8, entries_per_shard=800))
     assert [row[:4] for row in found] == [row[:4] for row in expected]
     assert [row[4] for row in found] == pytest.approx([row[4] for row in expected], abs=1e-9)
@@ -144,7 +147,8 @@ def test_genre_regression_matches_the_normal_equations(spark, odd_folder):
 
 @pytest.mark.parametrize("genres", [None, "Drama"])
 def test_genre_regression_predicts_the_mean_if_genres_tell_nothing(spark, tmp_path, genres):
-    rows = {"ratings": [(1, 1, 2.0, 0), (2, 1, 5.0, 0)], "movies": [(1, "", genres), (2, "", "War")]}
+    movies = [(1, "", genres), (2, "", "War")]
+    rows = {"ratings": [(1, 1, 2.0, 0), (2, 1, 5.0, 0)], "movies": movies}
     found = taste.genre_regression(spark, odd_tables.write(tmp_path, rows))
     assert tuples(found) == [(1, 2, 3.5), (2, 0, 3.5)]
 
@@ -152,11 +156,14 @@ def test_genre_regression_predicts_the_mean_if_genres_tell_nothing(spark, tmp_pa
 def test_segments_are_tight_groups_of_exact_tastes(spark):
     tables = Tables(spark, data_folder("sf0.001"))
     found = by_key(taste.user_taste_clusters(spark, tables.folder), "user_id")
-    rows = brute_force.residuals(tables.ratings.collect()).merge(tables.movies.toPandas(), how="left")
+    rows = brute_force.residuals(tables.ratings.collect())
+    rows = rows.merge(tables.movies.toPandas(), how="left")
     tastes = found.drop(columns="segment")
     for name in tastes:
-        groups = rows.residual.where(rows.genres.str.contains(name.title(), na=False)).groupby(rows.user_id)
-        assert tastes[name].values == pytest.approx((groups.sum() / (groups.count() + 4)).values, abs=1e-9)
+        matches = rows.genres.str.contains(name.title(), na=False)
+        groups = rows.residual.where(matches).groupby(rows.user_id)
+        expected = groups.sum() / (groups.count() + 4)
+        assert tastes[name].values == pytest.approx(expected.values, abs=1e-9)
 
     centres = tastes.groupby(found.segment).mean()
     assert centres.index.tolist() == [0, 1, 2, 3, 4]
