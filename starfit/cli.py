@@ -118,8 +118,8 @@ def merge_movies(spark: SparkSession, tables: str, text: str, output: str) -> Da
     table = merge.movies_table(spark, output)
     if not table.exists():
         merge.store_movies(Tables(spark, tables).movies, output)
-    merged = merge.merge_movie_lines(table, lines.read_numbered_lines(spark, text))
-    return merged.groupBy("outcome").count()
+    changes = merge.merge_movie_lines(table, lines.read_numbered_lines(spark, text))
+    return changes.groupBy("outcome").count()
 
 
 @command

@@ -41,5 +41,6 @@ def segment_users(tastes: DataFrame, k: int, seed: int = 1) -> DataFrame:
         return tastes.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*tastes.drop("user_id").columns))
     points = tastes.withColumn("features", features)
-    clusters = KMeans(k=k, seed=seed, predictionCol="segment").fit(points)
+    # MLlib's default solver fails when there are fewer distinct points than segments.
+    clusters = KMeans(k=k, seed=seed, solver="row", predictionCol="segment").fit(points)
     return clusters.transform(points).drop("features")

@@ -38,20 +38,22 @@ def _movie_graph(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     movies = ratings.groupBy("movie_id").agg(F.count("*").alias("n"))
     nodes = Lookup.of(with_place(movies, [F.desc("n"), "movie_id"], "node", "bigint"), "movie_id")
 
-    def rated_nodes(rows: DataFrame) -> DataFrame:
-        return nodes.attach(rows, "inner").select("user_id", "node")
-
     def most_rated(rows: DataFrame) -> DataFrame:
         return rows.groupBy("user_id").agg(F.min("node").alias("other"))
 
+    def rated_nodes(rows: DataFrame) -> DataFrame:
+        return nodes.attach(rows, "inner").select("user_id", "node").distinct()
+
     groups = KeyGroups.of(ratings, "user_id").transform(rated_nodes)
-    users = groups.transform(most_rated)
-    members = [
-        users.rows().selectExpr("other AS node", "user_id AS component_id", "1 AS n_users"),
-        nodes.rows.selectExpr("node", "1 AS n_movies", "n"),
-    ]
-    links = written(_distinct(groups.join(users, "user_id").rows()))
-    return links, checkpointed(_merged(stack(members)))
+    links = written(
+        groups.join(groups.transform(most_rated), "user_id")
+        .rows()
+        .groupBy("node", "other")
+        .agg(F.min("user_id").alias("component_id"), F.count("*").alias("n_users"))
+    )
+    # Each user links their most rated movie to itself exactly once.
+    members = [links.where("node = other"), nodes.rows.withColumn("n_movies", F.lit(1))]
+    return links.where("node != other"), checkpointed(_merged(stack(members)))
 
 
 def _distinct(links: DataFrame) -> DataFrame:

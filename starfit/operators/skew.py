@@ -37,8 +37,8 @@ class HotKeys:
         initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         slots = 2 * int(initial or conf.get("spark.sql.shuffle.partitions"))
         counts = dict(
-            rows.select(F.xxhash64(*keys).alias("hash"))
-            .sample(PROBED_SHARE, seed=0)
+            rows.sample(PROBED_SHARE, seed=0)
+            .select(F.xxhash64(*keys).alias("hash"))
             .rollup("hash")
             .count()
             .orderBy(F.desc("count"))

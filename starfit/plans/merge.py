@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starfit.operators.lookup import Lookup
 from starfit.schemas import PAIR
 from starfit.sources.lines import parse_movie_lines, parse_rating_lines
 from starfit.sources.saved import KeyedTable
@@ -54,7 +55,7 @@ def store_movies(movies: DataFrame, folder: str) -> KeyedTable:
 def merge_rating_lines(table: KeyedTable, lines: DataFrame) -> DataFrame:
     """Upsert the valid lines; a stale line never replaces a newer rating.
 
-    Returns the whole table, with each row's ``outcome``: inserted, updated or kept.
+    Returns the changed rows, each with its ``outcome``: inserted or updated.
     """
     delivered = current_ratings(parse_rating_lines(lines))
     return _merge(table, delivered, recency(), recency() > F.col("stored"))
@@ -63,7 +64,7 @@ def merge_rating_lines(table: KeyedTable, lines: DataFrame) -> DataFrame:
 def merge_movie_lines(table: KeyedTable, lines: DataFrame) -> DataFrame:
     """Upsert the valid lines; of a movie's lines, the one with the highest ``line_id`` counts.
 
-    Returns the whole table, with each row's ``outcome``: inserted, updated or kept.
+    Returns the changed rows, each with its ``outcome``: inserted or updated.
     """
     entry = F.struct("title", "genres")
     delivered = (
@@ -75,15 +76,24 @@ def merge_movie_lines(table: KeyedTable, lines: DataFrame) -> DataFrame:
     return _merge(table, delivered, entry, ~entry.eqNullSafe(F.col("stored")))
 
 
+def with_outcomes(table: KeyedTable, changes: DataFrame) -> DataFrame:
+    """The whole table after a merge, in which rows that did not change have the outcome kept."""
+    outcomes = changes.select(*table.keys, "outcome")
+    return table.read().join(outcomes, table.keys, "left").fillna({"outcome": "kept"})
+
+
 def _merge(table: KeyedTable, delivered: DataFrame, values: Column, replaces: Column) -> DataFrame:
-    """``replaces`` compares a delivered row with ``stored``, the ``values`` of the stored one."""
-    stored = table.read().select(*table.keys, values.alias("stored"))
+    """``replaces`` compares a delivered row with ``stored``, the ``values`` of the stored one.
+
+    The table is first cut down to the delivered keys, so a small delivery does not shuffle it.
+    """
+    delivery = Lookup.of(delivered, *table.keys)
+    stored = delivery.attach(table.read(), "left_semi").select(*table.keys, values.alias("stored"))
     outcome = F.when(F.col("stored").isNull(), "inserted").when(replaces, "updated")
     changes = written(
-        delivered.join(stored, table.keys, "left")
+        delivery.rows.join(stored, table.keys, "left")
         .select(*delivered.columns, outcome.alias("outcome"))
         .where(F.col("outcome").isNotNull())
     )
     table.upsert(changes.drop("outcome"))
-    outcomes = changes.select(*table.keys, "outcome")
-    return table.read().join(outcomes, table.keys, "left").fillna({"outcome": "kept"})
+    return changes

@@ -25,7 +25,10 @@ def apply_batch(
     so each version also keeps its batch, and users are refitted in one scan of all kept batches.
     """
     versions = list(VersionedFolder(spark, folder).versions())
-    if any(version.notes["batch"] == name for version in versions):
+    applied = [version.notes.get("batch") for version in versions]
+    if None in applied:
+        raise ValueError(f"the model in {folder} was saved without its ratings")
+    if name in applied:
         return load_model(spark, folder)
 
     history = batch = batch.select("user_id", "movie_id", "rating")

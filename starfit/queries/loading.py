@@ -73,11 +73,13 @@ def merge_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's current rating of each movie after the delivered lines are merged in."""
     tables = Tables(spark, folder)
     stored = merge.store_ratings(tables.ratings, new_folder(spark, "current-ratings"))
-    return merge.merge_rating_lines(stored, tables.read("rating_lines"))
+    changes = merge.merge_rating_lines(stored, tables.read("rating_lines"))
+    return merge.with_outcomes(stored, changes)
 
 
 def merge_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue after the delivered additions and corrections are merged in."""
     tables = Tables(spark, folder)
     stored = merge.store_movies(tables.movies, new_folder(spark, "catalogue"))
-    return merge.merge_movie_lines(stored, tables.read("movie_lines"))
+    changes = merge.merge_movie_lines(stored, tables.read("movie_lines"))
+    return merge.with_outcomes(stored, changes)

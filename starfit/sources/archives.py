@@ -6,13 +6,15 @@ import posixpath
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote, urlparse
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfit.kernels import unzip
 from starfit.operators.lookup import Lookup
-from starfit.operators.ranking import with_place
+from starfit.operators.reshape import stack
 from starfit.sources.lines import is_rating_line, parse_movie_lines, parse_rating_lines
 from starfit.sources.scratch import checkpointed
 
@@ -36,15 +38,21 @@ EXPORT_MEMBERS = Members.inside(EXPORT_FOLDER)
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``archive_id``, ``file_name`` and ``zip_bytes`` of a folder's files, numbered by path.
 
-    Spark reads a file whole, so an archive may be at most 2 GiB; empty files are not listed.
+    Spark reads a file whole, so an archive may be at most 2 GiB.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    ids = Lookup.of(with_place(files.select("path"), ["path"], "archive_id", "bigint"), "path")
-    return ids.attach(files).select(
-        "archive_id",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").alias("zip_bytes"),
+    paths = sorted(urlparse(url).path for url in files.inputFiles())
+    names = [unquote(posixpath.basename(path)) for path in paths]
+    listing = spark.createDataFrame(
+        pa.table({"archive_id": range(1, len(paths) + 1), "file_name": names, "path": paths}),
+        "archive_id BIGINT, file_name STRING, path STRING",
     )
+    path = F.parse_url("_metadata.file_path", F.lit("PATH"))
+    contents = files.select(path.alias("path"), F.col("content").alias("zip_bytes"))
+    # Spark lists empty files but does not read them, and a failed download must not go unnoticed.
+    empty = listing.join(contents, "path", "left_anti")
+    rows = stack([Lookup.of_stored(listing, "path").attach(contents), empty])
+    return rows.select("archive_id", "file_name", "zip_bytes")
 
 
 def _text_blocks(archives: DataFrame, members: Sequence[str]) -> DataFrame:

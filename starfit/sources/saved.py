@@ -96,11 +96,7 @@ class KeyedTable(SavedTable):
             self.replace(rows, batch_id)
 
     def _combine(self, base: DataFrame, additions: DataFrame) -> DataFrame:
-        untouched = base.join(additions, self.keys, "left_anti")
-        return untouched.unionByName(self._updated(base, additions)).select(*base.columns)
-
-    def _updated(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """The current row of each key that has changed since the last full save."""
         values = F.struct(*base.drop(*self.keys).columns)
-        newest = changes.groupBy(*self.keys).agg(F.max_by(values, "_after").alias("newest"))
-        return newest.select(*self.keys, "newest.*")
+        newest = additions.groupBy(*self.keys).agg(F.max_by(values, "_after").alias("newest"))
+        untouched = base.join(additions, self.keys, "left_anti")
+        return untouched.unionByName(newest.select(*self.keys, "newest.*")).select(*base.columns)

@@ -21,9 +21,8 @@ from starfit.streaming.job import AggregateJob, StreamJob, TotalsJob
 class _CurrentRatings(KeyedTable):
     """An upsert adds to a pair's count, and replaces its rating only with a more recent one."""
 
-    def _updated(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        stored = base.join(changes, self.keys, "left_semi")
-        return current_ratings(stack([stored, changes]), F.sum("n").alias("n"))
+    def _combine(self, base: DataFrame, additions: DataFrame) -> DataFrame:
+        return current_ratings(stack([base, additions]), F.sum("n").alias("n"))
 
 
 class LatestRatings(StreamJob):

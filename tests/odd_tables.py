@@ -151,6 +151,17 @@ def all_rows() -> dict[str, list[tuple]]:
     }
 
 
+def few_rows() -> dict[str, list[tuple]]:
+    """So few ratings, all on two weekdays, that many scored rows meet a group never fitted."""
+    day = 86_400
+    ratings = [
+        (user, movie, stars, seconds // (7 * day) * 7 * day + seconds % (2 * day))
+        for user, movie, stars, seconds in rating_rows(50, seed=4, n_users=8, n_movies=12)
+    ]
+    probe = [(i, *row) for i, row in enumerate(rating_rows(25, seed=5, n_users=12, n_movies=16))]
+    return {**all_rows(), "ratings": ratings, "probe_ratings": probe}
+
+
 def write(folder: Path, rows: dict[str, list[tuple]]) -> str:
     """Write every input table; those without given rows are empty."""
     for name, schema in schemas.TABLES.items():

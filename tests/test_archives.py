@@ -75,6 +75,19 @@ def test_a_member_that_fails_its_checksum_gives_no_rows_at_all(spark):
     assert archives.audit_archives(table).first().status == "unreadable"
 
 
+def test_a_folder_is_numbered_by_path_and_its_empty_files_are_kept(spark, tmp_path):
+    assert archives.read_archive_folder(spark, str(tmp_path)).isEmpty()
+    (tmp_path / "later").mkdir()
+    files = {"a b+é#1%20.zip": b"1", "empty.zip": b"", "later/empty.zip": b"2"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    assert tuples(archives.read_archive_folder(spark, str(tmp_path))) == [
+        (1, "a b+é#1%20.zip", b"1"),
+        (2, "empty.zip", None),
+        (3, "empty.zip", b"2"),
+    ]
+
+
 def test_study_of_a_folder_ignores_a_half_written_save_and_resumes_from_a_whole_one(
     spark, odd_folder, tmp_path
 ):

@@ -1,11 +1,10 @@
 """Every query that has a DuckDB statement must return the same rows as that statement."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from starfit.concurrency import concurrently
 from starfit.queries.registry import all_queries
 from tests import odd_tables
 from tests.support import assert_same_rows, data_folder, duck
@@ -19,29 +18,40 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def empty_folder(spark, tmp_path_factory):
-    return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
+def inputs(spark, no_broadcast, odd_folder, tmp_path_factory):
+    """The session and the folder for each kind of tables."""
+    return {
+        "sample": (spark, data_folder("sf0.001")),
+        "odd": (no_broadcast, odd_folder),
+        "sparse": (spark, odd_tables.write(tmp_path_factory.mktemp("few"), odd_tables.few_rows())),
+        "empty": (spark, odd_tables.write(tmp_path_factory.mktemp("empty"), {})),
+    }
 
 
-def compare(name, spark, folder):
-    with duck(folder) as connection:
-        expected = connection.sql(STATEMENTS[name]).to_arrow_table()
-    assert_same_rows(QUERIES[name](spark, folder).toArrow(), expected)
+@pytest.fixture(scope="module")
+def runs(request, inputs):
+    """The selected queries, run several at a time because each leaves most cores idle."""
+
+    def run(name, tables):
+        return QUERIES[name](*inputs[tables]).toArrow()
 
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    threads = ThreadPoolExecutor(6)
+    yield {case: threads.submit(run, *case) for case in cases}
+    threads.shutdown(cancel_futures=True)
 
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "sparse", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_same_rows_on_sample_odd_and_empty_tables(
-    name, spark, no_broadcast, odd_folder, empty_folder
-):
-    concurrently(
-        spark,
-        partial(compare, name, spark, data_folder("sf0.001")),
-        partial(compare, name, no_broadcast, odd_folder),
-        partial(compare, name, spark, empty_folder),
-    )
+def test_a_query_returns_the_rows_of_its_statement(name, tables, inputs, runs):
+    with duck(inputs[tables][1]) as connection:
+        expected = connection.sql(STATEMENTS[name]).to_arrow_table()
+    assert_same_rows(runs[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
-def test_other_queries_accept_empty_tables(name, spark, empty_folder):
+def test_a_query_without_a_statement_accepts_empty_tables(name, tables, runs):
     n_models = {"archives_to_results": 8, "rmse_bootstrap": 3}.get(name, 0)
-    assert [row.rmse for row in QUERIES[name](spark, empty_folder).collect()] == [None] * n_models
+    assert [row["rmse"] for row in runs[name, tables].result().to_pylist()] == [None] * n_models

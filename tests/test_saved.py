@@ -84,9 +84,9 @@ def test_a_stopped_merge_can_be_run_again_and_a_repeat_changes_nothing(spark, tm
         merge.merge_rating_lines(table, delivery)
     assert tuples(table.read()) == [(1, 1, 2.0, 5), (1, 2, 2.0, 5)]
 
-    merged = [(1, 1, 2.0, 5, "kept"), (1, 2, 2.5, 5, "updated"), (2, 1, 1.0, 1, "inserted")]
-    assert tuples(merge.merge_rating_lines(table, delivery)) == merged
-    assert tuples(merge.merge_rating_lines(table, delivery)) == [(*r[:4], "kept") for r in merged]
+    for changes in ([(1, 2, 2.5, 5, "updated"), (2, 1, 1.0, 1, "inserted")], []):
+        assert tuples(merge.merge_rating_lines(table, delivery)) == changes
+        assert tuples(table.read()) == [(1, 1, 2.0, 5), (1, 2, 2.5, 5), (2, 1, 1.0, 1)]
 
 
 def test_refreshed_effects_equal_a_fresh_fit_despite_stops_and_repeats(spark, tmp_path):

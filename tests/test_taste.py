@@ -12,6 +12,7 @@ from starfit.models.effects import movie_and_user
 from starfit.models.factors import FactorSettings, fit_factors
 from starfit.models.personal import recommend_by_taste
 from starfit.models.recommend import recommend_unseen
+from starfit.models.segments import segment_users
 from starfit.models.similarity import similar_movies
 from starfit.models.spectrum import principal_components
 from starfit.queries import taste
@@ -171,3 +172,8 @@ def test_segments_are_tight_groups_of_exact_tastes(spark):
     to_own = distances[np.arange(len(found)), found.segment].sum()
     assert to_own <= 0.65 * ((tastes - tastes.mean()) ** 2).values.sum()
     assert to_own <= 1.05 * distances.min(axis=1).sum()
+
+
+def test_users_of_one_taste_form_one_segment(spark):
+    tastes = frame(spark, [(1, 0.5), (2, 0.5)], "user_id BIGINT, drama DOUBLE")
+    assert tuples(segment_users(tastes, 5)) == [(1, 0.5, 0), (2, 0.5, 0)]
