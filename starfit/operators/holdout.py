@@ -1,4 +1,7 @@
-"""How a holdout relates to its training set: newcomers, repeated pairs and leaks."""
+"""How a holdout relates to its training set: newcomers, repeated pairs and leaks.
+
+Only ``without_leaks`` takes ratings with nulls.
+"""
 
 from __future__ import annotations
 

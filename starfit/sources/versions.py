@@ -8,7 +8,6 @@ has one writer at a time.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 MANIFEST = "_manifest.json"
-VERSION_NAME = re.compile(r"v([0-9]+)")
+DIGITS = 10
 
 
 @dataclass(frozen=True)
@@ -58,7 +57,7 @@ class VersionedFolder:
         partition_by: str | None = None,
     ) -> Version:
         """Save tables so that they become visible together or not at all."""
-        number = max(self._numbers(), default=0) + 1
+        number = next(self._numbers(), 0) + 1
         path = self._version_path(number)
         for name, rows in tables.items():
             rows.write.parquet(f"{path}/{name}", partitionBy=partition_by)
@@ -70,7 +69,7 @@ class VersionedFolder:
 
     def versions(self) -> Iterator[Version]:
         """The complete saves, newest first."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in self._numbers():
             path = self._version_path(number)
             if (manifest := self._read_text(f"{path}/{MANIFEST}")) is not None:
                 yield Version(self.spark, path, number, **json.loads(manifest))
@@ -86,14 +85,13 @@ class VersionedFolder:
         raise FileNotFoundError(f"nothing has been saved completely in {self.path}")
 
     def _version_path(self, number: int) -> str:
-        return f"{self.path}/v{number:06d}"
-
-    def _numbers(self) -> list[int]:
-        root = self._to_path(self.path)
-        if not self._files.exists(root):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(root))
-        return [int(match[1]) for name in names if (match := VERSION_NAME.fullmatch(name))]
+        return f"{self.path}/v{number:0{DIGITS}d}"
+
+    def _numbers(self) -> Iterator[int]:
+        """The numbers of all subfolders, complete or not, from the highest down."""
+        in_order = self._files.globStatus(self._to_path(f"{self.path}/v{'[0-9]' * DIGITS}"))
+        for status in reversed(in_order):
+            yield int(status.getPath().getName()[1:])
 
     def _read_text(self, path: str) -> str | None:
         file = self._to_path(path)

@@ -96,7 +96,7 @@ def test_study_of_a_folder_ignores_a_half_written_save_and_resumes_from_a_whole_
     for _, name, content in rows:
         (tmp_path / "zips" / name).write_bytes(content or b"")
     output = tmp_path / "study"
-    frame(spark, [(1, 1, 5.0, 0)]).write.parquet(f"{output}/sets/v000001/rows/split=working")
+    frame(spark, [(1, 1, 5.0, 0)]).write.parquet(f"{output}/sets/v0000000001/rows/split=working")
     assert not SavedSets(spark, f"{output}/sets").exists()
 
     working, validation = brute_force.hold_out(

@@ -33,7 +33,7 @@ def test_a_new_save_replaces_the_old_one_without_disturbing_its_readers(spark, t
     table.replace(frame(spark, [(2, " é ")], ENTRY))
     assert tuples(table.read()) == [(2, " é ")]
     assert tuples(old) == [(1, None), (1, "")]
-    assert table.superseded() == [f"{tmp_path}/v000001"]
+    assert table.superseded() == [f"{tmp_path}/v0000000001"]
 
 
 def test_a_failed_write_is_never_visible(spark, tmp_path):
