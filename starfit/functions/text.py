@@ -28,6 +28,11 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(f"(?d){pattern}")
 
 
+def character_runs(text: Column, length: int) -> Column:
+    """All overlapping runs of ``length`` characters in a text."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"))
+
+
 def release_year(title: Column) -> Column:
     """The year in brackets that ends a title, trailing spaces aside; otherwise null."""
     return F.regexp_extract(title, r"\(([0-9]{4})\) *\z", 1).try_cast("int")

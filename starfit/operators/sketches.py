@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfit.functions.text import genre_set
 from starfit.operators.enrich import with_calendar
 from starfit.operators.lookup import Lookup
-from starfit.operators.reshape import stack_entities
 
 # HyperLogLog with 2**14 registers has a standard error below 1%.
 HLL_PRECISION = 14
@@ -63,11 +62,15 @@ def heavy_hitters(ratings: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """
     suspects = ratings.freqItems(["movie_id", "user_id"], share / 2).first()
 
-    def confirmed(key: str) -> DataFrame:
-        suspect = F.when(F.col(key).isin(suspects[f"{key}_freqItems"]), F.col(key))
-        counts = ratings.groupBy(suspect.alias(key)).agg(F.count("*").alias("approx_n"))
-        n_ratings = F.sum("approx_n").over(Window.partitionBy())
-        shares = counts.withColumn("share", F.col("approx_n") / n_ratings)
-        return shares.where(F.col(key).isNotNull() & (F.col("share") >= share)).drop("share")
+    def suspect_or_null(kind: str) -> Column:
+        key = F.col(f"{kind}_id")
+        entity = F.when(key.isin(suspects[f"{kind}_id_freqItems"]), key)
+        return F.struct(F.lit(kind).alias("kind"), entity.alias("entity_id"))
 
-    return stack_entities(confirmed("movie_id"), confirmed("user_id"))
+    counts = (
+        ratings.select(F.inline(F.array(suspect_or_null("movie"), suspect_or_null("user"))))
+        .groupBy("kind", "entity_id")
+        .agg(F.count("*").alias("approx_n"))
+        .withColumn("share", F.col("approx_n") / F.sum("approx_n").over(Window.partitionBy("kind")))
+    )
+    return counts.where(F.col("entity_id").isNotNull() & (F.col("share") >= share)).drop("share")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.functions.text import matches
+from starfit.functions.text import character_runs, matches
 from starfit.operators.lookup import Lookup
 from starfit.operators.ranking import with_place
 
@@ -24,9 +24,10 @@ def candidate_counts(per_movie: DataFrame, candidates: DataFrame) -> DataFrame:
 
     ``is_top`` marks the most rated candidate, the lowest ``candidate_id`` among equals.
     """
-    counts = _fragment_matches(per_movie, candidates).groupBy("candidate_id").sum("n")
+    matched = _fragment_matches(per_movie, candidates)
+    counts = matched.groupBy("candidate_id").agg(F.sum("n").alias("n"))
     listed = candidates.join(counts, "candidate_id", "left").select(
-        "candidate_id", "label", F.coalesce("sum(n)", F.lit(0)).alias("n")
+        "candidate_id", "label", F.coalesce("n", F.lit(0)).alias("n")
     )
     placed = with_place(listed, [F.desc("n"), "candidate_id"])
     return placed.withColumn("is_top", F.col("place") == 1).drop("place")
@@ -35,17 +36,12 @@ def candidate_counts(per_movie: DataFrame, candidates: DataFrame) -> DataFrame:
 def _fragment_matches(per_movie: DataFrame, candidates: DataFrame) -> DataFrame:
     """One row per movie and candidate whose fragment occurs in the movie's title.
 
-    Testing every fragment against every title would multiply the two lists. Instead each position
-    of a title is joined to the fragments that begin like it, and the whole fragment is then checked
-    to occur there for the first time.
+    Testing every fragment against every title would multiply the two lists. Instead each distinct
+    run of characters in a title is joined to the fragments that begin with it, and only those are
+    looked for, in full, in the whole title.
     """
     anchored = candidates.withColumn("anchor", F.left("fragment", F.lit(ANCHOR_LENGTH)))
-    lengths = anchored.agg(F.collect_set(F.length("anchor"))).first()[0]
-    return (
-        per_movie.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("title") + 1)))
-        .withColumn("anchor", F.substring("title", F.col("at"), F.col("length")))
-        .join(anchored, "anchor")
-        .where(F.length("anchor") == F.col("length"))
-        .where(F.position("fragment", "title") == F.col("at"))
-    )
+    lengths = {ANCHOR_LENGTH, *anchored.agg(F.collect_set(F.length("anchor"))).first()[0]}
+    runs = F.concat(*[character_runs(F.col("title"), length) for length in lengths])
+    titles = per_movie.withColumn("anchor", F.explode(F.array_distinct(runs)))
+    return titles.join(anchored, "anchor").where(F.contains("title", "fragment"))
