@@ -57,8 +57,9 @@ def residuals_by_user(model: AdditiveModel, ratings: DataFrame) -> KeyGroups:
     users = model.table("user").select("user_id", F.col("effect").alias("user_effect"))
     residual = (F.col("rating") - model.prediction()).alias("residual")
     hot = HotKeys.of(ratings, ["user_id"])
-    joined = KeyGroups.around(ratings, hot).join(KeyGroups.around(users, hot), "user_id")
-    return joined.transform(lambda rows: movies.attach(rows, "inner").select(*PAIR, residual))
+    groups = KeyGroups.around(ratings, hot).transform(lambda rows: movies.attach(rows, "inner"))
+    joined = groups.join(KeyGroups.around(users, hot), "user_id")
+    return joined.transform(lambda rows: rows.select(*PAIR, residual))
 
 
 def pair_residuals(model: AdditiveModel, ratings: DataFrame) -> KeyGroups:

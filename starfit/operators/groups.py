@@ -32,15 +32,16 @@ class KeyGroups:
     def around(cls, rows: DataFrame, hot: HotKeys) -> KeyGroups:
         """Lay rows out by key, when the hot keys are known already."""
         if not hot:
-            return cls(rows.repartition(*hot.keys))
-        return cls(rows.where(~hot.is_hot()).repartition(*hot.keys), rows.where(hot.is_hot()))
+            return cls(rows.repartition(hot.partitions, *hot.keys))
+        ordinary = rows.where(~hot.is_hot()).repartition(hot.partitions, *hot.keys)
+        return cls(ordinary, rows.where(hot.is_hot()))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> KeyGroups:
         """Apply a step that never mixes the rows of different keys."""
         return KeyGroups(step(self.ordinary), None if self.hot is None else step(self.hot))
 
     def join(self, summary: KeyGroups, *keys: str) -> KeyGroups:
-        """Inner-join a summary, made by ``transform``, that has one or a few rows per key."""
+        """Inner-join a summary that is laid out alike and has one or a few rows per key."""
         ordinary = self.ordinary.join(summary.ordinary.hint("merge"), list(keys))
         if self.hot is None:
             return KeyGroups(ordinary)

@@ -62,7 +62,10 @@ class Lookup:
         return self.size <= int(limit)
 
     def derive(self, rows: DataFrame, *keys: str, null_safe: bool = False) -> Lookup:
-        """A table made from this one without more rows or longer texts needs no measuring."""
+        """A lookup of rows made from this table's, which is not measured again.
+
+        The rows must be no more numerous and their texts no longer; more columns are allowed for.
+        """
         widening = max(1.0, len(rows.columns) / len(self.rows.columns))
         return Lookup(rows, keys, math.ceil(self.size * widening), null_safe)
 

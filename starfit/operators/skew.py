@@ -17,6 +17,8 @@ from starfit.sources.scratch import partition_count
 PROBED_SHARE = 0.01
 # A key met less often than this in the probe has too few rows to hold up a task.
 MIN_PROBED_ROWS = 100
+# A partition with fewer rows costs more to schedule than to process.
+MIN_PARTITION_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -24,10 +26,12 @@ class HotKeys:
     """The keys that would fill more than half of a shuffle partition on their own.
 
     There are at most twice as many of them as partitions. They are known by their hashes, so
-    composite and null keys need no special care.
+    composite and null keys need no special care. ``partitions`` is how many the rows need: the
+    session's number, or fewer if the rows are too few to fill them.
     """
 
     keys: Sequence[str]
+    partitions: int
     tasks_by_hash: Mapping[int, int]
 
     @classmethod
@@ -35,19 +39,21 @@ class HotKeys:
         """Estimate which keys are hot, and over how many tasks each should be spread."""
         conf = rows.sparkSession.conf
         initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        slots = 2 * int(initial or conf.get("spark.sql.shuffle.partitions"))
+        most = int(initial or conf.get("spark.sql.shuffle.partitions"))
         counts = dict(
             rows.sample(PROBED_SHARE, seed=0)
             .select(F.xxhash64(*keys).alias("hash"))
             .rollup("hash")
             .count()
             .orderBy(F.desc("count"))
-            .take(slots + 1)
+            .take(2 * most + 1)
         )
-        slot_rows = max(counts.pop(None, 0) // slots, MIN_PROBED_ROWS)
-        hot = {key: n for key, n in counts.items() if n > slot_rows}
+        n_probed, cores = counts.pop(None, 0), rows.sparkSession.sparkContext.defaultParallelism
+        partitions = min(most, max(cores, int(n_probed / PROBED_SHARE / MIN_PARTITION_ROWS)))
+        limit = max(n_probed // (2 * partitions), MIN_PROBED_ROWS)
         # Powers of two keep the different task counts, and so the cases of ``tasks``, few.
-        return cls(keys, {key: 2 ** (4 * n // slot_rows).bit_length() for key, n in hot.items()})
+        tasks = {key: 2 ** (4 * n // limit).bit_length() for key, n in counts.items() if n > limit}
+        return cls(keys, partitions, tasks)
 
     def __bool__(self) -> bool:
         return bool(self.tasks_by_hash)
