@@ -82,20 +82,24 @@ def _estimate(gram: np.ndarray, earlier_values: np.ndarray, most_kept: int) -> _
     n_new = (len(gram) - n_earlier) // 2
     n_basis = n_earlier + n_new
     inside, products = gram[:n_basis, n_basis:], gram[n_basis:, n_basis:]
+    # The basis is orthonormal only up to noise, which would grow from pass to pass if ignored.
+    straighten = np.linalg.inv(np.linalg.cholesky(gram[:n_basis, :n_basis])).T
 
     projected = np.hstack([np.eye(n_basis, n_earlier) * earlier_values, inside])
-    values, vectors = np.linalg.eigh(projected, UPLO="U")
-    values, vectors = values[::-1][:most_kept], vectors[:, ::-1][:, :most_kept]
+    projected[n_earlier:] = inside.T
+    values, vectors = np.linalg.eigh(straighten.T @ projected @ straighten)
+    values, vectors = values[::-1][:most_kept], straighten @ vectors[:, ::-1][:, :most_kept]
 
     # What the products have outside the basis is both the error and the way to go on.
-    outside = products - inside.T @ inside
+    along_basis = straighten @ straighten.T @ inside
+    outside = products - inside.T @ along_basis
     new_parts = vectors[n_earlier:]
     directions = _orthonormalizer(outside, products.trace())
     return _Estimates(
         values=values,
         vectors=np.vstack([vectors, np.zeros((n_new, len(values)))]),
         errors=np.sqrt(np.diag(new_parts.T @ outside @ new_parts).clip(0)),
-        next_block=np.vstack([-inside @ directions, directions]),
+        next_block=np.vstack([-along_basis @ directions, directions]),
     )
 
 

@@ -1,5 +1,6 @@
 """Recommendations and learned models, against dense numpy versions or held-out accuracy."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from starfit.models.personal import recommend_by_taste
 from starfit.models.recommend import recommend_unseen
 from starfit.models.segments import segment_users
 from starfit.models.similarity import similar_movies
-from starfit.models.spectrum import principal_components
+from starfit.models.spectrum import TOLERANCE, principal_components
 from starfit.queries import taste
 from starfit.sources.tables import Tables
 from tests import brute_force, odd_tables
@@ -27,6 +28,13 @@ ROWS += [(1001, movie, 4.0, 0) for movie in range(200) if movie % 50]
 MOVIES = [(movie, None, None) for movie in range(190)]
 
 
+def without_structure() -> list[tuple]:
+    """One blockbuster and pure noise, whose nearly equal components take many passes to part."""
+    dice = random.Random(1)
+    movies = [dice.randrange(1, 600) if i % 3 else 0 for i in range(30_000)]
+    return [(dice.randrange(6000), movie, dice.uniform(0.5, 5), 0) for movie in movies]
+
+
 def dense(residuals: pd.DataFrame) -> pd.DataFrame:
     return residuals.pivot_table("residual", "user_id", "movie_id")
 
@@ -115,13 +123,18 @@ def test_similarities_added_up_from_many_shards_match_the_dense_product(ratings,
 
 
 @pytest.mark.parametrize(
-    "rows",
-    [ROWS, [(user, movie, 1.0 + user * movie % 4, 0) for user in (1, 2) for movie in range(12)]],
-    ids=["noisy", "rank two"],
+    ("rows", "tolerance"),
+    [
+        (ROWS, TOLERANCE),
+        ([(u, m, 1.0 + u * m % 4, 0) for u in (1, 2) for m in range(12)], TOLERANCE),
+        (ROWS + [(2000 + user, 999, 1.0 + user % 5, 0) for user in range(40_000)], TOLERANCE),
+        (without_structure(), 1e-7),
+    ],
+    ids=["noisy", "rank two", "blockbuster", "flat spectrum"],
 )
-def test_components_match_a_dense_decomposition(spark, rows):
+def test_components_match_a_dense_decomposition(spark, rows, tolerance):
     ratings, matrix = frame(spark, rows), dense(brute_force.residuals(rows)).fillna(0)
-    found = principal_components(fit(ratings, movie_and_user()), ratings, 3).toPandas()
+    found = principal_components(fit(ratings, movie_and_user()), ratings, 3, tolerance).toPandas()
     loadings = found.pivot(index="movie_id", columns="component", values="loading")
     expected = pytest.approx([*np.linalg.svd(matrix, compute_uv=False), 0][:3], rel=1e-3, abs=1e-6)
     assert found.groupby("component").singular_value.first().tolist() == expected
