@@ -11,7 +11,6 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 from starfit.llm.text import text_or_empty
 from starfit.operators.lookup import Lookup
@@ -34,9 +33,13 @@ def whole_row() -> Column:
 
 def batched(kernel: Kernel, dtype: str, values: Column | str) -> Column:
     """A column computed by a kernel that gets a task's values as a stream of Arrow arrays."""
-    function = F.arrow_udf(lambda batches: kernel(batches), dtype, ArrowUDFType.SCALAR_ITER)
+
+    @F.arrow_udf(dtype)
+    def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return kernel(batches)
+
     # Otherwise the optimizer would copy the call into every filter on its result.
-    return function.asNondeterministic()(values)
+    return in_batches.asNondeterministic()(values)
 
 
 def annotated(docs: DataFrame, kernel: Kernel, schema: str) -> DataFrame:

@@ -1,32 +1,58 @@
 """Ready-made corpus queries over a folder with ``documents``, ``labels`` and ``embeddings``.
 
-Each is a function of ``(spark, folder)`` that applies one operator to a whole table.
+Each is a function of ``(spark, folder)`` that applies one operator to a whole table. Those that
+learn leave a fold of the documents out of their training and mark it ``held_out``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starfit.llm.bpe import BytePairCodec
+from starfit.llm.embeddings import embedding_duplicates
 from starfit.llm.exact import exact_duplicates
+from starfit.llm.language import fit_languages, identify_languages
 from starfit.llm.lines import remove_repeated_lines
 from starfit.llm.mixing import plan_mix
+from starfit.llm.quality import fit_quality, score_quality
+from starfit.llm.shards import TokenShards
+from starfit.llm.simhash import simhash_duplicates
+from starfit.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from starfit.llm.training import in_fold
+from starfit.llm.vocabulary import load_tokenizer
+from starfit.sources.scratch import new_folder
 
-SCHEMAS = {
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
-}
+# The score from which a classifier predicts label 1.
+THRESHOLD = 0.3
 MIX = {"weights": (5, 2, 1), "total_share": 1.5, "max_copies": 2}
+SIMHASH = {"shingle_words": 3, "max_distance": 2}
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """One of the tables of a corpus folder."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language, how sure that is, and its spans by language."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(4, 2)
+    labelled = identify_languages(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the runs of three or more lines that occurred before."""
-    return remove_repeated_lines(read_table(spark, folder, "documents"))
+    return remove_repeated_lines(read_table(spark, folder, "documents")).drop("removed")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being of good quality."""
+    docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text"), in_fold(5, 0)
+    model = fit_quality(docs, read_table(spark, folder, "labels").where(~held_out))
+    return _predictions(score_quality(docs, model), held_out)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +61,60 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model behind ``toxicity_scores``."""
+    labels = read_table(spark, folder, "labels").where(~in_fold(4, 2))
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, and where its worst passage lies."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, toxicity_model(spark, folder))
+    return _predictions(scored, in_fold(4, 2), "worst_start", "worst_end")
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and group among the vectors of its label, at a cosine of 0.98."""
+    return embedding_duplicates(read_table(spark, folder, "embeddings"), threshold=0.98)
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of identical texts, and whether it is the one that stays."""
     return exact_duplicates(read_table(spark, folder, "documents")).drop("text_hash")
+
+
+def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and its group of near-duplicates."""
+    groups = simhash_duplicates(read_table(spark, folder, "documents"), **SIMHASH)
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id", "kept")
+
+
+def tokenized(docs: DataFrame) -> DataFrame:
+    """Each row's packed ``token_ids``, with their number and the digests of them and their text."""
+    codec = BytePairCodec.compile(load_tokenizer(TOKENIZER))
+    return docs.select("doc_id", codec.encode("text", packed=True).alias("token_ids")).select(
+        "doc_id",
+        F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, and the digests of its ids and of their decoded text."""
+    return tokenized(read_table(spark, folder, "documents")).drop("token_ids")
+
+
+def token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place and checksum, as read back from the corpus's freshly written shards."""
+    docs, output = read_table(spark, folder, "documents"), new_folder(spark, "token-shards")
+    stored = TokenShards.write(docs, output, load_tokenizer(TOKENIZER), END_ID).documents(packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def _predictions(scored: DataFrame, held_out: Column, *others: str) -> DataFrame:
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *others)
