@@ -30,19 +30,24 @@ def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[present].view(np.int64), np.searchsorted(present, offsets * (len(ORDERS) + 1))
 
 
-def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the texts, and of the toxic texts, that have each ``feature``."""
+def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts per ``feature``. A use is one distinct word of one text that has the feature.
+
+    So a stem counts again in each of its forms, but a text cannot make a word count by repeating it.
+    """
     for batch in batches:
         for part in slices(batch["text"], 2**20):
-            words = Words.of(batch["text"][part])
+            words, labels = Words.of(batch["text"][part]), batch["label"][part].to_numpy()
             hashes, offsets = word_features(words.distinct)
             features = pa.array(hashes).dictionary_encode()
             text, codes = _distinct_pairs(owners(words.offsets), words.codes)
             lengths = np.diff(offsets)[codes]
-            found = features.indices.to_numpy()[ranges(offsets[codes], lengths)]
-            text, found = _distinct_pairs(np.repeat(text, lengths), found)
-            toxic = np.bincount(found, batch["label"][part].to_numpy()[text]).astype(np.int64)
-            counts = {"n": np.bincount(found), "n_toxic": toxic}
+            text, found = text.repeat(lengths), features.indices.to_numpy()[ranges(offsets[codes], lengths)]
+            toxic = labels[text] == 1
+            _, once_per_text = _distinct_pairs(text[toxic], found[toxic])
+            counted = {"uses": found, "toxic_uses": found[toxic], "toxic_texts": once_per_text}
+            size = len(features.dictionary)
+            counts = {name: np.bincount(own, minlength=size) for name, own in counted.items()}
             yield pa.record_batch({"feature": features.dictionary, **counts})
 
 

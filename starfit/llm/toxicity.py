@@ -20,23 +20,23 @@ from pyspark.sql import functions as F
 from starfit.llm.documents import annotated
 from starfit.llm.kernels import gru
 from starfit.llm.kernels.arrays import group_sums, offsets_of, ranges
-from starfit.llm.kernels.toxicity import ToxicityModel, count_documents
+from starfit.llm.kernels.toxicity import ToxicityModel, count_uses
 from starfit.llm.kernels.words import Words
 from starfit.llm.training import labelled_texts
 from starfit.operators.ranking import top_per_group
-from starfit.sources.scratch import checkpointed
+from starfit.sources.scratch import checkpointed, written
 
 RESULT = "score DOUBLE, worst_start INT, worst_end INT"
 # A training window is cut at this many characters per word; scoring has no such limit.
 CHARACTERS_PER_WORD = 32
-# A feature tells on toxic texts if its likelihood-ratio statistic and its log-ratio reach these.
-MIN_SIGNIFICANCE = 16.0
-MIN_LOG_RATIO = 1.5
+# A feature of several toxic texts tells on them if its G statistic and its log-ratio reach these.
+MIN_SIGNIFICANCE = 20.0
+MIN_LOG_RATIO = 2.0
 # The share of embeddings that is left out of each training step.
 DROPOUT = 0.2
 WEIGHT_DECAY = 0.05
 # Many embeddings add up in one word, so each moves slowly; the bias has far to go.
-RATE_FACTORS = {"embedding": 0.2, "bias": 5.0}
+RATE_FACTORS = {"embedding": 0.05, "bias": 5.0}
 
 
 @dataclass(frozen=True)
@@ -50,12 +50,12 @@ class Settings:
 
     max_texts_per_label: int = 3000
     telling_features: int = 8192
-    common_features: int = 256
+    common_features: int = 64
     embedding: int = 8
     hidden: int = 8
     window: int = 128
     stride: int = 96
-    alternations: int = 3
+    alternations: int = 2
     steps: int = 80
     batch: int = 64
     learning_rate: float = 0.01
@@ -83,8 +83,7 @@ def fit_toxicity(
     sample = texts.join(F.broadcast(chosen), ["text_hash", "label"], "left_semi").distinct()
     cores = docs.sparkSession.sparkContext.defaultParallelism
     sample = checkpointed(sample.repartition(cores))
-    n_clean, n_toxic = (min(counts[label], settings.max_texts_per_label) for label in (0, 1))
-    model = _initial_model(*_vocabulary(sample, n_clean, n_toxic, settings), settings, random)
+    model = _initial_model(*_vocabulary(sample, settings), settings, random)
     for _ in range(settings.alternations):
         model = _trained(model, _worst_windows(sample, model), settings, random)
     return _with_odds(model, math.log(counts[1] / counts[0]))
@@ -107,17 +106,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return scored.where(F.col("score") < threshold).select("original.*")
 
 
-def _vocabulary(
-    sample: DataFrame, n_clean: int, n_toxic: int, settings: Settings
-) -> tuple[np.ndarray, np.ndarray]:
+def _vocabulary(sample: DataFrame, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """The features worth an embedding, and how strongly each one alone points to toxicity.
 
     Leaving the rare and indifferent ones out keeps the network from learning texts by heart.
     """
-    shares = sample.mapInArrow(count_documents, "feature BIGINT, n BIGINT, n_toxic BIGINT")
-    counts = shares.groupBy("feature").agg(*[F.sum(c).alias(c) for c in ("n", "n_toxic")])
-    n, toxic, clean = F.col("n"), F.col("n_toxic"), F.col("n") - F.col("n_toxic")
-    prior = n_toxic / (n_toxic + n_clean)
+    shares = sample.mapInArrow(count_uses, "feature LONG, uses LONG, toxic_uses LONG, toxic_texts LONG")
+    counts = written(shares.groupBy("feature").agg(*[F.sum(c).alias(c) for c in shares.columns[1:]]))
+    n, toxic, clean = F.col("uses"), F.col("toxic_uses"), F.col("uses") - F.col("toxic_uses")
+    prior = counts.agg((F.sum(toxic) + 1) / (F.sum(n) + 2)).first()[0] or 0.5
 
     def surprise(seen: Column, share: float) -> Column:
         return 2 * seen * F.log(F.greatest(seen, F.lit(1)) / (n * share))
@@ -125,7 +122,8 @@ def _vocabulary(
     significance = surprise(toxic, prior) + surprise(clean, 1 - prior)
     log_ratio = F.log((toxic / prior + 1) / (clean / (1 - prior) + 1))
     is_telling = (significance >= MIN_SIGNIFICANCE) & (log_ratio >= MIN_LOG_RATIO)
-    rated = counts.where("n > 1").select(
+    is_telling &= F.col("toxic_texts") > 1
+    rated = counts.where(n > 1).select(
         "feature",
         is_telling.alias("is_telling"),
         F.when(is_telling, log_ratio).otherwise(0.0).alias("evidence"),
