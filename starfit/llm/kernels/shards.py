@@ -10,7 +10,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from starfit.llm.kernels.arrays import from_bytes, offsets_of, slices, to_lists, token_column
-from starfit.llm.kernels.tokenizing import encode_texts, library_ids
+from starfit.llm.kernels.tokenizing import encode_texts, library_ids, library_word_ids
 from starfit.llm.kernels.wavelet import WaveletMatrix
 
 Batches = Iterator[pa.RecordBatch]
@@ -20,7 +20,8 @@ def build(
     batches: Batches, tokenizer: Tokenizer, marks: bytes | None, end_id: int, shard_tokens: int
 ) -> Batches:
     """One row per shard of a task's sorted documents. A shard ends with the one that fills it."""
-    encode = encode_texts(partial(library_ids, tokenizer), marks)
+    library = library_ids if marks is None else library_word_ids
+    encode = encode_texts(partial(library, tokenizer), marks)
     doc_ids, ends, tokens = pa.array([], pa.int64()), np.zeros(0, np.int64), np.zeros(0, np.int32)
     part = offset = 0
     for batch in batches:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -20,7 +21,9 @@ from starfit.llm.kernels.automaton import Arcs, Spellings, accepted_paths
 from starfit.llm.kernels.words import WordCache, Words
 
 Ids = tuple[np.ndarray, np.ndarray]
-WORDS_PER_CALL = 512
+WORDS_PER_CALL = 256
+# A word that texts hardly ever have, to stand between words that are encoded in one string.
+DIVIDER = " \x01 "
 DECODED_PER_CHUNK = 2**20
 
 
@@ -40,6 +43,8 @@ def encode_texts(
 
 def library_ids(tokenizer: Tokenizer, words: list[str]) -> Ids:
     """The ids that the tokenizers library gives each string, and their offsets."""
+    # A task has one core, and the library's own threads would only compete for it.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     ids, lengths = [], []
     for some in batched(words, WORDS_PER_CALL):
         encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
@@ -48,6 +53,21 @@ def library_ids(tokenizer: Tokenizer, words: list[str]) -> Ids:
     return np.array(ids, np.int32), offsets_of(lengths)
 
 
+def library_word_ids(tokenizer: Tokenizer, words: list[str]) -> Ids:
+    """``library_ids`` for single words, without the library's cost per string.
+
+    If the tokenizer drops white space, many words share a string and the ids are cut at dividers.
+    """
+    divider, offsets = library_ids(tokenizer, [" ", DIVIDER])
+    if offsets.tolist() == [0, 0, 1]:
+        strings = [DIVIDER.join([*some, ""]) for some in batched(words, WORDS_PER_CALL)]
+        ids, _ = library_ids(tokenizer, strings)
+        ends = np.flatnonzero(ids == divider)
+        if len(ends) == len(words):
+            return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+    return library_ids(tokenizer, words)
+
+
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer's rules for splitting text, and the automaton that its merges compile to.

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from starfit.llm.kernels.tokenizing import DIVIDER, library_ids, library_word_ids
 from starfit.llm.kernels.wavelet import WaveletMatrix
 from starfit.llm.shards import TokenShards
 from starfit.llm.vocabulary import load_tokenizer
@@ -29,6 +30,14 @@ def test_the_matrix_answers_like_the_plain_sequence(length, largest):
         assert matrix.count(token) == (tokens == token).sum()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("last_word", [" end", DIVIDER.rstrip()])
+def test_words_that_share_a_string_keep_their_own_ids(name, last_word):
+    words = ["First", ",", " ", "\n\nit's", " \u0301", "<|endoftext|>"] * 80 + [last_word]
+    own = load_tokenizer(name)
+    np.testing.assert_equal(library_word_ids(own, words), library_ids(own, words))
+
+
 def test_saved_shards_give_back_count_and_locate_tokens(spark, tokenizer, tmp_path):
     rng, folder = random.Random(0), tmp_path / "shards"
     rows = [(n, prose(rng, rng.randint(0, 300))) for n in rng.sample(range(-500, 500), 200)]
