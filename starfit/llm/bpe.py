@@ -19,10 +19,11 @@ from tokenizers import Tokenizer
 
 from starfit.llm.documents import batched
 from starfit.llm.kernels.automaton import Arcs, Merge, Spellings
-from starfit.llm.kernels.tokenizing import Decoder, Encoder
+from starfit.llm.kernels.tokenizing import Decoder, Encoder, round_trip
 from starfit.llm.vocabulary import word_marks
 
 UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+ID_TYPES = {False: "ARRAY<INT>", True: "BINARY"}
 # Byte-level vocabularies write printable bytes as themselves, and the others, in order, from U+0100.
 PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 BYTE_OF = {byte: byte for byte in PRINTABLE}
@@ -31,8 +32,10 @@ BYTE_OF |= dict(enumerate(sorted(set(range(256)).difference(PRINTABLE)), 0x100))
 
 @dataclass(frozen=True)
 class BytePairCodec:
-    """Column functions that agree with the tokenizers library. Neither shuffles or reads other
-    columns, so repeated rows get equal results, and no rows give no rows.
+    """Column functions that agree with the tokenizers library.
+
+    They never shuffle or read other columns, so repeated rows get equal results, names cannot clash,
+    and no rows give no rows.
     """
 
     encoder: Encoder
@@ -70,13 +73,19 @@ class BytePairCodec:
 
         They are an array, or with ``packed`` a binary of little-endian unsigned 32-bit integers.
         """
-        kernel, dtype = partial(self.encoder.encode, packed=packed), "BINARY" if packed else "ARRAY<INT>"
-        return batched(kernel, dtype, F.coalesce(text, F.lit("")))
+        kernel = partial(self.encoder.encode, packed=packed)
+        return batched(kernel, ID_TYPES[packed], F.coalesce(text, F.lit("")))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of ids in either form, with null as empty and special tokens kept."""
         return batched(self.decoder.decode, "STRING", ids)
 
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """A struct of a text's ``ids`` and their ``decoded`` text, from one worker instead of two."""
+        kernel = partial(round_trip, encoder=self.encoder, decoder=self.decoder, packed=packed)
+        fields = f"ids {ID_TYPES[packed]}, decoded STRING"
+        return batched(kernel, fields, F.coalesce(text, F.lit("")))
+
 
 def _check_supported(config: dict[str, Any]) -> None:
     model = config["model"]

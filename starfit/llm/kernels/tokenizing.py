@@ -16,7 +16,7 @@ from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
 from starfit.llm.kernels.arrays import chunks, code_points, flatten, offsets_of, ranges, raw_bytes
-from starfit.llm.kernels.arrays import runs, to_lists, token_column
+from starfit.llm.kernels.arrays import runs, to_lists, to_struct, token_column
 from starfit.llm.kernels.automaton import Arcs, Spellings, accepted_paths
 from starfit.llm.kernels.words import WordCache, Words
 
@@ -24,7 +24,7 @@ Ids = tuple[np.ndarray, np.ndarray]
 WORDS_PER_CALL = 256
 # A word that texts hardly ever have, to stand between words that are encoded in one string.
 DIVIDER = " \x01 "
-DECODED_PER_CHUNK = 2**20
+DECODED_PER_CHUNK = 2**18
 
 
 def encode_texts(
@@ -87,7 +87,7 @@ class Encoder:
     def encode(self, batches: Iterator[pa.Array], packed: bool) -> Iterator[pa.Array]:
         """The ids of each text."""
         encode = encode_texts(self.encode_words, self.marks)
-        for texts in chunks(batches):
+        for texts in chunks(batches, 2**21):
             yield token_column(*encode(texts), packed)
 
     def encode_words(self, words: list[str]) -> Ids:
@@ -146,3 +146,11 @@ class Decoder:
             return texts.cast(pa.string())
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in texts.to_pylist()])
+
+
+def round_trip(
+    batches: Iterator[pa.Array], encoder: Encoder, decoder: Decoder, packed: bool
+) -> Iterator[pa.Array]:
+    """Each text's ``ids``, and the text that they are ``decoded`` to."""
+    for ids in encoder.encode(batches, packed):
+        yield to_struct(ids=ids, decoded=pa.concat_arrays(list(decoder.decode([ids]))))

@@ -94,12 +94,12 @@ def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def tokenized(docs: DataFrame) -> DataFrame:
     """Each row's packed ``token_ids``, with their number and the digests of them and their text."""
     codec = BytePairCodec.compile(load_tokenizer(TOKENIZER))
-    return docs.select("doc_id", codec.encode("text", packed=True).alias("token_ids")).select(
+    return docs.select("doc_id", codec.round_trip("text", packed=True).alias("trip")).select(
         "doc_id",
-        F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
-        "token_ids",
+        F.expr("octet_length(trip.ids) div 4").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        F.col("trip.ids").alias("token_ids"),
     )
 
 
