@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -37,13 +37,15 @@ class Lookup:
 
     Up to ``spark.starfit.broadcastBytes`` it is broadcast, and the rows that look it up do not
     move. Beyond that both sides are shuffled, and each hot key is spread over several tasks.
-    With ``null_safe``, a null key matches a null key.
+    With ``null_safe``, a null key matches a null key. Unless the ``hot`` keys are known, each such
+    join first probes its rows for them.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     size: int
     null_safe: bool = False
+    hot: HotKeys | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, null_safe: bool = False) -> Lookup:
@@ -72,13 +74,23 @@ class Lookup:
     def select(self, *values: Column | str) -> Lookup:
         """The same keys with other value columns, on the terms of ``derive``."""
         rows = self.rows.select(*self.keys, *values)
-        return self.derive(rows, *self.keys, null_safe=self.null_safe)
+        return replace(self.derive(rows, *self.keys, null_safe=self.null_safe), hot=self.hot)
+
+    def skewed_like(self, count: str) -> Lookup:
+        """The table for rows whose keys are about as frequent as one of its columns says."""
+        if self.is_small:
+            return self
+        return replace(self, hot=HotKeys.of_counts(self.rows, self.keys, F.col(count)))
+
+    def without_skew(self) -> Lookup:
+        """The table for rows among which no key is frequent."""
+        return replace(self, hot=HotKeys(self.keys, partitions=1, tasks_by_hash={}))
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join facts to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
         if self.is_small:
             return self._join(facts, F.broadcast(self.rows), self.keys, how)
-        hot = HotKeys.of(facts, self.keys)
+        hot = HotKeys.of(facts, self.keys) if self.hot is None else self.hot
         if not hot:
             return self._join(facts, self.rows.hint("merge"), self.keys, how)
         facts = facts.withColumn("_salt", hot.salt(facts))

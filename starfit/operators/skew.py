@@ -15,8 +15,8 @@ from starfit.sources.scratch import partition_count
 # Key frequencies are estimated from this share of the rows. The estimate only steers the layout:
 # every row takes part in the result, whichever keys are taken for hot.
 PROBED_SHARE = 0.01
-# A key met less often than this in the probe has too few rows to hold up a task.
-MIN_PROBED_ROWS = 100
+# A key with fewer rows cannot hold up a task.
+MIN_HOT_ROWS = 10_000
 # A partition with fewer rows costs more to schedule than to process.
 MIN_PARTITION_ROWS = 250_000
 
@@ -37,20 +37,25 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Estimate which keys are hot, and over how many tasks each should be spread."""
+        probe = rows.sample(PROBED_SHARE, seed=0)
+        return cls.of_counts(probe, keys, F.lit(round(1 / PROBED_SHARE)))
+
+    @classmethod
+    def of_counts(cls, rows: DataFrame, keys: Sequence[str], n: Column) -> HotKeys:
+        """Like ``of``, from a table in which each row stands for ``n`` rows."""
         conf = rows.sparkSession.conf
         initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         most = int(initial or conf.get("spark.sql.shuffle.partitions"))
         counts = dict(
-            rows.sample(PROBED_SHARE, seed=0)
-            .select(F.xxhash64(*keys).alias("hash"))
+            rows.select(F.xxhash64(*keys).alias("hash"), n.alias("n"))
             .rollup("hash")
-            .count()
-            .orderBy(F.desc("count"))
+            .agg(F.sum("n").alias("n"))
+            .orderBy(F.desc("n"))
             .take(2 * most + 1)
         )
-        n_probed, cores = counts.pop(None, 0), rows.sparkSession.sparkContext.defaultParallelism
-        partitions = min(most, max(cores, int(n_probed / PROBED_SHARE / MIN_PARTITION_ROWS)))
-        limit = max(n_probed // (2 * partitions), MIN_PROBED_ROWS)
+        n_rows, cores = counts.pop(None, 0), rows.sparkSession.sparkContext.defaultParallelism
+        partitions = min(most, max(cores, n_rows // MIN_PARTITION_ROWS))
+        limit = max(n_rows // (2 * partitions), MIN_HOT_ROWS)
         # Powers of two keep the different task counts, and so the cases of ``tasks``, few.
         tasks = {key: 2 ** (4 * n // limit).bit_length() for key, n in counts.items() if n > limit}
         return cls(keys, partitions, tasks)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from starfit import schemas
 from starfit.sources.versions import VersionedFolder
 
+TRAFFIC = ("inputRecords", "outputRecords", "shuffleWriteRecords", "shuffleWriteBytes")
+
 
 def data_folder(name: str) -> str:
     """A folder of sample tables, such as ``sf0.01``."""
@@ -51,6 +54,22 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """The rows that all stages within a block read, wrote and shuffled; filled when it ends."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    infos = filter(None, map(spark.sparkContext.statusTracker().getJobInfo, jobs))
+    for number in {number for info in infos for number in info.stageIds}:
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            for name in TRAFFIC:
+                totals[name] += getattr(stage, name)()
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
