@@ -1,0 +1,115 @@
+"""Listing and reading files inside tasks, for the files that Spark's own readers cannot serve.
+
+A file is named by ``store``, the URI of the folder that was asked for, and its ``path`` in there.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import io
+import posixpath
+from collections.abc import Iterable, Iterator
+from itertools import batched
+from typing import IO
+
+import pyarrow as pa
+from pyarrow import fs
+
+Batches = Iterator[pa.RecordBatch]
+BLOCK_BYTES = 2**18
+BLOCKS_PER_BATCH = 128
+ENTRIES_PER_BATCH = 10_000
+
+
+class StoreError(Exception):
+    """The store failed to deliver bytes. Unlike damaged content, this must fail the task."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A seekable view of a file that fetches only the ranges that are read."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self.file, self.position = file, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self.position, self.file.size())[whence]
+        if position < 0:
+            raise OSError("cannot seek before the start of a file")
+        self.position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self.file.size() - self.position)
+        try:
+            data = self.file.read_at(wanted, self.position) if wanted > 0 else b""
+        except OSError as error:
+            raise StoreError(str(error)) from error
+        buffer[: len(data)] = data
+        self.position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self.file.close()
+        super().close()
+
+
+def opened(batch: pa.RecordBatch) -> Iterator[IO[bytes]]:
+    """The file of each row in turn, closed again when the next is asked for."""
+    stores = {uri: fs.FileSystem.from_uri(uri) for uri in batch["store"].unique().to_pylist()}
+    for uri, path in zip(batch["store"].to_pylist(), batch["path"].to_pylist()):
+        store, root = stores[uri]
+        file = _StoredFile(store.open_input_file(posixpath.join(root, path)))
+        with io.BufferedReader(file, BLOCK_BYTES) as stream:
+            yield stream
+
+
+def as_batches(rows: Iterable[tuple], size: int, **types: pa.DataType) -> Batches:
+    """Rows as batches of at most ``size``."""
+    for some in batched(rows, size):
+        yield pa.record_batch(list(zip(*some)), schema=pa.schema(types))
+
+
+def line_blocks(stream: IO[bytes]) -> Iterator[tuple[int, str]]:
+    """A text as runs of whole lines joined by LF, each with the number of its first line."""
+    first_line = 1
+    while block := stream.read(BLOCK_BYTES) + stream.readline():
+        block = block.replace(b"\r\n", b"\n").removesuffix(b"\n")
+        yield first_line, block.decode(errors="replace")
+        first_line += block.count(b"\n") + 1
+
+
+def list_folders(batches: Batches, uri: str) -> Batches:
+    """The ``path`` and ``is_folder`` of each entry of some folders."""
+    store, root = fs.FileSystem.from_uri(uri)
+    entries = (
+        (posixpath.join(folder, entry.base_name), entry.type == fs.FileType.Directory)
+        for batch in batches
+        for folder in batch["path"].to_pylist()
+        for entry in store.get_file_info(fs.FileSelector(posixpath.join(root, folder)))
+    )
+    return as_batches(entries, ENTRIES_PER_BATCH, path=pa.string(), is_folder=pa.bool_())
+
+
+def read_blocks(batches: Batches) -> Batches:
+    """The ``line_blocks`` of text files."""
+    blocks = (
+        (path, *block)
+        for batch in batches
+        for stream, path in zip(opened(batch), batch["path"].to_pylist())
+        for block in line_blocks(stream)
+    )
+    types = {"path": pa.string(), "first_line": pa.int64(), "text": pa.string()}
+    return as_batches(blocks, BLOCKS_PER_BATCH, **types)
+
+
+def add_digests(batches: Batches) -> Batches:
+    """The rows with the SHA-256 ``digest`` of each file."""
+    for batch in batches:
+        digests = [hashlib.file_digest(stream, "sha256").hexdigest() for stream in opened(batch)]
+        yield batch.append_column("digest", pa.array(digests, pa.string()))

@@ -15,10 +15,13 @@ from starfit.sources.lines import parse_movie_lines, parse_rating_lines
 from starfit.sources.saved import KeyedTable
 from starfit.sources.scratch import written
 
+# What makes one rating of a pair more current than another: the time, then the stars.
+RECENCY = ("rated_at", "rating")
+
 
 def recency() -> Column:
-    """What makes one rating of a pair more current than another: the time, then the stars."""
-    return F.struct("rated_at", "rating")
+    """The ``RECENCY`` of a rating as one comparable value."""
+    return F.struct(*RECENCY)
 
 
 def current_ratings(ratings: DataFrame, *aggregates: Column) -> DataFrame:
@@ -87,7 +90,7 @@ def _merge(table: KeyedTable, delivered: DataFrame, values: Column, replaces: Co
 
     The table is first cut down to the delivered keys, so a small delivery does not shuffle it.
     """
-    delivery = Lookup.of(delivered, *table.keys)
+    delivery = Lookup.of(delivered, *table.keys).without_skew()
     stored = delivery.attach(table.read(), "left_semi").select(*table.keys, values.alias("stored"))
     outcome = F.when(F.col("stored").isNull(), "inserted").when(replaces, "updated")
     changes = written(
@@ -96,4 +99,5 @@ def _merge(table: KeyedTable, delivered: DataFrame, values: Column, replaces: Co
         .where(F.col("outcome").isNotNull())
     )
     table.upsert(changes.drop("outcome"))
+    table.keep_cheap_to_read()
     return changes

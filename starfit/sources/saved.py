@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starfit.operators.lookup import Lookup
+from starfit.operators.reshape import stack
 from starfit.sources.versions import Version, VersionedFolder
 
 ROWS = "rows"
@@ -38,10 +41,8 @@ class SavedTable:
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not change the returned rows."""
-        *additions, base = self._current_versions()
-        if not additions:
-            return base.read(ROWS)
-        return self._combine(base.read(ROWS), additions[0].read(ROWS, *additions[1:]))
+        base, additions = self._parts()
+        return base if additions is None else self._combine(base, additions)
 
     def compact(self, min_growth: float = 0.0) -> None:
         """Fold the additions into a new full save, if they exceed ``min_growth`` times the last.
@@ -57,9 +58,17 @@ class SavedTable:
         oldest = self._current_versions()[-1].number
         return [version.path for version in self.folder.versions() if version.number < oldest]
 
+    def _rule(self) -> dict[str, Any] | None:
+        """What a reader must know, beside the path, to combine the versions."""
+        return None
+
     def _combine(self, base: DataFrame, additions: DataFrame) -> DataFrame:
         return base.unionByName(additions)
 
+    def _parts(self) -> tuple[DataFrame, DataFrame | None]:
+        *additions, base = self._current_versions()
+        return base.read(ROWS), additions[0].read(ROWS, *additions[1:]) if additions else None
+
     def _current_versions(self) -> list[Version]:
         versions = []
         for version in self.folder.versions():
@@ -75,18 +84,27 @@ class SavedTable:
         last_batch = latest.notes["last_batch"] if latest else -1
         if batch_id is None or batch_id > last_batch:
             notes = {"is_full": is_full, "last_batch": last_batch if batch_id is None else batch_id}
-            self.folder.publish({ROWS: rows}, notes, partition_by)
+            self.folder.publish({ROWS: rows}, {**notes, "rule": self._rule()}, partition_by)
 
 
 class KeyedTable(SavedTable):
     """A table with one row per non-null key, in which a later row replaces an earlier one.
 
-    An upsert writes only the changed rows; they are laid over the rest when the table is read.
+    With ``order``, the row that is greatest in those columns stays instead, and columns in ``sums``
+    add up. An upsert writes only its own rows, which are laid over the rest when the table is read.
+    The rest is not shuffled for that as long as the upserted keys can be broadcast.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        sums: Sequence[str] = (),
+    ) -> None:
         super().__init__(spark, path)
-        self.keys = list(keys)
+        self.keys, self.order, self.sums = list(keys), list(order), list(sums)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or update rows, of which there is one per key."""
@@ -95,8 +113,36 @@ class KeyedTable(SavedTable):
         else:
             self.replace(rows, batch_id)
 
+    def keep_cheap_to_read(self) -> None:
+        """Compact the table once the upserted keys are too many to broadcast."""
+        _, additions = self._parts()
+        if additions is not None and not self._touched(additions).is_small:
+            self.compact()
+
+    def _rule(self) -> dict[str, Any]:
+        return {"keys": self.keys, "order": self.order, "sums": self.sums}
+
+    def _touched(self, additions: DataFrame) -> Lookup:
+        return Lookup.of_stored(additions.select(*self.keys), *self.keys).without_skew()
+
     def _combine(self, base: DataFrame, additions: DataFrame) -> DataFrame:
-        values = F.struct(*base.drop(*self.keys).columns)
-        newest = additions.groupBy(*self.keys).agg(F.max_by(values, "_after").alias("newest"))
-        untouched = base.join(additions, self.keys, "left_anti")
-        return untouched.unionByName(newest.select(*self.keys, "newest.*")).select(*base.columns)
+        touched = self._touched(additions)
+        if self.order or self.sums:
+            additions = stack([additions, touched.attach(base, "left_semi")])
+        values = F.struct(*base.drop(*self.keys, *self.sums).columns)
+        winner = F.max_by(values, F.struct(*self.order, "_after")).alias("winner")
+        merged = additions.groupBy(*self.keys).agg(winner, *[F.sum(c).alias(c) for c in self.sums])
+        merged = merged.select(*self.keys, *self.sums, "winner.*")
+        return touched.attach(base, "left_anti").unionByName(merged)
+
+
+def open_table(spark: SparkSession, path: str) -> SavedTable:
+    """The table that any job saved in a folder, to be read by that job's rule."""
+    latest = VersionedFolder(spark, path).latest()
+    if ROWS not in latest.schemas:
+        raise ValueError(f"{path} holds {', '.join(latest.schemas)}, not one table")
+    if rule := latest.notes.get("rule"):
+        return KeyedTable(spark, path, **rule)
+    if "_after" in latest.schema(ROWS).names:
+        raise ValueError(f"the upserts in {path} do not name their keys; open it as a KeyedTable")
+    return SavedTable(spark, path)

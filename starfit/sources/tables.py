@@ -6,8 +6,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starfit import schemas
+from starfit.sources.files import hadoop_path
+from starfit.sources.saved import open_table
+from starfit.sources.versions import VersionedFolder
+
+
+def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A Parquet file, a folder of them, or a table that a job saved; with a schema, those columns.
+
+    A folder whose rows cannot be reached, such as an unfinished save, raises an error.
+    """
+    system, place = hadoop_path(spark, path)
+    is_folder = system.isDirectory(place)
+    if is_folder and VersionedFolder(spark, path).is_used():
+        rows = open_table(spark, path).read()
+        return rows.select(*StructType.fromDDL(schema).names) if schema else rows
+    rows = spark.read.load(path, "parquet", schema)
+    if is_folder and not rows._jdf.inputFiles():
+        if system.getContentSummary(place).getDirectoryCount() > 1:
+            raise ValueError(f"{path} has no Parquet files of its own; name one of its subfolders")
+    return rows
 
 
 def complete(ratings: DataFrame) -> DataFrame:
@@ -20,18 +41,21 @@ def complete(ratings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table as ``<name>.parquet``, either a file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet`` or, if a job saved it, as ``<name>``."""
 
     spark: SparkSession
     folder: str
 
     def path(self, name: str) -> str:
-        """Where a table lies."""
-        return f"{self.folder}/{name}.parquet"
+        """Where a table lies. A saved one comes first, since jobs start it from the plain one."""
+        saved = f"{self.folder}/{name}"
+        system, place = hadoop_path(self.spark, saved)
+        is_saved = system.exists(place) and VersionedFolder(self.spark, saved).exists()
+        return saved if is_saved else f"{saved}.parquet"
 
     def read(self, name: str) -> DataFrame:
         """A table as stored, under its declared schema."""
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        return read_table(self.spark, self.path(name), schemas.TABLES[name])
 
     @property
     def ratings(self) -> DataFrame:

@@ -49,6 +49,7 @@ class VersionedFolder:
         self.path = path.rstrip("/")
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._known = range(0)
 
     def publish(
         self,
@@ -57,7 +58,7 @@ class VersionedFolder:
         partition_by: str | None = None,
     ) -> Version:
         """Save tables so that they become visible together or not at all."""
-        number = next(self._numbers(), 0) + 1
+        number = self._numbers().stop
         path = self._version_path(number)
         for name, rows in tables.items():
             rows.write.parquet(f"{path}/{name}", partitionBy=partition_by)
@@ -69,7 +70,7 @@ class VersionedFolder:
 
     def versions(self) -> Iterator[Version]:
         """The complete saves, newest first."""
-        for number in self._numbers():
+        for number in reversed(self._numbers()):
             path = self._version_path(number)
             if (manifest := self._read_text(f"{path}/{MANIFEST}")) is not None:
                 yield Version(self.spark, path, number, **json.loads(manifest))
@@ -78,6 +79,10 @@ class VersionedFolder:
         """Whether any save has been completed."""
         return next(self.versions(), None) is not None
 
+    def is_used(self) -> bool:
+        """Whether any save has been begun."""
+        return bool(self._numbers())
+
     def latest(self) -> Version:
         """The newest complete save."""
         for version in self.versions():
@@ -87,11 +92,23 @@ class VersionedFolder:
     def _version_path(self, number: int) -> str:
         return f"{self.path}/v{number:0{DIGITS}d}"
 
-    def _numbers(self) -> Iterator[int]:
-        """The numbers of all subfolders, complete or not, from the highest down."""
-        in_order = self._files.globStatus(self._to_path(f"{self.path}/v{'[0-9]' * DIGITS}"))
-        for status in reversed(in_order):
-            yield int(status.getPath().getName()[1:])
+    def _numbers(self) -> range:
+        """The numbers that subfolders may have, complete or not.
+
+        The folder is listed once. Numbers are given out in turn, so probing finds newer ones.
+        """
+        if not (self._known and self._has(self._known[-1])):
+            found = self._files.globStatus(self._to_path(f"{self.path}/v{'[0-9]' * DIGITS}"))
+            if not found:
+                return range(1, 1)
+            first, last = (int(found[n].getPath().getName()[1:]) for n in (0, len(found) - 1))
+            self._known = range(first, last + 1)
+        while self._has(self._known.stop):
+            self._known = range(self._known.start, self._known.stop + 1)
+        return self._known
+
+    def _has(self, number: int) -> bool:
+        return self._files.exists(self._to_path(self._version_path(number)))
 
     def _read_text(self, path: str) -> str | None:
         file = self._to_path(path)

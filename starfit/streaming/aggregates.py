@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,21 +12,13 @@ from starfit.models.additive import AdditiveModel
 from starfit.models.effects import DEFAULT_PENALTY, movie_and_user
 from starfit.operators.enrich import rated_movies, rating_totals, with_calendar
 from starfit.operators.genres import explode_genres
-from starfit.operators.reshape import stack
-from starfit.plans.merge import current_ratings
+from starfit.plans.merge import RECENCY, current_ratings
 from starfit.schemas import PAIR
 from starfit.sources.saved import KeyedTable
 from starfit.sources.tables import complete
 from starfit.streaming.job import AggregateJob, StreamJob, TotalsJob
 
 
-class _CurrentRatings(KeyedTable):
-    """An upsert adds to a pair's count, and replaces its rating only with a more recent one."""
-
-    def _combine(self, base: DataFrame, additions: DataFrame) -> DataFrame:
-        return current_ratings(stack([base, additions]), F.sum("n").alias("n"))
-
-
 class LatestRatings(StreamJob):
     """Each user's current rating of each movie, and how often they rated it.
 
@@ -32,9 +26,9 @@ class LatestRatings(StreamJob):
     remembers them. A batch costs the same however large the table has grown.
     """
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
-        return _CurrentRatings(self.spark, self.table_folder, PAIR)
+        return KeyedTable(self.spark, self.table_folder, PAIR, order=RECENCY, sums=["n"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(current_ratings(complete(batch), F.count("*").alias("n")), batch_id)

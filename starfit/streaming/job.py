@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ class StreamJob(ABC):
         self.table_folder = f"{folder}/table"
         self.checkpoint_folder = f"{folder}/checkpoint"
 
-    @property
+    @cached_property
     def table(self) -> SavedTable:
         """Where the results are kept."""
         return SavedTable(self.spark, self.table_folder)
@@ -78,7 +79,7 @@ class AggregateJob(StreamJob):
     output_mode = "update"
     keys: tuple[str, ...]
 
-    @property
+    @cached_property
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, self.table_folder, self.keys)
 

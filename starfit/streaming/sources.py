@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starfit import schemas
+from starfit.sources.files import hidden_files
 from starfit.sources.lines import text_columns
 from starfit.sources.scratch import new_folder
 from starfit.sources.tables import Tables
+from starfit.sources.versions import VersionedFolder
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
@@ -19,26 +23,34 @@ REPLAY_FILES_PER_BATCH = 3
 def parquet_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, under the declared schema of a table."""
-    reader = spark.readStream.schema(schemas.TABLES[table])
+    """The Parquet files that arrive in or below a folder, under the declared schema of a table."""
+    reader = spark.readStream.schema(schemas.TABLES[table]).option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def text_stream(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """``file_name`` and ``raw_line`` of the text files that arrive in a folder."""
+    """``file_name`` and ``raw_line`` of the text files that arrive in or below a folder."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder, lineSep="\n").select(*text_columns())
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(*text_columns())
+
+
+def warn_of_waiting_files(spark: SparkSession, folder: str) -> None:
+    """Report the files that a stream takes for unfinished uploads, and reads only once renamed."""
+    n, example = hidden_files(spark, folder).agg(F.count("*"), F.min("path")).first()
+    if n:
+        reason = "a name in their path starts with an underscore or a point"
+        warnings.warn(f"{n} files in {folder} are not read, like {example}: {reason}", stacklevel=2)
 
 
 def replay(tables: Tables, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about this many batches, to backfill a streaming job.
 
-    A table of enough files is streamed where it lies; one of too few is first cut into more.
+    A table of enough files is streamed where it lies; any other is first cut into files.
     """
     spark, rows, folder = tables.spark, tables.read(name), tables.path(name)
-    if len(rows.inputFiles()) < max(batches, 2):
+    if VersionedFolder(spark, folder).is_used() or len(rows.inputFiles()) < max(batches, 2):
         folder = new_folder(spark, "replay")
         rows_per_file = math.ceil(rows.count() / (batches * REPLAY_FILES_PER_BATCH))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
