@@ -31,7 +31,7 @@ class AdditiveModel:
     def from_totals(cls, totals: DataFrame, effect: Effect) -> AdditiveModel:
         """The mean and a first effect, from the ``rating_totals`` of that effect's groups."""
         mean, centred = centre(totals)
-        rows = _effect_table(centred.rows, effect)
+        rows = effect_table(centred.rows, effect)
         return cls(mean, {effect: centred.derive(rows, effect.key, null_safe=effect.is_coarse)})
 
     def lookup(self, name: str) -> Lookup:
@@ -47,7 +47,8 @@ class AdditiveModel:
 
         With ``known_only``, rows whose user or movie was not fitted are left out.
         """
-        for effect, table in self.tables.items():
+        # Broadcast tables come first, so that their keys need not be carried through a shuffle.
+        for effect, table in sorted(self.tables.items(), key=lambda item: not item[1].is_small):
             how = "inner" if known_only and not effect.is_coarse else "left"
             values = F.col("effect").alias(effect.column), F.col("n").alias(f"{effect.name}_n")
             rows = table.select(*values).attach(_with_keys(rows, [effect.key]), how)
@@ -74,18 +75,44 @@ class AdditiveModel:
 
     def residual_totals(self, ratings: DataFrame, *keys: str) -> DataFrame:
         """Per group, the number of ratings ``n`` and the ``total`` of their residuals."""
-        groups = self.with_residual(_with_keys(ratings, keys)).groupBy(*keys)
-        return groups.agg(F.count("*").alias("n"), F.sum("residual").alias("total"))
+        return rating_totals(self.with_residual(_with_keys(ratings, keys)), *keys, of="residual")
 
     def next_effect(self, ratings: DataFrame, effect: Effect) -> DataFrame:
         """The ``table`` that one more effect would have, without storing it."""
         totals = self.residual_totals(ratings, effect.key)
-        return _effect_table(totals, effect).drop("mean_residual")
+        return effect_table(totals, effect).drop("mean_residual")
 
     def plus(self, effect: Effect, table: Lookup) -> AdditiveModel:
         """The model with one more effect."""
         return replace(self, tables={**self.tables, effect: table})
 
+    def plus_coarse(self, effects: Sequence[Effect], totals: Lookup) -> AdditiveModel:
+        """The model with more effects, from its residuals' totals per combination of their keys."""
+        model, cells = self, totals.rows
+        unexplained = F.col("total") - F.col("n") * F.col("effect")
+        for effect in effects:
+            rows = effect_table(sum_totals(cells, effect.key), effect)
+            table = totals.derive(rows, effect.key, null_safe=True)
+            model, cells = model.plus(effect, table), table.select("effect").attach(cells)
+            cells = cells.withColumn("total", unexplained).drop("effect")
+        return model
+
+    def for_rows_like_fitted(self) -> AdditiveModel:
+        """The model for its own ratings or their holdouts, whose hot keys its counts reveal."""
+        return replace(self, tables={e: t.skewed_like("n") for e, t in self.tables.items()})
+
+    def restricted_to(self, rows: DataFrame) -> AdditiveModel:
+        """The model with just the groups of some rows, so that few rows move no large table."""
+
+        def needed(table: Lookup) -> Lookup:
+            keys, null_safe = table.keys, table.null_safe
+            wanted = Lookup.of(rows.select(*keys).distinct(), *keys, null_safe=null_safe)
+            found = wanted.without_skew().attach(table.rows, "left_semi")
+            return Lookup.of(found, *keys, null_safe=null_safe)
+
+        tables = {e: table if table.is_small else needed(table) for e, table in self.tables.items()}
+        return replace(self, tables=tables)
+
     def without_coarse_effects(self) -> AdditiveModel:
         """The model with only its movie and user effects, which need neither time nor catalogue."""
         return replace(self, tables={e: t for e, t in self.tables.items() if not e.is_coarse})
@@ -100,7 +127,8 @@ def _with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_calendar(rows, *missing) if missing else rows
 
 
-def _effect_table(totals: DataFrame, effect: Effect) -> DataFrame:
+def effect_table(totals: DataFrame, effect: Effect) -> DataFrame:
+    """An effect's stored form, from its groups' ``n`` and ``total`` of residuals."""
     total, n = F.col("total"), F.col("n")
     value = effect.estimate(total, n)
     return totals.select(effect.key, n, (total / n).alias("mean_residual"), value.alias("effect"))
@@ -125,33 +153,33 @@ def fit(
     An effect takes one scan, except that coarse effects at the end share one. Pass ``categories``
     if the ratings lack ``genres``; only the scans that need them look them up.
     """
+    first, *others = effects
+    rows = categories.attach(ratings) if categories and first.key == "genres" else ratings
+    totals = rating_totals(_with_keys(rows, [first.key]), first.key)
+    return fit_further(AdditiveModel.from_totals(totals, first), ratings, others, categories)
 
-    def rows_for(*needed: Effect) -> DataFrame:
-        keys = [effect.key for effect in needed]
-        rows = _with_keys(ratings, keys)
-        return categories.attach(rows) if categories is not None and "genres" in keys else rows
 
-    first, *pending = effects
-    model = AdditiveModel.from_totals(rating_totals(rows_for(first), first.key), first)
+def fit_further(
+    model: AdditiveModel,
+    ratings: DataFrame,
+    effects: Sequence[Effect],
+    categories: Lookup | None = None,
+) -> AdditiveModel:
+    """Like ``fit``, for effects that follow those which a model of these ratings has."""
+    pending = list(effects)
+
+    def totals(*keys: str) -> DataFrame:
+        # Genres are looked up as late as possible, so that no shuffle carries their text.
+        is_fitted = any(effect.key == "genres" for effect in model.tables)
+        rows = categories.attach(ratings) if categories and is_fitted else ratings
+        rows = model.for_rows_like_fitted().with_residual(_with_keys(rows, keys))
+        if categories and "genres" in keys and not is_fitted:
+            rows = categories.attach(rows)
+        return rating_totals(rows, *keys, of="residual")
+
     while not all(effect.is_coarse for effect in pending):
         effect = pending.pop(0)
-        totals = model.residual_totals(rows_for(*model.tables, effect), effect.key)
-        table = Lookup.of(_effect_table(totals, effect), effect.key, null_safe=effect.is_coarse)
-        model = model.plus(effect, table)
-    return _fit_coarse(model, rows_for(*effects), pending) if pending else model
-
-
-def _fit_coarse(
-    model: AdditiveModel, ratings: DataFrame, effects: Sequence[Effect]
-) -> AdditiveModel:
-    """Total the residuals once per combination of the effects' keys, and fit on those cells."""
-    keys = [effect.key for effect in effects]
-    measured = Lookup.of(model.residual_totals(ratings, *keys), *keys)
-    cells = measured.rows
-    for effect in effects:
-        rows = _effect_table(sum_totals(cells, effect.key), effect)
-        table = measured.derive(rows, effect.key, null_safe=True)
-        model = model.plus(effect, table)
-        unexplained = F.col("total") - F.col("n") * F.col("effect")
-        cells = table.select("effect").attach(cells).withColumn("total", unexplained).drop("effect")
-    return model
+        table = effect_table(totals(effect.key), effect)
+        model = model.plus(effect, Lookup.of(table, effect.key, null_safe=effect.is_coarse))
+    keys = [effect.key for effect in pending]
+    return model.plus_coarse(pending, Lookup.of(totals(*keys), *keys)) if pending else model

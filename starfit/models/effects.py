@@ -50,7 +50,7 @@ class Effect:
 MOVIE = Effect("movie", "movie_id")
 USER = Effect("user", "user_id")
 WEEKDAY = Effect("weekday", "day_of_week")
-CATEGORY = Effect("category", "genres", min_support=MIN_CATEGORY_SUPPORT, unseen=0.0)
+CATEGORY = Effect("category", "genres", min_support=MIN_CATEGORY_SUPPORT)
 
 
 def movie_and_user(penalty: float = DEFAULT_PENALTY) -> tuple[Effect, ...]:
@@ -59,16 +59,20 @@ def movie_and_user(penalty: float = DEFAULT_PENALTY) -> tuple[Effect, ...]:
 
 
 def regularized(
-    penalty: float = DEFAULT_PENALTY, min_support: int = MIN_CATEGORY_SUPPORT, damped: bool = True
+    penalty: float = DEFAULT_PENALTY,
+    min_support: int = MIN_CATEGORY_SUPPORT,
+    damped: bool = True,
+    unseen_category: float | None = None,
 ) -> tuple[Effect, ...]:
     """The final model's four effects. Without ``damped``, all four shrink in the same way."""
+    category = replace(CATEGORY, min_support=min_support, unseen=unseen_category)
     return (
         *movie_and_user(penalty),
         replace(WEEKDAY, penalty=penalty, damped=damped),
-        replace(CATEGORY, penalty=penalty, damped=damped, min_support=min_support),
+        replace(category, penalty=penalty, damped=damped),
     )
 
 
 def plain(min_support: int = MIN_CATEGORY_SUPPORT) -> tuple[Effect, ...]:
-    """Movie, user, weekday and category effects that are plain mean residuals."""
-    return regularized(0.0, min_support, damped=False)
+    """The four effects as plain mean residuals. An unfitted category adds 0, like a rare one."""
+    return regularized(0.0, min_support, damped=False, unseen_category=0.0)

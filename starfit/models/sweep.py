@@ -58,23 +58,37 @@ def sweep(
     Pass ``categories`` if the sets lack ``genres``. Holdout rows of unseen users or movies are not
     scored; one on an unseen weekday makes the error null.
     """
-    grid = PenaltyGrid([0, *penalties])
     rows = with_calendar(stack_labelled("is_train", {True: train, False: holdout}), "day_of_week")
     movies, hot_users = concurrently(
         train.sparkSession, lambda: movie_terms(train), lambda: HotKeys.of(rows, ["user_id"])
     )
     coded = _category_codes(train, movies, categories, min_support).attach(rows)
-    narrow = coded.select("user_id", "movie_id", "rating", F.expr(PACKED_CELL).alias("cell"))
+    return sweep_groups(KeyGroups.around(narrowed(coded), hot_users), movies, penalties, form)
+
+
+def narrowed(rows: DataFrame) -> DataFrame:
+    """Ratings with their ``CELL_PARTS`` packed into ``cell``, and only what a fit needs."""
+    return rows.select("user_id", "movie_id", "rating", F.expr(PACKED_CELL).alias("cell"))
+
 
-    groups = KeyGroups.around(narrow, hot_users).transform(partial(movies.attach, how="inner"))
+def unpacked(rows: DataFrame) -> DataFrame:
+    """Add the ``CELL_PARTS`` of ``cell``."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in CELL_PARTS.items()})
+
+
+def sweep_groups(
+    by_user: KeyGroups, movies: Lookup, penalties: Sequence[float], form: SweepForm
+) -> DataFrame:
+    """``sweep`` of ``narrowed`` ratings, in which only categories with an effect have a code."""
+    grid = PenaltyGrid([0, *penalties])
+    groups = by_user.transform(partial(movies.attach, how="inner"))
     users = groups.transform(partial(grid.user_effects, fitted=CELL_PARTS["is_train"]))
     cells = checkpointed(
         grid.errors(groups.join(users, "user_id").rows(), "cell")
         .groupBy("cell")
         .agg(F.count("*").alias("n"), grid.totals().alias("total"), grid.squares().alias("squares"))
     )
-    parts = {name: F.expr(sql) for name, sql in CELL_PARTS.items()}
-    cells = cells.withColumns({**parts, "plain_total": F.get("total", 0)})
+    cells = unpacked(cells).withColumn("plain_total", F.get("total", 0))
     errors = _score_cells(grid.unpack(cells, "total", "squares"), form)
     return mark_best(errors, "rmse", penalty=penalties)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.calendar import CALENDAR_FEATURES
@@ -29,9 +29,9 @@ def with_calendar(ratings: DataFrame, *names: str) -> DataFrame:
     return ratings.withColumns({name: CALENDAR_FEATURES[name](F.col("rated_at")) for name in names})
 
 
-def rating_totals(ratings: DataFrame, *keys: str) -> DataFrame:
-    """Per group, the number of ratings ``n`` and their sum ``total``."""
-    return ratings.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+def rating_totals(ratings: DataFrame, *keys: str, of: Column | str = "rating") -> DataFrame:
+    """Per group, the number of ratings ``n`` and the ``total`` of their stars or another value."""
+    return ratings.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(of).alias("total"))
 
 
 def sum_totals(totals: DataFrame, *keys: str) -> DataFrame:

@@ -1,47 +1,64 @@
-"""Keeping saved movie and user effects equal to a fresh fit while batches of ratings arrive."""
+"""Keeping a saved model equal to a fresh fit while batches of ratings arrive."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfit.models.additive import AdditiveModel
-from starfit.models.effects import DEFAULT_PENALTY, movie_and_user
+from starfit.models.additive import AdditiveModel, fit_further
+from starfit.models.effects import movie_and_user
 from starfit.models.store import load_model, save_model
-from starfit.operators.enrich import rating_totals, sum_totals
-from starfit.operators.lookup import Lookup
+from starfit.operators.enrich import categories, rating_totals, sum_totals
 from starfit.operators.reshape import stack, stack_entities
+from starfit.schemas import RATING_COLUMNS
 from starfit.sources.scratch import checkpointed
+from starfit.sources.tables import Tables
 from starfit.sources.versions import VersionedFolder
 
 
 def apply_batch(
-    spark: SparkSession, folder: str, name: str, batch: DataFrame, penalty: float = DEFAULT_PENALTY
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    batch: DataFrame,
+    penalty: float | None = None,
+    tables: Tables | None = None,
 ) -> AdditiveModel:
     """Add a named batch of complete ratings to the model in a folder, and return the model.
 
-    The first batch starts the model, and a name that was applied before changes nothing. Movie
-    totals are updated from the batch alone. Every user's effect shifts with the movies' effects,
-    so each version also keeps its batch, and users are refitted in one scan of all kept batches.
+    In an empty folder the batch starts movie and user effects. A saved model keeps its effects and,
+    unless another is given, its penalty. A name that was applied before changes nothing. A model
+    that was trained on ``tables`` needs them for its catalogue, and the first time for its ratings.
+
+    Movie totals are updated from the batch alone. Every later effect shifts with the movies', so
+    each version also keeps its batch, and those effects are refitted on all kept batches.
     """
-    versions = list(VersionedFolder(spark, folder).versions())
-    applied = [version.notes.get("batch") for version in versions]
-    if None in applied:
-        raise ValueError(f"the model in {folder} was saved without its ratings")
-    if name in applied:
+    saved = VersionedFolder(spark, folder)
+    versions = list(takewhile(lambda version: "batch" in version.notes, saved.versions()))
+    if name in [version.notes["batch"] for version in versions]:
         return load_model(spark, folder)
+    effects = list(load_model(spark, folder).tables) if saved.exists() else movie_and_user()
+    first, *others = [e if penalty is None else replace(e, penalty=penalty) for e in effects]
+    lacks_ratings = saved.exists() and not versions
+    has_categories = any(effect.key == "genres" for effect in effects)
+    if tables is None and (lacks_ratings or has_categories):
+        raise ValueError(f"the model in {folder} needs the tables that it was trained on")
 
-    history = batch = batch.select("user_id", "movie_id", "rating")
-    totals = rating_totals(batch, "movie_id")
+    history = batch = stack([batch, tables.ratings] if lacks_ratings else [batch])
+    totals = rating_totals(batch, first.key)
     if versions:
-        totals = sum_totals(stack([versions[0].read("movie_totals"), totals]), "movie_id")
+        totals = sum_totals(stack([versions[0].read("movie_totals"), totals]), first.key)
         history = stack([versions[0].read("batch", *versions[1:]), batch])
     totals = checkpointed(totals)
 
-    movie, user = movie_and_user(penalty)
-    model = AdditiveModel.from_totals(totals, movie)
-    model = model.plus(user, Lookup.of(model.next_effect(history, user), "user_id"))
-    save_model(spark, model, folder, {"movie_totals": totals, "batch": batch}, {"batch": name})
+    genres = categories(tables.movies) if has_categories else None
+    history = history.select(*RATING_COLUMNS)
+    model = fit_further(AdditiveModel.from_totals(totals, first), history, others, genres)
+    kept = {"movie_totals": totals, "batch": batch.select(*RATING_COLUMNS)}
+    save_model(spark, model, folder, kept, {"batch": name})
     return load_model(spark, folder)
 
 

@@ -20,7 +20,7 @@ class Predictions(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_cold = F.col("movie_n").isNull() | F.col("user_n").isNull()
-        scored = self.model.predict(batch).withColumn("is_cold", is_cold)
+        scored = self.model.restricted_to(batch).predict(batch).withColumn("is_cold", is_cold)
         self.table.append(scored.select("probe_id", "prediction", "is_cold"), batch_id)
 
 
@@ -35,7 +35,8 @@ class ErrorMonitor(TotalsJob):
 
     def totals(self, batch: DataFrame) -> DataFrame:
         error = F.col("rating") - F.col("prediction")
-        scored = self.model.predict(with_calendar(complete(batch), "rating_month"))
+        ratings = with_calendar(complete(batch), "rating_month")
+        scored = self.model.restricted_to(ratings).predict(ratings)
         return scored.groupBy("rating_month").agg(
             F.count("*").alias("n"),
             F.count(error).alias("n_scored"),

@@ -93,6 +93,15 @@ def test_an_unfitted_group_gives_no_prediction_unless_a_fallback_is_asked_for(sp
     assert raw_predictions(plain_model.with_fallback(), rows) == exactly([115 / 24, 4 / 3, 2])
 
 
+def test_a_reloaded_final_model_predicts_nothing_for_an_unfitted_category(
+    spark, plain_model, final_model, tmp_path
+):
+    save_model(spark, final_model, str(tmp_path))
+    rows = rated(spark, TEST).withColumn("genres", F.lit("Western"))
+    assert raw_predictions(load_model(spark, str(tmp_path)), rows) == [None] * 3
+    assert None not in raw_predictions(plain_model, rows)
+
+
 def test_a_reloaded_model_is_the_same_model(spark, final_model, tmp_path):
     save_model(spark, final_model, str(tmp_path))
     reloaded = load_model(spark, str(tmp_path))

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 
 from starfit import schemas
 from starfit.models.additive import fit
-from starfit.models.effects import movie_and_user
+from starfit.models.effects import movie_and_user, regularized
+from starfit.models.store import save_model
+from starfit.operators.enrich import categories
 from starfit.plans import merge
 from starfit.plans.prepare import SavedSets
 from starfit.plans.refresh import apply_batch
 from starfit.sources import scratch
 from starfit.sources.saved import KeyedTable, SavedTable
+from starfit.sources.tables import Tables, read_table
 from tests.odd_tables import rating_rows
 from tests.support import (
     Stop,
@@ -20,6 +23,7 @@ from tests.support import (
     frame,
     settings,
     stop_before_publishing,
+    traffic,
     tuples,
 )
 
@@ -102,6 +106,58 @@ def test_refreshed_effects_equal_a_fresh_fit_despite_stops_and_repeats(spark, tm
         assert_same_rows(model.table(kind).toArrow(), fresh.table(kind).toArrow())
 
 
+def test_a_refreshed_model_keeps_its_penalty(spark, tmp_path):
+    first, second = rating_rows(300, seed=1), rating_rows(200, seed=2)
+    apply_batch(spark, str(tmp_path), "first", frame(spark, first), penalty=9)
+    model = apply_batch(spark, str(tmp_path), "second", frame(spark, second))
+    fresh = fit(frame(spark, first + second), movie_and_user(9))
+    assert_same_rows(model.table("user").toArrow(), fresh.table("user").toArrow())
+
+
+def test_a_trained_model_is_refreshed_with_all_four_effects(spark, odd_folder, tmp_path):
+    tables, batch = Tables(spark, odd_folder), frame(spark, rating_rows(200, seed=2))
+    genres, folder = categories(tables.movies), str(tmp_path)
+    save_model(spark, fit(tables.ratings, regularized(2), genres), folder)
+    with pytest.raises(ValueError, match="tables that it was trained on"):
+        apply_batch(spark, folder, "first", batch)
+    for name in ("first", "second"):
+        model = apply_batch(spark, folder, name, batch, tables=tables)
+    fresh = fit(tables.ratings.union(batch).union(batch), regularized(2), genres)
+    for effect in fresh.tables:
+        assert_same_rows(model.table(effect.name).toArrow(), fresh.table(effect.name).toArrow())
+
+
+def test_a_saved_table_is_never_read_as_empty(spark, tmp_path):
+    path = f"{tmp_path}/job/table"
+    table = KeyedTable(spark, path, ["key"])
+    with stop_before_publishing(), pytest.raises(Stop):
+        table.upsert(frame(spark, [(9, "lost")], ENTRY))
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, path, ENTRY)
+    for rows in ([(1, "a"), (2, "a")], [(2, "b")]):
+        table.upsert(frame(spark, rows, ENTRY))
+    assert tuples(read_table(spark, path, ENTRY)) == [(1, "a"), (2, "b")]
+    with pytest.raises(ValueError, match="subfolders"):
+        read_table(spark, f"{tmp_path}/job", ENTRY)
+
+
+@pytest.mark.parametrize("rule, n", [({}, 5), ({"order": ["value"], "sums": ["n"]}, 6)])
+def test_reading_after_a_small_upsert_does_not_shuffle_the_table(spark, tmp_path, rule, n):
+    table = KeyedTable(spark, str(tmp_path), ["id"], **rule)
+    table.upsert(spark.range(20_000).selectExpr("id", "1 AS value", "1L AS n"))
+    table.upsert(spark.range(3).selectExpr("id", "2 AS value", "5L AS n"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), traffic(spark) as moved:
+        rows = tuples(table.read())
+    assert rows[2:4] == [(2, 2, n), (3, 1, 1)] and len(rows) == 20_000
+    assert moved["shuffleWriteRecords"] < 50
+
+
+def test_a_merge_too_large_to_broadcast_is_folded_into_the_table(no_broadcast, tmp_path):
+    table = merge.store_ratings(frame(no_broadcast, [(1, 1, 2.0, 5)]), str(tmp_path))
+    merge.merge_rating_lines(table, frame(no_broadcast, [(1, "a", "2::1::1::1")], schemas.LINES))
+    assert table.read().count() == 2 and "Join" not in final_plan(table.read())
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
