@@ -7,10 +7,13 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import IO
 
 import pyarrow as pa
 
+from starfit.kernels import files
+
 BLOCK_SCHEMA = "archive_id BIGINT, member STRING, first_line BIGINT, text STRING"
 BLOCK_TYPES = {
     "archive_id": pa.int64(),
@@ -18,8 +21,8 @@ BLOCK_TYPES = {
     "first_line": pa.int64(),
     "text": pa.string(),
 }
-BLOCK_BYTES = 2**18
-BLOCKS_PER_BATCH = 128
+# Up to this much text waits in memory for its checksum. More is inflated once beforehand to check.
+HELD_BYTES = 2**26
 # What the standard library raises for cut-off, corrupt, encrypted or unsupported archives.
 DAMAGE = (
     zipfile.BadZipFile,
@@ -34,53 +37,47 @@ DAMAGE = (
 )
 
 
-def _open_if_intact(content: bytes | None, members: Sequence[str]) -> zipfile.ZipFile | None:
-    """Open an archive if the wanted members pass their checksums, so none is ever read in part."""
+def _blocks(archive: zipfile.ZipFile, members: Iterable[str]) -> Iterator[tuple]:
+    yield None, None, None
+    for member in sorted(members):
+        yield member, None, None
+        with archive.open(member) as stream:
+            yield from ((member, *block) for block in files.line_blocks(stream))
+
+
+def _blocks_if_intact(
+    content: IO[bytes], members: Sequence[str], checked: Sequence[str]
+) -> Iterable[tuple]:
+    """Nothing unless all these members pass their checksums, so that none is ever read in part."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        for member in set(members).intersection(archive.namelist()):
+        archive = zipfile.ZipFile(content)
+        names = set(archive.namelist())
+        wanted = names.intersection(members)
+        is_small = sum(archive.getinfo(member).file_size for member in wanted) <= HELD_BYTES
+        others = names.intersection(checked) - wanted
+        for member in others if is_small else others | wanted:
             with archive.open(member) as stream:
-                while stream.read(BLOCK_BYTES):
+                while stream.read(files.BLOCK_BYTES):
                     continue
+        return list(_blocks(archive, wanted)) if is_small else _blocks(archive, wanted)
     except DAMAGE:
-        return None
-    return archive
-
-
-def _member_blocks(archive: zipfile.ZipFile, member: str) -> Iterator[tuple[int, str]]:
-    """A member as runs of whole lines joined by LF, each with the number of its first line."""
-    first_line = 1
-    with archive.open(member) as stream:
-        while block := stream.read(BLOCK_BYTES) + stream.readline():
-            block = block.replace(b"\r\n", b"\n").removesuffix(b"\n")
-            yield first_line, block.decode(errors="replace")
-            first_line += block.count(b"\n") + 1
-
-
-def _archive_blocks(content: bytes | None, members: Sequence[str]) -> Iterator[tuple]:
-    archive = _open_if_intact(content, members)
-    if archive is None:
-        return
-    yield None, None, None
-    for member in sorted(set(members).intersection(archive.namelist())):
-        yield member, None, None
-        for first_line, text in _member_blocks(archive, member):
-            yield member, first_line, text
+        return []
 
 
-def _to_batch(blocks: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch(list(zip(*blocks)), schema=pa.schema(BLOCK_TYPES))
+def _contents(batch: pa.RecordBatch) -> Iterator[IO[bytes]]:
+    if "zip_bytes" in batch.schema.names:
+        return (io.BytesIO(content.as_py() or b"") for content in batch["zip_bytes"])
+    return files.opened(batch)
 
 
-def inflate(batches: Iterator[pa.RecordBatch], members: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``archive_id`` and ``zip_bytes`` into batches of bounded text blocks."""
-    blocks = []
-    for batch in batches:
-        for archive_id, content in zip(batch["archive_id"], batch["zip_bytes"]):
-            for block in _archive_blocks(content.as_py(), members):
-                blocks.append((archive_id.as_py(), *block))
-                if len(blocks) == BLOCKS_PER_BATCH:
-                    yield _to_batch(blocks)
-                    blocks = []
-    if blocks:
-        yield _to_batch(blocks)
+def inflate(
+    batches: files.Batches, members: Sequence[str], checked: Sequence[str] = ()
+) -> files.Batches:
+    """Turn batches of archives, given as bytes or as files, into batches of bounded text blocks."""
+    blocks = (
+        (archive_id, *block)
+        for batch in batches
+        for content, archive_id in zip(_contents(batch), batch["archive_id"].to_pylist())
+        for block in _blocks_if_intact(content, members, checked)
+    )
+    return files.as_batches(blocks, files.BLOCKS_PER_BATCH, **BLOCK_TYPES)

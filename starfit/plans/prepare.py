@@ -1,20 +1,27 @@
-"""From downloaded archives to saved sets of ratings, and on to the study's results."""
+"""From downloaded archives to saved sets of ratings, and on to answers, results and reports."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starfit.concurrency import concurrently
 from starfit.operators.enrich import catalogue
 from starfit.operators.reshape import stack
-from starfit.operators.splitting import TEST, VALIDATION, Split, hold_out, nested_split
+from starfit.operators.splitting import TEST, VALIDATION, Holdout, Split, hold_out, nested_split
+from starfit.plans.report import write_report
 from starfit.plans.study import Study
-from starfit.sources.archives import EXPORT_MEMBERS, Members, archived_ratings, read_archive_folder
+from starfit.sources.archives import (
+    EXPORT_MEMBERS,
+    Members,
+    archived_movies,
+    archived_ratings,
+    read_archive_folder,
+)
 from starfit.sources.saved import SavedTable
-from starfit.sources.scratch import written
 
 # Equal ratings from different archives are drawn in the order of their archives.
 ARCHIVE_TIES = ("archive_id",)
@@ -40,8 +47,25 @@ class SavedSets:
         return self.table.read()
 
     def read_set(self, name: str) -> DataFrame:
-        """The rows of one set; the files of the others are not opened."""
-        return self.read().where(F.col("split") == name).drop("split")
+        """The rows of one set; the files of the others are not opened.
+
+        Of a three-way split, the ``working`` set is train and test together.
+        """
+        names = [name, "train", "test"] if name == "working" else [name]
+        return self.read().where(F.col("split").isin(names)).drop("split")
+
+    def study(self) -> Study:
+        """The study of these sets. Only an undivided working set is split, into train and test.
+
+        Rows have their own genres, so a scored category may not have been fitted; it then adds 0.
+        """
+        rows = self.read().drop("title")
+        undivided = rows.where("split = 'working'").drop("split")
+        if not undivided.isEmpty():
+            ties = [name for name in ARCHIVE_TIES if name in rows.columns]
+            divided = hold_out(undivided, [TEST], "train", ties)
+            rows = stack([divided, rows.where("split != 'working'")])
+        return Study(Split(rows), unseen_category=0.0)
 
 
 def save_nested_split(ratings: DataFrame, movies: DataFrame, folder: str) -> SavedSets:
@@ -51,10 +75,25 @@ def save_nested_split(ratings: DataFrame, movies: DataFrame, folder: str) -> Sav
     return SavedSets(ratings.sparkSession, folder).save(ordered)
 
 
-def prepare_sets(archives: DataFrame, folder: str, members: Members = EXPORT_MEMBERS) -> SavedSets:
-    """Pool the valid ratings of all readable archives, and save working and validation sets."""
-    labelled = hold_out(archived_ratings(archives, members), [VALIDATION], "working", ARCHIVE_TIES)
-    return SavedSets(archives.sparkSession, folder).save(labelled)
+def prepare_sets(
+    archives: DataFrame,
+    folder: str,
+    members: Members = EXPORT_MEMBERS,
+    holdouts: Sequence[Holdout] = (VALIDATION,),
+    rest: str = "working",
+) -> SavedSets:
+    """Pool the valid ratings of all readable archives, and save the holdouts and the rest.
+
+    Ratings are split while they are narrow, and get their archive's titles only as they are saved.
+    """
+    spark, ratings = archives.sparkSession, archived_ratings(archives, members)
+    labelled, movies = concurrently(
+        spark,
+        lambda: hold_out(ratings, holdouts, rest, ARCHIVE_TIES),
+        lambda: archived_movies(archives, members),
+    )
+    ordered = movies.attach(labelled).select(*ratings.columns, "title", "genres", "split")
+    return SavedSets(spark, folder).save(ordered)
 
 
 def study_archives(
@@ -71,10 +110,9 @@ def study_archives(
     sets = SavedSets(spark, folder)
     if not sets.exists():
         prepare_sets(load_archives(), folder, members)
-    working = hold_out(sets.read_set("working").drop("title"), [TEST], "train", ARCHIVE_TIES)
-    validation = sets.read().where(F.col("split") == VALIDATION.name).drop("title")
     results = SavedTable(spark, f"{output}/results")
-    results.replace(Study(Split(written(stack([working, validation])))).results())
+    with sets.study() as study:
+        results.replace(study.results())
     return results.read()
 
 
@@ -84,3 +122,21 @@ def study_archive_folder(
     """``study_archives`` for a folder of ZIP files."""
     load_archives = partial(read_archive_folder, spark, archive_folder)
     return study_archives(spark, load_archives, output, members)
+
+
+def report_archives(
+    spark: SparkSession,
+    load_archives: Callable[[], DataFrame],
+    output: str,
+    members: Members = EXPORT_MEMBERS,
+) -> DataFrame:
+    """Save train, test and validation in ``sets``, and from them all figures in ``report``.
+
+    If an earlier run saved the sets completely, the archives are not touched again.
+    """
+    folder = f"{output}/sets"
+    sets = SavedSets(spark, folder)
+    if not sets.exists():
+        prepare_sets(load_archives(), folder, members, (VALIDATION, TEST), "train")
+    with sets.study() as study:
+        return write_report(study, f"{output}/report")

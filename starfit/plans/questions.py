@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from starfit.operators import genres, profile, titles
 from starfit.operators.reshape import stack, stack_labelled, summarise
+from starfit.schemas import RATING_COLUMNS
 from starfit.sources.scratch import checkpointed
 
 ASKED_RATINGS = (0, 3)
+DESCRIPTION = ("title", "genres")
 
 
 def answer_questions(
     ratings: DataFrame,
-    movies: DataFrame,
+    movies: DataFrame | None,
     candidates: DataFrame,
     rating_values: Sequence[float] = ASKED_RATINGS,
     words: Sequence[str] = genres.MAIN_GENRES,
@@ -24,14 +26,17 @@ def answer_questions(
     """Rows of ``question``, ``item``, ``rating`` and ``answer``.
 
     The ratings are scanned twice: for their distinct users, and for counts per movie and rating
-    value, from which all other answers follow.
+    value, from which all other answers follow. Without ``movies``, each rating must have its own
+    ``title`` and ``genres``, which may differ between ratings of one movie.
     """
-    counts = checkpointed(ratings.groupBy("movie_id", "rating").agg(F.count("*").alias("n")))
+    movie = ["movie_id", *(DESCRIPTION if movies is None else ())]
+    counts = checkpointed(ratings.groupBy(*movie, "rating").agg(F.count("*").alias("n")))
     n = F.sum("n").alias("n")
-    per_movie = checkpointed(counts.groupBy("movie_id").agg(n).join(movies, "movie_id", "left"))
+    rated = counts.groupBy(*movie).agg(n)
+    per_movie = checkpointed(rated if movies is None else rated.join(movies, "movie_id", "left"))
     shape = [
         {"item": "rows", "n": F.coalesce(F.sum("n"), F.lit(0))},
-        {"item": "columns", "n": len({*ratings.columns, *movies.columns})},
+        {"item": "columns", "n": len(RATING_COLUMNS + DESCRIPTION)},
     ]
     as_text = F.regexp_replace(F.col("rating").cast("string"), r"\.0$", "")
     most_rated = titles.candidate_counts(per_movie, candidates).where("is_top")

@@ -1,4 +1,8 @@
-"""ZIP archives that each hold a file of ratings and the catalogue that goes with it."""
+"""ZIP archives that each hold a file of ratings and the catalogue that goes with it.
+
+A table of archives has ``archive_id`` and ``file_name``, and either their content in ``zip_bytes``
+or, from ``read_archive_folder``, the ``store`` and ``path`` where it lies.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +10,14 @@ import posixpath
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
-from urllib.parse import unquote, urlparse
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfit.kernels import unzip
+from starfit.kernels import files, unzip
 from starfit.operators.lookup import Lookup
-from starfit.operators.reshape import stack
+from starfit.operators.ranking import with_place
+from starfit.sources.files import dealt_out, list_files
 from starfit.sources.lines import is_rating_line, parse_movie_lines, parse_rating_lines
 from starfit.sources.scratch import checkpointed
 
@@ -36,34 +39,26 @@ EXPORT_MEMBERS = Members.inside(EXPORT_FOLDER)
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``archive_id``, ``file_name`` and ``zip_bytes`` of a folder's files, numbered by path.
+    """All files in and below a folder as a table of archives, numbered by path.
 
-    Spark reads a file whole, so an archive may be at most 2 GiB.
+    Tasks seek in the files and never hold one whole, so they may have any size.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    paths = sorted(urlparse(url).path for url in files.inputFiles())
-    names = [unquote(posixpath.basename(path)) for path in paths]
-    listing = spark.createDataFrame(
-        pa.table({"archive_id": range(1, len(paths) + 1), "file_name": names, "path": paths}),
-        "archive_id BIGINT, file_name STRING, path STRING",
-    )
-    path = F.parse_url("_metadata.file_path", F.lit("PATH"))
-    contents = files.select(path.alias("path"), F.col("content").alias("zip_bytes"))
-    # Spark lists empty files but does not read them, and a failed download must not go unnoticed.
-    empty = listing.join(contents, "path", "left_anti")
-    rows = stack([Lookup.of_stored(listing, "path").attach(contents), empty])
-    return rows.select("archive_id", "file_name", "zip_bytes")
+    numbered = with_place(list_files(spark, folder), ["path"], "archive_id", "bigint")
+    return dealt_out(numbered.select("archive_id", "file_name", "store", "path"))
 
 
-def _text_blocks(archives: DataFrame, members: Sequence[str]) -> DataFrame:
+def _text_blocks(
+    archives: DataFrame, members: Sequence[str], checked: Sequence[str] = ()
+) -> DataFrame:
     """Inflate members into blocks of whole lines, and deal the blocks out over the cluster.
 
     One task must inflate a member, but dealing out its blocks spreads the parsing and all that
     follows, however large one archive is. Rows without text mark what is there: one for each
-    readable archive, with no member, and one for each member found.
+    readable archive, with no member, and one for each member found. An archive is readable if the
+    ``members`` and the ``checked`` ones that it has are intact.
     """
-    blocks = archives.select("archive_id", "zip_bytes").mapInArrow(
-        partial(unzip.inflate, members=list(members)), unzip.BLOCK_SCHEMA
+    blocks = archives.drop("file_name").mapInArrow(
+        partial(unzip.inflate, members=list(members), checked=list(checked)), unzip.BLOCK_SCHEMA
     )
     return blocks.repartition("archive_id", "first_line")
 
@@ -80,20 +75,19 @@ def member_lines(archives: DataFrame, members: Sequence[str] = EXPORT_MEMBERS) -
 
 
 def archived_ratings(archives: DataFrame, members: Members = EXPORT_MEMBERS) -> DataFrame:
-    """Every valid rating, with the title and genres that its own archive lists first."""
-    blocks = checkpointed(_text_blocks(archives, members))
+    """Every valid rating of the readable archives, with its ``archive_id``."""
+    lines = _lines(_text_blocks(archives, [members.ratings], checked=[members.movies]))
+    return parse_rating_lines(lines.select("archive_id", "raw_line"))
 
-    def lines_of(member: str) -> DataFrame:
-        return _lines(blocks.where(F.col("member") == member)).drop("member")
 
+def archived_movies(archives: DataFrame, members: Members = EXPORT_MEMBERS) -> Lookup:
+    """By archive and movie, the title and genres that the archive lists first."""
     listed = (
-        parse_movie_lines(lines_of(members.movies))
+        parse_movie_lines(member_lines(archives, [members.movies]))
         .groupBy("archive_id", "movie_id")
         .agg(F.min_by(F.struct("title", "genres"), "line_no").alias("first"))
-        .select("archive_id", "movie_id", "first.*")
     )
-    ratings = parse_rating_lines(lines_of(members.ratings).drop("line_no"))
-    return Lookup.of(listed, "archive_id", "movie_id").attach(ratings)
+    return Lookup.of(listed.select("archive_id", "movie_id", "first.*"), "archive_id", "movie_id")
 
 
 def audit_archives(archives: DataFrame, members: Members = EXPORT_MEMBERS) -> DataFrame:
@@ -127,9 +121,12 @@ def audit_archives(archives: DataFrame, members: Members = EXPORT_MEMBERS) -> Da
 
 def _with_copy_of(archives: DataFrame) -> DataFrame:
     """Archives are compared by SHA-256, so that their bytes are never shuffled."""
-    digests = checkpointed(
-        archives.select("archive_id", "file_name", F.sha2("zip_bytes", 256).alias("digest"))
-    )
+    if "zip_bytes" in archives.columns:
+        digests = archives.withColumn("digest", F.sha2("zip_bytes", 256))
+    else:
+        schema = f"{archives.schema.toDDL()}, digest STRING"
+        digests = archives.mapInArrow(files.add_digests, schema)
+    digests = checkpointed(digests.select("archive_id", "file_name", "digest"))
     originals = (
         digests.groupBy("digest")
         .agg(F.min("archive_id").alias("original"), F.count("*").alias("copies"))

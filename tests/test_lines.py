@@ -1,4 +1,7 @@
+import pytest
+
 from starfit.sources import lines
+from starfit.streaming.sources import warn_of_waiting_files
 from tests.odd_tables import BROKEN_RATING_LINES
 from tests.support import frame, in_order, settings, tuples
 
@@ -37,6 +40,20 @@ def test_line_ids_follow_files_and_lines_however_files_are_split(spark, tmp_path
     assert numbered == [(number, *line) for number, line in enumerate(expected, start=1)]
 
 
+def test_prefixed_files_and_subfolders_are_read_in_path_order(spark, tmp_path):
+    names = [".a.dat", "B.dat", "_b.dat", "_c/d.dat", "_k=v/e.dat", "f/_g.dat", "f/h é+.dat"]
+    inbox = tmp_path / "in é+1"
+    for name in names:
+        (inbox / name).parent.mkdir(exist_ok=True)
+        (inbox / name).write_text(f"{name}\r\n\nlast")
+    expected = [(name.split("/")[-1], line) for name in names for line in (name, "", "last")]
+    assert tuples(lines.read_lines(spark, str(inbox))) == sorted(expected)
+    numbered = tuples(lines.read_numbered_lines(spark, str(inbox)))
+    assert numbered == [(number, *line) for number, line in enumerate(expected, start=1)]
+    with pytest.warns(UserWarning, match="4 files .* like .a.dat"):
+        warn_of_waiting_files(spark, str(inbox))
+
+
 def test_converted_lines_survive_a_trip_through_text_files(spark, tmp_path):
     converted = lines.to_tab_separated(raw_lines(spark, ['1:::"é" ::', "", None]))
     lines.write_lines(converted, "tab_line", str(tmp_path / "out"))
