@@ -1,94 +1,94 @@
-"""The sparse matrix product behind the cosines between movies."""
+"""One tile of the cosines between movies: a block of movies against another, summed over users.
+
+A movie's index is its slot times the number of blocks plus its block.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from starfit.kernels.vectors import flat
 
-# No batch that goes back to Spark holds many more products than this.
-PRODUCTS_PER_BATCH = 2**20
+Batches = Iterator[pa.RecordBatch]
+# A task forms about this many products at a time.
+PRODUCTS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
-class Cutoff:
-    """How many neighbours a movie keeps, and at how many decimals their products are compared."""
-
-    k: int
-    decimals: int
-
-    def select(self, movie: int, others: np.ndarray, products: np.ndarray) -> np.ndarray:
-        """Where the greatest positive products with other movies are, the greatest first."""
-        merit = np.where(others == movie, 0.0, products.round(self.decimals))
-        floor = np.partition(merit, -self.k)[-self.k] if len(merit) > self.k else 0.0
-        close = np.flatnonzero((merit >= floor) & (merit > 0))
-        return close[np.lexsort((others[close], -merit[close]))[: self.k]]
-
-
-def _sum_by(keys: np.ndarray, n_keys: int, values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The keys that occur among 0 to ``n_keys - 1``, with their values' sum and count."""
-    if 16 * len(keys) < n_keys:
-        present, keys, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        return present, np.bincount(keys, values), counts
-    counts = np.bincount(keys)
-    present = np.flatnonzero(counts)
-    return present, np.bincount(keys, values)[present], counts[present]
-
-
-def column_products(
-    batches: Iterator[pa.RecordBatch], block: slice, cutoff: Cutoff | None
-) -> Iterator[pa.RecordBatch]:
-    """For one shard of users' rows and one block of movies, each movie's products with all.
-
-    A movie's products are summed straight from its raters' rows. If the shard holds all users the
-    sums are final, and a ``cutoff`` may be applied at once.
-    """
-    users = pa.Table.from_batches(batches)
-    encoded = pc.dictionary_encode(pa.array(flat(users["movie_ids"])))
-    movie_ids, columns = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-    values = flat(users["values"])
-    lengths = pc.list_value_length(users["values"]).to_numpy().astype(np.int64)
-    starts, owners = np.cumsum(lengths) - lengths, np.repeat(np.arange(len(lengths)), lengths)
-    by_movie = np.split(pc.sort_indices(columns).to_numpy(), np.cumsum(np.bincount(columns)))
-
-    def products_of(column: int) -> tuple:
-        own = by_movie[column]
-        widths = lengths[owners[own]]
-        ends = np.cumsum(widths)
-        beside = np.repeat(starts[owners[own]] - (ends - widths), widths) + np.arange(ends[-1])
-        terms = values[beside] * np.repeat(values[own], widths)
-        present, products, counts = _sum_by(columns[beside], len(movie_ids), terms)
-        movie, others = movie_ids[column], movie_ids[present]
-        kept = cutoff.select(movie, others, products) if cutoff else slice(None)
-        return movie, others[kept], products[kept], counts[kept]
-
-    rows = map(products_of, np.argsort(movie_ids)[block])
-    for some in batched(rows, PRODUCTS_PER_BATCH // len(movie_ids) + 1):
-        yield pa.record_batch(list(zip(*some)), names=["movie_id", "others", "products", "counts"])
-
-
-def nearest_movies(
-    movie: int, batches: Iterator[pa.RecordBatch], cutoff: Cutoff
-) -> Iterator[pa.RecordBatch]:
-    """Add up one movie's products from all shards, and keep its nearest movies."""
-    others, products, counts = np.empty(0, np.int64), np.empty(0), np.empty(0)
-    for batch in batches:
-        others, slots = np.unique(np.append(others, flat(batch["others"])), return_inverse=True)
-        products = np.bincount(slots, np.append(products, flat(batch["products"])))
-        counts = np.bincount(slots, np.append(counts, flat(batch["counts"])))
-    kept = cutoff.select(movie, others, products)
-    yield pa.record_batch(
-        {
-            "movie_id": np.full(len(kept), movie),
-            "place": np.arange(1, len(kept) + 1, dtype=np.int32),
-            "other_movie_id": others[kept],
-            "n_common": counts[kept].astype(np.int64),
-            "similarity": np.minimum(products[kept], 1.0),
-        }
-    )
+class Tile:
+    """Two blocks, and by their movies' slots the sums of products and the numbers of terms."""
+
+    blocks: tuple[int, int]
+    n_blocks: int
+    products: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def empty(cls, number: int, n_blocks: int, size: int) -> Tile:
+        """The tile that has this number when all are counted row by row."""
+        arrays = np.zeros((size, size)), np.zeros((size, size), np.int64)
+        return cls(divmod(number, n_blocks), n_blocks, *arrays)
+
+    def add_users(self, batches: Batches) -> Tile:
+        """Add the products of each user's entries in the two blocks, as the users stream by."""
+        for users in batches:
+            rows, values = flat(users["slots"]) * len(self.products), flat(users["values"])
+            columns, other_values = flat(users["other_slots"]), flat(users["other_values"])
+            heights = users["slots"].value_lengths().to_numpy()
+            widths = users["other_slots"].value_lengths().to_numpy().astype(np.int64)
+            starts, widths = np.repeat(widths.cumsum() - widths, heights), widths.repeat(heights)
+            before = widths.cumsum() - widths
+            cuts = np.flatnonzero(np.diff(before // PRODUCTS_AT_ONCE, prepend=-1))
+            for first, end in pairwise([*cuts, len(widths)]):
+                own = np.arange(first, end).repeat(widths[first:end])
+                beside = np.arange(len(own)) + (starts[own] - before[own] + before[first])
+                cells = rows[own] + columns[beside]
+                np.add.at(self.products.ravel(), cells, values[own] * other_values[beside])
+                np.add.at(self.counts.ravel(), cells, 1)
+        return self
+
+    def shares(self) -> Batches:
+        """The filled cells, for another task's ``add_shares``."""
+        cells = np.flatnonzero(self.counts)
+        sums = {"products": [self.products.take(cells)], "counts": [self.counts.take(cells)]}
+        number = self.blocks[0] * self.n_blocks + self.blocks[1]
+        yield pa.record_batch({"tile": [number], "cells": [cells], **sums})
+
+    def add_shares(self, batches: Batches) -> Tile:
+        """Add what tasks found for this tile in different shards of the users."""
+        for shares in batches:
+            np.add.at(self.products.ravel(), flat(shares["cells"]), flat(shares["products"]))
+            np.add.at(self.counts.ravel(), flat(shares["cells"]), flat(shares["counts"]))
+        return self
+
+    def nearest(self, k: int, decimals: int) -> Batches:
+        """Each movie's ``k`` greatest positive cosines; among equals, the lowest slots."""
+        for own, other, cosines, counts in self._sides():
+            merit = cosines.round(decimals)
+            best = np.argsort(-merit, axis=1, kind="stable")[:, :k]
+            rows, places = np.nonzero(np.take_along_axis(merit, best, axis=1) > 0)
+            columns = best[rows, places]
+            ends = {"index": rows * self.n_blocks + own, "other": columns * self.n_blocks + other}
+            found = {"n_common": counts[rows, columns], "similarity": cosines[rows, columns]}
+            yield pa.record_batch({**ends, **found})
+
+    def rows(self) -> Batches:
+        """Each movie's cosines with the other block by slot, with 0 for the negative ones."""
+        for own, other, cosines, _ in self._sides():
+            indexes = np.arange(len(cosines)) * self.n_blocks + own
+            keys = {"index": indexes, "block": np.full(len(cosines), other)}
+            yield pa.record_batch({**keys, "cosines": list(cosines)})
+
+    def _sides(self) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """The tile as each of its blocks sees it. No movie is similar to itself."""
+        (first, second), cosines = self.blocks, self.products.clip(0, 1)
+        if first == second:
+            np.fill_diagonal(cosines, 0)
+        else:
+            yield second, first, cosines.T.copy(), self.counts.T
+        yield first, second, cosines, self.counts

@@ -1,27 +1,42 @@
-"""Movies that the same people like or dislike beyond what the additive effects explain."""
+"""Movies that the same people like or dislike beyond what the additive effects explain.
+
+The cosines are exact and all users count. Movies are dealt into blocks, and a task streams users'
+entries into one fixed tile of a block against a block. So no pair of ratings is ever shuffled, and
+the products of even the busiest user are spread over all tiles.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfit.functions.numeric import RANKING_DECIMALS
-from starfit.kernels.neighbours import Cutoff, column_products, nearest_movies
+from starfit.functions.numeric import RANKING_DECIMALS, clamp
+from starfit.kernels.neighbours import Tile
 from starfit.models.additive import AdditiveModel
 from starfit.models.matrix import cached_matrix, pair_residuals
+from starfit.operators.groups import KeyGroups
 from starfit.operators.lookup import Lookup
+from starfit.operators.ranking import top_per_group, with_place
+from starfit.schemas import PAIR
 from starfit.sources.scratch import checkpointed
 
 MIN_RATERS = 50
 ENTRIES_PER_SHARD = 10_000_000
+# A tile of two such blocks takes 64 MiB.
+MOVIES_PER_BLOCK = 2048
+TASKS_PER_CORE = 4
 # A vector this short is zero but for floating-point noise.
 ZERO_LENGTH = 1e-9
-PRODUCTS = "movie_id BIGINT, others ARRAY<BIGINT>, products ARRAY<DOUBLE>, counts ARRAY<BIGINT>"
-NEIGHBOURS = "movie_id BIGINT, place INT, other_movie_id BIGINT, n_common BIGINT, similarity DOUBLE"
+SHARES = "tile BIGINT, cells ARRAY<BIGINT>, products ARRAY<DOUBLE>, counts ARRAY<BIGINT>"
+NEAREST = "index BIGINT, other BIGINT, n_common BIGINT, similarity DOUBLE"
+COSINES = "index BIGINT, block BIGINT, cosines ARRAY<DOUBLE>"
 
 Key = tuple[pa.Scalar, ...]
 Batches = Iterator[pa.RecordBatch]
@@ -34,52 +49,135 @@ def similar_movies(
     min_raters: int = MIN_RATERS,
     entries_per_shard: int = ENTRIES_PER_SHARD,
 ) -> DataFrame:
-    """For each widely rated movie, the ``k`` whose residuals have the highest positive cosine.
+    """For each widely rated movie, the ``k`` whose residuals have the highest positive cosine."""
+    with _tiled(model, ratings, min_raters, entries_per_shard) as matrix:
+        found = matrix.from_tiles(partial(Tile.nearest, k=k, decimals=RANKING_DECIMALS), NEAREST)
+    found = found.withColumn("merit", _merit(F.col("similarity")))
+    nearest = top_per_group(found, ["index"], [F.desc("merit"), "other"], k)
+    for key, name in (("index", "movie_id"), ("other", "other_movie_id")):
+        ids = matrix.movies.rows.select("index", "movie_id").toDF(key, name)
+        nearest = matrix.movies.derive(ids, key).attach(nearest)
+    return nearest.select("movie_id", "place", "other_movie_id", "n_common", "similarity")
+
+
+def predict_from_neighbours(
+    model: AdditiveModel,
+    ratings: DataFrame,
+    holdout: DataFrame,
+    k: int = 20,
+    damping: float = 0.1,
+    min_raters: int = MIN_RATERS,
+) -> DataFrame:
+    """Holdout rows of fitted users and movies, with ``n_neighbours``, ``baseline``, ``prediction``.
 
-    The cosines are exact and all users count. They are a sparse matrix product, computed per shard
-    of users and then added up per movie. A self-join would instead shuffle every pair of movies
-    that a user rated, which grows with the square of that user's activity.
+    The neighbours are the ``k`` movies most similar to a row's own among those that its user rated.
+    The user's residuals on them, weighted by similarity, correct the additive ``baseline``;
+    ``damping`` is added to the total weight. Candidates stay in arrays and are cut block by block.
     """
-    users, n_entries = _user_rows(model, ratings, min_raters)
-    n_shards = max(1, math.ceil(n_entries / entries_per_shard))
-    # With fewer shards than cores, several tasks share a shard and divide the movies.
-    n_blocks = math.ceil(ratings.sparkSession.sparkContext.defaultParallelism / n_shards)
-    cutoff = Cutoff(k, RANKING_DECIMALS)
-
-    def multiply(task: Key, rows: Batches) -> Batches:
-        block = slice(task[0].as_py() % n_blocks, None, n_blocks)
-        return column_products(rows, block, cutoff if n_shards == 1 else None)
-
-    def add_up(movie: Key, rows: Batches) -> Batches:
-        return nearest_movies(movie[0].as_py(), rows, cutoff)
-
-    first_task = F.pmod(F.hash("user_id"), F.lit(n_shards)) * n_blocks
-    return (
-        users.withColumn("task", F.explode(F.sequence(first_task, first_task + (n_blocks - 1))))
-        .repartitionById(n_shards * n_blocks, "task")
-        .groupBy("task")
-        .applyInArrow(multiply, PRODUCTS)
-        .repartition(n_shards * n_blocks, "movie_id")
-        .groupBy("movie_id")
-        .applyInArrow(add_up, NEIGHBOURS)
+    with _tiled(model, ratings, min_raters, ENTRIES_PER_SHARD) as matrix:
+        cosines = Lookup.of_stored(matrix.from_tiles(Tile.rows, COSINES), "index", "block")
+        rated = Lookup.of(matrix.segments(F.col("residual")).rows(), "user_id")
+    asked = matrix.movies.select("index").attach(holdout.select(*PAIR), "inner").distinct()
+
+    def candidate(slot: Column, residual: Column) -> Column:
+        cosine, index = F.get("cosines", slot), slot * matrix.n_blocks + F.col("block")
+        order = (-_merit(cosine)).alias("rank"), index.alias("index")
+        return F.struct(*order, cosine.alias("weight"), (cosine * residual).alias("vote"))
+
+    def best(candidates: Column) -> Column:
+        return F.slice(F.sort_array(candidates), 1, k).alias("best")
+
+    def total(field: str) -> Column:
+        return F.aggregate("best", F.lit(0.0), lambda so_far, entry: so_far + entry[field])
+
+    similar = F.filter(F.zip_with("slots", "values", candidate), lambda entry: entry["rank"] < 0)
+    per_block = cosines.attach(rated.attach(asked, "inner"), "inner").select(*PAIR, best(similar))
+    corrections = per_block.groupBy(*PAIR).agg(best(F.flatten(F.collect_list("best")))).select(
+        *PAIR,
+        F.array_size("best").alias("n_neighbours"),
+        (total("vote") / (total("weight") + damping)).alias("correction"),
+    )
+    scored = Lookup.of(corrections, *PAIR).attach(model.attach(holdout, known_only=True))
+    return scored.fillna({"n_neighbours": 0, "correction": 0.0}).select(
+        *holdout.columns,
+        "n_neighbours",
+        clamp(model.prediction()).alias("baseline"),
+        clamp(model.prediction() + F.col("correction")).alias("prediction"),
     )
 
 
-def _user_rows(model: AdditiveModel, ratings: DataFrame, min_raters: int) -> tuple[DataFrame, int]:
-    """The matrix whose columns are the compared movies at length 1, and its number of entries.
-
-    A user's row has at most one entry per compared movie, however many ratings they gave.
-    """
-
-    def as_rows(entries: DataFrame) -> DataFrame:
-        entry = F.struct("movie_id", (F.col("residual") / F.col("length")).alias("value"))
-        rows = entries.groupBy("user_id").agg(F.collect_list(entry).alias("row"))
-        return rows.selectExpr("user_id", "row.movie_id AS movie_ids", "row.value AS values")
-
+def _merit(cosine: Column) -> Column:
+    """A cosine without its floating-point noise, rounded just as the tiles round it."""
+    return F.rint(cosine * 10.0**RANKING_DECIMALS)
+
+
+@dataclass(frozen=True)
+class _TiledMatrix:
+    """Residuals by user, and the compared movies with their ``index`` and vector ``length``."""
+
+    entries: KeyGroups
+    movies: Lookup
+    n_blocks: int
+    block_size: int
+    n_shards: int
+
+    def segments(self, value: Column) -> KeyGroups:
+        """Per user and ``block``, the ``slots`` of the rated movies and their ``values``."""
+        block = (F.col("index") % self.n_blocks).alias("block")
+        entry = F.struct(F.expr(f"int(index div {self.n_blocks}) AS slot"), value.alias("value"))
+
+        def gather(rows: DataFrame) -> DataFrame:
+            groups = self.movies.attach(rows, "inner").groupBy("user_id", block)
+            gathered = groups.agg(F.collect_list(entry).alias("row"))
+            return gathered.selectExpr("user_id", "block", "row.slot slots", "row.value values")
+
+        return self.entries.transform(gather)
+
+    def from_tiles(self, finish: Callable[[Tile], Batches], schema: str) -> DataFrame:
+        """Store what ``finish`` makes of each complete tile on or above the diagonal."""
+        n_shards, n_tiles = self.n_shards, math.comb(self.n_blocks + 1, 2)
+        empty = partial(Tile.empty, n_blocks=self.n_blocks, size=self.block_size)
+
+        def multiply(key: Key, users: Batches) -> Batches:
+            tile = empty(key[0].as_py()).add_users(users)
+            return finish(tile) if n_shards == 1 else tile.shares()
+
+        def add_up(key: Key, shares: Batches) -> Batches:
+            return finish(empty(key[0].as_py()).add_shares(shares))
+
+        own = self.segments(F.col("residual") / F.col("length"))
+        others = own.transform(lambda r: r.toDF("user_id", "other", "other_slots", "other_values"))
+        pairs = own.join(others, "user_id").rows().where("block <= other")
+        task = f"(other * (other + 1) div 2 + block) * {n_shards} + pmod(hash(user_id), {n_shards})"
+        tasks = (
+            pairs.selectExpr("*", f"block * {self.n_blocks} + other tile", f"int({task}) task")
+            .drop("user_id", "block", "other")
+            .repartitionById(n_tiles * n_shards, "task")
+            .groupBy("tile", "task")
+        )
+        if n_shards == 1:
+            return checkpointed(tasks.applyInArrow(multiply, schema))
+        shares = tasks.applyInArrow(multiply, SHARES)
+        return checkpointed(shares.groupBy("tile").applyInArrow(add_up, schema))
+
+
+@contextmanager
+def _tiled(
+    model: AdditiveModel, ratings: DataFrame, min_raters: int, entries_per_shard: int
+) -> Iterator[_TiledMatrix]:
     raters, length = F.count("*").alias("raters"), F.sqrt(F.sum(F.col("residual") ** 2))
     is_compared = (F.col("raters") >= min_raters) & (F.col("length") > ZERO_LENGTH)
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
     with cached_matrix(pair_residuals(model, ratings)) as matrix:
         lengths = matrix.entries.rows().groupBy("movie_id").agg(raters, length.alias("length"))
-        compared = Lookup.of(lengths.where(is_compared), "movie_id")
-        users = checkpointed(matrix.per_user(compared, as_rows))
-    return users, compared.rows.agg(F.sum("raters")).first()[0] or 0
+        placed = with_place(lengths.where(is_compared), ["movie_id"], dtype="bigint")
+        movies = Lookup.of(placed.withColumn("index", F.col("place") - 1).drop("place"), "movie_id")
+        n_movies, n_entries = (n or 1 for n in movies.rows.agg(raters, F.sum("raters")).first())
+        wanted_shards = math.ceil(n_entries / entries_per_shard)
+        n_tasks = min(max(cores, wanted_shards), TASKS_PER_CORE * cores)
+        # More blocks repeat the entries, and more shards of users repeat the tiles. Shards are used
+        # only as long as all their tiles together stay smaller than the entries.
+        n_shards = max(1, min(wanted_shards, n_entries // n_movies**2, cores))
+        n_blocks = max(math.isqrt(2 * n_tasks // n_shards), math.ceil(n_movies / MOVIES_PER_BLOCK))
+        block_size = math.ceil(n_movies / n_blocks)
+        yield _TiledMatrix(matrix.entries, movies, n_blocks, block_size, n_shards)

@@ -3,14 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from starfit.models.additive import fit
 from starfit.models.backfit import backfit
+from starfit.models.effects import movie_and_user, plain
+from starfit.models.similarity import similar_movies
 from starfit.models.sweep import sweep
 from starfit.models.tuning import cross_validate
 from starfit.operators.enrich import categories
-from starfit.queries import basics, profiles
+from starfit.operators.lookup import BROADCAST_SETTING
+from starfit.queries import basics, profiles, tuning
 from starfit.sources.tables import Tables
-from tests.support import assert_same_rows, data_folder, final_plan
+from starfit.streaming.scoring import ErrorMonitor, Predictions
+from tests.support import assert_same_rows, data_folder, final_plan, settings, traffic
 
 SHUFFLE_BY_USER = re.compile(r"- Exchange hashpartitioning\(user_id")
 
@@ -32,8 +38,10 @@ def after_each_checkpoint(spark, monkeypatch):
 
 
 def test_filters_reach_the_scan(spark):
-    plan = final_plan(basics.ratings_with_stars(spark, data_folder("sf0.001")))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = final_plan(basics.ratings_with_stars(spark, data_folder("sf0.001")))
     assert "PushedFilters: [IsNotNull(user_id)" in plan and "Exchange" not in plan
+    assert "EqualTo(rating,3.0)" in plan
 
 
 def test_genre_counts_never_read_titles(spark, after_each_checkpoint):
@@ -59,6 +67,62 @@ def test_a_search_over_41_penalties_shuffles_the_ratings_once(spark, after_each_
     assert not re.search("Python|Arrow|NestedLoop|Cartesian", "".join(plans))
 
 
+@pytest.fixture(scope="module")
+def many_users(spark, tmp_path_factory):
+    """100,000 made-up ratings in a session that can broadcast their movies but not their users."""
+    session, folder = spark.newSession(), tmp_path_factory.mktemp("many-users")
+    session.conf.set(BROADCAST_SETTING, "150000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ratings = "id % 9973 user_id", "id % 101 movie_id", "id % 7 / 2 rating", "id * 999 rated_at"
+    session.range(100_000).selectExpr(*ratings).write.parquet(f"{folder}/ratings.parquet")
+    movies = "id movie_id", "'' title", "string(id % 9) genres"
+    session.range(100).selectExpr(*movies).write.parquet(f"{folder}/movies.parquet")
+    return Tables(session, str(folder))
+
+
+def shuffled_columns(rows):
+    """The columns of each shuffle that the plan of some rows has."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    return re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+
+
+def test_a_large_study_copies_the_ratings_once_and_never_shuffles_them_with_genres(
+    many_users, after_each_checkpoint
+):
+    spark, shuffles = many_users.spark, []
+    after_each_checkpoint(lambda rows: shuffles.extend(shuffled_columns(rows)))
+    with traffic(spark) as moved:
+        assert tuning.model_comparison(spark, many_users.folder).where("rmse > 0").count() == 8
+    assert moved["outputRecords"] < 130_000 and moved["inputRecords"] < 1_200_000
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    fit(many_users.ratings, plain(), categories(many_users.movies))
+    with_users = [columns for columns in shuffles if "user_id" in columns]
+    assert with_users and not any("genres" in columns for columns in with_users)
+
+
+@pytest.mark.parametrize("job_class", [Predictions, ErrorMonitor])
+def test_a_small_batch_does_not_shuffle_a_large_model(many_users, job_class, tmp_path):
+    spark, model = many_users.spark, fit(many_users.ratings, movie_and_user())
+    assert not model.lookup("user").is_small
+    batch = many_users.ratings.where("rated_at < 9990").withColumn("probe_id", F.col("rated_at"))
+    job = job_class(spark, str(tmp_path), model)
+    with traffic(spark) as moved:
+        job.write_batch(batch, 0)
+    assert moved["shuffleWriteRecords"] < 100
+    assert job.read().count() == job.read().dropna().count() > 0
+
+
+def test_more_shards_do_not_multiply_what_similar_movies_shuffles(spark):
+    ratings, sizes = Tables(spark, data_folder("sf0.01")).ratings, []
+    model = fit(ratings, movie_and_user())
+    for entries_per_shard in (10**7, 1000):
+        with traffic(spark) as moved:
+            similar_movies(model, ratings, 10, entries_per_shard=entries_per_shard).collect()
+        sizes.append(moved["shuffleWriteBytes"])
+    assert sizes[1] <= 2 * sizes[0]
+
+
 def test_an_iterative_fit_survives_losing_all_shuffle_output_and_cached_blocks(
     spark, odd_folder, after_each_checkpoint
 ):
