@@ -1,10 +1,17 @@
-"""What each single genre adds to a rating, by ridge regression."""
+"""What each single genre adds to a rating, by ridge regression.
+
+The normal equations are solved by conjugate gradients, with one pass over the categories per step.
+The equations among the most rated genres are inverted exactly to precondition them, so a usual
+catalogue is solved at the start and only checked, and a long tail of rare genres takes a few steps.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +20,18 @@ from starfit.functions.text import GENRE_SEPARATOR, genre_set
 from starfit.models.additive import centre
 from starfit.models.effects import DEFAULT_PENALTY
 from starfit.operators.enrich import rated_movies, sum_totals
-from starfit.operators.reshape import stack
+from starfit.operators.lookup import Lookup
+from starfit.operators.ranking import with_place
 from starfit.sources.scratch import checkpointed
 
 # The term that every movie has. No genre can be named like the separator.
 INTERCEPT = GENRE_SEPARATOR
+INVERTED_TERMS = 1024
+# The equations count as solved once the error is this share of what it is with all weights 0.
+TOLERANCE = 1e-12
+MAX_STEPS = 1000
+
+Linear = Callable[[np.ndarray], np.ndarray]
 
 
 def predict_from_genres(
@@ -25,29 +39,72 @@ def predict_from_genres(
 ) -> DataFrame:
     """For every catalogued movie, its ratings ``n`` and the ``prediction`` from its genres alone.
 
-    Ratings with the same genres form one weighted example. The penalty enters as one more example
-    per genre, which pulls that weight alone towards 0; unlike MLlib's own penalty, this leaves the
-    intercept free and does not depend on how labels and features are scaled.
+    The intercept has no penalty. Raises ``ArithmeticError`` rather than give an unfinished fit.
     """
     mean, rated = centre(rated_movies(ratings, movies.select("movie_id", "genres")))
-    genres = genre_set(F.col("genres"))
-    terms = F.array_append(genres, INTERCEPT).alias("terms")
     listed = movies.join(rated.rows.select("movie_id", "n"), "movie_id", "left").fillna({"n": 0})
     if mean is None:
         return listed.select("movie_id", "n", double(None).alias("prediction"))
 
-    categories = sum_totals(rated.rows, "genres")
-    observed = categories.select(terms, (F.col("total") / F.col("n")).alias("label"), "n")
-    pulls = (
-        categories.select(F.explode(genres).alias("genre"))
-        .distinct()
-        .select(F.array("genre"), F.lit(0.0), F.lit(penalty))
-        .toDF(*observed.columns)
-    )
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2**31 - 1),
-        LinearRegression(weightCol="n", fitIntercept=False, tol=1e-14, maxIter=1000),
-    ]
-    fitted = Pipeline(stages=stages).fit(checkpointed(stack([observed, pulls])))
-    scored = fitted.transform(listed.select("movie_id", "n", terms))
-    return scored.select("movie_id", "n", (F.col("prediction") + mean).alias("prediction"))
+    each_term = F.explode(F.array_append(genre_set(F.col("genres")), INTERCEPT)).alias("term")
+    uses = sum_totals(rated.rows, "genres").select("*", each_term)
+    order = [F.col("term") != INTERCEPT, F.desc("n"), "term"]
+    placed = with_place(sum_totals(uses, "term"), order, dtype="bigint")
+    terms = Lookup.of(placed.withColumn("index", F.col("place") - 1), "term")
+    indexes = terms.select("index")
+    weights = _by_index(terms, _solve(checkpointed(indexes.attach(uses)), terms, penalty))
+
+    # Adding in sorted order gives the same set of genres exactly the same sum.
+    gap = F.aggregate(F.sort_array(F.collect_list("value")), F.lit(0.0), lambda a, b: a + b)
+    weighted = weights.attach(indexes.attach(listed.select("movie_id", "n", each_term), "inner"))
+    return weighted.groupBy("movie_id", "n").agg((gap + mean).alias("prediction"))
+
+
+def conjugate_gradients(times: Linear, precondition: Linear, right_side: np.ndarray) -> np.ndarray:
+    """The solution of a positive definite system, given its product and a rough inverse."""
+    solution = precondition(right_side)
+    allowed = TOLERANCE**2 * (right_side @ solution)
+    residual, direction, previous = right_side - times(solution), 0.0, 1.0
+    for _ in range(MAX_STEPS):
+        correction = precondition(residual)
+        if (error := residual @ correction) <= allowed:
+            return solution
+        direction, previous = correction + error / previous * direction, error
+        product = times(direction)
+        step = error / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+    raise ArithmeticError(f"the genre weights did not converge in {MAX_STEPS} steps")
+
+
+def _solve(uses: DataFrame, terms: Lookup, penalty: float) -> np.ndarray:
+    """The weights, from a row per category and term. Only a few numbers per term are fetched."""
+    totals = terms.rows.select("index", "n", "total").toArrow().sort_by("index")
+    penalties = np.where(np.arange(len(totals)) == 0, 0.0, penalty)
+    diagonal, size = totals["n"].to_numpy() + penalties, min(len(totals), INVERTED_TERMS)
+
+    leading = _per_category(uses.where(F.col("index") < size)).withColumn("other", F.explode("all"))
+    cells = leading.groupBy("index", "other").agg(F.sum("n").alias("n")).toArrow()
+    block = np.diag(penalties[:size])
+    block[cells["index"].to_numpy(), cells["other"].to_numpy()] += cells["n"].to_numpy()
+    solve_block = partial(np.linalg.solve, block)
+
+    def precondition(vector: np.ndarray) -> np.ndarray:
+        return np.append(solve_block(vector[:size]), vector[size:] / diagonal[size:])
+
+    def times(vector: np.ndarray) -> np.ndarray:
+        fitted = _per_category(_by_index(terms, vector).attach(uses), "sum(value) AS fitted")
+        sums = fitted.groupBy("index").agg(F.expr("sum(n * fitted) AS product"))
+        return sums.toArrow().sort_by("index")["product"].to_numpy() + penalties * vector
+
+    return conjugate_gradients(times, precondition, totals["total"].to_numpy())
+
+
+def _per_category(uses: DataFrame, *aggregates: str) -> DataFrame:
+    """Each use's ``index`` beside ``all`` indexes of its category, and aggregates over those."""
+    gathered = map(F.expr, ["collect_list(index) AS all", *aggregates])
+    return uses.groupBy("genres", "n").agg(*gathered).withColumn("index", F.explode("all"))
+
+
+def _by_index(terms: Lookup, vector: np.ndarray) -> Lookup:
+    table = pa.table({"index": np.arange(len(vector)), "value": vector})
+    return terms.derive(terms.rows.sparkSession.createDataFrame(table), "index")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -10,11 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.models.additive import AdditiveModel
+from starfit.models.convergence import ConvergenceWarning
 from starfit.models.effects import DEFAULT_PENALTY
 from starfit.operators.genres import MAIN_GENRES
 from starfit.operators.lookup import Lookup
 from starfit.sources.scratch import checkpointed
 
+# Centres have settled once none moves by this share of the spread of the tastes.
+SETTLED_SHARE = 0.005
+
 
 def genre_tastes(
     model: AdditiveModel,
@@ -34,13 +40,21 @@ def genre_tastes(
     return model.with_residual(flagged.attach(ratings)).groupBy("user_id").agg(*map(taste, flags))
 
 
-def segment_users(tastes: DataFrame, k: int, seed: int = 1) -> DataFrame:
-    """Add ``segment``, 0 to ``k - 1``, by k-means on all columns but ``user_id``."""
+def segment_users(tastes: DataFrame, k: int, seed: int = 1, max_passes: int = 300) -> DataFrame:
+    """Add ``segment``, 0 to ``k - 1``, by k-means on all columns but ``user_id``.
+
+    Passes go on until the centres settle; if ``max_passes`` are used up, that gives a warning.
+    """
     tastes = checkpointed(tastes)
-    if tastes.isEmpty():
+    columns = tastes.drop("user_id").columns
+    variance = tastes.agg(sum(map(F.var_pop, columns))).first()[0]
+    if not variance:
         return tastes.withColumn("segment", F.lit(0))
-    features = array_to_vector(F.array(*tastes.drop("user_id").columns))
-    points = tastes.withColumn("features", features)
+    points = tastes.withColumn("features", array_to_vector(F.array(*columns)))
+    stopping = {"maxIter": max_passes, "tol": SETTLED_SHARE * math.sqrt(variance)}
     # MLlib's default solver fails when there are fewer distinct points than segments.
-    clusters = KMeans(k=k, seed=seed, solver="row", predictionCol="segment").fit(points)
+    clusters = KMeans(k=k, seed=seed, solver="row", predictionCol="segment", **stopping).fit(points)
+    if clusters.summary.numIter >= max_passes:
+        message = f"the segments had not settled after {max_passes} passes"
+        warnings.warn(message, ConvergenceWarning, stacklevel=2)
     return clusters.transform(points).drop("features")

@@ -6,9 +6,12 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starfit import schemas
+from starfit.models import genre_weights
 from starfit.models.additive import fit
+from starfit.models.convergence import ConvergenceWarning
 from starfit.models.effects import movie_and_user
 from starfit.models.factors import FactorSettings, fit_factors
 from starfit.models.personal import recommend_by_taste
@@ -19,7 +22,7 @@ from starfit.models.spectrum import TOLERANCE, principal_components
 from starfit.queries import taste
 from starfit.sources.tables import Tables
 from tests import brute_force, odd_tables
-from tests.support import data_folder, frame, tuples
+from tests.support import assert_same_rows, data_folder, frame, tuples
 
 ROWS = odd_tables.rating_rows(4000, seed=5, n_users=150, n_movies=200)
 # User 1000 has rated every movie, and user 1001 all but a few.
@@ -72,7 +75,8 @@ def base(ratings):
 
 @pytest.fixture(scope="module")
 def factors(base, ratings):
-    return fit_factors(base, ratings, FactorSettings(rank=3, min_passes=1, max_passes=1))
+    with pytest.warns(ConvergenceWarning, match="after 1 passes"):
+        return fit_factors(base, ratings, FactorSettings(rank=3, max_passes=1))
 
 
 @pytest.mark.parametrize("k", [10, 70])
@@ -108,8 +112,27 @@ def test_factors_improve_held_out_predictions(spark, sample, allowed_ratio):
     assert error <= allowed_ratio * np.linalg.norm(scored.rating - scored.baseline)
 
 
-def test_similarities_added_up_from_many_shards_match_the_dense_product(ratings, base):
-    matrix = dense(brute_force.residuals(ROWS)).dropna(axis="columns", thresh=8)
+def test_probe_ratings_change_no_factor_prediction(spark, tmp_path):
+    tables = Tables(spark, data_folder("sf0.001"))
+    tables.read("ratings").write.parquet(f"{tmp_path}/ratings.parquet")
+    reversed_stars = tables.probe.withColumn("rating", 5.5 - F.col("rating"))
+    reversed_stars.write.parquet(f"{tmp_path}/probe_ratings.parquet")
+    runs = [taste.residual_factor_model(spark, folder) for folder in (tables.folder, str(tmp_path))]
+    assert_same_rows(*[run.drop("rating").toArrow() for run in runs])
+
+
+def test_factor_recommendations_differ_with_taste(spark, tmp_path):
+    # Even users love the even movies and hate the odd ones, and odd users the reverse.
+    dice = random.Random(0)
+    pairs = [(user, movie) for user in range(120) for movie in dice.sample(range(40), 20)]
+    rows = {"ratings": [(u, m, 5.0 - 4 * ((u + m) % 2), 0) for u, m in pairs], "movies": MOVIES}
+    listed = taste.factor_recommendations(spark, odd_tables.write(tmp_path, rows), k=3).collect()
+    assert len(listed) == 360 and all((row.user_id + row.movie_id) % 2 == 0 for row in listed)
+
+
+@pytest.mark.parametrize("min_raters", [8, 18], ids=["many tiles", "many shards"])
+def test_similarities_added_up_from_parts_match_the_dense_product(ratings, base, min_raters):
+    matrix = dense(brute_force.residuals(ROWS)).dropna(axis="columns", thresh=min_raters)
     unit = matrix.fillna(0) / np.sqrt((matrix**2).sum())
     cosines, common = unit.T @ unit, matrix.notna().astype(int).T @ matrix.notna().astype(int)
     expected = []
@@ -117,7 +140,7 @@ def test_similarities_added_up_from_many_shards_match_the_dense_product(ratings,
         nearest = sorted((-round(c, 9), other) for other, c in row.drop(movie).items() if c > 0)[:4]
         for place, (_, other) in enumerate(nearest, start=1):
             expected.append((movie, place, other, common.loc[movie, other], row[other]))
-    found = tuples(similar_movies(base, ratings, 4, min_raters=8, entries_per_shard=800))
+    found = tuples(similar_movies(base, ratings, 4, min_raters, entries_per_shard=50))
     assert [row[:4] for row in found] == [row[:4] for row in expected]
     assert [row[4] for row in found] == pytest.approx([row[4] for row in expected], abs=1e-9)
 
@@ -159,6 +182,28 @@ def test_genre_regression_matches_the_normal_equations(spark, odd_folder):
     assert [row[2] for row in found] == pytest.approx(design(sorted(genres)) @ weights, abs=1e-9)
 
 
+def test_genre_regression_stays_exact_with_thousands_of_genres(spark):
+    dice = random.Random(0)
+    genres = [{m % 3, *range(3 + 14 * m, 21 + 14 * m)} for m in range(300)]
+    movies = [(m, "", "|".join(map(str, own))) for m, own in enumerate(genres)]
+    rows = [(1, m, dice.randint(1, 10) / 2, 0) for m in range(300) for _ in range(1 + m % 2)]
+    assert len(set().union(*genres)) > 4096
+    # The same normal equations in their dual form, with the intercept as a constraint.
+    shared = np.array([[len(own & genres[row[1]]) for row in rows] for own in genres])
+    kernel, ones = shared[[row[1] for row in rows]] + 4 * np.eye(len(rows)), np.ones((len(rows), 1))
+    system = np.block([[kernel, ones], [ones.T, 0]])
+    *duals, intercept = np.linalg.solve(system, [*[row[2] for row in rows], 0])
+    catalogue = frame(spark, movies, schemas.MOVIES)
+    found = genre_weights.predict_from_genres(frame(spark, rows), catalogue)
+    assert [row[2] for row in tuples(found)] == pytest.approx(shared @ duals + intercept, abs=1e-9)
+
+
+def test_unsolved_equations_are_an_error(monkeypatch):
+    monkeypatch.setattr(genre_weights, "MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError):
+        genre_weights.conjugate_gradients(lambda x: x * np.arange(1, 6), lambda x: x, np.ones(5))
+
+
 @pytest.mark.parametrize("genres", [None, "Drama"])
 def test_genre_regression_predicts_the_mean_if_genres_tell_nothing(spark, tmp_path, genres):
     movies = [(1, "", genres), (2, "", "War")]
@@ -190,3 +235,9 @@ def test_segments_are_tight_groups_of_exact_tastes(spark):
 def test_users_of_one_taste_form_one_segment(spark):
     tastes = frame(spark, [(1, 0.5), (2, 0.5)], "user_id BIGINT, drama DOUBLE")
     assert tuples(segment_users(tastes, 5)) == [(1, 0.5, 0), (2, 0.5, 0)]
+
+
+def test_segments_that_have_not_settled_say_so(spark):
+    tastes = spark.range(500).selectExpr("id user_id", "sin(id) drama", "cos(id * id) comedy")
+    with pytest.warns(ConvergenceWarning):
+        assert segment_users(tastes, 5, max_passes=1).count() == 500
