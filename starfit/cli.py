@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from starfit.models.effects import DEFAULT_PENALTY, regularized
 from starfit.models.store import load_model, save_model
 from starfit.operators.enrich import categories
 from starfit.plans import merge, prepare
+from starfit.plans.deliveries import apply_deliveries
 from starfit.plans.questions import answer_questions
 from starfit.plans.refresh import apply_batch
 from starfit.plans.report import write_report
@@ -23,19 +25,25 @@ from starfit.session import build_session
 from starfit.sources import lines
 from starfit.sources.archives import EXPORT_FOLDER, Members, audit_archives, read_archive_folder
 from starfit.sources.saved import SavedTable
-from starfit.sources.tables import Tables, complete
+from starfit.sources.tables import Tables, complete, read_table
 from starfit.streaming.aggregates import GenreCounts, LatestRatings, MovieEffects, WeeklyRatings
 from starfit.streaming.ingest import IngestRatings
 from starfit.streaming.job import StreamJob
 from starfit.streaming.scoring import ErrorMonitor, Predictions
-from starfit.streaming.sources import parquet_stream, text_stream
+from starfit.streaming.sources import parquet_stream, text_stream, warn_of_waiting_files
 
 SHOWN_ROWS = 100
 ARGUMENTS = {
     "tables": {"help": "folder with ratings.parquet, movies.parquet and the other input tables"},
+    "source": {"help": "folder of input tables, or of sets saved by split or prepare-sets"},
     "archives": {"help": "folder of ZIP files"},
     "text": {"help": "folder of '::'-delimited text files"},
-    "rows": {"help": "Parquet file or folder of ratings"},
+    "movie_text": {"help": "folder of '::'-delimited catalogue files"},
+    "rows": {"help": "Parquet file or folder of ratings, or a table that another command saved"},
+    "subset": {
+        "help": "which of the sets saved in --rows to use",
+        "choices": ("working", "train", "test", "validation"),
+    },
     "inbox": {"help": "folder in which new files arrive"},
     "output": {"help": "folder in which the job keeps its results"},
     "model": {"help": "folder of a saved model"},
@@ -82,6 +90,15 @@ def study_archives(
     return prepare.study_archive_folder(spark, archives, output, Members.inside(members))
 
 
+@command
+def report_archives(
+    spark: SparkSession, archives: str, output: str, members: str = EXPORT_FOLDER
+) -> None:
+    """Save a three-way split of archives and its report, or resume from the saved split."""
+    load_archives = partial(read_archive_folder, spark, archives)
+    prepare.report_archives(spark, load_archives, output, Members.inside(members))
+
+
 @command
 def scan_ratings(spark: SparkSession, text: str, output: str) -> None:
     """Parse rating files into the tables 'ratings' and 'quarantine'."""
@@ -123,11 +140,33 @@ def merge_movies(spark: SparkSession, tables: str, text: str, output: str) -> Da
 
 
 @command
-def questions(spark: SparkSession, tables: str, rows: str | None = None) -> DataFrame:
-    """Answer the standard questions about the ratings table, or about other rows."""
+def merge_deliveries(
+    spark: SparkSession, tables: str, text: str, movie_text: str, output: str
+) -> DataFrame:
+    """Upsert rating files and catalogue files, and report how each genre's ratings changed."""
+    deliveries = lines.read_lines(spark, text), lines.read_numbered_lines(spark, movie_text)
+    return apply_deliveries(Tables(spark, tables), *deliveries, output)
+
+
+@command
+def questions(
+    spark: SparkSession, tables: str, rows: str | None = None, subset: str | None = None
+) -> DataFrame:
+    """Answer the standard questions. Rows that have titles and genres need no catalogue."""
     source = Tables(spark, tables)
-    ratings = source.ratings if rows is None else _read_ratings(spark, rows)
-    return answer_questions(ratings, source.movies, source.read("title_candidates"))
+    rows = rows or source.path("ratings")
+    ratings = prepare.SavedSets(spark, rows).read_set(subset) if subset else read_table(spark, rows)
+    movies = None if {"title", "genres"} <= set(ratings.columns) else source.movies
+    return answer_questions(complete(ratings), movies, source.read("title_candidates"))
+
+
+@command
+def question_archives(
+    spark: SparkSession, tables: str, archives: str, output: str, members: str = EXPORT_FOLDER
+) -> DataFrame:
+    """Save the archives' sets, and answer the standard questions about the working set."""
+    prepare_sets(spark, archives, output, members)
+    return questions(spark, tables, output, "working")
 
 
 @command
@@ -138,17 +177,20 @@ def split(spark: SparkSession, tables: str, output: str) -> None:
 
 
 @command
-def study(spark: SparkSession, tables: str) -> DataFrame:
-    """Compare the eight models."""
-    source = Tables(spark, tables)
-    return Study.of(source.ratings, source.movies).results()
+def study(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
+    """Compare the eight models, and with --model save the tuned and validated one."""
+    with _open_study(spark, source) as opened:
+        results = opened.results()
+        if model:
+            opened.save_final_model(model)
+    return results
 
 
 @command
-def report(spark: SparkSession, tables: str, output: str) -> None:
+def report(spark: SparkSession, source: str, output: str) -> None:
     """Save the data behind each chart and figure of the study."""
-    source = Tables(spark, tables)
-    write_report(Study.of(source.ratings, source.movies), output)
+    with _open_study(spark, source) as opened:
+        write_report(opened, output)
 
 
 @command
@@ -161,17 +203,23 @@ def train(spark: SparkSession, tables: str, model: str, penalty: float = DEFAULT
 @command
 def score(spark: SparkSession, tables: str, model: str, rows: str) -> DataFrame:
     """Predict rows with a saved model. Of the tables, only the catalogue is read."""
-    unscored = spark.read.parquet(rows)
+    unscored = read_table(spark, rows)
     with_genres = categories(Tables(spark, tables).movies).attach(unscored.drop("genres"))
     return load_model(spark, model).predict(with_genres).select(*unscored.columns, "prediction")
 
 
 @command
 def refresh(
-    spark: SparkSession, model: str, batch: str, rows: str, penalty: float = DEFAULT_PENALTY
+    spark: SparkSession,
+    model: str,
+    batch: str,
+    rows: str,
+    penalty: float | None = None,
+    tables: str | None = None,
 ) -> None:
-    """Add a batch of ratings to saved movie and user effects; the first batch starts them."""
-    apply_batch(spark, model, batch, _read_ratings(spark, rows), penalty)
+    """Add a batch of ratings to a model, which keeps its penalty. A trained one needs --tables."""
+    ratings = complete(read_table(spark, rows, schemas.RATINGS))
+    apply_batch(spark, model, batch, ratings, penalty, Tables(spark, tables) if tables else None)
 
 
 @command
@@ -180,6 +228,7 @@ def stream_ingest(
 ) -> None:
     """Load arriving text files of ratings, setting bad lines aside."""
     job = IngestRatings(spark, output, Tables(spark, tables).movies)
+    warn_of_waiting_files(spark, inbox)
     job.start(text_stream(spark, inbox), every).awaitTermination()
 
 
@@ -227,12 +276,13 @@ def stream_monitor(
     _follow(job, inbox, "ratings", every)
 
 
-def _read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    ratings = spark.read.schema(schemas.RATINGS).parquet(path)
-    return complete(ratings.select(*schemas.RATING_COLUMNS))
+def _open_study(spark: SparkSession, source: str) -> Study:
+    sets, tables = prepare.SavedSets(spark, source), Tables(spark, source)
+    return sets.study() if sets.exists() else Study.of(tables.ratings, tables.movies)
 
 
 def _follow(job: StreamJob, inbox: str, table: str, every: str | None) -> None:
+    warn_of_waiting_files(job.spark, inbox)
     job.start(parquet_stream(job.spark, inbox, table), every).awaitTermination()
 
 

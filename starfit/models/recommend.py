@@ -22,16 +22,22 @@ PAGE = 64
 
 
 def recommend_unseen(
-    ratings: DataFrame, movies: DataFrame, k: int, penalty: float = DEFAULT_PENALTY
+    ratings: DataFrame,
+    movies: DataFrame,
+    k: int,
+    penalty: float = DEFAULT_PENALTY,
+    most_rated: bool = False,
 ) -> DataFrame:
     """For each user, the ``k`` catalogued movies that they have not rated and would rate highest.
 
     The scan that fits the user effects also marks what each user rated on the chart's first page,
     which settles nearly everybody. Only users with too few gaps there are followed further down.
+    With ``most_rated``, the chart goes by the number of ratings instead of the movie effect.
     """
     movie, user = movie_and_user(penalty)
     model = fit(ratings, [movie])
-    chart = _chart(model.table("movie").join(movies, "movie_id", "left_semi"))
+    merit = F.col("n") if most_rated else comparable(F.col("effect"))
+    chart = _chart(model.table("movie").join(movies, "movie_id", "left_semi"), merit)
     charted = chart.select("position").attach(ratings)
     users = checkpointed(
         model.with_residual(charted).groupBy("user_id").agg(
@@ -53,9 +59,9 @@ def recommend_unseen(
     return listed.select("user_id", "place", "movie_id", prediction.alias("prediction"))
 
 
-def _chart(effects: DataFrame) -> Lookup:
+def _chart(effects: DataFrame, merit: Column) -> Lookup:
     """Each movie's ``effect`` and ``position``, from 0 for the best."""
-    contenders = effects.withColumn("merit", comparable(F.col("effect")))
+    contenders = effects.withColumn("merit", merit)
     placed = with_place(contenders, [F.desc("merit"), "movie_id"], dtype="bigint")
     return Lookup.of(placed.selectExpr("movie_id", "effect", "place - 1 AS position"), "movie_id")
 

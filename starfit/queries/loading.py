@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starfit.operators.enrich import catalogue, enrich
 from starfit.operators.reshape import stack_labelled
 from starfit.plans import merge
+from starfit.plans.deliveries import apply_deliveries
 from starfit.plans.prepare import SavedSets, prepare_sets
+from starfit.plans.questions import answer_questions
 from starfit.sources import archives, lines
 from starfit.sources.saved import SavedTable
 from starfit.sources.scratch import new_folder
@@ -52,6 +54,13 @@ def prepare_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return prepare_sets(delivered, new_folder(spark, "sets")).read()
 
 
+def archives_to_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard questions, answered from the archives' saved working set alone."""
+    tables = Tables(spark, folder)
+    sets = prepare_sets(tables.read("rating_archives"), new_folder(spark, "sets"))
+    return answer_questions(sets.read_set("working"), None, tables.read("title_candidates"))
+
+
 def enrich_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Every rating, complete or not, with its movie's title and genres."""
     tables = Tables(spark, folder)
@@ -83,3 +92,10 @@ def merge_movie_lines(spark: SparkSession, folder: str) -> DataFrame:
     stored = merge.store_movies(tables.movies, new_folder(spark, "catalogue"))
     changes = merge.merge_movie_lines(stored, tables.read("movie_lines"))
     return merge.with_outcomes(stored, changes)
+
+
+def deliveries_to_genre_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each genre's current ratings and their mean, before and after both deliveries are merged."""
+    tables = Tables(spark, folder)
+    deliveries = tables.read("rating_lines"), tables.read("movie_lines")
+    return apply_deliveries(tables, *deliveries, new_folder(spark, "deliveries"))

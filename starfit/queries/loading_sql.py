@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in ``loading``. SQL cannot open the archives."""
 
-from starfit.queries.shared_sql import DELIVERED_RATINGS, JUDGED_LINES, RATED
+from starfit.queries.shared_sql import DELIVERED_RATINGS, EACH_PIECE, JUDGED_LINES, RATED
 
 SCAN_RATINGS = f"WITH {DELIVERED_RATINGS} FROM delivered"
 
@@ -40,3 +40,15 @@ SELECT movie_id, coalesce(d.title, m.title) AS title, coalesce(d.genres, m.genre
     WHEN d.movie_id IS NULL OR (d.title = m.title AND d.genres = m.genres) THEN 'kept'
     ELSE 'updated' END AS outcome
 FROM movies m FULL JOIN delivered d USING (movie_id)"""
+
+DELIVERIES_TO_GENRE_REPORT = f"""WITH {RATED},
+states AS (
+    SELECT rating, genres, false AS is_after FROM rated
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1
+    UNION ALL SELECT rating, genres, true
+    FROM ({MERGE_RATING_LINES}) LEFT JOIN ({MERGE_MOVIE_LINES}) USING (movie_id))
+SELECT genre, count(*) FILTER (NOT is_after) AS n_before,
+       avg(rating) FILTER (NOT is_after) AS mean_before,
+       count(*) FILTER (is_after) AS n_after, avg(rating) FILTER (is_after) AS mean_after
+FROM (SELECT *, {EACH_PIECE} AS genre FROM states) GROUP BY genre"""

@@ -27,7 +27,8 @@ FROM (SELECT probe_id, (SELECT avg(rating) FROM rated) AS mu, movie_effect, user
       LEFT JOIN plain_weekday USING (day_of_week)
       LEFT JOIN plain_category c ON c.genres IS NOT DISTINCT FROM p.genres)"""
 
-SCORE_WITH_SAVED_MODEL = f"""WITH {FINAL}
+# All probe rows as scored by the tables of a model named final.
+FINAL_PREDICTIONS = f"""
 SELECT probe_id,
        {limited("mu + movie_effect + user_effect + weekday_effect + c.effect")} AS prediction
 FROM (SELECT *, {CALENDAR} FROM probe_ratings LEFT JOIN movies USING (movie_id)) p
@@ -35,6 +36,8 @@ LEFT JOIN final_movie USING (movie_id) LEFT JOIN final_user USING (user_id)
 LEFT JOIN final_weekday USING (day_of_week)
 LEFT JOIN final_category c ON c.genres IS NOT DISTINCT FROM p.genres"""
 
+SCORE_WITH_SAVED_MODEL = f"WITH {FINAL} {FINAL_PREDICTIONS}"
+
 CLAMP_GAIN = f"""WITH {PLAIN},
 predictions AS (
     SELECT rating, unnest(range(5)) AS n_effects,

@@ -1,6 +1,13 @@
 """DuckDB statements of the queries in ``taste`` that have one exact answer."""
 
-from starfit.queries.shared_sql import EACH_GENRE, RATED, SHRUNK, limited, two_effects
+from starfit.queries.shared_sql import (
+    EACH_GENRE,
+    RATED,
+    SHRUNK,
+    limited,
+    scored_by_two,
+    two_effects,
+)
 
 BEST_AND_WORST_MOVIES = f"""WITH {RATED}, {two_effects("listed", "rated", "[0, 4]")}
 SELECT penalty::INT AS penalty, side, (row_number() OVER (
@@ -29,7 +36,35 @@ FROM (SELECT *, unnest(range(1, user_n + 11)) AS standing FROM shrunk_user)
 JOIN chart USING (standing) ANTI JOIN rated USING (user_id, movie_id)
 QUALIFY place <= 10"""
 
-SIMILAR_MOVIES = f"""WITH {SHRUNK},
+RECOMMENDATION_QUALITY = f"""WITH {SHRUNK},
+methods(method) AS (VALUES ('regularized'), ('popular')),
+chart AS (
+    SELECT method, movie_id, row_number() OVER (
+        PARTITION BY method
+        ORDER BY if(method = 'popular', movie_n, round(movie_effect, 9)) DESC, movie_id) AS standing
+    FROM (SELECT *, unnest(['regularized', 'popular']) AS method FROM shrunk_movie)
+    SEMI JOIN movies USING (movie_id)),
+lists AS (
+    SELECT method, user_id, movie_id,
+           row_number() OVER (PARTITION BY method, user_id ORDER BY standing) AS place
+    FROM (SELECT user_id, unnest(range(1, user_n + 11)) AS standing FROM shrunk_user)
+    JOIN chart USING (standing) ANTI JOIN rated USING (user_id, movie_id)
+    QUALIFY place <= 10),
+liked AS (
+    SELECT DISTINCT method, user_id, movie_id
+    FROM probe JOIN chart USING (movie_id) SEMI JOIN shrunk_user USING (user_id)
+    ANTI JOIN rated USING (user_id, movie_id) WHERE rating >= 4),
+judged AS (
+    SELECT method, count(*) AS n_liked, count(place) AS hits,
+           coalesce(sum(1 / log2(place + 1)), 0) AS gain
+    FROM liked LEFT JOIN lists USING (method, user_id, movie_id) GROUP BY method, user_id)
+SELECT method, count(hits) AS n_users, avg(hits / 10) AS precision_at_10,
+       avg(hits / n_liked) AS recall_at_10,
+       avg(gain / list_sum([1 / log2(p + 2) FOR p IN range(least(n_liked, 10))])) AS ndcg_at_10,
+       (SELECT count(DISTINCT movie_id) FROM lists WHERE method = methods.method) AS n_movies
+FROM methods LEFT JOIN judged USING (method) GROUP BY methods.method"""
+
+MOVIE_COSINES = f"""{SHRUNK},
 entries AS (SELECT user_id, movie_id, avg(residual) AS entry FROM shrunk_residuals GROUP BY ALL),
 compared AS (
     SELECT movie_id, sqrt(sum(entry * entry)) AS norm FROM entries
@@ -39,9 +74,26 @@ scaled AS (
 cosines AS (
     SELECT a.movie_id, b.movie_id AS other_movie_id, count(*) AS n_common,
            sum(a.entry * b.entry) AS similarity
-    FROM scaled a JOIN scaled b USING (user_id) WHERE a.movie_id <> b.movie_id GROUP BY ALL)
+    FROM scaled a JOIN scaled b USING (user_id) WHERE a.movie_id <> b.movie_id GROUP BY ALL)"""
+
+SIMILAR_MOVIES = f"""WITH {MOVIE_COSINES}
 SELECT movie_id, (row_number() OVER (
            PARTITION BY movie_id ORDER BY round(similarity, 9) DESC, other_movie_id))::INT AS place,
        other_movie_id, n_common, similarity
 FROM cosines WHERE round(similarity, 9) > 0
 QUALIFY place <= 10"""
+
+NEIGHBOUR_PREDICTIONS = f"""WITH {MOVIE_COSINES},
+neighbours AS (
+    SELECT probe_id, similarity, entry
+    FROM probe p JOIN entries e USING (user_id)
+    JOIN cosines c ON c.movie_id = p.movie_id AND c.other_movie_id = e.movie_id
+    WHERE round(similarity, 9) > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY probe_id ORDER BY round(similarity, 9) DESC, other_movie_id) <= 20),
+corrections AS (
+    SELECT probe_id, count(*) AS n, sum(similarity * entry) / (sum(similarity) + 0.1) AS correction
+    FROM neighbours GROUP BY probe_id)
+SELECT probe_id, rating, coalesce(n, 0)::INT AS n_neighbours, {limited("by_two")} AS baseline,
+       {limited("by_two + coalesce(correction, 0)")} AS prediction
+FROM {scored_by_two("shrunk", "probe")} LEFT JOIN corrections USING (probe_id)"""

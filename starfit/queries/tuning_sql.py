@@ -1,6 +1,7 @@
 """DuckDB statements of the queries in ``tuning``. SQL cannot open the archives."""
 
 from starfit.queries.profiles_sql import NEAREST_BUCKET
+from starfit.queries.scoring_sql import FINAL_PREDICTIONS
 from starfit.queries.shared_sql import (
     PENALTY_GRID,
     PLAIN,
@@ -121,7 +122,13 @@ SELECT user_id, movie_id, rating, rated_at, penalty, by_four AS raw_prediction,
        {limited("by_four")} AS prediction
 FROM on_validation"""
 
-REPORT_TABLES = f"""WITH {SPLIT}, {STUDY},
+STUDY_TO_PREDICTIONS = f"""WITH {SPLIT}, {STUDY}
+SELECT probe_id, (SELECT penalty FROM tuned) AS penalty,
+       (SELECT rmse FROM results WHERE step = 8) AS validation_rmse, prediction
+FROM ({FINAL_PREDICTIONS})"""
+
+# The report, given the tables train, test and validation.
+FIGURES = f"""{STUDY},
 bars AS (
     SELECT genres, avg(rating) AS mean_rating, stddev_samp(rating) AS sd_rating
     FROM train GROUP BY genres HAVING count(*) >= 1000),
@@ -143,3 +150,5 @@ UNION ALL SELECT 'test_range', unnest(['min', 'max']), unnest([min(by_four), max
     FROM on_test
 UNION ALL SELECT 'validation_range', unnest(['min', 'max']), unnest([min(by_four), max(by_four)])
     FROM on_validation"""
+
+REPORT_TABLES = f"WITH {SPLIT}, {FIGURES}"

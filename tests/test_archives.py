@@ -1,19 +1,31 @@
+from collections import Counter
 from fractions import Fraction
+from unittest.mock import Mock
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from starfit import schemas
-from starfit.kernels.unzip import BLOCK_BYTES
+from starfit.kernels import files, unzip
+from starfit.kernels.files import BLOCK_BYTES
 from starfit.plans.prepare import SavedSets, study_archive_folder, study_archives
-from starfit.queries import loading
+from starfit.queries import loading, tuning
 from starfit.queries.shared_sql import CALENDAR
-from starfit.queries.tuning_sql import STUDY
+from starfit.queries.tuning_sql import FIGURES, STUDY
 from starfit.sources import archives
 from starfit.sources.tables import Tables
 from tests import brute_force
 from tests.odd_tables import zipped
-from tests.support import arrow_table, assert_same_rows, data_folder, frame, in_order, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    data_folder,
+    frame,
+    in_order,
+    settings,
+    tuples,
+)
 
 RATINGS, MOVIES = archives.EXPORT_MEMBERS
 
@@ -75,17 +87,80 @@ def test_a_member_that_fails_its_checksum_gives_no_rows_at_all(spark):
     assert archives.audit_archives(table).first().status == "unreadable"
 
 
-def test_a_folder_is_numbered_by_path_and_its_empty_files_are_kept(spark, tmp_path):
-    assert archives.read_archive_folder(spark, str(tmp_path)).isEmpty()
-    (tmp_path / "later").mkdir()
-    files = {"a b+é#1%20.zip": b"1", "empty.zip": b"", "later/empty.zip": b"2"}
-    for name, content in files.items():
-        (tmp_path / name).write_bytes(content)
-    assert tuples(archives.read_archive_folder(spark, str(tmp_path))) == [
-        (1, "a b+é#1%20.zip", b"1"),
-        (2, "empty.zip", None),
-        (3, "empty.zip", b"2"),
-    ]
+@pytest.mark.parametrize("held_bytes", [0, unzip.HELD_BYTES])
+def test_members_are_checked_whether_or_not_they_fit_in_memory(monkeypatch, held_bytes):
+    monkeypatch.setattr(unzip, "HELD_BYTES", held_bytes)
+    intact = zipped({RATINGS: "1::2::3::4", MOVIES: "2::A::B"}, compression=0)
+    # Each member in turn is corrupted on purpose.
+    contents = [intact, intact.replace(b"3::4", b"3::5"), intact.replace(b"A::B", b"A::C")]
+    batch = pa.record_batch({"archive_id": [1, 2, 3], "zip_bytes": contents})
+    [blocks] = unzip.inflate([batch], [RATINGS], checked=[MOVIES])
+    assert blocks["archive_id"].to_pylist() == [1, 1, 1]
+    assert blocks["text"].to_pylist() == [None, None, "1::2::3::4"]
+
+
+def test_a_failing_store_is_not_mistaken_for_a_damaged_archive():
+    file = Mock(size=lambda: 1000, read_at=Mock(side_effect=OSError("connection reset")))
+    with pytest.raises(files.StoreError):
+        unzip._blocks_if_intact(files._StoredFile(file), [RATINGS], [])
+
+
+def test_every_file_of_a_folder_is_audited_whatever_its_name_size_or_depth(spark, tmp_path):
+    inbox = tmp_path / "in é+1"
+    (inbox / "_later").mkdir(parents=True)
+    assert archives.read_archive_folder(spark, str(inbox)).isEmpty()
+    whole = zipped({RATINGS: "1::2::3::4\n" * 5000, MOVIES: ""}, compression=0)
+    contents = {"a b+é#1%20.zip": whole, "_b.zip": whole, "_later/.c.zip": zipped({})}
+    contents |= {"empty.zip": b"", "huge.bin": b"", "_SUCCESS": b"", ".empty.zip.crc": b"crc"}
+    for name, content in contents.items():
+        (inbox / name).write_bytes(content)
+    with open(inbox / "huge.bin", "wb") as sparse:
+        sparse.truncate(2**31 + 1)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 100}):
+        delivery = archives.read_archive_folder(spark, str(inbox))
+        assert tuples(archives.audit_archives(delivery)) == [
+            (1, "_b.zip", "ok", 5000, 5000, None),
+            (2, ".c.zip", "no_ratings", None, None, None),
+            (3, "a b+é#1%20.zip", "ok", 5000, 5000, 1),
+            (4, "empty.zip", "unreadable", None, None, None),
+            (5, "huge.bin", "unreadable", None, None, None),
+        ]
+        assert archives.member_lines(delivery).count() == 10_000
+    alone = archives.read_archive_folder(spark, str(inbox / "_b.zip"))
+    assert archives.archived_ratings(alone).count() == 5000
+
+
+def test_answers_come_from_the_working_set_and_each_archives_own_catalogue(spark, odd_folder):
+    rows = brute_force.archived_ratings(delivered(spark, odd_folder))
+    working, _ = brute_force.hold_out(rows, Fraction(1, 10), "1:outer")
+    found = loading.archives_to_answers(spark, odd_folder).collect()
+
+    def answers(question, key="item"):
+        return {row[key]: row.answer for row in found if row.question == question}
+
+    users, movies, stars, *_, genres = zip(*working)
+    assert answers("shape") == {"rows": len(working), "columns": 6}
+    assert answers("distinct") == {"users": len(set(users)), "movies": len(set(movies))}
+    assert answers("rating", "rating") == Counter(stars)
+    assert answers("genre") == Counter(genres) and {"Drama", "Noir", "", None} <= set(genres)
+
+
+def on_archived_sets(rows, statement):
+    """The result of a statement over train, test and validation sets drawn by brute force."""
+    working, validation = brute_force.hold_out(
+        brute_force.archived_ratings(rows), Fraction(1, 10), "1:outer"
+    )
+    train, test = brute_force.hold_out(working, Fraction(1, 5), "1:inner")
+    schema = f"{schemas.RATINGS}, archive_id BIGINT, title STRING, genres STRING"
+    with duckdb.connect() as connection:
+        for name, part in {"train": train, "test": test, "validation": validation}.items():
+            connection.from_arrow(arrow_table(part, schema)).project(f"*, {CALENDAR}").create(name)
+        return connection.sql(statement).to_arrow_table()
+
+
+def test_the_report_of_archives_uses_the_same_three_sets(spark, odd_folder):
+    expected = on_archived_sets(delivered(spark, odd_folder), f"WITH {FIGURES}")
+    assert_same_rows(tuning.archives_to_report(spark, odd_folder).toArrow(), expected)
 
 
 def test_study_of_a_folder_ignores_a_half_written_save_and_resumes_from_a_whole_one(
@@ -99,16 +174,7 @@ def test_study_of_a_folder_ignores_a_half_written_save_and_resumes_from_a_whole_
     frame(spark, [(1, 1, 5.0, 0)]).write.parquet(f"{output}/sets/v0000000001/rows/split=working")
     assert not SavedSets(spark, f"{output}/sets").exists()
 
-    working, validation = brute_force.hold_out(
-        brute_force.archived_ratings(rows), Fraction(1, 10), "1:outer"
-    )
-    train, test = brute_force.hold_out(working, Fraction(1, 5), "1:inner")
-    schema = f"{schemas.RATINGS}, archive_id BIGINT, title STRING, genres STRING"
-    with duckdb.connect() as connection:
-        for name, part in {"train": train, "test": test, "validation": validation}.items():
-            connection.from_arrow(arrow_table(part, schema)).project(f"*, {CALENDAR}").create(name)
-        expected = connection.sql(f"WITH {STUDY} FROM results").to_arrow_table()
-
+    expected = on_archived_sets(rows, f"WITH {STUDY} FROM results")
     first = study_archive_folder(spark, str(tmp_path / "zips"), str(output))
     assert_same_rows(first.toArrow(), expected)
     resumed = study_archives(spark, lambda: pytest.fail("archives were read again"), str(output))

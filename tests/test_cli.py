@@ -1,10 +1,15 @@
+from unittest.mock import patch
+
+import pyarrow.parquet as pq
 import pytest
 
 from starfit.cli import COMMANDS, main
+from starfit.operators import splitting
 from starfit.plans import merge
-from starfit.queries import profiles_sql, scoring_sql
+from starfit.queries import loading, profiles_sql, scoring_sql, tuning_sql
 from starfit.sources.saved import SavedTable
-from tests.support import assert_same_rows, duck, tuples
+from tests import odd_tables
+from tests.support import Stop, assert_same_rows, duck, stop_before_publishing, tuples
 
 
 def run(*arguments):
@@ -67,3 +72,60 @@ def test_the_later_file_wins_a_catalogue_merge(spark, odd_folder, inbox, tmp_pat
     run("merge-movies", odd_folder, inbox, tmp_path / "movies")
     table = merge.movies_table(spark, f"{tmp_path}/movies")
     assert tuples(table.read().where("movie_id = 70000")) == [(70000, "1", "4.5::5")]
+
+
+def saved(folder, *arguments):
+    """The result of a command."""
+    run("--save", folder, *arguments)
+    return pq.read_table(folder)
+
+
+def test_a_prepared_set_answers_questions_without_a_catalogue(spark, odd_folder, tmp_path):
+    zips, lists = tmp_path / "zips", tmp_path / "lists"
+    zips.mkdir()
+    for _, name, content in odd_tables.all_rows()["rating_archives"]:
+        (zips / name).write_bytes(content or b"")
+    candidates = spark.read.parquet(f"{odd_folder}/title_candidates.parquet")
+    candidates.write.parquet(f"{lists}/title_candidates.parquet")
+    run("prepare-sets", zips, tmp_path / "sets")
+    choice = "--rows", tmp_path / "sets", "--subset", "working"
+    later = saved(tmp_path / "answers", "questions", lists, *choice)
+    assert_same_rows(later, loading.archives_to_answers(spark, odd_folder).toArrow())
+
+
+def test_a_saved_split_feeds_the_study_its_report_and_later_scoring(spark, odd_folder, tmp_path):
+    def expected(statement):
+        return duck(odd_folder).sql(statement).to_arrow_table()
+
+    sets, model = tmp_path / "sets", tmp_path / "model"
+    run("split", odd_folder, sets)
+    with patch.object(splitting, "draw", side_effect=AssertionError("split again")):
+        errors = saved(tmp_path / "errors", "study", sets, "--model", model)
+        run("report", sets, tmp_path / "report")
+    assert_same_rows(errors, expected(tuning_sql.MODEL_COMPARISON))
+    figures = SavedTable(spark, f"{tmp_path}/report").read().toArrow()
+    assert_same_rows(figures, expected(tuning_sql.REPORT_TABLES))
+    probe, columns = f"{odd_folder}/probe_ratings.parquet", ["probe_id", "prediction"]
+    scored = saved(tmp_path / "out", "score", odd_folder, model, probe).select(columns)
+    assert_same_rows(scored, expected(tuning_sql.STUDY_TO_PREDICTIONS).select(columns))
+
+
+def test_queries_see_what_was_merged_into_their_folder(spark, inbox, tmp_path):
+    tables = odd_tables.write(tmp_path, {"ratings": [(70000, 1, 1.0, 2), (2, 1, 5.0, 2)]})
+    run("merge-ratings", tables, inbox, tmp_path / "ratings")
+    counts = saved(tmp_path / "out", "query", "rating_distribution", tables)
+    assert sorted(counts["rating"].to_pylist()) == [3.0, 5.0]
+
+
+def test_stopped_deliveries_can_be_applied_again(spark, inbox, tmp_path):
+    rows = {"ratings": [(70000, 1, 1.0, 2), (2, 70000, 5.0, 2)], "movies": [(1, "", "War|War")]}
+    command = "merge-deliveries", odd_tables.write(tmp_path, rows), inbox, inbox, tmp_path / "out"
+    with stop_before_publishing(survived=4), pytest.raises(Stop):
+        run(*command)
+    for _ in range(2):
+        run(*command)
+        assert tuples(SavedTable(spark, f"{tmp_path}/out/genre_report").read()) == [
+            (None, 1, 5.0, 0, None),
+            ("4.5::5", 0, None, 1, 5.0),
+            ("War", 2, 1.0, 2, 3.0),
+        ]

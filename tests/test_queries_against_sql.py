@@ -53,5 +53,10 @@ def test_a_query_returns_the_rows_of_its_statement(name, tables, inputs, runs):
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
 def test_a_query_without_a_statement_accepts_empty_tables(name, tables, runs):
-    n_models = {"archives_to_results": 8, "rmse_bootstrap": 3}.get(name, 0)
-    assert [row["rmse"] for row in runs[name, tables].result().to_pylist()] == [None] * n_models
+    column, expected = {
+        "archives_to_results": ("rmse", [None] * 8),
+        "archives_to_report": ("amount", [None] * 57),
+        "archives_to_answers": ("answer", [0] * 12 + [6]),
+        "rmse_bootstrap": ("rmse", [None] * 3),
+    }.get(name, (0, []))
+    assert sorted(runs[name, tables].result()[column].to_pylist(), key=bool) == expected
