@@ -1,4 +1,4 @@
-"""Voting on fingerprints, and finding close ones by the generalised pigeonhole principle.
+"""Finding close fingerprints by the generalised pigeonhole principle.
 
 If the bits are divided into m parts, with thresholds that add up to the distance less m - 1, then two
 fingerprints within the distance are within the threshold in some part. A threshold of -1 skips its
@@ -15,7 +15,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 
-from starfit.llm.kernels.arrays import flatten, group_sums, owners, ranges, runs
+from starfit.llm.kernels.arrays import flatten, owners, ranges, runs
 from starfit.llm.kernels.forest import thinned
 
 Batches = Iterator[pa.RecordBatch]
@@ -37,17 +37,6 @@ def mask_of(bits: Sequence[int]) -> int:
     return int(np.uint64(sum(1 << int(bit) for bit in bits)).view(np.int64))
 
 
-def vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Per list of hashes, the value that has the bits that more than half of them have."""
-    for lists in batches:
-        for part in runs(lists.value_lengths().to_numpy(), 2**16):
-            hashes, offsets = flatten(lists[part])
-            # One sum counts two bits, in its two halves.
-            sums = np.column_stack([group_sums(hashes >> bit & (1 << 32 | 1), offsets) for bit in range(32)])
-            wins = 2 * np.hstack([sums & 0xFFFFFFFF, sums >> 32]) > np.diff(offsets)[:, None]
-            yield pa.array(np.packbits(wins, bitorder="little").view("<i8"))
-
-
 def _counts(totals: np.ndarray) -> pa.RecordBatch:
     cells = np.flatnonzero(totals)
     return pa.record_batch({"cell": cells, "n": totals.ravel()[cells].astype(np.int64)})

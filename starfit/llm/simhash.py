@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.llm.documents import IDENTITY, batched, identified, keep_marked
 from starfit.llm.graph import with_components
 from starfit.llm.hamming import close_links
-from starfit.llm.kernels.hamming import vote
-from starfit.llm.text import lower_ascii, text_or_empty, words
+from starfit.llm.kernels.simhash import fingerprint_texts
+from starfit.llm.text import text_or_empty
 from starfit.operators.lookup import Lookup
 from starfit.sources.scratch import checkpointed, written
 
@@ -21,14 +23,8 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     XXH64. A bit is set if more than half of the votes have it. A shorter text is one shingle, and a
     text without words has the fingerprint 0.
     """
-    rows = identified(docs, words(lower_ascii(text_or_empty())).alias("words"))
-    n_words = F.array_size("words")
-    starts = F.when(n_words > 0, F.sequence(F.lit(0), F.greatest(n_words - shingle_words, F.lit(0))))
-    hashes = F.transform(
-        F.coalesce(starts, F.array()),
-        lambda start: F.xxhash64(F.concat_ws(" ", *[F.get("words", start + n) for n in range(shingle_words)])),
-    )
-    return rows.select(*IDENTITY, batched(vote, "BIGINT", hashes).alias("fingerprint"))
+    kernel = partial(fingerprint_texts, shingle_words=shingle_words)
+    return identified(docs, batched(kernel, "BIGINT", text_or_empty()).alias("fingerprint"))
 
 
 def simhash_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
