@@ -99,7 +99,7 @@ def _is_usable() -> Column:
 def _sorted_passes(
     nodes: DataFrame, seeds: tuple[tuple[int, int], ...], threshold: float, window: int, block_rows: int
 ) -> DataFrame:
-    """The verified pairs of some passes.
+    """Links that connect what the verified pairs of some passes connect.
 
     Only signatures are sorted. The order is cut into blocks that overlap by one window, so a task's
     share is bounded whatever the labels, and no window is cut off at the edge of a partition.
@@ -115,7 +115,7 @@ def _sorted_passes(
     blocks = F.expr(f"explode(sequence((place - {window}) div {size}, place div {size}))")
 
     def compare(block: pa.Table) -> pa.Table:
-        return cosines.window_pairs(block, window, threshold)
+        return cosines.window_links(block, window, threshold)
 
     return placed.withColumn("block", blocks).groupBy("block", "width").applyInArrow(compare, LINKS)
 

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from starfit.llm.kernels.arrays import flatten, ranges, to_lists
+from starfit.llm.kernels.forest import stars
 
 SIGNATURE_BITS = 64
 ROWS_AT_ONCE = 128
@@ -34,8 +35,8 @@ def signatures(batches: Iterator[pa.Array], seeds: Sequence[Sequence[int]]) -> I
         yield to_lists(signed.ravel(), np.arange(len(vectors) + 1) * len(seeds))
 
 
-def window_pairs(block: pa.Table, window: int, threshold: float) -> pa.Table:
-    """The similar pairs among each vector of a block and the ``window`` that follow it."""
+def window_links(block: pa.Table, window: int, threshold: float) -> pa.Table:
+    """Compare each vector of a block with the next ``window``, and keep what the matches connect."""
     block = block.sort_by("place")
     units, nodes = _units(block["vector"]), block["node"].to_numpy()
     labels = block["label"].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -43,10 +44,9 @@ def window_pairs(block: pa.Table, window: int, threshold: float) -> pa.Table:
     for start in range(0, len(units), ROWS_AT_ONCE):
         cosines = units[start : start + ROWS_AT_ONCE] @ units[start : start + ROWS_AT_ONCE + window].T
         found.append(start + np.argwhere(np.tril(np.triu(cosines >= threshold, 1), window)))
-    left, right = np.concatenate(found).T
-    is_link = (labels[left] == labels[right]) & (nodes[left] != nodes[right])
-    ends = nodes[left[is_link]], nodes[right[is_link]]
-    return pa.table({"node": np.maximum(*ends), "other": np.minimum(*ends)})
+    pairs = np.concatenate(found)
+    links = stars(nodes[pairs[labels[pairs[:, 0]] == labels[pairs[:, 1]]]])
+    return pa.table(list(links.T.copy()), ["node", "other"])
 
 
 def tile_links(tile: pa.Table, threshold: float) -> pa.Table:
