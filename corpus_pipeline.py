@@ -1,12 +1,15 @@
 """From raw documents to training tokens: drop the toxic and the duplicated, mix, and tokenize.
 
-Each stage is a function of ``(spark, docs, sf_dir)``. ``docs`` is all that the stage before it kept,
-and ``sf_dir`` is the folder of the input tables. All stages but the last return rows of ``docs``
-unchanged. Their operators' docstrings say how nulls, empty texts and repeated rows are treated.
+Each stage is a function of ``(spark, docs, sf_dir)``. ``docs`` is all that the stage before it
+kept, and ``sf_dir`` is the folder of the input tables. All stages but the last return rows of
+``docs`` unchanged. Their operators' docstrings say how nulls, empty texts and repeated rows are
+treated.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starfit.llm import queries
@@ -14,6 +17,7 @@ from starfit.llm.exact import drop_exact_duplicates
 from starfit.llm.mixing import apply_mix, plan_mix
 from starfit.llm.simhash import drop_simhash_duplicates
 from starfit.llm.toxicity import drop_toxic
+from starfit.session import build_session
 from starfit.sources.scratch import written
 
 
@@ -57,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokenized documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

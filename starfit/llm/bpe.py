@@ -22,9 +22,9 @@ from starfit.llm.kernels.automaton import Arcs, Merge, Spellings
 from starfit.llm.kernels.tokenizing import Decoder, Encoder, round_trip
 from starfit.llm.vocabulary import word_marks
 
-UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+REFUSED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 ID_TYPES = {False: "ARRAY<INT>", True: "BINARY"}
-# Byte-level vocabularies write printable bytes as themselves, and the others, in order, from U+0100.
+# Byte-level vocabularies write printable bytes as themselves, and the others in order from U+0100.
 PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 BYTE_OF = {byte: byte for byte in PRINTABLE}
 BYTE_OF |= dict(enumerate(sorted(set(range(256)).difference(PRINTABLE)), 0x100))
@@ -34,8 +34,8 @@ BYTE_OF |= dict(enumerate(sorted(set(range(256)).difference(PRINTABLE)), 0x100))
 class BytePairCodec:
     """Column functions that agree with the tokenizers library.
 
-    They never shuffle or read other columns, so repeated rows get equal results, names cannot clash,
-    and no rows give no rows.
+    They never shuffle or read other columns, so repeated rows get equal results, names cannot
+    clash, and no rows give no rows.
     """
 
     encoder: Encoder
@@ -81,7 +81,7 @@ class BytePairCodec:
         return batched(self.decoder.decode, "STRING", ids)
 
     def round_trip(self, text: Column | str, packed: bool = False) -> Column:
-        """A struct of a text's ``ids`` and their ``decoded`` text, from one worker instead of two."""
+        """A struct of a text's ``ids`` and their ``decoded`` text, from a single worker."""
         kernel = partial(round_trip, encoder=self.encoder, decoder=self.decoder, packed=packed)
         fields = f"ids {ID_TYPES[packed]}, decoded STRING"
         return batched(kernel, fields, F.coalesce(text, F.lit("")))
@@ -91,7 +91,7 @@ def _check_supported(config: dict[str, Any]) -> None:
     model = config["model"]
     if model["type"] != "BPE" or '"ByteLevel"' not in json.dumps(config["pre_tokenizer"]):
         raise ValueError("the tokenizer is not a byte-level BPE")
-    found = [option for option in UNSUPPORTED if model.get(option)]
+    found = [option for option in REFUSED if model.get(option)]
     for option in ("lstrip", "rstrip", "single_word", "normalized"):
         found += [f"{option} tokens" for token in config["added_tokens"] if token[option]][:1]
     if config["decoder"] and config["decoder"]["type"] != "ByteLevel":
@@ -106,7 +106,7 @@ def _merges(model: dict[str, Any]) -> list[Merge]:
     made_at = {merged: rank for rank, (_, _, merged) in enumerate(merges)}
     for rank, (left, right, merged) in enumerate(merges):
         if not max(made_at.get(left, -1), made_at.get(right, -1)) < rank == made_at[merged]:
-            raise ValueError("each token must be made by one merge, of tokens that were made before")
+            raise ValueError("each token must be made by one merge, from earlier tokens")
     return merges
 
 

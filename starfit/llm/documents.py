@@ -6,6 +6,7 @@ only share an id, or have none, are told apart by a hash of their texts.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -44,11 +45,10 @@ def batched(kernel: Kernel, dtype: str, values: Column | str) -> Column:
 
 def annotated(docs: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Add the fields that a kernel computes from each text, replacing columns of the same names."""
-    fields = batched(kernel, schema, text_or_empty())
-    rows = docs.select(whole_row(), fields.alias("new"))
-    added = rows.schema["new"].dataType.names
-    others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return rows.select(*others, "new.*")
+    own = f"annotation_{uuid.uuid4().hex}"
+    rows = docs.withColumn(own, batched(kernel, schema, text_or_empty()))
+    fields = {name: F.col(own)[name] for name in rows.schema[own].dataType.names}
+    return rows.withColumns(fields).drop(own)
 
 
 def keep_marked(docs: DataFrame, marks: DataFrame) -> DataFrame:

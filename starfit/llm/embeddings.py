@@ -2,13 +2,14 @@
 
 Each pass orders the vectors by a string of random hyperplane bits. Similar vectors tend to share a
 long prefix, so they land close together, and each vector is compared with a bounded window of its
-successors (Charikar, "Similarity estimation techniques from rounding algorithms", 2002). The verified
-pairs of all passes form components, within which links are then counted exactly.
+successors (Charikar, "Similarity estimation techniques from rounding algorithms", 2002). The
+verified pairs of all passes form components, within which links are then counted exactly.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import partial
 from itertools import batched as in_waves
 
@@ -38,15 +39,18 @@ def embedding_duplicates(
     passes: int | None = None,
     block_rows: int = 1024,
     seed: int = 0,
+    count_links: bool = True,
 ) -> DataFrame:
-    """Link vectors with the same ``label`` whose ``embedding`` has a cosine of at least ``threshold``.
+    """Link rows of one ``label`` if the cosine of their ``embedding`` reaches ``threshold``.
 
     Returns one row per input row: ``vec_id``, ``n_links`` to other rows, ``component_id``, the
     smallest id that links reach, and ``kept``, which marks that id. No link is below the threshold.
     By default the passes grow with the largest label, so that recall stays the same at every size.
+    Counting links takes time quadratic in a group unless it is tight; ``count_links=False`` leaves
+    that step and ``n_links`` out, and changes no group.
 
-    A row links with nothing if its id, label or vector is null, or its vector is empty, zero, or has
-    a null or non-finite component; nor do vectors of different lengths link. Equal vectors are
+    A row links with nothing if its id, label or vector is null, or its vector is empty, zero, or
+    has a null or non-finite component; nor do vectors of different lengths link. Equal vectors are
     searched once, and repeated rows link with each other. Other columns are ignored, and no rows
     give no rows.
     """
@@ -69,15 +73,14 @@ def embedding_duplicates(
     totals = F.min("first_id").alias("component_id"), F.sum("copies").alias("n_rows")
     groups = Lookup.of(nodes.groupBy("component").agg(*totals).where("n_rows > 1"), "component")
     members = written(groups.attach(nodes, "inner"))
-    reached = _reached_rows(members, threshold, block_rows)
-    verdicts = members.join(reached, "node").select(*DIGEST, "component_id", "n")
+    verdicts, counted = members.select("node", *DIGEST, "component_id"), []
+    if count_links:
+        verdicts = verdicts.join(_reached_rows(members, threshold, block_rows), "node")
+        counted = [F.coalesce(F.col("n") - 1, F.lit(0)).alias("n_links")]
     component = F.coalesce("component_id", "vec_id")
-    return Lookup.of(verdicts, *DIGEST).attach(rows.select("vec_id", *DIGEST)).select(
-        "vec_id",
-        F.coalesce(F.col("n") - 1, F.lit(0)).alias("n_links"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("vec_id")).alias("kept"),
-    )
+    grouped = component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")
+    judged = Lookup.of(verdicts.drop("node"), *DIGEST).attach(rows.select("vec_id", *DIGEST))
+    return judged.select("vec_id", *counted, *grouped)
 
 
 def passes_needed(n_vectors: int, threshold: float, window: int) -> int:
@@ -97,7 +100,7 @@ def _is_usable() -> Column:
 
 
 def _sorted_passes(
-    nodes: DataFrame, seeds: tuple[tuple[int, int], ...], threshold: float, window: int, block_rows: int
+    nodes: DataFrame, seeds: Sequence[Sequence[int]], threshold: float, window: int, block_rows: int
 ) -> DataFrame:
     """Links that connect what the verified pairs of some passes connect.
 
@@ -106,11 +109,11 @@ def _sorted_passes(
     """
     signer = partial(cosines.signatures, seeds=seeds)
     signed = nodes.withColumn("signatures", batched(signer, "ARRAY<BIGINT>", "vector"))
-    width = F.array_size("vector").alias("width")
-    keys = signed.select("node", "label", width, *DIGEST, F.posexplode("signatures").alias("pass", "bits"))
+    width, each_pass = F.array_size("vector").alias("width"), F.posexplode("signatures")
+    keys = signed.select("node", "label", width, *DIGEST, each_pass.alias("pass", "bits"))
     places = with_place(keys, ["pass", "width", "label", "bits", *DIGEST], dtype="bigint")
-    places = places.groupBy("node").agg(F.collect_list("place").alias("places"))
-    placed = nodes.join(places, "node").select("node", "label", "vector", width, F.explode("places").alias("place"))
+    placed = nodes.join(places.groupBy("node").agg(F.collect_list("place").alias("all")), "node")
+    placed = placed.select("node", "label", "vector", width, F.explode("all").alias("place"))
     size = max(block_rows, window)
     blocks = F.expr(f"explode(sequence((place - {window}) div {size}, place div {size}))")
 
@@ -127,7 +130,8 @@ def _reached_rows(members: DataFrame, threshold: float, block_rows: int) -> Data
     no pair is listed. Vectors within half the allowed angle of their component's centre, its core,
     are all similar to each other. Only the rim is compared, block by block.
     """
-    members = written(_with_core(members.select("node", "component", "copies", "vector"), threshold))
+    columns = ("node", "component", "copies", "vector")
+    members = written(_with_core(members.select(*columns), threshold))
     sizes = members.groupBy("component").agg(
         F.sum(F.when(F.col("is_core"), F.col("copies"))).alias("core_rows"),
         F.ceil(F.count_if(~F.col("is_core")) / block_rows).alias("rim_blocks"),
@@ -136,8 +140,10 @@ def _reached_rows(members: DataFrame, threshold: float, block_rows: int) -> Data
     members = Lookup.of(sizes, "component").attach(members)
 
     def side(rows: DataFrame, is_first: bool, own: str, other: str) -> DataFrame:
-        tile = F.pmod(F.xxhash64("node"), own).alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
-        return rows.select("component", "node", "copies", "vector", "is_core", F.lit(is_first).alias("is_first"), *tile)
+        """A vector goes to the tiles of its own block with every block of the other side."""
+        block = F.pmod(F.xxhash64("node"), own).alias(own)
+        partners = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        return rows.select(*columns, "is_core", F.lit(is_first).alias("is_first"), block, partners)
 
     def compare(tile: pa.Table) -> pa.Table:
         return cosines.tile_links(tile, threshold)
@@ -163,4 +169,5 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     cosine = F.try_divide(dot("vector", "centre"), F.col("norm") * F.sqrt(dot("centre", "centre")))
     # The margins send vectors to the rim wherever rounding or overflow leaves a doubt.
     is_core = cosine.between(math.cos(math.acos(threshold) / 2) + 1e-9, 1 + 1e-9)
-    return centres.attach(members).withColumn("is_core", F.coalesce(is_core, F.lit(False))).drop("norm", "centre")
+    judged = centres.attach(members).withColumn("is_core", F.coalesce(is_core, F.lit(False)))
+    return judged.drop("norm", "centre")

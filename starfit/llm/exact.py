@@ -1,9 +1,10 @@
 """Exact deduplication with an extendible-hash index on shared files.
 
-The leading bits of a text's hash pick a slot of the directory, which names the bucket that owns that
-range of keys (Fagin, Nievergelt, Pippenger and Strong, "Extendible hashing", 1979). One task owns
-each bucket. It compares the bytes of texts with the same key, chains those that differ, and writes
-the bucket's file. Texts are shuffled once, and no two are taken for equal by their hashes alone.
+The leading bits of a text's hash pick a slot of the directory, which names the bucket that owns
+that range of keys (Fagin, Nievergelt, Pippenger and Strong, "Extendible hashing", 1979). One task
+owns each bucket. It compares the bytes of texts with the same key, chains those that differ, and
+writes the bucket's file. Texts are shuffled once, and no two are taken for equal by their hashes
+alone.
 """
 
 from __future__ import annotations
@@ -70,7 +71,8 @@ def exact_duplicates(
     """Group texts that are identical once A to Z are lower-cased; the largest id of a group stays.
 
     The index is saved in ``folder``, by default a new scratch folder. ``bucket_bytes`` is what one
-    task should hold, by default a few buckets per core. Neither it nor ``key_bits`` affects results.
+    task should hold, by default a few buckets per core. Neither it nor ``key_bits`` affects
+    results.
 
     Returns one row per input row: ``doc_id``, ``text_hash``, ``keep_id``, ``group_size``, ``kept``
     and the ``text_sha256`` of the normalised text. Null counts as empty, and texts of any length
@@ -87,9 +89,10 @@ def exact_duplicates(
     # A chain of one link means that the owner found all texts of that key to have the same bytes.
     heads = index.entries.where("link = 1 AND (group_size > 1 OR chain_length > 1)")
     shared = Lookup.of(heads.select("key", "chain_length", "keep_id", "group_size"), "key")
-    alone = {"keep_id": F.coalesce("keep_id", "doc_id"), "group_size": F.nvl("group_size", F.lit(1))}
+    alone = {"keep_id": F.nvl("keep_id", "doc_id"), "group_size": F.nvl("group_size", F.lit(1))}
     columns = (*IDENTITY, "keep_id", "group_size", "text_sha256")
-    groups = shared.attach(keys).where("nvl(chain_length, 1) = 1").withColumns(alone).select(*columns)
+    unchained = shared.attach(keys).where("nvl(chain_length, 1) = 1")
+    groups = unchained.withColumns(alone).select(*columns)
     colliding = shared.derive(shared.rows.where("chain_length > 1"), "key")
     if not colliding.rows.isEmpty():
         groups = groups.union(index._matched(colliding.attach(keyed, "left_semi")).select(*columns))

@@ -12,7 +12,9 @@ from starfit.sources.scratch import written
 LINKS = "node BIGINT, other BIGINT"
 
 
-def with_components(rows: DataFrame, links: DataFrame, local_links: int = LINKS_AT_ONCE) -> DataFrame:
+def with_components(
+    rows: DataFrame, links: DataFrame, local_links: int = LINKS_AT_ONCE
+) -> DataFrame:
     """Add to rows with a ``node`` a ``component``, shared by all nodes that ``links`` connect.
 
     The graph is contracted in passes: every node merges into the first of itself and its neighbours

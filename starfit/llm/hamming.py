@@ -7,6 +7,7 @@ estimated candidate counts, and probes the cells that they cover. See ``kernels.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from math import comb
 
@@ -40,7 +41,8 @@ def close_links(
         F.collect_list(F.when(F.col(f"is_{role}"), F.col("fingerprint"))).alias(f"{role}s")
         for role in ("probe", "member")
     ]
-    cells = _uncrowded(entries, distance, cell_limit).groupBy("cell").agg(*lists, F.count("*").alias("n"))
+    entries = _uncrowded(entries, distance, cell_limit)
+    cells = entries.groupBy("cell").agg(*lists, F.count("*").alias("n"))
     contested = cells.where("n > 1 AND size(probes) > 0 AND size(members) > 0")
     return contested.mapInArrow(partial(kernel.verify, distance=distance), LINKS)
 
@@ -50,13 +52,13 @@ def plan_probes(fingerprints: DataFrame, distance: int, n_parts: int | None = No
     values = fingerprints.select("fingerprint")
     n = max(values.count(), 1)
 
-    def shares(counter: partial, *shape: int) -> np.ndarray:
-        totals = values.mapInArrow(counter, "cell BIGINT, n BIGINT").groupBy("cell").sum("n").toArrow()
-        table = np.zeros(shape)
+    def shares(counter: Callable, *shape: int) -> np.ndarray:
+        counts = values.mapInArrow(counter, "cell BIGINT, n BIGINT")
+        totals, table = counts.groupBy("cell").sum("n").toArrow(), np.zeros(shape)
         table.flat[totals[0].to_numpy()] = totals[1].to_numpy() / n
         return table
 
-    together = shares(partial(kernel.count_bit_pairs), BITS, BITS)
+    together = shares(kernel.count_bit_pairs, BITS, BITS)
     parts = group_bits(together, n_parts or _part_count(n, distance))
     pieces = [piece for part in parts for piece in kernel.pieces_of(part)]
     tables = shares(partial(kernel.count_pieces, pieces=pieces), len(pieces), 2**PIECE_BITS)

@@ -86,7 +86,8 @@ def _columns(merges: Sequence[Merge], n_tokens: int) -> tuple[list[int], list[in
         offsets[merged] = family[left]
         family[left] += family[merged]
         widths.append(family[right])
-    column = offsets_of([n * (token not in offsets) for token, n in enumerate(family)])[:-1].tolist()
+    of_symbols = [size * (token not in offsets) for token, size in enumerate(family)]
+    column = offsets_of(of_symbols)[:-1].tolist()
     for left, _, merged in merges:
         column[merged] = column[left] + offsets[merged]
     return column, widths[::-1]
@@ -127,7 +128,8 @@ class Spellings:
             ends = (path[:n] for n in range(len(path) - 1, 0, -1))
             return next((tokens[end] for end in ends if end in tokens), -1)
 
-        columns = map(len, backwards), edges, (tokens.get(p, -1) for p in nodes), map(next_shorter, backwards)
+        token_at = (tokens.get(path, -1) for path in nodes)
+        columns = map(len, backwards), edges, token_at, map(next_shorter, backwards)
         return cls(*[np.fromiter(values, np.int64) for values in columns])
 
     def longest(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -36,13 +36,14 @@ def signatures(batches: Iterator[pa.Array], seeds: Sequence[Sequence[int]]) -> I
 
 
 def window_links(block: pa.Table, window: int, threshold: float) -> pa.Table:
-    """Compare each vector of a block with the next ``window``, and keep what the matches connect."""
+    """Compare each vector with the next ``window``, and keep what the matches connect."""
     block = block.sort_by("place")
     units, nodes = _units(block["vector"]), block["node"].to_numpy()
     labels = block["label"].combine_chunks().dictionary_encode().indices.to_numpy()
     found = []
     for start in range(0, len(units), ROWS_AT_ONCE):
-        cosines = units[start : start + ROWS_AT_ONCE] @ units[start : start + ROWS_AT_ONCE + window].T
+        band = units[start : start + ROWS_AT_ONCE + window]
+        cosines = band[:ROWS_AT_ONCE] @ band.T
         found.append(start + np.argwhere(np.tril(np.triu(cosines >= threshold, 1), window)))
     pairs = np.concatenate(found)
     links = stars(nodes[pairs[labels[pairs[:, 0]] == labels[pairs[:, 1]]]])
@@ -52,7 +53,8 @@ def window_links(block: pa.Table, window: int, threshold: float) -> pa.Table:
 def tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     """For the vectors of a rim block and of one block of its component, the links between them.
 
-    Rim vectors count their links as the first side only, since each of their blocks takes that turn.
+    Rim vectors count their links as the first side only, since each of their blocks takes that
+    turn.
     """
     rim, rest = (tile.filter(tile["is_first"].to_numpy() == side) for side in (True, False))
     if min(len(rim), len(rest)) == 0:

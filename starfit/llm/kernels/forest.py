@@ -41,5 +41,5 @@ def _links(groups: list[np.ndarray]) -> pa.RecordBatch:
 
 
 def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``thinned`` for batches of links. Up to ``LINKS_AT_ONCE`` links come out as finished stars."""
+    """``thinned`` for batches of links. Up to ``LINKS_AT_ONCE`` come out as finished stars."""
     return thinned(np.column_stack([batch["node"], batch["other"]]) for batch in batches)

@@ -1,7 +1,7 @@
 """A bidirectional gated recurrent network with attention pooling, and its gradients.
 
-Inputs have the shape (steps, features, windows). The two directions are stacked on one axis, so that
-a step is one matrix product for both of them and for all windows.
+Inputs have the shape (steps, features, windows). The two directions are stacked on one axis, so
+that a step is one matrix product for both of them and for all windows.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ def initial_parameters(n_inputs: int, hidden: int, random: np.random.Generator)
         "output": (2 * hidden,),
         "bias": (1,),
     }
-    weights = {name: random.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()}
+    weights = {name: random.normal(0, 0.1, shapes[name]).astype(np.float32) for name in shapes}
     weights["input"][:, 2 * hidden, 0] = 1
     weights["attention"][::hidden] = weights["output"][::hidden] = 3
     return weights
@@ -35,7 +35,7 @@ def initial_parameters(n_inputs: int, hidden: int, random: np.random.Generator)
 def forward(
     weights: Parameters, inputs: np.ndarray, is_real: np.ndarray, tape: list | None = None
 ) -> np.ndarray:
-    """Each window's logit. Steps that are not real get no attention. ``tape`` is for ``backward``."""
+    """Each window's logit. Only real steps get attention. ``tape`` is filled for ``backward``."""
     n_steps, _, n_windows = inputs.shape
     hidden = weights["recurrent"].shape[2]
     state = np.zeros((2, hidden, n_windows), inputs.dtype)

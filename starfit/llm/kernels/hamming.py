@@ -1,8 +1,8 @@
 """Finding close fingerprints by the generalised pigeonhole principle.
 
-If the bits are divided into m parts, with thresholds that add up to the distance less m - 1, then two
-fingerprints within the distance are within the threshold in some part. A threshold of -1 skips its
-part (Qin and others, "GPH: Similarity search in Hamming space", 2018).
+If the bits are divided into m parts, with thresholds that add up to the distance less m - 1, then
+two fingerprints within the distance are within the threshold in some part. A threshold of -1 skips
+its part (Qin and others, "GPH: Similarity search in Hamming space", 2018).
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ ITEMS_AT_ONCE = 2**20
 
 def bits_of(values: np.ndarray | pa.Array) -> np.ndarray:
     """One row of bits per 64-bit value, lowest first."""
-    return np.unpackbits(np.asarray(values, "<i8").view(np.uint8), bitorder="little").reshape(-1, BITS)
+    data = np.asarray(values, "<i8").view(np.uint8)
+    return np.unpackbits(data, bitorder="little").reshape(-1, BITS)
 
 
 def mask_of(bits: Sequence[int]) -> int:
@@ -103,8 +104,8 @@ class Prober:
         bits = bits_of(fingerprints)
         costs = np.zeros((len(bits), len(self.parts), self.distance + 2))
         for number, part in enumerate(self.parts):
-            probes = [comb(len(part), flips) for flips in range(self.distance + 1)]
-            exact = self.n_fingerprints * self._neighbours(bits, part) + PROBE_COST * np.array(probes)
+            probes = np.array([comb(len(part), flips) for flips in range(self.distance + 1)])
+            exact = self.n_fingerprints * self._neighbours(bits, part) + PROBE_COST * probes
             costs[:, number, 1:] = exact.cumsum(axis=1)
         return allocate(costs)
 
@@ -114,7 +115,8 @@ class Prober:
         total = [1.0] + [0.0] * self.distance
         for piece in pieces_of(part):
             values, own = np.arange(2 ** len(piece))[:, None], _piece_values(bits, piece)
-            at = [self.shares[piece][values ^ _flips(range(len(piece)), n)].sum(1)[own] for n in steps]
+            around = [values ^ _flips(range(len(piece)), n) for n in steps]
+            at = [self.shares[piece][others].sum(axis=1)[own] for others in around]
             total = [sum(total[n - k] * at[k] for k in range(n + 1)) for n in steps]
         return np.column_stack(total)
 
@@ -122,17 +124,21 @@ class Prober:
         """Each fingerprint as a member of its own cell in each part, and as a probe of cells."""
         for batch in batches:
             fingerprints = batch["fingerprint"].to_numpy()
-            thresholds = self.thresholds(fingerprints)
-            for number, part in enumerate(self.parts):
-                for n in range(thresholds[:, number].max(initial=0) + 1):
-                    is_probe, flips = thresholds[:, number] >= n, _flips(part, n)
-                    entering = np.flatnonzero(is_probe | (n == 0))
-                    for some in runs(np.full(len(entering), len(flips)), ITEMS_AT_ONCE):
-                        rows = entering[some].repeat(len(flips))
-                        keys = fingerprints[rows] & mask_of(part) ^ np.resize(flips, len(rows))
-                        roles = {"is_member": np.full(len(rows), n == 0), "is_probe": is_probe[rows]}
-                        cells = {"part": np.full(len(rows), number), "key": keys}
-                        yield pa.record_batch({**cells, "fingerprint": fingerprints[rows], **roles})
+            for number, thresholds in enumerate(self.thresholds(fingerprints).T):
+                for n_flips in range(thresholds.max(initial=0) + 1):
+                    yield from self._entries(fingerprints, thresholds >= n_flips, number, n_flips)
+
+    def _entries(
+        self, fingerprints: np.ndarray, is_probe: np.ndarray, number: int, n_flips: int
+    ) -> Batches:
+        part, is_member = self.parts[number], n_flips == 0
+        entering, flips = np.flatnonzero(is_probe | is_member), _flips(part, n_flips)
+        for some in runs(np.full(len(entering), len(flips)), ITEMS_AT_ONCE):
+            rows = entering[some].repeat(len(flips))
+            keys = fingerprints[rows] & mask_of(part) ^ np.tile(flips, some.stop - some.start)
+            roles = {"is_member": np.full(len(rows), is_member), "is_probe": is_probe[rows]}
+            cells = {"part": np.full(len(rows), number), "key": keys}
+            yield pa.record_batch({**cells, "fingerprint": fingerprints[rows], **roles})
 
 
 def _flips(bits: Sequence[int], n: int) -> np.ndarray:
@@ -154,10 +160,12 @@ def verify(batches: Batches, distance: int) -> Batches:
 
 
 def _matches(cells: pa.RecordBatch, distance: int) -> Iterator[np.ndarray]:
-    (probes, probe_offsets), (members, offsets) = flatten(cells["probes"]), flatten(cells["members"])
+    probes, probe_offsets = flatten(cells["probes"])
+    members, offsets = flatten(cells["members"])
     cell = owners(probe_offsets)
     starts, lengths = offsets[cell], np.diff(offsets)[cell]
     for some in runs(lengths, ITEMS_AT_ONCE):
-        left, right = probes[some].repeat(lengths[some]), members[ranges(starts[some], lengths[some])]
+        left = probes[some].repeat(lengths[some])
+        right = members[ranges(starts[some], lengths[some])]
         close = (np.bitwise_count((left ^ right).view(np.uint64)) <= distance) & (left != right)
         yield np.column_stack([left[close], right[close]])

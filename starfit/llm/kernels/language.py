@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from starfit.llm.kernels.arrays import chunks, group_sums, offsets_of, owners, slices
-from starfit.llm.kernels.arrays import to_lists, to_struct
+from starfit.llm.kernels.arrays import (
+    chunks,
+    group_sums,
+    offsets_of,
+    owners,
+    slices,
+    to_lists,
+    to_struct,
+)
 from starfit.llm.kernels.words import Words, classify, ngrams, spelling
 
 # The Unicode blocks of the widely used scripts. All other letters count as one further script.
@@ -76,10 +84,13 @@ def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for language, counts in totals.items():
         counts[[0, N_BUCKETS]] = 0
         seen = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "n": counts[seen]})
+        names = pa.repeat(language, len(seen))
+        yield pa.record_batch({"lang": names, "feature": seen, "n": counts[seen]})
 
 
-def viterbi(scores: np.ndarray, codes: np.ndarray, offsets: np.ndarray, penalty: float) -> np.ndarray:
+def viterbi(
+    scores: np.ndarray, codes: np.ndarray, offsets: np.ndarray, penalty: float
+) -> np.ndarray:
     """Per text, the labels that maximise their ``scores[label, code]`` less a penalty per switch.
 
     All texts advance together. Words are laid out by position, longest text first, so that each
@@ -94,13 +105,14 @@ def viterbi(scores: np.ndarray, codes: np.ndarray, offsets: np.ndarray, penalty:
     laid_out[cell] = codes
     table = scores.take(laid_out, axis=1)
 
-    steps = list(zip(starts[:-2].tolist(), starts[1:-1].tolist(), n_active[1:].tolist()))
-    for before, now, n in steps:
-        previous = table[:, before : before + n]
+    widths, now = n_active.tolist(), 0
+    for earlier, n in pairwise(widths):
+        previous, now = table[:, now : now + n], now + earlier
         table[:, now : now + n] += np.maximum(previous - previous.max(axis=0), -penalty)
     labels, stays = table.argmax(axis=0), table - table.max(axis=0) >= -penalty
-    cells = np.arange(len(codes))
-    for before, now, n in reversed(steps):
+    cells, before = np.arange(len(codes)), now
+    for n, earlier in pairwise(reversed(widths)):
+        now, before = before, before - earlier
         following = labels[now : now + n]
         unchanged = stays[following, cells[before : before + n]]
         np.copyto(labels[before : before + n], following, where=unchanged)
@@ -150,7 +162,7 @@ class LanguageModel:
         n_words = group_sums(has_letter[words.codes].astype(np.int32), edges)
         evidence = group_sums(scores.take(words.codes, axis=0), edges).astype(float)
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-        certainty = odds[np.arange(len(labels)), labels] / odds.sum(axis=1)
+        certainty = odds[np.arange(len(labels)), labels] / odds.sum(axis=1) * self.uses_script.any()
         votes, sure_votes = np.zeros((2, n_texts, n_languages))
         np.add.at(votes, (text, labels), n_words)
         np.add.at(sure_votes, (text, labels), n_words * certainty)
@@ -165,6 +177,6 @@ class LanguageModel:
         )
         return to_struct(
             lang_pred=names.take(np.where(total > 0, main, n_languages)),
-            score=sure_votes[np.arange(n_texts), main] / np.maximum(total, 1) * self.uses_script.any(),
+            score=sure_votes[np.arange(n_texts), main] / np.maximum(total, 1),
             spans=to_lists(spans, np.searchsorted(firsts, words.offsets)),
         )

@@ -9,14 +9,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from starfit.llm.kernels.arrays import chunks, code_points, flatten, group_sums, owners
-from starfit.llm.kernels.arrays import to_lists, to_struct
+from starfit.llm.kernels.arrays import chunks, code_points, flatten, group_sums, owners, to_struct
 from starfit.llm.kernels.words import MULTIPLIER, Words, classify
 
-CHARACTER_KINDS = ("letters", "capitals", "digits", "stops", "commas", "symbols", "breaks", "spaces")
+Batches = Iterator[pa.RecordBatch]
+KINDS = ("letters", "capitals", "digits", "stops", "commas", "symbols", "breaks", "spaces")
 # The shares of the kinds of characters come first.
 STATISTICS = (
-    *CHARACTER_KINDS,
+    *KINDS,
     "log_words",
     "log_word_length",
     "words_without_letters",
@@ -37,7 +37,7 @@ def _kind(character: str) -> int:
         kind = "breaks" if character == "\n" else "spaces"
     else:
         kind = "stops" if character in ".?。" else "commas" if character in ",;:、" else "symbols"
-    return CHARACTER_KINDS.index(kind)
+    return KINDS.index(kind)
 
 
 def _repeats(text: np.ndarray, values: np.ndarray, n_texts: int) -> np.ndarray:
@@ -48,7 +48,7 @@ def _repeats(text: np.ndarray, values: np.ndarray, n_texts: int) -> np.ndarray:
 
 def statistics(texts: pa.Array) -> np.ndarray:
     """A row of ``STATISTICS`` per text. Shares are square-rooted, to spread out the small ones."""
-    words, n_texts, n_kinds = Words.of(texts), len(texts), len(CHARACTER_KINDS)
+    words, n_texts, n_kinds = Words.of(texts), len(texts), len(KINDS)
     points, offsets = code_points(words.distinct)
     cells = owners(offsets) * n_kinds + classify(points, _kind)
     kinds = np.bincount(cells, minlength=len(words.distinct) * n_kinds).reshape(-1, n_kinds)
@@ -104,7 +104,7 @@ class FourierFeatures:
         """The features of each row."""
         return np.sqrt(2 / len(self.phases)) * np.cos(rows @ self.frequencies + self.phases)
 
-    def normal_equations(self, batches: Iterator[pa.RecordBatch], folds: int) -> Iterator[pa.RecordBatch]:
+    def normal_equations(self, batches: Batches, folds: int) -> Batches:
         """A task's share of the equations of each ``fold``, with the right side as last column."""
         size = len(self.phases)
         sums = np.zeros((folds, size, size + 1))
@@ -120,7 +120,7 @@ class FourierFeatures:
         yield _equation_rows({row: rows[row] for row in np.flatnonzero(rows.any(axis=1))})
 
 
-def add_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def add_equations(batches: Batches) -> Batches:
     """The sum of the shares of each ``equation``, taken as they stream by."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
@@ -151,9 +151,7 @@ class QualityModel:
             yield to_struct(score=np.interp(raw, self.knots, self.probabilities), ridge_score=raw)
 
 
-def score_out_of_fold(
-    batches: Iterator[pa.RecordBatch], features: FourierFeatures, weights: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+def score_out_of_fold(batches: Batches, features: FourierFeatures, weights: np.ndarray) -> Batches:
     """Each row's ``label``, and its ``ridge_score`` under the weights fitted without its fold."""
     for batch in batches:
         rows = features.of(np.column_stack([batch[name] for name in STATISTICS]))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from starfit.llm.kernels.arrays import from_bytes, offsets_of, slices, to_lists, token_column
+from starfit.llm.kernels.arrays import offsets_of, slices, to_lists, token_column
 from starfit.llm.kernels.tokenizing import encode_texts, library_ids, library_word_ids
 from starfit.llm.kernels.wavelet import WaveletMatrix
 
@@ -27,7 +27,8 @@ def build(
     for batch in batches:
         for some in slices(batch["text"]):
             ids, offsets = encode(batch["text"][some])
-            part, doc_ids = batch["part"][0].as_py(), pa.concat_arrays([doc_ids, batch["doc_id"][some]])
+            part = batch["part"][0].as_py()
+            doc_ids = pa.concat_arrays([doc_ids, batch["doc_id"][some]])
             ends = np.concatenate([ends, len(tokens) + offsets_of(np.diff(offsets) + 1)[1:]])
             tokens = np.concatenate([tokens, np.insert(ids, offsets[1:], end_id)])
             while len(tokens) >= shard_tokens:
@@ -44,10 +45,10 @@ def _shard(
     part: int, offset: int, doc_ids: pa.Array, ends: np.ndarray, tokens: np.ndarray
 ) -> pa.RecordBatch:
     matrix, whole = WaveletMatrix.of(tokens), np.array([0, len(ends)])
-    planes, ranks = (from_bytes(a, np.array([0, a.nbytes]), pa.binary()) for a in (matrix.planes, matrix.ranks))
+    bits = {"planes": [matrix.planes.tobytes()], "ranks": [matrix.ranks.tobytes()]}
     place = {"part": [part], "offset": [offset], "n_tokens": [len(tokens)]}
     documents = {"doc_ids": to_lists(doc_ids, whole), "ends": to_lists(ends, whole)}
-    return pa.record_batch({**place, **documents, "planes": planes, "ranks": ranks})
+    return pa.record_batch({**place, **documents, **bits})
 
 
 def _opened(batches: Batches) -> Iterator[tuple[WaveletMatrix, dict[str, pa.Scalar]]]:
@@ -79,7 +80,8 @@ def occurrences(batches: Batches, token: int) -> Batches:
     for matrix, shard in _opened(batches):
         places, offsets = matrix.occurrences(token), np.append(0, shard["ends"].values)
         holders = np.searchsorted(offsets, places, "right") - 1
-        within = {"doc_id": shard["doc_ids"].values.take(holders), "offset": places - offsets[holders]}
+        doc_ids = shard["doc_ids"].values.take(holders)
+        within = {"doc_id": doc_ids, "offset": places - offsets[holders]}
         yield pa.record_batch({"position": shard["start"].as_py() + places, **within})
 
 

@@ -15,8 +15,18 @@ from tokenizers import Tokenizer
 from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import PreTokenizer
 
-from starfit.llm.kernels.arrays import chunks, code_points, flatten, offsets_of, ranges, raw_bytes
-from starfit.llm.kernels.arrays import runs, to_lists, to_struct, token_column
+from starfit.llm.kernels.arrays import (
+    chunks,
+    code_points,
+    flatten,
+    offsets_of,
+    ranges,
+    raw_bytes,
+    runs,
+    to_lists,
+    to_struct,
+    token_column,
+)
 from starfit.llm.kernels.automaton import Arcs, Spellings, accepted_paths
 from starfit.llm.kernels.words import WordCache, Words
 
@@ -72,8 +82,9 @@ def library_word_ids(tokenizer: Tokenizer, words: list[str]) -> Ids:
 class Encoder:
     """A tokenizer's rules for splitting text, and the automaton that its merges compile to.
 
-    ``symbols`` has the token of each code point, inside a piece and at its end; -1 if there is none.
-    Each special token is spelled by one character beyond the alphabet, its entry in ``specials``.
+    ``symbols`` has the token of each code point, inside a piece and at its end; -1 if there is
+    none. Each special token is spelled by one character beyond the alphabet, its entry in
+    ``specials``.
     """
 
     normalizer: Normalizer | None
@@ -108,13 +119,13 @@ class Encoder:
         longest_first = sorted(self.specials, key=len, reverse=True)
         special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         normalize = self.normalizer.normalize_str if self.normalizer is not None else str
-        pieces, ends = [], [0]
+        split, pieces, ends = self.pre_tokenizer.pre_tokenize_str, [], [0]
         for word in words:
             for part in special.split(word):
                 if part in self.specials:
                     pieces.append(self.specials[part])
                 elif part:
-                    pieces += [piece for piece, _ in self.pre_tokenizer.pre_tokenize_str(normalize(part))]
+                    pieces += [piece for piece, _ in split(normalize(part))]
             ends.append(len(pieces))
         return pieces, ends
 

@@ -9,8 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starfit.llm.kernels.arrays import chunks, group_sums, offsets_of, owners, ranges, slices
-from starfit.llm.kernels.arrays import to_struct
+from starfit.llm.kernels.arrays import (
+    chunks,
+    group_sums,
+    offsets_of,
+    owners,
+    ranges,
+    slices,
+    to_struct,
+)
 from starfit.llm.kernels.gru import Parameters, forward, sigmoid
 from starfit.llm.kernels.words import MULTIPLIER, Words, ngrams, spelling
 
@@ -33,7 +40,8 @@ def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts per ``feature``. A use is one distinct word of one text that has the feature.
 
-    So a stem counts again in each of its forms, but a text cannot make a word count by repeating it.
+    So a stem counts again in each of its forms, but a text cannot make a word count by repeating
+    it.
     """
     for batch in batches:
         for part in slices(batch["text"], 2**20):
@@ -42,7 +50,8 @@ def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             features = pa.array(hashes).dictionary_encode()
             text, codes = _distinct_pairs(owners(words.offsets), words.codes)
             lengths = np.diff(offsets)[codes]
-            text, found = text.repeat(lengths), features.indices.to_numpy()[ranges(offsets[codes], lengths)]
+            found = features.indices.to_numpy()[ranges(offsets[codes], lengths)]
+            text = text.repeat(lengths)
             toxic = labels[text] == 1
             _, once_per_text = _distinct_pairs(text[toxic], found[toxic])
             counted = {"uses": found, "toxic_uses": found[toxic], "toxic_texts": once_per_text}
@@ -67,7 +76,7 @@ class ToxicityModel:
     stride: int
 
     def known_features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The embedding rows of each word and their offsets, followed by a blank word for padding."""
+        """Each word's embedding rows and their offsets, with a last, blank word to pad with."""
         hashes, offsets = word_features(words)
         rows = pc.index_in(hashes, pa.array(self.vocabulary)).fill_null(-1).to_numpy()
         known = np.flatnonzero(rows >= 0)

@@ -1,8 +1,9 @@
 """The wavelet matrix of a shard's tokens (Claude, Navarro and Ordóñez, "The wavelet matrix", 2015).
 
-Plane 0 has the highest bit of each token. Each further plane has the next bit, after the tokens were
-stably reordered to put the zeros of the plane before in front. Counting bits follows a position from
-one plane to the next, so single tokens are read, counted and located without decoding the rest.
+Plane 0 has the highest bit of each token. Each further plane has the next bit, after the tokens
+were stably reordered to put the zeros of the plane before in front. Counting bits follows a
+position from one plane to the next, so single tokens are read, counted and located without decoding
+the rest.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ class WaveletMatrix:
         """All tokens, by undoing the reorderings."""
         tokens = np.zeros(self.length, np.min_scalar_type(2 ** len(self.planes) - 1))
         for shift, plane in enumerate(self.planes[::-1]):
-            bits = np.unpackbits(plane.view(np.uint8), count=self.length, bitorder="little").view(bool)
+            bits = np.unpackbits(plane.view(np.uint8), bitorder="little")[: self.length].view(bool)
             zeros, reordered, tokens = np.flatnonzero(~bits), tokens, np.empty_like(tokens)
             tokens[zeros] = reordered[: len(zeros)]
             tokens[np.flatnonzero(bits)] = reordered[len(zeros) :] | (1 << shift)

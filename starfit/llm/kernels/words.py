@@ -89,7 +89,7 @@ def ngrams(spelled: np.ndarray, orders: Sequence[int]) -> Iterator[np.ndarray]:
 
 
 class WordCache:
-    """Encodes texts word by word, remembering the ids of about ``CACHE_BYTES`` of distinct words."""
+    """Encodes texts word by word, remembering the ids of about ``CACHE_BYTES`` of words."""
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
         self.encode_words = encode

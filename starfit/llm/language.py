@@ -49,7 +49,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     counts = np.zeros((len(languages), N_BUCKETS + N_SCRIPTS))
     counts[rows[coded.indices], totals["feature"]] = totals["n"]
 
-    grams, scripts = (part / part.sum(axis=1, keepdims=True) for part in np.hsplit(counts, [N_BUCKETS]))
+    grams, scripts = (n / n.sum(axis=1, keepdims=True) for n in np.hsplit(counts, [N_BUCKETS]))
     log_probabilities = np.log((1 - SMOOTHING) * grams + SMOOTHING / N_BUCKETS).astype(np.float32)
     log_probabilities[:, 0] = 0
     return LanguageModel(tuple(languages), log_probabilities.T.copy(), scripts >= MIN_SCRIPT_SHARE)
@@ -60,9 +60,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
 
     ``spans`` cover the text, in characters from 0 and without their end; a change of language costs
     ``penalty`` nats. ``lang_pred`` has the most words, and ties go to the commoner language.
-    ``score`` is its share of the words, discounted by the doubt about its spans. A text that is null
-    or has no letter gets ``und`` and 0; one in an unknown script gets the commonest language with an
-    even chance. Repeated rows get equal results, columns of the same names are replaced, and no rows
-    give no rows. Nothing is shuffled.
+    ``score`` is its share of the words, discounted by the doubt about its spans. A text that is
+    null or has no letter gets ``und`` and 0; one in an unknown script gets the commonest language
+    with an even chance. Repeated rows get equal results, columns of the same names are replaced,
+    and no rows give no rows. Nothing is shuffled.
     """
     return annotated(docs, partial(model.label, penalty=penalty), RESULT)

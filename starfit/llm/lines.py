@@ -36,11 +36,12 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
     lines, removed = F.col("lines"), F.coalesce("removed", F.array().cast(SPANS))
     remaining = F.when(F.col("removed").isNull(), lines).otherwise(_outside(lines, removed))
+    n_removed = F.aggregate(removed, F.lit(0), lambda n, span: n + span["end"] - span["start"])
     return cut.select(
         "doc_id",
         F.array_join(remaining, "\n").alias("text"),
         F.coalesce(F.array_size(lines), F.lit(0)).alias("n_lines"),
-        F.aggregate(removed, F.lit(0), lambda n, span: n + span.end - span.start).alias("n_removed"),
+        n_removed.alias("n_removed"),
         removed.alias("removed"),
     )
 
@@ -57,7 +58,8 @@ def _windows(rows: DataFrame, window: int) -> DataFrame:
 
 def _later_occurrences(windows: DataFrame) -> DataFrame:
     place = F.struct(*IDENTITY, "start")
-    counted = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    first = F.min(place).alias("first")
+    counted = windows.groupBy("high", "low").agg(first, F.count("*").alias("n"))
     repeated = Lookup.of(counted.where("n > 1").drop("n"), "high", "low")
     return repeated.attach(windows, "inner").where(place > F.col("first"))
 

@@ -83,7 +83,7 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, total_share: float, max_copies: int) -> DataFrame:
-    """Raise the words per unit of weight until sources below their limit absorb all that is left."""
+    """Raise the words per unit of weight until the sources with room absorb all that is left."""
     sources = checkpointed(sources)
     weight, limit = F.col("weight"), F.col("source_size") * float(max_copies)
     level = 0.0
@@ -105,7 +105,7 @@ def _round_fractions(rows: DataFrame, largest_source: int, fan_in: int) -> DataF
     """
     leaf = F.pmod("ticket", F.ceil(F.col("n_docs") / fan_in))
     entrants = (
-        rows.select("source", leaf.alias("node"), "ticket", "size", (F.col("rate") % 1).alias("part"))
+        rows.withColumns({"node": leaf, "part": F.col("rate") % 1})
         .where("part > 0")
         .groupBy("source", "node", "ticket", "part")
         .agg(F.sum("size").alias("size"))
@@ -126,7 +126,7 @@ def _round_fractions(rows: DataFrame, largest_source: int, fan_in: int) -> DataF
 
 
 def _tournament(field: Column, level: int) -> Column:
-    """Let documents duel in turn. Gives the tickets ``taken`` and the one document left ``open``."""
+    """Let documents duel in turn. Gives the tickets ``taken`` and the document left ``open``."""
 
     def standing(document: Column, owed: Column, taken: Column) -> Column:
         return F.struct(document.withField("owed", owed).alias("open"), taken.alias("taken"))

@@ -39,13 +39,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main language, how sure that is, and its spans by language."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(4, 2)
-    labelled = identify_languages(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out)))
+    model = fit_languages(docs.where(~held_out))
+    labelled = identify_languages(docs.select("doc_id", "text"), model)
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the runs of three or more lines that occurred before."""
-    return remove_repeated_lines(read_table(spark, folder, "documents")).drop("removed")
+    return remove_repeated_lines(read_table(spark, folder, "documents"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +112,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place and checksum, as read back from the corpus's freshly written shards."""
     docs, output = read_table(spark, folder, "documents"), new_folder(spark, "token-shards")
-    stored = TokenShards.write(docs, output, load_tokenizer(TOKENIZER), END_ID).documents(packed=True)
+    shards = TokenShards.write(docs, output, load_tokenizer(TOKENIZER), END_ID)
+    stored = shards.documents(packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 

@@ -28,7 +28,12 @@ WITH split AS (
     WHERE regexp_matches(passage, '[^\x20\x09-\x0D]')
     QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, number) > 1
 ), covered AS (
-    SELECT doc_id, number + unnest([0, 1, 2]) AS number FROM later
+    SELECT DISTINCT doc_id, number + unnest([0, 1, 2]) AS number FROM later
+), spans AS (
+    SELECT doc_id, {'start': min(number), 'end': max(number) + 1} AS span
+    FROM (SELECT *, number - row_number() OVER (PARTITION BY doc_id ORDER BY number) AS run
+          FROM covered)
+    GROUP BY doc_id, run
 ), remaining AS (
     SELECT doc_id, string_agg(line, chr(10) ORDER BY number) AS rest, count(*) AS n_left
     FROM numbered ANTI JOIN covered USING (doc_id, number)
@@ -36,6 +41,7 @@ WITH split AS (
 )
 SELECT doc_id, CASE WHEN documents.text IS NOT NULL THEN coalesce(rest, '') END AS text,
     coalesce(len(string_split(documents.text, chr(10))), 0)::INTEGER AS n_lines,
-    (n_lines - coalesce(n_left, 0))::INTEGER AS n_removed
+    (n_lines - coalesce(n_left, 0))::INTEGER AS n_removed,
+    ARRAY(SELECT span FROM spans WHERE doc_id = documents.doc_id ORDER BY span) AS removed
 FROM documents LEFT JOIN remaining USING (doc_id)
 """

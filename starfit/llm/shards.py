@@ -29,7 +29,7 @@ SCHEMA = (
     "part BIGINT, offset BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, ends ARRAY<BIGINT>, "
     "planes BINARY, ranks BINARY"
 )
-# The text per task. A task tokenizes each distinct word once, which pays the more, the more it reads.
+# The text per task. A task tokenizes each distinct word once, so large ones save work.
 PART_BYTES = 160 * 2**20
 FILE_OPTIONS = {
     "maxRecordsPerFile": "1",
@@ -46,22 +46,28 @@ class TokenShards:
 
     @classmethod
     def write(
-        cls, docs: DataFrame, folder: str, tokenizer: Tokenizer, end_id: int, shard_tokens: int = 2**22
+        cls,
+        docs: DataFrame,
+        folder: str,
+        tokenizer: Tokenizer,
+        end_id: int,
+        shard_tokens: int = 2**22,
     ) -> TokenShards:
-        """Save the ids of each whole text, then ``end_id``, by ascending ``doc_id`` in a new folder.
+        """Save each whole text's ids and ``end_id``, by ascending ``doc_id`` in a new folder.
 
-        A shard has about ``shard_tokens`` ids and never splits a document, however long. A null text
-        is empty, and so just the end id. Null ids come first, rows with equal ids are ordered by the
-        hash of their texts, and repeated rows are all written. Other columns are ignored, and no
-        rows give no shards.
+        A shard has about ``shard_tokens`` ids and never splits a document, however long. A null
+        text is empty, and so just the end id. Null ids come first, rows with equal ids are ordered
+        by the hash of their texts, and repeated rows are all written. Other columns are ignored,
+        and no rows give no shards.
         """
         spark = docs.sparkSession
         cores = spark.sparkContext.defaultParallelism
         n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+        n_parts = cores * math.ceil(n_bytes / PART_BYTES / cores)
         # The input partition, as last key, lets a range end among many copies of one row.
-        rows = identified(docs, text_or_empty().alias("text"), F.spark_partition_id().alias("origin"))
         ordered = (
-            rows.repartitionByRange(cores * math.ceil(n_bytes / PART_BYTES / cores), *IDENTITY, "origin")
+            identified(docs, text_or_empty().alias("text"), F.spark_partition_id().alias("origin"))
+            .repartitionByRange(n_parts, *IDENTITY, "origin")
             .sortWithinPartitions(*IDENTITY)
             .select("doc_id", "text", F.spark_partition_id().alias("part"))
         )
@@ -75,7 +81,8 @@ class TokenShards:
         """The shards in a folder. Only their sizes are read, and summed per writing task."""
         shards = spark.read.schema(SCHEMA).parquet(folder)
         sizes = shards.groupBy("part").agg(F.sum("n_tokens").alias("n"))
-        starts = with_running_total(sizes, ["part"], F.col("n")).selectExpr("part", "running_total - n AS start")
+        ends = with_running_total(sizes, ["part"], F.col("n"))
+        starts = ends.selectExpr("part", "running_total - n AS start")
         placed = Lookup.of(starts, "part").attach(shards)
         return cls(placed.withColumn("start", F.col("start") + F.col("offset")))
 

@@ -19,9 +19,9 @@ from starfit.sources.scratch import checkpointed, written
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Per row, ``doc_id``, ``text_hash`` and the 64 bits of its ``fingerprint``.
 
-    A to Z are lower-cased, and each run of ``shingle_words`` words, joined by spaces, votes with its
-    XXH64. A bit is set if more than half of the votes have it. A shorter text is one shingle, and a
-    text without words has the fingerprint 0.
+    A to Z are lower-cased, and each run of ``shingle_words`` words, joined by spaces, votes with
+    its XXH64. A bit is set if more than half of the votes have it. A shorter text is one shingle,
+    and a text without words has the fingerprint 0.
     """
     kernel = partial(fingerprint_texts, shingle_words=shingle_words)
     return identified(docs, batched(kernel, "BIGINT", text_or_empty()).alias("fingerprint"))
@@ -31,11 +31,11 @@ def simhash_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: in
     """Group the documents that chains of fingerprints within ``max_distance`` bits connect.
 
     Returns one row per input row: ``doc_id``, ``text_hash``, ``fingerprint``, ``component_id``, the
-    smallest id of its group, and ``kept``, which marks the document with that id. No link is missed,
-    and equal fingerprints are searched once. Null and blank texts link like any other, and texts of
-    any length count whole. Repeated rows are marked alike; of different texts under the smallest id,
-    one is kept. A null id is kept only if its group has no other. Other columns are ignored, and no
-    rows give no rows. Texts are read once and never shuffled.
+    smallest id of its group, and ``kept``, which marks the document with that id. No link is
+    missed, and equal fingerprints are searched once. Null and blank texts link like any other, and
+    texts of any length count whole. Repeated rows are marked alike; of different texts under the
+    smallest id, one is kept. A null id is kept only if its group has no other. Other columns are
+    ignored, and no rows give no rows. Texts are read once and never shuffled.
     """
     prints = written(fingerprints(docs, shingle_words))
     seniority = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *IDENTITY)
@@ -52,6 +52,8 @@ def simhash_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: in
     return keepers.attach(prints).select(*IDENTITY, "fingerprint", *verdict)
 
 
-def drop_simhash_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_simhash_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Exactly one row, with all its columns, of each group of ``simhash_duplicates``."""
     return keep_marked(docs, simhash_duplicates(docs, shingle_words, max_distance))

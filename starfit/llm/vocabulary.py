@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import partial
 from pathlib import Path
 
@@ -15,7 +16,8 @@ from starfit.llm.kernels.tokenizing import encode_texts, library_ids
 # Punctuation that often trails a word and that tokenizers split from it.
 TRAILING_MARKS = b"!\"#$%&)*,.:;?]"
 # Meets each kind of place at which texts are cut into words.
-PROBE = "It's  a\ttest.\n\nOf 12 cuts, \r\n é  x\n" + "".join(f" end{chr(m)}s of{chr(m)}" for m in TRAILING_MARKS)
+PROBE = "It's  a\ttest.\n\nOf 12 cuts, \r\n é\u00a0 x\n"
+PROBE += "".join(f" end{chr(mark)}s of{chr(mark)}" for mark in TRAILING_MARKS)
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -35,7 +37,7 @@ def word_marks(tokenizer: Tokenizer) -> bytes | None:
     None if the tokenizer looks across such cuts, and so has to be given whole texts.
     """
     added = list(tokenizer.get_added_tokens_decoder().values())
-    if any(t.lstrip or t.rstrip or t.single_word or t.content.split() != [t.content] for t in added):
+    if any(t.lstrip or t.rstrip or t.single_word or re.search(r"\s", t.content) for t in added):
         return None
     marks = bytes(m for m in TRAILING_MARKS if not any(chr(m) in t.content for t in added))
     by_word = encode_texts(partial(library_ids, tokenizer), marks)(pa.array([PROBE]))

@@ -20,7 +20,7 @@ SYLLABLES = {
 INSULTS = ("grubnose", "dimwoggle", "fopdoodle", "zounderkite")
 # Names that the operators use for their own columns.
 CLASHING = (
-    *("row", "new", "original", "text_hash", "key", "n", "count", "score", "kept", "size", "copies"),
+    *("row", "original", "text_hash", "key", "n", "count", "score", "kept", "size", "copies"),
     *("lines", "start", "words", "fingerprint", "node", "part", "origin", "_salt", "odd.name"),
 )
 
@@ -51,9 +51,9 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (4, "one"),
         (5, "Two Words"),
         (6, "two words"),
-        (7, "ÉCOLE İstanbul ΟΔΟΣ straße é ﬁn 😀 漢字 かな"),
-        (8, "école İstanbul ΟΔΟΣ straße é ﬁn 😀 漢字 かな"),
-        (9, "a  b \nc\x00d \x1c e\x85 f ́g"),
+        (7, "ÉCOLE İstanbul ΟΔΟΣ straße e\u0301 ﬁn 😀 漢字 かな"),
+        (8, "école İstanbul ΟΔΟΣ straße e\u0301 ﬁn 😀 漢字 かな"),
+        (9, "a\u00a0 b\u2003\nc\x00d \x1c e\x85 f \u0301g"),
         (10, "It's 12,345.6!! don't<|endoftext|>x <|ENDOFTEXT|> <|startoftext|>."),
         (11, "the same row\nthree times\nover"),
         (11, "the same row\nthree times\nover"),

@@ -18,7 +18,7 @@ from starfit.llm.vocabulary import load_tokenizer, word_marks
 from tests.llm.corpus import documents, odd_rows, prose
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
-AWKWARD = [*" \n\t 　\x85.,!'=<|≯́sAΣé1", "'ll", "the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\u00a0\u3000\x85.,!'=<|>\u0301\u0338sAΣé1", "'ll", "the", "<|endoftext|>"]
 
 
 @cache

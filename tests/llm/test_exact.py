@@ -44,9 +44,8 @@ def test_colliding_keys_are_chained_and_told_apart_by_their_bytes(no_broadcast,
 
 def test_only_overfull_buckets_are_split_and_the_saved_index_answers_lookups(spark, tmp_path):
     rows, limit = copied_rows(), 5200
-    assert tuples(exact_duplicates(documents(spark, rows), str(tmp_path), limit).drop("text_hash")) == (
-        brute_force(rows)
-    )
+    found = exact_duplicates(documents(spark, rows), str(tmp_path), limit)
+    assert tuples(found.drop("text_hash")) == brute_force(rows)
     index = HashIndex.open(spark, str(tmp_path))
     slots = {row.slot: row for row in index.directory.collect()}
     assert sorted(slots) == list(range(2**index.depth))
@@ -68,12 +67,13 @@ def test_only_overfull_buckets_are_split_and_the_saved_index_answers_lookups(spa
 
 
 def test_dropping_leaves_one_unchanged_row_per_text(spark):
-    docs = documents(spark, odd_rows())
+    given = odd_rows()
+    docs = documents(spark, given)
     left = drop_exact_duplicates(docs)
     assert left.dtypes == docs.dtypes
-    rows = left.collect()
-    assert sorted(lower_ascii(row.text) for row in rows) == sorted({lower_ascii(t) for _, t in odd_rows()})
-    assert {(2, ""), (6, "two words"), (4, "one")} < {(r.doc_id, r.text) for r in rows} < set(odd_rows())
+    rows = tuples(left.select("doc_id", "text"))
+    assert sorted(lower_ascii(t) for _, t in rows) == sorted({lower_ascii(t) for _, t in given})
+    assert {(2, ""), (6, "two words"), (4, "one")} < set(rows) < set(given)
 
 
 def test_no_rows(spark):

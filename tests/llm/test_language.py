@@ -51,7 +51,8 @@ def test_mixed_texts_are_cut_into_spans_but_stray_words_are_not(spark, model):
     parts = [prose(rng, 30, "sch"), " " + prose(rng, 5000, "ka"), " " + prose(rng, 20, "ру")]
     stray = prose(rng, 40, "ka", extra=["schungkeit"])
     mixed, plain = identified(spark, model, ["".join(parts), stray])
-    assert [(mixed.text[s.start : s.end], s.lang) for s in mixed.spans] == [*zip(parts, ["sch", "ka", "ру"])]
+    assert [mixed.text[span.start : span.end] for span in mixed.spans] == parts
+    assert [span.lang for span in mixed.spans] == ["sch", "ka", "ру"]
     assert (mixed.lang_pred, mixed.score) == ("ka", pytest.approx(5000 / 5050))
     assert len(plain.spans) == 1 < len(identified(spark, model, [stray], penalty=1.0)[0].spans)
 

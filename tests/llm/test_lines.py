@@ -40,8 +40,8 @@ def test_later_passages_go_and_their_spans_are_merged(spark):
 
 @pytest.mark.parametrize("window", [1, 3])
 def test_matches_brute_force_with_a_passage_in_every_third_text(no_broadcast, window):
-    rng = random.Random(window)
-    texts = ["\n".join(rng.choices([*"abcdefg", "", " "], k=rng.randint(1, 14))) for _ in range(300)]
+    rng, lines = random.Random(window), [*"abcdefg", "", " "]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 14))) for _ in range(300)]
     rows = [(n, text + "\nall\nrights\nreserved" * (n % 3 == 0)) for n, text in enumerate(texts)]
     cleaned = remove_repeated_lines(documents(no_broadcast, rows), window)
     assert tuples(cleaned.drop("removed")) == brute_force(rows, window)

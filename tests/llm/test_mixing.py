@@ -31,7 +31,8 @@ def test_a_deep_tree_meets_each_target_and_ignores_the_partitioning(spark, no_br
     rows = [(n, "w " * rng.randint(1, 40), rng.choice("aaabcd")) for n in range(900)]
     settings = {"weights": {"a": 3, "b": 2, "c": 0.5}, "total_share": 0.8, "fan_in": 8}
     plan = plan_mix(documents(spark, rows, SOURCED), **settings)
-    assert tuples(plan) == tuples(plan_mix(documents(no_broadcast, rows[::-1], SOURCED), **settings))
+    reordered = documents(no_broadcast, rows[::-1], SOURCED)
+    assert tuples(plan) == tuples(plan_mix(reordered, **settings))
     for source, own in plan.toPandas().groupby("source"):
         target, rate = own.target.max(), own.target.max() / own["size"].sum()
         assert abs(own.taken.sum() - target) <= own["size"].max() / 2

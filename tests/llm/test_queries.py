@@ -1,7 +1,9 @@
 """The ready-made queries and the pipeline on the sample tables."""
 
+import re
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import duckdb
 import numpy as np
@@ -37,7 +39,8 @@ def test_query_matches_its_sql(spark, name):
     connection = duckdb.connect()
     connection.register("documents", sample("documents"))
     expected = connection.sql(getattr(queries_sql, name.upper())).to_arrow_table()
-    assert_same_rows(getattr(queries, name)(spark, data_folder("sf0.01")).toArrow(), expected)
+    found = getattr(queries, name)(spark, data_folder("sf0.01")).toArrow()
+    assert found.sort_by("doc_id").to_pylist() == expected.sort_by("doc_id").to_pylist()
 
 
 @pytest.mark.parametrize("query", [queries.exact_dedup, queries.line_dedup, queries.source_mix])
@@ -46,7 +49,7 @@ def test_native_queries_run_no_python_and_no_cross_join(spark, query):
     query(spark, data_folder("sf0.001")).collect()
     plans = "".join(plan for run, plan in executed_plans(spark).items() if run not in before)
     assert "documents.parquet" in plans
-    assert not any(node in plans for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans)
 
 
 @pytest.mark.parametrize(
@@ -75,18 +78,37 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 
 
 def test_token_digests(spark):
-    tokenizer, texts = load_tokenizer(queries.TOKENIZER), sample("documents").sort_values("doc_id").text
+    tokenizer = load_tokenizer(queries.TOKENIZER)
+    texts = sample("documents").sort_values("doc_id").text
     ids = [np.array([*encoding.ids, 1], "<u4") for encoding in tokenizer.encode_batch(list(texts))]
     stored = queries.token_shards(spark, data_folder("sf0.01")).toPandas().sort_values("start")
     assert list(stored.ids_crc32) == [zlib.crc32(own) for own in ids]
     counted = queries.bpe_round_trip(spark, data_folder("sf0.01")).toPandas().sort_values("doc_id")
     assert list(counted.n_tokens) == [len(own) - 1 for own in ids]
+    assert list(counted.ids_sha256) == [sha256(own[:-1]).hexdigest() for own in ids]
+    decoded = tokenizer.decode_batch([own[:-1].tolist() for own in ids], skip_special_tokens=False)
+    assert list(counted.decoded_sha256) == [sha256(text.encode()).hexdigest() for text in decoded]
+
+
+@pytest.mark.parametrize("query", [queries.source_mix, queries.simhash_dedup, queries.token_shards])
+def test_results_survive_losing_all_shuffle_output(spark, monkeypatch, query):
+    environment, frames = spark._jvm.org.apache.spark.SparkEnv.get(), type(spark.range(0))
+
+    def checkpoint_and_lose(rows, checkpoint=frames.checkpoint):
+        stored = checkpoint(rows)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return stored
+
+    undisturbed = query(spark, data_folder("sf0.001")).toArrow()
+    monkeypatch.setattr(frames, "checkpoint", checkpoint_and_lose)
+    assert_same_rows(query(spark, data_folder("sf0.001")).toArrow(), undisturbed)
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     texts, marks = zip(*labelled_texts(0, 200))
     rows = [*odd_rows(), *enumerate(texts, 100), (50, texts[1].upper()), (51, " ".join(INSULTS))]
-    docs = documents(spark, [(n, t, None, None if n == 4 else f"s{len(t or '') % 2}") for n, t in rows], DOCUMENTS)
+    sourced = [(n, t, None, None if n == 4 else f"s{len(t or '') % 2}") for n, t in rows]
+    docs = documents(spark, sourced, DOCUMENTS)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     labels = frame(spark, [(n, None, mark) for n, mark in enumerate(marks, 100)], LABELS)
     labels.write.parquet(str(tmp_path / "labels.parquet"))

@@ -54,7 +54,8 @@ def test_saved_shards_give_back_count_and_locate_tokens(spark, tokenizer, tmp_pa
     common, asked = tokenizer.token_to_id(",</w>"), [0, 2999, 3000, 40_000, len(places) - 1]
     found = [(n, *place[1:]) for n, place in enumerate(places) if place[0] == common]
     assert tuples(shards.occurrences(common)) == found
-    assert tuples(shards.counts([END, common, 49_000])) == [(END, 200), (common, len(found)), (49_000, 0)]
+    counts = {END: 200, common: len(found), 49_000: 0}
+    assert dict(shards.counts(list(counts)).collect()) == counts
     assert tuples(shards.tokens_at([*asked, -1, len(places)])) == [(n, places[n][0]) for n in asked]
     assert len(list(folder.glob("*.parquet"))) == shards.rows.count() > 15
 

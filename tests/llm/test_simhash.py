@@ -23,7 +23,8 @@ def fingerprint(text):
 
 def close_components(values, distance):
     pairs = combinations(set(values), 2)
-    return components(values, [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance])
+    links = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
+    return components(values, links)
 
 
 def table(spark, values):
@@ -46,12 +47,13 @@ def test_matches_brute_force_on_near_copies_and_odd_rows(spark):
         return min((n for n in group if n is not None), default=None)
 
     docs = documents(spark, rows)
-    found = [(r.doc_id, r.fingerprint % 2**64, r.component_id) for r in simhash_duplicates(docs).collect()]
+    groups = simhash_duplicates(docs).collect()
+    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups]
     assert in_order(found) == in_order((n, v, smallest_id(v)) for (n, _), v in zip(rows, prints))
     left = drop_simhash_duplicates(docs)
     assert left.dtypes == docs.dtypes
     survivors = [(roots[fingerprint(row.text)], row.doc_id) for row in left.collect()]
-    assert in_order(survivors) == in_order((root, smallest_id(root)) for root in set(roots.values()))
+    assert in_order(survivors) == in_order((v, smallest_id(v)) for v in set(roots.values()))
 
 
 @pytest.mark.parametrize(
@@ -62,7 +64,8 @@ def test_no_link_is_lost_or_invented_in_a_dense_crowd(spark, distance, n_parts,
     rng = random.Random(distance)
     centres = [rng.randrange(-(2**63), 2**63) for _ in range(80)]
     values = {c ^ mask_of(rng.sample(range(64), rng.randint(0, 3))) for c in centres * 4}
-    values |= {centres[0] ^ mask_of(rng.sample(range(0, 64, 3), rng.randint(2, 5))) for _ in range(300)}
+    loose = range(0, 64, 3)
+    values |= {centres[0] ^ mask_of(rng.sample(loose, rng.randint(2, 5))) for _ in range(300)}
     links = close_links(table(spark, values), distance, n_parts, cell_limit).collect()
     assert components(values, links) == close_components(values, distance)
 
