@@ -117,9 +117,9 @@ class AdditiveModel:
         """The model with only its movie and user effects, which need neither time nor catalogue."""
         return replace(self, tables={e: t for e, t in self.tables.items() if not e.is_coarse})
 
-    def with_fallback(self) -> AdditiveModel:
-        """The model in which any group that was never fitted adds 0."""
-        return replace(self, tables={replace(e, unseen=0.0): t for e, t in self.tables.items()})
+    def with_fallback(self, unseen: float | None = 0.0) -> AdditiveModel:
+        """The model in which any group that was never fitted adds 0, or gives no prediction."""
+        return replace(self, tables={replace(e, unseen=unseen): t for e, t in self.tables.items()})
 
 
 def _with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
