@@ -1,7 +1,8 @@
 """Scoring toxicity with a bidirectional recurrent network over all overlapping windows of a text.
 
 A word enters the network as the sum of the embeddings of the word itself and of its character
-n-grams, so that inflected and misspelt forms are recognised. A text is as toxic as its worst window.
+n-grams, so that inflected and misspelt forms are recognised. A text is as toxic as its worst
+window.
 
 Labels do not say where a text is toxic, so training alternates between two steps: Spark finds each
 labelled text's worst window under the current weights, and numpy trains on those windows.
@@ -23,10 +24,11 @@ from starfit.llm.kernels.arrays import group_sums, offsets_of, ranges
 from starfit.llm.kernels.toxicity import ToxicityModel, count_uses
 from starfit.llm.kernels.words import Words
 from starfit.llm.training import labelled_texts
-from starfit.operators.ranking import top_per_group
+from starfit.operators.reshape import stack
 from starfit.sources.scratch import checkpointed, written
 
 RESULT = "score DOUBLE, worst_start INT, worst_end INT"
+USES = "feature BIGINT, uses BIGINT, toxic_uses BIGINT, toxic_texts BIGINT"
 # A training window is cut at this many characters per word; scoring has no such limit.
 CHARACTERS_PER_WORD = 32
 # A feature of several toxic texts tells on them if its G statistic and its log-ratio reach these.
@@ -45,7 +47,8 @@ class Settings:
 
     At most ``max_texts_per_label`` distinct texts of each label are trained on, chosen by hash. Up
     to ``telling_features`` features that are typical of toxic texts get an embedding, and so do the
-    ``common_features`` most frequent ones, which give context. ``window`` and ``stride`` are in words.
+    ``common_features`` most frequent ones, which give context. ``window`` and ``stride`` are in
+    words.
     """
 
     max_texts_per_label: int = 3000
@@ -79,7 +82,8 @@ def fit_toxicity(
         blank = _initial_model(np.zeros(0, np.int64), np.zeros(0), settings, random)
         return _with_odds(blank, math.inf if 1 in counts else -math.inf)
 
-    chosen = top_per_group(distinct, ["label"], ["text_hash"], settings.max_texts_per_label)
+    by_label = [distinct.where(F.col("label") == label).orderBy("text_hash") for label in counts]
+    chosen = stack(own.limit(settings.max_texts_per_label) for own in by_label)
     sample = texts.join(F.broadcast(chosen), ["text_hash", "label"], "left_semi").distinct()
     cores = docs.sparkSession.sparkContext.defaultParallelism
     sample = checkpointed(sample.repartition(cores))
@@ -111,8 +115,9 @@ def _vocabulary(sample: DataFrame, settings: Settings) -> tuple[np.ndarray, np.n
 
     Leaving the rare and indifferent ones out keeps the network from learning texts by heart.
     """
-    shares = sample.mapInArrow(count_uses, "feature LONG, uses LONG, toxic_uses LONG, toxic_texts LONG")
-    counts = written(shares.groupBy("feature").agg(*[F.sum(c).alias(c) for c in shares.columns[1:]]))
+    shares = sample.mapInArrow(count_uses, USES)
+    sums = [F.sum(name).alias(name) for name in shares.columns[1:]]
+    counts = written(shares.groupBy("feature").agg(*sums))
     n, toxic, clean = F.col("uses"), F.col("toxic_uses"), F.col("uses") - F.col("toxic_uses")
     prior = counts.agg((F.sum(toxic) + 1) / (F.sum(n) + 2)).first()[0] or 0.5
 
@@ -123,16 +128,11 @@ def _vocabulary(sample: DataFrame, settings: Settings) -> tuple[np.ndarray, np.n
     log_ratio = F.log((toxic / prior + 1) / (clean / (1 - prior) + 1))
     is_telling = (significance >= MIN_SIGNIFICANCE) & (log_ratio >= MIN_LOG_RATIO)
     is_telling &= F.col("toxic_texts") > 1
-    rated = counts.where(n > 1).select(
-        "feature",
-        is_telling.alias("is_telling"),
-        F.when(is_telling, log_ratio).otherwise(0.0).alias("evidence"),
-        F.when(is_telling, significance).otherwise(n).alias("merit"),
-    )
-    most = max(settings.telling_features, settings.common_features)
-    best = top_per_group(rated, ["is_telling"], [F.desc("merit"), "feature"], most)
-    limit = F.when(F.col("is_telling"), settings.telling_features).otherwise(settings.common_features)
-    kept = best.where(F.col("place") <= limit).toArrow().sort_by("feature")
+    telling = counts.where(is_telling).orderBy(significance.desc(), "feature")
+    common = counts.where(~is_telling).orderBy(n.desc(), "feature")
+    kept = stack([telling.limit(settings.telling_features), common.limit(settings.common_features)])
+    evidence = F.when(is_telling, log_ratio).otherwise(0.0).alias("evidence")
+    kept = kept.select("feature", evidence).toArrow().sort_by("feature")
     return kept["feature"].to_numpy(), kept["evidence"].to_numpy()
 
 
@@ -143,7 +143,8 @@ def _initial_model(
     embedding = random.normal(0, 0.02, (len(vocabulary), settings.embedding)).astype(np.float32)
     embedding[:, 0] = evidence / 10
     network = gru.initial_parameters(settings.embedding, settings.hidden, random)
-    return ToxicityModel(vocabulary, {**network, "embedding": embedding}, settings.window, settings.stride)
+    weights = {**network, "embedding": embedding}
+    return ToxicityModel(vocabulary, weights, settings.window, settings.stride)
 
 
 def _with_odds(model: ToxicityModel, log_odds: float) -> ToxicityModel:
@@ -151,7 +152,7 @@ def _with_odds(model: ToxicityModel, log_odds: float) -> ToxicityModel:
 
 
 def _worst_windows(sample: DataFrame, model: ToxicityModel) -> pa.Table:
-    length = F.least(F.col("worst_end") - F.col("worst_start"), F.lit(CHARACTERS_PER_WORD * model.window))
+    length = F.least(F.expr("worst_end - worst_start"), F.lit(CHARACTERS_PER_WORD * model.window))
     window = F.substr("text", F.col("worst_start") + 1, length).alias("text")
     windows = score_toxicity(sample, model).select("text_hash", "label", window).toArrow()
     return windows.sort_by([("text_hash", "ascending"), ("label", "ascending")])
@@ -183,7 +184,8 @@ def _trained(
         np.add.at(gradients["embedding"], used, by_feature * gain)
         for name, gradient in gradients.items():
             rate = settings.learning_rate * RATE_FACTORS.get(name, 1.0)
-            weights[name] -= rate * (_adam(moments[name], gradient, step) + WEIGHT_DECAY * weights[name])
+            weights[name] *= 1 - rate * WEIGHT_DECAY
+            weights[name] -= rate * _adam(moments[name], gradient, step)
     return replace(model, weights=weights)
 
 
