@@ -12,7 +12,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def text_or_empty() -> Column:
     """A document's text, with null as empty."""
-    return F.coalesce("text", F.lit(""))
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def lower_ascii(text: Column) -> Column:
