@@ -21,14 +21,27 @@ WORD_BYTES = 8
 
 
 def size_in_bytes(rows: DataFrame) -> Column:
-    """An aggregate that measures rows of scalars, strings and numeric arrays in memory."""
-    row_bytes = F.lit(WORD_BYTES * (len(rows.columns) + 1))
-    for field in rows.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            row_bytes += F.coalesce(F.array_size(field.name) + 2, F.lit(0)) * WORD_BYTES
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+    """An aggregate that measures rows of scalars, strings, arrays and structs in memory."""
+    fields = [(F.col(field.name), field.dataType) for field in rows.schema]
+    return F.coalesce(F.sum(F.lit(_record_bytes(fields))), F.lit(0))
+
+
+def _record_bytes(fields: Sequence[tuple[Column, DataType]]) -> Column | int:
+    return sum((_bytes_beyond_word(*field) for field in fields), WORD_BYTES * (len(fields) + 1))
+
+
+def _bytes_beyond_word(value: Column, dtype: DataType) -> Column | int:
+    """A plain number if it is the same for all values of the type."""
+    if isinstance(dtype, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(dtype, StructType):
+        return _record_bytes([(value[field.name], field.dataType) for field in dtype])
+    if isinstance(dtype, ArrayType):
+        inner = dtype.elementType
+        if isinstance(each := _bytes_beyond_word(F.get(value, 0), inner), Column):
+            each = F.array_max(F.transform(value, lambda x: _bytes_beyond_word(x, inner)))
+        return F.coalesce((F.array_size(value).cast("bigint") + 2) * (each + WORD_BYTES), F.lit(0))
+    return 0
 
 
 @dataclass(frozen=True)

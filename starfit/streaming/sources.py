@@ -55,4 +55,5 @@ def replay(tables: Tables, name: str, batches: int = REPLAY_BATCHES) -> DataFram
         rows_per_file = math.ceil(rows.count() / (batches * REPLAY_FILES_PER_BATCH))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return parquet_stream(spark, folder, name, math.ceil(len(rows.inputFiles()) / batches))
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    return spark.readStream.load(folder, "parquet", rows.schema, maxFilesPerTrigger=files_per_batch)

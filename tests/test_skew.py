@@ -51,6 +51,12 @@ def test_a_table_is_broadcast_only_up_to_the_limit(cluster):
         assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
+def test_nested_values_are_measured_too(spark):
+    text = "repeat('x', 1000)"
+    nested = f"struct({text}) a", f"array({text}, '') b", "array_repeat(struct(1, 2), 50) c"
+    assert Lookup.of(spark.range(1).selectExpr("id", *nested), "id").size >= 2000 + 50 * 24
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(cluster, how):
     facts, table = skewed(cluster), doubles(cluster)
