@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -17,6 +18,8 @@ from starfit.llm.kernels.arrays import offsets_of, owners
 # The ids of a merge's left part, its right part and the token that it makes.
 Merge = tuple[int, int, int]
 START = 0
+# Fewer words than this advance faster one by one than as arrays.
+MIN_WORDS_IN_STEP = 8
 
 
 @dataclass(frozen=True)
@@ -157,6 +160,10 @@ def accepted_paths(
     last_arc, lengths = spellings.longest(symbols, offsets), np.diff(offsets)
     starts = offsets[np.argsort(-lengths)]
     for read, n_words in enumerate(len(lengths) - np.cumsum(np.bincount(lengths))[:-1], 1):
+        if n_words < MIN_WORDS_IN_STEP:
+            for word in np.flatnonzero(lengths >= read):
+                _advance_alone(arcs, spellings, last_arc[offsets[word] : offsets[word + 1]])
+            break
         places = starts[:n_words] + read - 1
         while len(places):
             tokens = last_arc[places]
@@ -172,3 +179,16 @@ def accepted_paths(
         on_path[ends - 1] = True
         ends = ends - spellings.length[last_arc[ends - 1]]
     return last_arc[on_path], offsets_of(on_path)[offsets]
+
+
+def _advance_alone(arcs: Arcs, spellings: Spellings, last_arc: np.ndarray) -> None:
+    """The steps of ``accepted_paths`` for one word that is longer than nearly all others."""
+    tables = last_arc, arcs.target, spellings.length, spellings.next_shorter
+    (last, target, length, shorter), exists = map(memoryview, tables), lru_cache(2**16)(arcs.exist)
+
+    def state_at(place: int) -> int:
+        return START if place < 0 else target[last[place]]
+
+    for place, token in enumerate(last):
+        while not exists(state_at(place - length[token]), token):
+            token = last[place] = shorter[token]

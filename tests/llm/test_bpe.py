@@ -78,6 +78,14 @@ def test_odd_rows(spark, name, packed):
         assert row.decoded == tokenizer.decode(expected, skip_special_tokens=False)
 
 
+def test_very_long_words():
+    tokenizer, codec = compiled(FILES[0])
+    text = prose(random.Random(0), 20_000)
+    texts = [text, "".join(filter(str.isalpha, text)), "a" * 100_001, "!?" * 9999]
+    [ids] = codec.encoder.encode([pa.array(texts)], packed=False)
+    assert ids.to_pylist() == [encoding.ids for encoding in tokenizer.encode_batch(texts)]
+
+
 def test_null_unknown_and_broken_ids_are_decoded_like_the_library_does():
     tokenizer, codec = compiled(FILES[1])
     half_a_character = tokenizer.encode("😀").ids[:1]
