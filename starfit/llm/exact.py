@@ -29,6 +29,8 @@ ENTRY_BYTES = 64
 # One key counts as at most this share of a bucket, or a huge text would split its bucket forever.
 # The copies of a key that exceed the share are merged before they travel to their owner.
 KEY_SHARE = 1 / 16
+# A lookup that needs at most this many buckets names them, so that the other files are skipped.
+NAMED_BUCKETS = 1000
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,12 @@ class HashIndex:
 
     def _matched(self, keyed: DataFrame) -> DataFrame:
         """Walk the chains of the rows' keys, comparing bytes; no other entry is shuffled."""
-        chains = Lookup.of(keyed.select("key").distinct(), "key").attach(self.entries, "left_semi")
+        keys, entries = Lookup.of(keyed.select("key").distinct(), "key"), self.entries
+        owners = _routed(keys.rows, self.directory, self.depth, self.key_bits).select("bucket")
+        buckets = [bucket for (bucket,) in owners.distinct().take(NAMED_BUCKETS + 1)]
+        if len(buckets) <= NAMED_BUCKETS:
+            entries = entries.where(F.col("bucket").isin(buckets))
+        chains = keys.without_skew().attach(entries, "left_semi")
         links = chains.select("key", "text", "keep_id", "group_size")
         return Lookup.of(links, "key", "text").attach(keyed)
 
@@ -114,6 +121,12 @@ def _slot(depth: int, key_bits: int) -> Column:
     return F.shiftright("key", key_bits - depth).alias("slot")
 
 
+def _routed(rows: DataFrame, directory: DataFrame, depth: int, key_bits: int) -> DataFrame:
+    """Add the ``bucket`` that owns each row's key."""
+    owners = Lookup.of_stored(directory.select("slot", "bucket"), "slot")
+    return owners.attach(rows.select("*", _slot(depth, key_bits)))
+
+
 def _write_index(
     docs: DataFrame, keys: DataFrame, folder: str, bucket_bytes: int | None, key_bits: int
 ) -> None:
@@ -129,8 +142,7 @@ def _write_index(
     directory, depth = _grow_directory(loads, bucket_bytes, key_bits)
 
     hot = counts.where((F.col("count") - 1) * load > key_limit)
-    rows = _with_hot_copies_merged(docs, hot, key_bits).select("*", _slot(depth, key_bits))
-    routed = Lookup.of_stored(directory.select("slot", "bucket"), "slot").attach(rows)
+    routed = _routed(_with_hot_copies_merged(docs, hot, key_bits), directory, depth, key_bits)
     chain = Window.partitionBy("bucket", "key")
     entries = _merged(routed.repartitionById(2**depth, "bucket"), "bucket", "key").select(
         "*",

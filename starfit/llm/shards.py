@@ -107,9 +107,12 @@ class TokenShards:
         return self.rows.mapInArrow(partial(kernel.occurrences, token=token_id), schema)
 
     def tokens_at(self, positions: Sequence[int]) -> DataFrame:
-        """The ``token_id`` at each ``position`` that the sequence has."""
+        """The ``token_id`` at each ``position`` there is. Other shards' planes are not read."""
         wanted = np.unique(np.array(positions, np.int64))
-        first, last = (int(wanted[0]), int(wanted[-1])) if len(wanted) else (0, -1)
-        holders = self.rows.where(f"start <= {last} AND start + n_tokens > {first}")
+        first, last = F.col("start"), F.col("start") + F.col("n_tokens") - 1
+        holds_one = F.exists(F.lit(wanted), lambda position: position.between(first, last))
+        places = self.rows.where(holds_one).agg(F.collect_set("part"), F.collect_set("offset"))
+        parts, offsets = places.first()
+        holders = self.rows.where(F.col("part").isin(parts) & F.col("offset").isin(offsets))
         reader = partial(kernel.tokens_at, positions=wanted)
         return holders.mapInArrow(reader, "position BIGINT, token_id BIGINT")

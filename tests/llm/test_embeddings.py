@@ -46,6 +46,12 @@ def test_odd_rows(no_broadcast):
     assert tuples(found) == in_order(alone + linked)
 
 
+def test_groups_alone_can_be_asked_for(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.15], 1), (3, [1.0, 0.3], 1), (4, [0.0, 1.0], 1)]
+    found = embedding_duplicates(documents(spark, rows, VECTORS), count_links=False)
+    assert tuples(found) == [(1, 1, True), (2, 1, False), (3, 1, False), (4, 4, True)]
+
+
 @pytest.mark.parametrize("n_vectors, passes", [(0, 1), (128, 1), (5000, 8), (10**9, 37)])
 def test_passes_grow_slowly_with_the_vectors(n_vectors, passes):
     assert passes_needed(n_vectors, 0.98, 128) == passes

@@ -73,4 +73,4 @@ def test_odd_rows(no_broadcast, tokenizer, tmp_path):
 
 def test_no_rows(spark, tokenizer, tmp_path):
     shards = TokenShards.write(documents(spark, []), str(tmp_path / "shards"), tokenizer, END)
-    assert shards.documents().count() == 0
+    assert shards.documents().count() == shards.tokens_at([]).count() == 0
