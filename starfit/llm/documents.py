@@ -10,13 +10,15 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfit.llm.text import text_or_empty
 from starfit.operators.lookup import Lookup
 
 IDENTITY = ("doc_id", "text_hash")
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**23
 
 Kernel = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 
@@ -32,12 +34,26 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send Python 8 MiB at a time, unless the session has a choice of its own.
+
+    The JVM and the worker each hold a batch several times over, outside the heap. At Spark's
+    default of 64 MiB, which texts easily reach, that exceeds a small executor's memory overhead.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def batched(kernel: Kernel, dtype: str, values: Column | str) -> Column:
     """A column computed by a kernel that gets a task's values as a stream of Arrow arrays."""
+    prefer_small_batches(SparkSession.active())
 
     @F.arrow_udf(dtype)
     def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return kernel(batches)
+        yield from kernel(batches)
+        # The worker lives on, and would otherwise hold its peak memory through all later stages.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     # Otherwise the optimizer would copy the call into every filter on its result.
     return in_batches.asNondeterministic()(values)

@@ -44,7 +44,7 @@ def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     it.
     """
     for batch in batches:
-        for part in slices(batch["text"], 2**20):
+        for part in slices(batch["text"], 2**18):
             words, labels = Words.of(batch["text"][part]), batch["label"][part].to_numpy()
             hashes, offsets = word_features(words.distinct)
             features = pa.array(hashes).dictionary_encode()
@@ -91,7 +91,7 @@ class ToxicityModel:
 
     def score(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Per text, the ``score`` of its worst window and the characters that the window spans."""
-        for texts in chunks(batches, 2**21):
+        for texts in chunks(batches, 2**20):
             yield self._score(Words.of(texts))
 
     def _score(self, words: Words) -> pa.Array:

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.llm.documents import annotated
+from starfit.llm.documents import annotated, prefer_small_batches
 from starfit.llm.kernels.language import N_BUCKETS, N_SCRIPTS, UNDETERMINED
 from starfit.llm.kernels.language import LanguageModel, count_features
 from starfit.llm.text import text_or_empty
@@ -38,6 +38,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"a model can tell at most {MAX_LANGUAGES} languages apart")
 
+    prefer_small_batches(docs.sparkSession)
     counted = labelled.mapInArrow(count_features, "lang STRING, feature BIGINT, n DOUBLE")
     totals = counted.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
     if len(totals) == 0:

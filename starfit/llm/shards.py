@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starfit.llm.documents import IDENTITY, identified
+from starfit.llm.documents import IDENTITY, identified, prefer_small_batches
 from starfit.llm.kernels import shards as kernel
 from starfit.llm.text import text_or_empty
 from starfit.llm.vocabulary import word_marks
@@ -61,6 +61,7 @@ class TokenShards:
         and no rows give no shards.
         """
         spark = docs.sparkSession
+        prefer_small_batches(spark)
         cores = spark.sparkContext.defaultParallelism
         n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         n_parts = cores * math.ceil(n_bytes / PART_BYTES / cores)
