@@ -25,7 +25,7 @@ def build(
     doc_ids, ends, tokens = pa.array([], pa.int64()), np.zeros(0, np.int64), np.zeros(0, np.int32)
     part = offset = 0
     for batch in batches:
-        for some in slices(batch["text"]):
+        for some in slices(batch["text"], 2**23):
             ids, offsets = encode(batch["text"][some])
             part = batch["part"][0].as_py()
             doc_ids = pa.concat_arrays([doc_ids, batch["doc_id"][some]])
