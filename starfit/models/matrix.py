@@ -37,15 +37,17 @@ class RatingMatrix:
 
 
 @contextmanager
-def cached_matrix(by_user: KeyGroups) -> Iterator[RatingMatrix]:
+def cached_matrix(by_user: KeyGroups, fill: bool = True) -> Iterator[RatingMatrix]:
     """Keep entries on the executors while they are in use.
 
-    The cache keeps its lineage, so blocks that are lost with an executor are recomputed.
+    The cache keeps its lineage, so blocks that are lost with an executor are recomputed. Without
+    ``fill``, the caller's first action must read all entries and not depend on their layout.
     """
     entries = by_user.transform(lambda part: part.sortWithinPartitions("user_id").persist())
     try:
         # Spark relies on a cache's partitioning and order only once the cache is filled.
-        entries.rows().count()
+        if fill:
+            entries.rows().count()
         yield RatingMatrix(entries)
     finally:
         entries.transform(lambda part: part.unpersist())
