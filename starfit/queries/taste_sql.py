@@ -84,10 +84,11 @@ FROM cosines WHERE round(similarity, 9) > 0
 QUALIFY place <= 10"""
 
 NEIGHBOUR_PREDICTIONS = f"""WITH {MOVIE_COSINES},
+candidates AS MATERIALIZED (
+    SELECT probe_id, p.movie_id, e.movie_id AS other_movie_id, entry
+    FROM probe p JOIN entries e USING (user_id)),
 neighbours AS (
-    SELECT probe_id, similarity, entry
-    FROM probe p JOIN entries e USING (user_id)
-    JOIN cosines c ON c.movie_id = p.movie_id AND c.other_movie_id = e.movie_id
+    SELECT probe_id, similarity, entry FROM candidates JOIN cosines USING (movie_id, other_movie_id)
     WHERE round(similarity, 9) > 0
     QUALIFY row_number() OVER (
         PARTITION BY probe_id ORDER BY round(similarity, 9) DESC, other_movie_id) <= 20),
