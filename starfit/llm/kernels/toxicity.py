@@ -23,6 +23,8 @@ from starfit.llm.kernels.words import MULTIPLIER, Words, ngrams, spelling
 
 ORDERS = (3, 4, 5, 6, 7)
 WINDOWS_PER_PASS = 512
+# The bytes of words that are hashed at once. Their n-grams take some 300 times as much.
+SPELLED_BYTES = 2**15
 
 
 def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,10 +79,14 @@ class ToxicityModel:
 
     def known_features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's embedding rows and their offsets, with a last, blank word to pad with."""
-        hashes, offsets = word_features(words)
-        rows = pc.index_in(hashes, pa.array(self.vocabulary)).fill_null(-1).to_numpy()
-        known = np.flatnonzero(rows >= 0)
-        return rows[known], np.append(np.searchsorted(known, offsets), len(known))
+        rows, lengths = [np.zeros(0, np.int32)], []
+        for some in chunks([words], SPELLED_BYTES):
+            hashes, offsets = word_features(some)
+            found = pc.index_in(hashes, pa.array(self.vocabulary)).fill_null(-1).to_numpy()
+            known = np.flatnonzero(found >= 0)
+            rows.append(found[known])
+            lengths.append(np.diff(np.searchsorted(known, offsets)))
+        return np.concatenate(rows), offsets_of(np.concatenate([*lengths, [0]]))
 
     def lay_out(self, words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The word codes of windows by step, padded with the blank word."""

@@ -38,7 +38,7 @@ MIN_LOG_RATIO = 2.0
 DROPOUT = 0.2
 WEIGHT_DECAY = 0.05
 # Many embeddings add up in one word, so each moves slowly; the bias has far to go.
-RATE_FACTORS = {"embedding": 0.05, "bias": 5.0}
+RATE_FACTORS = {"embedding": 0.025, "bias": 5.0}
 
 
 @dataclass(frozen=True)
@@ -47,21 +47,22 @@ class Settings:
 
     At most ``max_texts_per_label`` distinct texts of each label are trained on, chosen by hash. Up
     to ``telling_features`` features that are typical of toxic texts get an embedding, and so do the
-    ``common_features`` most frequent ones, which give context. ``window`` and ``stride`` are in
-    words.
+    ``common_features`` most frequent ones, which give context; with many of those the network
+    learns wrongly labelled texts by heart. ``window`` and ``stride`` are in words. The
+    ``learning_rate`` falls to zero over the ``steps`` of each alternation.
     """
 
     max_texts_per_label: int = 3000
     telling_features: int = 8192
-    common_features: int = 64
+    common_features: int = 16
     embedding: int = 8
     hidden: int = 8
-    window: int = 128
-    stride: int = 96
+    window: int = 256
+    stride: int = 192
     alternations: int = 2
     steps: int = 80
     batch: int = 64
-    learning_rate: float = 0.01
+    learning_rate: float = 0.02
     seed: int = 0
 
 
@@ -182,8 +183,9 @@ def _trained(
         by_feature = np.repeat(by_input.mT.reshape(len(lengths), -1), lengths, axis=0)
         gradients["embedding"] = np.zeros_like(weights["embedding"])
         np.add.at(gradients["embedding"], used, by_feature * gain)
+        remaining = 1 - (step - 1) / settings.steps
         for name, gradient in gradients.items():
-            rate = settings.learning_rate * RATE_FACTORS.get(name, 1.0)
+            rate = settings.learning_rate * remaining * RATE_FACTORS.get(name, 1.0)
             weights[name] *= 1 - rate * WEIGHT_DECAY
             weights[name] -= rate * _adam(moments[name], gradient, step)
     return replace(model, weights=weights)

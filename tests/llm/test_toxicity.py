@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starfit.llm.kernels import gru
+from starfit.llm.kernels import gru, toxicity
 from starfit.llm.toxicity import Settings, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import INSULTS, documents, odd_rows, prose, word_list
 from tests.support import frame
@@ -55,6 +55,21 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert np.mean(np.equal(predicted, marks)) >= 0.98
 
 
+def test_some_wrong_labels_do_not_get_clean_texts_flagged(spark):
+    texts, marks = zip(*labelled_texts(5, 400))
+    noisy = [(n, mark ^ (n % 33 == 1)) for n, mark in enumerate(marks)]
+    fitted = fit_toxicity(documents(spark, enumerate(texts)), frame(spark, noisy, LABELS))
+    texts, marks = zip(*labelled_texts(6, 200))
+    assert [row.score >= 0.3 for row in scored(spark, fitted, texts)] == list(marks)
+
+
+def test_features_do_not_depend_on_how_many_words_are_hashed_at_once(model, monkeypatch):
+    words = pa.array([*INSULTS, "", "?!", *word_list(random.Random(7), 200), *INSULTS])
+    at_once = model.known_features(words)
+    monkeypatch.setattr(toxicity, "SPELLED_BYTES", 10)
+    assert len(at_once[0]) and all(map(np.array_equal, at_once, model.known_features(words)))
+
+
 def test_a_passage_is_found_at_every_place_in_a_text(model):
     words = word_list(random.Random(2), 110)
     texts = [" ".join([*words[:n], *INSULTS[:2], *words[n:]]) for n in range(len(words) + 1)]
