@@ -3,7 +3,8 @@
 Each pass orders the vectors by a string of random hyperplane bits. Similar vectors tend to share a
 long prefix, so they land close together, and each vector is compared with a bounded window of its
 successors (Charikar, "Similarity estimation techniques from rounding algorithms", 2002). The
-verified pairs of all passes form components, within which links are then counted exactly.
+verified pairs of all passes form components. A crowd of similar vectors that overflows the window
+is taken as one component at first, and the links within each component are then found exactly.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ MISS_RATE = 1e-4
 # Passes that share a shuffle, which holds that many copies of the vectors.
 PASSES_PER_SHUFFLE = 4
 DIGEST = ("high", "low")
+SHARES = f"{LINKS}, n BIGINT"
 
 
 def embedding_duplicates(
@@ -47,7 +49,7 @@ def embedding_duplicates(
     smallest id that links reach, and ``kept``, which marks that id. No link is below the threshold.
     By default the passes grow with the largest label, so that recall stays the same at every size.
     Counting links takes time quadratic in a group unless it is tight; ``count_links=False`` leaves
-    that step and ``n_links`` out, and changes no group.
+    that step and ``n_links`` out, and may miss links in a crowd that is larger than the window.
 
     A row links with nothing if its id, label or vector is null, or its vector is empty, zero, or
     has a null or non-finite component; nor do vectors of different lengths link. Equal vectors are
@@ -67,15 +69,19 @@ def embedding_duplicates(
         largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0]
         passes = passes_needed(largest or 0, threshold, window)
     waves = in_waves([(seed, number) for number in range(passes)], PASSES_PER_SHUFFLE)
-    found = [written(_sorted_passes(nodes, wave, threshold, window, block_rows)) for wave in waves]
-    nodes = with_components(nodes, stack(found).distinct())
+    # Vectors that share a partner are at most twice the allowed angle apart.
+    in_crowds = math.cos(min(2 * math.acos(threshold), math.pi)) if count_links else threshold
+    search = partial(_sorted_passes, nodes, threshold, in_crowds, window, block_rows)
+    nodes = with_components(nodes, stack([written(search(wave)) for wave in waves]).distinct())
 
-    totals = F.min("first_id").alias("component_id"), F.sum("copies").alias("n_rows")
-    groups = Lookup.of(nodes.groupBy("component").agg(*totals).where("n_rows > 1"), "component")
-    members = written(groups.attach(nodes, "inner"))
+    members = written(_in_groups(nodes))
     verdicts, counted = members.select("node", *DIGEST, "component_id"), []
     if count_links:
-        verdicts = verdicts.join(_reached_rows(members, threshold, block_rows), "node")
+        shares = written(_exact_links(members, threshold, block_rows))
+        links = shares.where("node != other").select("node", "other").distinct()
+        nodes = with_components(members.select("node", *DIGEST, "first_id", "copies"), links)
+        reached = shares.groupBy("node").agg(F.sum("n").alias("n"))
+        verdicts = _in_groups(nodes).select(*verdicts.columns).join(reached, "node")
         counted = [F.coalesce(F.col("n") - 1, F.lit(0)).alias("n_links")]
     component = F.coalesce("component_id", "vec_id")
     grouped = component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")
@@ -99,10 +105,22 @@ def _is_usable() -> Column:
     return is_named & is_finite & F.exists("vector", lambda x: x != 0)
 
 
+def _in_groups(nodes: DataFrame) -> DataFrame:
+    """The nodes whose ``component`` has several rows, with its smallest id as ``component_id``."""
+    totals = F.min("first_id").alias("component_id"), F.sum("copies").alias("n_rows")
+    groups = Lookup.of(nodes.groupBy("component").agg(*totals).where("n_rows > 1"), "component")
+    return groups.attach(nodes, "inner")
+
+
 def _sorted_passes(
-    nodes: DataFrame, seeds: Sequence[Sequence[int]], threshold: float, window: int, block_rows: int
+    nodes: DataFrame,
+    threshold: float,
+    in_crowds: float,
+    window: int,
+    block_rows: int,
+    seeds: Sequence[Sequence[int]],
 ) -> DataFrame:
-    """Links that connect what the verified pairs of some passes connect.
+    """Links that connect what the verified pairs and the crowds of some passes connect.
 
     Only signatures are sorted. The order is cut into blocks that overlap by one window, so a task's
     share is bounded whatever the labels, and no window is cut off at the edge of a partition.
@@ -118,22 +136,25 @@ def _sorted_passes(
     blocks = F.expr(f"explode(sequence((place - {window}) div {size}, place div {size}))")
 
     def compare(block: pa.Table) -> pa.Table:
-        return cosines.window_links(block, window, threshold)
+        return cosines.window_links(block, window, threshold, in_crowds)
 
     return placed.withColumn("block", blocks).groupBy("block", "width").applyInArrow(compare, LINKS)
 
 
-def _reached_rows(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Per ``node``, the number ``n`` of rows in its component that it is similar to, its own too.
+def _exact_links(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Rows of ``node`` and ``other`` that connect what all similar pairs in a component connect.
+
+    A node's ``n`` add up to the number of rows that it is similar to, its own too.
 
     A window cannot hold all partners in a large group of near copies, so they are counted here, and
-    no pair is listed. Vectors within half the allowed angle of their component's centre, its core,
-    are all similar to each other. Only the rim is compared, block by block.
+    not listed. Vectors within half the allowed angle of their component's centre, its core, are all
+    similar to each other. Only the rim is compared, block by block.
     """
     columns = ("node", "component", "copies", "vector")
     members = written(_with_core(members.select(*columns), threshold))
     sizes = members.groupBy("component").agg(
         F.sum(F.when(F.col("is_core"), F.col("copies"))).alias("core_rows"),
+        F.min(F.when(F.col("is_core"), F.col("node"))).alias("core_node"),
         F.ceil(F.count_if(~F.col("is_core")) / block_rows).alias("rim_blocks"),
         F.ceil(F.count("*") / block_rows).alias("blocks"),
     )
@@ -151,9 +172,8 @@ def _reached_rows(members: DataFrame, threshold: float, block_rows: int) -> Data
     rims = side(members.where("NOT is_core"), True, "rim_blocks", "blocks")
     wholes = side(members.where("rim_blocks > 0"), False, "blocks", "rim_blocks")
     tiles = rims.unionByName(wholes).groupBy("component", "rim_blocks", "blocks")
-    within_core = members.where("is_core").select("node", F.col("core_rows").alias("n"))
-    shares = tiles.applyInArrow(compare, "node BIGINT, n BIGINT").unionByName(within_core)
-    return shares.groupBy("node").agg(F.sum("n").alias("n"))
+    within_core = members.where("is_core").select("node", "core_node", "core_rows")
+    return tiles.applyInArrow(compare, SHARES).union(within_core)
 
 
 def _with_core(members: DataFrame, threshold: float) -> DataFrame:

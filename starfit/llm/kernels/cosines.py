@@ -35,8 +35,11 @@ def signatures(batches: Iterator[pa.Array], seeds: Sequence[Sequence[int]]) -> I
         yield to_lists(signed.ravel(), np.arange(len(vectors) + 1) * len(seeds))
 
 
-def window_links(block: pa.Table, window: int, threshold: float) -> pa.Table:
-    """Compare each vector with the next ``window``, and keep what the matches connect."""
+def window_links(block: pa.Table, window: int, threshold: float, in_crowds: float) -> pa.Table:
+    """Compare each vector with the next ``window``, and keep what the matches connect.
+
+    If even the last of them reaches the cosine ``in_crowds``, that is enough for a match.
+    """
     block = block.sort_by("place")
     units, nodes = _units(block["vector"]), block["node"].to_numpy()
     labels = block["label"].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -44,7 +47,9 @@ def window_links(block: pa.Table, window: int, threshold: float) -> pa.Table:
     for start in range(0, len(units), ROWS_AT_ONCE):
         band = units[start : start + ROWS_AT_ONCE + window]
         cosines = band[:ROWS_AT_ONCE] @ band.T
-        found.append(start + np.argwhere(np.tril(np.triu(cosines >= threshold, 1), window)))
+        needed = np.full((len(cosines), 1), float(threshold))
+        needed[np.flatnonzero(cosines.diagonal(window) >= in_crowds)] = in_crowds
+        found.append(start + np.argwhere(np.tril(np.triu(cosines >= needed, 1), window)))
     pairs = np.concatenate(found)
     links = stars(nodes[pairs[labels[pairs[:, 0]] == labels[pairs[:, 1]]]])
     return pa.table(list(links.T.copy()), ["node", "other"])
@@ -53,15 +58,27 @@ def window_links(block: pa.Table, window: int, threshold: float) -> pa.Table:
 def tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     """For the vectors of a rim block and of one block of its component, the links between them.
 
-    Rim vectors count their links as the first side only, since each of their blocks takes that
-    turn.
+    Rows either count ``n`` links of a ``node``, or connect it with an ``other``. Rim vectors count
+    their links as the first side only, since each of their blocks takes that turn.
     """
     rim, rest = (tile.filter(tile["is_first"].to_numpy() == side) for side in (True, False))
     if min(len(rim), len(rest)) == 0:
-        return pa.table({name: pa.array([], pa.int64()) for name in ("node", "n")})
+        return pa.table({name: pa.array([], pa.int64()) for name in ("node", "other", "n")})
     linked = _units(rim["vector"]) @ _units(rest["vector"]).T >= threshold
     linked |= rim["node"].to_numpy()[:, None] == rest["node"].to_numpy()
     of_rim = linked @ rest["copies"].to_numpy()
     of_core = rim["copies"].to_numpy() @ linked * rest["is_core"].to_numpy()
     nodes = np.concatenate([rim["node"], rest["node"]])
-    return pa.table({"node": nodes, "n": np.concatenate([of_rim, of_core])})
+    links = _connecting(linked, rim["node"].to_numpy(), rest["node"].to_numpy())
+    counts = np.concatenate([of_rim, of_core, np.zeros(len(links), np.int64)])
+    ends = np.concatenate([np.column_stack([nodes, nodes]), links]).T.copy()
+    return pa.table([*ends, counts], ["node", "other", "n"])
+
+
+def _connecting(linked: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """Few links that connect what a matrix of links does. A row's first partner stands for it."""
+    hubs, (rows, columns) = linked.argmax(axis=1), np.nonzero(linked)
+    reached = np.zeros((len(seconds), len(seconds)), bool)
+    reached[hubs[rows], columns] = True
+    to_hubs = np.column_stack([firsts, seconds[hubs]])[linked.any(axis=1)]
+    return stars(np.concatenate([to_hubs, seconds[np.argwhere(reached)]]))

@@ -46,6 +46,16 @@ def test_odd_rows(no_broadcast):
     assert tuples(found) == in_order(alone + linked)
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_a_crowd_with_few_links_is_neither_merged_nor_torn_apart(spark, seed):
+    rng = np.random.default_rng(seed)
+    matrix = (np.ones(32) + rng.normal(size=(600, 32)) * 0.2).astype(np.float32)
+    expected = brute_force(matrix, np.zeros(600))
+    assert 20 < sum(kept for *_, kept in expected) < 500
+    vectors = documents(spark, [(n, own, 0) for n, own in enumerate(matrix.tolist())], VECTORS)
+    assert tuples(embedding_duplicates(vectors, window=8, block_rows=100, seed=seed)) == expected
+
+
 def test_groups_alone_can_be_asked_for(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.15], 1), (3, [1.0, 0.3], 1), (4, [0.0, 1.0], 1)]
     found = embedding_duplicates(documents(spark, rows, VECTORS), count_links=False)
