@@ -5,6 +5,9 @@ long prefix, so they land close together, and each vector is compared with a bou
 successors (Charikar, "Similarity estimation techniques from rounding algorithms", 2002). The
 verified pairs of all passes form components. A crowd of similar vectors that overflows the window
 is taken as one component at first, and the links within each component are then found exactly.
+
+Windows are first compared by their bits, and a pass fetches only the vectors that these leave a
+possible partner. So a vector without near copies costs a pass 32 bytes, whatever its length.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import partial
+from itertools import accumulate
 from itertools import batched as in_waves
 
 import pyarrow as pa
@@ -28,8 +32,10 @@ from starfit.sources.scratch import written
 
 # The chance to miss a pair right at the threshold that the default number of passes aims at.
 MISS_RATE = 1e-4
-# Passes that share a shuffle, which holds that many copies of the vectors.
-PASSES_PER_SHUFFLE = 4
+# The chance that one pass overlooks such a pair because their signatures differ too much.
+SCREEN_MISS_RATE = 1e-6
+# Passes that share a shuffle, which holds up to that many copies of a vector with near copies.
+PASSES_PER_SHUFFLE = 8
 DIGEST = ("high", "low")
 SHARES = f"{LINKS}, n BIGINT"
 
@@ -99,6 +105,13 @@ def passes_needed(n_vectors: int, threshold: float, window: int) -> int:
     return 1 if meets >= 1 else math.ceil(math.log(MISS_RATE) / math.log(1 - meets))
 
 
+def bits_tolerated(threshold: float) -> int:
+    """The bits in which signatures of a pair at the threshold differ at most, all but rarely."""
+    n, p = cosines.SIGNATURE_BITS, math.acos(threshold) / math.pi
+    at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
+    return sum(chance < 1 - SCREEN_MISS_RATE for chance in at_most)
+
+
 def _is_usable() -> Column:
     is_finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     is_named = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
@@ -122,15 +135,21 @@ def _sorted_passes(
 ) -> DataFrame:
     """Links that connect what the verified pairs and the crowds of some passes connect.
 
-    Only signatures are sorted. The order is cut into blocks that overlap by one window, so a task's
-    share is bounded whatever the labels, and no window is cut off at the edge of a partition.
+    Only signatures are sorted. Leaving out those without a possible partner brings the others
+    closer together. Their order is cut into blocks that overlap by one window, so a task's share is
+    bounded whatever the labels, and no window is cut off at the edge of a partition.
     """
     signer = partial(cosines.signatures, seeds=seeds)
-    signed = nodes.withColumn("signatures", batched(signer, "ARRAY<BIGINT>", "vector"))
+    signed = nodes.withColumn("signatures", batched(signer, "ARRAY<BINARY>", "vector"))
     width, each_pass = F.array_size("vector").alias("width"), F.posexplode("signatures")
-    keys = signed.select("node", "label", width, *DIGEST, each_pass.alias("pass", "bits"))
-    places = with_place(keys, ["pass", "width", "label", "bits", *DIGEST], dtype="bigint")
-    placed = nodes.join(places.groupBy("node").agg(F.collect_list("place").alias("all")), "node")
+    keys = signed.select("node", "label", width, each_pass.alias("pass", "signature"))
+    order = ["pass", "width", "label", "signature", "node"]
+    ordered = keys.repartitionByRange(*order).sortWithinPartitions(*order)
+    screen = partial(cosines.screen, window=window, max_bits=bits_tolerated(threshold))
+    places = with_place(ordered.mapInArrow(screen, keys.schema), order, dtype="bigint")
+
+    wanted = Lookup.of(places.groupBy("node").agg(F.collect_list("place").alias("all")), "node")
+    placed = wanted.without_skew().attach(nodes, "inner")
     placed = placed.select("node", "label", "vector", width, F.explode("all").alias("place"))
     size = max(block_rows, window)
     blocks = F.expr(f"explode(sequence((place - {window}) div {size}, place div {size}))")

@@ -7,10 +7,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from starfit.llm.kernels.arrays import flatten, ranges, to_lists
+from starfit.llm.kernels.arrays import flatten, from_bytes, ranges, raw_bytes, to_lists
 from starfit.llm.kernels.forest import stars
 
-SIGNATURE_BITS = 64
+SIGNATURE_BITS = 256
+SIGNATURE_BYTES = SIGNATURE_BITS // 8
 ROWS_AT_ONCE = 128
 
 
@@ -22,17 +23,39 @@ def _units(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 def signatures(batches: Iterator[pa.Array], seeds: Sequence[Sequence[int]]) -> Iterator[pa.Array]:
-    """Per vector and seed, the sides of random hyperplanes that it lies on, as a number's bits."""
+    """Per vector and seed, the sides of random hyperplanes that it lies on, as a string of bits."""
     for vectors in batches:
         values, offsets = flatten(vectors)
-        signed = np.empty((len(vectors), len(seeds)), np.int64)
+        signed = np.empty((len(vectors), len(seeds), SIGNATURE_BYTES), np.uint8)
         for width in np.unique(np.diff(offsets)):
             rows = np.flatnonzero(np.diff(offsets) == width)
             matrix = values[ranges(offsets[rows], np.full(len(rows), width))].reshape(-1, width)
             for number, seed in enumerate(seeds):
                 planes = np.random.default_rng(seed).standard_normal((width, SIGNATURE_BITS))
-                signed[rows, number] = np.packbits(matrix @ planes > 0).view(">i8")
-        yield to_lists(signed.ravel(), np.arange(len(vectors) + 1) * len(seeds))
+                signed[rows, number] = np.packbits(matrix @ planes > 0, axis=1)
+        edges = np.arange(0, signed.size + 1, SIGNATURE_BYTES)
+        strings = from_bytes(signed.ravel(), edges, pa.binary())
+        yield to_lists(strings, np.arange(len(vectors) + 1) * len(seeds))
+
+
+def screen(
+    batches: Iterator[pa.RecordBatch], window: int, max_bits: int
+) -> Iterator[pa.RecordBatch]:
+    """The sorted rows whose ``signature`` is within ``max_bits`` of one up to ``window`` rows away.
+
+    Rows whose window reaches beyond their batch stay too, so no pair is lost at any edge.
+    """
+    for batch in batches:
+        data, _ = raw_bytes(batch["signature"])
+        words = data.view(np.uint64).reshape(-1, SIGNATURE_BITS // 64).T.copy()
+        stays = np.ones(len(batch), bool)
+        stays[window:-window] = False
+        for gap in range(1, window + 1):
+            differing = np.bitwise_count(words[:, gap:] ^ words[:, :-gap])
+            is_close = differing.sum(axis=0, dtype=np.uint16) <= max_bits
+            stays[gap:] |= is_close
+            stays[:-gap] |= is_close
+        yield batch.filter(stays)
 
 
 def window_links(block: pa.Table, window: int, threshold: float, in_crowds: float) -> pa.Table:

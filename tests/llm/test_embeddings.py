@@ -1,9 +1,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starfit.llm.embeddings import embedding_duplicates, passes_needed
+from starfit.llm.embeddings import bits_tolerated, embedding_duplicates, passes_needed
+from starfit.llm.kernels import cosines
 from tests.llm.corpus import components, documents
 from tests.support import in_order, tuples
 
@@ -34,6 +36,34 @@ def test_matches_brute_force_with_groups_far_larger_than_a_window(spark):
     assert tuples(found) == brute_force(matrix, labels)
 
 
+@pytest.mark.parametrize("batch_rows", [3, 50, 1000])
+def test_the_screen_keeps_close_neighbours_wherever_batches_end(batch_rows):
+    bits = np.random.default_rng(1).integers(0, 256, (1000, cosines.SIGNATURE_BYTES), np.uint8)
+    firsts = np.arange(20, 980, 29)
+    seconds = firsts + 1 + firsts % 8
+    bits[seconds] = bits[firsts] ^ 1
+    rows = pa.table({"place": range(1000), "signature": [own.tobytes() for own in bits]})
+    left = cosines.screen(rows.to_batches(batch_rows), window=8, max_bits=cosines.SIGNATURE_BYTES)
+    at_edges = {n for n in range(1000) if not 8 <= n % batch_rows < batch_rows - 8}
+    places = pa.Table.from_batches(left)["place"].to_pylist()
+    assert places == sorted({*firsts, *seconds, *at_edges})
+
+
+def test_signatures_tell_pairs_at_the_threshold_from_unrelated_ones():
+    planes = np.linalg.qr(np.random.default_rng(2).normal(size=(2000, 48, 2))).Q
+
+    def signed(angle):
+        vectors = pa.array((planes @ [math.cos(angle), math.sin(angle)]).tolist())
+        [lists] = cosines.signatures([vectors], [(0, 0)])
+        return [int.from_bytes(signature) for [signature] in lists.to_pylist()]
+
+    def distances(cosine):
+        return [(a ^ b).bit_count() for a, b in zip(signed(0), signed(math.acos(cosine)))]
+
+    assert max(distances(0.98)) <= bits_tolerated(0.98) < min(distances(0.5))
+    assert (bits_tolerated(1), bits_tolerated(-1)) == (0, cosines.SIGNATURE_BITS)
+
+
 def test_odd_rows(no_broadcast):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
