@@ -90,7 +90,10 @@ def test_token_digests(spark):
     assert list(counted.decoded_sha256) == [sha256(text.encode()).hexdigest() for text in decoded]
 
 
-@pytest.mark.parametrize("query", [queries.source_mix, queries.simhash_dedup, queries.token_shards])
+@pytest.mark.parametrize(
+    "query",
+    [queries.source_mix, queries.simhash_dedup, queries.token_shards, queries.embedding_dedup],
+)
 def test_results_survive_losing_all_shuffle_output(spark, monkeypatch, query):
     environment, frames = spark._jvm.org.apache.spark.SparkEnv.get(), type(spark.range(0))
 
