@@ -11,6 +11,7 @@ import pyarrow as pa
 
 from starfit.llm.kernels.arrays import (
     chunks,
+    code_points,
     group_sums,
     offsets_of,
     owners,
@@ -33,14 +34,20 @@ SCRIPTS = {
     "Tamil": ((0x0B80, 0x0BFF),),
     "Telugu": ((0x0C00, 0x0C7F),),
     "Thai": ((0x0E00, 0x0E7F),),
+    "Lao": ((0x0E80, 0x0EFF),),
+    "Myanmar": ((0x1000, 0x109F),),
     "Georgian": ((0x10A0, 0x10FF),),
     "Hangul": ((0x1100, 0x11FF), (0x3130, 0x318F), (0xAC00, 0xD7AF)),
     "Ethiopic": ((0x1200, 0x139F),),
+    "Khmer": ((0x1780, 0x17FF),),
     "Kana": ((0x3040, 0x30FF), (0xFF66, 0xFF9F)),
     "Han": ((0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)),
 }
 # Script 0 stands for no letter.
 N_SCRIPTS = len(SCRIPTS) + 2
+# Scripts that are written without spaces, and how many of their letters count as one word.
+UNSPACED = ("Thai", "Lao", "Myanmar", "Khmer", "Kana", "Han")
+UNSPACED_WORD = 3
 ORDERS = (1, 2, 3, 4)
 BUCKET_BITS = 17
 N_BUCKETS = 2**BUCKET_BITS
@@ -60,6 +67,24 @@ def _script(character: str) -> int:
     return N_SCRIPTS - 1
 
 
+def words_of(texts: pa.Array) -> Words:
+    """Words between white space, with each run of an ``UNSPACED`` script cut into short ones."""
+    words = Words.of(texts)
+    points, offsets = code_points(words.distinct)
+    scripts = classify(points, _script)
+    letters = np.flatnonzero(scripts)
+    is_unspaced = np.isin(["none", *SCRIPTS, "other"], UNSPACED)[scripts[letters]]
+    if not is_unspaced.any():
+        return words
+    begins_word = np.diff(owners(offsets)[letters], prepend=-1) != 0
+    begins_run = begins_word | np.diff(is_unspaced, prepend=False)
+    places = np.arange(len(letters))
+    in_run = places - np.maximum.accumulate(places * begins_run)
+    is_cut = np.zeros(len(points), bool)
+    is_cut[letters] = ~begins_word & (begins_run | is_unspaced & (in_run % UNSPACED_WORD == 0))
+    return words.cut(is_cut)
+
+
 def _buckets(spelled: np.ndarray) -> Iterator[np.ndarray]:
     """Bucket 0 collects the positions without an n-gram."""
     for hashes in ngrams(spelled, ORDERS):
@@ -75,7 +100,7 @@ def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             counts = totals.setdefault(language, np.zeros(N_BUCKETS + N_SCRIPTS))
             texts = batch["text"].filter(languages.indices.to_numpy() == code)
             for part in slices(texts, 2**23):
-                words = Words.of(texts[part])
+                words = words_of(texts[part])
                 spelled, offsets = spelling(words.distinct, "LM")
                 uses = np.bincount(words.codes).astype(float)[owners(offsets)]
                 counts[N_BUCKETS:] += np.bincount(classify(spelled, _script), uses, N_SCRIPTS)
@@ -130,7 +155,7 @@ class LanguageModel:
     def label(self, batches: Iterator[pa.Array], penalty: float) -> Iterator[pa.Array]:
         """``lang_pred``, ``score`` and ``spans`` for each text."""
         for texts in chunks(batches, CHUNK_CELLS // max(len(self.languages), 4)):
-            yield self._label(Words.of(texts), penalty)
+            yield self._label(words_of(texts), penalty)
 
     def word_scores(self, words: pa.Array, penalty: float) -> tuple[np.ndarray, np.ndarray]:
         """Each word's score per language, 0 for the best, and whether it has a letter.

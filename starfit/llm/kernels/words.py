@@ -50,6 +50,16 @@ class Words:
         coded = from_bytes(data, edges, pa.string()).dictionary_encode()
         return cls(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(edges, bounds))
 
+    def cut(self, is_cut: np.ndarray) -> Words:
+        """The same texts in shorter words, cut before the marked characters of ``distinct``."""
+        data, bounds = raw_bytes(self.distinct)
+        edges = np.union1d(bounds, np.flatnonzero(data & 0xC0 != 0x80)[is_cut])
+        pieces = from_bytes(data, edges, pa.string()).dictionary_encode()
+        firsts = np.searchsorted(edges, bounds)
+        lengths = np.diff(firsts)[self.codes]
+        codes = pieces.indices.to_numpy()[ranges(firsts[self.codes], lengths)]
+        return Words(pieces.dictionary, codes, offsets_of(lengths)[self.offsets])
+
     def positions(self) -> np.ndarray:
         """The number of characters before each word, and in all, counted through the batch."""
         return offsets_of(pc.utf8_length(self.distinct).to_numpy()[self.codes])

@@ -1,7 +1,8 @@
 """Identifying the language of texts, and of the spans in texts that mix languages.
 
 A word's script narrows the languages that it can be in, its character n-grams score those, and a
-Viterbi pass with a penalty for switching turns the noisy scores of single words into spans.
+Viterbi pass with a penalty for switching turns the noisy scores of single words into spans. In
+scripts that are written without spaces, every three letters count as a word.
 """
 
 from __future__ import annotations

@@ -2,10 +2,11 @@ import random
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starfit.llm.kernels.arrays import offsets_of
-from starfit.llm.kernels.language import viterbi
+from starfit.llm.kernels.language import viterbi, words_of
 from starfit.llm.language import fit_languages, identify_languages
 from tests.llm.corpus import DOCS, SYLLABLES, documents, odd_rows, prose
 
@@ -63,6 +64,32 @@ def test_the_script_decides_where_no_ngram_was_seen(spark, model):
     assert (unknown.lang_pred, unknown.score) == ("sch", pytest.approx(1 / 3))
 
 
+def test_scripts_without_spaces_are_cut_into_short_words():
+    words = words_of(pa.array(["see 山川日月火水木。Spark的人 été", None, "กี่ขคง x"]))
+    found = words.distinct.take(words.codes).to_pylist()
+    assert [found[start:end] for start, end in pairwise(words.offsets)] == [
+        ["see", " 山川日", "月火水", "木。", "Spark", "的人", " été"],
+        [],
+        ["กี่ขค", "ง", " x"],
+    ]
+
+
+def test_a_passage_without_spaces_weighs_by_its_length_and_gets_its_own_span(spark):
+    rng, han = random.Random(3), "山川日月火水木金土人大小"
+    letters = {"han": han, "kana": han + "のはをにがでとも" * 2}
+
+    def unspaced(language, length):
+        return "".join(rng.choices(letters[language], k=length))
+
+    rows = [(n, unspaced(lang, 200), lang) for n, lang in enumerate([*letters] * 10)]
+    model = fit_languages(documents(spark, [*rows, (99, prose(rng, 900), "ka")], LABELLED))
+    parts = [unspaced("han", 300), "kami toru nase hoyu", unspaced("kana", 90)]
+    [row] = identified(spark, model, ["".join(parts)])
+    assert row.lang_pred == "han"
+    assert [row.text[span.start : span.end] for span in row.spans] == parts
+    assert [span.lang for span in row.spans] == ["han", "ka", "kana"]
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, odd_rows())
     labelled = identify_languages(docs, model)
