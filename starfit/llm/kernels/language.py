@@ -56,6 +56,7 @@ WORD_LIMIT = 5.0
 UNDETERMINED = "und"
 # Bytes of text times languages in one chunk, which bounds the Viterbi table.
 CHUNK_CELLS = 2**24
+LANE_WORDS = 1024
 
 
 def _script(character: str) -> int:
@@ -118,22 +119,31 @@ def viterbi(
 ) -> np.ndarray:
     """Per text, the labels that maximise their ``scores[label, code]`` less a penalty per switch.
 
-    All texts advance together. Words are laid out by position, longest text first, so that each
-    step works on one contiguous slice.
+    Texts are cut at seams into lanes of at most ``LANE_WORDS``, which all advance together. Each
+    pass is then redone from the seams for as long as that changes anything, which is seldom more
+    than a few words. So the path is exact, and a long text takes hardly more steps than a lane.
     """
-    lengths, text = np.diff(offsets), owners(offsets)
-    n_active = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    starts = offsets_of(n_active)
-    lane = np.argsort(np.argsort(-lengths, kind="stable"))
-    cell = starts[np.arange(len(codes)) - offsets[text]] + lane[text]
+    seams = np.setdiff1d(np.arange(0, len(codes), LANE_WORDS), offsets)
+    cell, widths = _side_by_side(np.union1d(offsets, seams))
+    continues = np.ones(len(codes) + 1, bool)
+    continues[offsets] = False
     laid_out = np.empty_like(codes)
     laid_out[cell] = codes
-    table = scores.take(laid_out, axis=1)
+    table, now = scores.take(laid_out, axis=1), 0
+
+    def carried(previous: np.ndarray) -> np.ndarray:
+        return np.maximum(previous - previous.max(axis=0), -penalty)
 
-    widths, now = n_active.tolist(), 0
     for earlier, n in pairwise(widths):
         previous, now = table[:, now : now + n], now + earlier
-        table[:, now : now + n] += np.maximum(previous - previous.max(axis=0), -penalty)
+        table[:, now : now + n] += carried(previous)
+    places = seams
+    while len(places):
+        mended = scores[:, codes[places]] + carried(table[:, cell[places - 1]])
+        differs = (mended != table[:, cell[places]]).any(axis=0)
+        table[:, cell[places]] = mended
+        places = places[differs & continues[places + 1]] + 1
+
     labels, stays = table.argmax(axis=0), table - table.max(axis=0) >= -penalty
     cells, before = np.arange(len(codes)), now
     for n, earlier in pairwise(reversed(widths)):
@@ -141,9 +151,26 @@ def viterbi(
         following = labels[now : now + n]
         unchanged = stays[following, cells[before : before + n]]
         np.copyto(labels[before : before + n], following, where=unchanged)
+    places = seams - 1
+    while len(places):
+        own, following = cell[places], labels[cell[places + 1]]
+        mended = np.where(stays[following, own], following, table[:, own].argmax(axis=0))
+        places = places[(mended != labels[own]) & continues[places]] - 1
+        labels[own] = mended
     return labels[cell]
 
 
+def _side_by_side(offsets: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Each word's cell when lanes are laid out by position, and the number of lanes per position.
+
+    The longest lane comes first, so that each step works on one contiguous slice.
+    """
+    lengths, lane = np.diff(offsets), owners(offsets)
+    widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    rank = np.argsort(np.argsort(-lengths, kind="stable"))
+    return offsets_of(widths)[np.arange(len(lane)) - offsets[lane]] + rank[lane], widths.tolist()
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Languages, commonest first, with their n-gram log-probabilities and the scripts they use."""

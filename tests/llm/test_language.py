@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starfit.llm.kernels import language as kernel
 from starfit.llm.kernels.arrays import offsets_of
 from starfit.llm.kernels.language import viterbi, words_of
 from starfit.llm.language import fit_languages, identify_languages
@@ -40,6 +41,18 @@ def test_viterbi_finds_the_best_of_all_paths():
         assert value(labels[start:end], codes[start:end]) == pytest.approx(best)
 
 
+@pytest.mark.parametrize("penalty", [0.5, 10.0, 1000.0])
+@pytest.mark.parametrize("lengths", [[0, 0], [1], [0, 700, 1, 0, 13, 286]])
+def test_the_path_is_the_same_wherever_the_lanes_are_cut(monkeypatch, lengths, penalty):
+    rng, offsets = np.random.default_rng(1), offsets_of(lengths)
+    scores = rng.normal(size=(3, 20)).round(1) * (np.arange(20) < 12)
+    codes = rng.integers(0, 20, offsets[-1])
+    uncut = viterbi(scores, codes, offsets, penalty)
+    for lane_words in (1, 7, 100):
+        monkeypatch.setattr(kernel, "LANE_WORDS", lane_words)
+        assert np.array_equal(viterbi(scores, codes, offsets, penalty), uncut)
+
+
 def test_unseen_texts_get_their_language(spark, model):
     rng, languages = random.Random(1), [*SYLLABLES] * 30
     rows = identified(spark, model, [prose(rng, rng.randint(3, 60), lang) for lang in languages])
