@@ -25,6 +25,17 @@ ORDERS = (3, 4, 5, 6, 7)
 WINDOWS_PER_PASS = 512
 # The bytes of words that are hashed at once. Their n-grams take some 300 times as much.
 SPELLED_BYTES = 2**15
+COUNTED_BYTES = 2**18
+LONGEST_WORD = 64
+
+
+def words_of(texts: pa.Array) -> Words:
+    """Words between white space; a run of over ``LONGEST_WORD`` characters makes several."""
+    words = Words.of(texts)
+    lengths = pc.utf8_length(words.distinct).to_numpy()
+    if lengths.max(initial=0) <= LONGEST_WORD:
+        return words
+    return words.cut(ranges(np.zeros_like(lengths), lengths) % LONGEST_WORD == 0)
 
 
 def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,29 +54,33 @@ def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts per ``feature``. A use is one distinct word of one text that has the feature.
 
     So a stem counts again in each of its forms, but a text cannot make a word count by repeating
-    it.
+    it. ``lowest`` is below ``highest`` if several toxic texts use the feature: they are the range
+    of these texts' hashes.
     """
     for batch in batches:
-        for part in slices(batch["text"], 2**18):
-            words, labels = Words.of(batch["text"][part]), batch["label"][part].to_numpy()
-            hashes, offsets = word_features(words.distinct)
-            features = pa.array(hashes).dictionary_encode()
-            text, codes = _distinct_pairs(owners(words.offsets), words.codes)
-            lengths = np.diff(offsets)[codes]
-            found = features.indices.to_numpy()[ranges(offsets[codes], lengths)]
-            text = text.repeat(lengths)
-            toxic = labels[text] == 1
-            _, once_per_text = _distinct_pairs(text[toxic], found[toxic])
-            counted = {"uses": found, "toxic_uses": found[toxic], "toxic_texts": once_per_text}
-            size = len(features.dictionary)
-            counts = {name: np.bincount(own, minlength=size) for name, own in counted.items()}
-            yield pa.record_batch({"feature": features.dictionary, **counts})
-
-
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(first << 32 | second)
-    keys = keys[np.diff(keys, prepend=-1) != 0]
-    return keys >> 32, keys & 0xFFFFFFFF
+        for part in slices(batch["text"], COUNTED_BYTES):
+            words, texts = words_of(batch["text"][part]), batch[part].select(["text_hash", "label"])
+            uses = np.sort(words.codes.astype(np.int64) << 32 | owners(words.offsets))
+            codes, text = np.divmod(uses[np.diff(uses, prepend=-1) != 0], 2**32)
+            for some in slices(words.distinct, COUNTED_BYTES):
+                own = slice(*np.searchsorted(codes, [some.start, some.stop]))
+                yield _tally(words.distinct[some], codes[own] - some.start, texts.take(text[own]))
+
+
+def _tally(words: pa.Array, codes: np.ndarray, users: pa.RecordBatch) -> pa.RecordBatch:
+    """The counts of ``count_uses`` when each row of ``users`` uses the word with its code."""
+    hashes, offsets = word_features(words)
+    features, lengths = pa.array(hashes).dictionary_encode(), np.diff(offsets)[codes]
+    found = features.indices.to_numpy()[ranges(offsets[codes], lengths)]
+    is_toxic, size = users["label"].to_numpy() == 1, len(features.dictionary)
+    toxic = found[is_toxic.repeat(lengths)]
+    counts = [np.bincount(own, minlength=size) for own in (found, toxic)]
+    text_hashes = users["text_hash"].to_numpy().repeat(lengths * is_toxic)
+    lowest, highest = np.full(size, 2**63 - 1), np.full(size, -(2**63))
+    np.minimum.at(lowest, toxic, text_hashes)
+    np.maximum.at(highest, toxic, text_hashes)
+    names = ["feature", "uses", "toxic_uses", "lowest", "highest"]
+    return pa.record_batch([features.dictionary, *counts, lowest, highest], names)
 
 
 @dataclass(frozen=True)
@@ -98,7 +113,7 @@ class ToxicityModel:
     def score(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """Per text, the ``score`` of its worst window and the characters that the window spans."""
         for texts in chunks(batches, 2**20):
-            yield self._score(Words.of(texts))
+            yield self._score(words_of(texts))
 
     def _score(self, words: Words) -> pa.Array:
         rows, offsets = self.known_features(words.distinct)

@@ -21,16 +21,13 @@ from pyspark.sql import functions as F
 from starfit.llm.documents import annotated
 from starfit.llm.kernels import gru
 from starfit.llm.kernels.arrays import group_sums, offsets_of, ranges
-from starfit.llm.kernels.toxicity import ToxicityModel, count_uses
-from starfit.llm.kernels.words import Words
+from starfit.llm.kernels.toxicity import ToxicityModel, count_uses, words_of
 from starfit.llm.training import labelled_texts
 from starfit.operators.reshape import stack
 from starfit.sources.scratch import checkpointed, written
 
 RESULT = "score DOUBLE, worst_start INT, worst_end INT"
-USES = "feature BIGINT, uses BIGINT, toxic_uses BIGINT, toxic_texts BIGINT"
-# A training window is cut at this many characters per word; scoring has no such limit.
-CHARACTERS_PER_WORD = 32
+USES = "feature BIGINT, uses BIGINT, toxic_uses BIGINT, lowest BIGINT, highest BIGINT"
 # A feature of several toxic texts tells on them if its G statistic and its log-ratio reach these.
 MIN_SIGNIFICANCE = 20.0
 MIN_LOG_RATIO = 2.0
@@ -117,8 +114,9 @@ def _vocabulary(sample: DataFrame, settings: Settings) -> tuple[np.ndarray, np.n
     Leaving the rare and indifferent ones out keeps the network from learning texts by heart.
     """
     shares = sample.mapInArrow(count_uses, USES)
-    sums = [F.sum(name).alias(name) for name in shares.columns[1:]]
-    counts = written(shares.groupBy("feature").agg(*sums))
+    sums = [F.sum(name).alias(name) for name in ("uses", "toxic_uses")]
+    in_several = (F.min("lowest") < F.max("highest")).alias("in_several")
+    counts = written(shares.groupBy("feature").agg(*sums, in_several))
     n, toxic, clean = F.col("uses"), F.col("toxic_uses"), F.col("uses") - F.col("toxic_uses")
     prior = counts.agg((F.sum(toxic) + 1) / (F.sum(n) + 2)).first()[0] or 0.5
 
@@ -128,7 +126,7 @@ def _vocabulary(sample: DataFrame, settings: Settings) -> tuple[np.ndarray, np.n
     significance = surprise(toxic, prior) + surprise(clean, 1 - prior)
     log_ratio = F.log((toxic / prior + 1) / (clean / (1 - prior) + 1))
     is_telling = (significance >= MIN_SIGNIFICANCE) & (log_ratio >= MIN_LOG_RATIO)
-    is_telling &= F.col("toxic_texts") > 1
+    is_telling &= F.col("in_several")
     telling = counts.where(is_telling).orderBy(significance.desc(), "feature")
     common = counts.where(~is_telling).orderBy(n.desc(), "feature")
     kept = stack([telling.limit(settings.telling_features), common.limit(settings.common_features)])
@@ -153,8 +151,7 @@ def _with_odds(model: ToxicityModel, log_odds: float) -> ToxicityModel:
 
 
 def _worst_windows(sample: DataFrame, model: ToxicityModel) -> pa.Table:
-    length = F.least(F.expr("worst_end - worst_start"), F.lit(CHARACTERS_PER_WORD * model.window))
-    window = F.substr("text", F.col("worst_start") + 1, length).alias("text")
+    window = F.expr("substr(text, worst_start + 1, worst_end - worst_start)").alias("text")
     windows = score_toxicity(sample, model).select("text_hash", "label", window).toArrow()
     return windows.sort_by([("text_hash", "ascending"), ("label", "ascending")])
 
@@ -163,7 +160,7 @@ def _trained(
     model: ToxicityModel, windows: pa.Table, settings: Settings, random: np.random.Generator
 ) -> ToxicityModel:
     """Some steps of Adam on the cross-entropy of batches that hold both labels equally often."""
-    words, labels = Words.of(windows["text"].combine_chunks()), windows["label"].to_numpy()
+    words, labels = words_of(windows["text"].combine_chunks()), windows["label"].to_numpy()
     rows, offsets = model.known_features(words.distinct)
     all_codes = model.lay_out(words, words.offsets[:-1], words.offsets[1:])
     by_label = [np.flatnonzero(labels == label) for label in (0, 1)]

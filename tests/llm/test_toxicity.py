@@ -79,6 +79,31 @@ def test_a_passage_is_found_at_every_place_in_a_text(model):
         assert result["score"] >= 0.3 and any(insult in worst for insult in INSULTS)
 
 
+def test_counts_do_not_depend_on_how_many_words_are_counted_at_once(monkeypatch):
+    texts, marks = zip(*labelled_texts(8, 12))
+    batch = pa.record_batch({"text": texts, "label": marks, "text_hash": range(-6, 6)})
+    merges = [("uses", "sum"), ("toxic_uses", "sum"), ("lowest", "min"), ("highest", "max")]
+
+    def totals():
+        shares = pa.Table.from_batches(toxicity.count_uses([batch]))
+        return shares.group_by("feature").aggregate(merges).sort_by("feature")
+
+    at_once = totals()
+    monkeypatch.setattr(toxicity, "COUNTED_BYTES", 50)
+    assert totals() == at_once
+    assert set(at_once["lowest_min"].to_pylist()) == {-6, -2, 2, 2**63 - 1}
+
+
+def test_a_text_without_white_space_is_scored_in_windows_too(model):
+    clean = "/".join(word_list(random.Random(9), 5000))
+    text = "/".join([clean, *INSULTS, clean])
+    [(harmless, toxic)] = [found.to_pylist() for found in model.score([pa.array([clean, text])])]
+    worst = text[toxic["worst_start"] : toxic["worst_end"]]
+    assert harmless["score"] < 0.3 <= toxic["score"]
+    assert len(worst) == SMALL.window * toxicity.LONGEST_WORD
+    assert any(insult in worst for insult in INSULTS)
+
+
 def test_the_end_of_a_very_long_text_counts_and_length_alone_does_not(spark, model):
     clean = prose(random.Random(3), 40_000)
     harmless, toxic = scored(spark, model, [clean, f"{clean} {' '.join(INSULTS)}"])
