@@ -38,7 +38,8 @@ class Version:
         """A table of this version, together with the same table of any other versions."""
         schema = self.schema(name)
         paths = [f"{version.path}/{name}" for version in (self, *others)]
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        columns = [f"`{column.replace('`', '``')}`" for column in schema.names]
+        return self.spark.read.schema(schema).parquet(*paths).select(*columns)
 
 
 class VersionedFolder:

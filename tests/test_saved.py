@@ -15,6 +15,7 @@ from starfit.plans.refresh import apply_batch
 from starfit.sources import scratch
 from starfit.sources.saved import KeyedTable, SavedTable
 from starfit.sources.tables import Tables, read_table
+from starfit.sources.versions import VersionedFolder
 from tests.odd_tables import rating_rows
 from tests.support import (
     Stop,
@@ -169,3 +170,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_columns_with_points_and_backticks_in_their_names_are_read_back(spark, tmp_path):
+    rows = spark.range(1).select(F.col("id").alias("a.b"), F.lit(2).alias("c`d"))
+    saved = VersionedFolder(spark, str(tmp_path)).publish({"rows": rows}).read("rows")
+    assert saved.first().asDict() == {"a.b": 0, "c`d": 2}
