@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfit.llm.documents import IDENTITY, identified
+from starfit.llm.documents import IDENTITY, identified, whole_row
 from starfit.llm.text import WORD
 from starfit.operators.lookup import Lookup
 from starfit.sources.scratch import written
@@ -28,7 +28,17 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     repeat both id and text are one document and get the same result, while different texts under
     one id are ordered by their hash. Other columns are ignored, and no rows give no rows.
     """
-    rows = identified(docs, F.split("text", "\n").alias("lines"))
+    return _cut(docs, window).drop("row")
+
+
+def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
+    """Every row with all its columns, and the ``text`` that ``remove_repeated_lines`` leaves."""
+    shortened = F.col("row").withField("text", F.col("text")).alias("row")
+    return _cut(docs, window).select(shortened).select("row.*")
+
+
+def _cut(docs: DataFrame, window: int) -> DataFrame:
+    rows = identified(docs, F.split("text", "\n").alias("lines"), whole_row())
     later = _later_occurrences(written(_windows(rows, window)))
     starts = later.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("start")).alias("starts"))
     spans = starts.select(*IDENTITY, _merged(F.col("starts"), window).alias("removed"))
@@ -43,6 +53,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         F.coalesce(F.array_size(lines), F.lit(0)).alias("n_lines"),
         n_removed.alias("n_removed"),
         removed.alias("removed"),
+        "row",
     )
 
 

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from starfit.llm.lines import remove_repeated_lines
+from starfit.llm.lines import drop_repeated_lines, remove_repeated_lines
 from tests.llm.corpus import documents, odd_rows
 from tests.support import in_order, tuples
 
@@ -53,5 +53,13 @@ def test_odd_rows(spark):
     assert tuples(cleaned) == in_order((n, t.split("\n")[-1] if n == 14 else t) for n, t in rows)
 
 
+def test_dropping_changes_nothing_but_the_texts(spark):
+    docs = documents(spark, odd_rows())
+    left = drop_repeated_lines(docs)
+    expected = [(n, t.split("\n")[-1] if n == 14 else t, *rest) for n, t, *rest in docs.collect()]
+    assert left.dtypes == docs.dtypes
+    assert tuples(left) == in_order(expected)
+
+
 def test_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
