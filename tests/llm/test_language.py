@@ -1,4 +1,5 @@
 import random
+from dataclasses import asdict
 from itertools import pairwise, product
 
 import numpy as np
@@ -9,6 +10,7 @@ from starfit.llm.kernels import language as kernel
 from starfit.llm.kernels.arrays import offsets_of
 from starfit.llm.kernels.language import viterbi, words_of
 from starfit.llm.language import fit_languages, identify_languages
+from starfit.llm.store import load_model, save_model
 from tests.llm.corpus import DOCS, SYLLABLES, documents, odd_rows, prose
 
 LABELLED = f"{DOCS}, lang STRING"
@@ -121,3 +123,10 @@ def test_no_rows(spark, model):
     assert identify_languages(documents(spark, []), model).count() == 0
     [row] = identified(spark, fit_languages(documents(spark, [], LABELLED)), ["some words"])
     assert (row.lang_pred, row.score) == ("und", 0)
+
+
+def test_a_saved_model_comes_back_the_same(spark, model, tmp_path):
+    save_model(spark, model, str(tmp_path))
+    loaded, texts = load_model(spark, str(tmp_path)), [pa.array([prose(random.Random(0), 50)])]
+    np.testing.assert_equal(asdict(loaded), asdict(model))
+    assert list(loaded.label(texts, 10.0)) == list(model.label(texts, 10.0))

@@ -1,4 +1,5 @@
 import random
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +7,7 @@ import pytest
 
 from starfit.llm.kernels.quality import STATISTICS, FourierFeatures, statistics
 from starfit.llm.quality import fit_quality, isotonic, score_quality
+from starfit.llm.store import load_model, save_model
 from tests.llm.corpus import documents, odd_rows, prose, word_list
 from tests.support import frame
 
@@ -80,3 +82,10 @@ def test_no_rows(spark, model):
     assert score_quality(documents(spark, []), model).count() == 0
     untrained = fit_quality(documents(spark, []), frame(spark, [], LABELS))
     assert score_quality(documents(spark, [(1, None)]), untrained).first().score == 0.5
+
+
+def test_a_saved_model_comes_back_the_same(spark, model, tmp_path):
+    save_model(spark, model, str(tmp_path))
+    loaded, texts = load_model(spark, str(tmp_path)), [pa.array([prose(random.Random(0), 50)])]
+    np.testing.assert_equal(asdict(loaded), asdict(model))
+    assert list(loaded.score(texts)) == list(model.score(texts))

@@ -1,10 +1,12 @@
 import random
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from starfit.llm.kernels import gru, toxicity
+from starfit.llm.store import load_model, save_model
 from starfit.llm.toxicity import Settings, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import INSULTS, documents, odd_rows, prose, word_list
 from tests.support import frame
@@ -141,3 +143,10 @@ def test_too_few_labels(spark, marks, score):
 
 def test_no_rows(spark, model):
     assert score_toxicity(documents(spark, []), model).count() == 0
+
+
+def test_a_saved_model_comes_back_the_same(spark, model, tmp_path):
+    save_model(spark, model, str(tmp_path))
+    loaded, texts = load_model(spark, str(tmp_path)), [pa.array([prose(random.Random(0), 50)])]
+    np.testing.assert_equal(asdict(loaded), asdict(model))
+    assert list(loaded.score(texts)) == list(model.score(texts))
