@@ -9,6 +9,7 @@ treated.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +17,10 @@ from starfit.llm import queries
 from starfit.llm.exact import drop_exact_duplicates
 from starfit.llm.mixing import apply_mix, plan_mix
 from starfit.llm.simhash import drop_simhash_duplicates
+from starfit.llm.stages import funnel, run_stages, stamp_of_files
 from starfit.llm.toxicity import drop_toxic
 from starfit.session import build_session
-from starfit.sources.scratch import written
+from starfit.sources.scratch import new_folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,19 +59,31 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, storing each result as Parquet in shared space."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+    return resume(spark, sf_dir, new_folder(spark, "pipeline"))["tokenize"]
+
+
+def resume(spark: SparkSession, sf_dir: str, work: str) -> dict[str, DataFrame]:
+    """The documents and each stage's result, from the folder ``work`` where it already has them.
+
+    All stages are redone if an input file or one of the settings in ``queries`` has changed.
+    """
+    docs, labels = (queries.read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    settings = queries.THRESHOLD, queries.SIMHASH, queries.MIX, queries.TOKENIZER
+    origin = repr([stamp_of_files(docs), stamp_of_files(labels), *settings])
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return {"documents": docs, **run_stages(docs, stages, work, origin)}
 
 
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run the pipeline from the command line, and show how many rows each stage left."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the tokenized documents")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    parser.add_argument("--work", help="folder that keeps each stage, so a stopped run can go on")
+    arguments, spark = parser.parse_args(), build_session()
+    results = resume(spark, arguments.tables, arguments.work or new_folder(spark, "pipeline"))
+    results["tokenize"].write.parquet(arguments.output)
+    funnel(results).show()
 
 
 if __name__ == "__main__":
