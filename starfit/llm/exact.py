@@ -3,8 +3,11 @@
 The leading bits of a text's hash pick a slot of the directory, which names the bucket that owns
 that range of keys (Fagin, Nievergelt, Pippenger and Strong, "Extendible hashing", 1979). One task
 owns each bucket. It compares the bytes of texts with the same key, chains those that differ, and
-writes the bucket's file. Texts are shuffled once, and no two are taken for equal by their hashes
-alone.
+writes the bucket's file. No two texts are taken for equal by their hashes alone.
+
+A text whose key no other row has needs no comparison. Unless the index is kept for later lookups,
+a bitmap of the repeated keys lets such a row send its owner just its key and id. The bitmap has a
+fixed size and fills up at some hundred million repeated keys; then every text is shuffled once.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ ENTRY_BYTES = 64
 KEY_SHARE = 1 / 16
 # A lookup that needs at most this many buckets names them, so that the other files are skipped.
 NAMED_BUCKETS = 1000
+# The 64-bit words of the bitmap of repeated keys. As rows they take 48 MiB at most.
+BITMAP_WORDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -77,21 +82,18 @@ def exact_duplicates(
 ) -> DataFrame:
     """Group texts that are identical once A to Z are lower-cased; the largest id of a group stays.
 
-    The index is saved in ``folder``, by default a new scratch folder. ``bucket_bytes`` is what one
-    task should hold, by default a few buckets per core. Neither it nor ``key_bits`` affects
-    results.
+    With a ``folder``, the index is kept there with all texts, for ``HashIndex.open``; otherwise it
+    is scratch. ``bucket_bytes`` is what one task should hold, by default a few buckets per core.
+    Neither these nor ``key_bits`` affect results.
 
     Returns one row per input row: ``doc_id``, ``text_hash``, ``keep_id``, ``group_size``, ``kept``
     and the ``text_sha256`` of the normalised text. Null counts as empty, and texts of any length
     are compared whole. Repeated rows all count in ``group_size`` and are marked alike. A null id
     stays only if its group has no other. Other columns are ignored, and no rows give no rows.
     """
-    spark = docs.sparkSession
-    folder = folder or new_folder(spark, "hash-index")
     keyed = _keyed(docs, key_bits).withColumn("text_sha256", F.sha2("text", 256))
     keys = written(keyed.withColumn("n_bytes", F.octet_length("text")).drop("text"))
-    _write_index(docs, keys, folder, bucket_bytes, key_bits)
-    index = HashIndex.open(spark, folder)
+    index = _build_index(docs, keys, folder, bucket_bytes, key_bits)
 
     # A chain of one link means that the owner found all texts of that key to have the same bytes.
     heads = index.entries.where("link = 1 AND (group_size > 1 OR chain_length > 1)")
@@ -127,12 +129,14 @@ def _routed(rows: DataFrame, directory: DataFrame, depth: int, key_bits: int) ->
     return owners.attach(rows.select("*", _slot(depth, key_bits)))
 
 
-def _write_index(
-    docs: DataFrame, keys: DataFrame, folder: str, bucket_bytes: int | None, key_bits: int
-) -> None:
+def _build_index(
+    docs: DataFrame, keys: DataFrame, folder: str | None, bucket_bytes: int | None, key_bits: int
+) -> HashIndex:
     spark = docs.sparkSession
     counts = checkpointed(keys.groupBy("key", "n_bytes").count())
-    load = F.col("n_bytes").cast("bigint") + ENTRY_BYTES
+    repeated = None if folder else _repeated_keys(counts)
+    counts = _only_where_repeated(counts, "n_bytes", repeated)
+    load = F.zeroifnull("n_bytes").cast("bigint") + ENTRY_BYTES
     if bucket_bytes is None:
         buckets = BUCKETS_PER_CORE * spark.sparkContext.defaultParallelism
         even_share = (counts.agg(F.sum(load)).first()[0] or 0) // buckets
@@ -142,7 +146,8 @@ def _write_index(
     directory, depth = _grow_directory(loads, bucket_bytes, key_bits)
 
     hot = counts.where((F.col("count") - 1) * load > key_limit)
-    routed = _routed(_with_hot_copies_merged(docs, hot, key_bits), directory, depth, key_bits)
+    groups = _only_where_repeated(_with_hot_copies_merged(docs, hot, key_bits), "text", repeated)
+    routed = _routed(groups, directory, depth, key_bits)
     chain = Window.partitionBy("bucket", "key")
     entries = _merged(routed.repartitionById(2**depth, "bucket"), "bucket", "key").select(
         "*",
@@ -150,7 +155,30 @@ def _write_index(
         F.count("*").over(chain).alias("chain_length"),
     )
     tables = {"directory": directory, "entries": entries}
+    folder = folder or new_folder(spark, "hash-index")
     VersionedFolder(spark, folder).publish(tables, {"depth": depth, "key_bits": key_bits})
+    return HashIndex.open(spark, folder)
+
+
+def _bitmap_word() -> Column:
+    return (F.shiftright("key", 6) % BITMAP_WORDS).alias("word")
+
+
+def _repeated_keys(counts: DataFrame) -> Lookup | None:
+    """A bitmap with the bit of each key that several rows have, if it may be broadcast."""
+    keys = counts.groupBy("key").agg(F.sum("count").alias("n")).where("n > 1")
+    bits = F.bit_or(F.expr("shiftleft(1L, int(key % 64))")).alias("bits")
+    bitmap = Lookup.of(keys.groupBy(_bitmap_word()).agg(bits), "word")
+    return bitmap if bitmap.is_small else None
+
+
+def _only_where_repeated(rows: DataFrame, column: str, repeated: Lookup | None) -> DataFrame:
+    """All rows, with a column set to null where a bitmap proves that the key occurs only once."""
+    if repeated is None:
+        return rows
+    needed = F.when(F.expr("getbit(bits, int(key % 64)) = 1"), F.col(column))
+    marked = repeated.attach(rows.select("*", _bitmap_word()))
+    return marked.withColumn(column, needed).select(*rows.columns)
 
 
 def _grow_directory(loads: DataFrame, bucket_bytes: int, key_bits: int) -> tuple[DataFrame, int]:

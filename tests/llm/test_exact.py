@@ -2,8 +2,10 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
+from starfit.llm import exact
 from starfit.llm.exact import ENTRY_BYTES, HashIndex, drop_exact_duplicates, exact_duplicates
 from tests.llm.corpus import documents, lower_ascii, odd_rows, prose
 from tests.support import in_order, tuples
@@ -66,6 +68,22 @@ def test_only_overfull_buckets_are_split_and_the_saved_index_answers_lookups(spa
     assert tuples(index.find(asked)) == [(1, last_copy, 170), (2, None, None)]
 
 
+@pytest.mark.parametrize("bitmap_words, key_bits", [(exact.BITMAP_WORDS, 63), (1, 63), (2, 9)])
+def test_a_scratch_index_has_every_key_but_spares_lone_texts(
+    spark, monkeypatch, tmp_path, bitmap_words, key_bits
+):
+    monkeypatch.setattr(exact, "BITMAP_WORDS", bitmap_words)
+    monkeypatch.setattr(exact, "new_folder", lambda *_: str(tmp_path))
+    rows = copied_rows()
+    found = exact_duplicates(documents(spark, rows), bucket_bytes=8192, key_bits=key_bits)
+    assert tuples(found.drop("text_hash")) == brute_force(rows)
+    entries = HashIndex.open(spark, str(tmp_path)).entries.collect()
+    spared = [entry for entry in entries if entry.text is None]
+    assert len(entries) == 301
+    assert {(entry.group_size, entry.chain_length) for entry in spared} == {(1, 1)}
+    assert (len(spared) == 260) == (bitmap_words > 2)
+
+
 def test_dropping_leaves_one_unchanged_row_per_text(spark):
     given = odd_rows()
     docs = documents(spark, given)
