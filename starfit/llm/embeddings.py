@@ -8,6 +8,10 @@ is taken as one component at first, and the links within each component are then
 
 Windows are first compared by their bits, and a pass fetches only the vectors that these leave a
 possible partner. So a vector without near copies costs a pass 32 bytes, whatever its length.
+
+The passes suffice for a similar pair to share a prefix of a set length in one of them. The vectors
+with one such prefix form a run. Where vectors share a direction, hyperplanes do not halve them and
+runs outgrow the window; these runs are compared in full, so recall does not depend on the data.
 """
 
 from __future__ import annotations
@@ -37,6 +41,7 @@ SCREEN_MISS_RATE = 1e-6
 # Passes that share a shuffle, which holds up to that many copies of a vector with near copies.
 PASSES_PER_SHUFFLE = 8
 DIGEST = ("high", "low")
+RUN = ("label", "width", "pass", "prefix")
 SHARES = f"{LINKS}, n BIGINT"
 
 
@@ -54,8 +59,8 @@ def embedding_duplicates(
     Returns one row per input row: ``vec_id``, ``n_links`` to other rows, ``component_id``, the
     smallest id that links reach, and ``kept``, which marks that id. No link is below the threshold.
     By default the passes grow with the largest label, so that recall stays the same at every size.
-    Counting links takes time quadratic in a group unless it is tight; ``count_links=False`` leaves
-    that step and ``n_links`` out, and may miss links in a crowd that is larger than the window.
+    A label whose vectors share a direction takes up to quadratic time. So does counting the links
+    of a group unless it is tight; ``count_links=False`` leaves that step and ``n_links`` out.
 
     A row links with nothing if its id, label or vector is null, or its vector is empty, zero, or
     has a null or non-finite component; nor do vectors of different lengths link. Equal vectors are
@@ -71,16 +76,22 @@ def embedding_duplicates(
     distinct = rows.where("high IS NOT NULL").groupBy(*DIGEST, "label", "vector").agg(*counts)
     nodes = written(distinct.withColumn("node", F.monotonically_increasing_id()))
 
+    largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    # Runs of evenly spread vectors fill at most half a window on average, so few of them overflow.
+    bits = math.ceil(math.log2(2 * largest / window)) if largest > window else 0
     if passes is None:
-        largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0]
-        passes = passes_needed(largest or 0, threshold, window)
-    waves = in_waves([(seed, number) for number in range(passes)], PASSES_PER_SHUFFLE)
+        passes = passes_needed(window * 2**bits, threshold, window)
+    seeds = [(seed, number) for number in range(passes)]
     # Vectors that share a partner are at most twice the allowed angle apart.
     in_crowds = math.cos(min(2 * math.acos(threshold), math.pi)) if count_links else threshold
     search = partial(_sorted_passes, nodes, threshold, in_crowds, window, block_rows)
-    nodes = with_components(nodes, stack([written(search(wave)) for wave in waves]).distinct())
+    found = [written(search(wave)) for wave in in_waves(seeds, PASSES_PER_SHUFFLE)]
+    connected = with_components(nodes, stack(found).distinct())
+    further = written(_overflow_links(connected, threshold, window, block_rows, bits, seeds))
+    if not further.isEmpty():
+        connected = with_components(nodes, stack([*found, further]).distinct())
 
-    members = written(_in_groups(nodes))
+    members = written(_in_groups(connected))
     verdicts, counted = members.select("node", *DIGEST, "component_id"), []
     if count_links:
         shares = written(_exact_links(members, threshold, block_rows))
@@ -98,7 +109,8 @@ def embedding_duplicates(
 def passes_needed(n_vectors: int, threshold: float, window: int) -> int:
     """The passes after which a pair at the threshold is missed with a chance of ``MISS_RATE``.
 
-    A pair meets if it agrees in the leading bits that narrow the vectors down to one window.
+    A pair meets if it agrees in as many leading bits as it takes halvings to get from ``n_vectors``
+    to one window. All vectors that agree in these bits must then be compared, however many.
     """
     bits = math.log2(max(n_vectors / window, 1))
     meets = (1 - math.acos(threshold) / math.pi) ** bits
@@ -160,6 +172,64 @@ def _sorted_passes(
     return placed.withColumn("block", blocks).groupBy("block", "width").applyInArrow(compare, LINKS)
 
 
+def _overflow_links(
+    nodes: DataFrame,
+    threshold: float,
+    window: int,
+    block_rows: int,
+    bits: int,
+    seeds: Sequence[Sequence[int]],
+) -> DataFrame:
+    """Links between the components that have a similar pair in a run longer than the window.
+
+    A run is cut into blocks, and each pair of blocks is a tile. Its main component takes the last
+    blocks, which are not compared with each other, so a crowd of near copies costs linear time.
+    """
+    signed = batched(partial(cosines.prefixes, seeds=seeds, bits=bits), "ARRAY<BIGINT>", "vector")
+    # Without a name, the many components of one node are counted together before the shuffle.
+    group, width = F.nullif("component", "node").alias("group"), F.array_size("vector")
+    rows = nodes.select("component", group, "label", "vector", signed.alias("prefixes"))
+    # Pass 0 has an empty prefix, so that its run is the whole label.
+    each_pass = F.posexplode(F.array_prepend("prefixes", 0)).alias("pass", "prefix")
+    rows = rows.select("*", width.alias("width"), F.xxhash64("vector").alias("lot"), each_pass)
+    rows = Lookup.of(_long_runs(rows, window, block_rows), *RUN).attach(rows, "inner")
+
+    is_main, minor, blocks = F.col("group") == F.col("main"), F.col("minor_blocks"), F.col("blocks")
+    own = F.when(is_main, minor + F.pmod("lot", blocks - minor)).otherwise(F.pmod("lot", minor))
+    partners = F.explode(F.sequence(F.lit(0), F.when(is_main, minor).otherwise(blocks) - 1))
+    rows = rows.select(*RUN, "component", "vector", own.alias("block"), partners.alias("partner"))
+    sides = {"first": F.least("block", "partner"), "second": F.greatest("block", "partner")}
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return cosines.component_links(tile, threshold)
+
+    tiles = rows.withColumns(sides).drop("partner").groupBy(*RUN, *sides)
+    return tiles.applyInArrow(compare, LINKS)
+
+
+def _long_runs(rows: DataFrame, window: int, block_rows: int) -> DataFrame:
+    """The runs to compare, with their ``main`` group, ``blocks`` and ``minor_blocks`` outside it.
+
+    A label is compared once as a whole if that ships fewer vectors than all its long runs do.
+    """
+    in_group = F.when(F.col("group").isNotNull(), F.col("count")).otherwise(0)
+    runs = rows.groupBy(*RUN, "group").count().groupBy(*RUN)
+    runs = runs.agg(
+        F.max_by("group", F.struct(in_group, "group")).alias("main"),
+        F.max(in_group).alias("n_main"),
+        (F.sum("count") - F.max(in_group)).alias("n_minor"),
+    )
+    n_main, n_minor, is_whole = F.col("n_main"), F.col("n_minor"), F.col("pass") == 0
+    minor = F.ceil(n_minor / block_rows)
+    blocks = minor + F.ceil(n_main / block_rows)
+    runs = written(runs.where((n_minor > 0) & (n_main + n_minor > window + 1)))
+    shipped = n_minor * blocks + n_main * minor
+    saved = F.sum(F.when(is_whole, -shipped).otherwise(shipped)).alias("saved")
+    labels = Lookup.of(runs.groupBy("label", "width").agg(saved), "label", "width")
+    chosen = labels.attach(runs).where(is_whole == (F.col("saved") > 0))
+    return chosen.select(*RUN, "main", minor.alias("minor_blocks"), blocks.alias("blocks"))
+
+
 def _exact_links(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Rows of ``node`` and ``other`` that connect what all similar pairs in a component connect.
 

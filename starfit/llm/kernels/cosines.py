@@ -38,6 +38,16 @@ def signatures(batches: Iterator[pa.Array], seeds: Sequence[Sequence[int]]) -> I
         yield to_lists(strings, np.arange(len(vectors) + 1) * len(seeds))
 
 
+def prefixes(
+    batches: Iterator[pa.Array], seeds: Sequence[Sequence[int]], bits: int
+) -> Iterator[pa.Array]:
+    """Per vector and seed, the first ``bits`` of its signature as a number."""
+    for signed in signatures(batches, seeds):
+        data, _ = raw_bytes(signed.flatten())
+        leading = data.view(">u8")[:: SIGNATURE_BITS // 64] >> np.uint64(64 - bits)
+        yield to_lists(pa.array(leading.astype(np.int64)), np.arange(len(signed) + 1) * len(seeds))
+
+
 def screen(
     batches: Iterator[pa.RecordBatch], window: int, max_bits: int
 ) -> Iterator[pa.RecordBatch]:
@@ -78,6 +88,18 @@ def window_links(block: pa.Table, window: int, threshold: float, in_crowds: floa
     return pa.table(list(links.T.copy()), ["node", "other"])
 
 
+def component_links(tile: pa.Table, threshold: float) -> pa.Table:
+    """Links that connect the components with a similar pair in the two blocks of a tile."""
+    blocks = tile["block"].to_numpy()
+    sides = [tile.filter(blocks == tile[side].to_numpy()) for side in ("first", "second")]
+    if min(map(len, sides)) == 0:
+        return pa.table({name: pa.array([], pa.int64()) for name in ("node", "other")})
+    firsts, seconds = (side["component"].to_numpy() for side in sides)
+    linked = _units(sides[0]["vector"]) @ _units(sides[1]["vector"]).T >= threshold
+    links = _connecting(linked & (firsts[:, None] != seconds), firsts, seconds)
+    return pa.table(list(links.T.copy()), ["node", "other"])
+
+
 def tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     """For the vectors of a rim block and of one block of its component, the links between them.
 

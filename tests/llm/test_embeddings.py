@@ -86,6 +86,36 @@ def test_a_crowd_with_few_links_is_neither_merged_nor_torn_apart(spark, seed):
     assert tuples(embedding_duplicates(vectors, window=8, block_rows=100, seed=seed)) == expected
 
 
+def pairs_around_a_direction(rng, n_pairs, width=128):
+    """Pairs at a cosine of 0.9805, whose cosine with all other vectors is about 0.85."""
+    sideways = np.linalg.qr(rng.normal(size=(n_pairs, width - 1, 2))).Q
+    angle = math.acos((0.9805 - 0.85) / 0.15)
+    own = np.concatenate([sideways @ [1, 0], sideways @ [math.cos(angle), math.sin(angle)]])
+    return np.column_stack([np.full(len(own), math.sqrt(0.85)), own * math.sqrt(0.15)])
+
+
+@pytest.mark.parametrize("n_pairs, n_spread, block_rows", [(1500, 0, 1024), (300, 3000, 100)])
+def test_lone_pairs_are_found_among_vectors_that_share_a_direction(
+    spark, n_pairs, n_spread, block_rows
+):
+    rng = np.random.default_rng(3)
+    pairs = pairs_around_a_direction(rng, n_pairs)
+    crowd = pairs[0] + rng.normal(size=(150, 128)) * 0.002
+    matrix = np.concatenate([pairs, crowd, rng.normal(size=(n_spread, 128))]).astype(np.float32)
+    vectors = documents(spark, [(n, own, 0) for n, own in enumerate(matrix.tolist())], VECTORS)
+    found = embedding_duplicates(vectors, window=4, block_rows=block_rows)
+    assert tuples(found) == brute_force(matrix, np.zeros(len(matrix)))
+
+
+@pytest.mark.parametrize("bits", [0, 1, 11, 40])
+def test_prefixes_are_the_leading_bits_of_signatures(bits):
+    vectors, seeds = [pa.array([[1.0, -2.0], [3.0, 1.0, -1.0]])], [(0, 0), (0, 1)]
+    [signed], [leading] = cosines.signatures(vectors, seeds), cosines.prefixes(vectors, seeds, bits)
+    rest = cosines.SIGNATURE_BITS - bits
+    expected = [[int.from_bytes(one) >> rest for one in own] for own in signed.to_pylist()]
+    assert leading.to_pylist() == expected
+
+
 def test_groups_alone_can_be_asked_for(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.15], 1), (3, [1.0, 0.3], 1), (4, [0.0, 1.0], 1)]
     found = embedding_duplicates(documents(spark, rows, VECTORS), count_links=False)
