@@ -85,7 +85,10 @@ def _tally(words: pa.Array, codes: np.ndarray, users: pa.RecordBatch) -> pa.Reco
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The features that have an embedding, the network's weights and the shape of its windows."""
+    """The features with an own embedding, the network's weights and the shape of its windows.
+
+    All other features share, by their hash, the rows of the embedding that follow the vocabulary's.
+    """
 
     vocabulary: np.ndarray
     weights: Parameters
@@ -95,9 +98,13 @@ class ToxicityModel:
     def known_features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's embedding rows and their offsets, with a last, blank word to pad with."""
         rows, lengths = [np.zeros(0, np.int32)], []
+        n_shared = len(self.weights["embedding"]) - len(self.vocabulary)
         for some in chunks([words], SPELLED_BYTES):
             hashes, offsets = word_features(some)
             found = pc.index_in(hashes, pa.array(self.vocabulary)).fill_null(-1).to_numpy()
+            if n_shared:
+                shared = len(self.vocabulary) + (hashes >> 32).astype(np.int32) % n_shared
+                found = np.where(found >= 0, found, shared)
             known = np.flatnonzero(found >= 0)
             rows.append(found[known])
             lengths.append(np.diff(np.searchsorted(known, offsets)))
@@ -115,9 +122,16 @@ class ToxicityModel:
         for texts in chunks(batches, 2**20):
             yield self._score(words_of(texts))
 
+    def _vectors(self, words: pa.Array) -> np.ndarray:
+        """The sum of each word's embeddings, with a last, blank word to pad with."""
+        embedding, sums = self.weights["embedding"], []
+        for some in chunks([words], SPELLED_BYTES):
+            rows, offsets = self.known_features(some)
+            sums.append(group_sums(embedding.take(rows, axis=0), offsets[:-1]))
+        return np.concatenate([*sums, np.zeros((1, embedding.shape[1]), embedding.dtype)])
+
     def _score(self, words: Words) -> pa.Array:
-        rows, offsets = self.known_features(words.distinct)
-        vectors = group_sums(self.weights["embedding"].take(rows, axis=0), offsets)
+        vectors = self._vectors(words.distinct)
         overhang = np.maximum(np.diff(words.offsets) - self.window, 0)
         windows = offsets_of(1 - overhang // -self.stride)
         text = owners(windows)

@@ -6,6 +6,7 @@ window.
 
 Labels do not say where a text is toxic, so training alternates between two steps: Spark finds each
 labelled text's worst window under the current weights, and numpy trains on those windows.
+It starts on the clearest features, and takes in all the others for the last alternation.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ DROPOUT = 0.2
 WEIGHT_DECAY = 0.05
 # Many embeddings add up in one word, so each moves slowly; the bias has far to go.
 RATE_FACTORS = {"embedding": 0.025, "bias": 5.0}
+# Shared embeddings move more slowly still, or the network learns wrongly labelled texts by heart.
+SHARED_RATE_FACTOR = 0.1
 
 
 @dataclass(frozen=True)
@@ -45,8 +48,10 @@ class Settings:
     At most ``max_texts_per_label`` distinct texts of each label are trained on, chosen by hash. Up
     to ``telling_features`` features that are typical of toxic texts get an embedding, and so do the
     ``common_features`` most frequent ones, which give context; with many of those the network
-    learns wrongly labelled texts by heart. ``window`` and ``stride`` are in words. The
-    ``learning_rate`` falls to zero over the ``steps`` of each alternation.
+    learns wrongly labelled texts by heart. Up to ``telling_features`` more come from the toxic
+    texts that these fail to explain, and all other features share ``shared_embeddings`` by hash.
+    ``window`` and ``stride`` are in words. The ``learning_rate`` falls to zero over the ``steps``
+    of each alternation.
     """
 
     max_texts_per_label: int = 3000
@@ -61,6 +66,7 @@ class Settings:
     batch: int = 64
     learning_rate: float = 0.02
     seed: int = 0
+    shared_embeddings: int = 2**16
 
 
 def fit_toxicity(
@@ -86,7 +92,9 @@ def fit_toxicity(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     sample = checkpointed(sample.repartition(cores))
     model = _initial_model(*_vocabulary(sample, settings), settings, random)
-    for _ in range(settings.alternations):
+    for alternation in range(1, settings.alternations + 1):
+        if alternation == settings.alternations:
+            model = _with_all_features(model, sample, settings)
         model = _trained(model, _worst_windows(sample, model), settings, random)
     return _with_odds(model, math.log(counts[1] / counts[0]))
 
@@ -109,10 +117,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def _vocabulary(sample: DataFrame, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """The features worth an embedding, and how strongly each one alone points to toxicity.
-
-    Leaving the rare and indifferent ones out keeps the network from learning texts by heart.
-    """
+    """The features worth an own embedding, and how strongly each one alone points to toxicity."""
     shares = sample.mapInArrow(count_uses, USES)
     sums = [F.sum(name).alias(name) for name in ("uses", "toxic_uses")]
     in_several = (F.min("lowest") < F.max("highest")).alias("in_several")
@@ -146,6 +151,23 @@ def _initial_model(
     return ToxicityModel(vocabulary, weights, settings.window, settings.stride)
 
 
+def _with_all_features(
+    model: ToxicityModel, sample: DataFrame, settings: Settings
+) -> ToxicityModel:
+    """Add own embeddings for what tells on the toxic texts still missed, shared ones for the rest.
+
+    A rare insult looks like chance among all toxic texts, but stands out among the missed ones.
+    """
+    missed = drop_toxic(sample.where("label = 1"), model, 0.5)
+    unexplained = stack([sample.where("label = 0"), missed])
+    features, evidence = _vocabulary(unexplained, replace(settings, common_features=0))
+    is_new = ~np.isin(features, model.vocabulary)
+    added = np.zeros((is_new.sum() + settings.shared_embeddings, settings.embedding), np.float32)
+    added[: is_new.sum(), 0] = evidence[is_new] / 10
+    weights = {**model.weights, "embedding": np.concatenate([model.weights["embedding"], added])}
+    return replace(model, vocabulary=np.append(model.vocabulary, features[is_new]), weights=weights)
+
+
 def _with_odds(model: ToxicityModel, log_odds: float) -> ToxicityModel:
     return replace(model, weights={**model.weights, "bias": model.weights["bias"] + log_odds})
 
@@ -169,22 +191,28 @@ def _trained(
     for step in range(1, settings.steps + 1):
         batch = np.concatenate([random.choice(own, settings.batch // 2) for own in by_label])
         codes = all_codes[:, batch]
-        lengths = (offsets[codes + 1] - offsets[codes]).ravel()
-        used = rows[ranges(offsets[codes.ravel()], lengths)]
+        distinct, places = np.unique(codes.ravel(), return_inverse=True)
+        lengths = offsets[distinct + 1] - offsets[distinct]
+        used = rows[ranges(offsets[distinct], lengths)]
         gain = (random.random((len(used), 1), np.float32) >= DROPOUT) / np.float32(1 - DROPOUT)
         vectors = group_sums(weights["embedding"][used] * gain, offsets_of(lengths))
-        inputs, tape = vectors.reshape(*codes.shape, -1).mT.copy(), []
+        inputs, tape = vectors[places].reshape(*codes.shape, -1).mT.copy(), []
         logits = gru.forward(weights, inputs, codes < len(words.distinct), tape)
         slopes = (gru.sigmoid(logits) - labels[batch]).astype(np.float32) / len(batch)
         gradients, by_input = gru.backward(weights, inputs, tape, slopes)
-        by_feature = np.repeat(by_input.mT.reshape(len(lengths), -1), lengths, axis=0)
+        by_word = np.zeros_like(vectors)
+        np.add.at(by_word, places, by_input.mT.reshape(len(places), -1))
+        by_feature = np.repeat(by_word, lengths, axis=0)
         gradients["embedding"] = np.zeros_like(weights["embedding"])
         np.add.at(gradients["embedding"], used, by_feature * gain)
         remaining = 1 - (step - 1) / settings.steps
         for name, gradient in gradients.items():
             rate = settings.learning_rate * remaining * RATE_FACTORS.get(name, 1.0)
             weights[name] *= 1 - rate * WEIGHT_DECAY
-            weights[name] -= rate * _adam(moments[name], gradient, step)
+            direction = _adam(moments[name], gradient, step)
+            if name == "embedding":
+                direction[len(model.vocabulary) :] *= SHARED_RATE_FACTOR
+            weights[name] -= rate * direction
     return replace(model, weights=weights)
 
 

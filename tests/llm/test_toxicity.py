@@ -65,6 +65,22 @@ def test_some_wrong_labels_do_not_get_clean_texts_flagged(spark):
     assert [row.score >= 0.3 for row in scored(spark, fitted, texts)] == list(marks)
 
 
+def test_an_insult_with_few_labelled_uses_is_learnt(spark):
+    rng, rare = random.Random(10), ["quaxvyth"]  # Made up for the test, unlike any other insult.
+    examples = [(prose(rng, 60, extra=rare), 1) for _ in range(4)]
+    texts, marks = zip(*labelled_texts(11, 400), *examples)
+    labels = frame(spark, enumerate(marks), LABELS)
+    fitted = fit_toxicity(documents(spark, enumerate(texts)), labels, settings=SMALL)
+    unseen = [prose(rng, 60, extra=rare * (n % 2)) for n in range(40)]
+    assert [row.score >= 0.3 for row in scored(spark, fitted, unseen)] == [False, True] * 20
+
+
+def test_every_feature_of_a_word_reaches_the_network(model):
+    words = pa.array(["unheard", *INSULTS, *word_list(random.Random(12), 50)])
+    _, offsets = model.known_features(words)
+    assert np.array_equal(offsets[:-1], toxicity.word_features(words)[1])
+
+
 def test_features_do_not_depend_on_how_many_words_are_hashed_at_once(model, monkeypatch):
     words = pa.array([*INSULTS, "", "?!", *word_list(random.Random(7), 200), *INSULTS])
     at_once = model.known_features(words)
