@@ -30,15 +30,15 @@ from starfit.streaming.aggregates import GenreCounts, LatestRatings, MovieEffect
 from starfit.streaming.ingest import IngestRatings
 from starfit.streaming.job import StreamJob
 from starfit.streaming.scoring import ErrorMonitor, Predictions
-from starfit.streaming.sources import parquet_stream, text_stream, warn_of_waiting_files
+from starfit.streaming.sources import parquet_stream, text_stream
 
 SHOWN_ROWS = 100
 ARGUMENTS = {
     "tables": {"help": "folder with ratings.parquet, movies.parquet and the other input tables"},
     "source": {"help": "folder of input tables, or of sets saved by split or prepare-sets"},
-    "archives": {"help": "folder of ZIP files"},
-    "text": {"help": "folder of '::'-delimited text files"},
-    "movie_text": {"help": "folder of '::'-delimited catalogue files"},
+    "archives": {"help": "folder or glob of ZIP files"},
+    "text": {"help": "folder or glob of '::'-delimited text files"},
+    "movie_text": {"help": "folder or glob of '::'-delimited catalogue files"},
     "rows": {"help": "Parquet file or folder of ratings, or a table that another command saved"},
     "subset": {
         "help": "which of the sets saved in --rows to use",
@@ -228,8 +228,7 @@ def stream_ingest(
 ) -> None:
     """Load arriving text files of ratings, setting bad lines aside."""
     job = IngestRatings(spark, output, Tables(spark, tables).movies)
-    warn_of_waiting_files(spark, inbox)
-    job.start(text_stream(spark, inbox), every).awaitTermination()
+    job.follow(text_stream(spark, inbox), inbox, every)
 
 
 @command
@@ -282,8 +281,7 @@ def _open_study(spark: SparkSession, source: str) -> Study:
 
 
 def _follow(job: StreamJob, inbox: str, table: str, every: str | None) -> None:
-    warn_of_waiting_files(job.spark, inbox)
-    job.start(parquet_stream(job.spark, inbox, table), every).awaitTermination()
+    job.follow(parquet_stream(job.spark, inbox, table), inbox, every)
 
 
 def _parser() -> argparse.ArgumentParser:

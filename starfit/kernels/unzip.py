@@ -8,11 +8,11 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from typing import IO
+from typing import IO, NamedTuple
 
 import pyarrow as pa
 
-from starfit.kernels import files
+from starfit.kernels.batches import Batches, as_batches, groups
 
 BLOCK_SCHEMA = "archive_id BIGINT, member STRING, first_line BIGINT, text STRING"
 BLOCK_TYPES = {
@@ -21,6 +21,12 @@ BLOCK_TYPES = {
     "first_line": pa.int64(),
     "text": pa.string(),
 }
+BLOCK_BYTES = 2**18
+BLOCKS_PER_BATCH = 128
+# The ``first_line`` of the row that ends a streamed member which turned out to be damaged.
+DAMAGED = 0
+# The header before a member's data, which ends in the lengths of its name and of its extra field.
+LOCAL_HEADER = struct.Struct("<26xHH")
 # Up to this much text waits in memory for its checksum. More is inflated once beforehand to check.
 HELD_BYTES = 2**26
 # What the standard library raises for cut-off, corrupt, encrypted or unsupported archives.
@@ -37,12 +43,41 @@ DAMAGE = (
 )
 
 
+class PackedMember(NamedTuple):
+    """A member's entry in its archive's table of contents, and where its packed bytes start."""
+
+    entry: zipfile.ZipInfo
+    start: int
+
+
+class _Joined(io.RawIOBase):
+    """Pieces of bytes as one stream."""
+
+    def __init__(self, pieces: Iterator[bytes]) -> None:
+        self.pieces, self.rest = pieces, memoryview(b"")
+
+    def readinto(self, buffer: memoryview) -> int:
+        self.rest = self.rest or memoryview(next(self.pieces, b""))
+        taken, self.rest = self.rest[: len(buffer)], self.rest[len(buffer) :]
+        buffer[: len(taken)] = taken
+        return len(taken)
+
+
+def line_blocks(stream: IO[bytes]) -> Iterator[tuple[int, str]]:
+    """A text as runs of whole lines joined by LF, each with the number of its first line."""
+    first_line = 1
+    while block := stream.read(BLOCK_BYTES) + stream.readline():
+        block = block.replace(b"\r\n", b"\n").removesuffix(b"\n")
+        yield first_line, block.decode(errors="replace")
+        first_line += block.count(b"\n") + 1
+
+
 def _blocks(archive: zipfile.ZipFile, members: Iterable[str]) -> Iterator[tuple]:
     yield None, None, None
     for member in sorted(members):
         yield member, None, None
         with archive.open(member) as stream:
-            yield from ((member, *block) for block in files.line_blocks(stream))
+            yield from ((member, *block) for block in line_blocks(stream))
 
 
 def _blocks_if_intact(
@@ -57,27 +92,57 @@ def _blocks_if_intact(
         others = names.intersection(checked) - wanted
         for member in others if is_small else others | wanted:
             with archive.open(member) as stream:
-                while stream.read(files.BLOCK_BYTES):
+                while stream.read(BLOCK_BYTES):
                     continue
         return list(_blocks(archive, wanted)) if is_small else _blocks(archive, wanted)
     except DAMAGE:
         return []
 
 
-def _contents(batch: pa.RecordBatch) -> Iterator[IO[bytes]]:
-    if "zip_bytes" in batch.schema.names:
-        return (io.BytesIO(content.as_py() or b"") for content in batch["zip_bytes"])
-    return files.opened(batch)
-
-
-def inflate(
-    batches: files.Batches, members: Sequence[str], checked: Sequence[str] = ()
-) -> files.Batches:
-    """Turn batches of archives, given as bytes or as files, into batches of bounded text blocks."""
+def inflate(batches: Batches, members: Sequence[str], checked: Sequence[str] = ()) -> Batches:
+    """Turn batches of archives, given as ``zip_bytes``, into batches of bounded text blocks."""
     blocks = (
         (archive_id, *block)
         for batch in batches
-        for content, archive_id in zip(_contents(batch), batch["archive_id"].to_pylist())
-        for block in _blocks_if_intact(content, members, checked)
+        for content, archive_id in zip(batch["zip_bytes"], batch["archive_id"].to_pylist())
+        for block in _blocks_if_intact(io.BytesIO(content.as_py() or b""), members, checked)
     )
-    return files.as_batches(blocks, files.BLOCKS_PER_BATCH, **BLOCK_TYPES)
+    return as_batches(blocks, BLOCKS_PER_BATCH, **BLOCK_TYPES)
+
+
+def locate(content: IO[bytes], members: Iterable[str]) -> list[PackedMember] | None:
+    """Those of the members that an archive has, or None if it is damaged. No data is read."""
+    try:
+        archive, found = zipfile.ZipFile(content), []
+        for entry in map(archive.getinfo, sorted(set(archive.namelist()).intersection(members))):
+            archive.open(entry).close()
+            content.seek(entry.header_offset)
+            lengths = LOCAL_HEADER.unpack(content.read(LOCAL_HEADER.size))
+            found.append(PackedMember(entry, content.tell() + sum(lengths)))
+    except DAMAGE:
+        return None
+    size = content.seek(0, io.SEEK_END)
+    return found if all(start + entry.compress_size <= size for entry, start in found) else None
+
+
+def inflate_pieces(
+    batches: Batches, entries: Sequence[tuple[int, zipfile.ZipInfo]], members: Sequence[str]
+) -> Batches:
+    """Like ``inflate``, for the packed bytes of the ``entries`` of archives, in sorted pieces.
+
+    A checksum comes last, so a damaged entry may give blocks before its ``DAMAGED`` row. Entries
+    other than the ``members`` are only checked.
+    """
+
+    def blocks() -> Iterator[tuple]:
+        for number, pieces in groups(batches, "number"):
+            archive_id, entry = entries[number]
+            packed = _Joined(piece.as_py() for batch in pieces for piece in batch["content"])
+            try:
+                for block in line_blocks(zipfile.ZipExtFile(packed, "r", entry)):
+                    if entry.filename in members:
+                        yield archive_id, entry.filename, *block
+            except DAMAGE:
+                yield archive_id, entry.filename, DAMAGED, None
+
+    return as_batches(blocks(), BLOCKS_PER_BATCH, **BLOCK_TYPES)

@@ -1,25 +1,26 @@
 """ZIP archives that each hold a file of ratings and the catalogue that goes with it.
 
 A table of archives has ``archive_id`` and ``file_name``, and either their content in ``zip_bytes``
-or, from ``read_archive_folder``, the ``store`` and ``path`` where it lies.
+or, for those that ``read_archive_folder`` found too large for a row, a ``large_file`` that names it.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections import Counter
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starfit.kernels import files, unzip
+from starfit.kernels import unzip
 from starfit.operators.lookup import Lookup
-from starfit.operators.ranking import with_place
-from starfit.sources.files import dealt_out, list_files
+from starfit.operators.reshape import literal_rows, stack
+from starfit.sources import files
 from starfit.sources.lines import is_rating_line, parse_movie_lines, parse_rating_lines
-from starfit.sources.scratch import checkpointed
+from starfit.sources.scratch import checkpointed, written
 
 
 class Members(NamedTuple):
@@ -39,12 +40,21 @@ EXPORT_MEMBERS = Members.inside(EXPORT_FOLDER)
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files in and below a folder as a table of archives, numbered by path.
+    """All files in and below a folder, or a glob's matches, as archives numbered by path.
 
-    Tasks seek in the files and never hold one whole, so they may have any size.
+    A large file is never held whole, so files may have any size.
     """
-    numbered = with_place(list_files(spark, folder), ["path"], "archive_id", "bigint")
-    return dealt_out(numbered.select("archive_id", "file_name", "store", "path"))
+    listed, limit = files.list_files(spark, folder), files.row_bytes(spark)
+    numbered = [(number, file.path, file.size) for number, file in enumerate(listed, start=1)]
+    listing = literal_rows(spark, numbered, "archive_id BIGINT, path STRING, size BIGINT")
+    whole = files.read_files(spark, [f.path for f in listed if 0 < f.size <= limit], "binaryFile")
+    kinds = [
+        Lookup.of_stored(listing, "path").without_skew().attach(whole),
+        listing.where("size = 0").withColumn("content", F.lit(b"")),
+        listing.where(F.col("size") > limit).withColumn("large_file", F.struct("path", "size")),
+    ]
+    content = F.col("content").alias("zip_bytes")
+    return stack(kinds).select("archive_id", files.file_name(), content, "large_file")
 
 
 def _text_blocks(
@@ -57,12 +67,48 @@ def _text_blocks(
     readable archive, with no member, and one for each member found. An archive is readable if the
     ``members`` and the ``checked`` ones that it has are intact.
     """
-    blocks = archives.drop("file_name").mapInArrow(
+    blocks = archives.select("archive_id", "zip_bytes").mapInArrow(
         partial(unzip.inflate, members=list(members), checked=list(checked)), unzip.BLOCK_SCHEMA
     )
+    if large := _large_files(archives):
+        blocks = blocks.union(_streamed_blocks(archives.sparkSession, large, members, checked))
     return blocks.repartition("archive_id", "first_line")
 
 
+def _large_files(archives: DataFrame) -> list[Row]:
+    """``archive_id``, ``path`` and ``size``. They come from the listing, so no file is read."""
+    if "large_file" not in archives.columns:
+        return []
+    return archives.where("large_file IS NOT NULL").select("archive_id", "large_file.*").collect()
+
+
+def _streamed_blocks(
+    spark: SparkSession, large: Sequence[Row], members: Sequence[str], checked: Sequence[str]
+) -> DataFrame:
+    """``_text_blocks`` of large files. Only these members are fetched, and each is inflated once."""
+    marks, entries, ranges = [], [], []
+    for archive_id, path, size in large:
+        with files.open_file(spark, path, size) as content:
+            found = unzip.locate(content, {*members, *checked})
+        if found is None:
+            continue
+        marks.append((archive_id, None, None, None))
+        for entry, start in found:
+            if entry.filename in members:
+                marks.append((archive_id, entry.filename, None, None))
+            entries.append((archive_id, entry))
+            ranges.append(files.ByteRange(path, start, entry.compress_size))
+    blocks = literal_rows(spark, marks, unzip.BLOCK_SCHEMA)
+    if not ranges:
+        return blocks
+    pieces = files.read_ranges(spark, ranges).repartitionById(len(ranges), F.expr("int(number)"))
+    inflate = partial(unzip.inflate_pieces, entries=entries, members=list(members))
+    in_order = pieces.sortWithinPartitions("number", "offset")
+    inflated = written(in_order.mapInArrow(inflate, unzip.BLOCK_SCHEMA))
+    damaged = inflated.where(F.col("first_line") == unzip.DAMAGED).select("archive_id")
+    return Lookup.of(damaged, "archive_id").attach(blocks.union(inflated), "left_anti")
+
+
 def _lines(blocks: DataFrame) -> DataFrame:
     lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "raw_line"))
     line_no = F.col("first_line") + F.col("offset")
@@ -121,12 +167,13 @@ def audit_archives(archives: DataFrame, members: Members = EXPORT_MEMBERS) -> Da
 
 def _with_copy_of(archives: DataFrame) -> DataFrame:
     """Archives are compared by SHA-256, so that their bytes are never shuffled."""
-    if "zip_bytes" in archives.columns:
-        digests = archives.withColumn("digest", F.sha2("zip_bytes", 256))
-    else:
-        schema = f"{archives.schema.toDDL()}, digest STRING"
-        digests = archives.mapInArrow(files.add_digests, schema)
-    digests = checkpointed(digests.select("archive_id", "file_name", "digest"))
+    digests = archives.select("archive_id", "file_name", F.sha2("zip_bytes", 256).alias("digest"))
+    large = _large_files(archives)
+    sizes = Counter(file.size for file in large)
+    if twins := [file for file in large if sizes[file.size] > 1]:
+        digests = _piecewise_digests(archives.sparkSession, twins).attach(digests)
+        digests = digests.withColumn("digest", F.coalesce("digest", "of_pieces"))
+    digests = checkpointed(digests)
     originals = (
         digests.groupBy("digest")
         .agg(F.min("archive_id").alias("original"), F.count("*").alias("copies"))
@@ -134,3 +181,12 @@ def _with_copy_of(archives: DataFrame) -> DataFrame:
     )
     copy_of = F.nullif(F.col("original"), F.col("archive_id")).alias("copy_of")
     return Lookup.of(originals, "digest").attach(digests).select("archive_id", "file_name", copy_of)
+
+
+def _piecewise_digests(spark: SparkSession, large: Sequence[Row]) -> Lookup:
+    """By archive, a digest ``of_pieces``, which many tasks hash side by side."""
+    pieces = files.read_ranges(spark, [files.ByteRange(path, 0, size) for _, path, size in large])
+    archive_id = F.get(F.lit([file.archive_id for file in large]), F.col("number").cast("int"))
+    hashed = pieces.select("number", F.struct("offset", F.sha2("content", 256)).alias("piece"))
+    digest = F.sha2(F.sort_array(F.collect_list("piece")).cast("string"), 512).alias("of_pieces")
+    return Lookup.of(hashed.groupBy(archive_id.alias("archive_id")).agg(digest), "archive_id")

@@ -1,50 +1,168 @@
-"""Every file of a delivery, whatever its name, size or depth.
+"""Every file of a delivery, whatever its name, size or depth, on any store that Spark can reach.
 
-Spark's readers pass over names that start with an underscore or a point, and cannot seek in a file.
-Tasks list and open such files through Arrow, which reaches local, HDFS, S3, GCS and Azure storage.
+Files are listed and opened through the session's Hadoop file systems, so their mounts, endpoints
+and credentials apply. Spark's readers pass over names that start with an underscore or a point, and
+take a binary file only as a whole. Neither needs a copy to overcome: an awkward file is mounted
+under a plain name, and a large one is described as a Hadoop archive whose entries are its pieces.
 """
 
 from __future__ import annotations
 
-from functools import partial
-from typing import Any
+import io
+import posixpath
+import re
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import IO, Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfit.kernels import files
-from starfit.operators.reshape import stack
-from starfit.sources.scratch import checkpointed
+from starfit.sources.scratch import new_folder
 
 # What Hadoop's writers leave beside the data: markers, checksums and unfinished output.
-BOOKKEEPING = r"(?s)(^|/)(_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc|[^/]*\._COPYING_)\z"
+BOOKKEEPING = re.compile(r"(?s)_SUCCESS|_temporary|_spark_metadata|\..*\.crc|.*\._COPYING_")
+# Paths that Spark would skip, take for a pattern, or fail to find a checksum file for.
+AWKWARD_PATH = re.compile(r"[{}\[\]*?\\]|(/[_.]|:)[^/]*\Z")
+# Spark does read a name like ``_key=value``, which it takes for a partition.
+HIDDEN_PATH = re.compile(r"(^|/)(\.|_[^/=]*(/|\Z))")
+# The most bytes of a binary file that make one row.
+ROW_BYTES = 2**25
+READ_AHEAD_BYTES = 2**16
+HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
+
+class ListedFile(NamedTuple):
+    """A file's full ``path``, the part of it ``below`` the folder asked for, and its bytes."""
+
+    path: str
+    below: str
+    size: int
+
+
+class ByteRange(NamedTuple):
+    """Some consecutive bytes of a file."""
+
+    path: str
+    start: int
+    size: int
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system for a path, and the path in full, as Spark itself would resolve it."""
-    given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+    given = getattr(spark._jvm, HADOOP_PATH)(path)
+    system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return system, system.makeQualified(given)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``store``, ``path`` and ``file_name`` of each file in or below a folder, or of one file.
+def list_files(spark: SparkSession, place: str) -> list[ListedFile]:
+    """The files in or below a folder, a file or the matches of a glob, in the order of their paths.
+
+    As for any of Spark's readers, the names are gathered on the driver, and only the names.
+    """
+    system, root = hadoop_path(spark, place)
+    matches = [system.getFileStatus(root)] if system.exists(root) else system.globStatus(root)
+    if not matches:
+        raise FileNotFoundError(f"there is nothing at {place}")
+
+    def walk(entries: Iterable[Any]) -> Iterator[ListedFile]:
+        for entry in entries:
+            location = entry.getPath()
+            path = location.toString()
+            if BOOKKEEPING.fullmatch(posixpath.basename(path)):
+                continue
+            if entry.isDirectory():
+                yield from walk(system.listStatus(location))
+            else:
+                yield ListedFile(path, path.removeprefix(prefix), entry.getLen())
+
+    prefix = f"{root.toString()}/"
+    return sorted(set(walk(matches)))
+
+
+def hidden_files(spark: SparkSession, place: str) -> list[ListedFile]:
+    """Those of ``list_files`` that Spark's own listing passes over."""
+    return [file for file in list_files(spark, place) if HIDDEN_PATH.search(file.below)]
 
-    Tasks list one level of subfolders at a time, so the listing never gathers in one place.
+
+def read_files(spark: SparkSession, paths: Iterable[str], kind: str, **options: str) -> DataFrame:
+    """What Spark's reader of a ``kind`` of file makes of exactly these listed files.
+
+    Each row also has its file's ``path``, and as ``block`` the start of the split that it lay in.
+    """
+
+    def load(names: list[str], path: Column, mounts: Mapping[str, str]) -> DataFrame:
+        rows = spark.read.load(names, kind, recursiveFileLookup=True, **options, **mounts)
+        return rows.withColumns({"path": path, "block": F.col("_metadata.file_block_start")})
+
+    plain, links = [], {}
+    for path in paths:
+        if AWKWARD_PATH.search(path):
+            # The ending tells Spark how the file is compressed.
+            ending = "".join(re.findall(r"\.\w+\Z", path, re.ASCII))
+            links[path.encode().hex() + ending] = path
+        else:
+            plain.append(path)
+    rows = load(plain, unescaped(F.col("_metadata.file_path")), {})
+    if not links:
+        return rows
+    table, mounts = _mount(spark, links)
+    original = F.unhex(F.substring_index("_metadata.file_name", ".", 1)).cast("string")
+    return rows.unionByName(load([f"viewfs://{table}/{name}" for name in links], original, mounts))
+
+
+def row_bytes(spark: SparkSession) -> int:
+    """The size up to which a binary file is read as one row."""
+    return min(ROW_BYTES, int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
+
+
+def read_ranges(spark: SparkSession, ranges: Sequence[ByteRange]) -> DataFrame:
+    """The ``content`` of each range, by its ``number`` in the list and in pieces by ``offset``.
+
+    Tasks fetch the pieces side by side, and no other bytes of the files.
     """
-    system, root = hadoop_path(spark, folder)
-    is_folder = not system.isFile(root)
-    start, root = ("", root) if is_folder else (root.getName(), root.getParent())
-    uri = root.toUri().toASCIIString().replace("s3a://", "s3://", 1)
-    lister = partial(files.list_folders, uri=uri)
-    levels = [spark.sql("SELECT ? AS path, ? AS is_folder", [start, is_folder])]
-    while not (folders := levels[-1].where("is_folder")).isEmpty():
-        if len(levels) > 1:
-            folders = dealt_out(folders)
-        entries = folders.mapInArrow(lister, "path STRING, is_folder BOOLEAN")
-        levels.append(checkpointed(entries.where(~F.col("path").rlike(BOOKKEEPING))))
-    found = stack(levels).where("NOT is_folder")
-    return found.select(F.lit(uri).alias("store"), "path", file_name())
+    step = row_bytes(spark)
+    entries = {
+        f"{number}-{offset}": f"part{number} {start + offset} {min(step, size - offset)}"
+        for number, (_, start, size) in enumerate(ranges)
+        for offset in range(0, size, step)
+    }
+    # The two index files of a Hadoop archive, version 3. The fields joined by plus signs are an
+    # entry's time, permissions, owner and group.
+    index = f"%2F dir 0+365+none+none 0 0 {' '.join(entries)} \n"
+    index += "".join(f"%2F{name} file {at} 0+292+none+none \n" for name, at in entries.items())
+    indexes = {"_index": index, "_masterindex": f"3 \n0 {2**31 - 1} 0 {len(index)} \n"}
+
+    folder = new_folder(spark, "ranges")
+    links = {f"ranges.har/part{number}": wanted.path for number, wanted in enumerate(ranges)}
+    for name, text in indexes.items():
+        links[f"ranges.har/{name}"] = write_text(spark, f"{folder}/{name}", text)
+    table, mounts = _mount(spark, links)
+    name = F.split("_metadata.file_name", "-").cast("array<bigint>")
+    pieces = spark.read.load(f"har://viewfs-{table}/ranges.har", "binaryFile", **mounts)
+    return pieces.select(name[0].alias("number"), name[1].alias("offset"), "content")
+
+
+def open_file(spark: SparkSession, path: str, size: int) -> IO[bytes]:
+    """A listed file, for the driver to look up a few bytes in, such as a table of contents."""
+    table, mounts = _mount(spark, {"file": path})
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    for key, value in mounts.items():
+        settings.set(key, value)
+    link = getattr(spark._jvm, HADOOP_PATH)(f"viewfs://{table}/file")
+    stream = link.getFileSystem(settings).open(link)
+    return io.BufferedReader(HadoopFile(stream, size), READ_AHEAD_BYTES)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> str:
+    """Write a small new file, and return its path in full."""
+    system, place = hadoop_path(spark, path)
+    stream = system.create(place, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    return place.toString()
 
 
 def file_name() -> Column:
@@ -52,14 +170,53 @@ def file_name() -> Column:
     return F.substring_index("path", "/", -1).alias("file_name")
 
 
-def hidden_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of ``list_files`` that Spark's readers pass over."""
-    # Spark does read a name like ``_key=value``, which it takes for a partition.
-    return list_files(spark, folder).where(F.col("path").rlike(r"(^|/)(\.|_[^/=]*(/|\z))"))
-
-
-def dealt_out(listing: DataFrame) -> DataFrame:
-    """A listing spread over many tasks; its few bytes say nothing about the work behind them."""
-    spark = listing.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return listing.repartition(max(tasks, spark.sparkContext.defaultParallelism), "path")
+def unescaped(uri: Column) -> Column:
+    """A URI as plain text. In a path, unlike in a form, a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+class HadoopFile(io.RawIOBase):
+    """A seekable view of a Hadoop stream. A failing store raises Java's error, never an OSError."""
+
+    def __init__(self, stream: Any, size: int) -> None:
+        self.stream, self.size, self.position = stream, size, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self.position, self.size)[whence]
+        if position < 0:
+            raise OSError("cannot seek before the start of a file")
+        self.position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self.position >= self.size:
+            return 0
+        self.stream.seek(self.position)
+        data = self.stream.readNBytes(min(len(buffer), ROW_BYTES))
+        buffer[: len(data)] = data
+        self.position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        if not self.closed:
+            self.stream.close()
+        super().close()
+
+
+def _mount(spark: SparkSession, links: Mapping[str, str]) -> tuple[str, dict[str, str]]:
+    """The name and settings of a new mount table. It lives in one reader's options only."""
+    table, to_path = f"starfit{uuid.uuid4().hex}", getattr(spark._jvm, HADOOP_PATH)
+    settings = {
+        f"fs.viewfs.mounttable.{table}.link./{name}": to_path(path).toUri().toString()
+        for name, path in links.items()
+    }
+    # The usual local file system cannot name the checksum file for a name with a colon.
+    if any(":" in posixpath.basename(path) for path in links.values()):
+        settings["fs.file.impl"] = "org.apache.hadoop.fs.RawLocalFileSystem"
+    return table, settings

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfit.functions.text import FIELD_SEPARATOR, replace_separator, split_fixed
-from starfit.kernels.files import read_blocks
 from starfit.operators.lookup import Lookup
 from starfit.operators.ranking import with_running_total
-from starfit.sources.files import dealt_out, file_name, hidden_files
+from starfit.sources.files import file_name, list_files, read_files, unescaped
 from starfit.sources.scratch import written
 
 ID_PATTERN = "[0-9]{1,18}"
@@ -80,46 +79,28 @@ def write_lines(lines: DataFrame, column: str, folder: str) -> None:
     lines.select(column).where(F.col(column).isNotNull()).write.text(folder)
 
 
-def _unescaped(uri_path: Column) -> Column:
-    """In a path, unlike in a form, a plus sign stands for itself."""
-    return F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
+def _raw_line() -> Column:
+    return F.regexp_replace("value", r"\r\z", "").alias("raw_line")
 
 
 def text_columns() -> list[Column]:
     """``file_name`` and ``raw_line`` of a text source that was cut at line feeds."""
-    line = F.regexp_replace("value", r"\r\z", "")
-    return [_unescaped(F.col("_metadata.file_name")).alias("file_name"), line.alias("raw_line")]
+    return [unescaped(F.col("_metadata.file_name")).alias("file_name"), _raw_line()]
 
 
 def _placed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line with its ``file``, its ``block`` of the file, and a rising ``position``."""
-
-    def plain(uri: Column | str) -> Column:
-        return _unescaped(F.parse_url(uri, F.lit("PATH")))
-
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        *text_columns(),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-    )
-    hidden = hidden_files(spark, folder)
-    if (example := hidden.first()) is None:
-        return lines
-    blocks = dealt_out(hidden).mapInArrow(read_blocks, "path STRING, first_line LONG, text STRING")
-    others = blocks.select(
-        file_name(),
-        F.concat_ws("/", plain(F.lit(example.store)), "path").alias("file"),
-        F.col("first_line").alias("block"),
-        F.posexplode(F.split("text", "\n")).alias("position", "raw_line"),
-    )
-    return lines.withColumn("file", plain("file")).unionByName(others)
+    """Each line with its file's ``path``, its ``block`` of the file, and a rising ``position``."""
+    paths = [file.path for file in list_files(spark, folder)]
+    position = F.monotonically_increasing_id().alias("position")
+    lines = read_files(spark, paths, "text", lineSep="\n")
+    return lines.select(file_name(), _raw_line(), "path", "block", position)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``raw_line`` for each line, ended by LF or CRLF, in or below a folder.
 
-    Files count whatever their names, except Hadoop's own markers and checksums.
+    A single file or a glob will do too. Files count whatever their names, except Hadoop's own
+    markers and checksums.
     """
     return _placed_lines(spark, folder).select("file_name", "raw_line")
 
@@ -130,7 +111,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     Numbering costs one copy of the text but no shuffle: each split of a file is offset by the
     number of lines in the splits before it.
     """
-    split = ("file", "block")
+    split = ("path", "block")
     lines = written(_placed_lines(spark, folder))
     splits = lines.groupBy(*split).agg(F.count("*").alias("n"), F.max("position").alias("last"))
     offsets = with_running_total(splits, split, F.col("n")).select(

@@ -15,6 +15,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starfit.sources.files import HADOOP_PATH, hadoop_path, write_text
+
 MANIFEST = "_manifest.json"
 DIGITS = 10
 
@@ -48,8 +50,8 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._to_path = getattr(spark._jvm, HADOOP_PATH)
+        self._files, _ = hadoop_path(spark, self.path)
         self._known = range(0)
 
     def publish(
@@ -122,11 +124,6 @@ class VersionedFolder:
             stream.close()
 
     def _write_atomically(self, path: str, text: str) -> None:
-        draft = self._to_path(f"{path}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        draft = self._to_path(write_text(self.spark, f"{path}.draft", text))
         if not self._files.rename(draft, self._to_path(path)):
             raise OSError(f"could not publish {path}")

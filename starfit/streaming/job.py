@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starfit.operators.reshape import literal_rows
 from starfit.sources.saved import KeyedTable, SavedTable
+from starfit.streaming.sources import warn_of_waiting_files
 
 # Every so many batches, the table is rewritten if its additions have grown to this share of it.
 BATCHES_PER_COMPACTION = 32
 COMPACTION_GROWTH = 0.5
+# How often a job that follows an inbox looks for files that its stream passes over.
+INSPECTION_SECONDS = 60
 
 
 class StreamJob(ABC):
@@ -29,6 +33,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.table_folder = f"{folder}/table"
         self.checkpoint_folder = f"{folder}/checkpoint"
+        self.waiting = SavedTable(spark, f"{folder}/waiting")
 
     @cached_property
     def table(self) -> SavedTable:
@@ -55,6 +60,25 @@ class StreamJob(ABC):
             .start()
         )
 
+    def follow(self, stream: DataFrame, inbox: str, every: str | None = None) -> None:
+        """``start`` on the stream of an inbox and wait for its end, keeping ``waiting`` current.
+
+        A stream takes a name that starts with an underscore or a point for an unfinished upload.
+        Whenever such a file arrives, it gets a warning, and its ``path`` and ``size`` stay in the
+        table ``waiting`` until it is renamed, and so read.
+        """
+        query, recorded, has_ended = self.start(stream, every), None, False
+        try:
+            while True:
+                files = [(f.path, f.size) for f in warn_of_waiting_files(self.spark, inbox)]
+                if files != recorded:
+                    self.waiting.replace(literal_rows(self.spark, files, "path STRING, size LONG"))
+                if has_ended:
+                    return
+                recorded, has_ended = files, query.awaitTermination(INSPECTION_SECONDS)
+        finally:
+            query.stop()
+
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived, and return the results."""
         self.start(stream).awaitTermination()

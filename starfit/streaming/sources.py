@@ -6,10 +6,9 @@ import math
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starfit import schemas
-from starfit.sources.files import hidden_files
+from starfit.sources.files import ListedFile, hidden_files
 from starfit.sources.lines import text_columns
 from starfit.sources.scratch import new_folder
 from starfit.sources.tables import Tables
@@ -36,12 +35,13 @@ def text_stream(
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(*text_columns())
 
 
-def warn_of_waiting_files(spark: SparkSession, folder: str) -> None:
+def warn_of_waiting_files(spark: SparkSession, folder: str) -> list[ListedFile]:
     """Report the files that a stream takes for unfinished uploads, and reads only once renamed."""
-    n, example = hidden_files(spark, folder).agg(F.count("*"), F.min("path")).first()
-    if n:
+    if waiting := hidden_files(spark, folder):
+        files = f"{len(waiting)} files in {folder} are not read, like {waiting[0].below}"
         reason = "a name in their path starts with an underscore or a point"
-        warnings.warn(f"{n} files in {folder} are not read, like {example}: {reason}", stacklevel=2)
+        warnings.warn(f"{files}: {reason}", stacklevel=2)
+    return waiting
 
 
 def replay(tables: Tables, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:

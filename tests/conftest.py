@@ -4,9 +4,11 @@ from starfit.operators.lookup import BROADCAST_SETTING
 from starfit.session import build_session
 from tests import odd_tables
 
+MOUNT = "fs.viewfs.mounttable.lake.link./files"
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session in a time zone far from UTC, which no result may depend on."""
     session = build_session(
         "local[*]",
@@ -14,6 +16,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
             "spark.driver.memory": "4g",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            f"spark.hadoop.{MOUNT}": tmp_path_factory.getbasetemp().as_uri(),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -35,3 +39,11 @@ def odd_folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     odd_tables.write(folder, odd_tables.all_rows())
     return str(folder)
+
+
+@pytest.fixture(params=["disk", "mount"])
+def address(request, tmp_path_factory):
+    """Names a test's file by its local path, or by a path that only the session's Hadoop knows."""
+    if request.param == "disk":
+        return str
+    return lambda path: f"viewfs://lake/files/{path.relative_to(tmp_path_factory.getbasetemp())}"

@@ -1,3 +1,5 @@
+import random
+import zipfile
 from collections import Counter
 from fractions import Fraction
 from unittest.mock import Mock
@@ -5,15 +7,16 @@ from unittest.mock import Mock
 import duckdb
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JError
 
 from starfit import schemas
-from starfit.kernels import files, unzip
-from starfit.kernels.files import BLOCK_BYTES
+from starfit.kernels import unzip
+from starfit.kernels.unzip import BLOCK_BYTES
 from starfit.plans.prepare import SavedSets, study_archive_folder, study_archives
 from starfit.queries import loading, tuning
 from starfit.queries.shared_sql import CALENDAR
 from starfit.queries.tuning_sql import FIGURES, STUDY
-from starfit.sources import archives
+from starfit.sources import archives, files
 from starfit.sources.tables import Tables
 from tests import brute_force
 from tests.odd_tables import zipped
@@ -100,15 +103,15 @@ def test_members_are_checked_whether_or_not_they_fit_in_memory(monkeypatch, held
 
 
 def test_a_failing_store_is_not_mistaken_for_a_damaged_archive():
-    file = Mock(size=lambda: 1000, read_at=Mock(side_effect=OSError("connection reset")))
-    with pytest.raises(files.StoreError):
-        unzip._blocks_if_intact(files._StoredFile(file), [RATINGS], [])
+    stream = Mock(readNBytes=Mock(side_effect=Py4JError("connection reset")))
+    with pytest.raises(Py4JError):
+        unzip.locate(files.HadoopFile(stream, 1000), [RATINGS])
 
 
-def test_every_file_of_a_folder_is_audited_whatever_its_name_size_or_depth(spark, tmp_path):
+def test_every_file_is_audited_whatever_its_name_size_or_depth(spark, tmp_path, address):
     inbox = tmp_path / "in é+1"
     (inbox / "_later").mkdir(parents=True)
-    assert archives.read_archive_folder(spark, str(inbox)).isEmpty()
+    assert archives.read_archive_folder(spark, address(inbox)).isEmpty()
     whole = zipped({RATINGS: "1::2::3::4\n" * 5000, MOVIES: ""}, compression=0)
     contents = {"a b+é#1%20.zip": whole, "_b.zip": whole, "_later/.c.zip": zipped({})}
     contents |= {"empty.zip": b"", "huge.bin": b"", "_SUCCESS": b"", ".empty.zip.crc": b"crc"}
@@ -117,7 +120,7 @@ def test_every_file_of_a_folder_is_audited_whatever_its_name_size_or_depth(spark
     with open(inbox / "huge.bin", "wb") as sparse:
         sparse.truncate(2**31 + 1)
     with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 100}):
-        delivery = archives.read_archive_folder(spark, str(inbox))
+        delivery = archives.read_archive_folder(spark, address(inbox))
         assert tuples(archives.audit_archives(delivery)) == [
             (1, "_b.zip", "ok", 5000, 5000, None),
             (2, ".c.zip", "no_ratings", None, None, None),
@@ -126,8 +129,42 @@ def test_every_file_of_a_folder_is_audited_whatever_its_name_size_or_depth(spark
             (5, "huge.bin", "unreadable", None, None, None),
         ]
         assert archives.member_lines(delivery).count() == 10_000
-    alone = archives.read_archive_folder(spark, str(inbox / "_b.zip"))
+    alone = archives.read_archive_folder(spark, address(inbox / "_b.zip"))
     assert archives.archived_ratings(alone).count() == 5000
+    matched = archives.read_archive_folder(spark, address(inbox / "*.zip"))
+    counts = archives.archived_ratings(matched).groupBy("archive_id").count()
+    assert tuples(counts) == [(1, 5000), (2, 5000)]
+
+
+def test_archives_read_in_pieces_give_what_they_give_whole(spark, tmp_path, address):
+    rng = random.Random(0)
+    text = "".join(f"{rng.getrandbits(50)}::{n}::3.5::7\r\n" for n in range(12_000)) + "5::6::1::8"
+    members = {"other.txt": text[:9000], RATINGS: text, MOVIES: "2::A::B"}
+    methods = zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA
+    contents = [zipped(members, compression=method) for method in methods]
+    # Copies that are cut off, or corrupted on purpose in one member or the other.
+    stored = contents[0]
+    contents += [stored[:-30], stored.replace(b"6::1::8", b"6::1::9"), stored.replace(b":B", b":C")]
+    contents += [stored, zipped({**members, MOVIES: ""}, compression=0), zipped({MOVIES: text})]
+    rows = [(number, f"{number:02}:00.zip", content) for number, content in enumerate(contents, 1)]
+    for _, name, content in rows:
+        (tmp_path / name).write_bytes(content)
+
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 50_000}):
+        in_pieces = archives.read_archive_folder(spark, address(tmp_path))
+        assert in_pieces.where("zip_bytes IS NOT NULL").isEmpty()
+        for job in (archives.audit_archives, archives.member_lines, archives.archived_ratings):
+            whole = job(frame(spark, rows, schemas.ARCHIVES))
+            assert_same_rows(job(in_pieces).toArrow(), whole.toArrow())
+
+
+def test_only_the_wanted_ranges_of_files_are_fetched(spark, tmp_path, address):
+    (tmp_path / "digits").write_bytes(b"0123456789")
+    [file] = files.list_files(spark, address(tmp_path))
+    ranges = [files.ByteRange(file.path, *place) for place in [(1, 5), (4, 0), (9, 1)]]
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 3}):
+        pieces = tuples(files.read_ranges(spark, ranges))
+    assert pieces == [(0, 0, b"123"), (0, 3, b"45"), (2, 0, b"9")]
 
 
 def test_answers_come_from_the_working_set_and_each_archives_own_catalogue(spark, odd_folder):

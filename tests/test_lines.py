@@ -1,3 +1,5 @@
+import gzip
+
 import pytest
 
 from starfit.sources import lines
@@ -40,18 +42,67 @@ def test_line_ids_follow_files_and_lines_however_files_are_split(spark, tmp_path
     assert numbered == [(number, *line) for number, line in enumerate(expected, start=1)]
 
 
-def test_prefixed_files_and_subfolders_are_read_in_path_order(spark, tmp_path):
+def test_prefixed_files_and_subfolders_are_read_in_path_order(spark, tmp_path, address):
     names = [".a.dat", "B.dat", "_b.dat", "_c/d.dat", "_k=v/e.dat", "f/_g.dat", "f/h é+.dat"]
     inbox = tmp_path / "in é+1"
     for name in names:
         (inbox / name).parent.mkdir(exist_ok=True)
         (inbox / name).write_text(f"{name}\r\n\nlast")
     expected = [(name.split("/")[-1], line) for name in names for line in (name, "", "last")]
-    assert tuples(lines.read_lines(spark, str(inbox))) == sorted(expected)
-    numbered = tuples(lines.read_numbered_lines(spark, str(inbox)))
+    assert tuples(lines.read_lines(spark, address(inbox))) == sorted(expected)
+    numbered = tuples(lines.read_numbered_lines(spark, address(inbox)))
     assert numbered == [(number, *line) for number, line in enumerate(expected, start=1)]
     with pytest.warns(UserWarning, match="4 files .* like .a.dat"):
-        warn_of_waiting_files(spark, str(inbox))
+        warn_of_waiting_files(spark, address(inbox))
+
+
+@pytest.mark.parametrize(
+    "pattern, expected",
+    [
+        ("*.dat", ["_b.dat", "a.dat"]),
+        ("day=*/*.dat", ["day=1/d.dat", "day=2/.e.dat"]),
+        ("{a.dat,day=1}", ["a.dat", "day=1/d.dat"]),
+        ("_*", ["_b.dat"]),
+        ("[old]", ["[old]/f.dat"]),
+    ],
+)
+def test_a_glob_gives_the_files_in_and_below_its_matches(
+    spark, tmp_path, address, pattern, expected
+):
+    names = ["a.dat", "_b.dat", "c.txt", "_SUCCESS", "day=1/d.dat", "day=2/.e.dat", "[old]/f.dat"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+    found = lines.read_lines(spark, address(tmp_path / pattern))
+    assert sorted(row.raw_line for row in found.collect()) == expected
+
+
+def test_an_empty_folder_has_no_lines_but_a_missing_one_is_an_error(spark, tmp_path, address):
+    assert lines.read_lines(spark, address(tmp_path)).isEmpty()
+    for missing in ("elsewhere", "*.dat"):
+        with pytest.raises(FileNotFoundError):
+            lines.read_lines(spark, address(tmp_path / missing))
+
+
+def test_files_with_awkward_names_are_split_and_decompressed_like_others(spark, tmp_path, address):
+    text = "".join(f"line {i}\n" for i in range(400)).encode()
+    contents = {"10:30 {e\u0301}*.dat": text, "_packed.dat.gz": gzip.compress(text)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        assert lines.read_lines(spark, address(tmp_path)).rdd.getNumPartitions() > 3
+        numbered = tuples(lines.read_numbered_lines(spark, address(tmp_path)))
+    expected = [(name, f"line {i}") for name in contents for i in range(400)]
+    assert numbered == [(number, *line) for number, line in enumerate(expected, start=1)]
+
+
+def test_a_store_may_be_configured_in_one_session_only(spark, tmp_path):
+    (tmp_path / "a.dat").write_text("1")
+    (tmp_path / "_b.dat").write_text("2")
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.private.link./inbox", tmp_path.as_uri())
+    found = lines.read_lines(session, "viewfs://private/inbox")
+    assert tuples(found) == [("_b.dat", "2"), ("a.dat", "1")]
 
 
 def test_converted_lines_survive_a_trip_through_text_files(spark, tmp_path):
