@@ -1,6 +1,7 @@
 """How a holdout relates to its training set: newcomers, repeated pairs and leaks.
 
-Only ``without_leaks`` takes ratings with nulls.
+Only ``without_leaks`` takes ratings with nulls. The training set is sieved by a Bloom filter of the
+holdout where it lies, so only the few of its rows that may matter are ever shuffled.
 """
 
 from __future__ import annotations
@@ -12,30 +13,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.aggregates import total_where
+from starfit.operators.bloom import BloomFilter
 from starfit.operators.lookup import Lookup, size_in_bytes
 from starfit.operators.reshape import stack, stack_labelled, summarise
 from starfit.schemas import PAIR, RATING_COLUMNS
-from starfit.sources.scratch import checkpointed
+from starfit.sources.scratch import checkpointed_with
 
 
 def flag_seen(holdout: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``user_seen`` and ``movie_seen``: whether each occurs anywhere in the training set."""
-    return mark_seen(holdout, stack_labelled("held_out", {True: holdout, False: train}))
+    return _marked(holdout, _newcomers(holdout, train))
 
 
 def mark_seen(holdout: DataFrame, pool: DataFrame) -> DataFrame:
-    """Like ``flag_seen``, given one pool of all rows in which ``held_out`` marks the holdout.
+    """Like ``flag_seen``, given one pool of all rows in which ``held_out`` marks the holdout."""
+    return _marked(holdout, _only_held_out(_ids(pool, "held_out")))
 
-    Only the ids that the training rows lack are looked up; they are few beside all ids.
-    """
-    ids = pool.select(F.posexplode(F.array("user_id", "movie_id")).alias("side", "id"), "held_out")
-    only_held_out = ids.groupBy("side", "id").agg(F.bool_and("held_out").alias("unseen"))
-    unseen = checkpointed(only_held_out.where("unseen"))
-    sizes = dict(unseen.groupBy("side").agg(size_in_bytes(unseen)).collect())
-    for side, kind in enumerate(("user", "movie")):
-        rows = unseen.where(F.col("side") == side).selectExpr(f"id AS {kind}_id", "unseen")
-        holdout = Lookup(rows, [f"{kind}_id"], sizes.get(side, 0)).attach(holdout)
-        holdout = holdout.withColumn(f"{kind}_seen", F.col("unseen").isNull()).drop("unseen")
+
+def _ids(ratings: DataFrame, *others: str) -> DataFrame:
+    """Each rating's user as the ``id`` of ``side`` 0, and its movie as that of side 1."""
+    return ratings.select(F.posexplode(F.array(*PAIR)).alias("side", "id"), *others)
+
+
+def _newcomers(holdout: DataFrame, train: DataFrame) -> list[Lookup]:
+    candidates = BloomFilter.of(_ids(holdout), ["side", "id"]).passing(_ids(train))
+    ids = stack_labelled("held_out", {True: _ids(holdout), False: candidates})
+    return [unseen.sieved() for unseen in _only_held_out(ids)]
+
+
+def _only_held_out(ids: DataFrame) -> list[Lookup]:
+    """The users and the movies that the training rows lack; they are few beside all ids."""
+    unseen = ids.groupBy("side", "id").agg(F.bool_and("held_out").alias("unseen")).where("unseen")
+    measures = size_in_bytes(unseen), F.count("*"), F.count_if(F.col("side") == 0)
+    unseen, [size, n_ids, n_users] = checkpointed_with(unseen, *measures)
+    user_size = size * n_users // max(n_ids, 1)
+    return [
+        Lookup(unseen.where(F.col("side") == side).selectExpr(f"id {key}", "unseen"), [key], share)
+        for side, (key, share) in enumerate(zip(PAIR, (user_size, size - user_size)))
+    ]
+
+
+def _marked(holdout: DataFrame, newcomers: Sequence[Lookup]) -> DataFrame:
+    for name, unseen in zip(("user_seen", "movie_seen"), newcomers, strict=True):
+        holdout = unseen.attach(holdout).withColumn(name, F.col("unseen").isNull()).drop("unseen")
     return holdout
 
 
@@ -55,10 +75,13 @@ def repair_cold_start(train: DataFrame, holdout: DataFrame) -> DataFrame:
 
 
 def _shared_values(holdout: DataFrame, train: DataFrame, columns: Sequence[str]) -> Lookup:
-    """The combinations of values that occur in both sets, where null equals null."""
-    wanted = Lookup.of(holdout.select(*columns).distinct(), *columns, null_safe=True)
-    shared = wanted.attach(train.select(*columns), "left_semi").distinct()
-    return Lookup.of(shared, *columns, null_safe=True)
+    """The training rows' values that the holdout has too, and a few more. Null equals null."""
+    sieve = BloomFilter.of(holdout, columns)
+    shared = sieve.passing(train.select(*columns))
+    if not sieve.is_sharp:
+        wanted = Lookup.of(holdout.select(*columns).distinct(), *columns, null_safe=True)
+        shared = wanted.attach(shared, "left_semi")
+    return Lookup.of(shared.distinct(), *columns, null_safe=True).sieved()
 
 
 def flag_seen_pairs(holdout: DataFrame, train: DataFrame) -> DataFrame:
@@ -74,8 +97,7 @@ def without_leaks(holdout: DataFrame, train: DataFrame) -> DataFrame:
 
 def flag_overlap(holdout: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``pair_seen``, ``user_seen`` and ``movie_seen``."""
-    pool = stack_labelled("held_out", {True: holdout, False: train})
-    return mark_seen(flag_seen_pairs(holdout, train), pool)
+    return _marked(flag_seen_pairs(holdout, train), _newcomers(holdout, train))
 
 
 def coverage(holdout: DataFrame, train: DataFrame) -> DataFrame:

@@ -8,22 +8,31 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from starfit.operators.bloom import BloomFilter
 from starfit.operators.skew import HotKeys
-from starfit.sources.scratch import checkpointed
+from starfit.sources.scratch import checkpointed_with, measure
 
 BROADCAST_SETTING = "spark.starfit.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 WORD_BYTES = 8
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which a table is broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def size_in_bytes(rows: DataFrame) -> Column:
     """An aggregate that measures rows of scalars, strings, arrays and structs in memory."""
-    fields = [(F.col(field.name), field.dataType) for field in rows.schema]
-    return F.coalesce(F.sum(F.lit(_record_bytes(fields))), F.lit(0))
+    return F.coalesce(F.sum(_row_bytes(rows)), F.lit(0))
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    return F.lit(_record_bytes([(F.col(field.name), field.dataType) for field in rows.schema]))
 
 
 def _record_bytes(fields: Sequence[tuple[Column, DataType]]) -> Column | int:
@@ -51,7 +60,7 @@ class Lookup:
     Up to ``spark.starfit.broadcastBytes`` it is broadcast, and the rows that look it up do not
     move. Beyond that both sides are shuffled, and each hot key is spread over several tasks.
     With ``null_safe``, a null key matches a null key. Unless the ``hot`` keys are known, each such
-    join first probes its rows for them.
+    join first probes its rows for them. With a ``sieve``, only the rows that pass it are shuffled.
     """
 
     rows: DataFrame
@@ -59,22 +68,24 @@ class Lookup:
     size: int
     null_safe: bool = False
     hot: HotKeys | None = None
+    sieve: BloomFilter | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, null_safe: bool = False) -> Lookup:
-        """Compute a derived table once and measure it."""
-        return cls.of_stored(checkpointed(rows), *keys, null_safe=null_safe)
+        """Compute a derived table once, and measure it while it is stored."""
+        stored, [size] = checkpointed_with(rows, size_in_bytes(rows))
+        return cls(stored, keys, size, null_safe)
 
     @classmethod
     def of_stored(cls, rows: DataFrame, *keys: str, null_safe: bool = False) -> Lookup:
         """Measure a table that is already in storage."""
-        return cls(rows, keys, rows.agg(size_in_bytes(rows)).first()[0], null_safe)
+        [size] = measure(rows.select(_row_bytes(rows).alias("size")), F.sum("size"))
+        return cls(rows, keys, size or 0, null_safe)
 
     @property
     def is_small(self) -> bool:
         """Whether the table may be broadcast."""
-        limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size <= int(limit)
+        return self.size <= broadcast_limit(self.rows.sparkSession)
 
     def derive(self, rows: DataFrame, *keys: str, null_safe: bool = False) -> Lookup:
         """A lookup of rows made from this table's, which is not measured again.
@@ -87,7 +98,8 @@ class Lookup:
     def select(self, *values: Column | str) -> Lookup:
         """The same keys with other value columns, on the terms of ``derive``."""
         rows = self.rows.select(*self.keys, *values)
-        return replace(self.derive(rows, *self.keys, null_safe=self.null_safe), hot=self.hot)
+        derived = self.derive(rows, *self.keys, null_safe=self.null_safe)
+        return replace(derived, hot=self.hot, sieve=self.sieve)
 
     def skewed_like(self, count: str) -> Lookup:
         """The table for rows whose keys are about as frequent as one of its columns says."""
@@ -99,10 +111,23 @@ class Lookup:
         """The table for rows among which no key is frequent."""
         return replace(self, hot=HotKeys(self.keys, partitions=1, tasks_by_hash={}))
 
+    def sieved(self) -> Lookup:
+        """The table for rows that are cheap to read twice, and of which few have a match."""
+        return self if self.is_small else replace(self, sieve=BloomFilter.of(self.rows, self.keys))
+
+    def near(self, facts: DataFrame) -> Lookup:
+        """The part of the table that must be read for some facts; all, unless it is in buckets."""
+        return self
+
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join facts to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
         if self.is_small:
             return self._join(facts, F.broadcast(self.rows), self.keys, how)
+        if self.sieve is not None:
+            joined = replace(self, sieve=None).attach(self.sieve.passing(facts), how)
+            if how in ("inner", "left_semi"):
+                return joined
+            return joined.unionByName(self.sieve.failing(facts), allowMissingColumns=True)
         hot = HotKeys.of(facts, self.keys) if self.hot is None else self.hot
         if not hot:
             return self._join(facts, self.rows.hint("merge"), self.keys, how)

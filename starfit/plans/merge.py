@@ -13,7 +13,7 @@ from starfit.operators.lookup import Lookup
 from starfit.schemas import PAIR
 from starfit.sources.lines import parse_movie_lines, parse_rating_lines
 from starfit.sources.saved import KeyedTable
-from starfit.sources.scratch import written
+from starfit.sources.scratch import written_with
 
 # What makes one rating of a pair more current than another: the time, then the stars.
 RECENCY = ("rated_at", "rating")
@@ -88,16 +88,18 @@ def with_outcomes(table: KeyedTable, changes: DataFrame) -> DataFrame:
 def _merge(table: KeyedTable, delivered: DataFrame, values: Column, replaces: Column) -> DataFrame:
     """``replaces`` compares a delivered row with ``stored``, the ``values`` of the stored one.
 
-    The table is first cut down to the delivered keys, so a small delivery does not shuffle it.
+    The table is first cut down to the delivered keys, so a delivery does not shuffle the rest.
     """
-    delivery = Lookup.of(delivered, *table.keys).without_skew()
+    delivery = Lookup.of(delivered, *table.keys).without_skew().sieved()
     stored = delivery.attach(table.read(), "left_semi").select(*table.keys, values.alias("stored"))
     outcome = F.when(F.col("stored").isNull(), "inserted").when(replaces, "updated")
-    changes = written(
+    changes, [n_changes] = written_with(
         delivery.rows.join(stored, table.keys, "left")
         .select(*delivered.columns, outcome.alias("outcome"))
-        .where(F.col("outcome").isNotNull())
+        .where(F.col("outcome").isNotNull()),
+        F.count("*"),
     )
-    table.upsert(changes.drop("outcome"))
+    if n_changes:
+        table.upsert(changes.drop("outcome"))
     table.keep_cheap_to_read()
     return changes

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,6 +40,34 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1) if partition_count(rows) <= 1 else rows
 
 
+def checkpointed_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """``checkpointed``, and some aggregates of the rows, which the storing tasks gather."""
+    watched, observation = _watched(rows, aggregates)
+    return checkpointed(watched), list(observation.get.values())
+
+
+def measure(rows: DataFrame, *aggregates: Column) -> list[Any]:
+    """Some aggregates of rows, from one job and no shuffle. All columns are read, so select first."""
+    watched, observation = _watched(rows, aggregates)
+    watched.write.format("noop").mode("append").save()
+    return list(observation.get.values())
+
+
+def _watched(rows: DataFrame, aggregates: tuple[Column, ...]) -> tuple[DataFrame, Observation]:
+    """Spark counts each task of a job's last stage once, so retries do not disturb the values."""
+    observation = Observation()
+    named = [aggregate.alias(f"value_{number}") for number, aggregate in enumerate(aggregates)]
+    return rows.observe(observation, *named), observation
+
+
+def is_one_task(rows: DataFrame) -> bool:
+    """Whether a single task computes the rows, as for anything made from a small checkpoint."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.executedPlan()
+    return plan.outputPartitioning().numPartitions() == 1
+
+
 def partition_count(stored: DataFrame) -> int:
     """The number of tasks that read a stored table."""
     return stored._jdf.queryExecution().toRdd().getNumPartitions()
@@ -53,3 +82,9 @@ def written(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def written_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[Any]]:
+    """``written``, and some aggregates of the rows, which the writing tasks gather."""
+    watched, observation = _watched(rows, aggregates)
+    return written(watched), list(observation.get.values())
