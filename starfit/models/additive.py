@@ -9,15 +9,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfit.functions.calendar import CALENDAR_FEATURES
 from starfit.functions.numeric import STAR_RANGE, clamp, double
 from starfit.models.effects import Effect
 from starfit.operators.enrich import rating_totals, sum_totals, with_calendar
+from starfit.operators.groups import KeyGroups
 from starfit.operators.lookup import Lookup, size_in_bytes
-from starfit.sources.scratch import checkpointed
+from starfit.sources.scratch import checkpointed_with
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,11 @@ class AdditiveModel:
     @classmethod
     def from_totals(cls, totals: DataFrame, effect: Effect) -> AdditiveModel:
         """The mean and a first effect, from the ``rating_totals`` of that effect's groups."""
-        mean, centred = centre(totals)
+        return cls.from_centred(*centre(totals), effect)
+
+    @classmethod
+    def from_centred(cls, mean: float | None, centred: Lookup, effect: Effect) -> AdditiveModel:
+        """Like ``from_totals``, given what ``centre`` makes of them."""
         rows = effect_table(centred.rows, effect)
         return cls(mean, {effect: centred.derive(rows, effect.key, null_safe=effect.is_coarse)})
 
@@ -47,8 +52,9 @@ class AdditiveModel:
 
         With ``known_only``, rows whose user or movie was not fitted are left out.
         """
+        tables = {effect: table.near(rows) for effect, table in self.tables.items()}
         # Broadcast tables come first, so that their keys need not be carried through a shuffle.
-        for effect, table in sorted(self.tables.items(), key=lambda item: not item[1].is_small):
+        for effect, table in sorted(tables.items(), key=lambda item: not item[1].is_small):
             how = "inner" if known_only and not effect.is_coarse else "left"
             values = F.col("effect").alias(effect.column), F.col("n").alias(f"{effect.name}_n")
             rows = table.select(*values).attach(_with_keys(rows, [effect.key]), how)
@@ -68,6 +74,19 @@ class AdditiveModel:
         raw = self.attach(rows, known_only).withColumn("raw_prediction", self.prediction())
         return raw.withColumn("prediction", clamp(F.col("raw_prediction"), bounds))
 
+    def predict_by_user(
+        self, rows: KeyGroups, bounds: tuple[float, float] = STAR_RANGE
+    ) -> DataFrame:
+        """``predict`` for rows that are laid out by user. They stay, and users' effects come."""
+        tables = {
+            effect: table.without_skew() if effect.key == "user_id" else table.skewed_like("n")
+            for effect, table in self.tables.items()
+        }
+        scored = replace(self, tables=tables).predict(rows.ordinary, bounds=bounds)
+        if rows.hot is None:
+            return scored
+        return scored.unionByName(self.restricted_to(rows.hot).predict(rows.hot, bounds=bounds))
+
     def with_residual(self, ratings: DataFrame) -> DataFrame:
         """The ratings of fitted users and movies, with the ``residual`` that the model leaves."""
         scored = self.attach(ratings, known_only=True)
@@ -89,12 +108,11 @@ class AdditiveModel:
     def plus_coarse(self, effects: Sequence[Effect], totals: Lookup) -> AdditiveModel:
         """The model with more effects, from its residuals' totals per combination of their keys."""
         model, cells = self, totals.rows
-        unexplained = F.col("total") - F.col("n") * F.col("effect")
         for effect in effects:
             rows = effect_table(sum_totals(cells, effect.key), effect)
-            table = totals.derive(rows, effect.key, null_safe=True)
-            model, cells = model.plus(effect, table), table.select("effect").attach(cells)
-            cells = cells.withColumn("total", unexplained).drop("effect")
+            model = model.plus(effect, totals.derive(rows, effect.key, null_safe=True))
+            sums = [F.sum(name).over(Window.partitionBy(effect.key)) for name in ("total", "n")]
+            cells = cells.withColumn("total", F.col("total") - F.col("n") * effect.estimate(*sums))
         return model
 
     def for_rows_like_fitted(self) -> AdditiveModel:
@@ -110,8 +128,8 @@ class AdditiveModel:
             found = wanted.without_skew().attach(table.rows, "left_semi")
             return Lookup.of(found, *keys, null_safe=null_safe)
 
-        tables = {e: table if table.is_small else needed(table) for e, table in self.tables.items()}
-        return replace(self, tables=tables)
+        near = {effect: table.near(rows) for effect, table in self.tables.items()}
+        return replace(self, tables={e: t if t.is_small else needed(t) for e, t in near.items()})
 
     def without_coarse_effects(self) -> AdditiveModel:
         """The model with only its movie and user effects, which need neither time nor catalogue."""
@@ -139,10 +157,14 @@ def centre(totals: DataFrame, *keys: str) -> tuple[float | None, Lookup]:
 
     The mean thus costs no scan of its own.
     """
-    totals = checkpointed(totals)
-    mean, size = totals.agg(F.sum("total") / F.sum("n"), size_in_bytes(totals)).first()
-    centred = totals.withColumn("total", F.col("total") - F.col("n") * double(mean))
-    return mean, Lookup(centred, keys, size)
+    measures = F.sum("total") / F.sum("n"), size_in_bytes(totals)
+    totals, [mean, size] = checkpointed_with(totals, *measures)
+    return mean, Lookup(gaps_to(mean, totals), keys, size)
+
+
+def gaps_to(mean: float | None, totals: DataFrame) -> DataFrame:
+    """Groups' ``n`` and ``total`` of ratings, with the total of their gaps to a mean instead."""
+    return totals.withColumn("total", F.col("total") - F.col("n") * double(mean))
 
 
 def fit(

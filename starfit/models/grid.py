@@ -26,12 +26,11 @@ ERROR_DECIMALS = 12
 
 def movie_terms(train: DataFrame) -> Lookup:
     """By movie: the overall ``mean``, its ratings ``movie_n``, and their gaps' ``movie_total``."""
-    return terms_of_totals(rating_totals(train, "movie_id"))
+    return terms_of_centred(*centre(rating_totals(train, "movie_id"), "movie_id"))
 
 
-def terms_of_totals(totals: DataFrame) -> Lookup:
-    """``movie_terms`` from the movies' ``rating_totals``."""
-    mean, movies = centre(totals, "movie_id")
+def terms_of_centred(mean: float | None, movies: Lookup) -> Lookup:
+    """``movie_terms`` from what ``centre`` makes of the movies' totals."""
     n, total = F.col("n").alias("movie_n"), F.col("total").alias("movie_total")
     return movies.select(n, total, double(mean).alias("mean"))
 

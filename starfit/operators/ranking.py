@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfit.sources.scratch import checkpointed, partition_count
+from starfit.operators.reshape import literal_rows
+from starfit.sources.scratch import checkpointed, is_one_task
 
 Order = Sequence[Column | str]
 
@@ -19,9 +22,8 @@ def with_running_total(rows: DataFrame, order: Order, weight: Column) -> DataFra
     The order must have no ties. The rows are cut into ranges that are summed side by side, and
     each range is then offset by the ranges before it.
     """
-    rows = checkpointed(rows)
     # Adaptive execution leaves a single partition only if the rows are few.
-    if partition_count(rows) == 1:
+    if is_one_task(rows) or is_one_task(rows := checkpointed(rows)):
         return _with_local_totals(rows, order, weight)
 
     # Ranges come from a sample, so they are stored before both sides of the join rely on them.
@@ -69,7 +71,42 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) ->
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def quantiles(rows: DataFrame, column: str, weight: Column, shares: Sequence[float]) -> list[float]:
+def order_statistics(
+    rows: DataFrame, group: str, value: str, bins: Column, place: Callable[[int], int]
+) -> dict[int, float]:
+    """By each of a few numbered groups of n rows, its ``place(n)``-th smallest value, if it has one.
+
+    ``bins`` sorts the values into a bounded number of bins, in their order. These are counted, and
+    only the one bin per group in which the place falls is sorted.
+    """
+    binned = rows.select(F.col(group).alias("group"), bins.alias("bin"), value)
+    counts, wanted, rows_before = sorted(binned.groupBy("group", "bin").count().collect()), [], 0
+    for number, own in groupby(counts, lambda row: row.group):
+        sizes = {row.bin: row["count"] for row in own}
+        left = place(sum(sizes.values()))
+        for at, size in sizes.items():
+            if left <= size:
+                wanted.append((number, at, rows_before + left))
+                rows_before += size
+                break
+            left -= size
+    places = literal_rows(rows.sparkSession, wanted, "group BIGINT, bin BIGINT, place BIGINT")
+    inside = binned.join(F.broadcast(places), ["group", "bin"]).groupBy("group", value, "place")
+    lined_up = with_running_total(inside.count(), ["group", value], F.col("count"))
+    found = lined_up.where("place BETWEEN running_total - count + 1 AND running_total")
+    return dict(found.select("group", value).collect())
+
+
+class Quantile(NamedTuple):
+    """A quantile, and the number of rows that do not exceed it."""
+
+    value: float
+    n_up_to: int
+
+
+def quantiles(
+    rows: DataFrame, column: str, weight: Column, shares: Sequence[float]
+) -> list[Quantile]:
     """Exact, linearly interpolated quantiles of a column in which each row counts ``weight`` times.
 
     The list is empty if there are no rows. Only the values next to a quantile are fetched, so the
@@ -88,8 +125,9 @@ def quantiles(rows: DataFrame, column: str, weight: Column, shares: Sequence[flo
     def value_at(position: int) -> float:
         return min(row.value for row in neighbours if row.running_total > position)
 
-    def interpolate(position: float) -> float:
+    def interpolate(position: float) -> Quantile:
         below, above = value_at(math.floor(position)), value_at(math.ceil(position))
-        return below + (above - below) * (position % 1)
+        value = below + (above - below) * (position % 1)
+        return Quantile(value, max(row.running_total for row in neighbours if row.value <= value))
 
     return [interpolate((neighbours[0].grand_total - 1) * share) for share in shares]

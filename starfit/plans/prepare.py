@@ -10,8 +10,18 @@ from pyspark.sql import functions as F
 
 from starfit.concurrency import concurrently
 from starfit.operators.enrich import catalogue
-from starfit.operators.reshape import stack
-from starfit.operators.splitting import TEST, VALIDATION, Holdout, Split, hold_out, nested_split
+from starfit.operators.groups import KeyGroups
+from starfit.operators.lookup import Lookup
+from starfit.operators.skew import HotKeys
+from starfit.operators.splitting import (
+    TEST,
+    VALIDATION,
+    Holdout,
+    Split,
+    hold_out,
+    hold_out_by_user,
+    nested_split,
+)
 from starfit.plans.report import write_report
 from starfit.plans.study import Study
 from starfit.sources.archives import (
@@ -22,13 +32,18 @@ from starfit.sources.archives import (
     read_archive_folder,
 )
 from starfit.sources.saved import SavedTable
+from starfit.sources.scratch import new_folder
 
 # Equal ratings from different archives are drawn in the order of their archives.
 ARCHIVE_TIES = ("archive_id",)
 
 
 class SavedSets:
-    """Sets of ratings that are saved together and can each be reloaded alone."""
+    """Sets of ratings that are saved together and can each be reloaded alone.
+
+    They are saved in buckets by user, with the rows of hot users apart. So the one shuffle that
+    models need is paid for when the sets are saved, and by no study of them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = SavedTable(spark, folder)
@@ -37,9 +52,25 @@ class SavedSets:
         """Whether a save has been completed."""
         return self.table.exists()
 
-    def save(self, labelled: DataFrame) -> SavedSets:
-        """Replace the saved sets with rows that name their set in ``split``."""
-        self.table.replace(labelled, partition_by="split")
+    def save(self, labelled: DataFrame, titles: Lookup | None = None) -> SavedSets:
+        """Replace the saved sets with rows that name their set in ``split``.
+
+        Any ``titles`` are added to the rows, if possible only once these have been shuffled.
+        """
+
+        def titled(rows: DataFrame) -> DataFrame:
+            rows = rows if titles is None else titles.attach(rows)
+            return rows.select(*rows.drop("split").columns, "split")
+
+        if "user_id" not in labelled.columns:
+            self.table.replace(titled(labelled), partition_by="split")
+            return self
+        hot = HotKeys.of(labelled, ["user_id"])
+        if titles is None or titles.is_small:
+            groups = KeyGroups.around(labelled, hot).transform(titled)
+        else:
+            groups = KeyGroups.around(titled(labelled), hot)
+        self.table.replace_groups(groups, hot, "split")
         return self
 
     def read(self) -> DataFrame:
@@ -59,20 +90,22 @@ class SavedSets:
 
         Rows have their own genres, so a scored category may not have been fitted; it then adds 0.
         """
-        rows = self.read().drop("title")
-        undivided = rows.where("split = 'working'").drop("split")
-        if not undivided.isEmpty():
-            ties = [name for name in ARCHIVE_TIES if name in rows.columns]
-            divided = hold_out(undivided, [TEST], "train", ties)
-            rows = stack([divided, rows.where("split != 'working'")])
-        return Study(Split(rows), unseen_category=0.0)
+        if (laid_out := self.table.read_groups("split")) is None:
+            spark = self.table.folder.spark
+            return SavedSets(spark, new_folder(spark, "sets")).save(self.read()).study()
+        sets, hot = laid_out
+        sets = sets.transform(lambda rows: rows.drop("title"))
+        undivided = sets.transform(lambda rows: rows.where("split = 'working'").drop("split"))
+        if not undivided.rows().isEmpty():
+            ties = [name for name in ARCHIVE_TIES if name in sets.ordinary.columns]
+            others = sets.transform(lambda rows: rows.where("split != 'working'"))
+            sets = hold_out_by_user(undivided, hot, TEST, "train", ties).union(others)
+        return Study(Split(sets.rows(), sets), unseen_category=0.0)
 
 
 def save_nested_split(ratings: DataFrame, movies: DataFrame, folder: str) -> SavedSets:
     """Split complete ratings into train, test and validation, and save them with their titles."""
-    labelled = catalogue(movies).attach(nested_split(ratings))
-    ordered = labelled.select(*ratings.columns, "title", "genres", "split")
-    return SavedSets(ratings.sparkSession, folder).save(ordered)
+    return SavedSets(ratings.sparkSession, folder).save(nested_split(ratings), catalogue(movies))
 
 
 def prepare_sets(
@@ -92,8 +125,7 @@ def prepare_sets(
         lambda: hold_out(ratings, holdouts, rest, ARCHIVE_TIES),
         lambda: archived_movies(archives, members),
     )
-    ordered = movies.attach(labelled).select(*ratings.columns, "title", "genres", "split")
-    return SavedSets(spark, folder).save(ordered)
+    return SavedSets(spark, folder).save(labelled, movies)
 
 
 def study_archives(

@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starfit.operators.groups import KeyGroups
 from starfit.operators.lookup import Lookup
 from starfit.operators.reshape import stack
+from starfit.operators.skew import HotKeys
+from starfit.sources.buckets import Buckets
+from starfit.sources.files import hadoop_path
 from starfit.sources.versions import Version, VersionedFolder
 
 ROWS = "rows"
+HOT_ROWS = "hot_rows"
 
 
 class SavedTable:
@@ -35,6 +42,32 @@ class SavedTable:
         """Make the rows the whole content of the table."""
         self._write(rows, batch_id, is_full=True, partition_by=partition_by)
 
+    def replace_groups(self, groups: KeyGroups, hot: HotKeys, partition_by: str) -> None:
+        """Like ``replace``, for rows laid out ``around`` hot keys, so that they stay laid out.
+
+        Each ordinary partition becomes a bucket. The rows of hot keys are kept apart, as they lie.
+        """
+        tables = {ROWS: groups.ordinary} | ({HOT_ROWS: groups.hot} if hot else {})
+        latest = next(self.folder.versions(), None)
+        notes = {"is_full": True, "last_batch": latest.notes["last_batch"] if latest else -1}
+        notes |= {"rule": self._rule(), "hot_keys": list(hot.tasks_by_hash.items())}
+        self.folder.publish(tables, notes, partition_by, {ROWS: Buckets(*hot.keys, hot.partitions)})
+
+    def read_groups(self, partition_by: str) -> tuple[KeyGroups, HotKeys] | None:
+        """What ``replace_groups`` was given, without a shuffle; None after any other write."""
+        version, spark = self.folder.latest(), self.folder.spark
+        if (buckets := version.buckets(ROWS)) is None:
+            return None
+        stored = StructType([field for field in version.schema(ROWS) if field.name != partition_by])
+        system, pattern = hadoop_path(spark, f"{version.path}/{ROWS}/{partition_by}=*")
+        parts = [
+            buckets.read(spark, path, stored).withColumn(partition_by, F.lit(_value(path)))
+            for path in (status.getPath().toString() for status in system.globStatus(pattern))
+        ]
+        hot = HotKeys([buckets.key], buckets.n, dict(version.notes["hot_keys"]))
+        ordinary = stack(parts) if parts else version.read(ROWS)
+        return KeyGroups(ordinary, version.read(HOT_ROWS) if hot else None), hot
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to the table."""
         self._write(rows, batch_id, is_full=False)
@@ -67,7 +100,8 @@ class SavedTable:
 
     def _parts(self) -> tuple[DataFrame, DataFrame | None]:
         *additions, base = self._current_versions()
-        return base.read(ROWS), additions[0].read(ROWS, *additions[1:]) if additions else None
+        rows = stack(base.read(name) for name in (ROWS, HOT_ROWS) if name in base.schemas)
+        return rows, additions[0].read(ROWS, *additions[1:]) if additions else None
 
     def _current_versions(self) -> list[Version]:
         versions = []
@@ -92,7 +126,7 @@ class KeyedTable(SavedTable):
 
     With ``order``, the row that is greatest in those columns stays instead, and columns in ``sums``
     add up. An upsert writes only its own rows, which are laid over the rest when the table is read.
-    The rest is not shuffled for that as long as the upserted keys can be broadcast.
+    The rest is not shuffled for that: the upserted keys are broadcast, or else a filter of them.
     """
 
     def __init__(
@@ -126,7 +160,7 @@ class KeyedTable(SavedTable):
         return Lookup.of_stored(additions.select(*self.keys), *self.keys).without_skew()
 
     def _combine(self, base: DataFrame, additions: DataFrame) -> DataFrame:
-        touched = self._touched(additions)
+        touched = self._touched(additions).sieved()
         if self.order or self.sums:
             additions = stack([additions, touched.attach(base, "left_semi")])
         values = F.struct(*base.drop(*self.keys, *self.sums).columns)
@@ -136,6 +170,11 @@ class KeyedTable(SavedTable):
         return touched.attach(base, "left_anti").unionByName(merged)
 
 
+def _value(partition: str) -> str:
+    """The text that the name of a partition's folder stands for."""
+    return unquote(partition.rpartition("=")[2])
+
+
 def open_table(spark: SparkSession, path: str) -> SavedTable:
     """The table that any job saved in a folder, to be read by that job's rule."""
     latest = VersionedFolder(spark, path).latest()

@@ -8,13 +8,14 @@ has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Mapping
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starfit.sources.buckets import Buckets
 from starfit.sources.files import HADOOP_PATH, hadoop_path, write_text
 
 MANIFEST = "_manifest.json"
@@ -31,6 +32,7 @@ class Version:
     size: int
     schemas: Mapping[str, Any]
     notes: Mapping[str, Any]
+    layouts: Mapping[str, tuple[str, int]] = field(default_factory=dict)
 
     def schema(self, name: str) -> StructType:
         """The schema that a table was saved with."""
@@ -43,6 +45,14 @@ class Version:
         columns = [f"`{column.replace('`', '``')}`" for column in schema.names]
         return self.spark.read.schema(schema).parquet(*paths).select(*columns)
 
+    def buckets(self, name: str) -> Buckets | None:
+        """The buckets that a table was saved in, if any."""
+        return Buckets(*self.layouts[name]) if name in self.layouts else None
+
+    def read_buckets(self, name: str, only: Collection[int] | None = None) -> DataFrame:
+        """A table that was saved in buckets, laid out as it was; or ``only`` some of them."""
+        return self.buckets(name).read(self.spark, f"{self.path}/{name}", self.schema(name), only)
+
 
 class VersionedFolder:
     """A folder of numbered saves, on any file system that Spark can write to."""
@@ -59,15 +69,20 @@ class VersionedFolder:
         tables: Mapping[str, DataFrame],
         notes: Mapping[str, Any] | None = None,
         partition_by: str | None = None,
+        layouts: Mapping[str, Buckets] | None = None,
     ) -> Version:
-        """Save tables so that they become visible together or not at all."""
-        number = self._numbers().stop
+        """Save tables so that they become visible together or not at all; some in buckets."""
+        number, layouts = self._numbers().stop, dict(layouts or {})
         path = self._version_path(number)
+        self._files.mkdirs(self._to_path(path))
         for name, rows in tables.items():
-            rows.write.parquet(f"{path}/{name}", partitionBy=partition_by)
+            if name in layouts:
+                layouts[name].write(rows, f"{path}/{name}", partition_by)
+            else:
+                rows.write.parquet(f"{path}/{name}", partitionBy=partition_by)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         size = self._files.getContentSummary(self._to_path(path)).getLength()
-        manifest = {"size": size, "schemas": schemas, "notes": dict(notes or {})}
+        manifest = {"size": size, "schemas": schemas, "notes": {**(notes or {})}, "layouts": layouts}
         self._write_atomically(f"{path}/{MANIFEST}", json.dumps(manifest))
         return Version(self.spark, path, number, **manifest)
 

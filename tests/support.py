@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -56,12 +57,13 @@ def final_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """The rows that all stages within a block read, wrote and shuffled; filled when it ends."""
+    """The jobs of a block, and the rows that they read, wrote and shuffled; filled at its end."""
     context, totals = spark.sparkContext._jsc.sc(), Counter()
     first_job = context.dagScheduler().numTotalJobs()
     yield totals
     context.listenerBus().waitUntilEmpty()
     jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    totals["jobs"] = len(jobs)
     infos = filter(None, map(spark.sparkContext.statusTracker().getJobInfo, jobs))
     for number in {number for info in infos for number in info.stageIds}:
         if spark.sparkContext.statusTracker().getStageInfo(number):
@@ -70,6 +72,27 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
                 totals[name] += getattr(stage, name)()
 
 
+@contextmanager
+def shuffles(spark: SparkSession) -> Iterator[list[set[str]]]:
+    """The columns of each shuffle that the queries of a block really ran; filled at its end."""
+    bus, found = spark.sparkContext._jsc.sc().listenerBus(), []
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_query() -> int:
+        bus.waitUntilEmpty()
+        n = store.executionsCount()
+        return store.executionsList(n - 1, 1).apply(0).executionId() if n else -1
+
+    before = last_query()
+    yield found
+    for query in map(store.execution, range(before + 1, last_query() + 1)):
+        plan = (query.isDefined() and query.get().physicalPlanDescription()) or ""
+        ran = set(re.findall(r"ShuffleQueryStage \(\d+\).*\n.*- Exchange \((\d+)\)", plan))
+        for number, columns in re.findall(r"\((\d+)\) Exchange\nInput \[\d+\]: \[(.*)\]", plan):
+            if number in ran:
+                found.append(set(re.findall(r"(\w+)#", columns)))
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)

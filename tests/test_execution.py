@@ -12,7 +12,7 @@ from starfit.models.similarity import similar_movies
 from starfit.models.sweep import sweep
 from starfit.models.tuning import cross_validate
 from starfit.operators.enrich import categories
-from starfit.operators.lookup import BROADCAST_SETTING
+from starfit.operators.lookup import BROADCAST_SETTING, Lookup, size_in_bytes
 from starfit.queries import basics, profiles, tuning
 from starfit.sources.tables import Tables
 from starfit.streaming.scoring import ErrorMonitor, Predictions
@@ -101,6 +101,21 @@ def test_a_large_study_copies_the_ratings_once_and_never_shuffles_them_with_genr
     assert with_users and not any("genres" in columns for columns in with_users)
 
 
+def test_the_study_runs_at_most_sixty_jobs(spark):
+    with traffic(spark) as run:
+        assert len(tuning.model_comparison(spark, data_folder("sf0.01")).collect()) == 8
+    assert run["jobs"] <= 60
+
+
+@pytest.mark.parametrize("n_rows", [0, 1000])
+def test_a_lookup_is_measured_by_the_job_that_stores_it(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id", "string(id) text", "array(string(id), 'x') texts")
+    with traffic(spark) as run:
+        size = Lookup.of(rows, "id").size
+    assert run["jobs"] <= 1
+    assert size == Lookup.of_stored(rows, "id").size == rows.agg(size_in_bytes(rows)).first()[0]
+
+
 @pytest.mark.parametrize("job_class", [Predictions, ErrorMonitor])
 def test_a_small_batch_does_not_shuffle_a_large_model(many_users, job_class, tmp_path):
     spark, model = many_users.spark, fit(many_users.ratings, movie_and_user())
