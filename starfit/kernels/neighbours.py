@@ -12,13 +12,28 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
+from starfit.kernels.batches import Batches
 from starfit.kernels.vectors import flat
 
-Batches = Iterator[pa.RecordBatch]
 # A task forms about this many products at a time.
 PRODUCTS_AT_ONCE = 2**20
 
 
+def _crossed(users: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each of a user's ``slots`` with each of the ``other_slots``, as places in the flat lists.
+
+    They come in bounded runs that never part the pairs of one slot.
+    """
+    heights = users["slots"].value_lengths().to_numpy()
+    widths = users["other_slots"].value_lengths().to_numpy().astype(np.int64)
+    starts, widths = np.repeat(widths.cumsum() - widths, heights), widths.repeat(heights)
+    before = widths.cumsum() - widths
+    cuts = np.flatnonzero(np.diff(before // PRODUCTS_AT_ONCE, prepend=-1))
+    for first, end in pairwise([*cuts, len(widths)]):
+        own = np.arange(first, end).repeat(widths[first:end])
+        yield own, np.arange(len(own)) + (starts[own] - before[own] + before[first])
+
+
 @dataclass(frozen=True)
 class Tile:
     """Two blocks, and by their movies' slots the sums of products and the numbers of terms."""
@@ -39,14 +54,7 @@ class Tile:
         for users in batches:
             rows, values = flat(users["slots"]) * len(self.products), flat(users["values"])
             columns, other_values = flat(users["other_slots"]), flat(users["other_values"])
-            heights = users["slots"].value_lengths().to_numpy()
-            widths = users["other_slots"].value_lengths().to_numpy().astype(np.int64)
-            starts, widths = np.repeat(widths.cumsum() - widths, heights), widths.repeat(heights)
-            before = widths.cumsum() - widths
-            cuts = np.flatnonzero(np.diff(before // PRODUCTS_AT_ONCE, prepend=-1))
-            for first, end in pairwise([*cuts, len(widths)]):
-                own = np.arange(first, end).repeat(widths[first:end])
-                beside = np.arange(len(own)) + (starts[own] - before[own] + before[first])
+            for own, beside in _crossed(users):
                 cells = rows[own] + columns[beside]
                 np.add.at(self.products.ravel(), cells, values[own] * other_values[beside])
                 np.add.at(self.counts.ravel(), cells, 1)
@@ -77,12 +85,30 @@ class Tile:
             found = {"n_common": counts[rows, columns], "similarity": cosines[rows, columns]}
             yield pa.record_batch({**ends, **found})
 
-    def rows(self) -> Batches:
-        """Each movie's cosines with the other block by slot, with 0 for the negative ones."""
-        for own, other, cosines, _ in self._sides():
-            indexes = np.arange(len(cosines)) * self.n_blocks + own
-            keys = {"index": indexes, "block": np.full(len(cosines), other)}
-            yield pa.record_batch({**keys, "cosines": list(cosines)})
+    def neighbours(self, questions: Batches, k: int, decimals: int) -> Batches:
+        """For each movie that a user asks about, the ``k`` nearest of those that the user rated.
+
+        A question has the asked ``slots`` of one ``block``, and the rated ones of the other.
+        """
+        sides = {own: (other, cosines) for own, other, cosines, _ in self._sides()}
+        for batch in questions:
+            for own, (other, cosines) in sides.items():
+                users = batch.filter(batch["block"].to_numpy() == own)
+                askers = users["user_id"].take(users["slots"].value_parent_indices())
+                rows, columns = flat(users["slots"]), flat(users["other_slots"])
+                for asked, rated in _crossed(users):
+                    found = cosines[rows[asked], columns[rated]]
+                    best = _best_of_each(asked, found.round(decimals), columns[rated], k)
+                    asked, starts = np.unique(asked[best], return_index=True)
+                    lists = {
+                        "others": columns[rated[best]] * self.n_blocks + other,
+                        "cosines": found[best],
+                        "residuals": flat(users["other_values"])[rated[best]],
+                    }
+                    edges = np.append(starts, len(best))
+                    lists = {name: pa.ListArray.from_arrays(edges, x) for name, x in lists.items()}
+                    index = rows[asked] * self.n_blocks + own
+                    yield pa.record_batch({"user_id": askers.take(asked), "index": index, **lists})
 
     def _sides(self) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """The tile as each of its blocks sees it. No movie is similar to itself."""
@@ -92,3 +118,11 @@ class Tile:
         else:
             yield second, first, cosines.T.copy(), self.counts.T
         yield first, second, cosines, self.counts
+
+
+def _best_of_each(groups: np.ndarray, merits: np.ndarray, ties: np.ndarray, k: int) -> np.ndarray:
+    """The places of each group's ``k`` highest positive merits, group after group."""
+    places = np.flatnonzero(merits > 0)
+    places = places[np.lexsort((ties[places], -merits[places], groups[places]))]
+    ranks = np.arange(len(places)) - np.searchsorted(groups[places], groups[places])
+    return places[ranks < k]

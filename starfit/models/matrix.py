@@ -53,18 +53,23 @@ def cached_matrix(by_user: KeyGroups, fill: bool = True) -> Iterator[RatingMatri
         entries.transform(lambda part: part.unpersist())
 
 
-def residuals_by_user(model: AdditiveModel, ratings: DataFrame) -> KeyGroups:
+def residuals_by_user(
+    model: AdditiveModel, ratings: DataFrame, hot: HotKeys | None = None
+) -> KeyGroups:
     """Each rating's ``residual`` after movie and user effects, for the price of one shuffle."""
     movies = model.lookup("movie").select(F.col("effect").alias("movie_effect"))
     users = model.table("user").select("user_id", F.col("effect").alias("user_effect"))
     residual = (F.col("rating") - model.prediction()).alias("residual")
-    hot = HotKeys.of(ratings, ["user_id"])
+    hot = HotKeys.of(ratings, ["user_id"]) if hot is None else hot
     groups = KeyGroups.around(ratings, hot).transform(lambda rows: movies.attach(rows, "inner"))
     joined = groups.join(KeyGroups.around(users, hot), "user_id")
     return joined.transform(lambda rows: rows.select(*PAIR, residual))
 
 
-def pair_residuals(model: AdditiveModel, ratings: DataFrame) -> KeyGroups:
+def pair_residuals(
+    model: AdditiveModel, ratings: DataFrame, hot: HotKeys | None = None
+) -> KeyGroups:
     """Like ``residuals_by_user``, with the mean of a pair's residuals as its single entry."""
     mean = F.avg("residual").alias("residual")
-    return residuals_by_user(model, ratings).transform(lambda rows: rows.groupBy(*PAIR).agg(mean))
+    residuals = residuals_by_user(model, ratings, hot)
+    return residuals.transform(lambda rows: rows.groupBy(*PAIR).agg(mean))

@@ -2,7 +2,8 @@
 
 The cosines are exact and all users count. Movies are dealt into blocks, and a task streams users'
 entries into one fixed tile of a block against a block. So no pair of ratings is ever shuffled, and
-the products of even the busiest user are spread over all tiles.
+the products of even the busiest user are spread over all tiles. Questions about neighbours go to the
+tiles too and are answered there, so the cosines are never stored.
 """
 
 from __future__ import annotations
@@ -13,17 +14,19 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.numeric import RANKING_DECIMALS, clamp
+from starfit.kernels.batches import Batches, groups
 from starfit.kernels.neighbours import Tile
 from starfit.models.additive import AdditiveModel
 from starfit.models.matrix import cached_matrix, pair_residuals
 from starfit.operators.groups import KeyGroups
 from starfit.operators.lookup import Lookup
 from starfit.operators.ranking import top_per_group, with_place
+from starfit.operators.reshape import stack_labelled
+from starfit.operators.skew import HotKeys
 from starfit.schemas import PAIR
 from starfit.sources.scratch import checkpointed
 
@@ -36,10 +39,11 @@ TASKS_PER_CORE = 4
 ZERO_LENGTH = 1e-9
 SHARES = "tile BIGINT, cells ARRAY<BIGINT>, products ARRAY<DOUBLE>, counts ARRAY<BIGINT>"
 NEAREST = "index BIGINT, other BIGINT, n_common BIGINT, similarity DOUBLE"
-COSINES = "index BIGINT, block BIGINT, cosines ARRAY<DOUBLE>"
+NEIGHBOURS = (
+    "user_id BIGINT, index INT, others ARRAY<INT>, cosines ARRAY<DOUBLE>, residuals ARRAY<DOUBLE>"
+)
 
-Key = tuple[pa.Scalar, ...]
-Batches = Iterator[pa.RecordBatch]
+Finish = Callable[[Tile, Batches], Batches]
 
 
 def similar_movies(
@@ -51,7 +55,8 @@ def similar_movies(
 ) -> DataFrame:
     """For each widely rated movie, the ``k`` whose residuals have the highest positive cosine."""
     with _tiled(model, ratings, min_raters, entries_per_shard) as matrix:
-        found = matrix.from_tiles(partial(Tile.nearest, k=k, decimals=RANKING_DECIMALS), NEAREST)
+        found = matrix.from_tiles(lambda tile, _: tile.nearest(k, RANKING_DECIMALS), NEAREST)
+        found = checkpointed(found)
     found = found.withColumn("merit", _merit(F.col("similarity")))
     nearest = top_per_group(found, ["index"], [F.desc("merit"), "other"], k)
     for key, name in (("index", "movie_id"), ("other", "other_movie_id")):
@@ -67,37 +72,33 @@ def predict_from_neighbours(
     k: int = 20,
     damping: float = 0.1,
     min_raters: int = MIN_RATERS,
+    entries_per_shard: int = ENTRIES_PER_SHARD,
 ) -> DataFrame:
     """Holdout rows of fitted users and movies, with ``n_neighbours``, ``baseline``, ``prediction``.
 
     The neighbours are the ``k`` movies most similar to a row's own among those that its user rated.
     The user's residuals on them, weighted by similarity, correct the additive ``baseline``;
-    ``damping`` is added to the total weight. Candidates stay in arrays and are cut block by block.
+    ``damping`` is added to the total weight. Each tile passes on only its own best ``k``.
     """
-    with _tiled(model, ratings, min_raters, ENTRIES_PER_SHARD) as matrix:
-        cosines = Lookup.of_stored(matrix.from_tiles(Tile.rows, COSINES), "index", "block")
-        rated = Lookup.of(matrix.segments(F.col("residual")).rows(), "user_id")
-    asked = matrix.movies.select("index").attach(holdout.select(*PAIR), "inner").distinct()
-
-    def candidate(slot: Column, residual: Column) -> Column:
-        cosine, index = F.get("cosines", slot), slot * matrix.n_blocks + F.col("block")
-        order = (-_merit(cosine)).alias("rank"), index.alias("index")
-        return F.struct(*order, cosine.alias("weight"), (cosine * residual).alias("vote"))
-
-    def best(candidates: Column) -> Column:
-        return F.slice(F.sort_array(candidates), 1, k).alias("best")
-
-    def total(field: str) -> Column:
-        return F.aggregate("best", F.lit(0.0), lambda so_far, entry: so_far + entry[field])
-
-    similar = F.filter(F.zip_with("slots", "values", candidate), lambda entry: entry["rank"] < 0)
-    per_block = cosines.attach(rated.attach(asked, "inner"), "inner").select(*PAIR, best(similar))
-    corrections = per_block.groupBy(*PAIR).agg(best(F.flatten(F.collect_list("best")))).select(
-        *PAIR,
-        F.array_size("best").alias("n_neighbours"),
-        (total("vote") / (total("weight") + damping)).alias("correction"),
-    )
-    scored = Lookup.of(corrections, *PAIR).attach(model.attach(holdout, known_only=True))
+
+    def total(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate("best", F.lit(0.0), lambda so_far, entry: so_far + term(entry["found"]))
+
+    def ranked(found: Column) -> Column:
+        return F.struct(-_merit(found["cosines"]), found.alias("found"))
+
+    lists = {name: F.flatten(f"answers.{name}") for name in ("others", "cosines", "residuals")}
+    best = F.slice(F.sort_array(F.transform(F.arrays_zip(*lists), ranked)), 1, k)
+    votes, weight = total(lambda x: x["cosines"] * x["residuals"]), total(lambda x: x["cosines"])
+    outcome = {"n_neighbours": F.array_size("best"), "correction": votes / (weight + damping)}
+    answer, keys = partial(Tile.neighbours, k=k, decimals=RANKING_DECIMALS), ("user_id", "index")
+    with _tiled(model, ratings, min_raters, entries_per_shard) as matrix:
+        answers = matrix.from_tiles(answer, NEIGHBOURS, matrix.questions(holdout))
+        gathered = answers.groupBy(*keys).agg(F.collect_list(F.struct(*lists)).alias("answers"))
+        judged = gathered.withColumns(lists).withColumn("best", best).withColumns(outcome)
+        corrections = Lookup.of(judged.select(*keys, *outcome), *keys)
+    indexed = matrix.movies.select("index").attach(model.attach(holdout, known_only=True))
+    scored = corrections.attach(indexed)
     return scored.fillna({"n_neighbours": 0, "correction": 0.0}).select(
         *holdout.columns,
         "n_neighbours",
@@ -116,49 +117,79 @@ class _TiledMatrix:
     """Residuals by user, and the compared movies with their ``index`` and vector ``length``."""
 
     entries: KeyGroups
+    hot_users: HotKeys
     movies: Lookup
     n_blocks: int
     block_size: int
     n_shards: int
 
-    def segments(self, value: Column) -> KeyGroups:
-        """Per user and ``block``, the ``slots`` of the rated movies and their ``values``."""
+    def questions(self, pairs: DataFrame) -> DataFrame:
+        """Per user and tile, the movies asked about in one block and the residuals in the other."""
+        asked = KeyGroups.around(pairs.select(*PAIR), self.hot_users)
+        asked = self._segments(asked.transform(lambda rows: rows.distinct()), F.lit(0.0))
+        crossed = self._crossed(asked, self._segments(self.entries, F.col("residual")))
+        return crossed.withColumn("user_id", F.col("user_id").cast("bigint")).drop("values", "other")
+
+    def from_tiles(self, finish: Finish, schema: str, asked: DataFrame | None = None) -> DataFrame:
+        """What ``finish`` makes of each complete tile and of the ``questions`` that it is asked."""
+        own = self._segments(self.entries, F.col("residual") / F.col("length"))
+        parts = self._crossed(own, own).where("block <= other").drop("user_id", "block", "other")
+        if self.n_shards > 1:
+            parts = self._summed(parts).withColumn("shard", F.lit(0))
+            if asked is not None:
+                each_shard = F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1)))
+                parts = self._summed(parts).withColumn("shard", each_shard)
+        return self._in_tasks(parts, finish, schema, asked)
+
+    def _segments(self, entries: KeyGroups, value: Column) -> KeyGroups:
+        """Per user and ``block``, the ``slots`` of the compared movies and their ``values``."""
         block = (F.col("index") % self.n_blocks).alias("block")
         entry = F.struct(F.expr(f"int(index div {self.n_blocks}) AS slot"), value.alias("value"))
 
         def gather(rows: DataFrame) -> DataFrame:
-            groups = self.movies.attach(rows, "inner").groupBy("user_id", block)
-            gathered = groups.agg(F.collect_list(entry).alias("row"))
+            by_block = self.movies.attach(rows, "inner").groupBy("user_id", block)
+            gathered = by_block.agg(F.collect_list(entry).alias("row"))
             return gathered.selectExpr("user_id", "block", "row.slot slots", "row.value values")
 
-        return self.entries.transform(gather)
+        return entries.transform(gather)
 
-    def from_tiles(self, finish: Callable[[Tile], Batches], schema: str) -> DataFrame:
-        """Store what ``finish`` makes of each complete tile on or above the diagonal."""
-        n_shards, n_tiles = self.n_shards, math.comb(self.n_blocks + 1, 2)
-        empty = partial(Tile.empty, n_blocks=self.n_blocks, size=self.block_size)
+    def _crossed(self, own: KeyGroups, others: KeyGroups) -> DataFrame:
+        """Each user's segments side by side, with the ``tile`` and ``shard`` that they go to."""
+        names = "user_id", "other", "other_slots", "other_values"
+        pairs = own.join(others.transform(lambda rows: rows.toDF(*names)), "user_id").rows()
+        tile = F.least("block", "other") * self.n_blocks + F.greatest("block", "other")
+        shard = F.pmod(F.hash("user_id"), F.lit(self.n_shards))
+        return pairs.withColumns({"tile": tile, "shard": shard})
 
-        def multiply(key: Key, users: Batches) -> Batches:
-            tile = empty(key[0].as_py()).add_users(users)
-            return finish(tile) if n_shards == 1 else tile.shares()
-
-        def add_up(key: Key, shares: Batches) -> Batches:
-            return finish(empty(key[0].as_py()).add_shares(shares))
-
-        own = self.segments(F.col("residual") / F.col("length"))
-        others = own.transform(lambda r: r.toDF("user_id", "other", "other_slots", "other_values"))
-        pairs = own.join(others, "user_id").rows().where("block <= other")
-        task = f"(other * (other + 1) div 2 + block) * {n_shards} + pmod(hash(user_id), {n_shards})"
-        tasks = (
-            pairs.selectExpr("*", f"block * {self.n_blocks} + other tile", f"int({task}) task")
-            .drop("user_id", "block", "other")
-            .repartitionById(n_tiles * n_shards, "task")
-            .groupBy("tile", "task")
+    def _summed(self, parts: DataFrame) -> DataFrame:
+        return self._in_tasks(parts, lambda tile, _: tile.shares(), SHARES)
+
+    def _in_tasks(
+        self, parts: DataFrame, finish: Finish, schema: str, asked: DataFrame | None = None
+    ) -> DataFrame:
+        """A task per tile and shard adds up users or shares, and then streams the questions by."""
+        empty = partial(Tile.empty, n_blocks=self.n_blocks, size=self.block_size)
+        add = Tile.add_shares if "cells" in parts.columns else Tile.add_users
+
+        def work(batches: Batches) -> Batches:
+            for number, rows in groups(batches, "tile"):
+                tile, questions = empty(number), iter(())
+                for is_question, some in groups(rows, "is_question"):
+                    if is_question:
+                        questions = some
+                        break
+                    add(tile, some)
+                yield from finish(tile, questions)
+
+        first, second = F.expr(f"tile div {self.n_blocks}"), F.col("tile") % self.n_blocks
+        task = (second * (second + 1) / 2 + first) * self.n_shards + F.col("shard")
+        kinds = {False: parts} if asked is None else {False: parts, True: asked}
+        return (
+            stack_labelled("is_question", kinds)
+            .repartitionById(math.comb(self.n_blocks + 1, 2) * self.n_shards, task.cast("int"))
+            .sortWithinPartitions("tile", "is_question")
+            .mapInArrow(work, schema)
         )
-        if n_shards == 1:
-            return checkpointed(tasks.applyInArrow(multiply, schema))
-        shares = tasks.applyInArrow(multiply, SHARES)
-        return checkpointed(shares.groupBy("tile").applyInArrow(add_up, schema))
 
 
 @contextmanager
@@ -168,7 +199,8 @@ def _tiled(
     raters, length = F.count("*").alias("raters"), F.sqrt(F.sum(F.col("residual") ** 2))
     is_compared = (F.col("raters") >= min_raters) & (F.col("length") > ZERO_LENGTH)
     cores = ratings.sparkSession.sparkContext.defaultParallelism
-    with cached_matrix(pair_residuals(model, ratings)) as matrix:
+    hot = HotKeys.of(ratings, ["user_id"])
+    with cached_matrix(pair_residuals(model, ratings, hot)) as matrix:
         lengths = matrix.entries.rows().groupBy("movie_id").agg(raters, length.alias("length"))
         placed = with_place(lengths.where(is_compared), ["movie_id"], dtype="bigint")
         movies = Lookup.of(placed.withColumn("index", F.col("place") - 1).drop("place"), "movie_id")
@@ -180,4 +212,4 @@ def _tiled(
         n_shards = max(1, min(wanted_shards, n_entries // n_movies**2, cores))
         n_blocks = max(math.isqrt(2 * n_tasks // n_shards), math.ceil(n_movies / MOVIES_PER_BLOCK))
         block_size = math.ceil(n_movies / n_blocks)
-        yield _TiledMatrix(matrix.entries, movies, n_blocks, block_size, n_shards)
+        yield _TiledMatrix(matrix.entries, hot, movies, n_blocks, block_size, n_shards)
