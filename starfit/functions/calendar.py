@@ -34,9 +34,14 @@ def utc_month(seconds: Column) -> Column:
     return F.concat_ws("-", F.year(date), F.lpad(F.month(date).cast("string"), 2, "0"))
 
 
+def day_of_year(seconds: Column) -> Column:
+    """The day of the year, 1 to 366."""
+    return F.dayofyear(utc_date(seconds))
+
+
 def week_of_year(seconds: Column) -> Column:
     """The seven-day block of the year, 1 to 53. Unlike in ISO weeks, 1-7 January is week 1."""
-    return F.ceil(F.dayofyear(utc_date(seconds)) / 7).cast("int")
+    return F.ceil(day_of_year(seconds) / 7).cast("int")
 
 
 def day_of_week(seconds: Column) -> Column:
@@ -50,5 +55,6 @@ CALENDAR_FEATURES = {
     "rating_year": utc_year,
     "rating_month": utc_month,
     "week": week_of_year,
+    "day_of_year": day_of_year,
     "day_of_week": day_of_week,
 }
