@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from starfit import schemas
 from starfit.models.additive import fit
 from starfit.models.effects import DEFAULT_PENALTY, regularized
+from starfit.models.intervals import COVERAGE, Calibration
 from starfit.models.store import load_model, save_model
+from starfit.models.variances import SelfTunedModel
 from starfit.operators.enrich import categories
 from starfit.plans import merge, prepare
+from starfit.plans.counts import RatingCounts
 from starfit.plans.deliveries import apply_deliveries
 from starfit.plans.questions import answer_questions
 from starfit.plans.refresh import apply_batch
 from starfit.plans.report import write_report
+from starfit.plans.serving import ModelRegistry
 from starfit.plans.study import Study
 from starfit.queries.registry import all_queries
 from starfit.session import build_session
@@ -51,6 +56,8 @@ ARGUMENTS = {
     "batch": {"help": "a name for the batch, by which a repeat is recognised"},
     "members": {"help": "the folder inside each archive that holds ratings.dat and movies.dat"},
     "penalty": {"help": "the regularization penalty", "type": float},
+    "coverage": {"help": "the share of ratings that intervals are to hold", "type": Fraction},
+    "registry": {"help": "folder of the serving model, its rivals and their tables"},
     "every": {"help": "keep running, and look for files at an interval such as '1 minute'"},
 }
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
@@ -148,6 +155,31 @@ def merge_deliveries(
     return apply_deliveries(Tables(spark, tables), *deliveries, output)
 
 
+@command
+def count_deliveries(spark: SparkSession, tables: str, text: str, output: str) -> DataFrame:
+    """Add rating files to exact counts. Only the first run reads the ratings table."""
+    counts = RatingCounts(spark, output)
+    if not counts.exists():
+        counts.start(Tables(spark, tables).ratings)
+    return counts.add(lines.read_lines(spark, text)).report()
+
+
+@command
+def retrain(
+    spark: SparkSession, tables: str, text: str, movie_text: str, registry: str
+) -> DataFrame:
+    """Upsert both deliveries and retrain. The new model serves if it is no worse on the probe."""
+    start = Tables(spark, tables)
+    deliveries = lines.read_lines(spark, text), lines.read_numbered_lines(spark, movie_text)
+    return ModelRegistry(spark, registry).retrain(start, *deliveries, holdout=start.probe)
+
+
+@command
+def score_serving(spark: SparkSession, registry: str, rows: str) -> DataFrame:
+    """Predict rows with the serving model and its own catalogue."""
+    return ModelRegistry(spark, registry).score(read_table(spark, rows))
+
+
 @command
 def questions(
     spark: SparkSession, tables: str, rows: str | None = None, subset: str | None = None
@@ -200,12 +232,30 @@ def train(spark: SparkSession, tables: str, model: str, penalty: float = DEFAULT
     save_model(spark, fit(source.ratings, regularized(penalty), categories(source.movies)), model)
 
 
+@command
+def train_self_tuned(spark: SparkSession, tables: str, model: str) -> None:
+    """Fit and save four effects, each with the penalty that its own variances call for."""
+    source = Tables(spark, tables)
+    save_model(spark, SelfTunedModel.fit(source.ratings, categories(source.movies)).model, model)
+
+
+@command
+def calibrate(
+    spark: SparkSession, tables: str, model: str, rows: str, coverage: Fraction = COVERAGE
+) -> None:
+    """Give a saved model intervals, from its errors on ratings that it was not fitted on."""
+    scored = _predicted(spark, tables, model, complete(read_table(spark, rows)))
+    Calibration.of(scored, coverage).save(spark, model)
+
+
 @command
 def score(spark: SparkSession, tables: str, model: str, rows: str) -> DataFrame:
-    """Predict rows with a saved model. Of the tables, only the catalogue is read."""
+    """Predict rows with a saved model, with intervals if it has them. No ratings are read."""
     unscored = read_table(spark, rows)
-    with_genres = categories(Tables(spark, tables).movies).attach(unscored.drop("genres"))
-    return load_model(spark, model).predict(with_genres).select(*unscored.columns, "prediction")
+    scored = _predicted(spark, tables, model, unscored)
+    if calibration := Calibration.load(spark, model):
+        return calibration.around(scored).select(*unscored.columns, "prediction", "low", "high")
+    return scored.select(*unscored.columns, "prediction")
 
 
 @command
@@ -275,6 +325,11 @@ def stream_monitor(
     _follow(job, inbox, "ratings", every)
 
 
+def _predicted(spark: SparkSession, tables: str, model: str, rows: DataFrame) -> DataFrame:
+    with_genres = categories(Tables(spark, tables).movies).attach(rows.drop("genres"))
+    return load_model(spark, model).predict(with_genres)
+
+
 def _open_study(spark: SparkSession, source: str) -> Study:
     sets, tables = prepare.SavedSets(spark, source), Tables(spark, source)
     return sets.study() if sets.exists() else Study.of(tables.ratings, tables.movies)

@@ -16,6 +16,7 @@ from starfit.models.effects import (
     regularized,
 )
 from starfit.models.newcomers import fold_in_users
+from starfit.models.season import SeasonalModel
 from starfit.operators.enrich import categories
 from starfit.plans.refresh import apply_batch, effect_changes
 from starfit.sources.scratch import new_folder
@@ -97,3 +98,10 @@ def fold_in_new_users(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     movie, _ = movie_and_user()
     return fold_in_users(fit(tables.ratings, [movie]), tables.ratings, tables.probe)
+
+
+def smooth_seasonal_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """A smooth curve over the year after movie and user effects, and what it gains on the probe."""
+    tables = Tables(spark, folder)
+    model = SeasonalModel.fit(fit(tables.ratings, movie_and_user()), tables.ratings)
+    return model.curve(tables.probe)

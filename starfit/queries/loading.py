@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starfit.operators.enrich import catalogue, enrich
+from starfit.operators.genres import explode_genres
 from starfit.operators.reshape import stack_labelled
 from starfit.plans import merge
+from starfit.plans.counts import RatingCounts
 from starfit.plans.deliveries import apply_deliveries
 from starfit.plans.prepare import SavedSets, prepare_sets
 from starfit.plans.questions import answer_questions
+from starfit.plans.serving import ModelRegistry
 from starfit.sources import archives, lines
 from starfit.sources.saved import SavedTable
 from starfit.sources.scratch import new_folder
@@ -70,12 +73,9 @@ def enrich_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """All ratings and probe ratings, saved as working and validation sets and read back."""
     tables = Tables(spark, folder)
-    movies = catalogue(tables.movies)
-    sets = {
-        "working": movies.attach(tables.read("ratings")),
-        "validation": movies.attach(tables.read("probe_ratings").drop("probe_id")),
-    }
-    return SavedSets(spark, new_folder(spark, "sets")).save(stack_labelled("split", sets)).read()
+    probe = tables.read("probe_ratings").drop("probe_id")
+    sets = stack_labelled("split", {"working": tables.read("ratings"), "validation": probe})
+    return SavedSets(spark, new_folder(spark, "sets")).save(sets, catalogue(tables.movies)).read()
 
 
 def merge_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +99,27 @@ def deliveries_to_genre_report(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     deliveries = tables.read("rating_lines"), tables.read("movie_lines")
     return apply_deliveries(tables, *deliveries, new_folder(spark, "deliveries"))
+
+
+def deliveries_to_serving_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The serving model against one retrained on both deliveries, and which of them now serves."""
+    tables = Tables(spark, folder)
+    deliveries = tables.read("rating_lines"), tables.read("movie_lines")
+    registry = ModelRegistry(spark, new_folder(spark, "serving"))
+    return registry.retrain(tables, *deliveries, holdout=tables.probe)
+
+
+def _delivered_counts(tables: Tables) -> RatingCounts:
+    counts = RatingCounts(tables.spark, new_folder(tables.spark, "counts"))
+    return counts.start(tables.ratings).add(tables.read("rating_lines"))
+
+
+def deliveries_to_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact counts per movie and in all, before and after a delivery, from a saved summary."""
+    return _delivered_counts(Tables(spark, folder)).report()
+
+
+def genre_audiences(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact number of users who rated each genre, after a delivery, from a saved summary."""
+    tables = Tables(spark, folder)
+    return _delivered_counts(tables).audiences(explode_genres(tables.movies), "genre")

@@ -1,6 +1,15 @@
 """DuckDB statements of the queries in ``loading``. SQL cannot open the archives."""
 
-from starfit.queries.shared_sql import DELIVERED_RATINGS, EACH_PIECE, JUDGED_LINES, RATED
+from starfit.queries.shared_sql import (
+    CALENDAR,
+    DELIVERED_RATINGS,
+    EACH_PIECE,
+    JUDGED_LINES,
+    PROBE,
+    RATED,
+    four_effects,
+    predicted,
+)
 
 SCAN_RATINGS = f"WITH {DELIVERED_RATINGS} FROM delivered"
 
@@ -52,3 +61,46 @@ SELECT genre, count(*) FILTER (NOT is_after) AS n_before,
        avg(rating) FILTER (NOT is_after) AS mean_before,
        count(*) FILTER (is_after) AS n_after, avg(rating) FILTER (is_after) AS mean_after
 FROM (SELECT *, {EACH_PIECE} AS genre FROM states) GROUP BY genre"""
+
+DELIVERIES_TO_SERVING_MODEL = f"""WITH {RATED}, {PROBE},
+catalogue AS (SELECT * EXCLUDE (outcome) FROM ({MERGE_MOVIE_LINES})),
+merged AS (SELECT *, {CALENDAR} FROM ({MERGE_RATING_LINES}) LEFT JOIN catalogue USING (movie_id)),
+{four_effects("earlier", "rated", "[4]", "avg")},
+{four_effects("later", "merged", "[4]", "avg")},
+unseen AS (
+    FROM probe ANTI JOIN rated USING (user_id, movie_id)
+    ANTI JOIN merged USING (user_id, movie_id)),
+relisted AS (
+    FROM (SELECT * EXCLUDE (title, genres) FROM unseen) LEFT JOIN catalogue USING (movie_id)),
+scored AS (
+    SELECT *, count(prediction) OVER (PARTITION BY probe_id) = 2 AS is_common
+    FROM (SELECT 'old' AS model, probe_id, rating, prediction FROM {predicted("earlier", "unseen")}
+        UNION ALL
+        SELECT 'new', probe_id, rating, prediction FROM {predicted("later", "relisted")})),
+compared AS (
+    SELECT model, n_fitted, count(prediction) AS n_scored, count(*) FILTER (is_common) AS n_common,
+           sqrt(avg((rating - prediction) ** 2) FILTER (is_common)) AS rmse
+    FROM (SELECT 'old' AS model, count(*) AS n_fitted FROM rated
+        UNION ALL SELECT 'new', count(*) FROM merged)
+    LEFT JOIN scored USING (model) GROUP BY model, n_fitted)
+SELECT *, model = if(n_common = 0, 'old', first(model) OVER (ORDER BY round(rmse, 9), model))
+    AS is_serving
+FROM compared"""
+
+ALL_RATINGS = f"""{RATED}, {DELIVERED_RATINGS},
+all_ratings AS (
+    SELECT user_id, movie_id, rating, true AS is_stored FROM rated
+    UNION ALL SELECT user_id, movie_id, rating, false FROM delivered)"""
+
+DELIVERIES_TO_COUNTS = f"""WITH {ALL_RATINGS}
+SELECT movie_id, count(*) FILTER (is_stored) AS n_before,
+       count(DISTINCT user_id) FILTER (is_stored) AS users_before,
+       count(DISTINCT movie_id) FILTER (is_stored) AS movies_before,
+       count(*) AS n_after, count(DISTINCT user_id) AS users_after,
+       count(DISTINCT movie_id) AS movies_after, avg(rating) AS mean_after
+FROM all_ratings GROUP BY ROLLUP (movie_id)"""
+
+GENRE_AUDIENCES = f"""WITH {ALL_RATINGS}
+SELECT genre, count(DISTINCT user_id) AS n_users
+FROM all_ratings JOIN (SELECT movie_id, {EACH_PIECE} AS genre FROM movies) USING (movie_id)
+GROUP BY genre"""

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfit.operators import genres, popularity, profile, seasons, sketches, titles
+from starfit.models.effects import DEFAULT_PENALTY
+from starfit.operators import genres, history, popularity, profile, seasons, sketches, titles
 from starfit.operators.components import rating_components
 from starfit.operators.enrich import categories, rated_movies, rating_totals, with_calendar
 from starfit.plans.questions import answer_questions
@@ -106,6 +107,11 @@ def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
     return with_calendar(Tables(spark, folder).read("ratings"), "rated_time", "week", "day_of_week")
 
 
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rating with what was known about its movie and its user just before it was given."""
+    return history.point_in_time_features(Tables(spark, folder).ratings, DEFAULT_PENALTY)
+
+
 def weekly_mean_rating(spark: SparkSession, folder: str) -> DataFrame:
     """The mean rating per week of the year, with all years pooled."""
     return seasons.weekly_means(Tables(spark, folder).ratings)

@@ -131,3 +131,14 @@ WEEKDAY_DEVIATION = f"""WITH {RATED}
 SELECT day_of_week, count(*) AS n, avg(gap) AS mean_gap
 FROM (SELECT *, rating - avg(rating) OVER (PARTITION BY week) AS gap FROM rated)
 GROUP BY day_of_week"""
+
+EARLIER = "ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+POINT_IN_TIME_FEATURES = f"""
+SELECT user_id, movie_id, rating, rated_at, avg(rating) OVER everyone AS mu,
+       count(*) OVER movie AS movie_n,
+       coalesce((sum(rating) OVER movie - movie_n * mu) / (movie_n + 4), 0) AS movie_effect,
+       count(*) OVER rater AS user_n, avg(rating) OVER rater AS user_mean,
+       rated_at - max(rated_at) OVER rater AS user_idle_seconds
+FROM ratings WHERE {IS_COMPLETE}
+WINDOW everyone AS ({EARLIER}), movie AS (PARTITION BY movie_id {EARLIER}),
+    rater AS (PARTITION BY user_id {EARLIER})"""

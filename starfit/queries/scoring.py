@@ -7,10 +7,13 @@ from starfit.models import evaluation
 from starfit.models.additive import fit
 from starfit.models.bootstrap import rmse_intervals
 from starfit.models.effects import DEFAULT_PENALTY, Effect, movie_and_user, plain, regularized
+from starfit.models.intervals import Calibration, coverage_by_band
 from starfit.models.store import load_model, save_model
 from starfit.operators.enrich import categories, with_calendar
 from starfit.operators.sketches import approx_percentiles
 from starfit.operators.skew import spread
+from starfit.operators.splitting import stored_split
+from starfit.schemas import RATING_COLUMNS
 from starfit.sources.scratch import new_folder
 from starfit.sources.tables import Tables
 
@@ -93,3 +96,18 @@ def approx_residual_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     ratings = Tables(spark, folder).ratings
     residuals = fit(ratings, movie_and_user()).with_residual(with_calendar(ratings, "rating_year"))
     return approx_percentiles(residuals, "rating_year", "residual")
+
+
+def prediction_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """A 90% interval for each validation rating, fitted on train and calibrated on test."""
+    tables = Tables(spark, folder)
+    split, genres = stored_split(tables.ratings), categories(tables.movies)
+    model = fit(split.train, regularized(), genres).for_rows_like_fitted()
+    calibration = Calibration.of(model.predict(genres.attach(split.test)))
+    intervals = calibration.around(model.predict(genres.attach(split.validation)))
+    return intervals.select(*RATING_COLUMNS, "band", "prediction", "half_width", "low", "high")
+
+
+def interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of the validation ratings that their 90% intervals hold, per band and in all."""
+    return coverage_by_band(prediction_intervals(spark, folder))

@@ -6,7 +6,10 @@ from starfit.queries.shared_sql import (
     FINAL,
     PLAIN,
     SHRUNK,
+    SPLIT,
+    four_effects,
     limited,
+    predicted,
     rmse,
     scored_by_four,
     scored_by_two,
@@ -88,3 +91,21 @@ SELECT probe_id, (row_number() OVER (
        user_id, movie_id, title, rating, prediction, movie_n, user_n
 FROM (SELECT *, {limited("by_two")} AS prediction FROM {scored_by_two("shrunk", "probe")})
 QUALIFY place <= 100"""
+
+PREDICTION_INTERVALS = f"""WITH {SPLIT}, {four_effects("trained", "train", "[4]", "avg")},
+scored AS MATERIALIZED (
+    SELECT *, (10 ** floor(log10(movie_n)))::BIGINT AS band, abs(rating - prediction) AS error
+    FROM {predicted("trained", "labelled")}),
+widths AS (
+    SELECT band, list_sort(list(error))[(9 * (count(*) + 1) + 9) // 10] AS width
+    FROM scored WHERE split = 'test' AND error IS NOT NULL GROUP BY ROLLUP (band))
+SELECT user_id, movie_id, rating, rated_at, band, prediction,
+       coalesce(own.width, pooled.width) AS half_width,
+       prediction - half_width AS low, prediction + half_width AS high
+FROM scored LEFT JOIN widths own USING (band), (SELECT width FROM widths WHERE band IS NULL) pooled
+WHERE split = 'validation'"""
+
+INTERVAL_COVERAGE = f"""
+SELECT band, count(*) AS n, avg(half_width) AS mean_half_width,
+       avg((rating BETWEEN low AND high)::INT) AS coverage
+FROM ({PREDICTION_INTERVALS}) WHERE low IS NOT NULL GROUP BY ROLLUP (band) HAVING n > 0"""

@@ -97,6 +97,16 @@ def scored_by_four(model: str, rows: str) -> str:
         ON c.penalty = s.penalty AND c.genres IS NOT DISTINCT FROM s.genres)"""
 
 
+def predicted(model: str, rows: str) -> str:
+    """A subquery of all rows with ``movie_n`` and a limited ``prediction``, null if unfitted."""
+    return f"""(
+    SELECT s.*, movie_n,
+           {limited("(mu + movie_effect + user_effect + weekday_effect + c.effect)")} AS prediction
+    FROM {rows} s LEFT JOIN {model}_movie USING (movie_id) LEFT JOIN {model}_user USING (user_id)
+    LEFT JOIN {model}_weekday USING (day_of_week)
+    LEFT JOIN {model}_category c ON c.genres IS NOT DISTINCT FROM s.genres)"""
+
+
 def hold_out(name: str, pool: str, one_in: int, salt: str) -> str:
     """Tables ``<name>``, a stratified holdout of a pool, and ``<name>_rest``."""
     return f"""{name}_breaks AS (
