@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +18,20 @@ def chunks(batches: Iterable[pa.Array], limit: int = CHUNK_BYTES) -> Iterator[pa
         yield from (values[part] for part in slices(values, limit))
 
 
+def gathered(
+    batches: Iterable[pa.RecordBatch], limit: int, size: Callable[[pa.RecordBatch], int]
+) -> Iterator[pa.Table]:
+    """Consecutive batches as tables, each closed as soon as its size reaches ``limit``."""
+    waiting, total = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (total := total + size(batch)) >= limit:
+            yield pa.Table.from_batches(waiting)
+            waiting, total = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def slices(values: pa.Array, limit: int = CHUNK_BYTES) -> list[slice]:
     """Runs of whole strings that have about ``limit`` bytes."""
     return runs(pc.binary_length(values).fill_null(0).to_numpy(), limit)
