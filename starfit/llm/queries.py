@@ -1,4 +1,4 @@
-"""Ready-made corpus queries over a folder with ``documents``, ``labels`` and ``embeddings``.
+"""Ready-made corpus queries over a folder of tables such as ``documents`` and ``embeddings``.
 
 Each is a function of ``(spark, folder)`` that applies one operator to a whole table. Those that
 learn leave a fold of the documents out of their training and mark it ``held_out``.
@@ -15,7 +15,9 @@ from starfit.llm.exact import exact_duplicates
 from starfit.llm.language import fit_languages, identify_languages
 from starfit.llm.lines import remove_repeated_lines
 from starfit.llm.mixing import plan_mix
+from starfit.llm.neighbours import nearest_neighbours
 from starfit.llm.quality import fit_quality, score_quality
+from starfit.llm.search import SearchIndex
 from starfit.llm.shards import TokenShards
 from starfit.llm.simhash import simhash_duplicates
 from starfit.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -117,6 +119,19 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is a multiple of 20, the 20 others of largest inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its terms best."""
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    index = SearchIndex.write(docs, new_folder(spark, "search-index"))
+    return index.prepare_pairs(items).search(items, k=10)
+
+
 def _predictions(scored: DataFrame, held_out: Column, *others: str) -> DataFrame:
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, *others)

@@ -45,3 +45,30 @@ SELECT doc_id, CASE WHEN documents.text IS NOT NULL THEN coalesce(rest, '') END
     ARRAY(SELECT span FROM spans WHERE doc_id = documents.doc_id ORDER BY span) AS removed
 FROM documents LEFT JOIN remaining USING (doc_id)
 """
+
+EACH_TERM = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+
+BENCHMARK_SEARCH = f"""
+WITH occurrences AS (
+    SELECT doc_id, {EACH_TERM} AS term FROM documents
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, count(*) AS n_terms FROM occurrences
+), norms AS (
+    SELECT doc_id, 10 + 90 * count(*) * n_docs // n_terms AS norm
+    FROM occurrences, corpus GROUP BY doc_id, n_docs, n_terms
+), postings AS (
+    SELECT doc_id, term, count(*) AS n, count(*) OVER (PARTITION BY term) AS n_holders
+    FROM occurrences GROUP BY doc_id, term
+), scores AS (
+    SELECT item_id, doc_id, sum(floor(1000 * ln((2 * n_docs + 2) / (2 * n_holders + 1)))::BIGINT
+        * (1000000000 * n // (1000 * n + 8 * norm)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {EACH_TERM} AS term FROM benchmark)
+    JOIN postings USING (term) JOIN norms USING (doc_id), corpus
+    GROUP BY item_id, doc_id HAVING score > 0
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scores QUALIFY rank <= 10
+"""

@@ -43,6 +43,14 @@ def test_query_matches_its_sql(spark, name):
     assert found.sort_by("doc_id").to_pylist() == expected.sort_by("doc_id").to_pylist()
 
 
+def test_search_matches_its_sql(spark):
+    connection = duckdb.connect()
+    for table in ("documents", "benchmark"):
+        connection.register(table, sample(table))
+    expected = connection.sql(queries_sql.BENCHMARK_SEARCH).to_arrow_table()
+    assert_same_rows(queries.benchmark_search(spark, data_folder("sf0.01")).toArrow(), expected)
+
+
 @pytest.mark.parametrize("query", [queries.exact_dedup, queries.line_dedup, queries.source_mix])
 def test_native_queries_run_no_python_and_no_cross_join(spark, query):
     before = executed_plans(spark)
