@@ -47,11 +47,6 @@ class KeyGroups:
             return KeyGroups(ordinary)
         return KeyGroups(ordinary, Lookup.of(summary.hot, *keys).attach(self.hot, "inner"))
 
-    def union(self, others: KeyGroups) -> KeyGroups:
-        """These rows and others that are laid out alike. Spark keeps the layout that they share."""
-        hot = None if self.hot is None else self.hot.unionByName(others.hot)
-        return KeyGroups(self.ordinary.unionByName(others.ordinary), hot)
-
     def rows(self) -> DataFrame:
         """The rows of all keys."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)

@@ -74,7 +74,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) ->
 def order_statistics(
     rows: DataFrame, group: str, value: str, bins: Column, place: Callable[[int], int]
 ) -> dict[int, float]:
-    """By each of a few numbered groups of n rows, its ``place(n)``-th smallest value, if it has one.
+    """For each of a few numbered groups of n rows, its ``place(n)``-th smallest value, if any.
 
     ``bins`` sorts the values into a bounded number of bins, in their order. These are counted, and
     only the one bin per group in which the place falls is sorted.

@@ -122,6 +122,6 @@ def _summarised(ratings: DataFrame) -> DataFrame:
 
 
 def _counts(summary: DataFrame, new_raters: DataFrame) -> DataFrame:
-    """What some ratings add to each movie's ``n``, ``total`` and ``users``, in rows to be summed."""
+    """What ratings add to each movie's ``n``, ``total`` and ``users``, in rows to be summed."""
     users = new_raters.groupBy(*MOVIE).agg(bitmaps.cardinality().alias("users"))
     return stack([sum_totals(summary, *MOVIE), users])

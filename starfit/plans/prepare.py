@@ -94,13 +94,17 @@ class SavedSets:
             spark = self.table.folder.spark
             return SavedSets(spark, new_folder(spark, "sets")).save(self.read()).study()
         sets, hot = laid_out
-        sets = sets.transform(lambda rows: rows.drop("title"))
-        undivided = sets.transform(lambda rows: rows.where("split = 'working'").drop("split"))
-        if not undivided.rows().isEmpty():
+
+        def named(*names: str) -> KeyGroups:
+            return sets.transform(lambda rows: rows.where(rows.split.isin(*names)).drop("title"))
+
+        working, validation = named("working", "train", "test"), named("validation")
+        if not self.read().where("split = 'working'").isEmpty():
             ties = [name for name in ARCHIVE_TIES if name in sets.ordinary.columns]
-            others = sets.transform(lambda rows: rows.where("split != 'working'"))
-            sets = hold_out_by_user(undivided, hot, TEST, "train", ties).union(others)
-        return Study(Split(sets.rows(), sets), unseen_category=0.0)
+            undivided = working.transform(lambda rows: rows.drop("split"))
+            working = hold_out_by_user(undivided, hot, TEST, "train", ties)
+        labelled = working.rows().unionByName(validation.rows())
+        return Study(Split(labelled, working, validation), unseen_category=0.0)
 
 
 def save_nested_split(ratings: DataFrame, movies: DataFrame, folder: str) -> SavedSets:

@@ -1,7 +1,7 @@
 """ZIP archives that each hold a file of ratings and the catalogue that goes with it.
 
 A table of archives has ``archive_id`` and ``file_name``, and either their content in ``zip_bytes``
-or, for those that ``read_archive_folder`` found too large for a row, a ``large_file`` that names it.
+or, if ``read_archive_folder`` found it too large for a row, a ``large_file`` that names it.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ def _large_files(archives: DataFrame) -> list[Row]:
 def _streamed_blocks(
     spark: SparkSession, large: Sequence[Row], members: Sequence[str], checked: Sequence[str]
 ) -> DataFrame:
-    """``_text_blocks`` of large files. Only these members are fetched, and each is inflated once."""
+    """``_text_blocks`` of large files. Only these members are fetched, and inflated once."""
     marks, entries, ranges = [], [], []
     for archive_id, path, size in large:
         with files.open_file(spark, path, size) as content:

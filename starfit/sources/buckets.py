@@ -41,13 +41,13 @@ class Buckets(NamedTuple):
         schema: StructType,
         only: Collection[int] | None = None,
     ) -> DataFrame:
-        """A folder's rows, or those of ``only`` some buckets. Work per key needs no shuffle."""
+        """The rows in and below a folder, or in ``only`` some buckets, laid out by the key."""
         numbers = "*" if only is None else "{" + ",".join(f"{number:05}" for number in only) + "}"
         location = _full(spark, path).replace("\\", "\\\\").replace("'", "\\'")
         with _table_name(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
-                f"OPTIONS (pathGlobFilter '*_{numbers}.*') "
+                f"OPTIONS (recursiveFileLookup 'true', pathGlobFilter '*_{numbers}.*') "
                 f"CLUSTERED BY (`{self.key}`) INTO {self.n} BUCKETS LOCATION '{location}'"
             )
             return spark.table(name)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from starfit.operators.lookup import Lookup
 from starfit.operators.reshape import stack
 from starfit.operators.skew import HotKeys
 from starfit.sources.buckets import Buckets
-from starfit.sources.files import hadoop_path
+from starfit.sources.files import unescaped
 from starfit.sources.versions import Version, VersionedFolder
 
 ROWS = "rows"
@@ -59,13 +58,12 @@ class SavedTable:
         if (buckets := version.buckets(ROWS)) is None:
             return None
         stored = StructType([field for field in version.schema(ROWS) if field.name != partition_by])
-        system, pattern = hadoop_path(spark, f"{version.path}/{ROWS}/{partition_by}=*")
-        parts = [
-            buckets.read(spark, path, stored).withColumn(partition_by, F.lit(_value(path)))
-            for path in (status.getPath().toString() for status in system.globStatus(pattern))
-        ]
+        # All partitions are read by one scan, since a union would not reliably keep the layout.
+        rows = buckets.read(spark, f"{version.path}/{ROWS}", stored)
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "=", -1), "/", 1)
+        value = F.when(folder.contains("%"), unescaped(unescaped(folder))).otherwise(folder)
         hot = HotKeys([buckets.key], buckets.n, dict(version.notes["hot_keys"]))
-        ordinary = stack(parts) if parts else version.read(ROWS)
+        ordinary = rows.withColumn(partition_by, value)
         return KeyGroups(ordinary, version.read(HOT_ROWS) if hot else None), hot
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -170,11 +168,6 @@ class KeyedTable(SavedTable):
         return touched.attach(base, "left_anti").unionByName(merged)
 
 
-def _value(partition: str) -> str:
-    """The text that the name of a partition's folder stands for."""
-    return unquote(partition.rpartition("=")[2])
-
-
 def open_table(spark: SparkSession, path: str) -> SavedTable:
     """The table that any job saved in a folder, to be read by that job's rule."""
     latest = VersionedFolder(spark, path).latest()

@@ -47,7 +47,7 @@ def checkpointed_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame,
 
 
 def measure(rows: DataFrame, *aggregates: Column) -> list[Any]:
-    """Some aggregates of rows, from one job and no shuffle. All columns are read, so select first."""
+    """Aggregates of rows, from one job and no shuffle. All columns are read, so select first."""
     watched, observation = _watched(rows, aggregates)
     watched.write.format("noop").mode("append").save()
     return list(observation.get.values())

@@ -72,7 +72,7 @@ class VersionedFolder:
         layouts: Mapping[str, Buckets] | None = None,
     ) -> Version:
         """Save tables so that they become visible together or not at all; some in buckets."""
-        number, layouts = self._numbers().stop, dict(layouts or {})
+        number, notes, layouts = self._numbers().stop, dict(notes or {}), dict(layouts or {})
         path = self._version_path(number)
         self._files.mkdirs(self._to_path(path))
         for name, rows in tables.items():
@@ -82,7 +82,7 @@ class VersionedFolder:
                 rows.write.parquet(f"{path}/{name}", partitionBy=partition_by)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         size = self._files.getContentSummary(self._to_path(path)).getLength()
-        manifest = {"size": size, "schemas": schemas, "notes": {**(notes or {})}, "layouts": layouts}
+        manifest = {"size": size, "schemas": schemas, "notes": notes, "layouts": layouts}
         self._write_atomically(f"{path}/{MANIFEST}", json.dumps(manifest))
         return Version(self.spark, path, number, **manifest)
 

@@ -17,7 +17,7 @@ from starfit.sources.scratch import written
 from starfit.sources.tables import read_table
 from tests import brute_force
 from tests.odd_tables import rating_rows
-from tests.support import assert_same_rows, frame, in_order, shuffles, tuples
+from tests.support import assert_same_rows, final_plan, frame, in_order, shuffles, tuples
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +81,7 @@ def test_a_holdout_drawn_in_place_equals_brute_force_despite_ties(spark, tmp_pat
     groups, hot = SavedSets(spark, str(tmp_path)).save(labelled).table.read_groups("split")
     pool = groups.transform(lambda part: part.drop("split"))
     found = hold_out_by_user(pool, hot, Holdout("out", Fraction(1, 3), "salt"), "in").rows()
+    assert "ShuffleQueryStage" not in final_plan(found)
     sets = zip(("in", "out"), brute_force.hold_out(rows, Fraction(1, 3), "salt"))
     assert tuples(found) == in_order((*row, name) for name, part in sets for row in part)
 

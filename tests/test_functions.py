@@ -55,8 +55,8 @@ def test_weeks_count_from_new_year_and_weekdays_from_sunday(spark, x):
 @given(st.lists(st.integers(-(10**9), 9_999_999_999), min_size=50, max_size=50))
 def test_calendar_features_agree_with_the_standard_library(spark, x, seconds):
     def features(time):
-        week = (time.timetuple().tm_yday - 1) // 7 + 1
-        return time.replace(tzinfo=None), time.year, f"{time:%Y-%m}", week, time.isoweekday() % 7
+        day, weekday = time.timetuple().tm_yday, time.isoweekday() % 7
+        return time.replace(tzinfo=None), time.year, f"{time:%Y-%m}", (day + 6) // 7, day, weekday
 
     everything = F.struct(*[feature(x) for feature in calendar.CALENDAR_FEATURES.values()])
     expected = [features(datetime.fromtimestamp(second, UTC)) for second in seconds]

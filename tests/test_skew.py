@@ -97,7 +97,9 @@ def test_weighted_quantiles_match_numpy(cluster, n_values):
     rows = frame(cluster, zip(values, weights), "x DOUBLE, weight BIGINT")
     shares = [0, 0.25, 0.5, 0.75, 1]
     expected = np.quantile(np.repeat(values, weights), shares)
-    assert quantiles(rows, "x", F.col("weight"), shares) == pytest.approx(expected, abs=1e-12)
+    found, counts = zip(*quantiles(rows, "x", F.col("weight"), shares))
+    assert found == pytest.approx(expected, abs=1e-12)
+    assert list(counts) == [weights[values <= point].sum() for point in found]
 
 
 def test_top_rows_are_cut_down_before_the_shuffle(spark):
