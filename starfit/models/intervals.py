@@ -39,13 +39,14 @@ class Calibration:
         """Calibrate on predicted ratings that the model was not fitted on.
 
         A half width is exactly one of the errors. A band with too few of them for the coverage,
-        which at 90% is fewer than nine, takes those of all bands together.
+        which at 90% is fewer than nine, takes those of all bands together; so do unfitted movies.
         """
         if not 0 < coverage < 1:
             raise ValueError(f"the coverage must lie between 0 and 1, not {coverage}")
         error = F.abs(F.col("rating") - F.col("prediction")).alias("error")
         errors = written(scored.select(_band().alias("band"), error).where("error IS NOT NULL"))
-        errors = errors.withColumn("band", F.explode(F.array("band", F.lit(ALL_BANDS))))
+        bands = F.array_compact(F.array("band", F.lit(ALL_BANDS)))
+        errors = errors.withColumn("band", F.explode(bands))
         bins = F.floor(F.least(F.col("error") * BINS_PER_STAR, F.lit(LAST_BIN)))
 
         def place(n_errors: int) -> int:
@@ -71,7 +72,8 @@ class Calibration:
         """
         own = [F.when(_band() == band, width) for band, width in self.half_widths.items()]
         half = F.coalesce(*own, double(self.half_widths.get(ALL_BANDS)))
-        rows, middle = scored.withColumns({"band": _band(), "half_width": half}), F.col("prediction")
+        rows = scored.withColumns({"band": _band(), "half_width": half})
+        middle = F.col("prediction")
         return rows.withColumns({"low": middle - rows.half_width, "high": middle + rows.half_width})
 
 

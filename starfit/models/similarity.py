@@ -2,8 +2,8 @@
 
 The cosines are exact and all users count. Movies are dealt into blocks, and a task streams users'
 entries into one fixed tile of a block against a block. So no pair of ratings is ever shuffled, and
-the products of even the busiest user are spread over all tiles. Questions about neighbours go to the
-tiles too and are answered there, so the cosines are never stored.
+the products of even the busiest user are spread over all tiles. Questions about neighbours go to
+the tiles too and are answered there, so the cosines are never stored.
 """
 
 from __future__ import annotations
@@ -128,7 +128,7 @@ class _TiledMatrix:
         asked = KeyGroups.around(pairs.select(*PAIR), self.hot_users)
         asked = self._segments(asked.transform(lambda rows: rows.distinct()), F.lit(0.0))
         crossed = self._crossed(asked, self._segments(self.entries, F.col("residual")))
-        return crossed.withColumn("user_id", F.col("user_id").cast("bigint")).drop("values", "other")
+        return crossed.withColumn("user_id", F.expr("bigint(user_id)")).drop("values", "other")
 
     def from_tiles(self, finish: Finish, schema: str, asked: DataFrame | None = None) -> DataFrame:
         """What ``finish`` makes of each complete tile and of the ``questions`` that it is asked."""

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starfit.functions.arrays import constant_array, count_below
 from starfit.operators.lookup import Lookup
 from starfit.operators.skew import PROBED_SHARE, HotKeys
 
@@ -56,7 +57,7 @@ def _with_earlier_periods(
 
 
 def point_in_time_features(ratings: DataFrame, penalty: float) -> DataFrame:
-    """Complete ratings with the mean ``mu``, their movie's effect and their user's habits so far."""
+    """Complete ratings with the mean ``mu``, the movie's effect and the user's habits so far."""
     groupings = {"all": [], "movie": ["movie_id"], "user": ["user_id"]}
     mu, movie_n = F.try_divide("all_total", "all_n"), F.col("movie_n")
     effect = F.when(movie_n > 0, (F.col("movie_total") - movie_n * mu) / (movie_n + penalty))
@@ -77,23 +78,11 @@ def _period(rows: DataFrame, time: str) -> Column:
     The cuts are quantiles of a sample. They only steer the layout; no result depends on them.
     """
     n = PERIODS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = _constant([cut / n for cut in range(1, n)], "double")
+    shares = constant_array([cut / n for cut in range(1, n)], "double")
     probe = rows.sample(PROBED_SHARE, seed=0)
     times = sorted(set(probe.agg(F.percentile_approx(time, shares, 4 * n)).first()[0] or []))
-    cuts, steps = _constant(times, "bigint"), [2**k for k in range(len(times).bit_length(), -1, -1)]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) < F.col(time), passed + step).otherwise(passed)
-
-    def number(passed: Column) -> Column:
-        return 2 * passed + F.get(cuts, passed).eqNullSafe(F.col(time)).cast("int")
-
-    return F.aggregate(F.lit(steps), F.lit(0), advance, number)
-
-
-def _constant(values: list, dtype: str) -> Column:
-    """A long array, made by one call to Spark."""
-    return F.expr(f"array({', '.join(map(repr, values))})").cast(f"array<{dtype}>")
+    edges = [edge for cut in times for edge in (cut - 1, cut)]
+    return count_below(constant_array(edges, "bigint"), len(edges), F.col(time))
 
 
 def _before(groups: WindowSpec, order: str) -> WindowSpec:

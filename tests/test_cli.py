@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starfit.cli import COMMANDS, main
+from starfit.models.intervals import Calibration
 from starfit.operators import splitting
 from starfit.plans import merge
 from starfit.queries import loading, profiles_sql, scoring_sql, tuning_sql
@@ -129,3 +130,26 @@ def test_stopped_deliveries_can_be_applied_again(spark, inbox, tmp_path):
             ("4.5::5", 0, None, 1, 5.0),
             ("War", 2, 1.0, 2, 3.0),
         ]
+
+
+def test_a_calibrated_model_scores_with_intervals_until_it_is_replaced(spark, odd_folder, tmp_path):
+    model, probe = tmp_path / "model", f"{odd_folder}/probe_ratings.parquet"
+    run("train-self-tuned", odd_folder, model)
+    run("calibrate", odd_folder, model, probe, "--coverage", "0.8")
+    run("--save", tmp_path / "out", "score", odd_folder, model, probe)
+    scored = pq.read_table(tmp_path / "out").to_pandas().dropna()
+    assert scored.rating.between(scored.low, scored.high).mean() == pytest.approx(0.8, abs=0.02)
+    run("train", odd_folder, model)
+    assert Calibration.load(spark, str(model)) is None
+
+
+def test_deliveries_are_counted_and_retrained_on(spark, inbox, tmp_path):
+    tables = odd_tables.write(tmp_path, odd_tables.few_rows())
+    for attempt in ("first", "again"):
+        run("--save", tmp_path / attempt, "count-deliveries", tables, inbox, tmp_path / "counts")
+        overall = spark.read.parquet(f"{tmp_path}/{attempt}").where("movie_id IS NULL").first()
+        assert (overall.n_after, overall.users_after) == (52, overall.users_before + 1)
+    run("retrain", tables, inbox, inbox, tmp_path / "registry")
+    probe = f"{tables}/probe_ratings.parquet"
+    run("--save", tmp_path / "scored", "score-serving", tmp_path / "registry", probe)
+    assert 0 < pq.read_table(tmp_path / "scored")["prediction"].null_count < 25
