@@ -9,19 +9,21 @@ is taken as one component at first, and the links within each component are then
 Windows are first compared by their bits, and a pass fetches only the vectors that these leave a
 possible partner. So a vector without near copies costs a pass 32 bytes, whatever its length.
 
-The passes suffice for a similar pair to share a prefix of a set length in one of them. The vectors
-with one such prefix form a run. Where vectors share a direction, hyperplanes do not halve them and
-runs outgrow the window; these runs are compared in full, so recall does not depend on the data.
+Real embeddings often share a direction, and planes through the origin do not halve them. So the
+planes go through the centre of a label's unit vectors, which leaves all distances as they are. The
+first passes measure how long a prefix each vector's window really covers, and from that and its
+distance to the centre follows how many passes the vector needs. Dense regions thus get more
+passes, never wider comparisons.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import cache, partial
 from itertools import accumulate
-from itertools import batched as in_waves
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +31,11 @@ from pyspark.sql import functions as F
 from starfit.llm.documents import batched
 from starfit.llm.graph import LINKS, with_components
 from starfit.llm.kernels import cosines
+from starfit.llm.vectors import dot, is_usable
 from starfit.operators.lookup import Lookup
 from starfit.operators.ranking import with_place
 from starfit.operators.reshape import stack
-from starfit.sources.scratch import written
+from starfit.sources.scratch import measure, written, written_with
 
 # The chance to miss a pair right at the threshold that the default number of passes aims at.
 MISS_RATE = 1e-4
@@ -40,8 +43,14 @@ MISS_RATE = 1e-4
 SCREEN_MISS_RATE = 1e-6
 # Passes that share a shuffle, which holds up to that many copies of a vector with near copies.
 PASSES_PER_SHUFFLE = 8
+# Few vectors get more passes per shuffle, up to so many in all and so many each.
+SIGNATURES_PER_SHUFFLE = 2**22
+MOST_PASSES_PER_SHUFFLE = 128
 DIGEST = ("high", "low")
-RUN = ("label", "width", "pass", "prefix")
+# A vector is hashed around its label's centre, around the origin, or both. Each is a view of it.
+VIEW = ("node", "is_centred")
+CELL = ("width", "label", "is_centred")
+ORDER = ("pass", *CELL, "signature", "node")
 SHARES = f"{LINKS}, n BIGINT"
 
 
@@ -58,9 +67,9 @@ def embedding_duplicates(
 
     Returns one row per input row: ``vec_id``, ``n_links`` to other rows, ``component_id``, the
     smallest id that links reach, and ``kept``, which marks that id. No link is below the threshold.
-    By default the passes grow with the largest label, so that recall stays the same at every size.
-    A label whose vectors share a direction takes up to quadratic time. So does counting the links
-    of a group unless it is tight; ``count_links=False`` leaves that step and ``n_links`` out.
+    By default each vector gets the passes that keep its recall the same at any size and density.
+    Counting the links of a group takes quadratic time unless the group is tight;
+    ``count_links=False`` leaves that step and ``n_links`` out.
 
     A row links with nothing if its id, label or vector is null, or its vector is empty, zero, or
     has a null or non-finite component; nor do vectors of different lengths link. Equal vectors are
@@ -70,26 +79,16 @@ def embedding_duplicates(
     rows = vectors.select(
         F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("vector"), "label"
     )
+    may_link = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_usable("vector")
     halves = {half: F.xxhash64(F.lit(half), "label", "vector") for half in DIGEST}
-    rows = rows.withColumns({name: F.when(_is_usable(), half) for name, half in halves.items()})
+    rows = rows.withColumns({name: F.when(may_link, half) for name, half in halves.items()})
     counts = F.min("vec_id").alias("first_id"), F.count("*").alias("copies")
     distinct = rows.where("high IS NOT NULL").groupBy(*DIGEST, "label", "vector").agg(*counts)
     nodes = written(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    # Runs of evenly spread vectors fill at most half a window on average, so few of them overflow.
-    bits = math.ceil(math.log2(2 * largest / window)) if largest > window else 0
-    if passes is None:
-        passes = passes_needed(window * 2**bits, threshold, window)
-    seeds = [(seed, number) for number in range(passes)]
     # Vectors that share a partner are at most twice the allowed angle apart.
     in_crowds = math.cos(min(2 * math.acos(threshold), math.pi)) if count_links else threshold
-    search = partial(_sorted_passes, nodes, threshold, in_crowds, window, block_rows)
-    found = [written(search(wave)) for wave in in_waves(seeds, PASSES_PER_SHUFFLE)]
-    connected = with_components(nodes, stack(found).distinct())
-    further = written(_overflow_links(connected, threshold, window, block_rows, bits, seeds))
-    if not further.isEmpty():
-        connected = with_components(nodes, stack([*found, further]).distinct())
+    connected = _Search(nodes, threshold, in_crowds, window, block_rows, seed).components(passes)
 
     members = written(_in_groups(connected))
     verdicts, counted = members.select("node", *DIGEST, "component_id"), []
@@ -109,14 +108,15 @@ def embedding_duplicates(
 def passes_needed(n_vectors: int, threshold: float, window: int) -> int:
     """The passes after which a pair at the threshold is missed with a chance of ``MISS_RATE``.
 
-    A pair meets if it agrees in as many leading bits as it takes halvings to get from ``n_vectors``
-    to one window. All vectors that agree in these bits must then be compared, however many.
+    This holds for evenly spread vectors, where a pair meets if it agrees in as many leading bits as
+    it takes halvings to get from ``n_vectors`` to one window.
     """
     bits = math.log2(max(n_vectors / window, 1))
     meets = (1 - math.acos(threshold) / math.pi) ** bits
     return 1 if meets >= 1 else math.ceil(math.log(MISS_RATE) / math.log(1 - meets))
 
 
+@cache
 def bits_tolerated(threshold: float) -> int:
     """The bits in which signatures of a pair at the threshold differ at most, all but rarely."""
     n, p = cosines.SIGNATURE_BITS, math.acos(threshold) / math.pi
@@ -124,12 +124,6 @@ def bits_tolerated(threshold: float) -> int:
     return sum(chance < 1 - SCREEN_MISS_RATE for chance in at_most)
 
 
-def _is_usable() -> Column:
-    is_finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    is_named = F.col("vec_id").isNotNull() & F.col("label").isNotNull()
-    return is_named & is_finite & F.exists("vector", lambda x: x != 0)
-
-
 def _in_groups(nodes: DataFrame) -> DataFrame:
     """The nodes whose ``component`` has several rows, with its smallest id as ``component_id``."""
     totals = F.min("first_id").alias("component_id"), F.sum("copies").alias("n_rows")
@@ -137,97 +131,137 @@ def _in_groups(nodes: DataFrame) -> DataFrame:
     return groups.attach(nodes, "inner")
 
 
-def _sorted_passes(
-    nodes: DataFrame,
-    threshold: float,
-    in_crowds: float,
-    window: int,
-    block_rows: int,
-    seeds: Sequence[Sequence[int]],
-) -> DataFrame:
-    """Links that connect what the verified pairs and the crowds of some passes connect.
-
-    Only signatures are sorted. Leaving out those without a possible partner brings the others
-    closer together. Their order is cut into blocks that overlap by one window, so a task's share is
-    bounded whatever the labels, and no window is cut off at the edge of a partition.
-    """
-    signer = partial(cosines.signatures, seeds=seeds)
-    signed = nodes.withColumn("signatures", batched(signer, "ARRAY<BINARY>", "vector"))
-    width, each_pass = F.array_size("vector").alias("width"), F.posexplode("signatures")
-    keys = signed.select("node", "label", width, each_pass.alias("pass", "signature"))
-    order = ["pass", "width", "label", "signature", "node"]
-    ordered = keys.repartitionByRange(*order).sortWithinPartitions(*order)
-    screen = partial(cosines.screen, window=window, max_bits=bits_tolerated(threshold))
-    places = with_place(ordered.mapInArrow(screen, keys.schema), order, dtype="bigint")
-
-    wanted = Lookup.of(places.groupBy("node").agg(F.collect_list("place").alias("all")), "node")
-    placed = wanted.without_skew().attach(nodes, "inner")
-    placed = placed.select("node", "label", "vector", width, F.explode("all").alias("place"))
-    size = max(block_rows, window)
-    blocks = F.expr(f"explode(sequence((place - {window}) div {size}, place div {size}))")
-
-    def compare(block: pa.Table) -> pa.Table:
-        return cosines.window_links(block, window, threshold, in_crowds)
-
-    return placed.withColumn("block", blocks).groupBy("block", "width").applyInArrow(compare, LINKS)
-
-
-def _overflow_links(
-    nodes: DataFrame,
-    threshold: float,
-    window: int,
-    block_rows: int,
-    bits: int,
-    seeds: Sequence[Sequence[int]],
-) -> DataFrame:
-    """Links between the components that have a similar pair in a run longer than the window.
-
-    A run is cut into blocks, and each pair of blocks is a tile. Its main component takes the last
-    blocks, which are not compared with each other, so a crowd of near copies costs linear time.
-    """
-    signed = batched(partial(cosines.prefixes, seeds=seeds, bits=bits), "ARRAY<BIGINT>", "vector")
-    # Without a name, the many components of one node are counted together before the shuffle.
-    group, width = F.nullif("component", "node").alias("group"), F.array_size("vector")
-    rows = nodes.select("component", group, "label", "vector", signed.alias("prefixes"))
-    # Pass 0 has an empty prefix, so that its run is the whole label.
-    each_pass = F.posexplode(F.array_prepend("prefixes", 0)).alias("pass", "prefix")
-    rows = rows.select("*", width.alias("width"), F.xxhash64("vector").alias("lot"), each_pass)
-    rows = Lookup.of(_long_runs(rows, window, block_rows), *RUN).attach(rows, "inner")
-
-    is_main, minor, blocks = F.col("group") == F.col("main"), F.col("minor_blocks"), F.col("blocks")
-    own = F.when(is_main, minor + F.pmod("lot", blocks - minor)).otherwise(F.pmod("lot", minor))
-    partners = F.explode(F.sequence(F.lit(0), F.when(is_main, minor).otherwise(blocks) - 1))
-    rows = rows.select(*RUN, "component", "vector", own.alias("block"), partners.alias("partner"))
-    sides = {"first": F.least("block", "partner"), "second": F.greatest("block", "partner")}
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return cosines.component_links(tile, threshold)
-
-    tiles = rows.withColumns(sides).drop("partner").groupBy(*RUN, *sides)
-    return tiles.applyInArrow(compare, LINKS)
-
-
-def _long_runs(rows: DataFrame, window: int, block_rows: int) -> DataFrame:
-    """The runs to compare, with their ``main`` group, ``blocks`` and ``minor_blocks`` outside it.
-
-    A label is compared once as a whole if that ships fewer vectors than all its long runs do.
-    """
-    in_group = F.when(F.col("group").isNotNull(), F.col("count")).otherwise(0)
-    runs = rows.groupBy(*RUN, "group").count().groupBy(*RUN)
-    runs = runs.agg(
-        F.max_by("group", F.struct(in_group, "group")).alias("main"),
-        F.max(in_group).alias("n_main"),
-        (F.sum("count") - F.max(in_group)).alias("n_minor"),
-    )
-    n_main, n_minor, is_whole = F.col("n_main"), F.col("n_minor"), F.col("pass") == 0
-    minor = F.ceil(n_minor / block_rows)
-    blocks = minor + F.ceil(n_main / block_rows)
-    runs = written(runs.where((n_minor > 0) & (n_main + n_minor > window + 1)))
-    shipped = n_minor * blocks + n_main * minor
-    saved = F.sum(F.when(is_whole, -shipped).otherwise(shipped)).alias("saved")
-    labels = Lookup.of(runs.groupBy("label", "width").agg(saved), "label", "width")
-    chosen = labels.attach(runs).where(is_whole == (F.col("saved") > 0))
-    return chosen.select(*RUN, "main", minor.alias("minor_blocks"), blocks.alias("blocks"))
+@dataclass(frozen=True)
+class _Search:
+    """The sorted passes over stored, distinct vectors."""
+
+    nodes: DataFrame
+    threshold: float
+    in_crowds: float
+    window: int
+    block_rows: int
+    seed: int
+
+    def components(self, passes: int | None) -> DataFrame:
+        """The nodes with the ``component`` that their verified pairs and their crowds give them."""
+        nodes = self.nodes.withColumn("width", F.array_size("vector"))
+        centres = _centres(nodes, "label", "width")
+        views = self._views(centres.attach(nodes))
+        measures = F.max("n_vectors"), F.sum("n_vectors")
+        largest, n_nodes = (n or 0 for n in measure(centres.rows.select("n_vectors"), *measures))
+        fewest = passes or passes_needed(largest, self.threshold, self.window)
+
+        done = min(fewest, PASSES_PER_SHUFFLE)
+        screened = self._screened(views.withColumn("passes", F.lit(done)), range(done))
+        found = [self._links(screened)]
+        connected = with_components(self.nodes, found[0])
+        wanted = F.lit(passes) if passes else F.greatest("passes", F.lit(fewest))
+        plan = self._needs(views, screened, connected).withColumn("passes", wanted)
+        plan, [most] = written_with(plan.where(F.col("passes") > done), F.max("passes"))
+        budget = max(PASSES_PER_SHUFFLE * n_nodes, SIGNATURES_PER_SHUFFLE)
+        while done < (most or 0):
+            unsettled = plan.where(F.col("passes") > done)
+            at_once = min(budget // unsettled.count(), MOST_PASSES_PER_SHUFFLE, most - done)
+            some = Lookup.of_stored(unsettled, *VIEW).without_skew().attach(views, "inner")
+            found.append(self._links(self._screened(some, range(done, done + at_once))))
+            done += at_once
+        return with_components(self.nodes, stack(found).distinct()) if most else connected
+
+    def _views(self, nodes: DataFrame) -> DataFrame:
+        """Each view with the ``point`` to hash, and the chance of a ``flip`` of a partner's bit.
+
+        Seen from nearby, even a close pair spans a wide angle. So a pair is sought from the centre
+        only if one of the two is far enough from it, and all others get a view from the origin.
+        """
+        chord, angle = math.sqrt(2 - 2 * self.threshold), math.acos(self.threshold)
+        rows = nodes.withColumn("norm", F.sqrt(dot("vector", "vector")))
+        shifted = F.zip_with("vector", "centre", lambda x, c: F.try_divide(x, "norm") - c)
+        along = F.try_divide(dot("vector", "centre"), "norm")
+        radius = F.sqrt(F.abs(1 - 2 * along + F.col("centre_norm") ** 2))
+        least = math.sqrt(2) * chord
+        views = F.when(F.col("n_vectors") <= self.window, F.lit([False]))
+        views = views.when(F.col("radius") > least, F.lit([True])).otherwise(F.lit([True, False]))
+        rows = rows.withColumn("radius", radius).withColumn("is_centred", F.explode(views))
+
+        is_centred, is_far = F.col("is_centred"), F.col("radius") > least
+        seen = F.when(is_far, F.asin(chord / F.col("radius"))).otherwise(math.pi / 4)
+        return rows.select(
+            "node",
+            *CELL,
+            "n_vectors",
+            (is_far | ~is_centred).alias("is_seeker"),
+            (F.when(is_centred, seen).otherwise(angle) / math.pi).alias("flip"),
+            F.when(is_centred, shifted).otherwise(F.col("vector")).alias("point"),
+        )
+
+    def _needs(self, views: DataFrame, screened: DataFrame, connected: DataFrame) -> DataFrame:
+        """Per view, the ``passes`` after which a partner is missed with a chance of ``MISS_RATE``.
+
+        The members of a crowd have found each other already. They, like the views from too near,
+        only take part for as long as some other view of their cell does.
+        """
+        reaches = screened.groupBy(*VIEW).agg(F.avg("reach").alias("reach"))
+        sizes = connected.groupBy("component").count()
+        crowds = Lookup.of(sizes.where(F.col("count") > self.window), "component")
+        in_crowds = crowds.attach(connected, "inner").select("node", "count")
+        rows = views.drop("point").join(reaches, list(VIEW)).join(in_crowds, "node", "left")
+
+        by_luck = self.window / F.col("n_vectors")
+        meets = F.greatest((1 - F.col("flip")) ** F.col("reach"), by_luck)
+        own = F.when(meets < 1, F.ceil(math.log(MISS_RATE) / F.log1p(-meets))).otherwise(1)
+        seeks = (F.col("is_seeker") & F.col("count").isNull()).alias("seeks")
+        rows = written(rows.select("node", *CELL, seeks, own.alias("own")))
+        most = F.max(F.col("own") * F.col("seeks").cast("int")).alias("most")
+        cells = Lookup.of(rows.groupBy(*CELL).agg(most), *CELL)
+        return cells.attach(rows).select(*VIEW, F.least("own", "most").alias("passes"))
+
+    def _screened(self, views: DataFrame, numbers: range) -> DataFrame:
+        """What ``cosines.screen`` makes of the sorted signatures of some passes."""
+        signer = partial(cosines.signatures, seeds=[(self.seed, number) for number in numbers])
+        signed = views.withColumn("signatures", batched(signer, "ARRAY<BINARY>", "point"))
+        steps = cosines.SIGNATURE_BITS
+        tolerated = np.array([*map(bits_tolerated, np.cos(np.linspace(0, np.pi, steps + 1)))])
+        max_bits = F.get(F.lit(tolerated), F.ceil(F.col("flip") * steps).cast("int"))
+        own = F.posexplode(F.slice("signatures", 1, (F.col("passes") - numbers.start).cast("int")))
+        columns = max_bits.alias("max_bits"), own.alias("pass", "signature")
+        keys = signed.select("node", *CELL, *columns)
+        ordered = keys.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+        schema = f"{keys.schema.toNullable().toDDL()}, reach INT"
+        return written(ordered.mapInArrow(partial(cosines.screen, window=self.window), schema))
+
+    def _links(self, screened: DataFrame) -> DataFrame:
+        """Links that connect what the verified pairs and the crowds of some passes connect.
+
+        Leaving out the rows without a possible partner brings the others closer together. Their
+        order is cut into blocks that overlap by one window, so a task's share is bounded whatever
+        the labels, and no window is cut off at the edge of a partition.
+        """
+        limits = self.window, self.threshold, self.in_crowds
+        places = with_place(screened.where("signature IS NOT NULL"), ORDER, dtype="bigint")
+        wanted = Lookup.of(places.groupBy("node").agg(F.collect_list("place").alias("all")), "node")
+        placed = wanted.without_skew().attach(self.nodes, "inner")
+        width, place = F.array_size("vector").alias("width"), F.explode("all").alias("place")
+        placed = placed.select("node", "label", "vector", width, place)
+        size = max(self.block_rows, self.window)
+        blocks = F.expr(f"explode(sequence((place - {self.window}) div {size}, place div {size}))")
+
+        def compare(block: pa.Table) -> pa.Table:
+            return cosines.window_links(block, *limits)
+
+        in_blocks = placed.withColumn("block", blocks).groupBy("block", "width")
+        return written(in_blocks.applyInArrow(compare, LINKS))
+
+
+def _centres(rows: DataFrame, *keys: str) -> Lookup:
+    """Per group, its ``n_vectors``, the ``centre`` of their unit vectors, and its length."""
+    rows = rows.withColumn("norm", F.sqrt(dot("vector", "vector")))
+    axes = rows.select(*keys, "norm", F.posexplode("vector").alias("axis", "x"))
+    mean = F.coalesce(F.avg(F.try_divide("x", "norm")), F.lit(0.0))
+    means = axes.groupBy(*keys, "axis").agg(mean.alias("x"), F.count("*").alias("n"))
+    centre = F.sort_array(F.collect_list(F.struct("axis", "x")))["x"]
+    centres = means.groupBy(*keys).agg(centre.alias("centre"), F.max("n").alias("n_vectors"))
+    centres = centres.withColumn("centre_norm", F.sqrt(dot("centre", "centre")))
+    return Lookup.of(centres, *keys).skewed_like("n_vectors")
 
 
 def _exact_links(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
@@ -266,17 +300,9 @@ def _exact_links(members: DataFrame, threshold: float, block_rows: int) -> DataF
 
 
 def _with_core(members: DataFrame, threshold: float) -> DataFrame:
-    def dot(first: str, second: str) -> Column:
-        products = F.zip_with(first, second, lambda x, y: x.cast("double") * y)
-        return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
-
-    members = members.withColumn("norm", F.sqrt(dot("vector", "vector")))
-    axes = members.select("component", "norm", F.posexplode("vector").alias("axis", "x"))
-    sums = axes.groupBy("component", "axis").agg(F.sum(F.try_divide("x", "norm")).alias("x"))
-    centre = F.sort_array(F.collect_list(F.struct("axis", "x")))["x"]
-    centres = Lookup.of(sums.groupBy("component").agg(centre.alias("centre")), "component")
-    cosine = F.try_divide(dot("vector", "centre"), F.col("norm") * F.sqrt(dot("centre", "centre")))
+    lengths = F.sqrt(dot("vector", "vector")) * F.col("centre_norm")
+    cosine = F.try_divide(dot("vector", "centre"), lengths)
     # The margins send vectors to the rim wherever rounding or overflow leaves a doubt.
     is_core = cosine.between(math.cos(math.acos(threshold) / 2) + 1e-9, 1 + 1e-9)
-    judged = centres.attach(members).withColumn("is_core", F.coalesce(is_core, F.lit(False)))
-    return judged.drop("norm", "centre")
+    judged = _centres(members, "component").attach(members)
+    return judged.select(*members.columns, F.coalesce(is_core, F.lit(False)).alias("is_core"))

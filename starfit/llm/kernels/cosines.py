@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starfit.llm.kernels.arrays import flatten, from_bytes, ranges, raw_bytes, to_lists
 from starfit.llm.kernels.forest import stars
@@ -18,7 +19,8 @@ ROWS_AT_ONCE = 128
 def _units(vectors: pa.ChunkedArray) -> np.ndarray:
     """Equally long vectors as the rows of a matrix, scaled to length 1."""
     matrix = flatten(vectors.combine_chunks())[0].astype(float).reshape(len(vectors), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    # Scaling by a power of two prevents overflow and rounds nothing.
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
@@ -38,34 +40,37 @@ def signatures(batches: Iterator[pa.Array], seeds: Sequence[Sequence[int]]) -> I
         yield to_lists(strings, np.arange(len(vectors) + 1) * len(seeds))
 
 
-def prefixes(
-    batches: Iterator[pa.Array], seeds: Sequence[Sequence[int]], bits: int
-) -> Iterator[pa.Array]:
-    """Per vector and seed, the first ``bits`` of its signature as a number."""
-    for signed in signatures(batches, seeds):
-        data, _ = raw_bytes(signed.flatten())
-        leading = data.view(">u8")[:: SIGNATURE_BITS // 64] >> np.uint64(64 - bits)
-        yield to_lists(pa.array(leading.astype(np.int64)), np.arange(len(signed) + 1) * len(seeds))
+def screen(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Sorted rows, which keep their ``signature`` only if a close one is within ``window`` rows.
 
-
-def screen(
-    batches: Iterator[pa.RecordBatch], window: int, max_bits: int
-) -> Iterator[pa.RecordBatch]:
-    """The sorted rows whose ``signature`` is within ``max_bits`` of one up to ``window`` rows away.
-
-    Rows whose window reaches beyond their batch stay too, so no pair is lost at any edge.
+    Two are close if they differ in no more than the ``max_bits`` of either. Rows whose window
+    reaches beyond their batch keep it too, so no pair is lost at any edge. Each row also gets its
+    ``reach``: the fewest leading bits that no row beyond its window shares with it.
     """
     for batch in batches:
         data, _ = raw_bytes(batch["signature"])
         words = data.view(np.uint64).reshape(-1, SIGNATURE_BITS // 64).T.copy()
-        stays = np.ones(len(batch), bool)
+        allowed, stays = batch["max_bits"].to_numpy().astype(np.uint16), np.ones(len(batch), bool)
         stays[window:-window] = False
         for gap in range(1, window + 1):
-            differing = np.bitwise_count(words[:, gap:] ^ words[:, :-gap])
-            is_close = differing.sum(axis=0, dtype=np.uint16) <= max_bits
+            differing = np.bitwise_count(words[:, gap:] ^ words[:, :-gap]).sum(0, dtype=np.uint16)
+            is_close = differing <= np.minimum(allowed[gap:], allowed[:-gap])
             stays[gap:] |= is_close
             stays[:-gap] |= is_close
-        yield batch.filter(stays)
+
+        strings, beyond = data.reshape(-1, SIGNATURE_BYTES), window + 1
+        apart = _common_bits(strings[beyond:], strings[:-beyond])
+        reach = np.zeros(len(batch), np.int32)
+        reach[beyond:] = apart + 1
+        reach[:-beyond] = np.maximum(reach[:-beyond], apart + 1)
+        kept = pc.if_else(stays, batch["signature"], None)
+        place = batch.schema.get_field_index("signature")
+        yield batch.set_column(place, "signature", kept).append_column("reach", pa.array(reach))
+
+
+def _common_bits(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    differs = np.unpackbits(firsts ^ seconds, axis=1).view(bool)
+    return np.where(differs.any(axis=1), differs.argmax(axis=1), SIGNATURE_BITS)
 
 
 def window_links(block: pa.Table, window: int, threshold: float, in_crowds: float) -> pa.Table:

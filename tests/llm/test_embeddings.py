@@ -43,9 +43,10 @@ def test_the_screen_keeps_close_neighbours_wherever_batches_end(batch_rows):
     seconds = firsts + 1 + firsts % 8
     bits[seconds] = bits[firsts] ^ 1
     rows = pa.table({"place": range(1000), "signature": [own.tobytes() for own in bits]})
-    left = cosines.screen(rows.to_batches(batch_rows), window=8, max_bits=cosines.SIGNATURE_BYTES)
+    rows = rows.append_column("max_bits", [[cosines.SIGNATURE_BYTES] * 1000])
+    left = cosines.screen(rows.to_batches(batch_rows), window=8)
     at_edges = {n for n in range(1000) if not 8 <= n % batch_rows < batch_rows - 8}
-    places = pa.Table.from_batches(left)["place"].to_pylist()
+    places = pa.Table.from_batches(left).drop_null()["place"].to_pylist()
     assert places == sorted({*firsts, *seconds, *at_edges})
 
 
@@ -107,13 +108,34 @@ def test_lone_pairs_are_found_among_vectors_that_share_a_direction(
     assert tuples(found) == brute_force(matrix, np.zeros(len(matrix)))
 
 
-@pytest.mark.parametrize("bits", [0, 1, 11, 40])
-def test_prefixes_are_the_leading_bits_of_signatures(bits):
-    vectors, seeds = [pa.array([[1.0, -2.0], [3.0, 1.0, -1.0]])], [(0, 0), (0, 1)]
-    [signed], [leading] = cosines.signatures(vectors, seeds), cosines.prefixes(vectors, seeds, bits)
-    rest = cosines.SIGNATURE_BITS - bits
-    expected = [[int.from_bytes(one) >> rest for one in own] for own in signed.to_pylist()]
-    assert leading.to_pylist() == expected
+@pytest.mark.parametrize("n_rows", [3, 300])
+def test_the_reach_is_the_shortest_prefix_whose_rows_all_lie_in_the_window(n_rows):
+    rng = np.random.default_rng(4)
+    bits = np.unique(rng.random((n_rows, cosines.SIGNATURE_BITS)) < 0.1, axis=0).repeat(
+        rng.choice([1, 1, 1, 9], n_rows), axis=0
+    )
+    rows = {"signature": [np.packbits(own).tobytes() for own in bits], "max_bits": [0] * len(bits)}
+    [screened] = cosines.screen([pa.record_batch(rows)], window=5)
+    common = (bits[:, None] == bits).cumprod(axis=2, dtype=np.int8).sum(axis=2)
+    is_beyond = np.abs(np.subtract.outer(*[np.arange(len(bits))] * 2)) > 5
+    assert screened["reach"].to_pylist() == ((common + 1) * is_beyond).max(axis=1).tolist()
+
+
+def test_a_pair_on_either_side_of_its_labels_centre_is_found(spark):
+    middle = np.eye(128)[0] + np.outer([0.099, -0.099], np.eye(128)[1])
+    pairs = pairs_around_a_direction(np.random.default_rng(5), 200)
+    matrix = np.concatenate([middle, pairs]).astype(np.float32)
+    vectors = documents(spark, [(n, own, 0) for n, own in enumerate(matrix.tolist())], VECTORS)
+    found = tuples(embedding_duplicates(vectors, window=4, count_links=False))
+    assert found[1] == (1, 0, False)
+    assert found == [(n, *group) for n, _, *group in brute_force(matrix, np.zeros(len(matrix)))]
+
+
+def test_a_cosine_of_exactly_the_threshold_links():
+    # Both vectors have a whole length, 1 and 50, so their cosine is 49 / 50.
+    vectors = [[1.0, 0.0, 0.0, 0.0], [49.0, 9.0, 3.0, 3.0], [49.0, -9.0, -3.0, -3.001]]
+    block = pa.table({"node": range(3), "place": range(3), "label": [0] * 3, "vector": vectors})
+    assert cosines.window_links(block, 8, 0.98, 0.98).to_pylist() == [{"node": 1, "other": 0}]
 
 
 def test_groups_alone_can_be_asked_for(spark):
