@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +15,8 @@ from starfit.llm.kernels.arrays import (
     group_sums,
     offsets_of,
     owners,
+    ranges,
+    runs,
     slices,
     to_lists,
     to_struct,
@@ -57,6 +59,9 @@ UNDETERMINED = "und"
 # Bytes of text times languages in one chunk, which bounds the Viterbi table.
 CHUNK_CELLS = 2**24
 LANE_WORDS = 1024
+# So many languages have a value for every n-gram. Any further ones keep only those that they saw.
+DENSE_LANGUAGES = 32
+ENTRIES_AT_ONCE = 2**20
 
 
 def _script(character: str) -> int:
@@ -98,6 +103,8 @@ def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         languages = batch["lang"].dictionary_encode()
         for code, language in enumerate(languages.dictionary.to_pylist()):
+            if language not in totals and len(totals) == DENSE_LANGUAGES:
+                yield _seen_features(*totals.popitem())
             counts = totals.setdefault(language, np.zeros(N_BUCKETS + N_SCRIPTS))
             texts = batch["text"].filter(languages.indices.to_numpy() == code)
             for part in slices(texts, 2**23):
@@ -107,11 +114,14 @@ def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 counts[N_BUCKETS:] += np.bincount(classify(spelled, _script), uses, N_SCRIPTS)
                 for buckets in _buckets(spelled):
                     counts[:N_BUCKETS] += np.bincount(buckets, uses, N_BUCKETS)
-    for language, counts in totals.items():
-        counts[[0, N_BUCKETS]] = 0
-        seen = np.flatnonzero(counts)
-        names = pa.repeat(language, len(seen))
-        yield pa.record_batch({"lang": names, "feature": seen, "n": counts[seen]})
+    yield from (_seen_features(*entry) for entry in totals.items())
+
+
+def _seen_features(language: str, counts: np.ndarray) -> pa.RecordBatch:
+    counts[[0, N_BUCKETS]] = 0
+    seen = np.flatnonzero(counts)
+    names = pa.repeat(language, len(seen))
+    return pa.record_batch({"lang": names, "feature": seen, "n": counts[seen]})
 
 
 def viterbi(
@@ -173,11 +183,16 @@ def _side_by_side(offsets: np.ndarray) -> tuple[np.ndarray, list[int]]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, commonest first, with their n-gram log-probabilities and the scripts they use."""
+    """Languages, commonest first, with their n-gram log-probabilities and the scripts they use.
+
+    Those beyond ``DENSE_LANGUAGES`` are in ``rare``: by rising ``bucket``, each ``language`` that
+    saw it, and the ``gain`` of its log-probability over that of an ``unseen`` one.
+    """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
     uses_script: np.ndarray
+    rare: dict[str, np.ndarray] = field(default_factory=dict)
 
     def label(self, batches: Iterator[pa.Array], penalty: float) -> Iterator[pa.Array]:
         """``lang_pred``, ``score`` and ``spans`` for each text."""
@@ -198,11 +213,27 @@ class LanguageModel:
         excluded[excluded.all(axis=1)] = False
 
         per_position = sum(self.log_probabilities.take(b, axis=0) for b in _buckets(spelled))
-        scores = group_sums(per_position, offsets) * (known_bits[:, None] != 0) / len(ORDERS)
+        scores = group_sums(per_position, offsets)
+        if self.rare:
+            scores = np.column_stack([scores, self._rare_scores(spelled, offsets)])
+        scores = scores * (known_bits[:, None] != 0) / len(ORDERS)
         scores -= np.where(excluded, -np.inf, scores).max(axis=1, keepdims=True)
         scores = np.where(excluded, -2 * penalty - WORD_LIMIT, np.maximum(scores, -WORD_LIMIT))
         return scores, script_bits > 1
 
+    def _rare_scores(self, spelled: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        word, width = owners(offsets), len(self.languages)
+        scores = np.zeros((len(offsets) - 1, width), np.float32)
+        for buckets in _buckets(spelled):
+            scores += np.bincount(word, buckets > 0, len(scores))[:, None] * self.rare["unseen"]
+            starts, ends = (self.rare["bucket"].searchsorted(buckets + side) for side in (0, 1))
+            for some in runs(ends - starts, ENTRIES_AT_ONCE):
+                lengths = ends[some] - starts[some]
+                entries = ranges(starts[some], lengths)
+                cells = word[some].repeat(lengths) * width + self.rare["language"][entries]
+                np.add.at(scores.ravel(), cells, self.rare["gain"][entries])
+        return scores[:, self.log_probabilities.shape[1] :]
+
     def _label(self, words: Words, penalty: float) -> pa.Array:
         scores, has_letter = self.word_scores(words.distinct, penalty)
         labels = viterbi(scores.T.copy(), words.codes, words.offsets, penalty)

@@ -10,16 +10,16 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.llm.documents import annotated, prefer_small_batches
-from starfit.llm.kernels.language import N_BUCKETS, N_SCRIPTS, UNDETERMINED
+from starfit.llm.kernels.language import DENSE_LANGUAGES, N_BUCKETS, N_SCRIPTS, UNDETERMINED
 from starfit.llm.kernels.language import LanguageModel, count_features
 from starfit.llm.text import text_or_empty
 
-# Bounds the model, which every task gets, at 128 MiB.
-MAX_LANGUAGES = 256
 # A language uses a script if at least this share of its letters is in it.
 MIN_SCRIPT_SHARE = 0.01
 # The share of probability that is spread evenly over all n-grams, seen or not.
@@ -30,31 +30,39 @@ RESULT = "lang_pred STRING, score DOUBLE, spans ARRAY<STRUCT<start: INT, end: IN
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Count scripts and n-grams per ``lang`` over all whole texts whose ``lang`` is not null.
 
-    Each task sends one sum per language and feature. Without any such text that has a letter, the
-    model knows only ``und`` and gives every text a score of 0.
+    Tasks send sums per language and feature, and repeated rows count. There may be any number of
+    languages: a rare one takes room only for the n-grams that it has. Without any such text that
+    has a letter, the model knows only ``und`` and gives every text a score of 0.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", text_or_empty().alias("text"))
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in sizes.take(MAX_LANGUAGES + 1)]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"a model can tell at most {MAX_LANGUAGES} languages apart")
-
     prefer_small_batches(docs.sparkSession)
     counted = labelled.mapInArrow(count_features, "lang STRING, feature BIGINT, n DOUBLE")
     totals = counted.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
     if len(totals) == 0:
         nothing = np.zeros((N_BUCKETS, 1), np.float32), np.zeros((1, N_SCRIPTS), bool)
         return LanguageModel((UNDETERMINED,), *nothing)
-    coded = totals["lang"].combine_chunks().dictionary_encode()
-    languages = [name for name in languages if name in coded.dictionary.to_pylist()]
-    rows = np.array([languages.index(name) for name in coded.dictionary.to_pylist()])
-    counts = np.zeros((len(languages), N_BUCKETS + N_SCRIPTS))
-    counts[rows[coded.indices], totals["feature"]] = totals["n"]
+    sizes = labelled.groupBy("lang").count().toArrow()
+    names = sizes.sort_by([("count", "descending"), ("lang", "ascending")])["lang"]
+    return _model(names.filter(pc.is_in(names, totals["lang"].unique())).combine_chunks(), totals)
+
+
+def _model(names: pa.Array, totals: pa.Table) -> LanguageModel:
+    totals = totals.sort_by("feature")
+    language = pc.index_in(totals["lang"], names).to_numpy()
+    feature, n = totals["feature"].to_numpy(), totals["n"].to_numpy()
+    n_grams, scripts = feature.searchsorted(N_BUCKETS), np.zeros((len(names), N_SCRIPTS))
+    scripts[language[n_grams:], feature[n_grams:] - N_BUCKETS] = n[n_grams:]
+    uses_script = scripts / scripts.sum(axis=1, keepdims=True) >= MIN_SCRIPT_SHARE
 
-    grams, scripts = (n / n.sum(axis=1, keepdims=True) for n in np.hsplit(counts, [N_BUCKETS]))
-    log_probabilities = np.log((1 - SMOOTHING) * grams + SMOOTHING / N_BUCKETS).astype(np.float32)
-    log_probabilities[:, 0] = 0
-    return LanguageModel(tuple(languages), log_probabilities.T.copy(), scripts >= MIN_SCRIPT_SHARE)
+    language, bucket, n = language[:n_grams], feature[:n_grams], n[:n_grams]
+    shares, unseen = n / np.bincount(language, n)[language], np.log(SMOOTHING / N_BUCKETS)
+    seen = np.log((1 - SMOOTHING) * shares + SMOOTHING / N_BUCKETS)
+    is_rare, languages = language >= DENSE_LANGUAGES, tuple(names.to_pylist())
+    dense = np.full((N_BUCKETS, min(len(names), DENSE_LANGUAGES)), unseen, np.float32)
+    dense[0], dense[bucket[~is_rare], language[~is_rare]] = 0, seen[~is_rare]
+    entries = {"bucket": bucket, "language": language, "gain": (seen - unseen).astype(np.float32)}
+    rare = {name: values[is_rare] for name, values in entries.items()} | {"unseen": unseen}
+    return LanguageModel(languages, dense, uses_script, rare if is_rare.any() else {})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 10.0) -> DataFrame:

@@ -105,6 +105,28 @@ def test_a_passage_without_spaces_weighs_by_its_length_and_gets_its_own_span(spa
     assert [span.lang for span in row.spans] == ["han", "ka", "kana"]
 
 
+def test_hundreds_of_languages_are_learnt_told_apart_and_saved(spark, tmp_path):
+    rng, letters = random.Random(4), "abcdefghijklmnopqrstuvwxyz"
+    syllables = {f"l{n}": ["".join(rng.sample(letters, 3)) for _ in range(6)] for n in range(300)}
+
+    def text(name):
+        return " ".join("".join(rng.choices(syllables[name], k=2)) for _ in range(30))
+
+    rows = [(n, text(name), name) for n, name in enumerate(syllables)]
+    save_model(spark, fit_languages(documents(spark, rows, LABELLED)), str(tmp_path))
+    model = load_model(spark, str(tmp_path))
+    assert model.log_probabilities.nbytes <= 2**24
+    assert [row.lang_pred for row in identified(spark, model, map(text, syllables))] == [*syllables]
+
+
+def test_fitting_counts_repeated_rows_and_the_end_of_a_very_long_text(spark):
+    rows = [(*row, "odd") for row in odd_rows()] + [(1, "zyzzy", "repeated")] * 30
+    rows.append((99, prose(random.Random(5), 50_000, "sch") + " qwxq" * 99, "long"))
+    model = fit_languages(documents(spark, rows, LABELLED))
+    assert model.languages == ("repeated", "odd", "long")
+    assert identified(spark, model, ["qwxq"])[0].lang_pred == "long"
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, odd_rows())
     labelled = identify_languages(docs, model)
