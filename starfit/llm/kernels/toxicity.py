@@ -11,10 +11,12 @@ import pyarrow.compute as pc
 
 from starfit.llm.kernels.arrays import (
     chunks,
+    from_bytes,
     group_sums,
     offsets_of,
     owners,
     ranges,
+    raw_bytes,
     slices,
     to_struct,
 )
@@ -27,15 +29,42 @@ WINDOWS_PER_PASS = 512
 SPELLED_BYTES = 2**15
 COUNTED_BYTES = 2**18
 LONGEST_WORD = 64
+# A piece of a longer run also sees so many characters of the next, so that a cut hides nothing.
+OVERLAP = 16
+
+
+@dataclass(frozen=True)
+class Pieces(Words):
+    """Words that may overlap or lack white space, with the characters of text that each covers."""
+
+    widths: np.ndarray
+
+    def positions(self) -> np.ndarray:
+        return offsets_of(self.widths)
 
 
 def words_of(texts: pa.Array) -> Words:
-    """Words between white space; a run of over ``LONGEST_WORD`` characters makes several."""
+    """Words between white space; a run of over ``LONGEST_WORD`` other characters makes several."""
     words = Words.of(texts)
     lengths = pc.utf8_length(words.distinct).to_numpy()
     if lengths.max(initial=0) <= LONGEST_WORD:
         return words
-    return words.cut(ranges(np.zeros_like(lengths), lengths) % LONGEST_WORD == 0)
+    solid = pc.utf8_length(pc.utf8_ltrim_whitespace(words.distinct)).to_numpy()
+    firsts = offsets_of(np.maximum(1, -(solid // -LONGEST_WORD)))
+    word, space = owners(firsts), lengths - solid
+    starts = space[word] + (np.arange(len(word)) - firsts[word]) * LONGEST_WORD
+    ends = np.minimum(starts + LONGEST_WORD + OVERLAP, lengths[word])
+    widths = np.minimum(ends - starts, LONGEST_WORD)
+    widths[firsts[:-1]] += space
+    starts[firsts[:-1]] -= np.where(lengths > LONGEST_WORD, space > 0, space)
+
+    data, _ = raw_bytes(words.distinct)
+    characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    starts, ends = (characters[offsets_of(lengths)[word] + at] for at in (starts, ends))
+    pieces = from_bytes(data[ranges(starts, ends - starts)], offsets_of(ends - starts), pa.string())
+    pieces, counts = pieces.dictionary_encode(), np.diff(firsts)[words.codes]
+    used, offsets = ranges(firsts[words.codes], counts), offsets_of(counts)[words.offsets]
+    return Pieces(pieces.dictionary, pieces.indices.to_numpy()[used], offsets, widths[used])
 
 
 def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -111,7 +111,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows, with just their own columns, that score below a threshold."""
+    """The rows, with just their own columns, that score below a threshold.
+
+    Null and empty texts stay, a text is judged by its worst window however long it is, repeated
+    rows stay or go together, and no rows give no rows.
+    """
     scored = score_toxicity(docs.select("text", F.struct("*").alias("original")), model)
     return scored.where(F.col("score") < threshold).select("original.*")
 

@@ -122,6 +122,22 @@ def test_a_text_without_white_space_is_scored_in_windows_too(model):
     assert any(insult in worst for insult in INSULTS)
 
 
+def test_the_score_does_not_depend_on_the_white_space_before_a_word(model):
+    texts = [f"kami toru{' ' * n}{INSULTS[0]} nase" for n in (1, 60, 64, 100_000)]
+    [found] = [batch.to_pylist() for batch in model.score([pa.array(texts)])]
+    assert [own["score"] for own in found] == pytest.approx([found[0]["score"]] * 4, abs=1e-7)
+    assert [own["worst_end"] for own in found] == list(map(len, texts))
+
+
+def test_no_cut_of_a_long_run_hides_a_word():
+    texts = [f"é\t {'ü' * n}{INSULTS[3]}{'x' * 70} \n" for n in range(140)] + [" " * 99, None]
+    words = toxicity.words_of(pa.array(texts))
+    pieces = words.distinct.take(words.codes).to_pylist()
+    for start, end in zip(words.offsets, words.offsets[1:141]):
+        assert any(INSULTS[3] in piece for piece in pieces[start:end])
+    assert np.diff(words.positions()[words.offsets]).tolist() == [len(text or "") for text in texts]
+
+
 def test_the_end_of_a_very_long_text_counts_and_length_alone_does_not(spark, model):
     clean = prose(random.Random(3), 40_000)
     harmless, toxic = scored(spark, model, [clean, f"{clean} {' '.join(INSULTS)}"])
