@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starfit.functions.arrays import constant_array, count_below
 from starfit.llm.documents import IDENTITY, identified, prefer_small_batches
 from starfit.llm.kernels import shards as kernel
 from starfit.llm.text import text_or_empty
 from starfit.llm.vocabulary import word_marks
 from starfit.operators.lookup import Lookup
 from starfit.operators.ranking import with_running_total
+from starfit.sources.scratch import checkpointed_with
 
 # A part is the range of documents that one task wrote; ``offset`` counts its tokens before a shard.
 SCHEMA = (
@@ -62,13 +64,11 @@ class TokenShards:
         """
         spark = docs.sparkSession
         prefer_small_batches(spark)
-        cores = spark.sparkContext.defaultParallelism
-        n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-        n_parts = cores * math.ceil(n_bytes / PART_BYTES / cores)
         # The input partition, as last key, lets a range end among many copies of one row.
+        origin = F.spark_partition_id().alias("origin")
+        rows = identified(docs, text_or_empty().alias("text"), origin)
         ordered = (
-            identified(docs, text_or_empty().alias("text"), F.spark_partition_id().alias("origin"))
-            .repartitionByRange(n_parts, *IDENTITY, "origin")
+            rows.repartitionById(*_parts(rows))
             .sortWithinPartitions(*IDENTITY)
             .select("doc_id", "text", F.spark_partition_id().alias("part"))
         )
@@ -117,3 +117,17 @@ class TokenShards:
         holders = self.rows.where(F.col("part").isin(parts) & F.col("offset").isin(offsets))
         reader = partial(kernel.tokens_at, positions=wanted)
         return holders.mapInArrow(reader, "position BIGINT, token_id BIGINT")
+
+
+def _parts(rows: DataFrame) -> tuple[int, Column]:
+    """The number of ranges with about equally much text, and each row's, from one narrow pass."""
+    key, cores = F.struct(*IDENTITY, "origin"), rows.sparkSession.sparkContext.defaultParallelism
+    sizes = rows.select(*IDENTITY, "origin", (F.octet_length("text") + 1).alias("size"))
+    sizes, [n_bytes] = checkpointed_with(sizes, F.sum("size"))
+    n_parts = cores * math.ceil((n_bytes or 1) / PART_BYTES / cores)
+    step = (n_bytes or 0) // n_parts + 1
+    totals = with_running_total(sizes, [*IDENTITY, "origin"], F.col("size"))
+    lasts = totals.where(f"running_total div {step} > (running_total - size) div {step}")
+    bounds = [last for _, last in sorted(lasts.select("running_total", key).collect())]
+    dtype = rows.select(key).schema[0].dataType.simpleString()
+    return n_parts, count_below(constant_array(bounds, dtype), len(bounds), key)
