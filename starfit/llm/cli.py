@@ -14,11 +14,14 @@ from starfit.llm.exact import drop_exact_duplicates
 from starfit.llm.language import fit_languages, identify_languages
 from starfit.llm.lines import drop_repeated_lines
 from starfit.llm.mixing import Weights, apply_mix, plan_mix
+from starfit.llm.neighbours import nearest_neighbours
 from starfit.llm.quality import fit_quality, score_quality
+from starfit.llm.search import SearchIndex
 from starfit.llm.shards import TokenShards
 from starfit.llm.simhash import drop_simhash_duplicates
 from starfit.llm.store import KINDS, load_model, save_model
 from starfit.llm.toxicity import fit_toxicity, score_toxicity
+from starfit.llm.trie import PrefixTrie
 from starfit.llm.vocabulary import load_tokenizer
 from starfit.session import build_session
 
@@ -40,6 +43,14 @@ ARGUMENTS = {
     "share": {"help": "the words of the mix over those of the input", "type": float},
     "copies": {"help": "the most times that a document is taken", "type": int},
     "tokenizer": {"help": "a tokenizer file in the folder TOKENIZER_DIR"},
+    "saved": {"help": "folder of a search index"},
+    "items": {"help": "Parquet file or folder with item_id and text"},
+    "log": {"help": "typical items, whose pairs of terms get lists that speed up searches"},
+    "vectors": {"help": "Parquet file or folder with vec_id and embedding"},
+    "asked": {"help": "like vectors; the rows whose neighbours are sought"},
+    "top": {"help": "the results per query", "type": int},
+    "recall": {"help": "the share of the true neighbours to find", "type": float},
+    "turns": {"help": "Parquet file or folder with conv_id, turn, role and text"},
     "end": {"help": "the id that ends each document", "type": int},
 }
 
@@ -91,11 +102,36 @@ def shards(
     TokenShards.write(spark.read.parquet(documents), output, load_tokenizer(tokenizer), end)
 
 
+def index(spark: SparkSession, documents: str, saved: str, log: str | None = None) -> None:
+    """Index documents for ranked search."""
+    written = SearchIndex.write(spark.read.parquet(documents), saved)
+    if log:
+        written.prepare_pairs(spark.read.parquet(log))
+
+
+def search(spark: SparkSession, saved: str, items: str, output: str, top: int = 10) -> None:
+    """Write the indexed documents that match each item best."""
+    SearchIndex.open(spark, saved).search(spark.read.parquet(items), top).write.parquet(output)
+
+
+def neighbours(
+    spark: SparkSession, vectors: str, asked: str, output: str, top: int = 10, recall: float = 0.95
+) -> None:
+    """Write the vectors that have the largest inner products with each of the asked."""
+    tables = map(spark.read.parquet, (vectors, asked))
+    nearest_neighbours(*tables, top, recall).write.parquet(output)
+
+
+def trie(spark: SparkSession, turns: str, output: str) -> None:
+    """Write the shared beginnings of conversations, with their texts and what they save."""
+    PrefixTrie.of(spark.read.parquet(turns)).with_texts().write.parquet(output)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Each is a function, and its parameters are the command's arguments."""
     parser = argparse.ArgumentParser(prog="starfit.llm", description=__doc__)
     commands = parser.add_subparsers(metavar="command", required=True)
-    for function in (train, score, dedup, mix, shards):
+    for function in (train, score, dedup, mix, shards, index, search, neighbours, trie):
         own = commands.add_parser(function.__name__, help=function.__doc__)
         own.set_defaults(function=function)
         for name, parameter in list(inspect.signature(function).parameters.items())[1:]:

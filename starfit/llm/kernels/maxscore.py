@@ -28,7 +28,7 @@ Segments = Iterator[tuple[int, pa.RecordBatch, Segment]]
 
 @dataclass(frozen=True)
 class Block:
-    """Queries' rows, their different ``terms`` with ``weights``, and each one's ``codes`` of them."""
+    """Queries' rows, their different ``terms`` with ``weights``, and each query's ``codes``."""
 
     rows: pa.RecordBatch
     terms: pa.Array
@@ -60,7 +60,7 @@ def in_segments(
 
 
 def intersect(block: Block, segments: Segments) -> Batches:
-    """For queries of two terms: the documents with both, best first, and their ``joint`` maximum."""
+    """For queries of two terms: the documents with both, best first, and the ``joint`` maximum."""
 
     def lists() -> Iterator[tuple]:
         names = block.rows["pairs"].flatten().to_pylist()

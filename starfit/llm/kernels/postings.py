@@ -42,10 +42,11 @@ class Scoring(NamedTuple):
 
 
 def invert(batches: Batches, segment_bytes: int) -> Batches:
-    """Per segment, a row of its documents, and per term the documents' places of its occurrences."""
+    """Per segment, a row of its documents, and per term the document of each occurrence."""
     tables = gathered(batches, segment_bytes, lambda batch: batch.nbytes)
     most = 2**PLACE_BITS
-    for number, docs in enumerate(t[at : at + most] for t in tables for at in range(0, len(t), most)):
+    segments = (table[at : at + most] for table in tables for at in range(0, len(table), most))
+    for number, docs in enumerate(segments):
         yield from _inverted(docs, docs["part"][0].as_py() << 32 | number)
 
 
@@ -75,7 +76,7 @@ def _inverted(docs: pa.Table, segment: int) -> Batches:
 
 @dataclass(frozen=True)
 class Segment:
-    """The lists of some numbered terms, one after the other, with each posting's weighted impact."""
+    """The lists of some numbered terms, one after the other, with their weighted impacts."""
 
     doc_ids: np.ndarray
     offsets: np.ndarray
@@ -84,8 +85,10 @@ class Segment:
     maxima: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.RecordBatch, terms: pa.Array, weights: np.ndarray, scoring: Scoring) -> Segment:
-        """Decode these terms from a segment's rows. One that the segment lacks has an empty list."""
+    def of(
+        cls, rows: pa.RecordBatch, terms: pa.Array, weights: np.ndarray, scoring: Scoring
+    ) -> Segment:
+        """Decode these terms from a segment's rows. One that it lacks has an empty list."""
         listing = rows.filter(pc.equal(rows["term"], DOCUMENTS))
         doc_ids, lengths = (listing[name].flatten().to_numpy() for name in ("doc_ids", "lengths"))
         data, bounds = raw_bytes(rows["places"].take(pc.index_in(terms, rows["term"])))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from starfit.kernels.batches import Batches, groups
-from starfit.llm.kernels.arrays import flatten, offsets_of, ranges
+from starfit.llm.kernels.arrays import flatten, offsets_of, owners, ranges
 
 HASH_BITS = 48
 # The inner products, or the components of vectors, that are held at a time.
@@ -59,7 +59,9 @@ class Forest:
         ids, offsets = ids[np.lexsort((ids, row_of))], offsets_of(np.bincount(row_of))
         return cls(vectors, ids, offsets, planes, np.take_along_axis(strings, rows, 1), rows)
 
-    def nearest(self, ids: np.ndarray, queries: np.ndarray, k: int, effort: float) -> pa.RecordBatch:
+    def nearest(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, effort: float
+    ) -> pa.RecordBatch:
         """Each query's best ``k`` among the candidates that the trees give at an effort."""
         starts, ends = self.candidates(_hashed(queries, self.planes[:, :-1]), k + 1, effort)
         asker, _, found = self._best(ids, queries, starts, ends, k)
@@ -128,7 +130,7 @@ class Forest:
 
         asker, row, scores = self._leaders(queries, waiting, wanted)
         copies = np.minimum(np.diff(self.offsets)[row], k + 1)
-        found, leader = self.ids[ranges(self.offsets[row], copies)], np.arange(len(row)).repeat(copies)
+        found, leader = self.ids[ranges(self.offsets[row], copies)], owners(offsets_of(copies))
         order = np.lexsort((found, -scores[leader], asker[leader]))
         order = order[(found != ids[asker[leader]])[order]]
         order = order[_ranks(asker[leader[order]]) < k]

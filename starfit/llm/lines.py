@@ -26,7 +26,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     ``n_removed``, and ``removed``, the merged spans of line numbers, from 0 and without their end.
     A null text stays null and has no lines; texts shorter than a window are unchanged. Rows that
     repeat both id and text are one document and get the same result, while different texts under
-    one id are ordered by their hash. Other columns are ignored, and no rows give no rows.
+    one id are ordered by their hash. All windows of a text count, however long it is. Other columns
+    are ignored, and no rows give no rows.
     """
     return _cut(docs, window).drop("row")
 

@@ -23,7 +23,9 @@ from starfit.sources.scratch import written_with
 LAST_ITEMS = 2**16
 
 
-def sums_before(links: DataFrame, weights: Sequence[str], last_items: int = LAST_ITEMS) -> DataFrame:
+def sums_before(
+    links: DataFrame, weights: Sequence[str], last_items: int = LAST_ITEMS
+) -> DataFrame:
     """Each ``item`` of stored lists, with the sums of the weights of all items before it.
 
     A row has its ``item``, the ``next`` one or null, and whole numbers as weights. Each level of
@@ -31,7 +33,8 @@ def sums_before(links: DataFrame, weights: Sequence[str], last_items: int = LAST
     """
     columns = ["item", "head", *weights, *[f"all_{name}" for name in weights], "next"]
     schema = ", ".join(f"{name} BIGINT" for name in columns)
-    is_head, cores = F.col("item") == F.col("head"), links.sparkSession.sparkContext.defaultParallelism
+    is_head = F.col("item") == F.col("head")
+    cores = links.sparkSession.sparkContext.defaultParallelism
     levels, n_items, n_links = [], links.count(), None
     while n_links != 0:
         if levels and n_items <= last_items:

@@ -43,7 +43,8 @@ def plan_mix(
     words are within half a document of its target. The draw depends on ``seed`` and the rows, not
     on their order or partitioning. A null source is a source. Null and blank texts have size 0 and
     are never taken. Rows that repeat id, text and source all count, and are drawn together as one
-    larger document. Other columns are ignored, and no rows give no rows.
+    larger document. A text is counted and taken whole, however long it is. Other columns are
+    ignored, and no rows give no rows.
     """
     size = F.array_size(words(text_or_empty())).cast("bigint")
     sized = written(identified(docs, "source", size.alias("size")))
@@ -64,7 +65,11 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of ``docs``, with all its columns, as many times as their ``plan_mix`` says."""
+    """Each row of ``docs``, with all its columns, as many times as their ``plan_mix`` says.
+
+    Null and blank texts go. Each of several repeated rows is taken that often, and no rows give no
+    rows.
+    """
     keys = (*IDENTITY, "source")
     changes = plan.where("copies != 1").select(*keys, "copies").distinct()
     rows = Lookup.of(changes, *keys, null_safe=True).attach(identified(docs, "source", whole_row()))

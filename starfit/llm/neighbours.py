@@ -82,11 +82,10 @@ class PrefixForest:
         """
         asked, [n_asked] = written_with(_one_per_id(queries), F.count("*"))
         n_blocks = max(1, math.ceil(n_asked * self.n_shards / max(self.n_rows, FEWEST_COPIES)))
-        block, answer = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)), Forest.nearest
-        return stack(
-            written(self._top(asked.where(block == n), partial(answer, k=k, effort=effort), FOUND, k))
-            for n in range(n_blocks)
-        )
+        number = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks))
+        answer = partial(Forest.nearest, k=k, effort=effort)
+        blocks = (asked.where(number == n) for n in range(n_blocks))
+        return stack(written(self._top(block, answer, FOUND, k)) for block in blocks)
 
     def efforts(self, queries: DataFrame, k: int, n_queries: int = 256) -> np.ndarray:
         """For each true neighbour of ``n_queries`` of the queries, the effort that finds it.
@@ -105,12 +104,14 @@ class PrefixForest:
 
     def _top(self, asked: DataFrame, answer: Answer, schema: str, k: int) -> DataFrame:
         prefer_small_batches(asked.sparkSession)
-        copies = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1))))
+        each_shard = F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1)))
+        copies = asked.withColumn("shard", each_shard)
+        work = partial(in_shards, answer=answer, n_trees=self.n_trees, seed=self.seed)
         found = (
             stack_labelled("is_query", {False: self.shards, True: copies})
             .repartitionById(self.n_shards, "shard")
             .sortWithinPartitions("shard", "is_query")
-            .mapInArrow(partial(in_shards, answer=answer, n_trees=self.n_trees, seed=self.seed), schema)
+            .mapInArrow(work, schema)
         )
         best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.select("query_id", F.col("place").alias("rank"), *found.columns[1:])

@@ -99,7 +99,7 @@ class SearchIndex:
         return best.select("item_id", F.col("place").alias("rank"), "doc_id", "score")
 
     def _weighted(self, queries: DataFrame) -> DataFrame:
-        """Per item, the ``terms`` that some document has, and their ``weights``, in rising order."""
+        """Per item, the ``terms`` that some document has, by their rising ``weights``."""
         terms = F.array_distinct(F.regexp_extract_all(lower_ascii(text_or_empty()), F.lit(TERM), 0))
         asked = queries.select(F.col("item_id").cast("bigint"), F.explode(terms).alias("term"))
         asked = Lookup.of(asked.dropna().distinct(), "term").sieved()

@@ -31,7 +31,9 @@ WITH steps AS (
     GROUP BY 1
 )
 SELECT own.conv_id, own.depth, parent.conv_id AS parent_conv_id, own.n_convs,
-    coalesce(n, 0) AS n_children, n_leaves, saved_tokens, sha256(coalesce(own.ends, '')) AS ends_sha256
+    coalesce(n, 0) AS n_children, n_leaves, saved_tokens,
+    sha256(coalesce(own.ends, '')) AS ends_sha256
 FROM nodes own JOIN subtrees USING (prefix) LEFT JOIN families USING (prefix)
-LEFT JOIN nodes parent ON parent.depth = own.depth - 1 AND parent.prefix = own.prefix[:own.depth - 1]
+LEFT JOIN nodes parent
+    ON parent.depth = own.depth - 1 AND parent.prefix = own.prefix[:own.depth - 1]
 """

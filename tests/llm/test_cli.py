@@ -34,3 +34,24 @@ def test_another_kind_of_save_is_not_taken_for_a_model(spark, tmp_path):
     VersionedFolder(spark, str(tmp_path)).publish({"rows": spark.range(1)})
     with pytest.raises(ValueError, match="no model"):
         load_model(spark, str(tmp_path))
+
+
+def test_texts_vectors_and_conversations_can_be_searched_and_summed_up(spark, tmp_path):
+    # One made-up table that serves as documents, items, vectors and turns.
+    ids = ", ".join(f"{kind}_id BIGINT" for kind in ("doc", "item", "vec", "conv"))
+    schema = f"{ids}, turn INT, role STRING, text STRING, embedding ARRAY<FLOAT>"
+    rows = [(*[n] * 4, 0, "user", text, [n]) for n, text in enumerate(["ka mi", "ka mi", "to"], 1)]
+    given, saved = str(tmp_path / "rows.parquet"), str(tmp_path / "index")
+    pq.write_table(arrow_table(rows, schema), given)
+
+    def result(name, *arguments):
+        main([name, *arguments, str(tmp_path / name)])
+        return spark.read.parquet(str(tmp_path / name))
+
+    main(["index", given, saved, "--log", given])
+    found = result("search", "--top", "1", saved, given).select("item_id", "doc_id")
+    assert tuples(found) == [(1, 1), (2, 1), (3, 3)]
+    nearest = result("neighbours", "--top", "1", given, given)
+    assert tuples(nearest) == [(1, 1, 3, 3), (2, 1, 3, 6), (3, 1, 2, 6)]
+    nodes = result("trie", given).select("text", "saved_tokens")
+    assert tuples(nodes) == [(None, 2), ("ka mi", 2), ("to", 0)]

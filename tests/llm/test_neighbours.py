@@ -53,7 +53,8 @@ def test_bisection_stops_where_ascending_step_by_step_does(effort):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(300, 6))
     forest = Forest.plant(np.arange(300), vectors, n_trees=4, seed=0)
-    asked = prefixes._hashed(np.vstack([vectors[:5], rng.normal(size=(15, 6))]), forest.planes[:, :-1])
+    points = np.vstack([vectors[:5], rng.normal(size=(15, 6))])
+    asked = prefixes._hashed(points, forest.planes[:, :-1])
     starts, ends = forest.candidates(asked, 5, effort)
     for query, strings in enumerate(asked.T):
         given_up = np.zeros(4, np.int64)
@@ -80,7 +81,7 @@ def test_ties_among_many_copies_and_equal_scores_go_to_the_smaller_id():
     vectors, ids = rng.integers(0, 2, (900, 7)) + np.eye(7)[0], rng.permutation(900)
     vectors[:300] = 2
     found = Forest.plant(ids, vectors, 3, 0).nearest(ids[::9], vectors[::9], 20, effort=math.inf)
-    expected = [(query, other, x) for query, _, other, x in brute_force(ids, vectors, range(0, 900, 9), 20)]
+    expected = [(row[0], *row[2:]) for row in brute_force(ids, vectors, range(0, 900, 9), 20)]
     assert list(zip(*found.to_pydict().values())) == expected
 
 

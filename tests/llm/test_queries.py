@@ -74,15 +74,31 @@ def test_held_out_accuracy(spark, query, table, truth, prediction, folds, fold,
     assert list(rows.held_out) == [zlib.crc32(b"%d" % n) % folds == fold for n in rows.doc_id]
     unseen = rows[rows.held_out].merge(sample(table), on="doc_id")
     assert (unseen[prediction] == unseen[truth]).mean() >= accuracy
+    if table == "labels":
+        false_alarms, recall = unseen.groupby(truth).predicted.mean()
+        assert recall >= 0.85 and false_alarms <= 0.05
 
 
-def test_held_out_labels_are_never_learned(spark, tmp_path):
-    folder, labels = data_folder("sf0.01"), sample("labels")
-    labels.loc[[zlib.crc32(b"%d" % n) % 5 == 0 for n in labels.doc_id], "quality"] = 0
-    labels.to_parquet(tmp_path / "labels.parquet")
-    sample("documents").assign(lang="x", source="y").to_parquet(tmp_path / "documents.parquet")
-    first, second = (queries.quality_scores(spark, f).toArrow() for f in (folder, str(tmp_path)))
-    assert_same_rows(first, second)
+@pytest.mark.parametrize(
+    "query, table, truth, false_label, folds, fold",
+    [
+        (queries.language_id, "documents", "lang", "x", 4, 2),
+        (queries.quality_scores, "labels", "quality", 0, 5, 0),
+        (queries.toxicity_scores, "labels", "toxic", 1, 4, 2),
+    ],
+)
+def test_held_out_labels_are_never_learned(
+    spark, tmp_path, query, table, truth, false_label, folds, fold
+):
+    tables = {"labels": sample("labels"), "documents": sample("documents").assign(source="y")}
+    if truth != "lang":
+        tables["documents"]["lang"] = "x"
+    rows = tables[table]
+    rows.loc[[zlib.crc32(b"%d" % n) % folds == fold for n in rows.doc_id], truth] = false_label
+    for name, rows in tables.items():
+        rows.to_parquet(tmp_path / f"{name}.parquet")
+    folders = data_folder("sf0.01"), str(tmp_path)
+    assert_same_rows(*[query(spark, folder).drop("spans").toArrow() for folder in folders])
 
 
 def test_token_digests(spark):

@@ -53,7 +53,8 @@ def test_results_are_exact_with_all_some_or_no_pair_lists(spark, corpus, tmp_pat
     monkeypatch.setattr(search, "TERMS_PER_BLOCK", 3000)
     rng = random.Random(1)
     items = [*odd_rows(), (50, corpus[-1][1]), (51, "unheard"), (52, "unheard KAMI")]
-    items += [(n, prose(rng, rng.randint(1, 30), rng.choice(["ka", "sch"]))) for n in range(60, 100)]
+    for n in range(60, 100):
+        items.append((n, prose(rng, rng.randint(1, 30), rng.choice(["ka", "sch"]))))
     with settings(spark, {BATCH_SETTING: 10_000}):
         SearchIndex.write(documents(spark, corpus), str(tmp_path), segment_bytes=15_000)
     index, asked = SearchIndex.open(spark, str(tmp_path)), documents(spark, items, ITEMS)
@@ -100,5 +101,6 @@ def test_more_documents_than_a_segment_can_number_make_two():
 
 @pytest.mark.parametrize("docs, items", [([], [(1, "a")]), ([(1, "a"), (2, None)], [])])
 def test_no_rows(spark, tmp_path, docs, items):
-    index, asked = SearchIndex.write(documents(spark, docs), str(tmp_path)), documents(spark, items, ITEMS)
+    index = SearchIndex.write(documents(spark, docs), str(tmp_path))
+    asked = documents(spark, items, ITEMS)
     assert index.prepare_pairs(asked).search(asked, 3).isEmpty()

@@ -19,7 +19,8 @@ from tests.llm.corpus import documents
 from tests.support import arrow_table, frame, in_order, tuples
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
-COLUMNS = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens ends_sha256".split()
+COUNTS = "n_convs", "n_children", "n_leaves", "saved_tokens"
+COLUMNS = "conv_id", "depth", "parent_conv_id", *COUNTS, "ends_sha256"
 
 
 def sequences(rows):
@@ -56,7 +57,7 @@ def odd_turns():
         for conv_id in rng.sample(range(-50, 500), 150)
         for turn, text in enumerate(rng.choices(texts, [40, 9, 9, 3, 3, 3, 1], k=rng.randint(1, 4)))
     ]
-    rows += [(900 + n % 2, n // 2 * 10, "bot", f"step {n // 2 if n < 60 else n}") for n in range(90)]
+    rows += [(900 + n % 2, n // 2 * 10, "bot", f"no {n // 2 if n < 60 else n}") for n in range(90)]
     rows += [(2**63 - 1, 0, "ab", "c"), (-(2**63), 0, "a", "bc"), (None, 0, "user", "no id")]
     return rows + rows[:9]
 
@@ -67,7 +68,8 @@ def test_a_trie_of_odd_turns_matches_brute_force(no_broadcast, monkeypatch):
     turnless = frame(no_broadcast, [(7000,), (10_000,), (10_000,), (None,)], "conv_id BIGINT")
     found = PrefixTrie.of(documents(no_broadcast, odd_turns(), TURNS), turnless)
     nodes = found.with_end_digests().collect()
-    assert in_order([node[name] for name in COLUMNS] for node in nodes) == in_order(brute_force(said))
+    rows = [[node[name] for name in COLUMNS] for node in nodes]
+    assert in_order(rows) == in_order(brute_force(said))
 
     by_number = {node.node: node for node in nodes}
     assert sorted(n for node in nodes for n in (node.enter, node.exit)) == [*range(2 * len(nodes))]
@@ -95,7 +97,7 @@ def test_lists_in_random_order_are_ranked_over_several_levels(spark):
     lists, weight = [items[:400], items[400:600], items[600:]], {n: n % 7 - 2 for n in items}
     rows = [(item, after, weight[item]) for own in lists for item, after in pairwise([*own, None])]
     links = frame(spark, rows, "item BIGINT, next BIGINT, weight BIGINT")
-    expected = [pair for own in lists for pair in zip(own, accumulate(map(weight.get, own), initial=0))]
+    expected = zip(items, (x for own in lists for x in accumulate([0, *map(weight.get, own[:-1])])))
     assert tuples(sums_before(links, ["weight"], last_items=200)) == sorted(expected)
 
 
