@@ -23,11 +23,11 @@ from dataclasses import dataclass
 from functools import cache, partial
 from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starfit.functions.arrays import constant_array
 from starfit.llm.documents import batched
 from starfit.llm.graph import LINKS, with_components
 from starfit.llm.kernels import cosines
@@ -39,8 +39,10 @@ from starfit.sources.scratch import measure, written, written_with
 
 # The chance to miss a pair right at the threshold that the default number of passes aims at.
 MISS_RATE = 1e-4
-# The chance that one pass overlooks such a pair because their signatures differ too much.
+# The chance that one pass overlooks such a pair because their signatures differ too much. It may
+# be higher around a centre, where there are always several passes.
 SCREEN_MISS_RATE = 1e-6
+CENTRED_SCREEN_MISS_RATE = 1e-3
 # Passes that share a shuffle, which holds up to that many copies of a vector with near copies.
 PASSES_PER_SHUFFLE = 8
 # Few vectors get more passes per shuffle, up to so many in all and so many each.
@@ -117,11 +119,18 @@ def passes_needed(n_vectors: int, threshold: float, window: int) -> int:
 
 
 @cache
-def bits_tolerated(threshold: float) -> int:
+def bits_tolerated(threshold: float, miss_rate: float = SCREEN_MISS_RATE) -> int:
     """The bits in which signatures of a pair at the threshold differ at most, all but rarely."""
     n, p = cosines.SIGNATURE_BITS, math.acos(threshold) / math.pi
     at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
-    return sum(chance < 1 - SCREEN_MISS_RATE for chance in at_most)
+    return sum(chance < 1 - miss_rate for chance in at_most)
+
+
+def _max_bits(miss_rate: float) -> Column:
+    """``bits_tolerated`` at a row's chance of a ``flip``."""
+    steps = cosines.SIGNATURE_BITS
+    table = [bits_tolerated(math.cos(math.pi * n / steps), miss_rate) for n in range(steps + 1)]
+    return F.get(constant_array(table, "int"), F.ceil(F.col("flip") * steps).cast("int"))
 
 
 def _in_groups(nodes: DataFrame) -> DataFrame:
@@ -219,9 +228,8 @@ class _Search:
         """What ``cosines.screen`` makes of the sorted signatures of some passes."""
         signer = partial(cosines.signatures, seeds=[(self.seed, number) for number in numbers])
         signed = views.withColumn("signatures", batched(signer, "ARRAY<BINARY>", "point"))
-        steps = cosines.SIGNATURE_BITS
-        tolerated = np.array([*map(bits_tolerated, np.cos(np.linspace(0, np.pi, steps + 1)))])
-        max_bits = F.get(F.lit(tolerated), F.ceil(F.col("flip") * steps).cast("int"))
+        centred = F.when(F.col("is_centred"), _max_bits(CENTRED_SCREEN_MISS_RATE))
+        max_bits = centred.otherwise(_max_bits(SCREEN_MISS_RATE))
         own = F.posexplode(F.slice("signatures", 1, (F.col("passes") - numbers.start).cast("int")))
         columns = max_bits.alias("max_bits"), own.alias("pass", "signature")
         keys = signed.select("node", *CELL, *columns)

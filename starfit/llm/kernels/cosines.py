@@ -13,6 +13,7 @@ from starfit.llm.kernels.forest import stars
 
 SIGNATURE_BITS = 256
 SIGNATURE_BYTES = SIGNATURE_BITS // 8
+LEADING_BITS = 32
 ROWS_AT_ONCE = 128
 
 
@@ -24,6 +25,14 @@ def _units(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _planes(width: int, seed: Sequence[int]) -> np.ndarray:
+    """Random hyperplanes. Those that decide the order are at right angles, so each one halves."""
+    planes = np.random.default_rng(seed).standard_normal((width, SIGNATURE_BITS))
+    leading = slice(min(width, LEADING_BITS))
+    planes[:, leading] = np.linalg.qr(planes[:, leading]).Q
+    return planes
+
+
 def signatures(batches: Iterator[pa.Array], seeds: Sequence[Sequence[int]]) -> Iterator[pa.Array]:
     """Per vector and seed, the sides of random hyperplanes that it lies on, as a string of bits."""
     for vectors in batches:
@@ -33,8 +42,7 @@ def signatures(batches: Iterator[pa.Array], seeds: Sequence[Sequence[int]]) -> I
             rows = np.flatnonzero(np.diff(offsets) == width)
             matrix = values[ranges(offsets[rows], np.full(len(rows), width))].reshape(-1, width)
             for number, seed in enumerate(seeds):
-                planes = np.random.default_rng(seed).standard_normal((width, SIGNATURE_BITS))
-                signed[rows, number] = np.packbits(matrix @ planes > 0, axis=1)
+                signed[rows, number] = np.packbits(matrix @ _planes(width, seed) > 0, axis=1)
         edges = np.arange(0, signed.size + 1, SIGNATURE_BYTES)
         strings = from_bytes(signed.ravel(), edges, pa.binary())
         yield to_lists(strings, np.arange(len(vectors) + 1) * len(seeds))
