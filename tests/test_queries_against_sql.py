@@ -58,5 +58,7 @@ def test_a_query_without_a_statement_accepts_empty_tables(name, tables, runs):
         "archives_to_report": ("amount", [None] * 57),
         "archives_to_answers": ("answer", [0] * 12 + [6]),
         "rmse_bootstrap": ("rmse", [None] * 3),
+        "estimated_penalties": ("penalty", [None] * 4),
+        "smooth_seasonal_effect": ("effect", [0] * 366),
     }.get(name, (0, []))
     assert sorted(runs[name, tables].result()[column].to_pylist(), key=bool) == expected
