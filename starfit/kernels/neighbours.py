@@ -17,6 +17,14 @@ from starfit.kernels.vectors import flat
 
 # A task forms about this many products at a time.
 PRODUCTS_AT_ONCE = 2**20
+# The asked slots of one block, and the rated slots and residuals of the other.
+FROM_FIRST = ["asked", "other_slots", "other_values"]
+FROM_SECOND = ["other_asked", "slots", "values"]
+
+
+def _slots(lists: pa.Array) -> np.ndarray:
+    """Slots travel in 16 bits, which is too few to reckon with."""
+    return flat(lists).astype(np.int32)
 
 
 def _crossed(users: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -52,8 +60,8 @@ class Tile:
     def add_users(self, batches: Batches) -> Tile:
         """Add the products of each user's entries in the two blocks, as the users stream by."""
         for users in batches:
-            rows, values = flat(users["slots"]) * len(self.products), flat(users["values"])
-            columns, other_values = flat(users["other_slots"]), flat(users["other_values"])
+            rows, values = _slots(users["slots"]) * len(self.products), flat(users["values"])
+            columns, other_values = _slots(users["other_slots"]), flat(users["other_values"])
             for own, beside in _crossed(users):
                 cells = rows[own] + columns[beside]
                 np.add.at(self.products.ravel(), cells, values[own] * other_values[beside])
@@ -74,6 +82,15 @@ class Tile:
             np.add.at(self.counts.ravel(), flat(shares["cells"]), flat(shares["counts"]))
         return self
 
+    def normalise(self, batches: Batches) -> Tile:
+        """Turn the sums into cosines, given the lengths of each ``block`` as its ``values``."""
+        for blocks in batches:
+            for block in blocks.to_pylist():
+                for own, side in zip(self.blocks, (self.products, self.products.T)):
+                    if own == block["block"]:
+                        side[block["slots"]] /= np.array(block["values"])[:, None]
+        return self
+
     def nearest(self, k: int, decimals: int) -> Batches:
         """Each movie's ``k`` greatest positive cosines; among equals, the lowest slots."""
         for own, other, cosines, counts in self._sides():
@@ -88,14 +105,15 @@ class Tile:
     def neighbours(self, questions: Batches, k: int, decimals: int) -> Batches:
         """For each movie that a user asks about, the ``k`` nearest of those that the user rated.
 
-        A question has the asked ``slots`` of one ``block``, and the rated ones of the other.
+        The slots that are asked about in either block meet the rated ones of the other.
         """
         sides = {own: (other, cosines) for own, other, cosines, _ in self._sides()}
         for batch in questions:
             for own, (other, cosines) in sides.items():
-                users = batch.filter(batch["block"].to_numpy() == own)
-                askers = users["user_id"].take(users["slots"].value_parent_indices())
-                rows, columns = flat(users["slots"]), flat(users["other_slots"])
+                users = batch.select(FROM_FIRST if own == self.blocks[0] else FROM_SECOND)
+                users = users.rename_columns(["slots", "other_slots", "other_values"])
+                askers = batch["user_id"].to_numpy().repeat(users["slots"].value_lengths())
+                rows, columns = _slots(users["slots"]), _slots(users["other_slots"])
                 for asked, rated in _crossed(users):
                     found = cosines[rows[asked], columns[rated]]
                     best = _best_of_each(asked, found.round(decimals), columns[rated], k)

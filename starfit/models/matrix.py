@@ -66,10 +66,8 @@ def residuals_by_user(
     return joined.transform(lambda rows: rows.select(*PAIR, residual))
 
 
-def pair_residuals(
-    model: AdditiveModel, ratings: DataFrame, hot: HotKeys | None = None
-) -> KeyGroups:
+def pair_residuals(model: AdditiveModel, ratings: DataFrame) -> KeyGroups:
     """Like ``residuals_by_user``, with the mean of a pair's residuals as its single entry."""
     mean = F.avg("residual").alias("residual")
-    residuals = residuals_by_user(model, ratings, hot)
+    residuals = residuals_by_user(model, ratings)
     return residuals.transform(lambda rows: rows.groupBy(*PAIR).agg(mean))

@@ -2,14 +2,14 @@
 
 The cosines are exact and all users count. Movies are dealt into blocks, and a task streams users'
 entries into one fixed tile of a block against a block. So no pair of ratings is ever shuffled, and
-the products of even the busiest user are spread over all tiles. Questions about neighbours go to
-the tiles too and are answered there, so the cosines are never stored.
+the products of even the busiest user are spread over all tiles. Questions about neighbours travel
+with their users' entries and are answered in the tiles, so the cosines are never stored.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -21,11 +21,11 @@ from starfit.functions.numeric import RANKING_DECIMALS, clamp
 from starfit.kernels.batches import Batches, groups
 from starfit.kernels.neighbours import Tile
 from starfit.models.additive import AdditiveModel
-from starfit.models.matrix import cached_matrix, pair_residuals
+from starfit.models.matrix import cached_matrix, residuals_by_user
 from starfit.operators.groups import KeyGroups
 from starfit.operators.lookup import Lookup
 from starfit.operators.ranking import top_per_group, with_place
-from starfit.operators.reshape import stack_labelled
+from starfit.operators.reshape import stack
 from starfit.operators.skew import HotKeys
 from starfit.schemas import PAIR
 from starfit.sources.scratch import checkpointed
@@ -42,6 +42,9 @@ NEAREST = "index BIGINT, other BIGINT, n_common BIGINT, similarity DOUBLE"
 NEIGHBOURS = (
     "user_id BIGINT, index INT, others ARRAY<INT>, cosines ARRAY<DOUBLE>, residuals ARRAY<DOUBLE>"
 )
+# What a row is used for in its tile, in the order in which the tile needs them.
+ADD_USERS, ADD_SHARES, NORMALISE, ANSWER = range(4)
+BUILDERS = {ADD_USERS: Tile.add_users, ADD_SHARES: Tile.add_shares, NORMALISE: Tile.normalise}
 
 Finish = Callable[[Tile, Batches], Batches]
 
@@ -92,9 +95,12 @@ def predict_from_neighbours(
     votes, weight = total(lambda x: x["cosines"] * x["residuals"]), total(lambda x: x["cosines"])
     outcome = {"n_neighbours": F.array_size("best"), "correction": votes / (weight + damping)}
     answer, keys = partial(Tile.neighbours, k=k, decimals=RANKING_DECIMALS), ("user_id", "index")
-    with _tiled(model, ratings, min_raters, entries_per_shard) as matrix:
-        answers = matrix.from_tiles(answer, NEIGHBOURS, matrix.questions(holdout))
-        gathered = answers.groupBy(*keys).agg(F.collect_list(F.struct(*lists)).alias("answers"))
+    with _tiled(model, ratings, min_raters, entries_per_shard, holdout) as matrix:
+        answers = matrix.from_tiles(answer, NEIGHBOURS).withColumn("block", matrix.block)
+        # A tile answers a pair once, so there is nothing to combine early. One user's answers for a
+        # block repeat the same residuals, and compress well if they stay together.
+        by_pair = answers.repartition("user_id", "block").groupBy(*keys, "block")
+        gathered = by_pair.agg(F.collect_list(F.struct(*lists)).alias("answers"))
         judged = gathered.withColumns(lists).withColumn("best", best).withColumns(outcome)
         corrections = Lookup.of(judged.select(*keys, *outcome), *keys)
     indexed = matrix.movies.select("index").attach(model.attach(holdout, known_only=True))
@@ -117,94 +123,135 @@ class _TiledMatrix:
     """Residuals by user, and the compared movies with their ``index`` and vector ``length``."""
 
     entries: KeyGroups
-    hot_users: HotKeys
+    has_questions: bool
     movies: Lookup
     n_blocks: int
     block_size: int
     n_shards: int
 
-    def questions(self, pairs: DataFrame) -> DataFrame:
-        """Per user and tile, the movies asked about in one block and the residuals in the other."""
-        asked = KeyGroups.around(pairs.select(*PAIR), self.hot_users)
-        asked = self._segments(asked.transform(lambda rows: rows.distinct()), F.lit(0.0))
-        crossed = self._crossed(asked, self._segments(self.entries, F.col("residual")))
-        return crossed.withColumn("user_id", F.expr("bigint(user_id)")).drop("values", "other")
-
-    def from_tiles(self, finish: Finish, schema: str, asked: DataFrame | None = None) -> DataFrame:
-        """What ``finish`` makes of each complete tile and of the ``questions`` that it is asked."""
-        own = self._segments(self.entries, F.col("residual") / F.col("length"))
-        parts = self._crossed(own, own).where("block <= other").drop("user_id", "block", "other")
-        if self.n_shards > 1:
-            parts = self._summed(parts).withColumn("shard", F.lit(0))
-            if asked is not None:
-                each_shard = F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1)))
-                parts = self._summed(parts).withColumn("shard", each_shard)
-        return self._in_tasks(parts, finish, schema, asked)
-
-    def _segments(self, entries: KeyGroups, value: Column) -> KeyGroups:
-        """Per user and ``block``, the ``slots`` of the compared movies and their ``values``."""
-        block = (F.col("index") % self.n_blocks).alias("block")
-        entry = F.struct(F.expr(f"int(index div {self.n_blocks}) AS slot"), value.alias("value"))
+    @property
+    def block(self) -> Column:
+        """The block of a movie's ``index``."""
+        return (F.col("index") % self.n_blocks).alias("block")
+
+    @property
+    def slot(self) -> Column:
+        """The place of a movie's ``index`` in its block."""
+        return F.expr(f"smallint(index div {self.n_blocks})").alias("slot")
+
+    @property
+    def tile(self) -> Column:
+        """The number of the tile in which a ``block`` meets an ``other``."""
+        return F.least("block", "other") * self.n_blocks + F.greatest("block", "other")
+
+    def from_tiles(self, finish: Finish, schema: str) -> DataFrame:
+        """What ``finish`` makes of each complete tile and of the users who ask about its movies."""
+        users, lengths = self._crossed(self._segments()), self._lengths()
+        if self.n_shards == 1:
+            return self._in_tasks([users, lengths], finish, schema)
+        whole = [self._summed([_only(ADD_USERS, users)]), lengths]
+        if not self.has_questions:
+            return self._in_tasks(whole, finish, schema)
+        each_shard = F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1)))
+        tiles = self._summed(whole).withColumn("shard", each_shard)
+        askers = _only(ANSWER, users.where(F.array_contains("uses", ANSWER)))
+        return self._in_tasks([tiles, askers], finish, schema)
+
+    def _segments(self) -> KeyGroups:
+        """Per user and ``block``, the rated ``slots``, their ``values`` and the ``asked`` slots."""
+        entry = F.when(F.col("residual").isNotNull(), F.struct(self.slot, "residual"))
+        rated = F.collect_list(entry).alias("rated")
+        asked = F.collect_list(F.when(F.col("is_asked"), self.slot)).alias("asked")
+        lists = "rated.slot slots", "rated.residual values", "asked"
 
         def gather(rows: DataFrame) -> DataFrame:
-            by_block = self.movies.attach(rows, "inner").groupBy("user_id", block)
-            gathered = by_block.agg(F.collect_list(entry).alias("row"))
-            return gathered.selectExpr("user_id", "block", "row.slot slots", "row.value values")
-
-        return entries.transform(gather)
-
-    def _crossed(self, own: KeyGroups, others: KeyGroups) -> DataFrame:
-        """Each user's segments side by side, with the ``tile`` and ``shard`` that they go to."""
-        names = "user_id", "other", "other_slots", "other_values"
-        pairs = own.join(others.transform(lambda rows: rows.toDF(*names)), "user_id").rows()
-        tile = F.least("block", "other") * self.n_blocks + F.greatest("block", "other")
-        shard = F.pmod(F.hash("user_id"), F.lit(self.n_shards))
-        return pairs.withColumns({"tile": tile, "shard": shard})
-
-    def _summed(self, parts: DataFrame) -> DataFrame:
-        return self._in_tasks(parts, lambda tile, _: tile.shares(), SHARES)
-
-    def _in_tasks(
-        self, parts: DataFrame, finish: Finish, schema: str, asked: DataFrame | None = None
-    ) -> DataFrame:
-        """A task per tile and shard adds up users or shares, and then streams the questions by."""
+            by_block = self.movies.attach(rows, "inner").groupBy("user_id", self.block)
+            return by_block.agg(rated, asked).selectExpr("user_id", "block", *lists)
+
+        return self.entries.transform(gather)
+
+    def _crossed(self, segments: KeyGroups) -> DataFrame:
+        """One row per user and ``tile``, with the segments of both blocks side by side."""
+        names = "user_id", "other", "other_slots", "other_values", "other_asked"
+        pairs = segments.join(segments.transform(lambda rows: rows.toDF(*names)), "user_id").rows()
+        asks = F.array_size("asked") + F.array_size("other_asked") > 0
+        routing = {
+            "tile": self.tile,
+            "shard": F.pmod(F.hash("user_id"), F.lit(self.n_shards)),
+            "uses": F.when(asks, F.lit([ADD_USERS, ANSWER])).otherwise(F.lit([ADD_USERS])),
+            "user_id": F.when(asks, F.col("user_id").cast("bigint")),
+        }
+        return pairs.where("block <= other").withColumns(routing).drop("block", "other")
+
+    def _lengths(self) -> DataFrame:
+        """Each block's ``slots`` with their lengths as ``values``, once for each of its tiles."""
+        movies = F.collect_list(F.struct(self.slot, "length")).alias("movies")
+        blocks = self.movies.rows.groupBy(self.block).agg(movies)
+        each_block = F.explode(F.sequence(F.lit(0), F.lit(self.n_blocks - 1)))
+        tiles = blocks.withColumn("other", each_block).withColumn("tile", self.tile)
+        lists = "movies.slot slots", "movies.length values"
+        return _only(NORMALISE, tiles.selectExpr("tile", "0 shard", "block", *lists))
+
+    def _summed(self, parts: Sequence[DataFrame]) -> DataFrame:
+        shares = self._in_tasks(parts, lambda tile, _: tile.shares(), SHARES)
+        return _only(ADD_SHARES, shares.withColumn("shard", F.lit(0)))
+
+    def _in_tasks(self, parts: Sequence[DataFrame], finish: Finish, schema: str) -> DataFrame:
+        """A task per tile and shard builds the tile, and then streams the askers by.
+
+        A row with two ``uses`` is shuffled once, and only repeated where it has arrived.
+        """
         empty = partial(Tile.empty, n_blocks=self.n_blocks, size=self.block_size)
-        add = Tile.add_shares if "cells" in parts.columns else Tile.add_users
 
         def work(batches: Batches) -> Batches:
             for number, rows in groups(batches, "tile"):
-                tile, questions = empty(number), iter(())
-                for is_question, some in groups(rows, "is_question"):
-                    if is_question:
-                        questions = some
+                tile, askers = empty(number), iter(())
+                for use, some in groups(rows, "use"):
+                    if use == ANSWER:
+                        askers = some
                         break
-                    add(tile, some)
-                yield from finish(tile, questions)
+                    BUILDERS[use](tile, some)
+                yield from finish(tile, askers)
 
         first, second = F.expr(f"tile div {self.n_blocks}"), F.col("tile") % self.n_blocks
         task = (second * (second + 1) / 2 + first) * self.n_shards + F.col("shard")
-        kinds = {False: parts} if asked is None else {False: parts, True: asked}
         return (
-            stack_labelled("is_question", kinds)
+            stack(parts)
             .repartitionById(math.comb(self.n_blocks + 1, 2) * self.n_shards, task.cast("int"))
-            .sortWithinPartitions("tile", "is_question")
+            .withColumn("use", F.explode("uses"))
+            .drop("uses")
+            .sortWithinPartitions("tile", "use")
             .mapInArrow(work, schema)
         )
 
 
+def _only(use: int, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("uses", F.lit([use]))
+
+
 @contextmanager
 def _tiled(
-    model: AdditiveModel, ratings: DataFrame, min_raters: int, entries_per_shard: int
+    model: AdditiveModel,
+    ratings: DataFrame,
+    min_raters: int,
+    entries_per_shard: int,
+    asked: DataFrame | None = None,
 ) -> Iterator[_TiledMatrix]:
-    raters, length = F.count("*").alias("raters"), F.sqrt(F.sum(F.col("residual") ** 2))
+    """The ``asked`` pairs join the ratings as rows without stars, and so share their shuffle."""
+    residual = F.col("residual")
+    raters, length = F.count(residual).alias("raters"), F.sqrt(F.sum(residual**2))
     is_compared = (F.col("raters") >= min_raters) & (F.col("length") > ZERO_LENGTH)
     cores = ratings.sparkSession.sparkContext.defaultParallelism
-    hot = HotKeys.of(ratings, ["user_id"])
-    with cached_matrix(pair_residuals(model, ratings, hot)) as matrix:
+    rows = ratings if asked is None else stack([ratings, asked.select(*PAIR)])
+    hot = HotKeys.of(rows, ["user_id"])
+    entry = F.avg(residual).alias("residual"), F.bool_or(residual.isNull()).alias("is_asked")
+    by_user = residuals_by_user(model, rows, hot)
+    with cached_matrix(by_user.transform(lambda part: part.groupBy(*PAIR).agg(*entry))) as matrix:
         lengths = matrix.entries.rows().groupBy("movie_id").agg(raters, length.alias("length"))
         placed = with_place(lengths.where(is_compared), ["movie_id"], dtype="bigint")
         movies = Lookup.of(placed.withColumn("index", F.col("place") - 1).drop("place"), "movie_id")
-        n_movies, n_entries = (n or 1 for n in movies.rows.agg(raters, F.sum("raters")).first())
+        sizes = movies.rows.agg(F.count("*"), F.sum("raters")).first()
+        n_movies, n_entries = (n or 1 for n in sizes)
         wanted_shards = math.ceil(n_entries / entries_per_shard)
         n_tasks = min(max(cores, wanted_shards), TASKS_PER_CORE * cores)
         # More blocks repeat the entries, and more shards of users repeat the tiles. Shards are used
@@ -212,4 +259,5 @@ def _tiled(
         n_shards = max(1, min(wanted_shards, n_entries // n_movies**2, cores))
         n_blocks = max(math.isqrt(2 * n_tasks // n_shards), math.ceil(n_movies / MOVIES_PER_BLOCK))
         block_size = math.ceil(n_movies / n_blocks)
-        yield _TiledMatrix(matrix.entries, hot, movies, n_blocks, block_size, n_shards)
+        has_questions = asked is not None
+        yield _TiledMatrix(matrix.entries, has_questions, movies, n_blocks, block_size, n_shards)
