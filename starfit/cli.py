@@ -45,6 +45,7 @@ ARGUMENTS = {
     "text": {"help": "folder or glob of '::'-delimited text files"},
     "movie_text": {"help": "folder or glob of '::'-delimited catalogue files"},
     "rows": {"help": "Parquet file or folder of ratings, or a table that another command saved"},
+    "regex": {"action": "store_true", "help": "take title fragments as regular expressions"},
     "subset": {
         "help": "which of the sets saved in --rows to use",
         "choices": ("working", "train", "test", "validation"),
@@ -182,14 +183,18 @@ def score_serving(spark: SparkSession, registry: str, rows: str) -> DataFrame:
 
 @command
 def questions(
-    spark: SparkSession, tables: str, rows: str | None = None, subset: str | None = None
+    spark: SparkSession,
+    tables: str,
+    rows: str | None = None,
+    subset: str | None = None,
+    regex: bool = False,
 ) -> DataFrame:
     """Answer the standard questions. Rows that have titles and genres need no catalogue."""
     source = Tables(spark, tables)
     rows = rows or source.path("ratings")
     ratings = prepare.SavedSets(spark, rows).read_set(subset) if subset else read_table(spark, rows)
     movies = None if {"title", "genres"} <= set(ratings.columns) else source.movies
-    return answer_questions(complete(ratings), movies, source.read("title_candidates"))
+    return answer_questions(complete(ratings), movies, source.read("title_candidates"), regex=regex)
 
 
 @command

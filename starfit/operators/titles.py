@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.text import character_runs, matches
 from starfit.operators.lookup import Lookup
 from starfit.operators.ranking import with_place
+from starfit.operators.reshape import literal_rows, stack
+from starfit.sources.scratch import checkpointed
 
 # Titles and fragments are joined on runs of at most this many characters.
 ANCHOR_LENGTH = 4
+# One pass over the titles tries this many regular expressions, each compiled once per task.
+PATTERNS_PER_PASS = 100
 
 
 def search_titles(ratings: DataFrame, movies: DataFrame, pattern: str) -> DataFrame:
@@ -19,12 +25,14 @@ def search_titles(ratings: DataFrame, movies: DataFrame, pattern: str) -> DataFr
     return Lookup.of_stored(found, "movie_id").attach(ratings, "inner")
 
 
-def candidate_counts(per_movie: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Per candidate, the ratings ``n`` of titles that contain its literal ``fragment``.
+def candidate_counts(per_movie: DataFrame, candidates: DataFrame, regex: bool = False) -> DataFrame:
+    """Per candidate, the ratings ``n`` of titles that contain its ``fragment``.
 
-    ``is_top`` marks the most rated candidate, the lowest ``candidate_id`` among equals.
+    Fragments are literal text, or with ``regex`` regular expressions, as in ``search_titles``. A
+    null one matches nothing. ``is_top`` marks the most rated candidate, the lowest ``candidate_id``
+    among equals.
     """
-    matched = _fragment_matches(per_movie, candidates)
+    matched = (_pattern_matches if regex else _fragment_matches)(per_movie, candidates)
     counts = matched.groupBy("candidate_id").agg(F.sum("n").alias("n"))
     listed = candidates.join(counts, "candidate_id", "left").select(
         "candidate_id", "label", F.coalesce("n", F.lit(0)).alias("n")
@@ -45,3 +53,26 @@ def _fragment_matches(per_movie: DataFrame, candidates: DataFrame) -> DataFrame:
     runs = F.concat(*[character_runs(F.col("title"), length) for length in lengths])
     titles = per_movie.withColumn("anchor", F.explode(F.array_distinct(runs)))
     return titles.join(anchored, "anchor").where(F.contains("title", "fragment"))
+
+
+def _pattern_matches(per_movie: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates whose expression matches any title, with the ratings ``n`` of those titles.
+
+    An expression has no fixed text to join on, so the distinct ones are taken in blocks. A block
+    scans the distinct titles where they lie, and only its totals are shuffled and kept. A broken
+    expression raises its syntax error before any task has tried it.
+    """
+    spark, n = per_movie.sparkSession, F.sum("n").alias("n")
+
+    def hit(pattern: str) -> Column:
+        spark._jvm.java.util.regex.Pattern.compile(pattern)
+        return F.when(matches(F.col("title"), pattern), pattern)
+
+    titles = checkpointed(per_movie.groupBy("title").agg(n))
+    patterns = candidates.select("fragment").dropna().distinct().toLocalIterator()
+    totals = [literal_rows(spark, [], "fragment STRING, n BIGINT")]
+    for block in batched(patterns, PATTERNS_PER_PASS):
+        hits = [hit(row.fragment) for row in block]
+        found = titles.select(F.explode(F.array(*hits)).alias("fragment"), "n").dropna()
+        totals.append(checkpointed(found.groupBy("fragment").agg(n)))
+    return candidates.select("candidate_id", "fragment").join(stack(totals), "fragment")

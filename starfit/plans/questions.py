@@ -22,12 +22,14 @@ def answer_questions(
     candidates: DataFrame,
     rating_values: Sequence[float] = ASKED_RATINGS,
     words: Sequence[str] = genres.MAIN_GENRES,
+    regex: bool = False,
 ) -> DataFrame:
     """Rows of ``question``, ``item``, ``rating`` and ``answer``.
 
     The ratings are scanned twice: for their distinct users, and for counts per movie and rating
     value, from which all other answers follow. Without ``movies``, each rating must have its own
-    ``title`` and ``genres``, which may differ between ratings of one movie.
+    ``title`` and ``genres``, which may differ between ratings of one movie. With ``regex``, the
+    candidates' fragments are regular expressions.
     """
     movie = ["movie_id", *(DESCRIPTION if movies is None else ())]
     counts = checkpointed(ratings.groupBy(*movie, "rating").agg(F.count("*").alias("n")))
@@ -39,7 +41,7 @@ def answer_questions(
         {"item": "columns", "n": len(RATING_COLUMNS + DESCRIPTION)},
     ]
     as_text = F.regexp_replace(F.col("rating").cast("string"), r"\.0$", "")
-    most_rated = titles.candidate_counts(per_movie, candidates).where("is_top")
+    most_rated = titles.candidate_counts(per_movie, candidates, regex).where("is_top")
     stars = profile.whole_and_fractional(counts).toDF("whole", "fractional", "total")
     by_item = {
         "shape": summarise(counts, shape),

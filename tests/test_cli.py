@@ -94,6 +94,18 @@ def test_a_prepared_set_answers_questions_without_a_catalogue(spark, odd_folder,
     assert_same_rows(later, loading.archives_to_answers(spark, odd_folder).toArrow())
 
 
+def test_questions_take_regular_expressions(spark, tmp_path):
+    rows = {
+        "ratings": [(1, 1, 4.0, 0), (2, 1, 3.0, 0), (1, 2, 5.0, 0)],
+        "movies": [(1, "Mr. Ox (1950)", "Drama"), (2, "Mrs Ox (1960)", "Drama")],
+        "title_candidates": [(1, "one", "Mrs"), (2, "both", r"Ox \(19[56]0\)")],
+    }
+    folder = odd_tables.write(tmp_path, rows)
+    answers = saved(tmp_path / "answers", "questions", folder, "--regex").to_pylist()
+    best = [(row["item"], row["answer"]) for row in answers if row["question"] == "most_rated"]
+    assert best == [("both", 3)]
+
+
 def test_a_saved_split_feeds_the_study_its_report_and_later_scoring(spark, odd_folder, tmp_path):
     def expected(statement):
         return duck(odd_folder).sql(statement).to_arrow_table()
