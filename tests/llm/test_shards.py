@@ -71,6 +71,27 @@ def test_odd_rows(no_broadcast, tokenizer, tmp_path):
     assert in_order(found) == in_order(expected)
 
 
+def test_the_texts_are_read_twice(spark, tokenizer, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(n, f"text {n}") for n in range(100)]).select("doc_id", "text")
+    TokenShards.write(docs.mapInArrow(counted, docs.schema), str(tmp_path / "s"), tokenizer, END)
+    assert reads.value == 200
+
+
+def test_tasks_get_equal_shares_of_text_if_long_documents_lie_together(spark, tokenizer, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(n, "word " * (2000 if n < 10 * cores else 1)) for n in range(200 * cores)]
+    shards = TokenShards.write(documents(spark, rows), str(tmp_path / "s"), tokenizer, END)
+    sizes = [size for _, size in shards.rows.groupBy("part").sum("n_tokens").collect()]
+    assert max(sizes) < 1.2 * sum(sizes) / cores
+
+
 def test_no_rows(spark, tokenizer, tmp_path):
     shards = TokenShards.write(documents(spark, []), str(tmp_path / "shards"), tokenizer, END)
     assert shards.documents().count() == shards.tokens_at([]).count() == 0
