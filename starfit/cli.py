@@ -162,7 +162,7 @@ def count_deliveries(spark: SparkSession, tables: str, text: str, output: str) -
     counts = RatingCounts(spark, output)
     if not counts.exists():
         counts.start(Tables(spark, tables).ratings)
-    return counts.add(lines.read_lines(spark, text)).report()
+    return counts.add(lines.read_lines(spark, text, with_path=True)).report()
 
 
 @command

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starfit.operators import bitmaps
 from starfit.operators.enrich import sum_totals
 from starfit.operators.lookup import Lookup
-from starfit.operators.reshape import literal_rows, stack
+from starfit.operators.reshape import literal_rows, stack, stack_labelled
 from starfit.sources.lines import parse_rating_lines
 from starfit.sources.scratch import measure, written
 from starfit.sources.versions import Version, VersionedFolder
@@ -50,17 +50,18 @@ class RatingCounts:
 
         A file is known by its name together with its lines. So deliveries may overlap or come
         again, and a name may be used anew, but a file must not grow once it has been delivered.
+        Files that share a name within one delivery need a ``path`` that tells them apart.
         """
-        checksum = F.sum(F.xxhash64("raw_line").cast("decimal(28, 0)")).alias("checksum")
-        files = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"), checksum)
-        new_files = Lookup.of(files.subtract(self._read("files")), "file_name", null_safe=True)
+        if "path" not in lines.columns:
+            lines = lines.withColumn("path", F.col("file_name"))
+        new_files = self._uncounted_files(lines)
         if not new_files.size:
             return self
         delivered = _summarised(parse_rating_lines(new_files.attach(lines, "left_semi")))
         fresh = written(bitmaps.difference(delivered, self._read("words"), MOVIE))
         versions = self._versions()
         counts = stack([versions[0].read("counts"), _counts(delivered, fresh)])
-        self._publish(fresh, counts, new_files.rows, first=versions[-1].number)
+        self._publish(fresh, counts, new_files.rows.drop("path"), first=versions[-1].number)
         if len(versions) >= DELIVERIES_PER_COMPACTION:
             self.compact()
         return self
@@ -91,6 +92,15 @@ class RatingCounts:
         raters = bitmaps.merged(groups.attach(self._read("words"), "inner"), [group])
         return raters.groupBy(group).agg(bitmaps.cardinality().alias("n_users"))
 
+    def _uncounted_files(self, lines: DataFrame) -> Lookup:
+        """The new files by ``path``. One that lies in several places goes by the first of them."""
+        checksum = F.sum(F.xxhash64("raw_line").cast("decimal(28, 0)")).alias("checksum")
+        files = lines.groupBy("path", "file_name").agg(F.count("*").alias("n_lines"), checksum)
+        counted = self._read("files")
+        both = stack_labelled("is_new", {True: files, False: counted}).groupBy(*counted.columns)
+        judged = both.agg(F.min("path").alias("path"), F.bool_and("is_new").alias("is_new"))
+        return Lookup.of(judged.where("is_new").drop("is_new"), "path", null_safe=True)
+
     def _versions(self) -> list[Version]:
         """The deliveries since the last save in one piece, newest first, and then that save."""
         latest = self.folder.latest()

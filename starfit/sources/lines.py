@@ -96,13 +96,14 @@ def _placed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select(file_name(), _raw_line(), "path", "block", position)
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, with_path: bool = False) -> DataFrame:
     """``file_name`` and ``raw_line`` for each line, ended by LF or CRLF, in or below a folder.
 
     A single file or a glob will do too. Files count whatever their names, except Hadoop's own
-    markers and checksums.
+    markers and checksums. A file's ``path`` tells it from its namesakes in other subfolders.
     """
-    return _placed_lines(spark, folder).select("file_name", "raw_line")
+    lines = _placed_lines(spark, folder).select("file_name", "raw_line", "path")
+    return lines if with_path else lines.drop("path")
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:

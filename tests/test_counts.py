@@ -5,6 +5,7 @@ import pytest
 from starfit import schemas
 from starfit.plans import counts as summaries
 from starfit.plans.counts import RatingCounts
+from starfit.sources.lines import read_lines
 from tests.odd_tables import as_lines
 from tests.support import Stop, frame, in_order, stop_before_publishing, tuples
 
@@ -53,6 +54,17 @@ def test_overlapping_stopped_or_repeated_deliveries_count_once(no_broadcast, tmp
     assert summary.folder.latest().notes == {"first": None}
 
 
+def test_namesakes_in_a_growing_inbox_count_once_each(spark, tmp_path):
+    summary, inbox = RatingCounts(spark, str(tmp_path / "counts")), tmp_path / "inbox"
+    summary.start(frame(spark, STORED))
+    for arrivals in ({"monday": "a.dat"}, {"tuesday": "b.dat", "tuesday-again": "b.dat"}):
+        for day, name in arrivals.items():
+            (inbox / day).mkdir(parents=True)
+            (inbox / day / "ratings.dat").write_text("\n".join(as_lines(FILES[name])))
+        summary.add(read_lines(spark, str(inbox), with_path=True))
+    assert tuples(summary.report()) == in_order(recount(STORED, FILES["a.dat"] + FILES["b.dat"]))
+
+
 def test_a_name_may_be_used_anew_and_audiences_are_exact(spark, tmp_path):
     summary = RatingCounts(spark, str(tmp_path)).start(frame(spark, [], schemas.RATINGS))
     for rows in (FILES["a.dat"], FILES["b.dat"]):
