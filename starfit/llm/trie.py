@@ -97,9 +97,11 @@ def _steps(turns: DataFrame, ids: DataFrame) -> DataFrame:
     """
     counts = turns.groupBy("conv_id", "turn").count()
     tied = Lookup.of(counts.where("count > 1"), "conv_id", "turn", null_safe=True)
+    # Copies of a row may stand in any order. Numbering them lets ranges cut through them.
+    among_ties = F.struct("role", "text", F.monotonically_increasing_id())
     narrow = tied.attach(turns).select(
         "conv_id",
-        F.struct("turn", F.when(F.col("count") > 1, F.struct("role", "text"))).alias("order"),
+        F.struct("turn", F.when(F.col("count") > 1, among_ties)).alias("order"),
         F.regexp_count("text", F.lit(WORD)).cast("bigint").alias("n_words"),
         *[_turn_hash(half).alias(half) for half in HALVES],
     )

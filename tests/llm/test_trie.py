@@ -15,8 +15,9 @@ from starfit.llm.kernels.lists import contract
 from starfit.llm.lists import sums_before
 from starfit.llm.trie import PrefixTrie
 from starfit.llm.trie_sql import trie_nodes
+from starfit.operators.ranking import with_place
 from tests.llm.corpus import documents
-from tests.support import arrow_table, frame, in_order, tuples
+from tests.support import arrow_table, frame, in_order, largest_partition_share, tuples
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 COUNTS = "n_convs", "n_children", "n_leaves", "saved_tokens"
@@ -87,6 +88,16 @@ def test_the_statement_matches_brute_force_too():
     assert in_order(found) == in_order(brute_force(sequences(rows)))
 
 
+def test_many_copies_of_one_turn_are_ordered_by_many_tasks(spark, monkeypatch):
+    def in_even_ranges(rows, order, **options):
+        assert largest_partition_share(rows.repartitionByRange(8, *order)) < 0.3
+        return with_place(rows, order, **options)
+
+    monkeypatch.setattr(trie, "with_place", in_even_ranges)
+    nodes = PrefixTrie.of(frame(spark, [(1, None, "user", "hi")] * 2000, TURNS)).nodes
+    assert tuples(nodes.select("depth", "n_leaves")) == [(depth, 1) for depth in range(2001)]
+
+
 def test_no_conversations_give_no_nodes(spark):
     assert PrefixTrie.of(documents(spark, [], TURNS)).with_end_digests().isEmpty()
 
