@@ -14,7 +14,7 @@ from starfit.llm.exact import drop_exact_duplicates
 from starfit.llm.language import fit_languages, identify_languages
 from starfit.llm.lines import drop_repeated_lines
 from starfit.llm.mixing import Weights, apply_mix, plan_mix
-from starfit.llm.neighbours import nearest_neighbours
+from starfit.llm.neighbours import PrefixForest
 from starfit.llm.quality import fit_quality, score_quality
 from starfit.llm.search import SearchIndex
 from starfit.llm.shards import TokenShards
@@ -24,6 +24,7 @@ from starfit.llm.toxicity import fit_toxicity, score_toxicity
 from starfit.llm.trie import PrefixTrie
 from starfit.llm.vocabulary import load_tokenizer
 from starfit.session import build_session
+from starfit.sources.versions import VersionedFolder
 
 SCORERS = {"language": identify_languages, "quality": score_quality, "toxicity": score_toxicity}
 DEDUPLICATORS = {
@@ -114,12 +115,20 @@ def search(spark: SparkSession, saved: str, items: str, output: str, top: int =
     SearchIndex.open(spark, saved).search(spark.read.parquet(items), top).write.parquet(output)
 
 
+def forest(spark: SparkSession, vectors: str, saved: str) -> None:
+    """Index vectors once, for any number of later searches for neighbours."""
+    PrefixForest.of(spark.read.parquet(vectors)).save(saved)
+
+
 def neighbours(
     spark: SparkSession, vectors: str, asked: str, output: str, top: int = 10, recall: float = 0.95
 ) -> None:
-    """Write the vectors that have the largest inner products with each of the asked."""
-    tables = map(spark.read.parquet, (vectors, asked))
-    nearest_neighbours(*tables, top, recall).write.parquet(output)
+    """Write the largest inner products of the asked with plain vectors or a saved forest."""
+    if VersionedFolder(spark, vectors).is_used():
+        trees = PrefixForest.open(spark, vectors)
+    else:
+        trees = PrefixForest.of(spark.read.parquet(vectors))
+    trees.nearest(spark.read.parquet(asked), top, recall).write.parquet(output)
 
 
 def trie(spark: SparkSession, turns: str, output: str) -> None:
@@ -131,7 +140,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Each is a function, and its parameters are the command's arguments."""
     parser = argparse.ArgumentParser(prog="starfit.llm", description=__doc__)
     commands = parser.add_subparsers(metavar="command", required=True)
-    for function in (train, score, dedup, mix, shards, index, search, neighbours, trie):
+    for function in (train, score, dedup, mix, shards, index, search, forest, neighbours, trie):
         own = commands.add_parser(function.__name__, help=function.__doc__)
         own.set_defaults(function=function)
         for name, parameter in list(inspect.signature(function).parameters.items())[1:]:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfit.llm.documents import prefer_small_batches
@@ -24,6 +24,7 @@ from starfit.llm.vectors import dot, is_usable
 from starfit.operators.ranking import top_per_group
 from starfit.operators.reshape import stack, stack_labelled
 from starfit.sources.scratch import written, written_with
+from starfit.sources.versions import VersionedFolder
 
 # A shard has about this many rows or components at most. Cores share the rows if each gets some.
 SHARD_ROWS = 2**16
@@ -31,15 +32,15 @@ SHARD_COMPONENTS = 2**22
 ROWS_WORTH_A_CORE = 2048
 # A block of queries, copied to all shards, has as many rows as the index or else this many.
 FEWEST_COPIES = 2**24
+RECALL = 0.95
 FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.95
+    vectors: DataFrame, queries: DataFrame, k: int, recall: float = RECALL
 ) -> DataFrame:
     """Index the vectors and ``search`` them with the effort that gives about this recall."""
-    index = PrefixForest.of(vectors)
-    return index.search(queries, k, index.effort_for(recall, queries, k))
+    return PrefixForest.of(vectors).nearest(queries, k, recall)
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,23 @@ class PrefixForest:
         shards, [last] = written_with(shards, F.max("shard"))
         return cls(shards, n, (last or 0) + 1, n_trees, seed)
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> PrefixForest:
+        """The index that was last saved completely in a folder."""
+        version = VersionedFolder(spark, folder).latest()
+        if "shards" not in version.schemas:
+            raise ValueError(f"{folder} holds no index of vectors")
+        return cls(version.read("shards"), **version.notes)
+
+    def save(self, folder: str) -> None:
+        """Keep the index as a folder's next version, for searches that lack the vectors."""
+        notes = {name: value for name, value in vars(self).items() if name != "shards"}
+        VersionedFolder(self.shards.sparkSession, folder).publish({"shards": self.shards}, notes)
+
+    def nearest(self, queries: DataFrame, k: int, recall: float = RECALL) -> DataFrame:
+        """``search`` with the effort that gives about this recall."""
+        return self.search(queries, k, self.effort_for(recall, queries, k))
+
     def search(self, queries: DataFrame, k: int, effort: float) -> DataFrame:
         """Rows of ``query_id``, ``rank``, ``vec_id`` and ``score`` for each query's nearest found.
 

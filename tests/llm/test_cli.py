@@ -1,3 +1,5 @@
+from itertools import count
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -43,15 +45,21 @@ def test_texts_vectors_and_conversations_can_be_searched_and_summed_up(spark, tm
     rows = [(*[n] * 4, 0, "user", text, [n]) for n, text in enumerate(["ka mi", "ka mi", "to"], 1)]
     given, saved = str(tmp_path / "rows.parquet"), str(tmp_path / "index")
     pq.write_table(arrow_table(rows, schema), given)
+    forest, numbers = str(tmp_path / "forest"), count()
 
     def result(name, *arguments):
-        main([name, *arguments, str(tmp_path / name)])
-        return spark.read.parquet(str(tmp_path / name))
+        output = str(tmp_path / f"result-{next(numbers)}")
+        main([name, *arguments, output])
+        return spark.read.parquet(output)
 
     main(["index", given, saved, "--log", given])
     found = result("search", "--top", "1", saved, given).select("item_id", "doc_id")
     assert tuples(found) == [(1, 1), (2, 1), (3, 3)]
     nearest = result("neighbours", "--top", "1", given, given)
     assert tuples(nearest) == [(1, 1, 3, 3), (2, 1, 3, 6), (3, 1, 2, 6)]
+    main(["forest", given, forest])
+    assert tuples(result("neighbours", "--top", "1", forest, given)) == tuples(nearest)
+    with pytest.raises(ValueError, match="no index of vectors"):
+        result("neighbours", saved, given)
     nodes = result("trie", given).select("text", "saved_tokens")
     assert tuples(nodes) == [(None, 2), ("ka mi", 2), ("to", 0)]
