@@ -52,10 +52,13 @@ class SavedSets:
         """Whether a save has been completed."""
         return self.table.exists()
 
-    def save(self, labelled: DataFrame, titles: Lookup | None = None) -> SavedSets:
+    def save(
+        self, labelled: DataFrame, titles: Lookup | None = None, hot: HotKeys | None = None
+    ) -> SavedSets:
         """Replace the saved sets with rows that name their set in ``split``.
 
         Any ``titles`` are added to the rows, if possible only once these have been shuffled.
+        Unless the ``hot`` users are known, the rows are first probed for them.
         """
 
         def titled(rows: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ class SavedSets:
         if "user_id" not in labelled.columns:
             self.table.replace(titled(labelled), partition_by="split")
             return self
-        hot = HotKeys.of(labelled, ["user_id"])
+        hot = HotKeys.of(labelled, ["user_id"]) if hot is None else hot
         if titles is None or titles.is_small:
             groups = KeyGroups.around(labelled, hot).transform(titled)
         else:
@@ -109,7 +112,13 @@ class SavedSets:
 
 def save_nested_split(ratings: DataFrame, movies: DataFrame, folder: str) -> SavedSets:
     """Split complete ratings into train, test and validation, and save them with their titles."""
-    return SavedSets(ratings.sparkSession, folder).save(nested_split(ratings), catalogue(movies))
+    labelled, titles, hot = concurrently(
+        ratings.sparkSession,
+        lambda: nested_split(ratings),
+        lambda: catalogue(movies),
+        lambda: HotKeys.of(ratings, ["user_id"]),
+    )
+    return SavedSets(ratings.sparkSession, folder).save(labelled, titles, hot)
 
 
 def prepare_sets(
