@@ -128,8 +128,10 @@ def _score_cells(cells: DataFrame, form: SweepForm) -> DataFrame:
         category.estimate(fitted(F.col("left"), "category"), fitted(n, "category"), penalty)
     )
     squares = shifted_squares(F.col("squares"), total, n, F.col("day_effect") + category_effect)
+    # The cells are few bytes but much work, so left to itself Spark would give them to one task.
+    cores = cells.sparkSession.sparkContext.defaultParallelism
     return (
-        cells.repartition("index")
+        cells.repartition(min(cores, len(PENALTIES)), "index")
         .withColumns({"day_effect": day_effect, "left": left})
         .withColumn("squares", squares)
         .where(~F.col("is_train"))
