@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import SparkSession
 
 from starfit.operators.lookup import BROADCAST_SETTING
 from starfit.session import build_session
@@ -10,6 +11,9 @@ MOUNT = "fs.viewfs.mounttable.lake.link./files"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session in a time zone far from UTC, which no result may depend on."""
+    # Hadoop settings only take effect in a new context.
+    if running := SparkSession.getActiveSession():
+        running.stop()
     session = build_session(
         "local[*]",
         {
