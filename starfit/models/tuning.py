@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starfit.functions.numeric import double
 from starfit.models.grid import PENALTIES, PenaltyGrid, mark_best
-from starfit.operators.enrich import rating_totals, sum_totals
 from starfit.operators.groups import KeyGroups
-from starfit.operators.lookup import Lookup
-from starfit.sources.scratch import checkpointed
+from starfit.operators.lookup import Lookup, size_in_bytes
+from starfit.operators.skew import HotKeys
+from starfit.sources.scratch import checkpointed_with
 
 
 def pair_grid(
@@ -41,15 +42,18 @@ def cross_validate(
     # If the fold could be null, scoring would filter on it and no longer share fitting's shuffle.
     ratings = ratings.withColumn("own_fold", F.expr(f"coalesce(int(pmod(rated_at, {n_folds})), 0)"))
     each_fold = F.explode(F.lit(list(range(n_folds))))
-    movies = _movie_terms_by_fold(ratings, each_fold)
+    movies, means = _totals_outside_folds(ratings, n_folds)
 
     def with_movie(rows: DataFrame, fold: Column) -> DataFrame:
-        return movies.attach(rows.withColumn("fold", fold), "inner")
+        mean, n, total = (F.get(by_fold, "fold") for by_fold in (means, "counts", "totals"))
+        terms = {"mean": mean, "movie_n": n, "movie_total": total - n * mean}
+        return rows.withColumn("fold", fold).withColumns(terms).where("movie_n > 0")
 
     def fit_users(rows: DataFrame) -> DataFrame:
         return grid.user_effects(with_movie(rows, each_fold).where("fold != own_fold"), "fold")
 
-    groups = KeyGroups.of(ratings, "user_id")
+    hot = HotKeys.of(ratings, ["user_id"]).in_small_partitions()
+    groups = KeyGroups.with_lookup(ratings, hot, movies)
     held_out = groups.transform(lambda rows: with_movie(rows, F.col("own_fold")).drop("fold"))
     joined = held_out.join(groups.transform(fit_users), "user_id").rows()
     # As a plain equality the fold would become a join key, and both sides would be shuffled on it.
@@ -59,14 +63,15 @@ def cross_validate(
     return mark_best(by_penalty, "mean_rmse", penalty=penalties)
 
 
-def _movie_terms_by_fold(ratings: DataFrame, each_fold: Column) -> Lookup:
-    """Like ``movie_terms``, for each ``fold`` from the ratings outside it."""
-    totals = checkpointed(rating_totals(ratings, "movie_id", "own_fold"))
-    fitted = totals.withColumn("fold", each_fold).where("fold != own_fold")
-    one_mean_per_fold = fitted.groupBy("fold").agg((F.sum("total") / F.sum("n")).alias("mean"))
-    terms = (
-        sum_totals(fitted, "movie_id", "fold")
-        .join(F.broadcast(one_mean_per_fold), "fold")
-        .selectExpr("movie_id", "fold", "mean", "n AS movie_n", "total - n * mean AS movie_total")
+def _totals_outside_folds(ratings: DataFrame, n_folds: int) -> tuple[Lookup, Column]:
+    """Arrays over the ratings outside each fold: a movie's ``counts`` and ``totals``, and means."""
+    outside = [F.col("own_fold") != fold for fold in range(n_folds)]
+    movies = ratings.groupBy("movie_id").agg(
+        F.count("*").alias("n"),
+        F.array(*map(F.count_if, outside)).alias("counts"),
+        F.array(*[F.sum(F.when(fitted, F.col("rating"))) for fitted in outside]).alias("totals"),
     )
-    return Lookup.of(terms, "movie_id", "fold")
+    means = [F.expr(f"try_divide(sum(totals[{i}]), sum(counts[{i}]))") for i in range(n_folds)]
+    movies, [size, *means] = checkpointed_with(movies, size_in_bytes(movies), *means)
+    table = Lookup(movies, ["movie_id"], size).long_tailed("n").select("counts", "totals")
+    return table, F.array(*map(double, means))

@@ -6,8 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starfit.operators.lookup import Lookup
+from starfit.operators.reshape import stack
 from starfit.operators.skew import HotKeys
 
 
@@ -36,6 +38,28 @@ class KeyGroups:
         ordinary = rows.where(~hot.is_hot()).repartition(hot.partitions, *hot.keys)
         return cls(ordinary, rows.where(hot.is_hot()))
 
+    @classmethod
+    def with_lookup(cls, rows: DataFrame, hot: HotKeys, table: Lookup) -> KeyGroups:
+        """Like ``around``, for rows that are inner-joined with a table on some other key.
+
+        What can be broadcast is attached after the shuffle, so that it need not be carried. The
+        rest is attached before, since a later join would undo the layout.
+        """
+        if table.is_small and table.head is None:
+            return cls.around(rows, hot).transform(lambda part: table.attach(part, "inner"))
+        if table.head is None:
+            return cls.around(table.attach(rows, "inner"), hot)
+        values = F.struct(*table.rows.drop(*table.keys).columns)
+        (head, tail), (common, rare) = table.head.split(table), table.head.part(rows)
+        carried = stack([common, tail.select(values.alias("_tail")).attach(rare, "inner")])
+
+        def with_values(part: DataFrame) -> DataFrame:
+            both = head.select(values.alias("_head")).attach(part)
+            either = both.withColumn("_values", F.coalesce("_head", "_tail"))
+            return either.select(*rows.columns, "_values.*")
+
+        return cls.around(carried, hot).transform(with_values)
+
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> KeyGroups:
         """Apply a step that never mixes the rows of different keys."""
         return KeyGroups(step(self.ordinary), None if self.hot is None else step(self.hot))

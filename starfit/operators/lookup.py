@@ -14,11 +14,15 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from starfit.operators.bloom import BloomFilter
 from starfit.operators.skew import HotKeys
-from starfit.sources.scratch import checkpointed_with, measure
+from starfit.sources.scratch import checkpointed, checkpointed_with, measure
 
 BROADCAST_SETTING = "spark.starfit.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 WORD_BYTES = 8
+# A head may be broadcast again and again, so it gets only this share of the limit.
+HEAD_SHARE = 1 / 16
+# For a key with fewer rows, moving these costs less than sending the key to every executor.
+MIN_HEAD_ROWS = 8
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -53,6 +57,41 @@ def _bytes_beyond_word(value: Column, dtype: DataType) -> Column | int:
     return 0
 
 
+@dataclass(frozen=True)
+class Head:
+    """The most frequent keys, as many as are cheap to broadcast; all others are the tail.
+
+    Most movies have hardly any ratings, and most ratings are of few movies. So however long a table
+    of movies gets, only the few ratings in its tail need to be shuffled to look it up.
+    """
+
+    frequent: DataFrame
+    hot_in_tail: HotKeys
+
+    @classmethod
+    def of(cls, counts: DataFrame, keys: Sequence[str], count: str, size: int) -> Head | None:
+        """The head for tables of ``size`` bytes; None if all of the keys fit into it, or none."""
+        allowed = broadcast_limit(counts.sparkSession) * HEAD_SHARE
+        if size <= allowed or not (room := allowed and int(counts.count() * allowed / size)):
+            return None
+        ranked = counts.where(F.col(count) >= MIN_HEAD_ROWS).select(*keys, count)
+        frequent = checkpointed(ranked.orderBy(F.desc(count), *keys).limit(room).drop(count))
+        tail = counts.join(F.broadcast(frequent), list(keys), "left_anti")
+        return cls(frequent, HotKeys.of_counts(tail, keys, F.col(count)))
+
+    def part(self, rows: DataFrame) -> list[DataFrame]:
+        """The rows of the head, and those of the tail. None is shuffled."""
+        keys, frequent = self.frequent.columns, F.broadcast(self.frequent)
+        parts = (rows.join(frequent, keys, how) for how in ("left_semi", "left_anti"))
+        return [part.select(rows["*"]) for part in parts]
+
+    def split(self, table: Lookup) -> tuple[Lookup, Lookup]:
+        """A table's head, which is always broadcast, and its tail, which never is."""
+        (head, tail), limit = self.part(table.rows), broadcast_limit(table.rows.sparkSession)
+        shuffled = Lookup(tail, table.keys, max(table.size, limit + 1), hot=self.hot_in_tail)
+        return Lookup(head, table.keys, min(table.size, limit)), shuffled
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table with one or a few rows per key, cheap to read again, and a bound on its bytes.
@@ -61,6 +100,7 @@ class Lookup:
     move. Beyond that both sides are shuffled, and each hot key is spread over several tasks.
     With ``null_safe``, a null key matches a null key. Unless the ``hot`` keys are known, each such
     join first probes its rows for them. With a ``sieve``, only the rows that pass it are shuffled.
+    With a ``head``, only the rows of the tail are.
     """
 
     rows: DataFrame
@@ -69,6 +109,7 @@ class Lookup:
     null_safe: bool = False
     hot: HotKeys | None = None
     sieve: BloomFilter | None = None
+    head: Head | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str, null_safe: bool = False) -> Lookup:
@@ -99,7 +140,7 @@ class Lookup:
         """The same keys with other value columns, on the terms of ``derive``."""
         rows = self.rows.select(*self.keys, *values)
         derived = self.derive(rows, *self.keys, null_safe=self.null_safe)
-        return replace(derived, hot=self.hot, sieve=self.sieve)
+        return replace(derived, hot=self.hot, sieve=self.sieve, head=self.head)
 
     def skewed_like(self, count: str) -> Lookup:
         """The table for rows whose keys are about as frequent as one of its columns says."""
@@ -107,6 +148,11 @@ class Lookup:
             return self
         return replace(self, hot=HotKeys.of_counts(self.rows, self.keys, F.col(count)))
 
+    def long_tailed(self, count: str) -> Lookup:
+        """Like ``skewed_like``, for rows that are cheap to read twice and mostly of few keys."""
+        head = None if self.is_small else Head.of(self.rows, self.keys, count, self.size)
+        return replace(self, head=head) if head else self.skewed_like(count)
+
     def without_skew(self) -> Lookup:
         """The table for rows among which no key is frequent."""
         return replace(self, hot=HotKeys(self.keys, partitions=1, tasks_by_hash={}))
@@ -121,6 +167,9 @@ class Lookup:
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join facts to the table: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
+        if self.head is not None:
+            (head, tail), (common, rare) = self.head.split(self), self.head.part(facts)
+            return head.attach(common, how).unionByName(tail.attach(rare, how))
         if self.is_small:
             return self._join(facts, F.broadcast(self.rows), self.keys, how)
         if self.sieve is not None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ PROBED_SHARE = 0.01
 MIN_HOT_ROWS = 10_000
 # A partition with fewer rows costs more to schedule than to process.
 MIN_PARTITION_ROWS = 250_000
+# A task can sort and summarise this many rows in memory, even after they have grown wide.
+MAX_PARTITION_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,7 @@ class HotKeys:
     keys: Sequence[str]
     partitions: int
     tasks_by_hash: Mapping[int, int]
+    n_rows: int = field(default=0, compare=False)
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -58,7 +61,11 @@ class HotKeys:
         limit = max(n_rows // (2 * partitions), MIN_HOT_ROWS)
         # Powers of two keep the different task counts, and so the cases of ``tasks``, few.
         tasks = {key: 2 ** (4 * n // limit).bit_length() for key, n in counts.items() if n > limit}
-        return cls(keys, partitions, tasks)
+        return cls(keys, partitions, tasks, n_rows)
+
+    def in_small_partitions(self) -> HotKeys:
+        """The same keys, with more partitions than the session's if tasks would have to spill."""
+        return replace(self, partitions=max(self.partitions, self.n_rows // MAX_PARTITION_ROWS))
 
     def __bool__(self) -> bool:
         return bool(self.tasks_by_hash)
