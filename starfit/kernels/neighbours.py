@@ -1,39 +1,125 @@
-"""One tile of the cosines between movies: a block of movies against another, summed over users.
+"""Cosines between movies: added up tile by tile, and looked up stripe by stripe.
 
-A movie's index is its slot times the number of blocks plus its block.
+A movie's index is its block times the size of a block plus its slot.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from starfit.kernels.batches import Batches
+from starfit.kernels.batches import Batches, groups
 from starfit.kernels.vectors import flat
 
-# A task forms about this many products at a time.
+# A task forms about this many products at a time, and passes on so many movies' sums at a time.
 PRODUCTS_AT_ONCE = 2**20
-# The asked slots of one block, and the rated slots and residuals of the other.
-FROM_FIRST = ["asked", "other_slots", "other_values"]
-FROM_SECOND = ["other_asked", "slots", "values"]
+MOVIES_AT_ONCE = 256
+# The ``kind`` of a task's rows, in the order in which it needs them.
+MOVIES, COSINES, USERS = range(3)
 
 
-def _slots(lists: pa.Array) -> np.ndarray:
-    """Slots travel in 16 bits, which is too few to reckon with."""
-    return flat(lists).astype(np.int32)
+def tile_shares(tile: int, batches: Batches, size: int) -> Batches:
+    """What some users add to the cosines between two blocks, in one row per movie of either.
+
+    Tiles are numbered (0, 0), (0, 1), (1, 1), (0, 2) and so on.
+    """
+    second = (math.isqrt(8 * tile + 1) - 1) // 2
+    first, blocks = tile - math.comb(second + 1, 2), {}
+    products, counts = np.zeros((size, size)), np.zeros((size, size), np.int64)
+
+    def side(users: pa.RecordBatch, block: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        prefix = "" if block == first else "other_"
+        lists, stars = users[f"{prefix}slots"], users[f"{prefix}stars"]
+        # Slots travel in 16 bits, which is too few to reckon with.
+        slots, (levels, lengths) = flat(lists).astype(np.int32), blocks[block]
+        return lists, slots, _residuals(users, stars, levels[slots]) / lengths[slots]
+
+    for kind, rows in groups(batches, "kind"):
+        if kind == MOVIES:
+            blocks = _levels_and_lengths(rows)
+            continue
+        for users in rows:
+            lists, slots, values = side(users, first)
+            other_lists, other_slots, other_values = side(users, second)
+            for own, beside in _crossed(lists, other_lists):
+                cells = slots[own] * size + other_slots[beside]
+                np.add.at(products.ravel(), cells, values[own] * other_values[beside])
+                np.add.at(counts.ravel(), cells, 1)
+    if first == second:
+        np.fill_diagonal(counts, 0)
+    else:
+        yield from _by_movie(products.T, counts.T, second * size, first * size)
+    yield from _by_movie(products, counts, first * size, second * size)
+
+
+def nearest(shares: Batches, k: int, decimals: int) -> Batches:
+    """From sorted ``tile_shares``, each movie's ``k`` greatest positive cosines and their ties."""
+    for index, others, cosines, counts in _summed(shares, decimals):
+        merits = cosines.round(decimals)
+        best = np.flatnonzero(merits >= np.sort(merits)[-k:][0])
+        found = {"other": others[best], "n_common": counts[best], "similarity": cosines[best]}
+        yield pa.record_batch({"index": np.full(len(best), index), **found})
+
+
+def positive_cosines(shares: Batches, decimals: int) -> Batches:
+    """From sorted ``tile_shares``, one row per movie with all its positive cosines."""
+    for index, others, cosines, _ in _summed(shares, decimals):
+        lists = {"others": [others.astype(np.int32)], "cosines": [cosines]}
+        yield pa.record_batch({"index": [index], **lists})
+
+
+def corrections(
+    stripe: int, batches: Batches, shape: tuple[int, int], k: int, damping: float, decimals: int
+) -> Batches:
+    """For each of a stripe's movies that a user asks about, the vote of the ``k`` nearest rated.
+
+    Among equals, those that come first in the user's list of ``rated`` movies are taken.
+    """
+    cosines, start, levels = np.zeros(shape), stripe * shape[0], None
+    for kind, rows in groups(batches, "kind"):
+        if kind == MOVIES:
+            blocks = _levels_and_lengths(rows)
+            levels = np.concatenate([blocks[block][0] for block in sorted(blocks)])
+        elif kind == COSINES:
+            for movies in rows:
+                own = movies["index"].to_numpy().repeat(movies["others"].value_lengths())
+                cosines[own - start, flat(movies["others"])] = flat(movies["cosines"])
+        else:
+            for users in rows:
+                askers = users["user_id"].to_numpy().repeat(users["asked"].value_lengths())
+                asked, rated = flat(users["asked"]), flat(users["rated"])
+                residuals = _residuals(users, users["stars"], levels[rated])
+                for own, beside in _crossed(users["asked"], users["rated"]):
+                    found = cosines[asked[own] - start, rated[beside]]
+                    best = _best_of_each(own, found.round(decimals), k)
+                    answered, _, whose, n = np.unique_all(own[best])
+                    votes = np.bincount(whose, found[best] * residuals[beside[best]])
+                    correction = votes / (np.bincount(whose, found[best]) + damping)
+                    pairs = {"user_id": askers[answered], "index": asked[answered]}
+                    outcome = {"n_neighbours": n.astype(np.int32), "correction": correction}
+                    yield pa.record_batch(pairs | outcome)
+
+
+def _levels_and_lengths(batches: Batches) -> dict[int, np.ndarray]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return {row["block"]: np.array([row["levels"], row["lengths"]]) for row in rows}
 
 
-def _crossed(users: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each of a user's ``slots`` with each of the ``other_slots``, as places in the flat lists.
+def _residuals(users: pa.RecordBatch, stars: pa.Array, levels: np.ndarray) -> np.ndarray:
+    return flat(stars) - (levels + users["user_effect"].to_numpy().repeat(stars.value_lengths()))
 
-    They come in bounded runs that never part the pairs of one slot.
+
+def _crossed(lists: pa.Array, other_lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each entry of a user's list with each of the other list, as places in the flat lists.
+
+    They come in bounded runs that never part the pairs of one entry of the first list.
     """
-    heights = users["slots"].value_lengths().to_numpy()
-    widths = users["other_slots"].value_lengths().to_numpy().astype(np.int64)
+    heights = lists.value_lengths().to_numpy()
+    widths = other_lists.value_lengths().to_numpy().astype(np.int64)
     starts, widths = np.repeat(widths.cumsum() - widths, heights), widths.repeat(heights)
     before = widths.cumsum() - widths
     cuts = np.flatnonzero(np.diff(before // PRODUCTS_AT_ONCE, prepend=-1))
@@ -42,105 +128,31 @@ def _crossed(users: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield own, np.arange(len(own)) + (starts[own] - before[own] + before[first])
 
 
-@dataclass(frozen=True)
-class Tile:
-    """Two blocks, and by their movies' slots the sums of products and the numbers of terms."""
-
-    blocks: tuple[int, int]
-    n_blocks: int
-    products: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def empty(cls, number: int, n_blocks: int, size: int) -> Tile:
-        """The tile that has this number when all are counted row by row."""
-        arrays = np.zeros((size, size)), np.zeros((size, size), np.int64)
-        return cls(divmod(number, n_blocks), n_blocks, *arrays)
-
-    def add_users(self, batches: Batches) -> Tile:
-        """Add the products of each user's entries in the two blocks, as the users stream by."""
-        for users in batches:
-            rows, values = _slots(users["slots"]) * len(self.products), flat(users["values"])
-            columns, other_values = _slots(users["other_slots"]), flat(users["other_values"])
-            for own, beside in _crossed(users):
-                cells = rows[own] + columns[beside]
-                np.add.at(self.products.ravel(), cells, values[own] * other_values[beside])
-                np.add.at(self.counts.ravel(), cells, 1)
-        return self
-
-    def shares(self) -> Batches:
-        """The filled cells, for another task's ``add_shares``."""
-        cells = np.flatnonzero(self.counts)
-        sums = {"products": [self.products.take(cells)], "counts": [self.counts.take(cells)]}
-        number = self.blocks[0] * self.n_blocks + self.blocks[1]
-        yield pa.record_batch({"tile": [number], "cells": [cells], **sums})
-
-    def add_shares(self, batches: Batches) -> Tile:
-        """Add what tasks found for this tile in different shards of the users."""
-        for shares in batches:
-            np.add.at(self.products.ravel(), flat(shares["cells"]), flat(shares["products"]))
-            np.add.at(self.counts.ravel(), flat(shares["cells"]), flat(shares["counts"]))
-        return self
-
-    def normalise(self, batches: Batches) -> Tile:
-        """Turn the sums into cosines, given the lengths of each ``block`` as its ``values``."""
-        for blocks in batches:
-            for block in blocks.to_pylist():
-                for own, side in zip(self.blocks, (self.products, self.products.T)):
-                    if own == block["block"]:
-                        side[block["slots"]] /= np.array(block["values"])[:, None]
-        return self
-
-    def nearest(self, k: int, decimals: int) -> Batches:
-        """Each movie's ``k`` greatest positive cosines; among equals, the lowest slots."""
-        for own, other, cosines, counts in self._sides():
-            merit = cosines.round(decimals)
-            best = np.argsort(-merit, axis=1, kind="stable")[:, :k]
-            rows, places = np.nonzero(np.take_along_axis(merit, best, axis=1) > 0)
-            columns = best[rows, places]
-            ends = {"index": rows * self.n_blocks + own, "other": columns * self.n_blocks + other}
-            found = {"n_common": counts[rows, columns], "similarity": cosines[rows, columns]}
-            yield pa.record_batch({**ends, **found})
-
-    def neighbours(self, questions: Batches, k: int, decimals: int) -> Batches:
-        """For each movie that a user asks about, the ``k`` nearest of those that the user rated.
-
-        The slots that are asked about in either block meet the rated ones of the other.
-        """
-        sides = {own: (other, cosines) for own, other, cosines, _ in self._sides()}
-        for batch in questions:
-            for own, (other, cosines) in sides.items():
-                users = batch.select(FROM_FIRST if own == self.blocks[0] else FROM_SECOND)
-                users = users.rename_columns(["slots", "other_slots", "other_values"])
-                askers = batch["user_id"].to_numpy().repeat(users["slots"].value_lengths())
-                rows, columns = _slots(users["slots"]), _slots(users["other_slots"])
-                for asked, rated in _crossed(users):
-                    found = cosines[rows[asked], columns[rated]]
-                    best = _best_of_each(asked, found.round(decimals), columns[rated], k)
-                    asked, starts = np.unique(asked[best], return_index=True)
-                    lists = {
-                        "others": columns[rated[best]] * self.n_blocks + other,
-                        "cosines": found[best],
-                        "residuals": flat(users["other_values"])[rated[best]],
-                    }
-                    edges = np.append(starts, len(best))
-                    lists = {name: pa.ListArray.from_arrays(edges, x) for name, x in lists.items()}
-                    index = rows[asked] * self.n_blocks + own
-                    yield pa.record_batch({"user_id": askers.take(asked), "index": index, **lists})
-
-    def _sides(self) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """The tile as each of its blocks sees it. No movie is similar to itself."""
-        (first, second), cosines = self.blocks, self.products.clip(0, 1)
-        if first == second:
-            np.fill_diagonal(cosines, 0)
-        else:
-            yield second, first, cosines.T.copy(), self.counts.T
-        yield first, second, cosines, self.counts
+def _by_movie(products: np.ndarray, counts: np.ndarray, start: int, other_start: int) -> Batches:
+    for top in range(0, len(counts), MOVIES_AT_ONCE):
+        rows, slots = np.nonzero(counts[top : top + MOVIES_AT_ONCE])
+        movies, edges = np.unique(rows + top, return_index=True)
+        edges, cells = np.append(edges, len(rows)), (rows + top, slots)
+        sums = {"products": products[cells], "counts": counts[cells]}
+        lists = {"slots": slots.astype(np.int16), **sums}
+        ends = {"index": start + movies, "start": np.full(len(movies), other_start)}
+        yield pa.record_batch(ends | {n: pa.ListArray.from_arrays(edges, lists[n]) for n in lists})
+
+
+def _summed(shares: Batches, decimals: int) -> Iterator[tuple]:
+    """Per movie, its index, and the indices, cosines and common raters of the similar ones."""
+    for index, parts in groups(shares, "index"):
+        own = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        others = own["start"].to_numpy().repeat(own["slots"].value_lengths()) + flat(own["slots"])
+        cosines = np.bincount(others, flat(own["products"])).clip(0, 1)
+        counts = np.bincount(others, flat(own["counts"])).astype(np.int64)
+        if len(similar := np.flatnonzero(cosines.round(decimals) > 0)):
+            yield index, similar, cosines[similar], counts[similar]
 
 
-def _best_of_each(groups: np.ndarray, merits: np.ndarray, ties: np.ndarray, k: int) -> np.ndarray:
+def _best_of_each(groups: np.ndarray, merits: np.ndarray, k: int) -> np.ndarray:
     """The places of each group's ``k`` highest positive merits, group after group."""
     places = np.flatnonzero(merits > 0)
-    places = places[np.lexsort((ties[places], -merits[places], groups[places]))]
+    places = places[np.lexsort((-merits[places], groups[places]))]
     ranks = np.arange(len(places)) - np.searchsorted(groups[places], groups[places])
     return places[ranks < k]

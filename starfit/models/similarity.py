@@ -1,52 +1,67 @@
 """Movies that the same people like or dislike beyond what the additive effects explain.
 
-The cosines are exact and all users count. Movies are dealt into blocks, and a task streams users'
-entries into one fixed tile of a block against a block. So no pair of ratings is ever shuffled, and
-the products of even the busiest user are spread over all tiles. Questions about neighbours travel
-with their users' entries and are answered in the tiles, so the cosines are never stored.
+The cosines are exact and all users count. Movies are cut into blocks, and a task streams a bounded
+shard of the users into one fixed tile of a block against a block. So no pair of ratings is ever
+shuffled, and the products of even the busiest user are spread over all tiles. Blocks go by
+popularity, so that most users belong in few tiles.
+
+A question about neighbours goes, with its user's ratings, to a task that holds a stripe of movies
+with all their cosines, and is answered there completely.
+
+Ratings travel as stars, which compress far better than residuals. The tasks subtract the effects.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfit.functions.numeric import RANKING_DECIMALS, clamp
+from starfit.functions.arrays import constant_array
+from starfit.functions.numeric import RANKING_DECIMALS, clamp, double
 from starfit.kernels.batches import Batches, groups
-from starfit.kernels.neighbours import Tile
+from starfit.kernels.neighbours import (
+    COSINES,
+    MOVIES,
+    USERS,
+    corrections,
+    nearest,
+    positive_cosines,
+    tile_shares,
+)
 from starfit.models.additive import AdditiveModel
-from starfit.models.matrix import cached_matrix, residuals_by_user
+from starfit.models.matrix import cached_matrix
 from starfit.operators.groups import KeyGroups
 from starfit.operators.lookup import Lookup
 from starfit.operators.ranking import top_per_group, with_place
-from starfit.operators.reshape import stack
-from starfit.operators.skew import HotKeys
+from starfit.operators.reshape import stack, stack_labelled
 from starfit.schemas import PAIR
-from starfit.sources.scratch import checkpointed
+from starfit.sources.scratch import checkpointed, written
 
 MIN_RATERS = 50
 ENTRIES_PER_SHARD = 10_000_000
-# A tile of two such blocks takes 64 MiB.
+# Each shard repeats its tile or stripe, so it takes at least this many entries per cell of a tile.
+ENTRIES_PER_CELL = 4
+# A tile of two such blocks takes 64 MiB, and so does a stripe.
 MOVIES_PER_BLOCK = 2048
-TASKS_PER_CORE = 4
+MIN_BLOCKS = 3
+# What one task found for its tile is as much as this many tasks add up.
+SUMMING_TASKS = 2
 # A vector this short is zero but for floating-point noise.
 ZERO_LENGTH = 1e-9
-SHARES = "tile BIGINT, cells ARRAY<BIGINT>, products ARRAY<DOUBLE>, counts ARRAY<BIGINT>"
-NEAREST = "index BIGINT, other BIGINT, n_common BIGINT, similarity DOUBLE"
-NEIGHBOURS = (
-    "user_id BIGINT, index INT, others ARRAY<INT>, cosines ARRAY<DOUBLE>, residuals ARRAY<DOUBLE>"
+SHARES = (
+    "index BIGINT, start BIGINT, slots ARRAY<SMALLINT>, products ARRAY<DOUBLE>, "
+    "counts ARRAY<BIGINT>"
 )
-# What a row is used for in its tile, in the order in which the tile needs them.
-ADD_USERS, ADD_SHARES, NORMALISE, ANSWER = range(4)
-BUILDERS = {ADD_USERS: Tile.add_users, ADD_SHARES: Tile.add_shares, NORMALISE: Tile.normalise}
-
-Finish = Callable[[Tile, Batches], Batches]
+NEAREST = "index BIGINT, other BIGINT, n_common BIGINT, similarity DOUBLE"
+POSITIVE_COSINES = "index BIGINT, others ARRAY<INT>, cosines ARRAY<DOUBLE>"
+CORRECTIONS = "user_id BIGINT, index INT, n_neighbours INT, correction DOUBLE"
 
 
 def similar_movies(
@@ -58,14 +73,14 @@ def similar_movies(
 ) -> DataFrame:
     """For each widely rated movie, the ``k`` whose residuals have the highest positive cosine."""
     with _tiled(model, ratings, min_raters, entries_per_shard) as matrix:
-        found = matrix.from_tiles(lambda tile, _: tile.nearest(k, RANKING_DECIMALS), NEAREST)
-        found = checkpointed(found)
-    found = found.withColumn("merit", _merit(F.col("similarity")))
-    nearest = top_per_group(found, ["index"], [F.desc("merit"), "other"], k)
-    for key, name in (("index", "movie_id"), ("other", "other_movie_id")):
-        ids = matrix.movies.rows.select("index", "movie_id").toDF(key, name)
-        nearest = matrix.movies.derive(ids, key).attach(nearest)
-    return nearest.select("movie_id", "place", "other_movie_id", "n_common", "similarity")
+        found = matrix.by_movie(partial(nearest, k=k, decimals=RANKING_DECIMALS), NEAREST)
+        for key, name in (("index", "movie_id"), ("other", "other_movie_id")):
+            ids = matrix.movies.rows.select("index", "movie_id").toDF(key, name)
+            found = matrix.movies.derive(ids, key).without_skew().attach(found)
+        found = found.withColumn("merit", _merit(F.col("similarity")))
+        best = top_per_group(found, ["movie_id"], [F.desc("merit"), "other_movie_id"], k)
+        listed = best.select("movie_id", "place", "other_movie_id", "n_common", "similarity")
+        return checkpointed(listed)
 
 
 def predict_from_neighbours(
@@ -81,30 +96,13 @@ def predict_from_neighbours(
 
     The neighbours are the ``k`` movies most similar to a row's own among those that its user rated.
     The user's residuals on them, weighted by similarity, correct the additive ``baseline``;
-    ``damping`` is added to the total weight. Each tile passes on only its own best ``k``.
+    ``damping`` is added to the total weight.
     """
-
-    def total(term: Callable[[Column], Column]) -> Column:
-        return F.aggregate("best", F.lit(0.0), lambda so_far, entry: so_far + term(entry["found"]))
-
-    def ranked(found: Column) -> Column:
-        return F.struct(-_merit(found["cosines"]), found.alias("found"))
-
-    lists = {name: F.flatten(f"answers.{name}") for name in ("others", "cosines", "residuals")}
-    best = F.slice(F.sort_array(F.transform(F.arrays_zip(*lists), ranked)), 1, k)
-    votes, weight = total(lambda x: x["cosines"] * x["residuals"]), total(lambda x: x["cosines"])
-    outcome = {"n_neighbours": F.array_size("best"), "correction": votes / (weight + damping)}
-    answer, keys = partial(Tile.neighbours, k=k, decimals=RANKING_DECIMALS), ("user_id", "index")
+    answer = partial(corrections, k=k, damping=damping, decimals=RANKING_DECIMALS)
     with _tiled(model, ratings, min_raters, entries_per_shard, holdout) as matrix:
-        answers = matrix.from_tiles(answer, NEIGHBOURS).withColumn("block", matrix.block)
-        # A tile answers a pair once, so there is nothing to combine early. One user's answers for a
-        # block repeat the same residuals, and compress well if they stay together.
-        by_pair = answers.repartition("user_id", "block").groupBy(*keys, "block")
-        gathered = by_pair.agg(F.collect_list(F.struct(*lists)).alias("answers"))
-        judged = gathered.withColumns(lists).withColumn("best", best).withColumns(outcome)
-        corrections = Lookup.of(judged.select(*keys, *outcome), *keys)
+        answers = Lookup.of(matrix.from_stripes(answer, CORRECTIONS), "user_id", "index")
     indexed = matrix.movies.select("index").attach(model.attach(holdout, known_only=True))
-    scored = corrections.attach(indexed)
+    scored = answers.attach(indexed)
     return scored.fillna({"n_neighbours": 0, "correction": 0.0}).select(
         *holdout.columns,
         "n_neighbours",
@@ -114,119 +112,150 @@ def predict_from_neighbours(
 
 
 def _merit(cosine: Column) -> Column:
-    """A cosine without its floating-point noise, rounded just as the tiles round it."""
+    """A cosine without its floating-point noise, rounded just as the tasks round it."""
     return F.rint(cosine * 10.0**RANKING_DECIMALS)
 
 
+def _block(size: int) -> Column:
+    return F.expr(f"int(index div {size})").alias("block")
+
+
+@dataclass(frozen=True)
+class _Tasks:
+    """For each numbered ``part``, a tile or a stripe, as many tasks as it has ``shards``."""
+
+    shards: Sequence[int]
+
+    def of_user(self) -> Column:
+        """The one task of its ``part`` that a user's row goes to."""
+        first, n = self._span()
+        # The entries are laid out by Spark's usual hash, which this one is independent of.
+        return first + F.pmod(F.xxhash64("user_id"), n).cast("int")
+
+    def run(
+        self,
+        shared: Mapping[int, DataFrame],
+        users: DataFrame,
+        work: Callable[[int, Batches], Batches],
+        schema: str,
+    ) -> DataFrame:
+        """Each ``task`` gets its part's ``shared`` rows, kind by kind, and then its own users."""
+
+        def each_part(batches: Batches) -> Batches:
+            for part, rows in groups(batches, "part"):
+                yield from work(part, rows)
+
+        first, n = self._span()
+        each_task = F.explode(F.sequence(first, first + n - 1))
+        kinds = {kind: rows.withColumn("task", each_task) for kind, rows in shared.items()}
+        return (
+            stack_labelled("kind", kinds | {USERS: users})
+            .repartitionById(sum(self.shards), "task")
+            .sortWithinPartitions("part", "kind")
+            .mapInArrow(each_part, schema)
+        )
+
+    def _span(self) -> list[Column]:
+        firsts = list(accumulate(self.shards, initial=0))
+        return [F.get(constant_array(numbers, "int"), "part") for numbers in (firsts, self.shards)]
+
+
 @dataclass(frozen=True)
 class _TiledMatrix:
-    """Residuals by user, and the compared movies with their ``index`` and vector ``length``."""
+    """Entries by user, and the compared movies with ``index``, ``level`` and vector ``length``.
+
+    A movie's level is the mean rating plus its effect.
+    """
 
     entries: KeyGroups
-    has_questions: bool
     movies: Lookup
-    n_blocks: int
     block_size: int
-    n_shards: int
-
-    @property
-    def block(self) -> Column:
-        """The block of a movie's ``index``."""
-        return (F.col("index") % self.n_blocks).alias("block")
-
-    @property
-    def slot(self) -> Column:
-        """The place of a movie's ``index`` in its block."""
-        return F.expr(f"smallint(index div {self.n_blocks})").alias("slot")
-
-    @property
-    def tile(self) -> Column:
-        """The number of the tile in which a ``block`` meets an ``other``."""
-        return F.least("block", "other") * self.n_blocks + F.greatest("block", "other")
-
-    def from_tiles(self, finish: Finish, schema: str) -> DataFrame:
-        """What ``finish`` makes of each complete tile and of the users who ask about its movies."""
-        users, lengths = self._crossed(self._segments()), self._lengths()
-        if self.n_shards == 1:
-            return self._in_tasks([users, lengths], finish, schema)
-        whole = [self._summed([_only(ADD_USERS, users)]), lengths]
-        if not self.has_questions:
-            return self._in_tasks(whole, finish, schema)
-        each_shard = F.explode(F.sequence(F.lit(0), F.lit(self.n_shards - 1)))
-        tiles = self._summed(whole).withColumn("shard", each_shard)
-        askers = _only(ANSWER, users.where(F.array_contains("uses", ANSWER)))
-        return self._in_tasks([tiles, askers], finish, schema)
+    entries_by_block: Sequence[int]
+    entries_per_shard: int
+
+    def by_movie(self, finish: Callable[[Batches], Batches], schema: str) -> DataFrame:
+        """What ``finish`` makes of all tiles' shares, of which each movie's come in one run."""
+        sizes = self.entries_by_block
+        tasks = self._tasks([n + m for block, m in enumerate(sizes) for n in sizes[: block + 1]])
+        first, second = F.least("block", "other"), F.greatest("block", "other")
+        tile = (second * (second + 1) / 2 + first).cast("int")
+        blocks = self._blocks().withColumn("other", _each(len(sizes))).withColumn("part", tile)
+        users = self._crossed(self._segments()).withColumn("part", tile)
+        users = users.withColumn("task", tasks.of_user()).drop("user_id", "block", "other")
+        work = partial(tile_shares, size=self.block_size)
+        shares = tasks.run({MOVIES: blocks.drop("other")}, users, work, SHARES)
+        dealt = shares.repartition(SUMMING_TASKS * sum(tasks.shards), "index")
+        return dealt.sortWithinPartitions("index").mapInArrow(finish, schema)
+
+    def from_stripes(self, answer: Callable[..., Batches], schema: str) -> DataFrame:
+        """What ``answer`` makes of each stripe of cosines and the users who ask about it."""
+        width = len(self.entries_by_block) * self.block_size
+        height = max(1, 2 * self.block_size**2 // width)
+        n_stripes = math.ceil(width / height)
+        wanted = F.expr(f"explode(array_distinct(transform(asked, x -> int(x div {height}))))")
+        askers = written(self._askers()).withColumn("part", wanted)
+        loads = dict(askers.groupBy("part").sum("n_rated").collect())
+        tasks = self._tasks([loads.get(stripe, 0) for stripe in range(n_stripes)])
+
+        own = {"asked": F.expr(f"filter(asked, x -> x div {height} = part)")}
+        askers = askers.withColumns({**own, "task": tasks.of_user()}).drop("n_rated")
+        finish = partial(positive_cosines, decimals=RANKING_DECIMALS)
+        shared = {
+            MOVIES: self._blocks().withColumn("part", _each(n_stripes)),
+            COSINES: self.by_movie(finish, POSITIVE_COSINES).withColumn("part", _block(height)),
+        }
+        return tasks.run(shared, askers, partial(answer, shape=(height, width)), schema)
+
+    def _tasks(self, entries_by_part: Sequence[int]) -> _Tasks:
+        room = max(self.entries_per_shard, ENTRIES_PER_CELL * self.block_size**2)
+        return _Tasks([max(1, math.ceil(n / room)) for n in entries_by_part])
 
     def _segments(self) -> KeyGroups:
-        """Per user and ``block``, the rated ``slots``, their ``values`` and the ``asked`` slots."""
-        entry = F.when(F.col("residual").isNotNull(), F.struct(self.slot, "residual"))
-        rated = F.collect_list(entry).alias("rated")
-        asked = F.collect_list(F.when(F.col("is_asked"), self.slot)).alias("asked")
-        lists = "rated.slot slots", "rated.residual values", "asked"
+        """Per user and ``block``, the rated ``slots`` and their ``stars``."""
+        slot = F.expr(f"smallint(index % {self.block_size})").alias("slot")
+        rated = F.collect_list(F.struct(slot, "stars")).alias("rated")
+        lists = "rated.slot slots", "rated.stars stars"
 
         def gather(rows: DataFrame) -> DataFrame:
-            by_block = self.movies.attach(rows, "inner").groupBy("user_id", self.block)
-            return by_block.agg(rated, asked).selectExpr("user_id", "block", *lists)
+            compared = self.movies.attach(rows.where("stars IS NOT NULL"), "inner")
+            by_block = compared.groupBy("user_id", "user_effect", _block(self.block_size))
+            return by_block.agg(rated).selectExpr("user_id", "block", *lists, "user_effect")
 
         return self.entries.transform(gather)
 
     def _crossed(self, segments: KeyGroups) -> DataFrame:
-        """One row per user and ``tile``, with the segments of both blocks side by side."""
-        names = "user_id", "other", "other_slots", "other_values", "other_asked"
-        pairs = segments.join(segments.transform(lambda rows: rows.toDF(*names)), "user_id").rows()
-        asks = F.array_size("asked") + F.array_size("other_asked") > 0
-        routing = {
-            "tile": self.tile,
-            "shard": F.pmod(F.hash("user_id"), F.lit(self.n_shards)),
-            "uses": F.when(asks, F.lit([ADD_USERS, ANSWER])).otherwise(F.lit([ADD_USERS])),
-            "user_id": F.when(asks, F.col("user_id").cast("bigint")),
-        }
-        return pairs.where("block <= other").withColumns(routing).drop("block", "other")
-
-    def _lengths(self) -> DataFrame:
-        """Each block's ``slots`` with their lengths as ``values``, once for each of its tiles."""
-        movies = F.collect_list(F.struct(self.slot, "length")).alias("movies")
-        blocks = self.movies.rows.groupBy(self.block).agg(movies)
-        each_block = F.explode(F.sequence(F.lit(0), F.lit(self.n_blocks - 1)))
-        tiles = blocks.withColumn("other", each_block).withColumn("tile", self.tile)
-        lists = "movies.slot slots", "movies.length values"
-        return _only(NORMALISE, tiles.selectExpr("tile", "0 shard", "block", *lists))
-
-    def _summed(self, parts: Sequence[DataFrame]) -> DataFrame:
-        shares = self._in_tasks(parts, lambda tile, _: tile.shares(), SHARES)
-        return _only(ADD_SHARES, shares.withColumn("shard", F.lit(0)))
-
-    def _in_tasks(self, parts: Sequence[DataFrame], finish: Finish, schema: str) -> DataFrame:
-        """A task per tile and shard builds the tile, and then streams the askers by.
-
-        A row with two ``uses`` is shuffled once, and only repeated where it has arrived.
-        """
-        empty = partial(Tile.empty, n_blocks=self.n_blocks, size=self.block_size)
-
-        def work(batches: Batches) -> Batches:
-            for number, rows in groups(batches, "tile"):
-                tile, askers = empty(number), iter(())
-                for use, some in groups(rows, "use"):
-                    if use == ANSWER:
-                        askers = some
-                        break
-                    BUILDERS[use](tile, some)
-                yield from finish(tile, askers)
-
-        first, second = F.expr(f"tile div {self.n_blocks}"), F.col("tile") % self.n_blocks
-        task = (second * (second + 1) / 2 + first) * self.n_shards + F.col("shard")
-        return (
-            stack(parts)
-            .repartitionById(math.comb(self.n_blocks + 1, 2) * self.n_shards, task.cast("int"))
-            .withColumn("use", F.explode("uses"))
-            .drop("uses")
-            .sortWithinPartitions("tile", "use")
-            .mapInArrow(work, schema)
+        """One row per user and tile, with the segments of its one or two blocks side by side."""
+        names = "user_id", "other", "other_slots", "other_stars"
+        others = segments.transform(lambda rows: rows.drop("user_effect").toDF(*names))
+        pairs = segments.join(others, "user_id").rows().where("block <= other")
+        return pairs.withColumns({c: F.expr(f"if(block < other, {c}, NULL)") for c in names[2:]})
+
+    def _askers(self) -> DataFrame:
+        """Per user with a question, the ``asked`` indices, and the ``rated`` ones by movie id."""
+        index, user = F.col("index").cast("int"), F.col("user_id").cast("bigint")
+        entry = F.struct("movie_id", index.alias("index"), "stars")
+        lists = (
+            F.sort_array(F.collect_list(F.when(F.col("stars").isNotNull(), entry))).alias("own"),
+            F.collect_list(F.when(F.col("is_asked"), index)).alias("asked"),
+            F.count("stars").alias("n_rated"),
         )
 
+        def gather(rows: DataFrame) -> DataFrame:
+            return self.movies.attach(rows, "inner").groupBy("user_id", "user_effect").agg(*lists)
+
+        users = self.entries.transform(gather).rows().where("n_rated > 0 AND size(asked) > 0")
+        columns = {"user_id": user, "rated": F.col("own.index"), "stars": F.col("own.stars")}
+        return users.withColumns(columns).drop("own")
 
-def _only(use: int, rows: DataFrame) -> DataFrame:
-    return rows.withColumn("uses", F.lit([use]))
+    def _blocks(self) -> DataFrame:
+        """Per ``block``, its movies' ``levels`` and ``lengths`` in the order of their slots."""
+        movies = F.sort_array(F.collect_list(F.struct("index", "level", "length"))).alias("movies")
+        blocks = self.movies.rows.groupBy(_block(self.block_size)).agg(movies)
+        return blocks.selectExpr("block", "movies.level levels", "movies.length lengths")
+
+
+def _each(n: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
 
 @contextmanager
@@ -241,23 +270,22 @@ def _tiled(
     residual = F.col("residual")
     raters, length = F.count(residual).alias("raters"), F.sqrt(F.sum(residual**2))
     is_compared = (F.col("raters") >= min_raters) & (F.col("length") > ZERO_LENGTH)
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    levels = model.lookup("movie").select((double(model.mean) + F.col("effect")).alias("level"))
     rows = ratings if asked is None else stack([ratings, asked.select(*PAIR)])
-    hot = HotKeys.of(rows, ["user_id"])
-    entry = F.avg(residual).alias("residual"), F.bool_or(residual.isNull()).alias("is_asked")
-    by_user = residuals_by_user(model, rows, hot)
+    entry = (
+        F.avg(residual).alias("residual"),
+        F.avg(F.col("rating").cast("double")).alias("stars"),
+        F.max("user_effect").alias("user_effect"),
+        F.bool_or(residual.isNull()).alias("is_asked"),
+    )
+    by_user = model.with_residual_by_user(rows.select(*PAIR, "rating"))
     with cached_matrix(by_user.transform(lambda part: part.groupBy(*PAIR).agg(*entry))) as matrix:
         lengths = matrix.entries.rows().groupBy("movie_id").agg(raters, length.alias("length"))
-        placed = with_place(lengths.where(is_compared), ["movie_id"], dtype="bigint")
+        compared = levels.without_skew().attach(lengths.where(is_compared))
+        placed = with_place(compared, [F.desc("raters"), "movie_id"], dtype="bigint")
         movies = Lookup.of(placed.withColumn("index", F.col("place") - 1).drop("place"), "movie_id")
-        sizes = movies.rows.agg(F.count("*"), F.sum("raters")).first()
-        n_movies, n_entries = (n or 1 for n in sizes)
-        wanted_shards = math.ceil(n_entries / entries_per_shard)
-        n_tasks = min(max(cores, wanted_shards), TASKS_PER_CORE * cores)
-        # More blocks repeat the entries, and more shards of users repeat the tiles. Shards are used
-        # only as long as all their tiles together stay smaller than the entries.
-        n_shards = max(1, min(wanted_shards, n_entries // n_movies**2, cores))
-        n_blocks = max(math.isqrt(2 * n_tasks // n_shards), math.ceil(n_movies / MOVIES_PER_BLOCK))
-        block_size = math.ceil(n_movies / n_blocks)
-        has_questions = asked is not None
-        yield _TiledMatrix(matrix.entries, has_questions, movies, n_blocks, block_size, n_shards)
+        n_movies = movies.rows.count() or 1
+        size = math.ceil(n_movies / max(MIN_BLOCKS, math.ceil(n_movies / MOVIES_PER_BLOCK)))
+        counts = dict(movies.rows.groupBy(_block(size)).sum("raters").collect())
+        by_block = [counts.get(block, 0) for block in range(math.ceil(n_movies / size))]
+        yield _TiledMatrix(matrix.entries, movies, size, by_block, entries_per_shard)
