@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starfit.functions.aggregates import rmse_from_squares, shifted_squares
@@ -17,6 +17,7 @@ from starfit.models.effects import DEFAULT_PENALTY, Effect, movie_and_user
 from starfit.operators.enrich import rating_totals, sum_totals
 from starfit.operators.groups import KeyGroups
 from starfit.operators.lookup import Lookup
+from starfit.operators.skew import HotKeys
 from starfit.sources.scratch import checkpointed
 
 
@@ -32,9 +33,10 @@ def yearly_backtest(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Dat
     years = _training_means(totals)
     movies = _movie_effects(totals, years, movie)
 
-    groups = KeyGroups.of(ratings, "user_id")
-    groups = groups.join(groups.transform(_active_years), "user_id")
-    cells = groups.transform(partial(_user_years, years=years, movies=movies)).rows()
+    hot = HotKeys.of(ratings, ["user_id"]).in_small_partitions()
+    active = KeyGroups.around(ratings, hot).transform(_active_years)
+    groups = KeyGroups.with_lookup(ratings, hot, movies).join(active, "user_id")
+    cells = groups.transform(partial(_user_years, years=years)).rows()
 
     n, is_fitted = F.col("n"), F.col("fitted_n") > 0
     user_effect = F.when(is_fitted, user.estimate(F.col("fitted_total"), F.col("fitted_n")))
@@ -48,10 +50,11 @@ def yearly_backtest(ratings: DataFrame, penalty: float = DEFAULT_PENALTY) -> Dat
 
 
 def _training_means(totals: DataFrame) -> Lookup:
-    """Per ``rating_year`` but the first, the number and the mean of all earlier ratings."""
+    """Per ``rating_year`` but the first, its ``turn`` from 0, and number and mean of the past."""
     earlier = Window.orderBy("given_in").rowsBetween(Window.unboundedPreceding, -1)
     years = sum_totals(totals, "given_in").select(
         F.col("given_in").alias("rating_year"),
+        (F.count("*").over(earlier) - 1).cast("int").alias("turn"),
         F.sum("n").over(earlier).alias("n_train"),
         (F.sum("total").over(earlier) / F.sum("n").over(earlier)).alias("mean"),
     )
@@ -59,13 +62,18 @@ def _training_means(totals: DataFrame) -> Lookup:
 
 
 def _movie_effects(totals: DataFrame, years: Lookup, movie: Effect) -> Lookup:
-    """Each movie's effect as of each year after its first rating."""
-    all_years = F.lit([row.rating_year for row in years.rows.collect()]).cast("array<int>")
-    past = totals.withColumn("rating_year", F.explode(all_years)).where("given_in < rating_year")
-    keys = ("movie_id", "rating_year")
-    effect = movie.estimate(F.col("total") - F.col("n") * F.col("mean"), F.col("n"))
-    effects = years.attach(sum_totals(past, *keys)).select(*keys, effect.alias("movie_effect"))
-    return Lookup.of(effects, *keys)
+    """Each movie's ``effects`` as of each year's ``turn``; null until after its first rating."""
+
+    def as_of(year: Row) -> Column:
+        is_past = F.col("given_in") < year.rating_year
+        n, total = (F.sum(F.when(is_past, F.col(name))) for name in ("n", "total"))
+        return movie.estimate(total - n * year.mean, n)
+
+    effects = F.array(*map(as_of, sorted(years.rows.collect()))).cast("array<double>")
+    # The totals are shuffled while they are still narrow.
+    by_movie = totals.repartition("movie_id").groupBy("movie_id")
+    movies = Lookup.of(by_movie.agg(F.sum("n").alias("n"), effects.alias("effects")), "movie_id")
+    return movies.long_tailed("n").select("effects")
 
 
 def _active_years(ratings: DataFrame) -> DataFrame:
@@ -73,10 +81,12 @@ def _active_years(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id").agg(F.collect_set("given_in").alias("active_in"))
 
 
-def _user_years(ratings: DataFrame, years: Lookup, movies: Lookup) -> DataFrame:
+def _user_years(ratings: DataFrame, years: Lookup) -> DataFrame:
     """Per user and year, sums of what the movie effects leave of earlier and of its own ratings."""
     rows = ratings.withColumn("rating_year", F.explode("active_in"))
-    rows = movies.attach(years.attach(rows.where("given_in <= rating_year"), "inner"))
+    # The calendar bounds the number of years.
+    rows = rows.where("given_in <= rating_year").join(F.broadcast(years.rows), "rating_year")
+    rows = rows.withColumn("movie_effect", F.get("effects", "turn"))
     is_past = F.col("given_in") < F.col("rating_year")
     gap = F.col("rating") - F.col("mean")
     residual = gap - F.coalesce("movie_effect", F.lit(0.0))
