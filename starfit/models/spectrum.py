@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starfit.functions.numeric import signed_noise
 from starfit.kernels.vectors import inner_products, multiply
 from starfit.models.additive import AdditiveModel
-from starfit.models.matrix import RatingMatrix, cached_matrix, pair_residuals
+from starfit.models.matrix import RatingMatrix, matrix_for_passes, pair_residuals
 from starfit.operators.lookup import Lookup
 from starfit.sources.scratch import checkpointed
 
@@ -44,9 +44,10 @@ def principal_components(
     model: AdditiveModel, ratings: DataFrame, k: int, tolerance: float = TOLERANCE, seed: int = 1
 ) -> DataFrame:
     """Per ``component``, 1 to ``k``, and rated movie: the singular value and the loading."""
-    noise = [signed_noise(seed, F.lit(i), F.col("movie_id")) for i in range(k + SPARE_DIRECTIONS)]
-    start = model.table("movie").select("movie_id", F.array(*noise).alias("vector"))
-    with cached_matrix(pair_residuals(model, ratings)) as matrix:
+    movies, width = model.table("movie"), k + SPARE_DIRECTIONS
+    noise = [signed_noise(seed, F.lit(i), F.col("movie_id")) for i in range(width)]
+    start = movies.select("movie_id", F.array(*noise).alias("vector"))
+    with matrix_for_passes(pair_residuals(model, ratings), movies, width) as matrix:
         eigenvalues, vectors = _leading_eigenpairs(matrix, start, k, 2 * tolerance)
     singular_values = F.lit(np.sqrt(eigenvalues.clip(0)).tolist()).cast("array<double>")
     return vectors.select("movie_id", F.posexplode("vector").alias("index", "loading")).select(
@@ -113,7 +114,8 @@ def _append_products(matrix: RatingMatrix, basis: DataFrame, block: range) -> Da
     columns = Lookup.of_stored(in_block, "movie_id")
     steps = partial(times_matrix, "user_id"), partial(times_matrix, "movie_id")
     extended = F.concat("vector", F.array(*[f"x{i}" for i in block]))
-    joined = basis.join(matrix.through_users(columns, *steps), "movie_id")
+    # Left to itself, Spark might broadcast either side, through the driver and in every pass.
+    joined = basis.join(matrix.through_users(columns, *steps).hint("merge"), "movie_id")
     return checkpointed(joined.select("movie_id", extended.alias("vector")))
 
 

@@ -93,6 +93,31 @@ def shuffles(spark: SparkSession) -> Iterator[list[set[str]]]:
                 found.append(set(re.findall(r"(\w+)#", columns)))
 
 
+@contextmanager
+def broadcasts(spark: SparkSession) -> Iterator[list[int]]:
+    """The rows of each broadcast that the queries of a block really made; filled at its end."""
+    bus, found = spark.sparkContext._jsc.sc().listenerBus(), []
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_query() -> int:
+        spark.range(1).collect()
+        bus.waitUntilEmpty()
+        return store.executionsList(store.executionsCount() - 1, 1).apply(0).executionId()
+
+    def each(items) -> list:
+        return [items.apply(i) for i in range(items.size())]
+
+    before = last_query()
+    yield found
+    for query in range(before + 1, last_query()):
+        values, nodes = store.executionMetrics(query).mkString(";"), store.planGraph(query)
+        for node in each(nodes.allNodes()):
+            if node.name() == "BroadcastExchange":
+                [rows] = (m for m in each(node.metrics()) if m.name() == "number of output rows")
+                counts = re.findall(rf"(?:^|;){rows.accumulatorId()} -> ([\d,]+)", values)
+                found += [int(n.replace(",", "")) for n in counts]
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
