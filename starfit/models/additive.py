@@ -40,6 +40,11 @@ class AdditiveModel:
         rows = effect_table(centred.rows, effect)
         return cls(mean, {effect: centred.derive(rows, effect.key, null_safe=effect.is_coarse)})
 
+    @property
+    def is_movie_and_user(self) -> bool:
+        """Whether the model has just these two effects."""
+        return {e.name: e.key for e in self.tables} == {"movie": "movie_id", "user": "user_id"}
+
     def lookup(self, name: str) -> Lookup:
         """The named effect's ``n``, ``mean_residual`` and ``effect``, by its key."""
         return {effect.name: table for effect, table in self.tables.items()}[name]
@@ -209,7 +214,10 @@ def fit_further(
         # Genres are looked up as late as possible, so that no shuffle carries their text.
         is_fitted = any(effect.key == "genres" for effect in model.tables)
         rows = categories.attach(ratings) if categories and is_fitted else ratings
-        rows = model.for_rows_like_fitted().with_residual(_with_keys(rows, keys))
+        if model.is_movie_and_user and not model.lookup("user").is_small:
+            rows = model.with_residual_by_user(_with_keys(rows, keys)).rows()
+        else:
+            rows = model.for_rows_like_fitted().with_residual(_with_keys(rows, keys))
         if categories and "genres" in keys and not is_fitted:
             rows = categories.attach(rows)
         return rating_totals(rows, *keys, of="residual")

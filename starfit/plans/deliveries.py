@@ -34,7 +34,7 @@ def apply_deliveries(
         return sum_totals(explode_genres(rated_movies(ratings.read(), movies.read())), "genre")
 
     if not ratings.exists():
-        ratings.replace(merge.current_ratings(start.ratings))
+        merge.store_ratings(start.ratings, ratings.folder.path)
     if not movies.exists():
         movies.replace(start.movies)
     if not before.exists():

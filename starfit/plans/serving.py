@@ -64,7 +64,7 @@ class ModelRegistry:
         if not self.decisions.exists():
             self._decide(self._train(start.ratings, start.movies, regularized()), [], {})
         if not self.ratings.exists():
-            self.ratings.replace(merge.current_ratings(start.ratings))
+            merge.store_ratings(start.ratings, self.ratings.folder.path)
         if not self.movies.exists():
             self.movies.replace(start.movies)
         concurrently(
