@@ -56,13 +56,9 @@ def extra_effect_gain(spark: SparkSession, folder: str) -> DataFrame:
     *base, weekday, category = regularized(damped=False)
     week = Effect("week", "week", DEFAULT_PENALTY)
     year = Effect("year", "rating_year", DEFAULT_PENALTY)
+    model, candidates = fit(tables.ratings, base), [weekday, week, year, category]
     genres = categories(tables.movies)
-    train, holdout = (
-        with_calendar(genres.attach(rows), weekday.key, week.key, year.key)
-        for rows in (tables.ratings, tables.probe)
-    )
-    model = fit(tables.ratings, base)
-    return evaluation.extra_effect_gain(model, train, holdout, [weekday, week, year, category])
+    return evaluation.extra_effect_gain(model, tables.ratings, tables.probe, candidates, genres)
 
 
 def error_by_support(spark: SparkSession, folder: str) -> DataFrame:
