@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starfit.operators.groups import KeyGroups
 from starfit.operators.lookup import Lookup
+from starfit.operators.skew import HotKeys
 from starfit.schemas import PAIR
 from starfit.sources.lines import parse_movie_lines, parse_rating_lines
 from starfit.sources.saved import KeyedTable
@@ -42,9 +44,14 @@ def movies_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def store_ratings(ratings: DataFrame, folder: str) -> KeyedTable:
-    """Start a table of current ratings from a history of complete ratings."""
+    """Start a table of current ratings from a history of complete ratings.
+
+    Few pairs repeat, so only hot users' are sorted out before the shuffle. The others' ratings stay
+    together, which makes both the shuffle and the table compress well.
+    """
     table = ratings_table(ratings.sparkSession, folder)
-    table.replace(current_ratings(ratings))
+    by_user = KeyGroups.around(ratings, HotKeys.of(ratings, ["user_id"]).in_small_partitions())
+    table.replace(by_user.transform(current_ratings).rows())
     return table
 
 
@@ -81,8 +88,8 @@ def merge_movie_lines(table: KeyedTable, lines: DataFrame) -> DataFrame:
 
 def with_outcomes(table: KeyedTable, changes: DataFrame) -> DataFrame:
     """The whole table after a merge, in which rows that did not change have the outcome kept."""
-    outcomes = changes.select(*table.keys, "outcome")
-    return table.read().join(outcomes, table.keys, "left").fillna({"outcome": "kept"})
+    outcomes = Lookup.of_stored(changes.select(*table.keys, "outcome"), *table.keys)
+    return outcomes.without_skew().sieved().attach(table.read()).fillna({"outcome": "kept"})
 
 
 def _merge(table: KeyedTable, delivered: DataFrame, values: Column, replaces: Column) -> DataFrame:
