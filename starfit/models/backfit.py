@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from starfit.functions.numeric import double
 from starfit.models.additive import fit
 from starfit.models.effects import DEFAULT_PENALTY, Effect, movie_and_user
-from starfit.models.matrix import Step, cached_matrix
+from starfit.models.matrix import Step, matrix_for_passes
 from starfit.operators.groups import KeyGroups
 from starfit.operators.lookup import Lookup
 from starfit.operators.reshape import stack_entities
+from starfit.operators.skew import HotKeys
 from starfit.schemas import PAIR
 from starfit.sources.scratch import checkpointed
 
@@ -29,7 +30,8 @@ def backfit(
     model = fit(ratings, [movie])
     gaps = ratings.select(*PAIR, (F.col("rating") - double(model.mean)).alias("gap"))
     steps = _refit(user, "effect"), _refit(movie, "effect")
-    with cached_matrix(KeyGroups.of(gaps, "user_id")) as matrix:
+    by_user = KeyGroups.around(gaps, HotKeys.of(gaps, ["user_id"]).in_small_partitions())
+    with matrix_for_passes(by_user, model.table("movie"), width=2) as matrix:
         current = model.lookup("movie").select("effect")
         for _ in range(passes - 1):
             current = Lookup.of(matrix.through_users(current, *steps).drop("n"), "movie_id")
