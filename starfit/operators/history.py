@@ -1,9 +1,10 @@
 """What was known just before each row, for training rows that are free of hindsight.
 
 A window over a key's past would put a blockbuster, or the whole table, into one task. So time is
-cut into periods of about equally many rows. A hot key's window spans one period, and the totals of
-its earlier periods are added to it. Each cut is a period of its own, one second long. Its rows
-never see each other and may go to any task, so even a very crowded second is spread.
+cut into periods of about equally many rows, and a task gets one period for all its windows. With
+it comes an opening row for each of its keys, which holds that key's totals of all earlier periods.
+The rows in the second of a cut never see each other and need no window, so even a very crowded
+second is spread.
 """
 
 from __future__ import annotations
@@ -13,11 +14,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starfit.functions.arrays import constant_array, count_below
+from starfit.functions.arrays import constant_array
 from starfit.operators.lookup import Lookup
-from starfit.operators.skew import PROBED_SHARE, HotKeys
+from starfit.operators.reshape import stack
+from starfit.operators.skew import MAX_PARTITION_ROWS, PROBED_SHARE
+from starfit.sources.scratch import checkpointed
 
-PERIODS_PER_PARTITION = 8
+PARTS = ("n", "total", "last")
+MIN_PERIODS = 8
 
 
 def with_histories(
@@ -27,33 +31,43 @@ def with_histories(
 
     That is their number ``<name>_n``, the ``<name>_total`` of ``value`` and their ``<name>_last``
     time; the latter two are null if there are none. Rows of the same time never see each other.
-    Times are whole numbers, and none of these columns may be null. A grouping takes one shuffle.
+    Times are whole numbers, and none of these columns may be null. The rows are shuffled once.
     """
-    timed = rows.withColumn("_period", _period(rows, time))
-    result = timed.withColumn("_lane", F.col("_period") % 2 * F.spark_partition_id())
-    sums = {"n": F.count("*"), "total": F.sum(value), "last": F.max(time)}
-    for name, keys in groupings.items():
-        is_hot = HotKeys.of(rows, keys).is_hot() if keys else F.lit(True)
-        stretch = [F.when(is_hot, F.col(part)) for part in ("_period", "_lane")]
-        within = _before(Window.partitionBy(*keys, *stretch), time)
-        result = result.withColumns({f"{name}_{part}": x.over(within) for part, x in sums.items()})
-
-        periods = timed.where(is_hot).groupBy(*keys, "_period")
-        periods = periods.agg(*[aggregate.alias(f"_{part}") for part, aggregate in sums.items()])
-        result = _with_earlier_periods(result, name, periods, keys)
-    return result.drop("_period", "_lane")
-
-
-def _with_earlier_periods(
-    rows: DataFrame, name: str, periods: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    earlier = _before(Window.partitionBy(*keys), "_period")
-    merges = {"_n": (F.sum, _added), "_total": (F.sum, _added), "_last": (F.max, F.greatest)}
-    carried = {part: of_many(part).over(earlier) for part, (of_many, _) in merges.items()}
-    rows = Lookup.of(periods.withColumns(carried), *keys, "_period").attach(rows)
-    for part, (_, of_two) in merges.items():
-        rows = rows.withColumn(name + part, of_two(F.col(name + part), F.col(part))).drop(part)
-    return rows
+    cuts = _cuts(rows, time)
+    timed = _with_period(rows, time, cuts)
+    at_cuts, pool = timed.where("_is_cut"), [timed.where("NOT _is_cut")]
+    for number, (name, keys) in enumerate(groupings.items()):
+        openings = _openings(timed, time, value, keys)
+        pool.append(openings.where("NOT _is_cut").withColumn("_opens", F.lit(number)))
+        names = {own: f"{name}_{part}" for own, part in zip(("_n", "_total", time), PARTS)}
+        known = openings.where("_is_cut").drop("_is_cut").withColumnsRenamed(names)
+        at_cuts = Lookup.of_stored(known, *keys, "_period").attach(at_cuts)
+
+    between = stack(pool).repartitionById(len(cuts) + 1, "_period")
+    for number, (name, keys) in enumerate(groupings.items()):
+        counts = F.col("_opens").isNull() | (F.col("_opens") == number)
+        terms = F.coalesce("_n", F.lit(1)), F.coalesce("_total", value), F.col(time)
+        past = _past([F.when(counts, term) for term in terms], ["_period", *keys], F.col(time))
+        between = between.withColumns({f"{name}_{part}": x for part, x in zip(PARTS, past)})
+    at_cuts = at_cuts.drop("_period", "_is_cut")
+    result = between.where("_opens IS NULL").select(*at_cuts.columns).unionByName(at_cuts)
+    return result.fillna({f"{name}_n": 0 for name in groupings})
+
+
+def _openings(timed: DataFrame, time: str, value: str, keys: Sequence[str]) -> DataFrame:
+    """For each period and cut in which a key returns, its ``_n``, ``_total`` and time till then."""
+    names, sums = ("_n", "_total", time), (F.count("*"), F.sum(value), F.max(time))
+    stretch = [*keys, "_period", "_is_cut"]
+    own = timed.groupBy(*stretch).agg(*sums).toDF(*stretch, *names)
+    order = 2 * F.col("_period") + F.col("_is_cut").cast("int")
+    earlier = own.withColumns(dict(zip(names, _past(list(map(F.col, names)), keys, order))))
+    return checkpointed(earlier.where("_n > 0"))
+
+
+def _past(terms: Sequence[Column], keys: Sequence[str], order: Column) -> list[Column]:
+    """The ``PARTS`` over the rows of the same keys that come strictly earlier in an order."""
+    earlier = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    return [merge(term).over(earlier) for merge, term in zip((F.sum, F.sum, F.max), terms)]
 
 
 def point_in_time_features(ratings: DataFrame, penalty: float) -> DataFrame:
@@ -72,22 +86,21 @@ def point_in_time_features(ratings: DataFrame, penalty: float) -> DataFrame:
     )
 
 
-def _period(rows: DataFrame, time: str) -> Column:
-    """A number that rises with the time, and is odd at the cuts.
-
-    The cuts are quantiles of a sample. They only steer the layout; no result depends on them.
-    """
-    n = PERIODS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = constant_array([cut / n for cut in range(1, n)], "double")
+def _cuts(rows: DataFrame, time: str) -> list[int]:
+    """Ascending quantiles of a sample. They only steer the layout; no result depends on them."""
     probe = rows.sample(PROBED_SHARE, seed=0)
-    times = sorted(set(probe.agg(F.percentile_approx(time, shares, 4 * n)).first()[0] or []))
-    edges = [edge for cut in times for edge in (cut - 1, cut)]
-    return count_below(constant_array(edges, "bigint"), len(edges), F.col(time))
-
-
-def _before(groups: WindowSpec, order: str) -> WindowSpec:
-    return groups.orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-
-
-def _added(first: Column, second: Column) -> Column:
-    return F.coalesce(first + second, first, second)
+    needed = int(probe.count() / PROBED_SHARE) // MAX_PARTITION_ROWS
+    n = max(needed, MIN_PERIODS, rows.sparkSession.sparkContext.defaultParallelism)
+    shares = constant_array([cut / n for cut in range(1, n)], "double")
+    return sorted(set(probe.agg(F.percentile_approx(time, shares, 16 * n)).first()[0] or []))
+
+
+def _with_period(rows: DataFrame, time: str, cuts: Sequence[int]) -> DataFrame:
+    """Add ``_period``, the number of cuts before a row, and whether its own second ``_is_cut``."""
+    bounds, passed = constant_array(cuts, "bigint"), F.col("_period")
+    rows = rows.withColumn("_period", F.lit(0))
+    # A binary search. Unlike a loop over an array, a projection for each step gets compiled.
+    for step in (2**k for k in reversed(range(len(cuts).bit_length()))):
+        is_beyond = F.get(bounds, passed + step - 1) < F.col(time)
+        rows = rows.withColumn("_period", F.when(is_beyond, passed + step).otherwise(passed))
+    return rows.withColumn("_is_cut", F.col(time).isin(list(cuts)))

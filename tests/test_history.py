@@ -4,7 +4,8 @@ from statistics import fmean
 import pytest
 
 from starfit.operators.history import point_in_time_features, with_histories
-from tests.support import frame, largest_partition_share, settings, tuples
+from tests.long_tail import N_RATINGS, long_tailed_ratings
+from tests.support import frame, largest_partition_share, settings, traffic, tuples
 
 
 def test_features_equal_looking_back_from_each_row(spark):
@@ -34,3 +35,12 @@ def test_a_hot_key_in_a_crowded_second_is_spread_and_still_exact(spark, keys):
         assert largest_partition_share(found.where("past_n >= 0")) < 0.3
     found = found.toPandas()
     assert (found.past_n == found.groupby(keys or "one").time.rank("min") - 1).all()
+
+
+def test_all_histories_share_one_shuffle_of_the_ratings(spark):
+    with traffic(spark) as moved:
+        found = point_in_time_features(long_tailed_ratings(spark), 4).toPandas()
+    assert moved["shuffleWriteRecords"] < 1.5 * N_RATINGS
+    assert len(found) == N_RATINGS
+    for side in ("user", "movie"):
+        assert (found[f"{side}_n"] == found.groupby(f"{side}_id").rated_at.rank("min") - 1).all()
