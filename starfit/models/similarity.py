@@ -3,7 +3,8 @@
 The cosines are exact and all users count. Movies are cut into blocks, and a task streams a bounded
 shard of the users into one fixed tile of a block against a block. So no pair of ratings is ever
 shuffled, and the products of even the busiest user are spread over all tiles. Blocks go by
-popularity, so that most users belong in few tiles.
+popularity, so that most users belong in few tiles. Each tile's load is counted before it is cut
+into shards, so more ratings, or more and lighter users, make more tasks and not larger ones.
 
 A question about neighbours goes, with its user's ratings, to a task that holds a stripe of movies
 with all their cosines, and is answered there completely.
@@ -48,6 +49,8 @@ MIN_RATERS = 50
 ENTRIES_PER_SHARD = 10_000_000
 # Each shard repeats its tile or stripe, so it takes at least this many entries per cell of a tile.
 ENTRIES_PER_CELL = 4
+# The row that brings a user's entries to a tile takes about as many bytes as this many entries.
+ENTRIES_PER_ROW = 16
 # A tile of two such blocks takes 64 MiB, and so does a stripe.
 MOVIES_PER_BLOCK = 2048
 MIN_BLOCKS = 3
@@ -170,18 +173,18 @@ class _TiledMatrix:
     entries: KeyGroups
     movies: Lookup
     block_size: int
-    entries_by_block: Sequence[int]
+    n_blocks: int
     entries_per_shard: int
 
     def by_movie(self, finish: Callable[[Batches], Batches], schema: str) -> DataFrame:
         """What ``finish`` makes of all tiles' shares, of which each movie's come in one run."""
-        sizes = self.entries_by_block
-        tasks = self._tasks([n + m for block, m in enumerate(sizes) for n in sizes[: block + 1]])
         first, second = F.least("block", "other"), F.greatest("block", "other")
         tile = (second * (second + 1) / 2 + first).cast("int")
-        blocks = self._blocks().withColumn("other", _each(len(sizes))).withColumn("part", tile)
+        blocks = self._blocks().withColumn("other", _each(self.n_blocks)).withColumn("part", tile)
         users = self._crossed(self._segments()).withColumn("part", tile)
-        users = users.withColumn("task", tasks.of_user()).drop("user_id", "block", "other")
+        loads = dict(users.groupBy("part").agg(F.sum(F.col("n") + ENTRIES_PER_ROW)).collect())
+        tasks = self._tasks([loads.get(part, 0) for part in range(math.comb(self.n_blocks + 1, 2))])
+        users = users.withColumn("task", tasks.of_user()).drop("user_id", "block", "other", "n")
         work = partial(tile_shares, size=self.block_size)
         shares = tasks.run({MOVIES: blocks.drop("other")}, users, work, SHARES)
         dealt = shares.repartition(SUMMING_TASKS * sum(tasks.shards), "index")
@@ -189,7 +192,7 @@ class _TiledMatrix:
 
     def from_stripes(self, answer: Callable[..., Batches], schema: str) -> DataFrame:
         """What ``answer`` makes of each stripe of cosines and the users who ask about it."""
-        width = len(self.entries_by_block) * self.block_size
+        width = self.n_blocks * self.block_size
         height = max(1, 2 * self.block_size**2 // width)
         n_stripes = math.ceil(width / height)
         wanted = F.expr(f"explode(array_distinct(transform(asked, x -> int(x div {height}))))")
@@ -211,24 +214,32 @@ class _TiledMatrix:
         return _Tasks([max(1, math.ceil(n / room)) for n in entries_by_part])
 
     def _segments(self) -> KeyGroups:
-        """Per user and ``block``, the rated ``slots`` and their ``stars``."""
+        """Per user and ``block``, the ``n`` rated ``slots`` and their ``stars``."""
         slot = F.expr(f"smallint(index % {self.block_size})").alias("slot")
         rated = F.collect_list(F.struct(slot, "stars")).alias("rated")
-        lists = "rated.slot slots", "rated.stars stars"
+        # A count of its own lets the tiles' loads be added up without building the lists.
+        n = F.count("*").alias("n")
+        columns = "n", "rated.slot slots", "rated.stars stars"
 
         def gather(rows: DataFrame) -> DataFrame:
             compared = self.movies.attach(rows.where("stars IS NOT NULL"), "inner")
             by_block = compared.groupBy("user_id", "user_effect", _block(self.block_size))
-            return by_block.agg(rated).selectExpr("user_id", "block", *lists, "user_effect")
+            return by_block.agg(n, rated).selectExpr("user_id", "block", *columns, "user_effect")
 
         return self.entries.transform(gather)
 
     def _crossed(self, segments: KeyGroups) -> DataFrame:
-        """One row per user and tile, with the segments of its one or two blocks side by side."""
-        names = "user_id", "other", "other_slots", "other_stars"
+        """One row per user and tile, with the ``n`` entries of its one or two blocks side by side.
+
+        An entry that is alone in its block has no partner in that block's own tile, so gets no row.
+        """
+        names = "user_id", "other", "other_n", "other_slots", "other_stars"
         others = segments.transform(lambda rows: rows.drop("user_effect").toDF(*names))
-        pairs = segments.join(others, "user_id").rows().where("block <= other")
-        return pairs.withColumns({c: F.expr(f"if(block < other, {c}, NULL)") for c in names[2:]})
+        has_partner = "block < other OR (block = other AND n > 1)"
+        pairs = segments.join(others, "user_id").rows().where(has_partner)
+        lists = {c: F.expr(f"if(block < other, {c}, NULL)") for c in names[3:]}
+        n = F.expr("n + if(block < other, other_n, 0)")
+        return pairs.withColumns({**lists, "n": n}).drop("other_n")
 
     def _askers(self) -> DataFrame:
         """Per user with a question, the ``asked`` indices, and the ``rated`` ones by movie id."""
@@ -286,6 +297,5 @@ def _tiled(
         movies = Lookup.of(placed.withColumn("index", F.col("place") - 1).drop("place"), "movie_id")
         n_movies = movies.rows.count() or 1
         size = math.ceil(n_movies / max(MIN_BLOCKS, math.ceil(n_movies / MOVIES_PER_BLOCK)))
-        counts = dict(movies.rows.groupBy(_block(size)).sum("raters").collect())
-        by_block = [counts.get(block, 0) for block in range(math.ceil(n_movies / size))]
-        yield _TiledMatrix(matrix.entries, movies, size, by_block, entries_per_shard)
+        n_blocks = math.ceil(n_movies / size)
+        yield _TiledMatrix(matrix.entries, movies, size, n_blocks, entries_per_shard)

@@ -1,6 +1,30 @@
+import pytest
+
+from starfit.kernels.neighbours import USERS
 from starfit.models.additive import fit
 from starfit.models.effects import movie_and_user
 from starfit.models.similarity import similar_movies
+from starfit.operators.lookup import size_in_bytes
+
+
+@pytest.fixture
+def task_bytes(spark, monkeypatch):
+    """For each search, the bytes of users' rows that each task of its tiles is dealt."""
+    frames, searches = type(spark.range(0)), []
+
+    def measured(rows, n, column, deal=frames.repartitionById):
+        sizes = rows.where(rows.kind == USERS).groupBy(column).agg(size_in_bytes(rows))
+        searches.append([size for _, size in sizes.collect()])
+        return deal(rows, n, column)
+
+    monkeypatch.setattr(frames, "repartitionById", measured)
+    return searches
+
+
+def made_up_ratings(spark, n_ratings, user):
+    """Thirty movies rated in turn, by the users that an expression of the row's ``id`` names."""
+    columns = f"{user} user_id", "id % 30 movie_id", "pmod(hash(id), 10) / 2 rating"
+    return spark.range(n_ratings).selectExpr(*columns)
 
 
 def test_more_ratings_get_more_tasks_however_few_the_cores(spark, monkeypatch):
@@ -17,3 +41,27 @@ def test_more_ratings_get_more_tasks_however_few_the_cores(spark, monkeypatch):
     found = similar_movies(fit(ratings, movie_and_user()), ratings, 1, entries_per_shard=100)
     assert max(counts) >= n_shards
     assert [row.n_common for row in found.collect()] == [50 * n_shards] * 2
+
+
+def test_many_light_users_make_no_larger_tasks_than_few_heavy_ones(spark, task_bytes):
+    for per_user in (30, 2):
+        ratings = made_up_ratings(spark, 24_000, f"id div {per_user}")
+        similar_movies(fit(ratings, movie_and_user()), ratings, 1, entries_per_shard=8000)
+    heavy, light = task_bytes
+    assert max(light) <= max(heavy)
+
+
+def test_users_of_one_movie_lengthen_its_vector_but_are_sent_to_no_tile(spark, task_bytes):
+    ratings = made_up_ratings(spark, 6000, "if(id < 3000, id div 30, id)")
+    model = fit(ratings, movie_and_user())
+    similar_movies(model, ratings.where("user_id < 3000"), 1)
+    found = similar_movies(model, ratings, 1).collect()
+    without_them, with_them = task_bytes
+    assert sum(with_them) == sum(without_them)
+
+    residuals = model.with_residual(ratings).toPandas()
+    vectors = residuals.pivot(index="user_id", columns="movie_id", values="residual").fillna(0)
+    unit = vectors / (vectors**2).sum() ** 0.5
+    cosines = [unit[row.movie_id] @ unit[row.other_movie_id] for row in found]
+    assert [row.n_common for row in found] == [100] * 30
+    assert [row.similarity for row in found] == pytest.approx(cosines, abs=1e-9)
